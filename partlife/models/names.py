@@ -1,0 +1,126 @@
+"""What can be learnt from the free-text names of components."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from partlife.models.features import held_out_split, words
+from partlife.operators.keyed import lookup
+from partlife.operators.spelling import corrections
+from partlife.plans.lists import is_retired, listed_components
+from partlife.sinks.scratch import materialize
+from partlife.sources.tables import read_table
+
+# A clue votes only for types that have at least this share of its rows, so for twenty at most.
+_MIN_VOTE = 0.05
+
+# Names tend to begin with a make and a model. A word that is found after those in at least this
+# share of its uses, and after several different ones, describes parts rather than naming one.
+_PRODUCT_WORDS = 2
+_MIN_TRAILING_SHARE = 0.05
+
+
+def _clues(name: str) -> Column:
+    """A name's words, its pairs of neighbouring words, and the name as a whole."""
+    pairs = F.regexp_extract_all(
+        F.array_join(words(name), " "), F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), 1
+    )
+    return F.array_distinct(F.concat(words(name), pairs, F.array(F.concat(F.lit("="), name))))
+
+
+def infer_component_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each component's type from its name, to fill in missing types and query odd ones.
+
+    Each clue in a name votes for the types that it was seen with, by their share. The model is a
+    table of those shares, so it copes with any number of words and types.
+    """
+    named = listed_components(read_table(spark, data_dir, "component_list")).where("name IS NOT NULL")
+    split = held_out_split("id", F.isnotnull("type"))
+    named = materialize(named.select(F.col("id").alias("component_id"), split.alias("split"), "type", "name"))
+    train = named.where("split = 'train'")
+    clue = F.explode(_clues("name")).alias("clue")
+
+    seen = materialize(
+        train.groupBy("name", "type").count().select(clue, "type", "count")
+        .groupBy("clue", "type")
+        .agg(F.sum("count").alias("rows"))
+    )
+    # The added row makes a clue that was seen once count for less than one seen often.
+    totals = seen.groupBy("clue").agg((F.sum("rows") + 1).alias("total"))
+    votes = lookup(seen, totals, ["clue"], "inner").selectExpr("clue", "type", "rows / total AS vote")
+    elected = (
+        named.select("name")
+        .distinct()
+        .select("name", clue)
+        .join(votes.where(F.col("vote") >= _MIN_VOTE), "clue")
+        .groupBy("name", "type")
+        .agg(F.round(F.sum("vote"), 9).alias("votes"))
+        .groupBy("name")
+        .agg(F.expr("min_by(type, struct(-votes, type)) AS elected"))
+    )
+    commonest = train.groupBy("type").count().agg(F.expr("min_by(type, struct(-count, type))"))
+    return lookup(named, elected, ["name"]).select(
+        "component_id", "split", "type", F.coalesce("elected", commonest.scalar()).alias("predicted_type")
+    )
+
+
+def _descriptive_words(names: DataFrame) -> DataFrame:
+    """Words such as "rear", "waxed" or "Kette", learnt from the names, with their misspellings."""
+    leading = F.when(F.col("place") >= _PRODUCT_WORDS, F.xxhash64(F.slice("words", 1, _PRODUCT_WORDS)))
+    vocabulary = materialize(
+        names.select("*", F.posexplode("words").alias("place", "text"))
+        .groupBy("text")
+        .agg(
+            F.sum("uses").alias("uses"),
+            (
+                (F.count(leading) >= _MIN_TRAILING_SHARE * F.count("*")) & (F.min(leading) != F.max(leading))
+            ).alias("describes"),
+        )
+    )
+    known = vocabulary.where("describes").select("text")
+    misspelt = lookup(corrections(vocabulary), known.toDF("correction"), ["correction"], "semi")
+    return known.unionByName(misspelt.select("text"))
+
+
+def product_stems(names: DataFrame) -> DataFrame:
+    """(`name`, `stem`): the make and model in each of the distinct `name`s with their `uses`.
+
+    Sizes and descriptive words are left out and typos are corrected. A name that has no other
+    words, such as "Chain 11s", gets no row.
+    """
+    without_sizes = F.filter(words("name"), lambda word: ~word.rlike(r"^\p{N}"))
+    names = materialize(names.withColumn("words", without_sizes))
+    leading = names.select("name", "uses", F.posexplode("words").alias("place", "text"))
+    stems = materialize(
+        lookup(leading, _descriptive_words(names), ["text"], "anti")
+        .groupBy("name", "uses")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("kept"))
+        .select("name", "uses", F.array_join(F.slice("kept.text", 1, _PRODUCT_WORDS), " ").alias("text"))
+    )
+    respelt = corrections(stems.groupBy("text").agg(F.sum("uses").alias("uses")))
+    return lookup(stems, respelt, ["text"]).selectExpr("name", "coalesce(correction, text) AS stem")
+
+
+def product_catalog_from_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every name in use to a product, with that product's lifetime across all accounts.
+
+    One row per `name` and `part`, which is the type without its case or its front or rear. A
+    product is a stem and a part, so "Kette", "Chaîne" and "Chain 11s" are all "unbranded chain".
+    """
+    part = F.array_join(F.array_except(words("type"), F.lit(["front", "rear"])), " ")
+    life_km = F.when(is_retired() & (F.col("km") > 0), F.col("km"))
+    components = materialize(
+        listed_components(read_table(spark, data_dir, "component_list"))
+        .where("name IS NOT NULL")
+        .select("name", part.alias("part"), "user_id", life_km.alias("life_km"))
+    )
+    stems = product_stems(components.groupBy("name").agg(F.count("*").alias("uses")))
+    product = F.concat_ws(" ", F.coalesce("stem", F.lit("unbranded")), "part")
+    assigned = materialize(lookup(components, stems, ["name"]).withColumn("product", product))
+    products = assigned.groupBy("product").agg(
+        F.count("*").alias("product_components"),
+        F.count_distinct("user_id").alias("product_accounts"),
+        F.count("life_km").alias("product_retired"),
+        F.avg("life_km").alias("product_mean_km"),
+    )
+    spellings = assigned.groupBy("name", "part", "product").agg(F.count("*").alias("components"))
+    return lookup(spellings, products, ["product"])

@@ -1,0 +1 @@
+"""Where results go: published releases, keyed tables, exports, catalog tables and scratch."""

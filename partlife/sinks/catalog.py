@@ -1,0 +1,24 @@
+"""Named tables laid out by a key, which is what Spark has in place of an index."""
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def replace_bucketed_table(rows: DataFrame, name: str, key: str, buckets: int, path: str) -> None:
+    """Point the catalog table `name` at `rows`, written to a new `path` in sorted hash buckets.
+
+    A filter on `key` then reads one bucket, and tables with equally many buckets join on it
+    without a shuffle. The earlier table answers until the new one is written; its files stay.
+    """
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table, so replacing it would delete its data")
+    staging = f"{name}_{uuid.uuid4().hex}"
+    # Rebalancing gives each task few buckets, hence few files, and shares out a hot bucket.
+    balanced = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    balanced = balanced.hint("rebalance", "_bucket").drop("_bucket")
+    balanced.write.bucketBy(buckets, key).sortBy(key).saveAsTable(staging, "parquet", path=path)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
+    spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [staging, name])

@@ -1,0 +1,97 @@
+"""Upserts and deletes on plain Parquet."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from partlife.operators.keyed import first_per_key, lookup, union_all
+from partlife.session import empty_table
+from partlife.sinks.releases import Release
+
+DELETED = "_deleted"
+
+_BASE = "base"
+
+
+class KeyedTable:
+    """A stored table with one row per key. Null is a key value like any other.
+
+    Ids are random, so even a few changes touch nearly every file and rewriting those files would
+    amount to a rebuild. A merge therefore writes only its changes, and reading lays them over the
+    base. After `max_change_sets` merges the table is compacted into a new base.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], max_change_sets: int = 16
+    ):
+        self.spark = spark
+        self.root = root
+        self.keys = list(keys)
+        self.max_change_sets = max_change_sets
+
+    def exists(self) -> bool:
+        return Release.find(self.spark, self.root) is not None
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later merges do not change the returned rows."""
+        return self._rows(Release.current(self.spark, self.root))
+
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The table, or before its first write no rows of the given schema."""
+        release = Release.find(self.spark, self.root)
+        return self._rows(release) if release else empty_table(self.spark, schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._publish_base(rows, {})
+
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> bool:
+        """Apply changes, all or nothing, and say whether they were new.
+
+        A row replaces or adds its key, unless an optional `DELETED` column says to remove it; a
+        key that is both written and removed is written. A stream passes its `batch_id`, so that
+        a batch that is replayed after a stop is skipped.
+        """
+        current = Release.find(self.spark, self.root)
+        notes = dict(current.notes) if current else {}
+        if batch_id is not None:
+            if batch_id <= notes.get("batch_id", -1):
+                return False
+            notes["batch_id"] = batch_id
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        if current is None:
+            self._publish_base(_surviving(changes), notes)
+            return True
+
+        draft = Release.draft(self.spark, self.root)
+        draft.tables, draft.notes = dict(current.tables), notes
+        draft.write(f"changes-{len(current.tables)}", changes)
+        draft.publish()
+        if len(draft.tables) > self.max_change_sets:
+            self._publish_base(self._rows(draft), notes)
+        return True
+
+    def _publish_base(self, rows: DataFrame, notes: dict[str, int]) -> None:
+        draft = Release.draft(self.spark, self.root)
+        draft.notes = notes
+        draft.write(_BASE, rows)
+        draft.publish()
+
+    def _rows(self, release: Release) -> DataFrame:
+        base = release.read(_BASE)
+        if len(release.tables) == 1:
+            return base
+        changes = union_all(
+            release.read(f"changes-{number}").withColumn("_change_set", F.lit(number))
+            for number in range(1, len(release.tables))
+        )
+        latest = first_per_key(changes, self.keys, F.desc("_change_set"), DELETED)
+        untouched = lookup(base, changes.select(*self.keys), self.keys, "anti")
+        return untouched.unionByName(_surviving(latest).select(*base.columns))
+
+
+def _surviving(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(DELETED)).drop(DELETED)

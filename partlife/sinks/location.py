@@ -1,0 +1,58 @@
+"""Small metadata operations on any file system that Spark can read."""
+
+from typing import Self
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on local disk, HDFS or an object store, reached with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._text = self._files.makeQualified(self._path).toString()
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def matches_anything(self) -> bool:
+        """Whether the path, read as a glob pattern, names at least one file or folder."""
+        return bool(self._files.globStatus(self._path))
+
+    def size(self) -> int:
+        """Bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern."""
+        matches = self._files.globStatus((self / pattern)._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create the file. Fails if it exists."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, target: Self) -> None:
+        """Give the file a name that is not yet taken."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"{target} was created by another writer")

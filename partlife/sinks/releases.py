@@ -1,0 +1,121 @@
+"""Replacing a set of outputs in one step.
+
+Parquet folders have no transactions, and overwriting one in place loses the old data before the
+new is there. So every run writes into a new folder and, as its last act, adds one small manifest
+that points readers at it:
+
+    <root>/data/<random name>/<table>/...
+    <root>/published/0000000001.json
+    <root>/progress/<run key>/<table>.json      (only for runs that can be resumed)
+
+A run that stops leaves an unlisted folder that nobody reads. Nothing is ever deleted here, so a
+reader keeps the release that it opened. One run at a time may write to a root.
+"""
+
+import json
+import uuid
+from dataclasses import dataclass, field
+from typing import Self
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from partlife.sinks.location import Location
+from partlife.sinks.scratch import scratch_folder
+
+
+def _latest_number(root: Location) -> int:
+    name = (root / "published").last_name("*.json")
+    return int(name.removesuffix(".json")) if name else 0
+
+
+def _manifest(root: Location, number: int) -> Location:
+    return root / f"published/{number:010d}.json"
+
+
+@dataclass
+class Release:
+    """One version of the outputs under `root`: a draft until `publish` is called."""
+
+    root: Location
+    number: int
+    folder: str
+    tables: dict[str, dict] = field(default_factory=dict)
+    notes: dict[str, int] = field(default_factory=dict)
+    run_key: str | None = None
+
+    @classmethod
+    def draft(cls, spark: SparkSession, root: str | None, run_key: str | None = None) -> Self:
+        """An empty release to follow the current one under `root`, or in a new scratch folder.
+
+        A draft can take over the tables that earlier drafts with the same `run_key` finished.
+        """
+        location = Location(spark, root or scratch_folder(spark, "output"))
+        folder = f"data/{uuid.uuid4().hex}"
+        return cls(location, _latest_number(location) + 1, folder, run_key=run_key)
+
+    @classmethod
+    def find(cls, spark: SparkSession, root: str) -> Self | None:
+        """The release that readers see, if there is one."""
+        location = Location(spark, root)
+        number = _latest_number(location)
+        if not number:
+            return None
+        return cls(location, number, **json.loads(_manifest(location, number).read_text()))
+
+    @classmethod
+    def current(cls, spark: SparkSession, root: str) -> Self:
+        """The release that readers see."""
+        release = cls.find(spark, root)
+        if release is None:
+            raise FileNotFoundError(f"Nothing has been published under {root}")
+        return release
+
+    def path(self, name: str) -> str:
+        """The folder of one output of this release, in any file format."""
+        folder = self.tables[name]["folder"] if name in self.tables else self.folder
+        return f"{self.root}/{folder}/{name}"
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Store a Parquet table."""
+        counter = Observation()
+        rows.observe(counter, F.count("*").alias("rows")).write.parquet(self.path(name))
+        self.tables[name] = {"folder": self.folder, "schema": rows.schema.jsonValue(), **counter.get}
+        if self.run_key:
+            self._announce(self.tables[name], self._progress(name))
+
+    def resume(self, name: str) -> bool:
+        """Take over a table that an earlier attempt at this run finished, if there is one."""
+        if self.run_key and self._progress(name).exists():
+            self.tables[name] = json.loads(self._progress(name).read_text())
+        return name in self.tables
+
+    def read(self, name: str) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        return self.root.spark.read.schema(schema).parquet(self.path(name))
+
+    def row_count(self, name: str) -> int:
+        return self.tables[name]["rows"]
+
+    def publish(self) -> None:
+        """Make this the release that readers see. Fails if another run got there first."""
+        content = {"folder": self.folder, "tables": self.tables, "notes": self.notes}
+        self._announce(content, _manifest(self.root, self.number))
+
+    def _progress(self, name: str) -> Location:
+        return self.root / f"progress/{self.run_key}/{name}.json"
+
+    def _announce(self, content: dict, target: Location) -> None:
+        """Create a JSON file that nobody can see half written."""
+        pending = self.root / f"{self.folder}/{uuid.uuid4().hex}.json"
+        pending.write_text(json.dumps(content))
+        pending.rename(target)
+
+
+def publish_table(rows: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Replace the single table kept under `root` and return it as stored."""
+    release = Release.draft(rows.sparkSession, root)
+    release.write(name, rows)
+    release.publish()
+    return release.read(name)

@@ -1,0 +1,47 @@
+"""Intermediate results, kept on shared storage so that losing an executor loses nothing."""
+
+import tempfile
+import threading
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_choosing_root = threading.Lock()
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    """This application's own folder under the cluster's checkpoint folder."""
+    context = spark.sparkContext
+    with _choosing_root:
+        if context.getCheckpointDir() is None:
+            shared = spark.conf.get(CHECKPOINT_SETTING, None)
+            if not shared and not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="partlife-"))
+        return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unused path under the checkpoint folder."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and return them without their lineage.
+
+    Parquet serves better than `checkpoint()` here. Later steps read only the columns that they
+    need, and plan with the true size instead of an estimate that every join has multiplied.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialize `rows` and take one aggregate of them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]

@@ -1,0 +1,35 @@
+"""CSV and JSON folders that read back exactly as written, one UTF-8 file per task."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+FORMATS = ("csv", "json")
+
+# CSV follows RFC 4180. Null is an empty field and the empty string is "".
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+_WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False}}
+
+
+def write_text_files(rows: DataFrame, path: str, file_format: str) -> None:
+    """Write `rows` into a new folder as CSV with headers or as JSON Lines."""
+    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
+
+
+def read_text_files(
+    spark: SparkSession, path: str, file_format: str, schema: StructType | str
+) -> DataFrame:
+    """Read back what `write_text_files` wrote. A malformed record fails the read."""
+    reader = spark.read.format(file_format).schema(schema).option("mode", "FAILFAST")
+    if file_format == "csv":
+        # Spark reads an empty field as the null marker and the marker as null. With the default
+        # marker, which is empty, "" would become null too.
+        reader = reader.options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex)
+    return reader.load(path)
