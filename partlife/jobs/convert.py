@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
-from partlife.plans.normalize import BASE_TABLES, SOURCE, base_tables
+from partlife.plans.normalize import BASE_TABLES, SOURCE, map_base_tables
 from partlife.plans.summary import (
     LIFETIMES,
     SUMMARY,
@@ -80,14 +80,13 @@ def _check(snapshot: Snapshot, draft: Release, name: str, strict: bool) -> None:
 
 def _write_base_tables(snapshot: Snapshot, draft: Release) -> None:
     missing = [name for name in BASE_TABLES if not draft.resume(name)]
-    if not missing:
-        return
-    tables = base_tables(snapshot)
 
-    def write(name: str) -> None:
-        draft.write(name, widen(tables[name]))
+    def write(name: str, table: DataFrame) -> None:
+        if name in missing:
+            draft.write(name, widen(table))
 
-    concurrently(snapshot.spark, *(partial(write, name) for name in missing))
+    if missing:
+        map_base_tables(snapshot, write)
 
 
 def _stored_base_tables(release: Release) -> dict[str, DataFrame]:
@@ -112,10 +111,9 @@ def open_relations(release: Release) -> dict[str, DataFrame]:
 
 def derive_relations(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The eight relations of a snapshot by name, computed on demand instead of stored."""
-    narrow = base_tables(snapshot)
-    wide = concurrently(snapshot.spark, *(partial(widen, table) for table in narrow.values()))
-    summary = summarize(narrow)
-    return _as_shown(dict(zip(narrow, wide)), summary, lifetime_analysis(summary))
+    tables = map_base_tables(snapshot, lambda _, table: widen(table))
+    summary = summarize(tables)
+    return _as_shown(tables, summary, lifetime_analysis(summary))
 
 
 def register_views(relations: Mapping[str, DataFrame]) -> None:

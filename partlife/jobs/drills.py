@@ -52,10 +52,11 @@ def convert_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals of the detail store after a refresh that stopped after one instalment and restarted."""
+    """Totals of the detail store once a refresh that stopped halfway has been restarted."""
     root = scratch_folder(spark, "details")
     stopped = open_store(spark, data_dir, root)
-    save_instalment(stopped, prepare_refresh(spark, data_dir, stopped.read()), INSTALMENTS[0])
+    outcomes, _ = prepare_refresh(stopped, data_dir)
+    save_instalment(stopped, outcomes, INSTALMENTS[0])
 
     restarted = open_store(spark, data_dir, root)
     sync(restarted, data_dir)

@@ -12,7 +12,7 @@ from partlife.functions.usage import distance_in
 from partlife.jobs.relations import normalize_components
 from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
-from partlife.plans.normalize import SOURCE, base_tables
+from partlife.plans.normalize import SOURCE, map_base_tables
 from partlife.service import BIKES, COMPONENT_FEEDS
 from partlife.session import concurrently
 from partlife.sinks.catalog import replace_bucketed_table
@@ -24,7 +24,11 @@ from partlife.sources.folders import DETAIL_FOLDER, read_packed_details
 from partlife.sources.tables import read_snapshot, read_table
 
 # The tables that hold a component's rows, and the column in each that names the component.
-COMPONENT_KEYS = {"components": "id", "component_usage": "component_id", "installations": "component_id"}
+COMPONENT_KEYS = {
+    "components": "id",
+    "component_usage": "component_id",
+    "installations": "component_id",
+}
 
 
 def publish_text_files(
@@ -51,7 +55,9 @@ def backup_lists_json(spark: SparkSession, data_dir: str, output: str | None = N
         BIKES: read_table(spark, data_dir, "bike_list").withColumn("feed", F.lit(BIKES)),
         **{feed: of_feeds(component_list, [feed]) for feed in COMPONENT_FEEDS},
     }
-    copies = publish_text_files(spark, {feed: (rows, "json") for feed, rows in lists.items()}, output)
+    copies = publish_text_files(
+        spark, {feed: (rows, "json") for feed, rows in lists.items()}, output
+    )
     return union_all(copies.values()).select(
         "feed",
         "list_pos",
@@ -103,19 +109,19 @@ def clustered_component_tables(
     By default there is one bucket per core of the cluster.
     """
     buckets = buckets or spark.sparkContext.defaultParallelism
-    tables = base_tables(read_snapshot(spark, data_dir))
     release = Release.draft(spark, output)
 
-    def store(name: str) -> DataFrame:
-        rows, catalog_name = widen(tables[name].drop(SOURCE)), f"{name}_by_component"
-        replace_bucketed_table(rows, catalog_name, COMPONENT_KEYS[name], buckets, release.path(name))
-        return spark.table(catalog_name)
+    def store(name: str, table: DataFrame) -> None:
+        if key := COMPONENT_KEYS.get(name):
+            rows = widen(table.drop(SOURCE))
+            replace_bucketed_table(rows, f"{name}_by_component", key, buckets, release.path(name))
 
-    components, usage, installations = concurrently(
-        spark, *(partial(store, name) for name in COMPONENT_KEYS)
-    )
+    map_base_tables(read_snapshot(spark, data_dir), store)
     release.publish()
 
+    components, usage, installations = (
+        spark.table(f"{name}_by_component") for name in COMPONENT_KEYS
+    )
     by_id = F.col("component_id").alias("id")
     usage_counts = usage.groupBy(by_id).agg(F.count("*").alias("usage_rows"))
     installation_counts = installations.groupBy(by_id).agg(

@@ -74,7 +74,12 @@ def read_bike_backups(spark: SparkSession, data_dir: str, output: str | None = N
         .drop("record", "component")
     )
     return _without_quarantined(typed, output).selectExpr(
-        "file_id", "pos AS bike_pos", "component_pos", "id AS bike_id", *bike_fields, *component_fields
+        "file_id",
+        "pos AS bike_pos",
+        "component_pos",
+        "id AS bike_id",
+        *bike_fields,
+        *component_fields,
     )
 
 
@@ -89,7 +94,9 @@ def read_history_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("response_id", "body")
         .distinct()
     )
-    entries = responses.select("response_id", F.posexplode(parse_array("body")).alias("pos", "entry"))
+    entries = responses.select(
+        "response_id", F.posexplode(parse_array("body")).alias("pos", "entry")
+    )
     fields = strings("entry", *(name for name in INSTALLATION_TEXT_FIELDS if name != "user_id"))
     fields |= {
         "bike_id": null_if_empty(fields["bike_id"]),

@@ -18,7 +18,9 @@ def restore(files: DataFrame, details: DataFrame, warehouse: str) -> Release:
     """Convert each account's newest readable copy of each list; quarantine unreadable files."""
     files = of_feeds(files, FEEDS)
     verdicts = materialize(parse_files(files).drop("elements"))
-    publish_table(verdicts.where("reason IS NOT NULL"), "quarantine", f"{warehouse}/unreadable_files")
+    publish_table(
+        verdicts.where("reason IS NOT NULL"), "quarantine", f"{warehouse}/unreadable_files"
+    )
 
     newest = (
         verdicts.where("reason IS NULL")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from partlife.plans import refresh
 from partlife.service import INSTALLED, NOT_INSTALLED, RETIRED
 from partlife.sinks.keyed_table import KeyedTable
 from partlife.sinks.releases import publish_table
-from partlife.sinks.scratch import materialize, scratch_folder
+from partlife.sinks.scratch import materialize_measuring, scratch_folder
 from partlife.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -38,16 +39,22 @@ def open_store(spark: SparkSession, data_dir: str, root: str | None) -> KeyedTab
     """The detail store, which on first use starts as the raw `component_details`."""
     store = detail_store(spark, root)
     if not store.exists():
-        store.replace(as_imported(read_table(spark, data_dir, "component_details", missing_ok=True)))
+        store.replace(
+            as_imported(read_table(spark, data_dir, "component_details", missing_ok=True))
+        )
     return store
 
 
-def prepare_refresh(spark: SparkSession, data_dir: str, details: DataFrame) -> DataFrame:
-    """Plan a refresh of `details` for the complete runs, and attach the fetched documents."""
-    plan = refresh.plan_refresh(read_table(spark, data_dir, "component_list"), details)
-    released = refresh.of_complete_runs(plan, read_table(spark, data_dir, "feed_requests"))
-    pairs = refresh.pair_responses(read_table(spark, data_dir, "detail_responses"))
-    return materialize(refresh.pair_documents(refresh.fetch_outcomes(released, pairs)))
+def prepare_refresh(store: KeyedTable, data_dir: str) -> tuple[DataFrame, dict[str, int]]:
+    """Plan the refresh for the complete runs: outcomes with their documents, and the counters."""
+    read = partial(read_table, store.spark, data_dir)
+    plan = refresh.plan_refresh(read("component_list"), store.read())
+    released = refresh.of_complete_runs(plan, read("feed_requests"))
+    documents = refresh.pair_documents(refresh.pair_responses(read("detail_responses")))
+    outcomes, counters = materialize_measuring(
+        refresh.fetch_outcomes(released, documents), F.struct(*refresh.refresh_counters())
+    )
+    return outcomes, counters.asDict()
 
 
 def save_instalment(store: KeyedTable, outcomes: DataFrame, feeds: Sequence[str]) -> None:
@@ -59,16 +66,16 @@ def save_instalment(store: KeyedTable, outcomes: DataFrame, feeds: Sequence[str]
     store.merge(refresh.store_changes(outcomes.where(F.col("feed").isin(*feeds))))
 
 
-def sync(store: KeyedTable, data_dir: str) -> DataFrame:
-    """Refresh the store, log the counters, and return each listed component's outcome.
+def sync(store: KeyedTable, data_dir: str) -> dict[str, int]:
+    """Refresh the store, and log and return the counters.
 
     Running it again, after success or after a stop, leaves the same documents.
     """
-    outcomes = prepare_refresh(store.spark, data_dir, store.read())
+    outcomes, counters = prepare_refresh(store, data_dir)
     for feeds in INSTALMENTS:
         save_instalment(store, outcomes, feeds)
-    log.info("Refreshed details: %s", outcomes.agg(*refresh.refresh_counters()).first().asDict())
-    return outcomes
+    log.info("Refreshed details: %s", ", ".join(f"{n} {name}" for name, n in counters.items()))
+    return counters
 
 
 def list_store(store: KeyedTable) -> DataFrame:

@@ -1,16 +1,16 @@
-"""Keeping stored tables current after a refresh without rebuilding them."""
+"""Keeping stored tables current after a refresh, writing only the rows that changed."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.jobs.cycle import details_root
 from partlife.jobs.sync import open_store, sync
-from partlife.operators.keyed import differences, first_per_key, lookup, union_all
+from partlife.operators.keyed import differences
 from partlife.plans import normalize, refresh
-from partlife.plans.histories import history_entries, unique_installations
+from partlife.plans.histories import unique_installations
 from partlife.plans.summary import LIFETIME_KEY, LIFETIMES, lifetime_analysis, summarize_snapshot
 from partlife.session import concurrently
 from partlife.sinks.keyed_table import DELETED, KeyedTable
@@ -19,47 +19,52 @@ from partlife.sources.schemas import INSTALLATION_FIELDS
 from partlife.sources.tables import read_snapshot, read_table
 
 
-def apply_differences(table: KeyedTable, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Turn the table's rows `before` into `after`, writing and returning only what differs."""
-    changes = materialize(differences(before, after, table.keys))
+def apply_differences(table: KeyedTable, wanted: DataFrame) -> DataFrame:
+    """Make the table hold the `wanted` rows by inserts, updates and deletes, and return those."""
+    changes = materialize(differences(table.read(), wanted, table.keys))
     rows = changes.selectExpr("coalesce(after, before) AS row", f"change = 'delete' AS {DELETED}")
     table.merge(rows.select("row.*", DELETED))
     return changes
 
 
-def update_installations(
-    table: KeyedTable, old_details: DataFrame, new_details: DataFrame, changed_files: DataFrame
+def sync_and_follow(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None,
+    name: str,
+    keys: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Bring the installations table from one state of the store to the next.
+    """Refresh the detail store, then update a table that `derive` computes from its documents.
 
-    Only ids that a changed file held or now holds can be affected. They are looked up in the whole
-    new store, since an id that leaves one file may live on in another.
+    The table is compared with what the whole store calls for, not only the fetched files. A
+    refresh fetches every component in use anyway, one history can move everything mounted below
+    it, and this way a table that missed earlier refreshes catches up too.
     """
-    touched = union_all(
-        history_entries(details.join(changed_files, "file_name", "semi"), "id").select("id")
-        for details in (old_details, new_details)
-    )
-    touched = materialize(touched.dropna().distinct())
-    entries = lookup(history_entries(new_details, *INSTALLATION_FIELDS), touched, ["id"], "semi")
-    after = normalize.installations(first_per_key(entries, ["id"], "place"))
-    return apply_differences(table, table.read().join(touched, "id", "semi"), after)
+    warehouse = warehouse or scratch_folder(spark, "warehouse")
+    store = open_store(spark, data_dir, details_root(warehouse))
+    table = KeyedTable(spark, f"{warehouse}/{name}", keys)
+    details_before = store.read()
+
+    def create_table() -> None:
+        if not table.exists():
+            table.replace(derive(details_before))
+
+    def refreshed_rows() -> DataFrame:
+        sync(store, data_dir)
+        return derive(store.read())
+
+    _, wanted = concurrently(spark, create_table, refreshed_rows)
+    return apply_differences(table, wanted)
 
 
 def merge_installations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the details, merge the effect into the stored installations, and list the changes."""
-    warehouse = output or scratch_folder(spark, "warehouse")
-    store = open_store(spark, data_dir, details_root(warehouse))
-    table = KeyedTable(spark, f"{warehouse}/installations", ["id"])
-    old_details = store.read()
 
-    def create_table() -> None:
-        if not table.exists():
-            history = unique_installations(old_details, *INSTALLATION_FIELDS)
-            table.replace(normalize.installations(history))
+    def installations(details: DataFrame) -> DataFrame:
+        return normalize.installations(unique_installations(details, *INSTALLATION_FIELDS))
 
-    outcomes, _ = concurrently(spark, partial(sync, store, data_dir), create_table)
-    changed_files = refresh.store_changes(outcomes).select("file_name")
-    changes = update_installations(table, old_details, store.read(), changed_files)
+    changes = sync_and_follow(spark, data_dir, output, "installations", ["id"], installations)
     return changes.withColumn("row", F.coalesce("after", "before")).selectExpr(
         "id",
         "change",
@@ -74,27 +79,13 @@ def merge_installations(spark: SparkSession, data_dir: str, output: str | None =
 def lifetime_table_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Refresh the details, replace the lifetime groups that this changes, and list them.
-
-    One new history can move everything mounted below that component to another bike, so the
-    groups are compared after recomputing them. Only those that differ are written.
-    """
-    warehouse = output or scratch_folder(spark, "warehouse")
-    store = open_store(spark, data_dir, details_root(warehouse))
-    table = KeyedTable(spark, f"{warehouse}/{LIFETIMES}", LIFETIME_KEY)
-    before = replace(read_snapshot(spark, data_dir), details=store.read())
-
-    def stored_groups() -> DataFrame:
-        if not table.exists():
-            table.replace(lifetime_analysis(summarize_snapshot(before)))
-        return table.read()
+    """Refresh the details, replace the lifetime groups that this changes, and list them."""
+    snapshot = read_snapshot(spark, data_dir)
 
-    def refreshed_groups() -> DataFrame:
-        sync(store, data_dir)
-        return lifetime_analysis(summarize_snapshot(replace(before, details=store.read())))
+    def lifetimes(details: DataFrame) -> DataFrame:
+        return lifetime_analysis(summarize_snapshot(replace(snapshot, details=details)))
 
-    changes = apply_differences(table, *concurrently(spark, stored_groups, refreshed_groups))
-    return changes.selectExpr(
+    return sync_and_follow(spark, data_dir, output, LIFETIMES, LIFETIME_KEY, lifetimes).selectExpr(
         *LIFETIME_KEY,
         "change",
         "before.total_components AS components_before",

@@ -33,9 +33,13 @@ def infer_component_type(spark: SparkSession, data_dir: str) -> DataFrame:
     Each clue in a name votes for the types that it was seen with, by their share. The model is a
     table of those shares, so it copes with any number of words and types.
     """
-    named = listed_components(read_table(spark, data_dir, "component_list")).where("name IS NOT NULL")
+    named = listed_components(read_table(spark, data_dir, "component_list")).where(
+        "name IS NOT NULL"
+    )
     split = held_out_split("id", F.isnotnull("type"))
-    named = materialize(named.select(F.col("id").alias("component_id"), split.alias("split"), "type", "name"))
+    named = materialize(
+        named.select(F.col("id").alias("component_id"), split.alias("split"), "type", "name")
+    )
     train = named.where("split = 'train'")
     clue = F.explode(_clues("name")).alias("clue")
 
@@ -46,7 +50,9 @@ def infer_component_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # The added row makes a clue that was seen once count for less than one seen often.
     totals = seen.groupBy("clue").agg((F.sum("rows") + 1).alias("total"))
-    votes = lookup(seen, totals, ["clue"], "inner").selectExpr("clue", "type", "rows / total AS vote")
+    votes = lookup(seen, totals, ["clue"], "inner").selectExpr(
+        "clue", "type", "rows / total AS vote"
+    )
     elected = (
         named.select("name")
         .distinct()
@@ -59,20 +65,25 @@ def infer_component_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     commonest = train.groupBy("type").count().agg(F.expr("min_by(type, struct(-count, type))"))
     return lookup(named, elected, ["name"]).select(
-        "component_id", "split", "type", F.coalesce("elected", commonest.scalar()).alias("predicted_type")
+        "component_id", "split", "type", F.coalesce("elected", commonest.scalar()).alias(
+            "predicted_type"
+        )
     )
 
 
 def _descriptive_words(names: DataFrame) -> DataFrame:
     """Words such as "rear", "waxed" or "Kette", learnt from the names, with their misspellings."""
-    leading = F.when(F.col("place") >= _PRODUCT_WORDS, F.xxhash64(F.slice("words", 1, _PRODUCT_WORDS)))
+    leading = F.when(
+        F.col("place") >= _PRODUCT_WORDS, F.xxhash64(F.slice("words", 1, _PRODUCT_WORDS))
+    )
     vocabulary = materialize(
         names.select("*", F.posexplode("words").alias("place", "text"))
         .groupBy("text")
         .agg(
             F.sum("uses").alias("uses"),
             (
-                (F.count(leading) >= _MIN_TRAILING_SHARE * F.count("*")) & (F.min(leading) != F.max(leading))
+                (F.count(leading) >= _MIN_TRAILING_SHARE * F.count("*"))
+                & (F.min(leading) != F.max(leading))
             ).alias("describes"),
         )
     )
@@ -94,7 +105,9 @@ def product_stems(names: DataFrame) -> DataFrame:
         lookup(leading, _descriptive_words(names), ["text"], "anti")
         .groupBy("name", "uses")
         .agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("kept"))
-        .select("name", "uses", F.array_join(F.slice("kept.text", 1, _PRODUCT_WORDS), " ").alias("text"))
+        .select(
+            "name", "uses", F.array_join(F.slice("kept.text", 1, _PRODUCT_WORDS), " ").alias("text")
+        )
     )
     respelt = corrections(stems.groupBy("text").agg(F.sum("uses").alias("uses")))
     return lookup(stems, respelt, ["text"]).selectExpr("name", "coalesce(correction, text) AS stem")

@@ -9,7 +9,7 @@ from partlife.functions.documents import parse_payload
 from partlife.functions.usage import measures, riding_style
 from partlife.operators.keyed import computed_once
 from partlife.plans.lists import unique_bikes
-from partlife.sinks.scratch import materialize_measuring
+from partlife.sinks.scratch import materialize
 from partlife.sources.tables import read_table
 
 
@@ -21,20 +21,20 @@ def bike_riding_clusters(spark: SparkSession, data_dir: str, clusters: int = 5)
     bikes = unique_bikes(read_table(spark, data_dir, "bike_list"))
     totals = measures("payload")
     style = riding_style({name: F.col(name) for name in totals})
-    ridden, count = materialize_measuring(
+    ridden = materialize(
         computed_once(bikes, "payload", parse_payload("usage"))
         .withColumns(totals)
         .where("rides > 0 AND distance > 0 AND moving_time > 0 AND elevation_gain >= 0")
         .withColumns(style)
-        .selectExpr("id AS bike_id", *style),
-        F.count("*"),
+        .selectExpr("id AS bike_id", *style)
     )
-    if not count:
-        return ridden.withColumn("cluster_no", F.lit(0))
-
     logs = [F.log1p(name) for name in style]
     scales = ridden.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    if not any(spread for _, spread in scales):
+        # No bikes, or all alike: k-means needs two different points.
+        return ridden.withColumn("cluster_no", F.lit(0))
+
     standardized = ((log - mean) / (spread or 1) for log, (mean, spread) in zip(logs, scales))
     points = ridden.withColumn("features", array_to_vector(F.array(*standardized)))
-    model = KMeans(k=clusters, predictionCol="cluster_no", maxIter=100, tol=1e-3, seed=1).fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=100, tol=1e-3, seed=1)
+    return k_means.fit(points).transform(points).drop("features")

@@ -69,12 +69,18 @@ def _weighted_moments(lives: DataFrame, fits: DataFrame) -> DataFrame:
 
 def _newton_step(lives: DataFrame, fits: DataFrame) -> DataFrame:
     step = "(mean - failure_mean - spread) / (1 + (mean_square - mean * mean) / (spread * spread))"
-    bracket = {"low": "IF(step > 0, spread, low)", "high": "IF(step < 0, least(spread, high), high)"}
+    bracket = {
+        "low": "IF(step > 0, spread, low)",
+        "high": "IF(step < 0, least(spread, high), high)",
+    }
     return (
         _weighted_moments(lives, fits)
         .withColumn("step", F.expr(step))
         .withColumns({name: F.expr(bound) for name, bound in bracket.items()})
-        .withColumn("unsettled", F.expr(f"abs(step) > {_SETTLED_STEP} * spread AND high - low > 1e-12 * high"))
+        .withColumn(
+            "unsettled",
+            F.expr(f"abs(step) > {_SETTLED_STEP} * spread AND high - low > 1e-12 * high"),
+        )
         .withColumn(
             "spread",
             F.expr(
@@ -92,4 +98,6 @@ def weibull_life_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     Components that are not retired count as having survived as far as they have gone.
     """
     listed = listed_components(read_table(spark, data_dir, "component_list"))
-    return fit_weibull(listed.where("type IS NOT NULL AND km > 0").withColumn("failed", is_retired()))
+    return fit_weibull(
+        listed.where("type IS NOT NULL AND km > 0").withColumn("failed", is_retired())
+    )

@@ -38,7 +38,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
     labels = merges.pop() if merges else links.selectExpr("node", "parent AS label")
     for merge in reversed(merges):
         later = labels.selectExpr("node AS label", "label AS final")
-        labels = lookup(merge, later, ["label"]).selectExpr("node", "coalesce(final, label) AS label")
+        labels = lookup(merge, later, ["label"]).selectExpr(
+            "node", "coalesce(final, label) AS label"
+        )
     return labels
 
 

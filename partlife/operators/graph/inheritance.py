@@ -76,7 +76,9 @@ def _pass_down(facts: DataFrame, links: DataFrame, stride: int) -> DataFrame:
 
 def _improve(facts: DataFrame, links: DataFrame, stride: int, least: str) -> tuple[DataFrame, int]:
     """One pass: the facts after it, and how many of them are new or better."""
-    offers = union_all([facts.withColumn("_before", F.col(least)), _pass_down(facts, links, stride)])
+    offers = union_all(
+        [facts.withColumn("_before", F.col(least)), _pass_down(facts, links, stride)]
+    )
     best = offers.groupBy(*_identity(facts, least)).agg(
         F.min(least).alias(least), F.min("_before").alias("_before")
     )

@@ -6,64 +6,88 @@ That is neither a shortest path nor a connected group: inside a cycle the answer
 the search started. The work is split by difficulty, and each tier is exact:
 
 1. Almost all nodes reach a root by a first choice or two. One aggregation and one join do those.
-2. The choices of the rest are range-partitioned by neighbourhood, and each task searches those
-   that it holds.
+2. The choices of the rest are shuffled by neighbourhood into tasks of bounded size, and each task
+   searches those that it holds.
 3. Searches that leave their task, as in a very large neighbourhood, are finished with joins.
 """
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from partlife.operators.graph.chains import follow_chains
 from partlife.operators.graph.inheritance import inherit
-from partlife.operators.keyed import first_per_key, lookup, union_all
+from partlife.operators.keyed import first_per_key, lookup
 from partlife.operators.ordered import position, scan_in_order
 from partlife.sinks.scratch import materialize, materialize_measuring
 
 _STEPS_PER_PASS = 4
+_SEARCHED = pa.schema(
+    {
+        "node": pa.string(),
+        "degree": pa.int64(),
+        "root": pa.string(),
+        "on_any_path": pa.bool_(),
+        "left_task": pa.bool_(),
+    }
+)
 
 
-def first_roots(choices: DataFrame) -> DataFrame:
-    """(`node`, `root`) for every node from which the search finds a root.
+def first_roots(choices: DataFrame, *extras: Column) -> DataFrame:
+    """One row per `node` with the `root` that the search finds from it, null if there is none.
 
     `choices` is read twice, so it should be stored. Its columns are `node`, `place` (the order
-    within the node), exactly one of `parent` and `root`, and `neighbourhood`, any value that
+    within the node), at most one of `parent` and `root`, and `neighbourhood`, any value that
     linked nodes tend to share. The neighbourhood affects only speed. Nodes and roots are text.
+    `extras` are named aggregates over a node's rows to return too, which saves a shuffle.
     """
-    choices = choices.where("NOT node <=> parent")
+    is_usable = F.expr("root IS NOT NULL OR parent != node")
+    place = F.when(is_usable, F.col("place"))
     heads = choices.groupBy("node").agg(
-        F.min_by(F.struct("parent", "root"), "place").alias("head"), F.count("*").alias("degree")
+        F.count(place).alias("degree"),
+        F.min_by(F.struct("parent", "root"), place).alias("head"),
+        *extras,
     )
-    heads = heads.select("node", "head.*", "degree")
-    shallow = materialize(
-        lookup(heads, _as_parents(heads), ["parent"]).selectExpr(
-            "node", "degree", "coalesce(root, parent_root) AS root"
-        )
+    heads = heads.select("*", "head.*").drop("head")
+    shallow = (
+        lookup(heads, _as_parents(heads), ["parent"])
+        .withColumn("root", F.coalesce("root", "parent_root"))
+        .drop("parent", "parent_root", "has_choices")
     )
+    shallow = materialize(shallow)
 
-    deep = lookup(choices, shallow.where("root IS NULL").drop("root"), ["node"], "inner")
-    deep = _substitute(deep, shallow)
+    deep = _still_open(choices.where(is_usable), shallow)
     searched, unfinished = materialize_measuring(_search_in_tasks(deep), F.count_if("left_task"))
-    found = [shallow, searched]
+    found = searched.where("root IS NOT NULL").select("node", "root")
     if unfinished:
-        found.append(search_by_joins(deep, searched.where("left_task").select("node")))
-    return union_all(part.select("node", "root") for part in found).where("root IS NOT NULL")
+        known = searched.where("root IS NOT NULL OR left_task").selectExpr(
+            "node", "degree", "IF(on_any_path, root, NULL) AS root"
+        )
+        rest = _still_open(deep.drop("degree"), known.distinct())
+        found = found.unionByName(search_by_joins(rest, searched.where("left_task").select("node")))
+    return (
+        shallow.join(found.withColumnRenamed("root", "found"), "node", "left")
+        .withColumn("root", F.coalesce("root", "found"))
+        .drop("found")
+    )
 
 
 def _as_parents(answers: DataFrame) -> DataFrame:
-    return answers.selectExpr("node AS parent", "root AS parent_root", "true AS has_choices")
+    return answers.selectExpr("node AS parent", "degree > 0 AS has_choices", "root AS parent_root")
 
 
-def _substitute(choices: DataFrame, answers: DataFrame) -> DataFrame:
-    """Replace parents by their root where `answers` has one, and blank those it does not list.
+def _still_open(choices: DataFrame, answers: DataFrame) -> DataFrame:
+    """The choices of the nodes whose `root` in `answers` is null, with their `degree`.
 
-    This is sound for roots reached without meeting a cycle, which are the same on any path.
+    A parent that has a root there is replaced by it, so the roots must hold on any path, as those
+    reached without meeting a cycle do. A parent that is not listed leads nowhere and is blanked.
     """
+    unanswered = answers.where("root IS NULL").select("node", "degree")
     return (
-        lookup(choices, _as_parents(answers), ["parent"])
+        lookup(lookup(choices, unanswered, ["node"], "inner"), _as_parents(answers), ["parent"])
         .withColumns(
             {
                 "root": F.coalesce("root", "parent_root"),
@@ -75,10 +99,10 @@ def _substitute(choices: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def _search_in_tasks(choices: DataFrame) -> DataFrame:
-    """(`node`, `root`, `left_task`), the last being true where the task lacked a needed node.
+    """Each node's `root` and whether it holds `on_any_path`, unless the search `left_task`.
 
-    The range partitioning cuts through large neighbourhoods, and through nodes with very many
-    choices, so no task holds more than its share.
+    Rebalancing keeps a neighbourhood together only while it fits Spark's advisory partition size.
+    A larger one is cut, even through the choices of one node, which its `degree` gives away.
     """
 
     # Nested, so that it is shipped by value and executors need not have this package.
@@ -121,21 +145,23 @@ def _search_in_tasks(choices: DataFrame) -> DataFrame:
             if node not in settled and node not in answers:
                 search(node)
         answers |= settled
-        outcomes = answers.values()
-        yield pa.record_batch(
+        rows = [
             {
-                "node": pa.array(list(answers), pa.string()),
-                "root": pa.array([None if x is elsewhere else x for x in outcomes], pa.string()),
-                "left_task": pa.array([x is elsewhere for x in outcomes], pa.bool_()),
+                "node": node,
+                "degree": degrees[node],
+                "root": None if answer is elsewhere else answer,
+                "on_any_path": node in settled,
+                "left_task": answer is elsewhere,
             }
-        )
+            for node, answer in answers.items()
+        ]
+        yield pa.RecordBatch.from_pylist(rows, _SEARCHED)
 
-    # A node's choices may name several neighbourhoods, so their order is restored in the task.
     return (
-        choices.repartitionByRange("neighbourhood", "node", "place")
+        choices.hint("rebalance", "neighbourhood")
         .sortWithinPartitions("place")
         .select("node", "degree", "parent", "root")
-        .mapInArrow(search_partition, "node string, root string, left_task boolean")
+        .mapInArrow(search_partition, from_arrow_schema(_SEARCHED))
     )
 
 
@@ -148,7 +174,9 @@ def search_by_joins(choices: DataFrame, starts: DataFrame) -> DataFrame:
     choices = materialize(choices.select("node", "place", "parent", "root"))
     exits = choices.where("root IS NOT NULL")
     links = choices.where("parent IS NOT NULL")
-    live = inherit(exits.selectExpr("node", "0L AS hops").distinct(), links.select("node", "parent"))
+    live = inherit(
+        exits.selectExpr("node", "0L AS hops").distinct(), links.select("node", "parent")
+    )
     live_links = lookup(links, live.selectExpr("node AS parent"), ["parent"], "semi")
     useful = materialize(first_per_key(exits.unionByName(live_links), ["node", "parent"], "place"))
 
@@ -159,8 +187,8 @@ def search_by_joins(choices: DataFrame, starts: DataFrame) -> DataFrame:
     answers = materialize(direct.unionByName(followed.select("node", "root")))
 
     wanted = lookup(answers, starts.distinct(), ["node"], "semi")
-    cyclic = lookup(useful, answers.where("root IS NULL"), ["node"], "semi")
-    walked = _walk(_substitute(cyclic, answers), wanted.where("root IS NULL"))
+    cyclic = _still_open(useful, answers.withColumn("degree", F.lit(1)))
+    walked = _walk(cyclic, wanted.where("root IS NULL"))
     return wanted.where("root IS NOT NULL").unionByName(walked)
 
 

@@ -29,7 +29,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) ->
     Spark plans this as a group limit on both sides of the shuffle, so each task sends at most one
     row per key, however many copies there are.
     """
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    ranked = rows.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    )
     return ranked.where("_rank = 1").drop("_rank")
 
 

@@ -113,7 +113,9 @@ def _carry_across_slices(
     rows: DataFrame, group: Sequence[str], step: Mapping[str, Running]
 ) -> DataFrame:
     key = F.struct(*group)
-    passed_on = F.struct(*(value.carry_out(F.col(name)).alias(name) for name, value in step.items()))
+    passed_on = F.struct(
+        *(value.carry_out(F.col(name)).alias(name) for name, value in step.items())
+    )
     slices = rows.groupBy("_slice").agg(
         F.array(F.min(key), F.max(key)).alias("_ends"),
         F.max_by(passed_on, F.struct(*group, "_row")).alias("_passed_on"),

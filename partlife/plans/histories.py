@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from partlife.functions.names import null_if_empty
 from partlife.functions.times import instant, null_if_unset
 from partlife.operators.graph.search import first_roots
-from partlife.operators.keyed import first_per_key, union_all
+from partlife.operators.keyed import first_per_key
 from partlife.service import BIKE_TARGET, COMPONENT_TARGET
 
 TARGET_FIELDS = ("component_id", "target_type", "target_id", "bike_id")
@@ -38,15 +38,20 @@ def is_open() -> Column:
     return null_if_unset("removed_at").isNull()
 
 
-def mounts(installations: DataFrame) -> DataFrame:
-    """The installations that put a component on something: one of `on_bike` and `on_carrier`."""
+def with_targets(installations: DataFrame) -> DataFrame:
+    """Add `on_bike` and `on_carrier`, of which at most one is set. Drops nameless components."""
     target_type = F.col("target_type")
-    return installations.withColumns(
+    return installations.where("component_id IS NOT NULL").withColumns(
         {
             "on_bike": F.when(target_type == BIKE_TARGET, null_if_empty("bike_id")),
             "on_carrier": F.when(target_type == COMPONENT_TARGET, null_if_empty("target_id")),
         }
-    ).where("component_id IS NOT NULL AND coalesce(on_bike, on_carrier) IS NOT NULL")
+    )
+
+
+def mounts(installations: DataFrame) -> DataFrame:
+    """The installations that put a component on something: `on_bike` or `on_carrier`."""
+    return with_targets(installations).where("coalesce(on_bike, on_carrier) IS NOT NULL")
 
 
 def periods(details: DataFrame, *fields: str) -> DataFrame:
@@ -69,14 +74,15 @@ def first_install_times(details: DataFrame) -> DataFrame:
     )
 
 
-def mount_choices(mounted: DataFrame) -> DataFrame:
-    """Mounts as the input of `first_roots`. Components are rarely mounted across accounts."""
-    return mounted.selectExpr(
-        "component_id AS node",
-        "place",
-        "on_carrier AS parent",
-        "on_bike AS root",
-        "account AS neighbourhood",
+def mount_choices(installations: DataFrame) -> DataFrame:
+    """Installations as the input of `first_roots`. Mounts rarely lead out of an account."""
+    return with_targets(installations).withColumnsRenamed(
+        {
+            "component_id": "node",
+            "on_carrier": "parent",
+            "on_bike": "root",
+            "account": "neighbourhood",
+        }
     )
 
 
@@ -87,16 +93,8 @@ def placements(installations: DataFrame) -> DataFrame:
     through any number of carriers. Dates play no part, so retired components keep a bike. The
     parent is the target of the first installation on a component, even one that leads nowhere.
     """
-    bikes = first_roots(mount_choices(mounts(installations))).withColumnRenamed("node", "component_id")
     on_component = F.when(F.col("target_type") == COMPONENT_TARGET, F.col("place"))
-    targets = installations.where("component_id IS NOT NULL").select(
-        "component_id", "target_id", on_component.alias("place")
-    )
-    return (
-        union_all([targets, bikes])
-        .groupBy("component_id")
-        .agg(
-            F.max("root").alias("bike_id"),
-            F.min_by("target_id", "place").alias("parent_component_id"),
-        )
+    first_parent = F.min_by("target_id", on_component).alias("parent_component_id")
+    return first_roots(mount_choices(installations), first_parent).selectExpr(
+        "node AS component_id", "root AS bike_id", "parent_component_id"
     )

@@ -1,5 +1,8 @@
 """From a snapshot of nested, overlapping records to six flat base tables."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from partlife.operators.keyed import computed_once, first_per_key
 from partlife.operators.open_columns import extra_entries
 from partlife.plans.histories import placements, unique_installations
 from partlife.plans.lists import component_candidates, is_installed, unique_bikes
+from partlife.session import concurrently
 from partlife.sinks.scratch import materialize
 from partlife.sources.records import strings
 from partlife.sources.schemas import INSTALLATION_FIELDS, TAG_LISTS
@@ -34,17 +38,42 @@ SOURCE = "_source"
 
 def base_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The six base tables by name. Pass each through `widen` to get its open columns."""
-    history = materialize(unique_installations(snapshot.details, *INSTALLATION_FIELDS))
+    return _tables_from_lists(snapshot) | _tables_from_histories(snapshot)
+
+
+def _tables_from_lists(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The four base tables that need only the lists. Nothing is computed yet."""
     return {
         "bikes": bikes(snapshot.bike_list, snapshot.explicit_nulls),
         "bike_usage": bike_usage(snapshot.bike_list),
         "bike_strava": bike_profiles(snapshot.bike_list),
-        "components": components(snapshot, placements(history)),
         "component_usage": component_usage(snapshot.bike_list, snapshot.component_list),
+    }
+
+
+def _tables_from_histories(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The two base tables that need the detail store. This runs the search for bikes."""
+    history = materialize(unique_installations(snapshot.details, *INSTALLATION_FIELDS))
+    return {
+        "components": components(snapshot, placements(history)),
         "installations": installations(history, snapshot.explicit_nulls),
     }
 
 
+def map_base_tables[T](snapshot: Snapshot, action: Callable[[str, DataFrame], T]) -> dict[str, T]:
+    """Run `action(name, table)` on every base table side by side, each as early as it can start."""
+
+    def over(build: Callable[[Snapshot], dict[str, DataFrame]]) -> dict[str, T]:
+        tables = build(snapshot)
+        actions = (partial(action, name, table) for name, table in tables.items())
+        return dict(zip(tables, concurrently(snapshot.spark, *actions)))
+
+    from_lists, from_histories = concurrently(
+        snapshot.spark, partial(over, _tables_from_lists), partial(over, _tables_from_histories)
+    )
+    return from_lists | from_histories
+
+
 def _with_default(name: str, default: Column, explicit_nulls: bool) -> Column:
     return F.col(name) if explicit_nulls else F.coalesce(name, default).alias(name)
 
@@ -68,7 +97,9 @@ def _payload_columns(keys: dict[str, str], fields: dict[str, Column]) -> list[Co
     `keys` maps each key column to the column that fills it unless the payload has that key.
     """
     key_values = {
-        name: default_if_absent("payload", f"$.{name}", string_at("payload", f"$.{name}"), F.col(own))
+        name: default_if_absent(
+            "payload", f"$.{name}", string_at("payload", f"$.{name}"), F.col(own)
+        )
         for name, own in keys.items()
     }
     known = key_values | fields

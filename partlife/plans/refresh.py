@@ -30,7 +30,9 @@ def run_completeness(requests: DataFrame) -> DataFrame:
     """Per sync run, which of its four lists landed. Requests that were logged twice count once."""
     landed = has_landed()
     missing = F.array_compact(
-        F.array(*(F.when(~F.bool_or(landed & (F.col("feed") == feed)), feed) for feed in sorted(FEEDS)))
+        F.array(
+            *(F.when(~F.bool_or(landed & (F.col("feed") == feed)), feed) for feed in sorted(FEEDS))
+        )
     )
     runs = requests.groupBy("run_id").agg(
         F.min("user_id").alias("user_id"),
@@ -52,7 +54,9 @@ def run_completeness(requests: DataFrame) -> DataFrame:
 def wanted_files(component_list: DataFrame) -> DataFrame:
     """Per file `stem`, its deciding listing, its `target_file` and the `other_file` it excludes."""
     stems = listings(component_list).withColumn("stem", file_stem("id", "type"))
-    last = first_per_key(stems, ["stem"], rank_in("feed", _REFRESH_ORDER).desc(), F.desc("list_pos"))
+    last = first_per_key(
+        stems, ["stem"], rank_in("feed", _REFRESH_ORDER).desc(), F.desc("list_pos")
+    )
     active, retired = (F.concat("stem", F.lit(end)) for end in (ACTIVE_SUFFIX, RETIRED_SUFFIX))
     is_retired = F.col("feed") == RETIRED
     return last.select(
@@ -65,6 +69,11 @@ def wanted_files(component_list: DataFrame) -> DataFrame:
     )
 
 
+def _stem_before(suffix: str) -> Column:
+    name = F.col("file_name")
+    return F.when(name.endswith(suffix), F.left(name, F.length(name) - len(suffix)))
+
+
 def plan_refresh(component_list: DataFrame, details: DataFrame) -> DataFrame:
     """The `action` for each listed component, given the files that are stored.
 
@@ -73,17 +82,15 @@ def plan_refresh(component_list: DataFrame, details: DataFrame) -> DataFrame:
     other state (the `superseded_file`), or `insert`.
     """
     # A type can itself end in the retired marker, so a name is read under both suffixes.
-    stems = F.array(
-        *(
-            F.expr(f"IF(endswith(file_name, '{end}'), left(file_name, len(file_name) - {len(end)}), NULL)")
-            for end in (ACTIVE_SUFFIX, RETIRED_SUFFIX)
-        )
-    )
+    stems = F.array(_stem_before(ACTIVE_SUFFIX), _stem_before(RETIRED_SUFFIX))
     stored = (
         details.select(F.posexplode(stems).alias("suffix", "stem"))
         .where("stem IS NOT NULL")
         .groupBy("stem")
-        .agg(F.expr("bool_or(suffix = 0) AS has_active"), F.expr("bool_or(suffix = 1) AS has_retired"))
+        .agg(
+            F.expr("bool_or(suffix = 0) AS has_active"),
+            F.expr("bool_or(suffix = 1) AS has_retired"),
+        )
     )
     is_retired = F.col("feed") == RETIRED
     has_target = F.when(is_retired, F.col("has_retired")).otherwise(F.col("has_active"))
@@ -206,7 +213,9 @@ def compaction_verdicts(component_list: DataFrame, details: DataFrame) -> DataFr
     preference = [F.desc_nulls_last("wanted"), F.desc("saved_at"), "file_name"]
     listed = listings(component_list).selectExpr("id AS component_id", "true AS listed").distinct()
     kept = (
-        first_per_key(files.join(wanted.distinct(), "file_name", "left"), ["component_id"], *preference)
+        first_per_key(
+            files.join(wanted.distinct(), "file_name", "left"), ["component_id"], *preference
+        )
         .join(listed, "component_id", "left")
         .selectExpr("component_id", "file_name AS kept_file", "listed")
     )

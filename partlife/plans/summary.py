@@ -46,12 +46,16 @@ def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def summarize_snapshot(snapshot: Snapshot) -> DataFrame:
     """`summarize` straight from a snapshot, reading no more of the histories than it needs."""
-    history = materialize(unique_installations(snapshot.details, *TARGET_FIELDS, "added_at").drop("id"))
+    history = materialize(
+        unique_installations(snapshot.details, *TARGET_FIELDS, "added_at").drop("id")
+    )
     return summarize(
         {
             "bikes": normalize.bikes(snapshot.bike_list),
             "components": normalize.components(snapshot, placements(history)),
-            "component_usage": normalize.component_usage(snapshot.bike_list, snapshot.component_list),
+            "component_usage": normalize.component_usage(
+                snapshot.bike_list, snapshot.component_list
+            ),
             "installations": history,
         }
     )

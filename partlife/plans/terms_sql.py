@@ -79,7 +79,8 @@ HISTORY_SQL = f"{STORED_ENTRIES_SQL}, {history_of('stored_entries')}"
 
 PLACEMENTS_SQL = """
 choices AS (
-    SELECT component_id, list({'bike': on_bike, 'carrier': on_carrier} ORDER BY file_name, pos) AS todo
+    SELECT component_id,
+           list({'bike': on_bike, 'carrier': on_carrier} ORDER BY file_name, pos) AS todo
     FROM history WHERE coalesce(on_bike, on_carrier) IS NOT NULL GROUP BY component_id
 ), searches AS (
     SELECT component_id, todo, [component_id] AS seen FROM choices
@@ -105,7 +106,8 @@ winners AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY feed_rank, list_pos, pos) = 1
 ), payloads AS (
     SELECT id, kind, payload, {measures("payload")}
-    FROM (SELECT *, unnest(['current', 'initial']) AS kind, unnest([usage, initial_usage]) AS payload
+    FROM (SELECT *, unnest(['current', 'initial']) AS kind,
+                 unnest([usage, initial_usage]) AS payload
           FROM (SELECT * FROM winners UNION ALL SELECT * FROM candidates WHERE feed_rank = 1))
     WHERE {non_empty("payload")}
     QUALIFY row_number() OVER (PARTITION BY id, kind ORDER BY feed_rank, list_pos, pos) = 1
@@ -142,7 +144,9 @@ LIFETIME_MEASURES_SQL = f"""
         / 365.25 / (count(retired_at) - 1), 2) END AS avg_years_between_replacements
 """
 
-_TAGS_AS_TEXT = ", ".join(f"coalesce(to_json({name})::VARCHAR, '[]') AS {name}" for name in TAG_LISTS)
+_TAGS_AS_TEXT = ", ".join(
+    f"coalesce(to_json({name})::VARCHAR, '[]') AS {name}" for name in TAG_LISTS
+)
 
 RELATIONS_SQL = f"""{PLACEMENTS_SQL}, {PAYLOADS_SQL},
 bikes AS (
@@ -190,15 +194,18 @@ bikes AS (
 
 
 def _tags(name: str) -> str:
-    tags = f"[if(json_type(t) = 'VARCHAR', t ->> '$', NULL) FOR t IN {json_at('element', name + '[*]')}]"
+    values = json_at("element", f"{name}[*]")
+    tags = f"[if(json_type(t) = 'VARCHAR', t ->> '$', NULL) FOR t IN {values}]"
     return f"if({type_at('element', name)} = 'ARRAY', {tags}, NULL) AS {name}"
 
 
 PLAN_SQL = """
 plan AS (
     SELECT stem, id AS component_id, run_id, feed,
-           CASE WHEN feed = 'retired' THEN if(has_retired, 'skip', if(has_active, 'retire', 'insert'))
-                ELSE if(has_active, 'update', if(has_retired, 'reactivate', 'insert')) END AS action,
+           CASE WHEN feed = 'retired'
+                THEN if(has_retired, 'skip', if(has_active, 'retire', 'insert'))
+                ELSE if(has_active, 'update', if(has_retired, 'reactivate', 'insert'))
+           END AS action,
            if(feed = 'retired', retired_file, active_file) AS target_file,
            CASE WHEN feed = 'retired' THEN if(has_active AND NOT has_retired, active_file, NULL)
                 ELSE if(has_retired, retired_file, NULL) END AS superseded_file
@@ -216,7 +223,8 @@ outcomes AS (
     SELECT * FROM plan LEFT JOIN pairs USING (run_id, component_id)
     WHERE run_id IN (SELECT run_id FROM runs WHERE is_complete)
 ), fetched AS (
-    SELECT *, target_file AS file_name FROM outcomes WHERE action <> 'skip' AND paired_at IS NOT NULL
+    SELECT *, target_file AS file_name FROM outcomes
+    WHERE action <> 'skip' AND paired_at IS NOT NULL
 ), kept AS (
     SELECT * FROM component_details d
     WHERE file_name NOT IN (SELECT file_name FROM fetched)

@@ -80,7 +80,9 @@ def repeated_ids(snapshot: Snapshot, per_account: bool = False) -> DataFrame:
     records = _records_by_source(snapshot)
 
     def claims(rows: DataFrame, relation: str, merges: Column) -> DataFrame:
-        return rows.select("account", F.lit(relation).alias("relation"), "id", merges.alias("merges"))
+        return rows.select(
+            "account", F.lit(relation).alias("relation"), "id", merges.alias("merges")
+        )
 
     all_claims = union_all(
         [

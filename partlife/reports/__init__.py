@@ -1 +1 @@
-"""Reports over the raw tables. Each is a function of `(spark, data_dir)` that returns a DataFrame."""
+"""Reports over the raw tables, each a function from `(spark, data_dir)` to a DataFrame."""

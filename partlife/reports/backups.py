@@ -78,7 +78,9 @@ def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     backup = ["user_id", "taken_at"]
     files = of_feeds(read_table(spark, data_dir, "list_backups"), COMPONENT_FEEDS)
-    elements = materialize(file_elements(files).select(*backup, "file_id", "pos", "feed", "id", "reason"))
+    elements = materialize(
+        file_elements(files).select(*backup, "file_id", "pos", "feed", "id", "reason")
+    )
     whole = (
         elements.groupBy(*backup)
         .agg(
@@ -108,7 +110,8 @@ def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
             "new_at AS taken_at",
             "id AS component_id",
             "previous_at",
-            "IF(old_status IS NULL, 'appeared', IF(new_status IS NULL, 'vanished', 'status')) AS change",
+            "CASE WHEN old_status IS NULL THEN 'appeared'"
+            " WHEN new_status IS NULL THEN 'vanished' ELSE 'status' END AS change",
             "old_status",
             "new_status",
         )

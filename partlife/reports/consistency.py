@@ -70,7 +70,9 @@ def embedded_listing_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
             F.expr("min(bike_id) != max(bike_id) AS several_bikes"),
         )
     )
-    installed = listings(read_table(spark, data_dir, "component_list")).where(F.col("feed") == INSTALLED)
+    installed = listings(read_table(spark, data_dir, "component_list")).where(
+        F.col("feed") == INSTALLED
+    )
     listed = first_per_key(installed, ["id"], "list_pos").select("id", compared.alias("listed"))
     issues = {
         "not_listed": F.isnull("listed"),
@@ -98,7 +100,9 @@ def first_install_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The two differ where times carry offsets or junk.
     """
     return (
-        unique_installations(read_table(spark, data_dir, "component_details"), "component_id", "added_at")
+        unique_installations(
+            read_table(spark, data_dir, "component_details"), "component_id", "added_at"
+        )
         .where(F.isnotnull("component_id") & (F.col("added_at") != UNSET_TIME))
         .withColumn("added", instant("added_at"))
         .groupBy("component_id")
@@ -107,7 +111,9 @@ def first_install_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("added").alias("first_instant"),
             F.count_if(F.isnull("added")).alias("junk_times"),
         )
-        .withColumn("agrees", F.coalesce(instant("first_text") == F.col("first_instant"), F.lit(False)))
+        .withColumn(
+            "agrees", F.coalesce(instant("first_text") == F.col("first_instant"), F.lit(False))
+        )
     )
 
 

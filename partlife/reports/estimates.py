@@ -1,4 +1,4 @@
-"""Approximate answers from sketches of fixed size, for when exact ones would need a large shuffle."""
+"""Approximate answers from sketches of fixed size, where exact ones need a large shuffle."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,9 @@ def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = history_entries(details, *counted.values(), "added_at")
     # The sketch ignores empty strings, so it is given hashes.
     sketches = (
-        F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS).alias(name)
+        F.hll_sketch_agg(
+            F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS
+        ).alias(name)
         for name, column in counted.items()
     )
     months = (
@@ -65,7 +67,10 @@ def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.max(F.when(is_own, F.col("entries"))).alias("entries"),
             *(F.max(F.when(is_own, F.hll_sketch_estimate(name))).alias(name) for name in counted),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_12m") for name in counted),
+            *(
+                F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_12m")
+                for name in counted
+            ),
         )
         .where("entries IS NOT NULL")
     )

@@ -41,13 +41,19 @@ def _carrier_links(mounted: DataFrame, *columns: str) -> DataFrame:
 
 
 def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The components recorded as mounted on each other, in groups, so that they can be corrected."""
-    choices = materialize(mount_choices(_read_mounts(spark, data_dir)))
+    """Groups of components recorded as mounted on each other, whose entries need correcting."""
+    details = read_table(spark, data_dir, "component_details")
+    choices = mount_choices(unique_installations(details, *TARGET_FIELDS))
+    choices = materialize(choices.drop("id", *TARGET_FIELDS))
     links = choices.where("parent IS NOT NULL").select("node", "parent")
-    in_groups, on_bikes = concurrently(spark, lambda: cyclic_groups(links), lambda: first_roots(choices))
+    in_groups, on_bikes = concurrently(
+        spark, lambda: cyclic_groups(links), lambda: first_roots(choices)
+    )
 
     self_loops = links.where("node = parent").selectExpr("node", "true AS self_loop").distinct()
-    members = in_groups.join(self_loops, "node", "full").withColumn("label", F.coalesce("label", "node"))
+    members = in_groups.join(self_loops, "node", "full").withColumn(
+        "label", F.coalesce("label", "node")
+    )
     groups = members.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -114,7 +120,9 @@ def time_on_bikes(mounted: DataFrame) -> DataFrame:
     direct = mounted.where("on_bike IS NOT NULL").selectExpr(
         "component_id AS node", "on_bike AS bike_id", *period, "1 AS hops"
     )
-    return inherit(direct, _carrier_links(mounted, *period)).withColumnRenamed("node", "component_id")
+    return inherit(direct, _carrier_links(mounted, *period)).withColumnRenamed(
+        "node", "component_id"
+    )
 
 
 def bike_builds_as_of(
@@ -143,8 +151,12 @@ def component_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     mounted = _read_mounts(spark, data_dir).where("on_bike IS NOT NULL")
     mounted = materialize(mounted.selectExpr("component_id", "on_bike AS node").distinct())
     # Linking a component's bikes to the least of them connects them all without pairing them.
-    anchors = mounted.groupBy("component_id").agg(F.min("node").alias("parent"), F.count("*").alias("n"))
-    links = materialize(lookup(mounted, anchors.where("n > 1"), ["component_id"]).select("node", "parent"))
+    anchors = mounted.groupBy("component_id").agg(
+        F.min("node").alias("parent"), F.count("*").alias("n")
+    )
+    links = materialize(
+        lookup(mounted, anchors.where("n > 1"), ["component_id"]).select("node", "parent")
+    )
 
     bikes = (
         links.groupBy("node")

@@ -94,7 +94,8 @@ WITH RECURSIVE {HISTORY_SQL}, mounted AS (
     SELECT *, count(*) OVER (PARTITION BY component_id) > 1 AS is_shared
     FROM (SELECT DISTINCT component_id, on_bike AS bike_id FROM history WHERE on_bike IS NOT NULL)
 ), links AS (
-    SELECT DISTINCT x.bike_id AS a, y.bike_id AS b FROM mounted x JOIN mounted y USING (component_id)
+    SELECT DISTINCT x.bike_id AS a, y.bike_id AS b
+    FROM mounted x JOIN mounted y USING (component_id)
 ), reach AS (
     SELECT a AS bike_id, a AS origin FROM links GROUP BY a HAVING a = min(b)
     UNION SELECT b, origin FROM reach JOIN links ON a = bike_id

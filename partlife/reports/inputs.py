@@ -104,7 +104,9 @@ def required_field_violations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Quarantine the records that lack a required field, and say where each one is."""
-    quarantine = publish_table(incomplete_records(read_snapshot(spark, data_dir)), "quarantine", output)
+    quarantine = publish_table(
+        incomplete_records(read_snapshot(spark, data_dir)), "quarantine", output
+    )
     return quarantine.select("source", "location", "pos", "missing_fields")
 
 

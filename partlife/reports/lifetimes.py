@@ -78,13 +78,17 @@ def longest_lasting_products(
 def bike_model_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each type lasts on each brand and model of bike, also relative to all bikes."""
     snapshot = read_snapshot(spark, data_dir)
-    profiles = computed_once(unique_bikes(snapshot.bike_list), "profile", parse_object("strava_bike"))
+    profiles = computed_once(
+        unique_bikes(snapshot.bike_list), "profile", parse_object("strava_bike")
+    )
     models = profiles.select(
         F.col("id").alias("bike_id"),
         plain_label(string_at("profile", "$.brand_name")).alias("brand"),
         plain_label(string_at("profile", "$.model_name")).alias("model"),
     )
-    lives = summarize_snapshot(snapshot).where(is_retired() & F.expr("type IS NOT NULL AND distance_km > 0"))
+    lives = summarize_snapshot(snapshot).where(
+        is_retired() & F.expr("type IS NOT NULL AND distance_km > 0")
+    )
     by_model = materialize(
         lookup(lives, models, ["bike_id"])
         .groupBy("brand", "model", "type")
@@ -117,7 +121,9 @@ def survival_curve(spark: SparkSession, data_dir: str, step_km: int = 100) -> Da
     at_risk = scan_in_order(steps, ["type"], [F.desc("step")], {"at_risk": running_sum("leaving")})
     survival = {"survival": running_product(F.expr("1 - failures / at_risk"))}
     return scan_in_order(at_risk.where("failures > 0"), ["type"], ["step"], survival).select(
-        "type", F.try_multiply("step", F.lit(step_km)).alias("step_km"), "at_risk", "failures", "survival"
+        "type", F.try_multiply(
+            "step", F.lit(step_km)
+        ).alias("step_km"), "at_risk", "failures", "survival"
     )
 
 

@@ -28,7 +28,9 @@ def _read_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _life_by_type(stock: DataFrame) -> DataFrame:
-    return worn_out(stock).where("type IS NOT NULL").groupBy("type").agg(F.avg("km").alias("type_km"))
+    return worn_out(stock).where("type IS NOT NULL").groupBy("type").agg(
+        F.avg("km").alias("type_km")
+    )
 
 
 def assess_wear(stock: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def assess_wear(stock: DataFrame) -> DataFrame:
 
 
 def replacement_due(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How worn each installed component is, by what its owner or else everyone gets from its type."""
+    """Each installed component's wear, by what its owner or else everyone gets from its type."""
     return assess_wear(_read_stock(spark, data_dir))
 
 
@@ -91,7 +93,9 @@ def spare_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def wear_out_forecast(spark: SparkSession, data_dir: str, min_sightings: int = 3) -> DataFrame:
     """Days until each installed component reaches its type's usual life, at its riding trend."""
     seen = sightings(read_table(spark, data_dir, "list_backups"))
-    slope = F.regr_slope(F.col("distance") / METRES_PER_KM, F.unix_micros("taken_at") / MICROS_PER_DAY)
+    slope = F.regr_slope(
+        F.col("distance") / METRES_PER_KM, F.unix_micros("taken_at") / MICROS_PER_DAY
+    )
     trends = (
         seen.where(is_installed() & F.isnotnull("distance"))
         .groupBy("component_id")

@@ -14,7 +14,8 @@ WITH {LISTED_SQL}, expected AS (
     FROM listed l WHERE status = 'installed' AND km IS NOT NULL
 ), assessed AS (
     SELECT id AS component_id, user_id, type, km, coalesce(own_km, type_km) AS expected_km,
-           CASE WHEN own_km > 0 THEN 'account' WHEN type_km > 0 THEN 'type' ELSE 'none' END AS basis,
+           CASE WHEN own_km > 0 THEN 'account' WHEN type_km > 0 THEN 'type' ELSE 'none' END
+               AS basis,
            km / expected_km AS wear,
            CASE WHEN wear IS NULL THEN 'unknown' WHEN round(wear, 6) >= 1 THEN 'overdue'
                 WHEN round(wear, 6) >= 0.8 THEN 'soon' ELSE 'ok' END AS state

@@ -36,11 +36,15 @@ def account_sync_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     Ages are measured from the newest request in the log, so the report is repeatable.
     """
     requests = read_table(spark, data_dir, "feed_requests")
-    runs = refresh.run_completeness(requests).select("user_id", "started_at", "run_id", "is_complete")
+    runs = refresh.run_completeness(requests).select(
+        "user_id", "started_at", "run_id", "is_complete"
+    )
     # An era is a complete run with the failures that follow it. Era 0 precedes any success.
     eras = (
         scan_in_order(
-            runs, ["user_id"], ["started_at", "run_id"], {"era": running_sum(F.expr("int(is_complete)"))}
+            runs, ["user_id"], ["started_at", "run_id"], {
+                "era": running_sum(F.expr("int(is_complete)"))
+            }
         )
         .groupBy("user_id", "era")
         .agg(

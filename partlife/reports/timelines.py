@@ -5,7 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partlife.functions.times import MICROS_PER_DAY, in_micros, instant, micros_between, midnight, utc_date
+from partlife.functions.times import (
+    MICROS_PER_DAY,
+    in_micros,
+    instant,
+    micros_between,
+    midnight,
+    utc_date,
+)
 from partlife.operators.intervals import merge_periods
 from partlife.operators.keyed import lookup, union_all
 from partlife.operators.ordered import previous, running_sum, scan_in_order
@@ -110,7 +117,9 @@ def component_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     on_shelf = F.greatest(micros_between("before.end_at", "start_at"), F.lit(0))
     return (
         ordered.where("before.on_bike != on_bike")
-        .groupBy(F.col("before.on_bike").alias("from_bike_id"), F.col("on_bike").alias("to_bike_id"))
+        .groupBy(
+            F.col("before.on_bike").alias("from_bike_id"), F.col("on_bike").alias("to_bike_id")
+        )
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct("component_id").alias("components"),

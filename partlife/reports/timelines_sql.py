@@ -20,7 +20,8 @@ WITH {HISTORY_SQL}, cut AS (
     GROUP BY component_id, on_at
 )
 SELECT component_id, count(*) AS spells, min(on_at) AS first_on, max(off_at) AS last_off,
-       sum({days("on_at", "off_at")}) AS service_days, max({days("on_at", "off_at")}) AS longest_days,
+       sum({days("on_at", "off_at")}) AS service_days,
+       max({days("on_at", "off_at")}) AS longest_days,
        coalesce(sum({days("off_at", "next_at")}), 0) AS idle_days
 FROM spells GROUP BY component_id
 """
@@ -33,7 +34,8 @@ SELECT type, month::DATE AS month,
        {count_where("date_trunc('month', start_at) = month")} AS added,
        {count_where("date_trunc('month', end_at) = month")} AS removed
 FROM (SELECT type, component_id, start_at, end_at, until,
-             unnest(range(TIMESTAMP '2018-01-01', TIMESTAMP '2025-07-01', INTERVAL 1 MONTH)) AS month
+             unnest(range(TIMESTAMP '2018-01-01', TIMESTAMP '2025-07-01', INTERVAL 1 MONTH))
+                 AS month
       FROM periods LEFT JOIN listed l ON l.id = component_id)
 GROUP BY 1, 2
 """

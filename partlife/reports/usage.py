@@ -105,7 +105,9 @@ def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     statuses = {"installed": is_installed(), "retired": is_retired(), "spare": is_spare()}
-    most_retired_first = F.expr("IF(type IS NOT NULL AND retired > 0, struct(-retired, type), NULL)")
+    most_retired_first = F.expr(
+        "IF(type IS NOT NULL AND retired > 0, struct(-retired, type), NULL)"
+    )
     stock = (
         listed_components(read_table(spark, data_dir, "component_list"))
         .groupBy("user_id", "type")

@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that Spark can read."""
 
+import uuid
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -56,3 +57,10 @@ class Location:
         self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"{target} was created by another writer")
+
+    def make_temporary_folder(self, prefix: str) -> Self:
+        """Create a subfolder with a random name, which is removed when the application ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(folder._path)
+        self._files.deleteOnExit(folder._path)
+        return folder

@@ -81,7 +81,11 @@ class Release:
         """Store a Parquet table."""
         counter = Observation()
         rows.observe(counter, F.count("*").alias("rows")).write.parquet(self.path(name))
-        self.tables[name] = {"folder": self.folder, "schema": rows.schema.jsonValue(), **counter.get}
+        self.tables[name] = {
+            "folder": self.folder,
+            "schema": rows.schema.jsonValue(),
+            **counter.get,
+        }
         if self.run_key:
             self._announce(self.tables[name], self._progress(name))
 

@@ -1,32 +1,33 @@
 """Intermediate results, kept on shared storage so that losing an executor loses nothing."""
 
 import tempfile
-import threading
 import uuid
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from partlife.sinks.location import Location
 
-_choosing_root = threading.Lock()
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _scratch_root(spark: SparkSession) -> str:
-    """This application's own folder under the cluster's checkpoint folder."""
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    with _choosing_root:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not shared and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="partlife-"))
-        return context.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return shared or tempfile.gettempdir()
+
+
+@cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return str(Location(spark, shared).make_temporary_folder("partlife"))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path under the checkpoint folder."""
-    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path under the checkpoint folder. It lasts until the application ends."""
+    return f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -36,7 +36,10 @@ def parse_files(files: DataFrame) -> DataFrame:
     return (
         computed_once(files, "elements", parse_array("body"))
         .withColumns(
-            {"reason": F.when(is_unreadable, fault), "content": F.when(is_unreadable, F.col("body"))}
+            {
+                "reason": F.when(is_unreadable, fault),
+                "content": F.when(is_unreadable, F.col("body")),
+            }
         )
         .drop("body")
     )

@@ -48,11 +48,15 @@ def read_list_file(spark: SparkSession, path: str) -> DataFrame:
     A missing file logs a warning and gives no rows; a malformed one fails the read.
     """
     if Location(spark, path).matches_anything():
-        files = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS path", "value")
+        files = spark.read.text(path, wholetext=True).selectExpr(
+            "_metadata.file_path AS path", "value"
+        )
     else:
         log.warning("%s is missing and counts as empty", path)
         files = empty_table(spark, "path STRING, value STRING")
-    elements = files.select("path", F.posexplode(_or_fail(parse_array("value"))).alias("pos", "record"))
+    elements = files.select(
+        "path", F.posexplode(_or_fail(parse_array("value"))).alias("pos", "record")
+    )
     return elements.selectExpr("struct(path, pos) AS list_pos", "record")
 
 
@@ -64,7 +68,8 @@ def read_detail_files(spark: SparkSession, folder: str) -> DataFrame:
     location = Location(spark, folder)
     if not location.matches_anything():
         return empty_table(spark, TABLE_SCHEMAS["component_details"])
-    files = _json_files_in(location, spark.read.format("text").option("wholetext", True)).selectExpr(
+    reader = spark.read.format("text").option("wholetext", True)
+    files = _json_files_in(location, reader).selectExpr(
         "_metadata.file_path AS path",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_modification_time AS saved_at",

@@ -33,7 +33,9 @@ def is_good_response() -> Column:
 
 def good_responses(responses: DataFrame) -> DataFrame:
     """The rows of `detail_responses` that can go into a document."""
-    return computed_once(responses, "_is_good", is_good_response()).where("_is_good").drop("_is_good")
+    return (
+        computed_once(responses, "_is_good", is_good_response()).where("_is_good").drop("_is_good")
+    )
 
 
 def with_document(

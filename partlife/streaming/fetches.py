@@ -34,12 +34,18 @@ def stream_detail_upsert(
 
     def unless_outdated(changed: DataFrame) -> DataFrame:
         stored = table.read_or_empty(schema).select("component_id", age.alias("stored"))
-        newest = first_per_key(changed, ["component_id"], age.desc()).join(stored, "component_id", "left")
+        newest = first_per_key(changed, ["component_id"], age.desc()).join(
+            stored, "component_id", "left"
+        )
         # An equal age is the stored pair again with a newer copy of its earlier half.
-        return pair_documents(newest.where(F.isnull("stored") | (age >= F.col("stored"))).drop("stored"))
+        return pair_documents(
+            newest.where(F.isnull("stored") | (age >= F.col("stored"))).drop("stored")
+        )
 
     upsert_stream(pairs, table, unless_outdated)
-    return table.read_or_empty(schema).select("component_id", "run_id", "paired_at", *document_digest())
+    return table.read_or_empty(schema).select(
+        "component_id", "run_id", "paired_at", *document_digest()
+    )
 
 
 def fetch_health(responses: DataFrame, max_lateness: str | None = None) -> DataFrame:
@@ -84,7 +90,9 @@ def stream_fetch_health(
 
 
 def _good_halves(responses: DataFrame) -> DataFrame:
-    other = F.when(F.col("endpoint") == COMPONENT_ENDPOINT, HISTORY_ENDPOINT).otherwise(COMPONENT_ENDPOINT)
+    other = F.when(F.col("endpoint") == COMPONENT_ENDPOINT, HISTORY_ENDPOINT).otherwise(
+        COMPONENT_ENDPOINT
+    )
     slot = F.floor(F.unix_micros("fetched_at") / in_micros(PARTNER_WITHIN))
     return (
         good_responses(responses)
@@ -128,7 +136,10 @@ def stream_unpaired_fetches(
         fetches = batch.select(*FETCH_KEY).distinct()
         spans = _covered_spans(batch)
         known = lookup(coverage.read_or_empty(spans.schema), fetches, FETCH_KEY, "semi")
-        widest = (F.min("covered_from").alias("covered_from"), F.max("covered_until").alias("covered_until"))
+        widest = (
+            F.min("covered_from").alias("covered_from"),
+            F.max("covered_until").alias("covered_until"),
+        )
         coverage.merge(spans.unionByName(known).groupBy(*coverage.keys).agg(*widest), batch_id)
 
         waiting = lookup(queue.read_or_empty(halves.schema), fetches, FETCH_KEY, "semi")

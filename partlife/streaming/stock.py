@@ -27,7 +27,7 @@ def _component_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unretirements(listed: DataFrame) -> DataFrame:
-    """The first return from retirement of each component in (`component_id`, `taken_at`, `feed`)."""
+    """Each component's first return from retirement, from (`component_id`, `taken_at`, `feed`)."""
     retirements = (
         listed.where(F.col("feed") == RETIRED)
         .groupBy("component_id")
@@ -121,7 +121,9 @@ def stream_inventory(spark: SparkSession, data_dir: str, output: str | None = No
         components.merge(newer, batch_id)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        elements = materialize(file_elements(batch).withColumns(component_facts()).drop("record", "name"))
+        elements = materialize(
+            file_elements(batch).withColumns(component_facts()).drop("record", "name")
+        )
         concurrently(
             spark,
             lambda: move_components(elements, batch_id),

@@ -31,7 +31,8 @@ FROM responses r
 WHERE good AND NOT EXISTS (
     SELECT 1 FROM responses p
     WHERE p.good AND p.run_id = r.run_id AND p.component_id = r.component_id
-      AND p.endpoint <> r.endpoint AND abs(epoch_us(p.fetched_at) - epoch_us(r.fetched_at)) <= 300e6)
+      AND p.endpoint <> r.endpoint
+      AND abs(epoch_us(p.fetched_at) - epoch_us(r.fetched_at)) <= 300e6)
 """
 
 RUN_RELEASES_SQL = f"""

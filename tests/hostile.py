@@ -28,7 +28,17 @@ TIMES = [
     "2025-07-01T00:00:00Z",
 ]
 NOT_TIMES = [None, UNSET_TIME, "", "soon", "2021-02-30T00:00:00Z", "2021-01-01", TIMES[0] + "\n"]
-BROKEN_BODIES = [None, "", "null", "7", "<h1>No</h1>", '[{"id": "c1"', '{"id": "c1"', "[] []", "{}}"]
+BROKEN_BODIES = [
+    None,
+    "",
+    "null",
+    "7",
+    "<h1>No</h1>",
+    '[{"id": "c1"',
+    '{"id": "c1"',
+    "[] []",
+    "{}}",
+]
 WRONG_TYPES = [12, True, ["x"], {"id": "x"}]
 
 
@@ -46,7 +56,9 @@ class _Maker(random.Random):
     def usage(self) -> object:
         payload = {
             "rides": self.rarely([None, 0, 2.5, 3.0, "4"], self.randint(1, 90)),
-            "distance": self.rarely([None, 0, -1005, "12", 0.5, 9e11], self.randint(8, 60) * 50_005),
+            "distance": self.rarely(
+                [None, 0, -1005, "12", 0.5, 9e11], self.randint(8, 60) * 50_005
+            ),
             "moving_time": self.rarely([None, 0, True], self.randint(1, 9000) * 18),
             "elevation_gain": self.rarely([None, -1], self.randint(0, 9000)),
         }
@@ -90,13 +102,17 @@ class _Maker(random.Random):
         }
 
     def installation(self, component_id: str) -> dict:
-        nearby = COMPONENTS[(COMPONENTS.index(component_id) + self.randint(-2, 3)) % len(COMPONENTS)]
+        nearby = COMPONENTS[
+            (COMPONENTS.index(component_id) + self.randint(-2, 3)) % len(COMPONENTS)
+        ]
         home = BIKES[COMPONENTS.index(component_id) // 12]
         return {
             "id": self.rarely([None], f"i{self.randrange(3000)}", 0.03),
             "user_id": self.rarely([None], self.choice(ACCOUNTS)),
             "component_id": self.rarely([None, "c0"], component_id),
-            "target_type": self.rarely([None, "Bike"], self.choice(["bike", "component", "component"])),
+            "target_type": self.rarely(
+                [None, "Bike"], self.choice(["bike", "component", "component"])
+            ),
             "target_id": self.rarely([None, "", "gone"], nearby),
             "bike_id": self.rarely([None, "", self.choice(BIKES)], home, 0.2),
             "added_at": self.time(),
@@ -195,7 +211,8 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "bike_list": [make.as_row(make.bike(make.as_row)) | {"run_id": 1} for _ in range(24)],
         "component_list": [
-            make.as_row(make.component()) | {"run_id": make.randint(1, 3), "feed": make.choice(feeds)}
+            make.as_row(make.component())
+            | {"run_id": make.randint(1, 3), "feed": make.choice(feeds)}
             for _ in range(260)
         ],
         "component_details": [

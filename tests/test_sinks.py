@@ -1,0 +1,103 @@
+"""Releases, keyed tables, text files, bucketed tables and scratch space."""
+
+from itertools import product
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+
+from partlife.sinks.catalog import replace_bucketed_table
+from partlife.sinks.keyed_table import DELETED, KeyedTable
+from partlife.sinks.releases import Release, publish_table
+from partlife.sinks.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from partlife.sinks.text_files import FORMATS, read_text_files, write_text_files
+from tests.comparing import rows_of
+
+
+def test_readers_see_only_published_releases(spark, tmp_path):
+    root = str(tmp_path / "with space")
+    with pytest.raises(FileNotFoundError):
+        Release.current(spark, root)
+    first = publish_table(spark.range(1), "numbers", root)
+
+    draft = Release.draft(spark, root)
+    draft.write("numbers", spark.range(2).toDF("renamed"))
+    assert Release.current(spark, root).read("numbers").columns == ["id"]
+
+    draft.publish()
+    assert Release.current(spark, root).read("numbers").columns == ["renamed"]
+    assert first.count() == 1
+
+
+def test_the_slower_of_two_writers_fails(spark, tmp_path):
+    fast, slow = (Release.draft(spark, str(tmp_path)) for _ in range(2))
+    fast.publish()
+    with pytest.raises(FileExistsError):
+        slow.publish()
+
+
+def test_merges_follow_a_dictionary_through_compactions(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_change_sets=2), {}
+    batches = [
+        [("a", 1, False), (None, 1, False), ("never", None, True)],
+        [("a", None, True), ("b", 2, False)],
+        [("a", 3, False), (None, 3, False)],
+        [(None, None, True), ("b", None, True), ("b", 4, False)],
+        [],
+    ]
+    schema = f"key string, value int, {DELETED} boolean"
+    for batch_id, batch in enumerate(batches):
+        assert table.merge(spark.createDataFrame(batch, schema), batch_id)
+        assert not table.merge(spark.createDataFrame([("replayed", 0, False)], schema), batch_id)
+        for key, value, deleted in batch:
+            expected[key] = value
+            if deleted:
+                del expected[key]
+        found = rows_of(table.read())
+        assert dict(found) == expected and len(found) == len(expected)
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_text_survives_export(spark, tmp_path, file_format):
+    pieces = ["", ",", '"', "\\", "\n", "\r", "\t", " ", "#", "NULL", "🔧", "﻿", "\0", " "]
+    texts = sorted({"".join(parts) for parts in product(pieces, repeat=3)})
+    rows = [(text, n, text) for n, text in enumerate([None, "x" * 2_000_000, *texts])]
+    written = spark.createDataFrame(rows, "first string, n int, last string")
+    write_text_files(written, str(tmp_path / "out"), file_format)
+    copy = read_text_files(spark, str(tmp_path / "out"), file_format, written.schema)
+    assert [tuple(row) for row in copy.orderBy("n").collect()] == rows
+
+
+def test_bucketed_tables_are_replaced_pruned_and_joined_in_place(spark, as_on_a_cluster, tmp_path):
+    for size in (5, 500):
+        rows = spark.range(size).selectExpr("nullif(id, 0) AS key")
+        replace_bucketed_table(rows, "bucketed", "key", 4, str(tmp_path / str(size)))
+    table = spark.table("bucketed")
+    assert table.count() == 500
+    assert list((tmp_path / "5").glob("*.parquet"))
+
+    def plan(sql: str) -> str:
+        return spark.sql(f"EXPLAIN {sql}").first()[0]
+
+    assert "SelectedBucketsCount: 1 out of 4" in plan(
+        "SELECT DISTINCT key FROM bucketed WHERE key = 7"
+    )
+    assert "Exchange" not in plan("SELECT * FROM bucketed JOIN bucketed b USING (key)")
+
+
+def test_a_managed_table_is_never_replaced(spark, tmp_path):
+    spark.range(3).write.saveAsTable("managed")
+    with pytest.raises(ValueError):
+        replace_bucketed_table(spark.range(1), "managed", "id", 2, str(tmp_path / "new"))
+    assert spark.table("managed").count() == 3
+
+
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING)).as_uri()
+    assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
