@@ -5,32 +5,49 @@ nulls, and it turns `12` into the string "12". A variant keeps all of these apar
 functions take a JSON path and give null for an absent key, JSON null or a value of another type.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from partlife.functions import ColumnOrName, as_column
 
+_IN_ENVELOPE = "$[0][0][0].body"
+_ARRAY_START = r"^\s*\["
+_OBJECT_START = r"^\s*\{"
+_FIRST_KEY_START = r'^\s*\{\s*"'
+
 
-def _parse(text: ColumnOrName, data_type: str) -> Column:
+def _envelope(text: ColumnOrName, start: str) -> Column:
     # Spark's parser stops after the first value, so it would accept `[1] junk`. Inside an
     # envelope the leftover text is a syntax error.
-    envelope = F.concat(F.lit('[[[{"body":'), text, F.lit("}]]]"))
-    return F.try_variant_get(F.try_parse_json(envelope), "$[0][0][0].body", data_type)
+    wrapped = F.concat(F.lit('[[[{"body":'), text, F.lit("}]]]"))
+    return F.try_parse_json(F.when(as_column(text).rlike(start), wrapped))
+
+
+def is_array(text: ColumnOrName) -> Column:
+    """Whether a text is a well-formed JSON array. Never null."""
+    return _envelope(text, _ARRAY_START).isNotNull()
 
 
-def parse_array(text: ColumnOrName) -> Column:
-    """The elements of a well-formed JSON array as variants; null for any other text."""
-    return _parse(text, "array<variant>")
+def is_object(text: ColumnOrName) -> Column:
+    """Whether a text is a well-formed JSON object. Never null."""
+    return _envelope(text, _OBJECT_START).isNotNull()
+
+
+def parse_array(text: ColumnOrName, keys: Sequence[str] = ()) -> Column:
+    """A well-formed JSON array in the form that `elements_at` gives; null for any other text."""
+    return elements_at(_envelope(text, _ARRAY_START), _IN_ENVELOPE, keys)
 
 
 def parse_object(text: ColumnOrName) -> Column:
     """A well-formed JSON object as a variant; null for any other text."""
-    return F.when(as_column(text).rlike(r"^\s*\{"), _parse(text, "variant"))
+    return value_at(_envelope(text, _OBJECT_START), _IN_ENVELOPE)
 
 
 def parse_payload(text: ColumnOrName) -> Column:
     """A well-formed JSON object with at least one key as a variant; null for any other text."""
-    return F.when(as_column(text).rlike(r'^\s*\{\s*"'), _parse(text, "variant"))
+    return value_at(_envelope(text, _FIRST_KEY_START), _IN_ENVELOPE)
 
 
 def value_at(document: ColumnOrName, path: str) -> Column:
@@ -57,7 +74,8 @@ def number_at(document: ColumnOrName, path: str = "$") -> Column:
 
 def whole_number_at(document: ColumnOrName, path: str = "$") -> Column:
     """The JSON number at `path` if it has no fraction and fits a bigint."""
-    return F.when(number_at(document, path) % 1 == 0, F.try_variant_get(document, path, "bigint"))
+    number = number_at(document, path)
+    return F.when(number == F.rint(number), F.try_variant_get(document, path, "bigint"))
 
 
 def boolean_at(document: ColumnOrName, path: str = "$") -> Column:
@@ -66,9 +84,15 @@ def boolean_at(document: ColumnOrName, path: str = "$") -> Column:
     return F.when(text == "true", True).when(text == "false", False)
 
 
-def elements_at(document: ColumnOrName, path: str = "$") -> Column:
-    """The JSON array at `path` as an array of variants."""
-    return F.try_variant_get(document, path, "array<variant>")
+def elements_at(document: ColumnOrName, path: str = "$", keys: Sequence[str] = ()) -> Column:
+    """The JSON array at `path` as an array of variants.
+
+    With `keys`, each element is a struct of the variants under those keys, or null if it is not
+    an object. That is much faster than looking up many keys one by one.
+    """
+    fields = ", ".join(f"{key} variant" for key in keys)
+    element_type = f"struct<{fields}>" if keys else "variant"
+    return F.try_variant_get(document, path, f"array<{element_type}>")
 
 
 def entries_at(document: ColumnOrName, path: str = "$") -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
-from partlife.plans.normalize import BASE_TABLES, SOURCE, map_base_tables
+from partlife.plans.normalize import BASE_TABLES, SOURCE, base_tables
 from partlife.plans.summary import (
     LIFETIMES,
     SUMMARY,
@@ -80,13 +80,14 @@ def _check(snapshot: Snapshot, draft: Release, name: str, strict: bool) -> None:
 
 def _write_base_tables(snapshot: Snapshot, draft: Release) -> None:
     missing = [name for name in BASE_TABLES if not draft.resume(name)]
+    if not missing:
+        return
+    tables = base_tables(snapshot)
 
-    def write(name: str, table: DataFrame) -> None:
-        if name in missing:
-            draft.write(name, widen(table))
+    def write(name: str) -> None:
+        draft.write(name, widen(tables[name]))
 
-    if missing:
-        map_base_tables(snapshot, write)
+    concurrently(snapshot.spark, *(partial(write, name) for name in missing))
 
 
 def _stored_base_tables(release: Release) -> dict[str, DataFrame]:
@@ -111,9 +112,10 @@ def open_relations(release: Release) -> dict[str, DataFrame]:
 
 def derive_relations(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The eight relations of a snapshot by name, computed on demand instead of stored."""
-    tables = map_base_tables(snapshot, lambda _, table: widen(table))
+    tables = base_tables(snapshot)
+    wide = concurrently(snapshot.spark, *(partial(widen, table) for table in tables.values()))
     summary = summarize(tables)
-    return _as_shown(tables, summary, lifetime_analysis(summary))
+    return _as_shown(dict(zip(tables, wide)), summary, lifetime_analysis(summary))
 
 
 def register_views(relations: Mapping[str, DataFrame]) -> None:
@@ -124,19 +126,20 @@ def register_views(relations: Mapping[str, DataFrame]) -> None:
 
 def conversion_report(release: Release) -> DataFrame:
     """Per relation, the rows that a reader of the release finds and the input records rejected."""
-    spark = release.root.spark
-    tallies = [
-        spark.range(1).select(F.explode(F.lit(list(RELATIONS))).alias("relation")),
-        release.read(REJECTED).selectExpr("relation", "true AS rejected"),
-        *(
-            rows.select(F.lit(name).alias("relation"), F.lit(True).alias("stored"))
-            for name, rows in open_relations(release).items()
-        ),
-    ]
+    stored = (
+        release.read(name).selectExpr(f"'{name}' AS relation", "1L AS rows")
+        for name in (*BASE_TABLES, LIFETIMES)
+    )
+    # The lifetime table has counted the summary's rows, so its joins need not run again.
+    summary = release.read(LIFETIMES).selectExpr(
+        f"'{SUMMARY}' AS relation", "total_components AS rows"
+    )
+    rejected = release.read(REJECTED).selectExpr("relation", "true AS rejected")
+    names = release.root.spark.range(1).select(F.explode(F.lit(list(RELATIONS))).alias("relation"))
     return (
-        union_all(tallies)
+        union_all([names, *stored, summary, rejected])
         .groupBy("relation")
-        .agg(F.count("stored").alias("row_count"), F.count("rejected").alias("rejected"))
+        .agg(F.expr("coalesce(sum(rows), 0) AS row_count"), F.count("rejected").alias("rejected"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.jobs import convert as conversion
-from partlife.jobs.sync import detail_store, open_store, sync
+from partlife.jobs.sync import detail_store, sync
 from partlife.plans.normalize import BASE_TABLES
 from partlife.plans.summary import summarize
 from partlife.sinks.releases import Release
@@ -50,7 +50,7 @@ def run(
         snapshot = current_snapshot(spark, data_dir, warehouse)
         conversion.convert(snapshot, relations_root(warehouse), strict, run_key)
     elif update:
-        sync(open_store(spark, data_dir, details_root(warehouse)), data_dir)
+        sync(detail_store(spark, details_root(warehouse)), data_dir)
     else:
         log.warning("Nothing to do: ask for update or convert")
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from partlife.jobs.convert import conversion_report, convert, stage_base_tables
 from partlife.jobs.sync import (
     INSTALMENTS,
+    detail_store,
     list_store,
-    open_store,
     prepare_refresh,
     save_instalment,
     sync,
@@ -54,11 +54,11 @@ def convert_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the detail store once a refresh that stopped halfway has been restarted."""
     root = scratch_folder(spark, "details")
-    stopped = open_store(spark, data_dir, root)
+    stopped = detail_store(spark, root)
     outcomes, _ = prepare_refresh(stopped, data_dir)
     save_instalment(stopped, outcomes, INSTALMENTS[0])
 
-    restarted = open_store(spark, data_dir, root)
+    restarted = detail_store(spark, root)
     sync(restarted, data_dir)
     return (
         list_store(restarted)

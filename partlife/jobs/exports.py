@@ -12,7 +12,7 @@ from partlife.functions.usage import distance_in
 from partlife.jobs.relations import normalize_components
 from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
-from partlife.plans.normalize import SOURCE, map_base_tables
+from partlife.plans.normalize import SOURCE, base_tables
 from partlife.service import BIKES, COMPONENT_FEEDS
 from partlife.session import concurrently
 from partlife.sinks.catalog import replace_bucketed_table
@@ -109,19 +109,19 @@ def clustered_component_tables(
     By default there is one bucket per core of the cluster.
     """
     buckets = buckets or spark.sparkContext.defaultParallelism
+    tables = base_tables(read_snapshot(spark, data_dir))
     release = Release.draft(spark, output)
 
-    def store(name: str, table: DataFrame) -> None:
-        if key := COMPONENT_KEYS.get(name):
-            rows = widen(table.drop(SOURCE))
-            replace_bucketed_table(rows, f"{name}_by_component", key, buckets, release.path(name))
+    def store(name: str, key: str) -> DataFrame:
+        rows, catalog_name = widen(tables[name].drop(SOURCE)), f"{name}_by_component"
+        replace_bucketed_table(rows, catalog_name, key, buckets, release.path(name))
+        return spark.table(catalog_name)
 
-    map_base_tables(read_snapshot(spark, data_dir), store)
+    components, usage, installations = concurrently(
+        spark, *(partial(store, name, key) for name, key in COMPONENT_KEYS.items())
+    )
     release.publish()
 
-    components, usage, installations = (
-        spark.table(f"{name}_by_component") for name in COMPONENT_KEYS
-    )
     by_id = F.col("component_id").alias("id")
     usage_counts = usage.groupBy(by_id).agg(F.count("*").alias("usage_rows"))
     installation_counts = installations.groupBy(by_id).agg(

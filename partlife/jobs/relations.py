@@ -16,7 +16,15 @@ from partlife.plans.summary import (
 from partlife.sinks.releases import publish_table
 from partlife.sinks.scratch import materialize
 from partlife.sources.schemas import INSTALLATION_FIELDS
-from partlife.sources.tables import read_snapshot, read_table
+from partlife.sources.tables import Snapshot, read_snapshot, read_table
+
+
+def _merged_records(snapshot: Snapshot) -> DataFrame:
+    return normalize.merge_records(snapshot.bike_list, snapshot.component_list)
+
+
+def _placements_in(details: DataFrame) -> DataFrame:
+    return placements(materialize(unique_installations(details, *TARGET_FIELDS).drop("id")))
 
 
 def normalize_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +52,7 @@ def normalize_component_usage(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store `component_usage` with a column per payload key; return its keys and measures."""
-    table = normalize.component_usage(
-        read_table(spark, data_dir, "bike_list"), read_table(spark, data_dir, "component_list")
-    )
+    table = normalize.component_usage(_merged_records(read_snapshot(spark, data_dir)))
     stored = publish_table(widen(table.drop(normalize.SOURCE)), "component_usage", output)
     return with_extra_keys_listed(stored).drop("extra_keys")
 
@@ -57,10 +63,6 @@ def normalize_installations(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.installations(unique_installations(details, *INSTALLATION_FIELDS))
 
 
-def _placements_in(details: DataFrame) -> DataFrame:
-    return placements(materialize(unique_installations(details, *TARGET_FIELDS).drop("id")))
-
-
 def resolve_component_bike(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bike and the parent component that each component's history gives it."""
     return _placements_in(read_table(spark, data_dir, "component_details"))
@@ -69,7 +71,7 @@ def resolve_component_bike(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `components` table."""
     snapshot = read_snapshot(spark, data_dir)
-    return normalize.components(snapshot, _placements_in(snapshot.details))
+    return normalize.components(_merged_records(snapshot), _placements_in(snapshot.details))
 
 
 def component_summary(spark: SparkSession, data_dir: str) -> DataFrame:

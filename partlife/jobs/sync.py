@@ -4,11 +4,12 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.plans import refresh
 from partlife.service import INSTALLED, NOT_INSTALLED, RETIRED
+from partlife.session import concurrently
 from partlife.sinks.keyed_table import KeyedTable
 from partlife.sinks.releases import publish_table
 from partlife.sinks.scratch import materialize_measuring, scratch_folder
@@ -30,30 +31,31 @@ def detail_store(spark: SparkSession, root: str | None) -> KeyedTable:
     return KeyedTable(spark, root or scratch_folder(spark, "details"), ["file_name"])
 
 
-def as_imported(details: DataFrame) -> DataFrame:
-    """Rows of `component_details` in the layout of the store."""
+def stored_documents(store: KeyedTable, data_dir: str) -> DataFrame:
+    """The store's documents. Until it is first written, those are the raw `component_details`."""
+    if store.exists():
+        return store.read()
+    details = read_table(store.spark, data_dir, "component_details", missing_ok=True)
     return details.withColumn("fetched_in_run", F.lit(None).cast("bigint"))
 
 
-def open_store(spark: SparkSession, data_dir: str, root: str | None) -> KeyedTable:
-    """The detail store, which on first use starts as the raw `component_details`."""
-    store = detail_store(spark, root)
-    if not store.exists():
-        store.replace(
-            as_imported(read_table(spark, data_dir, "component_details", missing_ok=True))
-        )
-    return store
-
-
 def prepare_refresh(store: KeyedTable, data_dir: str) -> tuple[DataFrame, dict[str, int]]:
-    """Plan the refresh for the complete runs: outcomes with their documents, and the counters."""
+    """Create the store if need be, and work out its refresh: the outcomes and the counters."""
     read = partial(read_table, store.spark, data_dir)
-    plan = refresh.plan_refresh(read("component_list"), store.read())
-    released = refresh.of_complete_runs(plan, read("feed_requests"))
-    documents = refresh.pair_documents(refresh.pair_responses(read("detail_responses")))
-    outcomes, counters = materialize_measuring(
-        refresh.fetch_outcomes(released, documents), F.struct(*refresh.refresh_counters())
-    )
+    documents = stored_documents(store, data_dir)
+
+    def create_store() -> None:
+        if not store.exists():
+            store.replace(documents)
+
+    def work_out() -> tuple[DataFrame, Row]:
+        plan = refresh.plan_refresh(read("component_list"), documents)
+        released = refresh.of_complete_runs(plan, read("feed_requests"))
+        fetched = refresh.pair_documents(refresh.pair_responses(read("detail_responses")))
+        counters = F.struct(*refresh.refresh_counters())
+        return materialize_measuring(refresh.fetch_outcomes(released, fetched), counters)
+
+    _, (outcomes, counters) = concurrently(store.spark, create_store, work_out)
     return outcomes, counters.asDict()
 
 
@@ -87,7 +89,7 @@ def list_store(store: KeyedTable) -> DataFrame:
 
 def sync_details(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the detail store under `output` and list the files that it then holds."""
-    store = open_store(spark, data_dir, output)
+    store = detail_store(spark, output)
     sync(store, data_dir)
     return list_store(store)
 

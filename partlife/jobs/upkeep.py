@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.jobs.cycle import details_root
-from partlife.jobs.sync import open_store, sync
+from partlife.jobs.sync import detail_store, stored_documents, sync
 from partlife.operators.keyed import differences
 from partlife.plans import normalize, refresh
 from partlife.plans.histories import unique_installations
@@ -42,9 +42,9 @@ def sync_and_follow(
     it, and this way a table that missed earlier refreshes catches up too.
     """
     warehouse = warehouse or scratch_folder(spark, "warehouse")
-    store = open_store(spark, data_dir, details_root(warehouse))
+    store = detail_store(spark, details_root(warehouse))
     table = KeyedTable(spark, f"{warehouse}/{name}", keys)
-    details_before = store.read()
+    details_before = stored_documents(store, data_dir)
 
     def create_table() -> None:
         if not table.exists():
@@ -102,8 +102,8 @@ def compact_detail_store(
 
     A type change or an un-retiring leaves a second file, whose history would load twice.
     """
-    store = open_store(spark, data_dir, output)
-    details = store.read()
+    store = detail_store(spark, output)
+    details = stored_documents(store, data_dir)
     component_list = read_table(spark, data_dir, "component_list")
     verdicts = materialize(refresh.compaction_verdicts(component_list, details))
     store.replace(details.join(verdicts.where("verdict = 'superseded'"), "file_name", "anti"))

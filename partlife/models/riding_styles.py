@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from partlife.functions.documents import parse_payload
 from partlife.functions.usage import measures, riding_style
-from partlife.operators.keyed import computed_once
-from partlife.plans.lists import unique_bikes
+from partlife.operators.keyed import computed_once, lookup
+from partlife.plans.lists import is_retired, unique_bikes
+from partlife.plans.summary import summarize_snapshot
+from partlife.session import concurrently
 from partlife.sinks.scratch import materialize
-from partlife.sources.tables import read_table
+from partlife.sources.tables import read_snapshot, read_table
 
 
 def bike_riding_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
@@ -38,3 +40,24 @@ def bike_riding_clusters(spark: SparkSession, data_dir: str, clusters: int = 5)
     points = ridden.withColumn("features", array_to_vector(F.array(*standardized)))
     k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=100, tol=1e-3, seed=1)
     return k_means.fit(points).transform(points).drop("features")
+
+
+def lifetimes_by_riding_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each type goes on each cluster of bikes, with the cluster's mean traits.
+
+    A chain on a mountain bike is then compared with other mountain bikes' chains.
+    """
+    bikes, summary = concurrently(
+        spark,
+        lambda: materialize(bike_riding_clusters(spark, data_dir)),
+        lambda: summarize_snapshot(read_snapshot(spark, data_dir)),
+    )
+    traits = bikes.drop("bike_id", "cluster_no").columns
+    styles = bikes.groupBy("cluster_no").agg(*(F.avg(name).alias(name) for name in traits))
+    lives = summary.where(is_retired() & F.expr("type IS NOT NULL AND distance_km > 0"))
+    lifetimes = (
+        lookup(lives, bikes, ["bike_id"], "inner")
+        .groupBy("type", "cluster_no")
+        .agg(F.count("*").alias("retired"), F.avg("distance_km").alias("mean_km"))
+    )
+    return lookup(lifetimes, styles, ["cluster_no"])

@@ -1,8 +1,5 @@
 """From a snapshot of nested, overlapping records to six flat base tables."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +7,7 @@ from partlife.functions.documents import default_if_absent, parse_payload, strin
 from partlife.functions.names import null_if_empty
 from partlife.functions.times import null_if_unset
 from partlife.functions.usage import measures
-from partlife.operators.keyed import computed_once, first_per_key
+from partlife.operators.keyed import computed_once
 from partlife.operators.open_columns import extra_entries
 from partlife.plans.histories import placements, unique_installations
 from partlife.plans.lists import component_candidates, is_installed, unique_bikes
@@ -37,43 +34,29 @@ SOURCE = "_source"
 
 
 def base_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The six base tables by name. Pass each through `widen` to get its open columns."""
-    return _tables_from_lists(snapshot) | _tables_from_histories(snapshot)
+    """The six base tables by name. Pass each through `widen` to get its open columns.
+
+    The merged lists and the unique installations each feed several tables, so they are stored.
+    """
 
+    def read_histories() -> tuple[DataFrame, DataFrame]:
+        history = materialize(unique_installations(snapshot.details, *INSTALLATION_FIELDS))
+        return history, placements(history)
 
-def _tables_from_lists(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The four base tables that need only the lists. Nothing is computed yet."""
+    def read_lists() -> DataFrame:
+        return materialize(merge_records(snapshot.bike_list, snapshot.component_list))
+
+    (history, placed), records = concurrently(snapshot.spark, read_histories, read_lists)
     return {
         "bikes": bikes(snapshot.bike_list, snapshot.explicit_nulls),
         "bike_usage": bike_usage(snapshot.bike_list),
         "bike_strava": bike_profiles(snapshot.bike_list),
-        "component_usage": component_usage(snapshot.bike_list, snapshot.component_list),
-    }
-
-
-def _tables_from_histories(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The two base tables that need the detail store. This runs the search for bikes."""
-    history = materialize(unique_installations(snapshot.details, *INSTALLATION_FIELDS))
-    return {
-        "components": components(snapshot, placements(history)),
+        "components": components(records, placed, snapshot.explicit_nulls),
+        "component_usage": component_usage(records),
         "installations": installations(history, snapshot.explicit_nulls),
     }
 
 
-def map_base_tables[T](snapshot: Snapshot, action: Callable[[str, DataFrame], T]) -> dict[str, T]:
-    """Run `action(name, table)` on every base table side by side, each as early as it can start."""
-
-    def over(build: Callable[[Snapshot], dict[str, DataFrame]]) -> dict[str, T]:
-        tables = build(snapshot)
-        actions = (partial(action, name, table) for name, table in tables.items())
-        return dict(zip(tables, concurrently(snapshot.spark, *actions)))
-
-    from_lists, from_histories = concurrently(
-        snapshot.spark, partial(over, _tables_from_lists), partial(over, _tables_from_histories)
-    )
-    return from_lists | from_histories
-
-
 def _with_default(name: str, default: Column, explicit_nulls: bool) -> Column:
     return F.col(name) if explicit_nulls else F.coalesce(name, default).alias(name)
 
@@ -124,62 +107,74 @@ def bike_profiles(bike_list: DataFrame) -> DataFrame:
     return _bike_payloads(bike_list, "strava_bike", strings("payload", *PROFILE_FIELDS))
 
 
-def components(snapshot: Snapshot, placed: DataFrame) -> DataFrame:
-    """One row per component id, from its first record.
+def merge_records(bike_list: DataFrame, component_list: DataFrame) -> DataFrame:
+    """One row per component `id` from all its records, in a single shuffle.
+
+    Everything comes from the component's first record, including the parsed payloads `current`
+    and `initial`. Embedded copies are often thinner than listed ones, so a payload that the first
+    record lacks is filled from the first installed listing that has it.
+    """
+    candidates = (
+        component_candidates(bike_list, component_list)
+        .where("id IS NOT NULL")
+        .withColumns({name: parse_payload(column) for name, column in USAGE_TYPES.items()})
+    )
+    may_fill = is_installed() & ~F.col("is_embedded")
+
+    def payload(name: str) -> Column:
+        filler = F.min_by(name, F.when(may_fill & F.isnotnull(name), F.col("precedence")))
+        return F.coalesce(F.min_by(name, "precedence"), filler)
+
+    # Long values are chosen on their own, so that a query which does not use them skips them.
+    short = F.struct("name", "type", "user_id", "status", "retired_at", "bike_id", "is_embedded")
+    merged = candidates.groupBy("id").agg(
+        F.min_by(short, "precedence").alias("first"),
+        F.min_by("notes", "precedence").alias("notes"),
+        *(payload(name).alias(name) for name in USAGE_TYPES),
+    )
+    return merged.select("id", "first.*", "notes", *USAGE_TYPES)
+
+
+def with_placement(records: DataFrame, placed: DataFrame) -> DataFrame:
+    """Settle `bike_id`, `parent_component_id` and `retired_at` of merged records.
 
     A copy embedded in a bike is directly on that bike whatever its history says. All others take
     their bike and parent from `placed`, the result of `placements`.
     """
-    candidates = component_candidates(snapshot.bike_list, snapshot.component_list)
-    first = first_per_key(candidates.where("id IS NOT NULL"), ["id"], "precedence")
     placed = placed.selectExpr("component_id AS id", "bike_id AS found", "parent_component_id")
-    return first.join(placed, "id", "left").select(
+    return records.join(placed, "id", "left").withColumns(
+        {
+            "bike_id": F.expr("IF(is_embedded, bike_id, found)"),
+            "parent_component_id": F.expr("IF(is_embedded, NULL, parent_component_id)"),
+            "retired_at": null_if_unset("retired_at"),
+        }
+    )
+
+
+def components(records: DataFrame, placed: DataFrame, explicit_nulls: bool = False) -> DataFrame:
+    """One row per component, from merged records and their placements."""
+    return with_placement(records, placed).select(
         "id",
         "name",
         "type",
-        _with_default("notes", F.lit(""), snapshot.explicit_nulls),
+        _with_default("notes", F.lit(""), explicit_nulls),
         "user_id",
         "status",
-        F.expr("IF(is_embedded, bike_id, found) AS bike_id"),
-        F.expr("IF(is_embedded, NULL, parent_component_id) AS parent_component_id"),
-        null_if_unset("retired_at").alias("retired_at"),
-    )
-
-
-def chosen_payloads(bike_list: DataFrame, component_list: DataFrame) -> DataFrame:
-    """Per component `id`, its parsed `current` and `initial` usage; null where it has none.
-
-    Each comes from the component's first record. Embedded copies are often thinner than the
-    listed ones, so what that record lacks is filled from the first installed listing with it.
-    """
-    candidates = (
-        component_candidates(bike_list, component_list)
-        .where("id IS NOT NULL")
-        .withColumns({name: parse_payload(column) for name, column in USAGE_TYPES.items()})
-    )
-    may_fill = is_installed() & ~F.col("is_embedded")
-    return candidates.groupBy("id").agg(
-        *(
-            F.coalesce(
-                F.min_by(name, "precedence"),
-                F.min_by(name, F.when(may_fill & F.isnotnull(name), F.col("precedence"))),
-            ).alias(name)
-            for name in USAGE_TYPES
-        )
+        "bike_id",
+        "parent_component_id",
+        "retired_at",
     )
 
 
-def component_usage(bike_list: DataFrame, component_list: DataFrame) -> DataFrame:
-    """One row per component and usage type with a non-empty payload."""
+def component_usage(records: DataFrame) -> DataFrame:
+    """One row per component and usage type for which the merged records have a payload."""
     by_type = F.create_map(*(part for name in USAGE_TYPES for part in (F.lit(name), name)))
     keys = {"component_id": "id", "usage_type": "usage_type"}
+    source = F.struct("id", "usage_type").alias(SOURCE)
     return (
-        chosen_payloads(bike_list, component_list)
-        .select("id", F.explode(by_type).alias("usage_type", "payload"))
+        records.select("id", F.explode(by_type).alias("usage_type", "payload"))
         .where("payload IS NOT NULL")
-        .select(
-            *_payload_columns(keys, measures("payload")), F.struct("id", "usage_type").alias(SOURCE)
-        )
+        .select(*_payload_columns(keys, measures("payload")), source)
     )
 
 

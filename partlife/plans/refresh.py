@@ -59,13 +59,11 @@ def wanted_files(component_list: DataFrame) -> DataFrame:
     )
     active, retired = (F.concat("stem", F.lit(end)) for end in (ACTIVE_SUFFIX, RETIRED_SUFFIX))
     is_retired = F.col("feed") == RETIRED
-    return last.select(
-        "stem",
-        F.col("id").alias("component_id"),
-        "run_id",
-        "feed",
-        F.when(is_retired, retired).otherwise(active).alias("target_file"),
-        F.when(is_retired, active).otherwise(retired).alias("other_file"),
+    return last.withColumnRenamed("id", "component_id").withColumns(
+        {
+            "target_file": F.when(is_retired, retired).otherwise(active),
+            "other_file": F.when(is_retired, active).otherwise(retired),
+        }
     )
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partlife.functions.times import MICROS_PER_YEAR, instant, micros_between, utc_date
-from partlife.functions.usage import convert_units, decimal_mean
+from partlife.functions.usage import MEASURES, convert_units, decimal_mean, measures
 from partlife.operators.keyed import lookup
 from partlife.plans import normalize
 from partlife.plans.histories import TARGET_FIELDS, placements, unique_installations
-from partlife.plans.lists import is_installed, is_retired
-from partlife.service import METRES_PER_KM, NOT_INSTALLED, SECONDS_PER_HOUR, UNSET_TIME
+from partlife.plans.lists import is_installed, is_retired, is_spare, unique_bikes
+from partlife.service import METRES_PER_KM, SECONDS_PER_HOUR, UNSET_TIME
 from partlife.sinks.scratch import materialize
+from partlife.sources.records import strings
 from partlife.sources.tables import Snapshot
 
 SUMMARY = "component_summary"
@@ -34,45 +35,40 @@ SUMMARY_COLUMNS = (
 
 
 def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The components table with the `SUMMARY_COLUMNS` added, unordered."""
-    names = tables["bikes"].selectExpr("id AS bike_id", "name AS bike")
-    components = (
-        tables["components"]
-        .join(current_usage(tables["component_usage"]), "id", "left")
-        .join(first_added(tables["installations"]), "id", "left")
-    )
-    return lookup(components, names, ["bike_id"])
+    """One row per component of the base tables: its ids and the `SUMMARY_COLUMNS`, unordered."""
+    source = normalize.SOURCE
+    current = tables["component_usage"].where(f"{source}.usage_type = 'current'")
+    current = current.select(f"{source}.id", "component_id", *MEASURES)
+    used = tables["components"].join(current, "id", "left")
+    return _describe(used, tables["bikes"], tables["installations"])
 
 
 def summarize_snapshot(snapshot: Snapshot) -> DataFrame:
-    """`summarize` straight from a snapshot, reading no more of the histories than it needs."""
-    history = materialize(
-        unique_installations(snapshot.details, *TARGET_FIELDS, "added_at").drop("id")
-    )
-    return summarize(
-        {
-            "bikes": normalize.bikes(snapshot.bike_list),
-            "components": normalize.components(snapshot, placements(history)),
-            "component_usage": normalize.component_usage(
-                snapshot.bike_list, snapshot.component_list
-            ),
-            "installations": history,
-        }
-    )
+    """`summarize` straight from a snapshot, without splitting it into tables to join them again."""
+    history = unique_installations(snapshot.details, *TARGET_FIELDS, "added_at")
+    history = materialize(history.drop("id"))
+    records = normalize.merge_records(snapshot.bike_list, snapshot.component_list)
+    used = records.withColumns(measures("current") | strings("current", "component_id"))
+    placed = normalize.with_placement(used, placements(history))
+    return _describe(placed, unique_bikes(snapshot.bike_list), history)
 
 
-def current_usage(component_usage: DataFrame) -> DataFrame:
-    """Each component's totals in kilometres and hours, unless they name another component."""
-    source = normalize.SOURCE
-    return component_usage.where(
-        f"{source}.usage_type = 'current' AND (component_id = {source}.id) IS NOT FALSE"
-    ).select(
-        f"{source}.id",
-        "rides",
-        convert_units("distance", METRES_PER_KM).alias("distance_km"),
-        convert_units("moving_time", SECONDS_PER_HOUR).alias("moving_time_hours"),
-        "elevation_gain",
-    )
+def _describe(used: DataFrame, bikes: DataFrame, installations: DataFrame) -> DataFrame:
+    """Finish the summary of components that have the measures and `component_id` of their usage.
+
+    Usage that names another component does not count.
+    """
+    usage = {
+        "rides": F.col("rides"),
+        "distance_km": convert_units("distance", METRES_PER_KM),
+        "moving_time_hours": convert_units("moving_time", SECONDS_PER_HOUR),
+        "elevation_gain": F.col("elevation_gain"),
+    }
+    is_own = F.expr("(component_id = id) IS NOT FALSE")
+    dated = used.withColumns({name: F.when(is_own, value) for name, value in usage.items()})
+    dated = dated.join(first_added(installations), "id", "left")
+    named = lookup(dated, bikes.selectExpr("id AS bike_id", "name AS bike"), ["bike_id"])
+    return named.select("id", "user_id", "bike_id", "parent_component_id", *SUMMARY_COLUMNS)
 
 
 def first_added(installations: DataFrame) -> DataFrame:
@@ -111,7 +107,7 @@ def _stock_counts() -> dict[str, Column]:
         "total_components": F.count("*"),
         "currently_installed": F.count_if(is_installed()),
         "retired_count": F.count_if(is_retired()),
-        "inventory_count": F.count_if(F.col("status") == NOT_INSTALLED),
+        "inventory_count": F.count_if(is_spare()),
     }
 
 

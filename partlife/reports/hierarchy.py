@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partlife.functions.times import instant, midnight, utc_date
+from partlife.functions.times import MICROS_PER_DAY, instant, micros_between, midnight, utc_date
+from partlife.jobs.relations import normalize_components
 from partlife.operators.graph.chains import follow_chains
 from partlife.operators.graph.groups import connected_groups, cyclic_groups
 from partlife.operators.graph.inheritance import inherit
@@ -23,6 +24,7 @@ from partlife.plans.histories import (
     unique_installations,
 )
 from partlife.plans.lists import is_retired, listed_components
+from partlife.reports.timelines import REPORTING_UNTIL
 from partlife.session import concurrently
 from partlife.sinks.scratch import materialize
 from partlife.sources.tables import read_table
@@ -146,6 +148,42 @@ def component_bike_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return stretches.withColumnsRenamed({"start_at": "on_at", "end_at": "off_at"})
 
 
+def bike_attribution_audit(
+    spark: SparkSession, data_dir: str, until: date = REPORTING_UNTIL
+) -> DataFrame:
+    """Components that spent longer on another bike than on the one they are credited to.
+
+    The conversion takes the first bike in a history, whatever the dates. These are the components
+    whose wear the lifetime table therefore books under the wrong bike.
+    """
+    components, stretches = concurrently(
+        spark,
+        lambda: normalize_components(spark, data_dir),
+        lambda: component_bike_periods(spark, data_dir),
+    )
+    cut_off = midnight(until)
+    credited = components.selectExpr("id AS component_id", "bike_id AS credited_bike_id")
+    return (
+        stretches.where(F.col("on_at") < cut_off)
+        .groupBy("component_id", "bike_id")
+        .agg(F.sum(micros_between("on_at", F.least("off_at", cut_off))).alias("time"))
+        .transform(lookup, credited.dropna(), ["component_id"], "inner")
+        .groupBy(*credited.columns)
+        .agg(
+            F.expr("max(IF(bike_id = credited_bike_id, time, 0)) AS credited_time"),
+            F.expr("min_by(bike_id, struct(-time, bike_id)) AS main_bike_id"),
+            F.max("time").alias("main_time"),
+        )
+        .where("main_time > credited_time")
+        .select(
+            *credited.columns,
+            (F.col("credited_time") / MICROS_PER_DAY).alias("credited_days"),
+            "main_bike_id",
+            (F.col("main_time") / MICROS_PER_DAY).alias("main_days"),
+        )
+    )
+
+
 def component_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of bikes that have exchanged components, and so draw on one pool of spares."""
     mounted = _read_mounts(spark, data_dir).where("on_bike IS NOT NULL")

@@ -1,6 +1,7 @@
 """The reports on the hierarchy in DuckDB SQL."""
 
 from partlife.functions.expressions_sql import count_where
+from partlife.jobs.relations_sql import COMPONENTS_SQL
 from partlife.plans.terms_sql import HISTORY_SQL, LISTED_SQL
 
 HIERARCHY_CYCLES_SQL = f"""
@@ -89,6 +90,21 @@ FROM (SELECT *, max(start_at) FILTER (follows_gap) OVER (
 GROUP BY 1, 2, 3
 """
 
+BIKE_ATTRIBUTION_AUDIT_SQL = f"""
+WITH times AS (
+    SELECT component_id, bike_id,
+           sum(epoch_us(least(off_at, TIMESTAMP '2025-07-01')) - epoch_us(on_at)) / 86400e6 AS days
+    FROM ({BIKE_PERIODS_SQL}) WHERE on_at < TIMESTAMP '2025-07-01' GROUP BY 1, 2
+)
+SELECT c.id AS component_id, c.bike_id AS credited_bike_id, coalesce(own.days, 0) AS credited_days,
+       other.bike_id AS main_bike_id, other.days AS main_days
+FROM ({COMPONENTS_SQL}) c
+JOIN times other ON other.component_id = c.id
+LEFT JOIN times own ON own.component_id = c.id AND own.bike_id = c.bike_id
+WHERE c.bike_id IS NOT NULL AND other.days > credited_days
+QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY other.days DESC, other.bike_id) = 1
+"""
+
 SHARING_GROUPS_SQL = f"""
 WITH RECURSIVE {HISTORY_SQL}, mounted AS (
     SELECT *, count(*) OVER (PARTITION BY component_id) > 1 AS is_shared

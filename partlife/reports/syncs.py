@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.functions.times import days_between
+from partlife.functions.usage import distance_in
 from partlife.operators.ordered import running_sum, scan_in_order
 from partlife.plans import refresh
+from partlife.service import RETIRED
 from partlife.sources.tables import read_table
 
 
@@ -30,6 +32,35 @@ def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.fetch_outcomes(plan, pairs).groupBy("run_id").agg(*refresh.refresh_counters())
 
 
+def outdated_retired_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored retired documents that no longer match their listing, and in which `fields`.
+
+    A refresh skips these for good, so an edit, or a return to use and a second retirement between
+    two syncs, never reaches them. Removing such a file makes the next refresh fetch it again.
+    """
+    compared = F.struct("name", "retired_at", distance_in("usage").alias("distance"))
+    wanted = refresh.wanted_files(read_table(spark, data_dir, "component_list"))
+    listed = wanted.where(F.col("feed") == RETIRED).select(
+        F.col("target_file").alias("file_name"), "component_id", compared.alias("listed")
+    )
+    stored = (
+        read_table(spark, data_dir, "component_details")
+        .select("file_name", "saved_at", "component.*")
+        .select("file_name", "saved_at", compared.alias("stored"))
+    )
+    differing = (
+        F.when(F.expr(f"NOT listed.{name} <=> stored.{name}"), name)
+        for name in ("name", "retired_at", "distance")
+    )
+    return (
+        listed.join(stored, "file_name")
+        .where("listed != stored")
+        .select(
+            "file_name", "component_id", "saved_at", F.concat_ws(",", *differing).alias("fields")
+        )
+    )
+
+
 def account_sync_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, the age of its last complete snapshot and its streaks of incomplete runs.
 

@@ -1,6 +1,6 @@
 """The reports on sync runs in DuckDB SQL."""
 
-from partlife.functions.expressions_sql import count_where, days
+from partlife.functions.expressions_sql import count_where, days, number_at, utc
 from partlife.plans.terms_sql import LISTED_SQL, PLAN_SQL, REFRESH_SQL
 from partlife.sources.terms_sql import RUNS_SQL
 
@@ -16,6 +16,22 @@ SELECT run_id, count(paired_at) FILTER (action <> 'skip') AS downloaded,
 FROM outcomes GROUP BY run_id
 """
 
+OUTDATED_RETIRED_DETAILS_SQL = f"""
+WITH {LISTED_SQL}, deciding AS (
+    SELECT *, id || '--' || translate(coalesce(type, 'unknown'), '/ ', '--') AS stem FROM listings
+    QUALIFY row_number() OVER (PARTITION BY stem ORDER BY feed = 'retired', list_pos DESC) = 1
+)
+SELECT file_name, id AS component_id, {utc("saved_at")} AS saved_at,
+       concat_ws(',',
+           if(name IS DISTINCT FROM component.name, 'name', NULL),
+           if(retired_at IS DISTINCT FROM component.retired_at, 'retired_at', NULL),
+           if({number_at("usage", "distance")}
+              IS DISTINCT FROM {number_at("component.usage", "distance")}, 'distance', NULL)
+       ) AS fields
+FROM deciding JOIN component_details ON file_name = stem || '--RETIRED.json'
+WHERE feed = 'retired' AND fields <> ''
+"""
+
 SYNC_FRESHNESS_SQL = f"""
 WITH {RUNS_SQL}, numbered AS (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY started_at, run_id) AS n FROM runs

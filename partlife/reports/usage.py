@@ -16,14 +16,14 @@ from partlife.plans.lists import (
     listed_components,
     unique_bikes,
 )
-from partlife.plans.normalize import chosen_payloads
+from partlife.plans.normalize import merge_records
 from partlife.sources.schemas import TAG_LISTS
 from partlife.sources.tables import read_table
 
 
 def net_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each component's own usage: its totals minus what it had when first installed."""
-    payloads = chosen_payloads(
+    payloads = merge_records(
         read_table(spark, data_dir, "bike_list"), read_table(spark, data_dir, "component_list")
     )
     current, initial = measures("current"), measures("initial")

@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partlife.functions.documents import (
-    json_type,
-    number_at,
-    parse_array,
-    parse_object,
-    string_at,
-)
+from partlife.functions.documents import is_object, json_type, number_at, parse_array, string_at
 from partlife.operators.keyed import computed_once, first_per_key
 from partlife.service import BIKES, COMPONENT_FEEDS
 from partlife.session import concurrently
@@ -29,7 +23,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """Replace `body` by its `elements` or, if it is unreadable, a `reason` and its `content`."""
     fault = (
         F.when(F.coalesce(F.trim("body"), F.lit("")) == "", "empty_body")
-        .when(parse_object("body").isNotNull(), "not_an_array")
+        .when(is_object("body"), "not_an_array")
         .otherwise("malformed_array")
     )
     is_unreadable = F.isnull("elements")

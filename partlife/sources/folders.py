@@ -12,8 +12,8 @@ from partlife.session import empty_table
 from partlife.sinks.location import Location
 from partlife.sinks.scratch import materialize
 from partlife.sources.backups import snapshot_of
-from partlife.sources.records import component_record, installation_record
-from partlife.sources.schemas import TABLE_SCHEMAS
+from partlife.sources.records import component_record, history
+from partlife.sources.schemas import INSTALLATION_FIELDS, TABLE_SCHEMAS
 from partlife.sources.tables import Snapshot
 
 log = logging.getLogger(__name__)
@@ -75,16 +75,11 @@ def read_detail_files(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_modification_time AS saved_at",
         "value",
     )
-    history = elements_at("document", "$.installations")
+    entries = elements_at("document", "$.installations", INSTALLATION_FIELDS)
     return (
         computed_once(files, "document", _or_fail(parse_object("value")))
         .withColumn("record", value_at("document", "$.component"))
-        .withColumns(
-            {
-                "component": component_record("record"),
-                "installations": F.transform(history, lambda entry: installation_record(entry)),
-            }
-        )
+        .withColumns({"component": component_record("record"), "installations": history(entries)})
         .select("file_name", "component.user_id", "saved_at", "component", "installations")
     )
 

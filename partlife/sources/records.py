@@ -61,12 +61,20 @@ def bike_record(record: ColumnOrName) -> Column:
     )
 
 
-def installation_record(record: ColumnOrName, fill_defaults: bool = True) -> Column:
-    """An installation as a struct. With `fill_defaults`, absent tag lists are empty."""
-    fields = strings(record, *INSTALLATION_TEXT_FIELDS)
-    for key in TAG_LISTS:
-        tags = F.transform(elements_at(record, f"$.{key}"), lambda tag: string_at(tag))
+def history(entries: Column, fill_defaults: bool = True) -> Column:
+    """Typed installations from an array that was parsed with the keys `INSTALLATION_FIELDS`.
+
+    With `fill_defaults`, absent tag lists are empty.
+    """
+
+    def tags(value: Column) -> Column:
+        strings_only = F.transform(elements_at(value), lambda tag: string_at(tag))
         if fill_defaults:
-            tags = default_if_absent(record, f"$.{key}", tags, F.array())
-        fields[key] = tags
-    return _struct(fields)
+            return default_if_absent(value, "$", strings_only, F.array())
+        return strings_only
+
+    def installation(entry: Column) -> Column:
+        texts = {key: string_at(entry[key]) for key in INSTALLATION_TEXT_FIELDS}
+        return _struct(texts | {key: tags(entry[key]) for key in TAG_LISTS})
+
+    return F.transform(entries, installation)

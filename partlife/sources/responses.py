@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partlife.functions import ColumnOrName
-from partlife.functions.documents import parse_array, parse_object
+from partlife.functions.documents import is_array, is_object, parse_array, parse_object
 from partlife.operators.keyed import computed_once
 from partlife.service import COMPONENT_ENDPOINT, HISTORY_ENDPOINT
-from partlife.sources.records import component_record, installation_record
+from partlife.sources.records import component_record, history
+from partlife.sources.schemas import INSTALLATION_FIELDS
 
 
 def has_success_status() -> Column:
@@ -24,8 +25,8 @@ def is_good_response() -> Column:
     """Whether a row of `detail_responses` holds the JSON that its endpoint should. Never null."""
     endpoint = F.col("endpoint")
     well_formed = (
-        F.when(endpoint == COMPONENT_ENDPOINT, parse_object("body").isNotNull())
-        .when(endpoint == HISTORY_ENDPOINT, parse_array("body").isNotNull())
+        F.when(endpoint == COMPONENT_ENDPOINT, is_object("body"))
+        .when(endpoint == HISTORY_ENDPOINT, is_array("body"))
         .otherwise(False)
     )
     return has_success_status() & well_formed
@@ -45,10 +46,10 @@ def with_document(
 
     As everywhere in the detail store, an absent key and JSON null both become null.
     """
+    entries = parse_array(history_body, INSTALLATION_FIELDS)
+    document = {
+        "component": component_record("_record", fill_defaults=False),
+        "installations": history(entries, fill_defaults=False),
+    }
     parsed = computed_once(pairs, "_record", parse_object(component_body))
-    history = F.transform(
-        parse_array(history_body), lambda entry: installation_record(entry, fill_defaults=False)
-    )
-    return parsed.withColumns(
-        {"component": component_record("_record", fill_defaults=False), "installations": history}
-    ).drop("_record")
+    return parsed.withColumns(document).drop("_record")

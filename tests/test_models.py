@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from partlife.jobs.relations_sql import WITH_RELATIONS
 from partlife.models.names import infer_component_type, product_catalog_from_names
 from partlife.models.predictions import first_year_retirement_risk, predict_retirement_km
-from partlife.models.riding_styles import bike_riding_clusters
+from partlife.models.riding_styles import bike_riding_clusters, lifetimes_by_riding_style
 from partlife.models.wear_out import fit_weibull, weibull_life_fit
 from partlife.plans.terms_sql import LISTED_SQL
 from tests.building import bike, detail, listing, mount, usage, write_tables
@@ -179,6 +180,17 @@ def test_clusters_of_too_few_or_identical_bikes(spark, tmp_path, ridden):
     assert rows_of(found) == [(f"B{n}", 15.0, 20.0, 0.0, 0) for n in range(ridden)]
 
 
+def test_lifetimes_follow_the_clusters(spark, sample_dir, hostile_dir):
+    sql = f"{WITH_RELATIONS} FROM summary WHERE status = 'retired' AND distance_km > 0"
+    for data_dir in (sample_dir, hostile_dir):
+        bikes = bike_riding_clusters(spark, data_dir).toPandas()
+        lives = run_sql(data_dir, sql).to_pandas().merge(bikes, on="bike_id")
+        expected = lives.groupby(["type", "cluster_no"]).distance_km
+        found = lifetimes_by_riding_style(spark, data_dir).collect()
+        assert {row[:2]: row.retired for row in found} == expected.size().to_dict()
+        assert {row[:2]: row.mean_km for row in found} == pytest.approx(expected.mean().to_dict())
+
+
 def test_spellings_sizes_and_languages_fall_into_one_product(spark, tmp_path):
     # The makes, models and typos are made up for the test.
     products = {

@@ -80,6 +80,7 @@ CASES = {
     syncs.snapshot_completeness: syncs_sql.SNAPSHOT_COMPLETENESS_SQL,
     syncs.refresh_plan: syncs_sql.REFRESH_PLAN_SQL,
     syncs.refresh_report: syncs_sql.REFRESH_REPORT_SQL,
+    syncs.outdated_retired_details: syncs_sql.OUTDATED_RETIRED_DETAILS_SQL,
     syncs.account_sync_freshness: syncs_sql.SYNC_FRESHNESS_SQL,
     consistency.status_conflicts: consistency_sql.STATUS_CONFLICTS_SQL,
     consistency.embedded_listing_mismatches: consistency_sql.EMBEDDED_MISMATCHES_SQL,
@@ -90,6 +91,7 @@ CASES = {
     hierarchy.assembly_rollup: hierarchy_sql.ASSEMBLY_ROLLUP_SQL,
     hierarchy.bike_builds_as_of: hierarchy_sql.BIKE_BUILDS_SQL,
     hierarchy.component_bike_periods: hierarchy_sql.BIKE_PERIODS_SQL,
+    hierarchy.bike_attribution_audit: hierarchy_sql.BIKE_ATTRIBUTION_AUDIT_SQL,
     hierarchy.component_sharing_groups: hierarchy_sql.SHARING_GROUPS_SQL,
     explore.sql_over_relations: explore_sql.PARTS_OLDER_THAN_THEIR_BIKE_SQL,
     explore.lifetime_by_bike_id: explore_sql.LIFETIME_BY_BIKE_ID_SQL,
