@@ -11,9 +11,9 @@ from partlife.jobs import cycle
 from partlife.jobs.convert import conversion_report, convert, open_relations
 from partlife.reports.explore import query_relations
 from partlife.session import build_session
-from partlife.sinks.releases import Release
-from partlife.sinks.text_files import FORMATS, write_text_files
 from partlife.sources.folders import read_snapshot_folder
+from partlife.storage.releases import Release
+from partlife.storage.text_files import FORMATS, write_text_files
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

@@ -36,6 +36,11 @@ def utc_date(moment: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_month(moment: ColumnOrName) -> Column:
+    """The first day of the UTC month in which a moment falls."""
+    return F.trunc(utc_date(moment), "month")
+
+
 def in_micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 

@@ -1,7 +1,6 @@
 """The conversion job: a snapshot becomes eight relations that replace the previous eight."""
 
 import logging
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,23 +8,16 @@ from pyspark.sql import functions as F
 
 from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
-from partlife.plans.normalize import BASE_TABLES, SOURCE, base_tables
-from partlife.plans.summary import (
-    LIFETIMES,
-    SUMMARY,
-    in_lifetime_order,
-    lifetime_analysis,
-    summarize,
-    summary_view,
-)
+from partlife.plans.normalize import BASE_TABLES, base_tables
+from partlife.plans.relations import RELATIONS, as_relations, register_views
+from partlife.plans.summary import LIFETIMES, SUMMARY, lifetime_analysis, summarize
 from partlife.plans.validation import incomplete_records, rejected_records
 from partlife.session import concurrently
-from partlife.sinks.releases import Release
 from partlife.sources.tables import Snapshot, read_snapshot
+from partlife.storage.releases import Release
 
 log = logging.getLogger(__name__)
 
-RELATIONS = (*BASE_TABLES, SUMMARY, LIFETIMES)
 REJECTED = "rejected_records"
 INCOMPLETE = "incomplete_records"
 
@@ -51,7 +43,7 @@ def convert(
     draft = Release.draft(snapshot.spark, output, run_key)
     stage_base_tables(snapshot, draft, strict)
     if not draft.resume(LIFETIMES):
-        draft.write(LIFETIMES, lifetime_analysis(summarize(_stored_base_tables(draft))))
+        draft.write(LIFETIMES, lifetime_analysis(summarize(stored_base_tables(draft))))
     draft.publish()
     register_views(open_relations(draft))
     return draft
@@ -90,38 +82,13 @@ def _write_base_tables(snapshot: Snapshot, draft: Release) -> None:
     concurrently(snapshot.spark, *(partial(write, name) for name in missing))
 
 
-def _stored_base_tables(release: Release) -> dict[str, DataFrame]:
+def stored_base_tables(release: Release) -> dict[str, DataFrame]:
     return {name: release.read(name) for name in BASE_TABLES}
 
 
-def _as_shown(
-    tables: Mapping[str, DataFrame], summary: DataFrame, lifetimes: DataFrame
-) -> dict[str, DataFrame]:
-    return {
-        **{name: tables[name].drop(SOURCE) for name in BASE_TABLES},
-        SUMMARY: summary_view(summary),
-        LIFETIMES: in_lifetime_order(lifetimes),
-    }
-
-
 def open_relations(release: Release) -> dict[str, DataFrame]:
     """The eight relations of a release by name. The summary is a view over the base tables."""
-    tables = _stored_base_tables(release)
-    return _as_shown(tables, summarize(tables), release.read(LIFETIMES))
-
-
-def derive_relations(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The eight relations of a snapshot by name, computed on demand instead of stored."""
-    tables = base_tables(snapshot)
-    wide = concurrently(snapshot.spark, *(partial(widen, table) for table in tables.values()))
-    summary = summarize(tables)
-    return _as_shown(dict(zip(tables, wide)), summary, lifetime_analysis(summary))
-
-
-def register_views(relations: Mapping[str, DataFrame]) -> None:
-    """Make relations available to `spark.sql` by name, replacing earlier views."""
-    for name, rows in relations.items():
-        rows.createOrReplaceTempView(name)
+    return as_relations(stored_base_tables(release), release.read(LIFETIMES))
 
 
 def conversion_report(release: Release) -> DataFrame:

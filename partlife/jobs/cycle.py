@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from partlife.jobs import convert as conversion
 from partlife.jobs.sync import detail_store, sync
-from partlife.plans.normalize import BASE_TABLES
 from partlife.plans.summary import summarize
-from partlife.sinks.releases import Release
-from partlife.sinks.scratch import scratch_folder
 from partlife.sources.tables import Snapshot, read_snapshot
+from partlife.storage.releases import Release
+from partlife.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +61,7 @@ def sync_then_convert(spark: SparkSession, data_dir: str, output: str | None = N
     run(spark, data_dir, warehouse, convert=True)
 
     release = Release.current(spark, relations_root(warehouse))
-    tables = {name: release.read(name) for name in BASE_TABLES}
+    tables = conversion.stored_base_tables(release)
     counts = tables["installations"].groupBy(F.col("component_id").alias("id")).count()
     return (
         summarize(tables)

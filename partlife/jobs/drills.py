@@ -19,9 +19,9 @@ from partlife.jobs.sync import (
 )
 from partlife.operators.keyed import union_all
 from partlife.service import RETIRED_SUFFIX
-from partlife.sinks.releases import Release
-from partlife.sinks.scratch import scratch_folder
 from partlife.sources.tables import read_snapshot, read_table
+from partlife.storage.releases import Release
+from partlife.storage.scratch import scratch_folder
 
 
 def convert_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

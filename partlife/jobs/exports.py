@@ -15,13 +15,13 @@ from partlife.operators.open_columns import widen
 from partlife.plans.normalize import SOURCE, base_tables
 from partlife.service import BIKES, COMPONENT_FEEDS
 from partlife.session import concurrently
-from partlife.sinks.catalog import replace_bucketed_table
-from partlife.sinks.releases import Release
-from partlife.sinks.scratch import materialize
-from partlife.sinks.text_files import FORMATS, read_text_files, write_text_files
 from partlife.sources.backups import of_feeds
 from partlife.sources.folders import DETAIL_FOLDER, read_packed_details
 from partlife.sources.tables import read_snapshot, read_table
+from partlife.storage.catalog import replace_bucketed_table
+from partlife.storage.releases import Release
+from partlife.storage.scratch import materialize
+from partlife.storage.text_files import FORMATS, read_text_files, write_text_files
 
 # The tables that hold a component's rows, and the column in each that names the component.
 COMPONENT_KEYS = {

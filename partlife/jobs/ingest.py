@@ -15,13 +15,13 @@ from partlife.functions.documents import (
 from partlife.functions.names import null_if_empty
 from partlife.functions.times import null_if_unset
 from partlife.service import BIKES, COMPONENT_FEEDS, HISTORY_ENDPOINT
-from partlife.sinks.releases import publish_table
-from partlife.sinks.scratch import materialize
 from partlife.sources.backups import file_elements, of_feeds, set_aside
 from partlife.sources.records import is_default_of, notes_of, strings
 from partlife.sources.responses import has_success_status
 from partlife.sources.schemas import INSTALLATION_TEXT_FIELDS, TAG_LISTS
 from partlife.sources.tables import read_table
+from partlife.storage.releases import publish_table
+from partlife.storage.scratch import materialize
 
 
 def _without_quarantined(elements: DataFrame, quarantine: str | None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partlife.operators.open_columns import widen, with_extra_keys_listed
 from partlife.plans import normalize
-from partlife.plans.histories import TARGET_FIELDS, placements, unique_installations
+from partlife.plans.histories import placements_in, unique_installations
 from partlife.plans.summary import (
     LIFETIMES,
     SUMMARY,
@@ -13,18 +13,9 @@ from partlife.plans.summary import (
     summarize_snapshot,
     summary_view,
 )
-from partlife.sinks.releases import publish_table
-from partlife.sinks.scratch import materialize
 from partlife.sources.schemas import INSTALLATION_FIELDS
-from partlife.sources.tables import Snapshot, read_snapshot, read_table
-
-
-def _merged_records(snapshot: Snapshot) -> DataFrame:
-    return normalize.merge_records(snapshot.bike_list, snapshot.component_list)
-
-
-def _placements_in(details: DataFrame) -> DataFrame:
-    return placements(materialize(unique_installations(details, *TARGET_FIELDS).drop("id")))
+from partlife.sources.tables import read_snapshot, read_table
+from partlife.storage.releases import publish_table
 
 
 def normalize_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +43,10 @@ def normalize_component_usage(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store `component_usage` with a column per payload key; return its keys and measures."""
-    table = normalize.component_usage(_merged_records(read_snapshot(spark, data_dir)))
+    records = normalize.merge_records(
+        read_table(spark, data_dir, "bike_list"), read_table(spark, data_dir, "component_list")
+    )
+    table = normalize.component_usage(records)
     stored = publish_table(widen(table.drop(normalize.SOURCE)), "component_usage", output)
     return with_extra_keys_listed(stored).drop("extra_keys")
 
@@ -65,13 +59,12 @@ def normalize_installations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_component_bike(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bike and the parent component that each component's history gives it."""
-    return _placements_in(read_table(spark, data_dir, "component_details"))
+    return placements_in(read_table(spark, data_dir, "component_details"))
 
 
 def normalize_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `components` table."""
-    snapshot = read_snapshot(spark, data_dir)
-    return normalize.components(_merged_records(snapshot), _placements_in(snapshot.details))
+    return normalize.components_of(read_snapshot(spark, data_dir))
 
 
 def component_summary(spark: SparkSession, data_dir: str) -> DataFrame:

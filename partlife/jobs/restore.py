@@ -8,10 +8,10 @@ from partlife.jobs.cycle import relations_root
 from partlife.operators.keyed import lookup
 from partlife.plans.normalize import SOURCE
 from partlife.service import FEEDS
-from partlife.sinks.releases import Release, publish_table
-from partlife.sinks.scratch import materialize, scratch_folder
 from partlife.sources.backups import backup_records, of_feeds, parse_files, snapshot_of
 from partlife.sources.tables import read_table
+from partlife.storage.releases import Release, publish_table
+from partlife.storage.scratch import materialize, scratch_folder
 
 
 def restore(files: DataFrame, details: DataFrame, warehouse: str) -> Release:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from partlife.plans import refresh
 from partlife.service import INSTALLED, NOT_INSTALLED, RETIRED
 from partlife.session import concurrently
-from partlife.sinks.keyed_table import KeyedTable
-from partlife.sinks.releases import publish_table
-from partlife.sinks.scratch import materialize_measuring, scratch_folder
 from partlife.sources.tables import read_table
+from partlife.storage.keyed_table import KeyedTable
+from partlife.storage.releases import publish_table
+from partlife.storage.scratch import materialize_measuring, scratch_folder
 
 log = logging.getLogger(__name__)
 

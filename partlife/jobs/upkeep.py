@@ -13,10 +13,10 @@ from partlife.plans import normalize, refresh
 from partlife.plans.histories import unique_installations
 from partlife.plans.summary import LIFETIME_KEY, LIFETIMES, lifetime_analysis, summarize_snapshot
 from partlife.session import concurrently
-from partlife.sinks.keyed_table import DELETED, KeyedTable
-from partlife.sinks.scratch import materialize, scratch_folder
 from partlife.sources.schemas import INSTALLATION_FIELDS
 from partlife.sources.tables import read_snapshot, read_table
+from partlife.storage.keyed_table import DELETED, KeyedTable
+from partlife.storage.scratch import materialize, scratch_folder
 
 
 def apply_differences(table: KeyedTable, wanted: DataFrame) -> DataFrame:

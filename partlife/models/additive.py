@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partlife.operators.keyed import lookup
-from partlife.sinks.scratch import materialize, materialize_measuring
+from partlife.storage.scratch import materialize, materialize_measuring
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ from partlife.operators.keyed import computed_once, lookup
 from partlife.plans.lists import is_retired, unique_bikes
 from partlife.plans.summary import summarize_snapshot
 from partlife.session import concurrently
-from partlife.sinks.scratch import materialize
 from partlife.sources.tables import read_snapshot, read_table
+from partlife.storage.scratch import materialize
 
 
 def bike_riding_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from partlife.operators.keyed import lookup
 from partlife.plans.lists import is_retired, listed_components
-from partlife.sinks.scratch import materialize, materialize_measuring
 from partlife.sources.tables import read_table
+from partlife.storage.scratch import materialize, materialize_measuring
 
 # Newton's method squares the error with each step, so a step this small leaves about 1e-10.
 _SETTLED_STEP = 1e-5

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partlife.operators.graph.inheritance import spread_least
 from partlife.operators.keyed import lookup, union_all
-from partlife.sinks.scratch import materialize, materialize_measuring
+from partlife.storage.scratch import materialize, materialize_measuring
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

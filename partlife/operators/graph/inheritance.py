@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partlife.operators.keyed import lookup, union_all
 from partlife.session import concurrently
-from partlife.sinks.scratch import materialize_measuring
+from partlife.storage.scratch import materialize_measuring
 
 # Links are paired into links of twice the length only if that gives at most this many times as
 # many rows, or a number of rows that is small in any case.

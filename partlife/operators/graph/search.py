@@ -22,7 +22,7 @@ from partlife.operators.graph.chains import follow_chains
 from partlife.operators.graph.inheritance import inherit
 from partlife.operators.keyed import first_per_key, lookup
 from partlife.operators.ordered import position, scan_in_order
-from partlife.sinks.scratch import materialize, materialize_measuring
+from partlife.storage.scratch import materialize, materialize_measuring
 
 _STEPS_PER_PASS = 4
 _SEARCHED = pa.schema(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from partlife.functions import ColumnOrName
 from partlife.operators.keyed import lookup
-from partlife.sinks.scratch import materialize_measuring
+from partlife.storage.scratch import materialize_measuring
 
 
 @dataclass(frozen=True)

@@ -12,10 +12,10 @@ _MIN_VARIANT_LENGTH = 3
 def corrections(texts: DataFrame, min_ratio: float = 5.0) -> DataFrame:
     """(`text`, `correction`) for the distinct `text`s, with their `uses`, that look like typos.
 
-    Two texts are alike if dropping at most one character from each makes them equal, which covers
-    a missing, extra, wrong or swapped character. A text is corrected to the commonest one that is
-    like it, if that is used at least `min_ratio` times as often. Each shortened variant keeps only
-    its commonest text, so a variant that many texts share costs an aggregation, not pairs.
+    A text is corrected to one that differs by a missing, extra, wrong or misplaced character and is
+    used at least `min_ratio` times as often. Dropping at most one character from each makes two
+    such texts equal, which is how they are found. Each shortened variant keeps only its commonest
+    text, so a variant that many texts share costs an aggregation, not pairs.
     """
     variant = "overlay(text, '', dropped, 1)"
     variants = (
@@ -28,9 +28,11 @@ def corrections(texts: DataFrame, min_ratio: float = 5.0) -> DataFrame:
         .groupBy("variant")
         .agg(F.max(F.struct("uses", "text")).alias("best"))
     )
+    same_letters = "sort_array(split(text, '')) = sort_array(split(best.text, ''))"
     return (
         lookup(variants, commonest, ["variant"], "inner")
         .where(F.col("best.uses") >= min_ratio * F.col("uses"))
+        .where(f"levenshtein(text, best.text, 1) = 1 OR {same_letters}")
         .groupBy("text")
         .agg(F.max("best")["text"].alias("correction"))
     )

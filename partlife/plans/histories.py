@@ -8,6 +8,7 @@ from partlife.functions.times import instant, null_if_unset
 from partlife.operators.graph.search import first_roots
 from partlife.operators.keyed import first_per_key
 from partlife.service import BIKE_TARGET, COMPONENT_TARGET
+from partlife.storage.scratch import materialize
 
 TARGET_FIELDS = ("component_id", "target_type", "target_id", "bike_id")
 TIME_FIELDS = ("added_at", "removed_at")
@@ -98,3 +99,8 @@ def placements(installations: DataFrame) -> DataFrame:
     return first_roots(mount_choices(installations), first_parent).selectExpr(
         "node AS component_id", "root AS bike_id", "parent_component_id"
     )
+
+
+def placements_in(details: DataFrame) -> DataFrame:
+    """`placements` straight from the detail store."""
+    return placements(materialize(unique_installations(details, *TARGET_FIELDS).drop("id")))

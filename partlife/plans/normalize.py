@@ -9,13 +9,13 @@ from partlife.functions.times import null_if_unset
 from partlife.functions.usage import measures
 from partlife.operators.keyed import computed_once
 from partlife.operators.open_columns import extra_entries
-from partlife.plans.histories import placements, unique_installations
+from partlife.plans.histories import placements, placements_in, unique_installations
 from partlife.plans.lists import component_candidates, is_installed, unique_bikes
 from partlife.session import concurrently
-from partlife.sinks.scratch import materialize
 from partlife.sources.records import strings
 from partlife.sources.schemas import INSTALLATION_FIELDS, TAG_LISTS
 from partlife.sources.tables import Snapshot
+from partlife.storage.scratch import materialize
 
 BASE_TABLES = (
     "bikes",
@@ -166,6 +166,12 @@ def components(records: DataFrame, placed: DataFrame, explicit_nulls: bool = Fal
     )
 
 
+def components_of(snapshot: Snapshot) -> DataFrame:
+    """The components table on its own."""
+    records = merge_records(snapshot.bike_list, snapshot.component_list)
+    return components(records, placements_in(snapshot.details), snapshot.explicit_nulls)
+
+
 def component_usage(records: DataFrame) -> DataFrame:
     """One row per component and usage type for which the merged records have a payload."""
     by_type = F.create_map(*(part for name in USAGE_TYPES for part in (F.lit(name), name)))

@@ -17,8 +17,8 @@ from partlife.service import (
     RETIRED,
     RETIRED_SUFFIX,
 )
-from partlife.sinks.keyed_table import DELETED
 from partlife.sources.responses import good_responses, has_landed, with_document
+from partlife.storage.keyed_table import DELETED
 
 FETCH_KEY = ("run_id", "component_id")
 

@@ -12,9 +12,9 @@ from partlife.plans import normalize
 from partlife.plans.histories import TARGET_FIELDS, placements, unique_installations
 from partlife.plans.lists import is_installed, is_retired, is_spare, unique_bikes
 from partlife.service import METRES_PER_KM, SECONDS_PER_HOUR, UNSET_TIME
-from partlife.sinks.scratch import materialize
 from partlife.sources.records import strings
 from partlife.sources.tables import Snapshot
+from partlife.storage.scratch import materialize
 
 SUMMARY = "component_summary"
 LIFETIMES = "component_lifetime_analysis"

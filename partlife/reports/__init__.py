@@ -1 +1,3 @@
-"""Reports over the raw tables, each a function from `(spark, data_dir)` to a DataFrame."""
+"""Reports. Each module has its logic as functions of DataFrames, which work on tables from
+anywhere, followed by entry points of `(spark, data_dir)` that apply it to the raw tables.
+"""

@@ -7,10 +7,10 @@ from partlife.functions.times import days_between
 from partlife.operators.keyed import lookup, union_all
 from partlife.operators.ordered import previous, running_sum, scan_in_order
 from partlife.service import COMPONENT_FEEDS, METRES_PER_KM, RETIRED
-from partlife.sinks.releases import publish_table
-from partlife.sinks.scratch import materialize
 from partlife.sources.backups import file_elements, of_feeds, sightings
 from partlife.sources.tables import read_table
+from partlife.storage.releases import publish_table
+from partlife.storage.scratch import materialize
 
 
 def versions(seen: DataFrame) -> DataFrame:
@@ -42,18 +42,11 @@ def versions(seen: DataFrame) -> DataFrame:
     )
 
 
-def status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store and return each component's versions of status, name and type, with their validity."""
-    history = versions(sightings(read_table(spark, data_dir, "list_backups")))
-    return publish_table(history, "status_history", output)
-
-
-def usage_between_backups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance each component gained from one backup to the next, flagging totals that fell."""
-    seen = sightings(read_table(spark, data_dir, "list_backups")).where("distance IS NOT NULL")
+def distance_gains(seen: DataFrame) -> DataFrame:
+    """One row per two consecutive sightings of a component that both have a distance."""
     delta_km = F.expr("distance - before.distance") / METRES_PER_KM
     intervals = scan_in_order(
-        seen.select("component_id", "taken_at", "distance"),
+        seen.where("distance IS NOT NULL").select("component_id", "taken_at", "distance"),
         ["component_id"],
         ["taken_at"],
         {"before": previous("taken_at", "distance")},
@@ -71,16 +64,14 @@ def usage_between_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Components that appeared, vanished or changed status between an account's backups.
+def changes_between_backups(files: DataFrame) -> DataFrame:
+    """Each component whose status differs between two consecutive backups of an account.
 
     Backups with a missing or unreadable list are skipped: all it held would seem to vanish.
     """
     backup = ["user_id", "taken_at"]
-    files = of_feeds(read_table(spark, data_dir, "list_backups"), COMPONENT_FEEDS)
-    elements = materialize(
-        file_elements(files).select(*backup, "file_id", "pos", "feed", "id", "reason")
-    )
+    elements = file_elements(of_feeds(files, COMPONENT_FEEDS))
+    elements = materialize(elements.select(*backup, "file_id", "pos", "feed", "id", "reason"))
     whole = (
         elements.groupBy(*backup)
         .agg(
@@ -116,3 +107,19 @@ def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
             "new_status",
         )
     )
+
+
+def status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store and return each component's versions of status, name and type, with their validity."""
+    history = versions(sightings(read_table(spark, data_dir, "list_backups")))
+    return publish_table(history, "status_history", output)
+
+
+def usage_between_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance each component gained from one backup to the next, flagging totals that fell."""
+    return distance_gains(sightings(read_table(spark, data_dir, "list_backups")))
+
+
+def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components that appeared, vanished or changed status between an account's backups."""
+    return changes_between_backups(read_table(spark, data_dir, "list_backups"))

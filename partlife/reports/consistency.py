@@ -27,9 +27,8 @@ def _each_that_holds(conditions: Mapping[str, Column]) -> Column:
     return F.explode(F.array_compact(names))
 
 
-def status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Components whose listed status disagrees with their history or their retirement date."""
-    details = read_table(spark, data_dir, "component_details")
+def broken_status_rules(component_list: DataFrame, details: DataFrame) -> DataFrame:
+    """One row per listed component and `rule` that it breaks."""
     histories = (
         unique_installations(details, "component_id", *TIME_FIELDS)
         .groupBy(F.col("component_id").alias("id"))
@@ -48,7 +47,7 @@ def status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "mounted_after_retirement": is_retired() & F.expr("last_added > retired_time"),
     }
     return (
-        listed_components(read_table(spark, data_dir, "component_list"))
+        listed_components(component_list)
         .join(histories, "id", "left")
         .fillna({"open_installations": 0})
         .withColumn("rule", _each_that_holds(rules))
@@ -56,12 +55,12 @@ def status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def embedded_listing_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the copy of a component inside a bike differs from its entry in the installed list."""
+def compare_embedded_copies(bike_list: DataFrame, component_list: DataFrame) -> DataFrame:
+    """One row per embedded component and `issue` between its first copy and its first listing."""
     compared = F.struct("name", "type", distance_in("usage").alias("distance"))
     order = F.struct("list_pos", "pos")
     embedded = (
-        embedded_components(read_table(spark, data_dir, "bike_list"))
+        embedded_components(bike_list)
         .where("id IS NOT NULL")
         .groupBy("id")
         .agg(
@@ -70,9 +69,7 @@ def embedded_listing_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
             F.expr("min(bike_id) != max(bike_id) AS several_bikes"),
         )
     )
-    installed = listings(read_table(spark, data_dir, "component_list")).where(
-        F.col("feed") == INSTALLED
-    )
+    installed = listings(component_list).where(F.col("feed") == INSTALLED)
     listed = first_per_key(installed, ["id"], "list_pos").select("id", compared.alias("listed"))
     issues = {
         "not_listed": F.isnull("listed"),
@@ -94,15 +91,11 @@ def embedded_listing_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def first_install_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each component's first installation as the summary picks it, by text, and as it truly was.
-
-    The two differ where times carry offsets or junk.
-    """
+def compare_first_installs(details: DataFrame) -> DataFrame:
+    """Per component, its least `added_at` as text and as a moment, and whether the two agree."""
+    agrees = instant("first_text") == F.col("first_instant")
     return (
-        unique_installations(
-            read_table(spark, data_dir, "component_details"), "component_id", "added_at"
-        )
+        unique_installations(details, "component_id", "added_at")
         .where(F.isnotnull("component_id") & (F.col("added_at") != UNSET_TIME))
         .withColumn("added", instant("added_at"))
         .groupBy("component_id")
@@ -111,22 +104,45 @@ def first_install_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("added").alias("first_instant"),
             F.count_if(F.isnull("added")).alias("junk_times"),
         )
-        .withColumn(
-            "agrees", F.coalesce(instant("first_text") == F.col("first_instant"), F.lit(False))
-        )
+        .withColumn("agrees", F.coalesce(agrees, F.lit(False)))
     )
 
 
-def overlapping_installations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of installations that have one component mounted twice at the same time."""
-    mounted = periods(read_table(spark, data_dir, "component_details"), "target_type", "target_id")
-    mounted = mounted.select("component_id", "id", "start_at", "end_at", "target_type", "target_id")
+def double_mounts(details: DataFrame) -> DataFrame:
+    """Each pair of a component's installations that overlap, with the time that they share."""
+    target = ("target_type", "target_id")
+    mounted = periods(details, *target).select("component_id", "id", "start_at", "end_at", *target)
+    same_target = " AND ".join(f"earlier_{name} <=> later_{name}" for name in target)
     return overlapping_pairs(mounted, ["component_id"], "id").selectExpr(
         "least(earlier_id, later_id) AS first_id",
         "greatest(earlier_id, later_id) AS second_id",
         "component_id",
         "later_start_at AS overlap_from",
         "least(earlier_end_at, later_end_at) AS overlap_to",
-        "earlier_target_type <=> later_target_type"
-        " AND earlier_target_id <=> later_target_id AS same_target",
+        f"{same_target} AS same_target",
+    )
+
+
+def status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components whose listed status disagrees with their history or their retirement date."""
+    return broken_status_rules(
+        read_table(spark, data_dir, "component_list"),
+        read_table(spark, data_dir, "component_details"),
+    )
+
+
+def embedded_listing_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the copy of a component inside a bike differs from its entry in the installed list."""
+    return compare_embedded_copies(
+        read_table(spark, data_dir, "bike_list"), read_table(spark, data_dir, "component_list")
     )
+
+
+def first_install_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the summary's first installation, chosen by text, holds despite offsets and junk."""
+    return compare_first_installs(read_table(spark, data_dir, "component_details"))
+
+
+def overlapping_installations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installations that have one component mounted twice at the same time."""
+    return double_mounts(read_table(spark, data_dir, "component_details"))

@@ -1,10 +1,12 @@
 """Approximate answers from sketches of fixed size, where exact ones need a large shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.functions.names import product_name
-from partlife.functions.times import instant, utc_date
+from partlife.functions.times import instant, utc_date, utc_month
 from partlife.operators.keyed import computed_once
 from partlife.plans.histories import history_entries
 from partlife.plans.lists import listed_components, worn_out
@@ -20,14 +22,12 @@ _TRACKED_NAMES = 8192
 _NAME_SKETCHES = 64
 
 
-def approx_lifetime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of distance at retirement per type and year. A null year stands for all years."""
-    percents = (10, 50, 90, 99)
+def sketch_quantiles(lives: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
+    """Percentiles of worn-out components' km per type and year. A null year is all years."""
     shares = [percent / 100 for percent in percents]
     years = F.array(F.year(utc_date("retired_time")), F.lit(None))
     return (
-        worn_out(listed_components(read_table(spark, data_dir, "component_list")))
-        .dropna(subset=["type", "retired_time"])
+        lives.dropna(subset=["type", "retired_time"])
         .withColumn("retired_year", F.explode(years))
         .groupBy("type", "retired_year")
         .agg(
@@ -39,23 +39,18 @@ def approx_lifetime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct accounts and components with an installation, per month and trailing year.
+def sketch_active_counts(details: DataFrame) -> DataFrame:
+    """Per month, history entries and their distinct accounts and components, also over a year.
 
     The histories are read once. A year's figures come from merging its months' sketches.
     """
     counted = {"accounts": "user_id", "components": "component_id"}
-    details = read_table(spark, data_dir, "component_details")
     entries = history_entries(details, *counted.values(), "added_at")
     # The sketch ignores empty strings, so it is given hashes.
-    sketches = (
-        F.hll_sketch_agg(
-            F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS
-        ).alias(name)
-        for name, column in counted.items()
-    )
+    hashes = {name: F.when(F.isnotnull(ids), F.xxhash64(ids)) for name, ids in counted.items()}
+    sketches = (F.hll_sketch_agg(hashes[name], _REGISTER_BITS).alias(name) for name in counted)
     months = (
-        computed_once(entries, "own_month", F.trunc(utc_date(instant("added_at")), "month"))
+        computed_once(entries, "own_month", utc_month(instant("added_at")))
         .where("own_month IS NOT NULL")
         .groupBy("own_month")
         .agg(F.count("*").alias("entries"), *sketches)
@@ -76,11 +71,8 @@ def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_component_names(
-    spark: SparkSession, data_dir: str, min_share: float = 0.0015
-) -> DataFrame:
-    """The names that make up at least `min_share` of all listings, by their estimated count."""
-    listed = read_table(spark, data_dir, "component_list")
+def sketch_frequent_names(listed: DataFrame, min_share: float = 0.0015) -> DataFrame:
+    """The cleaned names whose estimated count is at least `min_share` of the named rows."""
     products = computed_once(listed, "product", product_name("name")).where("product IS NOT NULL")
     # No more than this many names can reach the share, so each sketch reports all that do.
     candidates = int(2 / min_share)
@@ -95,3 +87,20 @@ def frequent_component_names(
         .selectExpr("inline(top) AS (product, estimated_rows)", "total_rows")
         .where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
     )
+
+
+def approx_lifetime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of distance at retirement per type and year, without sorting."""
+    return sketch_quantiles(
+        worn_out(listed_components(read_table(spark, data_dir, "component_list")))
+    )
+
+
+def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated accounts and components with an installation, per month and trailing year."""
+    return sketch_active_counts(read_table(spark, data_dir, "component_details"))
+
+
+def frequent_component_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most used component names across all accounts, with approximate counts."""
+    return sketch_frequent_names(read_table(spark, data_dir, "component_list"))

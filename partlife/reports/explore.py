@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partlife.jobs.convert import derive_relations, register_views
 from partlife.operators.browsing import facet_counts, paginate
+from partlife.plans.relations import derive_relations, register_views
 from partlife.plans.summary import lifetime_analysis, summarize_snapshot
 from partlife.sources.tables import read_snapshot
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.functions.times import MICROS_PER_DAY, instant, micros_between, midnight, utc_date
-from partlife.jobs.relations import normalize_components
 from partlife.operators.graph.chains import follow_chains
 from partlife.operators.graph.groups import connected_groups, cyclic_groups
 from partlife.operators.graph.inheritance import inherit
@@ -24,16 +23,16 @@ from partlife.plans.histories import (
     unique_installations,
 )
 from partlife.plans.lists import is_retired, listed_components
+from partlife.plans.normalize import components_of
 from partlife.reports.timelines import REPORTING_UNTIL
 from partlife.session import concurrently
-from partlife.sinks.scratch import materialize
-from partlife.sources.tables import read_table
+from partlife.sources.tables import read_snapshot, read_table
+from partlife.storage.scratch import materialize
 
 NEW_YEARS_DAYS = tuple(date(year, 1, 1) for year in range(2019, 2026))
 
 
-def _read_mounts(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    details = read_table(spark, data_dir, "component_details")
+def _all_mounts(details: DataFrame, *fields: str) -> DataFrame:
     return mounts(unique_installations(details, *TARGET_FIELDS, *fields))
 
 
@@ -42,24 +41,20 @@ def _carrier_links(mounted: DataFrame, *columns: str) -> DataFrame:
     return on_carriers.selectExpr("component_id AS node", "on_carrier AS parent", *columns)
 
 
-def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of components recorded as mounted on each other, whose entries need correcting."""
-    details = read_table(spark, data_dir, "component_details")
-    choices = mount_choices(unique_installations(details, *TARGET_FIELDS))
-    choices = materialize(choices.drop("id", *TARGET_FIELDS))
+def mounted_on_each_other(details: DataFrame) -> DataFrame:
+    """Each component that can reach itself over mounts of any date, with its group of such."""
+    choices = materialize(mount_choices(_all_mounts(details)).drop("id", *TARGET_FIELDS))
     links = choices.where("parent IS NOT NULL").select("node", "parent")
     in_groups, on_bikes = concurrently(
-        spark, lambda: cyclic_groups(links), lambda: first_roots(choices)
+        details.sparkSession, lambda: cyclic_groups(links), lambda: first_roots(choices)
     )
-
     self_loops = links.where("node = parent").selectExpr("node", "true AS self_loop").distinct()
-    members = in_groups.join(self_loops, "node", "full").withColumn(
-        "label", F.coalesce("label", "node")
-    )
+    members = in_groups.join(self_loops, "node", "full")
+    members = members.withColumn("label", F.coalesce("label", "node"))
     groups = members.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return lookup(members.join(on_bikes, "node", "left"), groups, ["label"]).selectExpr(
+    return lookup(members.join(on_bikes, "node"), groups, ["label"]).selectExpr(
         "node AS component_id",
         "group_id",
         "group_size",
@@ -68,12 +63,9 @@ def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def current_bike_of_component(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each component is now, following the latest mounts that were never removed.
-
-    The `outcome` is a `bike`, a `loose` assembly that is on no bike, or a `cycle`.
-    """
-    open_mounts = _read_mounts(spark, data_dir, *TIME_FIELDS).where(is_open())
+def follow_open_mounts(details: DataFrame) -> DataFrame:
+    """Where each component's latest open mount leads: a `bike`, a `loose` carrier or a `cycle`."""
+    open_mounts = _all_mounts(details, *TIME_FIELDS).where(is_open())
     latest_first = [instant("added_at").desc_nulls_last(), F.desc("place")]
     current = first_per_key(open_mounts, ["component_id"], *latest_first)
     current = materialize(current.select("component_id", "on_bike", "on_carrier"))
@@ -89,13 +81,13 @@ def current_bike_of_component(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assembly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each carrier, such as a wheel, everything now mounted on it directly or not."""
-    open_mounts = _read_mounts(spark, data_dir, "removed_at").where(is_open())
+def carrier_totals(component_list: DataFrame, details: DataFrame) -> DataFrame:
+    """Per carrier, totals over the components that open mounts put on it. Each counts once."""
+    open_mounts = _all_mounts(details, "removed_at").where(is_open())
     links = materialize(_carrier_links(open_mounts).where("node != parent").distinct())
     memberships = inherit(links.selectExpr("node", "parent AS carrier_id", "1 AS hops"), links)
 
-    listed = listed_components(read_table(spark, data_dir, "component_list"))
+    listed = listed_components(component_list)
     members = listed.selectExpr("id AS node", "status", "km")
     totals = (
         lookup(memberships.where("node != carrier_id"), members, ["node"])
@@ -112,62 +104,49 @@ def assembly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return carriers.join(totals, "carrier_id", "right")
 
 
-def time_on_bikes(mounted: DataFrame) -> DataFrame:
-    """(`component_id`, `bike_id`, `start_at`, `end_at`, `hops`) for each way onto a bike.
+def _ways_onto_bikes(mounted: DataFrame) -> DataFrame:
+    """(`component_id`, `bike_id`, `start_at`, `end_at`, `hops`) for each chain of mounts.
 
-    A way counts while all the mounts along it do. Different ways may overlap in time.
+    A chain counts while all the mounts along it do. Different chains may overlap in time.
     """
     period = ("start_at", "end_at")
     mounted = materialize(mounted.select("component_id", "on_bike", "on_carrier", *period))
     direct = mounted.where("on_bike IS NOT NULL").selectExpr(
         "component_id AS node", "on_bike AS bike_id", *period, "1 AS hops"
     )
-    return inherit(direct, _carrier_links(mounted, *period)).withColumnRenamed(
-        "node", "component_id"
-    )
+    ways = inherit(direct, _carrier_links(mounted, *period))
+    return ways.withColumnRenamed("node", "component_id")
 
 
-def bike_builds_as_of(
-    spark: SparkSession, data_dir: str, days: Sequence[date] = NEW_YEARS_DAYS
-) -> DataFrame:
-    """What each bike was built from at the start of the given UTC days."""
+def builds_on(details: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The components on each bike at the start of the given UTC days, with the fewest `hops`."""
     moments = F.filter(F.array(*map(midnight, days)), contains)
-    mounted = mounts(periods(read_table(spark, data_dir, "component_details"), *TARGET_FIELDS))
     return (
-        time_on_bikes(mounted.where(F.size(moments) > 0))
+        _ways_onto_bikes(mounts(periods(details, *TARGET_FIELDS)).where(F.size(moments) > 0))
         .withColumn("moment", F.explode(moments))
         .groupBy(utc_date("moment").alias("as_of"), "bike_id", "component_id")
         .agg(F.min("hops").alias("hops"))
     )
 
 
-def component_bike_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken stretches that each component spent on each bike, through any carriers."""
-    mounted = mounts(periods(read_table(spark, data_dir, "component_details"), *TARGET_FIELDS))
-    stretches = merge_periods(time_on_bikes(mounted), ["component_id", "bike_id"])
+def stretches_on_bikes(details: DataFrame) -> DataFrame:
+    """Each unbroken stretch of a component on a bike, from `on_at` to `off_at` (null if open)."""
+    ways = _ways_onto_bikes(mounts(periods(details, *TARGET_FIELDS)))
+    stretches = merge_periods(ways, ["component_id", "bike_id"])
     return stretches.withColumnsRenamed({"start_at": "on_at", "end_at": "off_at"})
 
 
-def bike_attribution_audit(
-    spark: SparkSession, data_dir: str, until: date = REPORTING_UNTIL
-) -> DataFrame:
-    """Components that spent longer on another bike than on the one they are credited to.
-
-    The conversion takes the first bike in a history, whatever the dates. These are the components
-    whose wear the lifetime table therefore books under the wrong bike.
-    """
-    components, stretches = concurrently(
-        spark,
-        lambda: normalize_components(spark, data_dir),
-        lambda: component_bike_periods(spark, data_dir),
-    )
+def longer_elsewhere(components: DataFrame, stretches: DataFrame, until: date) -> DataFrame:
+    """The components that, up to a day, spent longer on another bike than on their `bike_id`."""
     cut_off = midnight(until)
-    credited = components.selectExpr("id AS component_id", "bike_id AS credited_bike_id")
-    return (
+    times = (
         stretches.where(F.col("on_at") < cut_off)
         .groupBy("component_id", "bike_id")
         .agg(F.sum(micros_between("on_at", F.least("off_at", cut_off))).alias("time"))
-        .transform(lookup, credited.dropna(), ["component_id"], "inner")
+    )
+    credited = components.selectExpr("id AS component_id", "bike_id AS credited_bike_id").dropna()
+    return (
+        lookup(times, credited, ["component_id"], "inner")
         .groupBy(*credited.columns)
         .agg(
             F.expr("max(IF(bike_id = credited_bike_id, time, 0)) AS credited_time"),
@@ -184,19 +163,18 @@ def bike_attribution_audit(
     )
 
 
-def component_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of bikes that have exchanged components, and so draw on one pool of spares."""
-    mounted = _read_mounts(spark, data_dir).where("on_bike IS NOT NULL")
+def bikes_sharing_components(details: DataFrame) -> DataFrame:
+    """Each bike with its group: all the bikes that a chain of shared components connects it to."""
+    mounted = _all_mounts(details).where("on_bike IS NOT NULL")
     mounted = materialize(mounted.selectExpr("component_id", "on_bike AS node").distinct())
     # Linking a component's bikes to the least of them connects them all without pairing them.
-    anchors = mounted.groupBy("component_id").agg(
-        F.min("node").alias("parent"), F.count("*").alias("n")
-    )
-    links = materialize(
-        lookup(mounted, anchors.where("n > 1"), ["component_id"]).select("node", "parent")
+    anchors = (
+        mounted.groupBy("component_id")
+        .agg(F.min("node").alias("parent"), F.count("*").alias("bikes"))
+        .where("bikes > 1")
     )
-
-    bikes = (
+    links = lookup(mounted, anchors, ["component_id"]).select("node", "parent")
+    bikes = materialize(
         links.groupBy("node")
         .agg(
             F.count("parent").alias("shared_components"),
@@ -205,7 +183,6 @@ def component_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(connected_groups(links), "node", "left")
         .withColumn("label", F.coalesce("label", "node"))
     )
-    bikes = materialize(bikes)
     groups = bikes.groupBy("label").agg(
         F.min("node").alias("group_id"),
         F.count("*").alias("group_bikes"),
@@ -214,3 +191,48 @@ def component_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(bikes, groups, ["label"]).selectExpr(
         "node AS bike_id", "group_id", "group_bikes", "group_components", "shared_components"
     )
+
+
+def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of components recorded as mounted on each other, whose entries need correcting."""
+    return mounted_on_each_other(read_table(spark, data_dir, "component_details"))
+
+
+def current_bike_of_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each component is now, going only by installations that were never removed."""
+    return follow_open_mounts(read_table(spark, data_dir, "component_details"))
+
+
+def assembly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each carrier, such as a wheel, everything now mounted on it directly or not."""
+    return carrier_totals(
+        read_table(spark, data_dir, "component_list"),
+        read_table(spark, data_dir, "component_details"),
+    )
+
+
+def bike_builds_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each bike was built from on each New Year's Day."""
+    return builds_on(read_table(spark, data_dir, "component_details"), NEW_YEARS_DAYS)
+
+
+def component_bike_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each component was on each bike, directly or through carriers."""
+    return stretches_on_bikes(read_table(spark, data_dir, "component_details"))
+
+
+def bike_attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components whose wear the lifetime table books under the wrong bike.
+
+    The conversion credits a component to the first bike in its history, whatever the dates.
+    """
+    snapshot = read_snapshot(spark, data_dir)
+    components, stretches = concurrently(
+        spark, lambda: components_of(snapshot), lambda: stretches_on_bikes(snapshot.details)
+    )
+    return longer_elsewhere(components, stretches, REPORTING_UNTIL)
+
+
+def component_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of bikes that have exchanged components, and so draw on one pool of spares."""
+    return bikes_sharing_components(read_table(spark, data_dir, "component_details"))

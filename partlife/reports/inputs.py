@@ -4,26 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.functions.documents import entries_at, json_type, parse_object
-from partlife.functions.times import utc_date
+from partlife.functions.times import utc_month
 from partlife.operators.keyed import lookup, union_all
 from partlife.plans.normalize import base_tables
 from partlife.plans.validation import incomplete_records, orphans, repeated_ids
 from partlife.service import BIKES, FEEDS, INSTALLED, NOT_INSTALLED, RETIRED
-from partlife.sinks.releases import publish_table
-from partlife.sinks.scratch import materialize
 from partlife.sources.backups import backup_records, of_feeds
-from partlife.sources.tables import read_snapshot, read_table
+from partlife.sources.tables import Snapshot, read_snapshot, read_table
+from partlife.storage.releases import publish_table
+from partlife.storage.scratch import materialize
 
-# The open payloads of each list, under the names that the census reports.
-_PAYLOADS = {
-    "bike_list": {"usage": "bike_usage", "strava_bike": "bike_profile"},
-    "component_list": {"usage": "component_usage", "initial_usage": "component_initial_usage"},
-}
 
-
-def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each input of a conversion holds, before any cleaning."""
-    snapshot = read_snapshot(spark, data_dir)
+def input_counts(snapshot: Snapshot) -> DataFrame:
+    """(`metric`, `n`) for each list, the detail files, their components and their histories."""
     feed = F.col("feed")
     totals = [
         snapshot.bike_list.agg(F.count("*").alias("bikes")),
@@ -41,14 +34,8 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(total.unpivot([], None, "metric", "n") for total in totals)
 
 
-def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which keys the open payloads carry, with which JSON types. Each key becomes a column."""
-    payloads = union_all(
-        read_table(spark, data_dir, table)
-        .withColumnsRenamed(sources)
-        .unpivot("user_id", list(sources.values()), "source", "payload")
-        for table, sources in _PAYLOADS.items()
-    )
+def count_payload_keys(payloads: DataFrame) -> DataFrame:
+    """Per `source`, key and JSON type, how many of the `payload` texts and accounts have it."""
     entries = F.posexplode(entries_at(parse_object("payload"))).alias("pos", "key_name", "value")
     census = materialize(
         payloads.select("source", "user_id", entries)
@@ -66,22 +53,18 @@ def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backup_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, how many backed-up records have each key, have it as null, or lack it.
-
-    The base tables have fixed columns, so a key that the service adds would go unnoticed.
-    """
-    records = backup_records(of_feeds(read_table(spark, data_dir, "list_backups"), FEEDS))
+def keys_by_month(records: DataFrame) -> DataFrame:
+    """Per month, how many backup records have each key of their kind, have it null, or lack it."""
     seen = materialize(
         records.select(
             F.when(F.col("feed") == BIKES, "bike").otherwise("component").alias("record_kind"),
-            F.trunc(utc_date("taken_at"), "month").alias("month"),
+            utc_month("taken_at").alias("month"),
             F.explode(entries_at("record")).alias("key_name", "value"),
         )
         .groupBy("record_kind", "month", "key_name")
         .agg(
-            F.expr("count_if(NOT is_variant_null(value)) AS with_value"),
-            F.expr("count_if(is_variant_null(value)) AS explicit_null"),
+            F.count_if(~F.is_variant_null("value")).alias("with_value"),
+            F.count_if(F.is_variant_null("value")).alias("explicit_null"),
         )
     )
     # Every record has an id, so that key's count is the month's. The calendar bounds the list.
@@ -100,24 +83,8 @@ def backup_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def required_field_violations(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Quarantine the records that lack a required field, and say where each one is."""
-    quarantine = publish_table(
-        incomplete_records(read_snapshot(spark, data_dir)), "quarantine", output
-    )
-    return quarantine.select("source", "location", "pos", "missing_fields")
-
-
-def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that would break the primary key of bikes, components or installations."""
-    return repeated_ids(read_snapshot(spark, data_dir))
-
-
-def account_load_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which accounts would pass a strict load on their own, and what fails the others."""
-    snapshot = read_snapshot(spark, data_dir)
+def verdicts_by_account(snapshot: Snapshot) -> DataFrame:
+    """Per account, its incomplete records and repeated ids. It is `loadable` if it has neither."""
     tables = (snapshot.bike_list, snapshot.component_list, snapshot.details)
     findings = [
         *(table.selectExpr("user_id AS account") for table in tables),
@@ -135,6 +102,51 @@ def account_load_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each input of a conversion holds, before any cleaning."""
+    return input_counts(read_snapshot(spark, data_dir))
+
+
+def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keys the open payloads carry, since each of them becomes a table column."""
+    sources = {
+        "bike_list": {"usage": "bike_usage", "strava_bike": "bike_profile"},
+        "component_list": {"usage": "component_usage", "initial_usage": "component_initial_usage"},
+    }
+    payloads = union_all(
+        read_table(spark, data_dir, table)
+        .withColumnsRenamed(names)
+        .unpivot("user_id", list(names.values()), "source", "payload")
+        for table, names in sources.items()
+    )
+    return count_payload_keys(payloads)
+
+
+def backup_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the keys of the service's records change. Fixed columns would drop new ones silently."""
+    files = of_feeds(read_table(spark, data_dir, "list_backups"), FEEDS)
+    return keys_by_month(backup_records(files))
+
+
+def required_field_violations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Quarantine the records that lack a required field, and say where each one is."""
+    violations = incomplete_records(read_snapshot(spark, data_dir))
+    quarantine = publish_table(violations, "quarantine", output)
+    return quarantine.select("source", "location", "pos", "missing_fields")
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that would break the primary key of bikes, components or installations."""
+    return repeated_ids(read_snapshot(spark, data_dir))
+
+
+def account_load_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accounts would pass a strict load on their own, and what fails the others."""
+    return verdicts_by_account(read_snapshot(spark, data_dir))
+
+
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in the base tables that point at no bike or component. They never fail a load."""
     return orphans(base_tables(read_snapshot(spark, data_dir)))

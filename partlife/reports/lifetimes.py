@@ -1,4 +1,9 @@
-"""How far components go before they are retired."""
+"""How far components go before they are retired.
+
+`components` is the result of `listed_components`, and `lives` the `worn_out` among them.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,56 +18,47 @@ from partlife.plans.histories import first_install_times
 from partlife.plans.lists import is_retired, listed_components, unique_bikes, worn_out
 from partlife.plans.summary import summarize_snapshot
 from partlife.service import METRES_PER_KM
-from partlife.sinks.scratch import materialize
 from partlife.sources.tables import read_snapshot, read_table
+from partlife.storage.scratch import materialize
 
-# Scales a median absolute deviation to the standard deviation of a normal distribution.
-_MAD_TO_SIGMA = 0.6745
-
+# The median absolute deviation of a normal distribution, in standard deviations.
+_NORMAL_MAD = 0.6745
 
-def _read_worn_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    return worn_out(listed_components(read_table(spark, data_dir, "component_list")))
 
+def spread_by_type(lives: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+    """Per type, the number `retired` and exact percentiles of their km."""
+    quantiles = {f"p{percent}_km": percent / 100 for percent in percents}
+    return exact_quantiles(lives, ["type"], "km", quantiles).withColumnRenamed("n", "retired")
 
-def lifetime_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact spread of distance at retirement for each type."""
-    quantiles = {f"p{percent}_km": percent / 100 for percent in (10, 25, 50, 75, 90)}
-    spread = exact_quantiles(_read_worn_out(spark, data_dir), ["type"], "km", quantiles)
-    return spread.withColumnRenamed("n", "retired")
 
-
-def lifetime_outliers(
-    spark: SparkSession, data_dir: str, min_retired: int = 20, max_score: float = 3.5
-) -> DataFrame:
-    """Retired components whose distance is far too short (`early`) or too `long` for their type.
+def unusual_lives(lives: DataFrame, min_retired: int = 20, max_score: float = 3.5) -> DataFrame:
+    """The lives that are far too short (`early`) or too `long` for their type.
 
     The score is a robust z-score of log distance, from the type's exact median and median
     absolute deviation, so the outliers themselves do not move it.
     """
-    lives = _read_worn_out(spark, data_dir).where("type IS NOT NULL")
+    lives = lives.where("type IS NOT NULL")
     lives = materialize(lives.selectExpr("id AS component_id", "type", "km", "ln(km) AS log_km"))
     centres = exact_quantiles(lives, ["type"], "log_km", {"centre": 0.5})
     centres = materialize(centres.where(F.col("n") >= min_retired).drop("n"))
-    centred = lookup(lives, centres, ["type"], "inner").withColumn(
-        "deviation", F.expr("abs(log_km - centre)")
-    )
+    offset = F.col("log_km") - F.col("centre")
+    centred = lookup(lives, centres, ["type"], "inner").withColumn("deviation", F.abs(offset))
     spreads = exact_quantiles(centred, ["type"], "deviation", {"spread": 0.5})
     return (
         lookup(centred, spreads, ["type"], "inner")
-        .withColumn("score", F.try_divide(_MAD_TO_SIGMA * F.expr("log_km - centre"), "spread"))
+        .withColumn("score", F.try_divide(_NORMAL_MAD * offset, "spread"))
         .where(F.abs("score") > max_score)
         .selectExpr("component_id", "type", "km", "score", "IF(score < 0, 'early', 'long') AS kind")
     )
 
 
-def longest_lasting_products(
-    spark: SparkSession, data_dir: str, top: int = 10, min_retired: int = 3
-) -> DataFrame:
-    """The products of each type with the greatest median distance at retirement."""
+def rank_products(lives: DataFrame, top: int = 10, min_retired: int = 3) -> DataFrame:
+    """The `top` cleaned names of each type by their median distance in whole km."""
     keys = ["type", "product"]
-    lives = _read_worn_out(spark, data_dir).withColumn("product", product_name("name"))
-    lives = materialize(lives.dropna(subset=keys).select(*keys, "user_id", "distance"))
+    lives = lives.withColumn("product", product_name("name")).dropna(subset=keys)
+    lives = materialize(lives.select(*keys, "user_id", "distance"))
     accounts = lives.groupBy(*keys).agg(F.count_distinct("user_id").alias("accounts"))
+    # A group limit: each task sends on no more than `top` products per type.
     ranking = Window.partitionBy("type").orderBy(F.desc("median_km"), "product")
     return (
         exact_quantiles(lives, keys, "distance", {"median": 0.5})
@@ -75,20 +71,15 @@ def longest_lasting_products(
     )
 
 
-def bike_model_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each type lasts on each brand and model of bike, also relative to all bikes."""
-    snapshot = read_snapshot(spark, data_dir)
-    profiles = computed_once(
-        unique_bikes(snapshot.bike_list), "profile", parse_object("strava_bike")
-    )
+def lives_by_bike_model(summary: DataFrame, bike_list: DataFrame) -> DataFrame:
+    """Mean km at retirement per brand, model and type, also relative to the type's overall mean."""
+    profiles = computed_once(unique_bikes(bike_list), "profile", parse_object("strava_bike"))
     models = profiles.select(
         F.col("id").alias("bike_id"),
         plain_label(string_at("profile", "$.brand_name")).alias("brand"),
         plain_label(string_at("profile", "$.model_name")).alias("model"),
     )
-    lives = summarize_snapshot(snapshot).where(
-        is_retired() & F.expr("type IS NOT NULL AND distance_km > 0")
-    )
+    lives = summary.where(is_retired() & F.expr("type IS NOT NULL AND distance_km > 0"))
     by_model = materialize(
         lookup(lives, models, ["bike_id"])
         .groupBy("brand", "model", "type")
@@ -106,41 +97,77 @@ def bike_model_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def survival_curve(spark: SparkSession, data_dir: str, step_km: int = 100) -> DataFrame:
-    """The Kaplan-Meier share of each type that outlives each distance.
+def kaplan_meier(components: DataFrame, step_km: int = 100) -> DataFrame:
+    """The share of each type that survives each step of distance at which some are retired.
 
     Components still in use count as having survived as far as they have gone, so the curve is not
     biased towards early failures.
     """
     steps = (
-        listed_components(read_table(spark, data_dir, "component_list"))
-        .where("type IS NOT NULL AND km > 0")
+        components.where("type IS NOT NULL AND km > 0")
         .groupBy("type", F.ceil(F.col("km") / step_km).alias("step"))
         .agg(F.count("*").alias("leaving"), F.count_if(is_retired()).alias("failures"))
     )
     at_risk = scan_in_order(steps, ["type"], [F.desc("step")], {"at_risk": running_sum("leaving")})
     survival = {"survival": running_product(F.expr("1 - failures / at_risk"))}
-    return scan_in_order(at_risk.where("failures > 0"), ["type"], ["step"], survival).select(
-        "type", F.try_multiply(
-            "step", F.lit(step_km)
-        ).alias("step_km"), "at_risk", "failures", "survival"
+    return (
+        scan_in_order(at_risk.where("failures > 0"), ["type"], ["step"], survival)
+        .withColumn("step_km", F.try_multiply("step", F.lit(step_km)))
+        .select("type", "step_km", "at_risk", "failures", "survival")
     )
 
 
-def install_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per type and quarter of first installation, how many components were retired how soon."""
+def retirements_by_cohort(
+    components: DataFrame, details: DataFrame, horizons: Sequence[int] = (90, 365, 730)
+) -> DataFrame:
+    """Per type and quarter of first installation, the retirements within each number of days."""
     life = F.when(is_retired(), micros_between("first_install", "retired_time"))
     return (
-        listed_components(read_table(spark, data_dir, "component_list"))
-        .join(first_install_times(read_table(spark, data_dir, "component_details")), "id")
+        components.join(first_install_times(details), "id")
         .groupBy("type", F.trunc(utc_date("first_install"), "quarter").alias("cohort"))
         .agg(
             F.count("*").alias("components"),
             *(
                 F.count_if(life.between(0, days * MICROS_PER_DAY)).alias(f"retired_{days}d")
-                for days in (90, 365, 730)
+                for days in horizons
             ),
             F.count_if(is_retired() & (life.isNull() | (life < 0))).alias("undated"),
             F.count_if(~is_retired()).alias("still_active"),
         )
     )
+
+
+def _read_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listed_components(read_table(spark, data_dir, "component_list"))
+
+
+def lifetime_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact spread of distance at retirement for each type."""
+    return spread_by_type(worn_out(_read_components(spark, data_dir)))
+
+
+def lifetime_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retired components that failed unusually early, or whose distance is implausibly long."""
+    return unusual_lives(worn_out(_read_components(spark, data_dir)))
+
+
+def longest_lasting_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products of each type that go furthest before they are retired."""
+    return rank_products(worn_out(_read_components(spark, data_dir)))
+
+
+def bike_model_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each type lasts on each brand and model of bike."""
+    snapshot = read_snapshot(spark, data_dir)
+    return lives_by_bike_model(summarize_snapshot(snapshot), snapshot.bike_list)
+
+
+def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a component of each type outlives each distance, in steps of 100 km."""
+    return kaplan_meier(_read_components(spark, data_dir))
+
+
+def install_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon the components that were first installed in each quarter were retired."""
+    details = read_table(spark, data_dir, "component_details")
+    return retirements_by_cohort(_read_components(spark, data_dir), details)

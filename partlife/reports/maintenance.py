@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.functions.times import MICROS_PER_DAY, days_between, instant, utc_date
-from partlife.jobs.relations import normalize_components
 from partlife.operators.keyed import lookup
 from partlife.operators.ordered import position, previous, scan_in_order
 from partlife.plans.lists import is_installed, is_retired, is_spare, listed_components, worn_out
+from partlife.plans.normalize import components_of
 from partlife.service import METRES_PER_KM
-from partlife.sinks.scratch import materialize
 from partlife.sources.backups import sightings
-from partlife.sources.tables import read_table
+from partlife.sources.tables import read_snapshot, read_table
+from partlife.storage.scratch import materialize
 
 # An account's own record replaces everyone's once it has worn out this many of a type.
 MIN_OWN_RETIREMENTS = 3
@@ -21,16 +21,15 @@ DUE_SOON_WEAR = 0.8
 MIN_KM_PER_DAY = 0.01
 
 
-def _read_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def take_stock(component_list: DataFrame) -> DataFrame:
     """The listed components, stored because they serve both as subjects and as evidence."""
-    listed = listed_components(read_table(spark, data_dir, "component_list"))
+    listed = listed_components(component_list)
     return materialize(listed.selectExpr("id AS component_id", "user_id", "type", "status", "km"))
 
 
 def _life_by_type(stock: DataFrame) -> DataFrame:
-    return worn_out(stock).where("type IS NOT NULL").groupBy("type").agg(
-        F.avg("km").alias("type_km")
-    )
+    evidence = worn_out(stock).where("type IS NOT NULL")
+    return evidence.groupBy("type").agg(F.avg("km").alias("type_km"))
 
 
 def assess_wear(stock: DataFrame) -> DataFrame:
@@ -43,9 +42,14 @@ def assess_wear(stock: DataFrame) -> DataFrame:
         .where(F.col("retirements") >= MIN_OWN_RETIREMENTS)
     )
     in_use = stock.where(is_installed()).dropna(subset=["type", "km"])
-    # Judging a rounded value keeps float error from deciding a case that lies on a threshold.
+    # Judging six decimals keeps float error from deciding a case that lies on a threshold.
     judged = F.round("wear", 6)
-    state = F.when(judged >= 1, "overdue").when(judged >= DUE_SOON_WEAR, "soon")
+    state = (
+        F.when(judged >= 1, "overdue")
+        .when(judged >= DUE_SOON_WEAR, "soon")
+        .when(judged.isNull(), "unknown")
+        .otherwise("ok")
+    )
     return (
         lookup(lookup(in_use, own, ["user_id", "type"]), _life_by_type(stock), ["type"])
         .selectExpr(
@@ -57,25 +61,19 @@ def assess_wear(stock: DataFrame) -> DataFrame:
             "IF(own_km IS NOT NULL, 'account', IF(type_km IS NOT NULL, 'type', 'none')) AS basis",
             "km / coalesce(own_km, type_km) AS wear",
         )
-        .withColumn("state", state.when(F.isnull("wear"), "unknown").otherwise("ok"))
+        .withColumn("state", state)
     )
 
 
-def replacement_due(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each installed component's wear, by what its owner or else everyone gets from its type."""
-    return assess_wear(_read_stock(spark, data_dir))
-
-
-def spare_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each account's freshest spares to its most worn components; the rest must be bought."""
-    stock = _read_stock(spark, data_dir).dropna(subset="type")
+def allocate_spares(stock: DataFrame) -> DataFrame:
+    """Within each account and type, give the freshest spare to the most worn component in need."""
     pool = ["user_id", "type"]
     needs = assess_wear(stock).where("state IN ('overdue', 'soon')")
     needs = needs.selectExpr(*pool, "component_id", "km", "true AS is_need")
     spares = stock.where(is_spare()).fillna({"km": 0})
     spares = spares.selectExpr(*pool, "component_id", "km", "false AS is_need")
     queued = scan_in_order(
-        needs.unionByName(spares).dropna(subset="user_id"),
+        needs.unionByName(spares).dropna(subset=pool),
         [*pool, "is_need"],
         [F.expr("IF(is_need, -km, km)"), "component_id"],
         {"priority": position()},
@@ -90,19 +88,16 @@ def spare_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wear_out_forecast(spark: SparkSession, data_dir: str, min_sightings: int = 3) -> DataFrame:
-    """Days until each installed component reaches its type's usual life, at its riding trend."""
-    seen = sightings(read_table(spark, data_dir, "list_backups"))
-    slope = F.regr_slope(
-        F.col("distance") / METRES_PER_KM, F.unix_micros("taken_at") / MICROS_PER_DAY
-    )
+def forecast_wear(stock: DataFrame, seen: DataFrame, min_sightings: int = 3) -> DataFrame:
+    """`days_left` of each installed component, at the least-squares pace of its sightings."""
+    km, day = F.col("distance") / METRES_PER_KM, F.unix_micros("taken_at") / MICROS_PER_DAY
+    slope = F.regr_slope(km, day)
     trends = (
         seen.where(is_installed() & F.isnotnull("distance"))
         .groupBy("component_id")
         .agg(F.when(slope >= MIN_KM_PER_DAY, slope).alias("pace"), F.count("*").alias("sightings"))
         .where(F.col("sightings") >= min_sightings)
     )
-    stock = _read_stock(spark, data_dir)
     in_use = stock.where(is_installed() & F.isnotnull("km")).join(trends, "component_id")
     return lookup(in_use, _life_by_type(stock), ["type"]).selectExpr(
         "component_id",
@@ -114,14 +109,11 @@ def wear_out_forecast(spark: SparkSession, data_dir: str, min_sightings: int = 3
     )
 
 
-def replacement_gaps(spark: SparkSession, data_dir: str, recent_gaps: int = 3) -> DataFrame:
-    """The time between consecutive retirements of each type on each bike, and its recent mean."""
+def gaps_between_retirements(components: DataFrame, recent_gaps: int = 3) -> DataFrame:
+    """Each dated retirement in the components table, with the gap since the one before it."""
     slot = ["bike_id", "type"]
-    retirements = normalize_components(spark, data_dir).select(
-        "id", *slot, instant("retired_at").alias("retired_time")
-    )
     ordered = scan_in_order(
-        retirements.dropna(),
+        components.select("id", *slot, instant("retired_at").alias("retired_time")).dropna(),
         slot,
         ["retired_time", "id"],
         {"sequence_no": position(), "before": previous("id", "retired_time")},
@@ -141,19 +133,15 @@ def replacement_gaps(spark: SparkSession, data_dir: str, recent_gaps: int = 3) -
     )
 
 
-def replaced_together(spark: SparkSession, data_dir: str, min_baskets: int = 2) -> DataFrame:
-    """Types that owners tend to retire on the same day, which would make good service kits.
+def same_day_retirements(components: DataFrame, min_baskets: int = 2) -> DataFrame:
+    """Confidence and lift between types, where a basket is what one account retired on one day.
 
-    A basket is the set of types that one account retired on one day. Components are never paired:
-    they are reduced to types, types too rare to qualify are left out, and equal baskets are
-    counted together. What is expanded depends on the types in use, not on the size of an account.
+    Components are never paired. They are reduced to types, types too rare to qualify are left out,
+    and equal baskets are counted together. So what is expanded depends on the types in common
+    use, and not on the size of an account.
     """
-    items = (
-        listed_components(read_table(spark, data_dir, "component_list"))
-        .where(is_retired())
-        .select("user_id", utc_date("retired_time").alias("day"), "type")
-    )
-    items = materialize(items.dropna().distinct())
+    retired = components.where(is_retired()).withColumn("day", utc_date("retired_time"))
+    items = materialize(retired.select("user_id", "day", "type").dropna().distinct())
     all_baskets = items.agg(F.count_distinct("user_id", "day")).scalar()
     common = items.groupBy("type").count().where(F.col("count") >= min_baskets)
     kits = (
@@ -174,7 +162,34 @@ def replaced_together(spark: SparkSession, data_dir: str, min_baskets: int = 2)
     for side in ("a", "b"):
         holding = common.selectExpr(f"type AS type_{side}", f"count AS with_{side}")
         together = lookup(together, holding, [f"type_{side}"])
-    confidence = F.expr("baskets / with_a")
-    return together.withColumns(
-        {"confidence": confidence, "lift": confidence / (F.col("with_b") / all_baskets)}
-    ).drop("with_a", "with_b")
+    return (
+        together.withColumn("confidence", F.col("baskets") / F.col("with_a"))
+        .withColumn("lift", F.col("confidence") / (F.col("with_b") / all_baskets))
+        .drop("with_a", "with_b")
+    )
+
+
+def replacement_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each installed component's wear, by what its owner or else everyone gets from its type."""
+    return assess_wear(take_stock(read_table(spark, data_dir, "component_list")))
+
+
+def spare_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which spare should replace each component that is due, and what must be bought."""
+    return allocate_spares(take_stock(read_table(spark, data_dir, "component_list")))
+
+
+def wear_out_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days until each installed component reaches its type's usual life, at its riding trend."""
+    stock = take_stock(read_table(spark, data_dir, "component_list"))
+    return forecast_wear(stock, sightings(read_table(spark, data_dir, "list_backups")))
+
+
+def replacement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real time between retirements of each type on each bike, and its recent mean."""
+    return gaps_between_retirements(components_of(read_snapshot(spark, data_dir)))
+
+
+def replaced_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types that owners tend to retire on the same day, which would make good service kits."""
+    return same_day_retirements(listed_components(read_table(spark, data_dir, "component_list")))

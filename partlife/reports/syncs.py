@@ -1,6 +1,6 @@
 """The health of the sync runs, and what a refresh would do."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.functions.times import days_between
@@ -11,6 +11,52 @@ from partlife.service import RETIRED
 from partlife.sources.tables import read_table
 
 
+def freshness(runs: DataFrame, now: Column) -> DataFrame:
+    """Per account, the age of its last complete run and its streaks of incomplete ones."""
+    # An era is a complete run with the failures that follow it. Era 0 precedes any success.
+    numbered = scan_in_order(
+        runs.select("user_id", "started_at", "run_id", "is_complete"),
+        ["user_id"],
+        ["started_at", "run_id"],
+        {"era": running_sum(F.col("is_complete").cast("int"))},
+    )
+    eras = numbered.groupBy("user_id", "era").agg(
+        F.count("*").alias("runs"),
+        F.expr("count_if(NOT is_complete) AS failures"),
+        F.expr("max(IF(is_complete, started_at, NULL)) AS complete_at"),
+    )
+    accounts = eras.groupBy("user_id").agg(
+        F.sum("runs").alias("runs"),
+        F.max("era").alias("complete_runs"),
+        F.max("complete_at").alias("last_complete_at"),
+        F.max_by("failures", "era").alias("runs_since"),
+        F.max("failures").alias("longest_failure_streak"),
+    )
+    return accounts.withColumn("age_days", days_between("last_complete_at", now))
+
+
+def skipped_but_changed(component_list: DataFrame, details: DataFrame) -> DataFrame:
+    """The retired files whose component differs from its listing, and in which `fields`."""
+    compared = F.struct("name", "retired_at", distance_in("usage").alias("distance"))
+    listed = (
+        refresh.wanted_files(component_list)
+        .where(F.col("feed") == RETIRED)
+        .select(F.col("target_file").alias("file_name"), "component_id", compared.alias("listed"))
+    )
+    documents = details.select("file_name", "saved_at", "component.*")
+    stored = documents.select("file_name", "saved_at", compared.alias("stored"))
+    differing = (
+        F.when(F.expr(f"NOT listed.{name} <=> stored.{name}"), name)
+        for name in ("name", "retired_at", "distance")
+    )
+    return (
+        listed.join(stored, "file_name")
+        .where("listed != stored")
+        .withColumn("fields", F.concat_ws(",", *differing))
+        .drop("listed", "stored")
+    )
+
+
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether all four lists of each sync run landed. Only such runs may refresh details."""
     return refresh.run_completeness(read_table(spark, data_dir, "feed_requests"))
@@ -33,63 +79,19 @@ def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outdated_retired_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored retired documents that no longer match their listing, and in which `fields`.
+    """Stored retired documents that no longer match their listing.
 
     A refresh skips these for good, so an edit, or a return to use and a second retirement between
     two syncs, never reaches them. Removing such a file makes the next refresh fetch it again.
     """
-    compared = F.struct("name", "retired_at", distance_in("usage").alias("distance"))
-    wanted = refresh.wanted_files(read_table(spark, data_dir, "component_list"))
-    listed = wanted.where(F.col("feed") == RETIRED).select(
-        F.col("target_file").alias("file_name"), "component_id", compared.alias("listed")
-    )
-    stored = (
-        read_table(spark, data_dir, "component_details")
-        .select("file_name", "saved_at", "component.*")
-        .select("file_name", "saved_at", compared.alias("stored"))
-    )
-    differing = (
-        F.when(F.expr(f"NOT listed.{name} <=> stored.{name}"), name)
-        for name in ("name", "retired_at", "distance")
-    )
-    return (
-        listed.join(stored, "file_name")
-        .where("listed != stored")
-        .select(
-            "file_name", "component_id", "saved_at", F.concat_ws(",", *differing).alias("fields")
-        )
+    return skipped_but_changed(
+        read_table(spark, data_dir, "component_list"),
+        read_table(spark, data_dir, "component_details"),
     )
 
 
 def account_sync_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per account, the age of its last complete snapshot and its streaks of incomplete runs.
-
-    Ages are measured from the newest request in the log, so the report is repeatable.
-    """
+    """How stale each account's data is, as of the newest request in the log."""
     requests = read_table(spark, data_dir, "feed_requests")
-    runs = refresh.run_completeness(requests).select(
-        "user_id", "started_at", "run_id", "is_complete"
-    )
-    # An era is a complete run with the failures that follow it. Era 0 precedes any success.
-    eras = (
-        scan_in_order(
-            runs, ["user_id"], ["started_at", "run_id"], {
-                "era": running_sum(F.expr("int(is_complete)"))
-            }
-        )
-        .groupBy("user_id", "era")
-        .agg(
-            F.count("*").alias("runs"),
-            F.expr("count_if(NOT is_complete) AS failures"),
-            F.expr("max(IF(is_complete, started_at, NULL)) AS complete_at"),
-        )
-    )
-    accounts = eras.groupBy("user_id").agg(
-        F.sum("runs").alias("runs"),
-        F.max("era").alias("complete_runs"),
-        F.max("complete_at").alias("last_complete_at"),
-        F.max_by("failures", "era").alias("runs_since"),
-        F.max("failures").alias("longest_failure_streak"),
-    )
     newest = requests.agg(F.max("requested_at")).scalar()
-    return accounts.withColumn("age_days", days_between("last_complete_at", newest))
+    return freshness(refresh.run_completeness(requests), newest)

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partlife.functions.times import (
@@ -11,7 +11,7 @@ from partlife.functions.times import (
     instant,
     micros_between,
     midnight,
-    utc_date,
+    utc_month,
 )
 from partlife.operators.intervals import merge_periods
 from partlife.operators.keyed import lookup, union_all
@@ -24,74 +24,61 @@ from partlife.plans.histories import (
     unique_installations,
 )
 from partlife.plans.lists import component_types
-from partlife.sinks.scratch import materialize
 from partlife.sources.tables import read_table
+from partlife.storage.scratch import materialize
 
-# The span that the reports cover unless told otherwise. The last day is excluded.
+# The span that the standard reports cover. The last day is excluded.
 REPORTING_FROM = date(2018, 1, 1)
 REPORTING_UNTIL = date(2025, 7, 1)
 
 
-def time_in_service(spark: SparkSession, data_dir: str, until: date = REPORTING_UNTIL) -> DataFrame:
-    """How long each component was really mounted, counting overlapping installations once."""
+def spell_totals(details: DataFrame, until: date) -> DataFrame:
+    """Per component, its unbroken spells on anything before a day, and the idle time between."""
     cut_off = midnight(until)
-    mounted = (
-        periods(read_table(spark, data_dir, "component_details"))
-        .where(F.col("start_at") < cut_off)
-        .withColumn("end_at", F.least("end_at", cut_off))
+    mounted = periods(details).where(F.col("start_at") < cut_off)
+    spells = merge_periods(
+        mounted.withColumn("end_at", F.least("end_at", cut_off)), ["component_id"]
     )
     length = micros_between("start_at", "end_at")
     first_on, last_off = F.min("start_at"), F.max("end_at")
     idle = micros_between(first_on, last_off) - F.sum(length)
-    return (
-        merge_periods(mounted, ["component_id"])
-        .groupBy("component_id")
-        .agg(
-            F.count("*").alias("spells"),
-            first_on.alias("first_on"),
-            last_off.alias("last_off"),
-            (F.sum(length) / MICROS_PER_DAY).alias("service_days"),
-            (F.max(length) / MICROS_PER_DAY).alias("longest_days"),
-            (idle / MICROS_PER_DAY).alias("idle_days"),
-        )
+    return spells.groupBy("component_id").agg(
+        F.count("*").alias("spells"),
+        first_on.alias("first_on"),
+        last_off.alias("last_off"),
+        (F.sum(length) / MICROS_PER_DAY).alias("service_days"),
+        (F.max(length) / MICROS_PER_DAY).alias("longest_days"),
+        (idle / MICROS_PER_DAY).alias("idle_days"),
     )
 
 
-def _month_of(moment: Column) -> Column:
-    return F.trunc(utc_date(moment), "month")
-
-
-def _first_month_start_from(moment: Column) -> Column:
-    return F.add_months(_month_of(F.timestamp_micros(F.unix_micros(moment) - 1)), 1)
-
-
-def monthly_installed_base(
-    spark: SparkSession, data_dir: str, since: date = REPORTING_FROM, until: date = REPORTING_UNTIL
+def mounted_by_month(
+    component_list: DataFrame, details: DataFrame, since: date, until: date
 ) -> DataFrame:
-    """Per type and month, the components mounted at its start, and its mounts and removals."""
+    """Per type and month of a span, the components mounted at its start, added and removed."""
     first_month, last_day = F.lit(since.replace(day=1)), F.lit(until - timedelta(days=1))
-    mounted = lookup(
-        periods(read_table(spark, data_dir, "component_details")),
-        component_types(read_table(spark, data_dir, "component_list")),
-        ["component_id"],
-    )
+    mounted = lookup(periods(details), component_types(component_list), ["component_id"])
     mounted = materialize(mounted.select("component_id", "type", "start_at", "end_at"))
 
     ends = F.posexplode(F.array("start_at", "end_at")).alias("is_end", "moment")
-    activity = mounted.select("type", ends).select(
-        "type", _month_of(F.col("moment")).alias("month"), "is_end"
-    )
+    activity = mounted.select("type", ends).withColumn("month", utc_month("moment"))
+
     # A component's spells are disjoint, so counting it in at each start and out at each end never
     # counts it twice, and a long spell costs two rows rather than one per month.
-    spells = merge_periods(mounted, ["component_id", "type"])
-    changes = spells.select("type", ends).select(
-        "type",
-        F.greatest(_first_month_start_from(F.col("moment")), first_month).alias("month"),
-        F.expr("IF(moment IS NULL, 0, IF(is_end = 1, -1, 1)) AS change"),
+    just_before = F.timestamp_micros(F.unix_micros("moment") - 1)
+    changes = (
+        merge_periods(mounted, ["component_id", "type"])
+        .select("type", ends)
+        .where("moment IS NOT NULL")
+        .select(
+            "type",
+            F.greatest(F.add_months(utc_month(just_before), 1), first_month).alias("month"),
+            F.expr("IF(is_end = 1, -1, 1) AS change"),
+        )
     )
     every_month = F.explode(F.sequence(first_month, last_day, F.expr("INTERVAL 1 MONTH")))
     calendar = mounted.select("type").distinct().select("type", every_month.alias("month"))
-    # One row per month, so the window holds a few dozen rows per type.
+    # The window comes after the aggregation, so it holds one row per month.
     so_far = Window.partitionBy("type").orderBy("month")
     return (
         union_all([activity, changes, calendar.withColumn("change", F.lit(0))])
@@ -105,21 +92,19 @@ def monthly_installed_base(
     )
 
 
-def component_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many components went from one bike to another, and how long they lay in between."""
-    mounted = mounts(periods(read_table(spark, data_dir, "component_details"), *TARGET_FIELDS))
-    on_bikes = mounted.where("on_bike IS NOT NULL").select(
-        "component_id", "id", "on_bike", "start_at", "end_at"
-    )
+def moves_between_bikes(details: DataFrame) -> DataFrame:
+    """Per pair of bikes, the times that a component's next bike mount led from one to the other."""
+    mounted = mounts(periods(details, *TARGET_FIELDS)).where("on_bike IS NOT NULL")
     ordered = scan_in_order(
-        on_bikes, ["component_id"], ["start_at", "id"], {"before": previous("on_bike", "end_at")}
+        mounted.select("component_id", "id", "on_bike", "start_at", "end_at"),
+        ["component_id"],
+        ["start_at", "id"],
+        {"before": previous("on_bike", "end_at")},
     )
     on_shelf = F.greatest(micros_between("before.end_at", "start_at"), F.lit(0))
     return (
         ordered.where("before.on_bike != on_bike")
-        .groupBy(
-            F.col("before.on_bike").alias("from_bike_id"), F.col("on_bike").alias("to_bike_id")
-        )
+        .groupBy(F.expr("before.on_bike AS from_bike_id"), F.expr("on_bike AS to_bike_id"))
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct("component_id").alias("components"),
@@ -129,11 +114,8 @@ def component_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def service_visits(
-    spark: SparkSession, data_dir: str, max_pause: timedelta = timedelta(hours=24)
-) -> DataFrame:
-    """Each bike's mounts and removals, grouped into workshop visits that a longer pause ends."""
-    details = read_table(spark, data_dir, "component_details")
+def group_into_visits(details: DataFrame, max_pause: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Each bike's mounts and removals in runs that a pause of more than `max_pause` ends."""
     times = F.array(*(instant(name) for name in TIME_FIELDS))
     events = (
         mounts(unique_installations(details, *TARGET_FIELDS, *TIME_FIELDS))
@@ -142,6 +124,7 @@ def service_visits(
         .where("moment IS NOT NULL")
     )
     continues = micros_between("before.moment", "moment") <= in_micros(max_pause)
+    # A session window would gather a busy bike's events in one task.
     visits = scan_in_order(
         events,
         ["bike_id"],
@@ -156,3 +139,28 @@ def service_visits(
         F.expr("count_if(is_removal = 1) AS removals"),
         F.count_distinct("component_id").alias("components"),
     )
+
+
+def time_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each component was really mounted, counting overlapping installations once."""
+    return spell_totals(read_table(spark, data_dir, "component_details"), REPORTING_UNTIL)
+
+
+def monthly_installed_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the number of mounted components of each type developed, quiet months included."""
+    return mounted_by_month(
+        read_table(spark, data_dir, "component_list"),
+        read_table(spark, data_dir, "component_details"),
+        REPORTING_FROM,
+        REPORTING_UNTIL,
+    )
+
+
+def component_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many components went from one bike to another, and how long they lay in between."""
+    return moves_between_bikes(read_table(spark, data_dir, "component_details"))
+
+
+def service_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bike's workshop visits: mounts and removals that lie within a day of each other."""
+    return group_into_visits(read_table(spark, data_dir, "component_details"))

@@ -21,13 +21,10 @@ from partlife.sources.schemas import TAG_LISTS
 from partlife.sources.tables import read_table
 
 
-def net_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each component's own usage: its totals minus what it had when first installed."""
-    payloads = merge_records(
-        read_table(spark, data_dir, "bike_list"), read_table(spark, data_dir, "component_list")
-    )
+def subtract_initial_usage(records: DataFrame) -> DataFrame:
+    """The current minus the initial measures of merged records. A missing initial one is zero."""
     current, initial = measures("current"), measures("initial")
-    return payloads.where("current IS NOT NULL").select(
+    return records.where("current IS NOT NULL").select(
         F.col("id").alias("component_id"),
         *(
             F.try_subtract(current[name], F.coalesce(initial[name], F.lit(0))).alias(f"net_{name}")
@@ -37,16 +34,15 @@ def net_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Components and distance by type, status and retirement year, with every subtotal.
+def subtotals(components: DataFrame) -> DataFrame:
+    """Listed components and their km by every subset of type, status and retirement year.
 
     `rolled_up` has a bit for each column left out: 4 for type, 2 for status and 1 for the year.
     """
     dimensions = ["type", "status", "retired_year"]
     # Summing per account first shrinks the rows before the cube multiplies them by eight.
     accounts = (
-        listed_components(read_table(spark, data_dir, "component_list"))
-        .withColumn("retired_year", F.year(utc_date("retired_time")))
+        components.withColumn("retired_year", F.year(utc_date("retired_time")))
         .groupBy(*dimensions, "user_id")
         .agg(F.count("*").alias("n"), F.sum("km").alias("km"), F.count("km").alias("measured"))
     )
@@ -66,9 +62,8 @@ def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ride_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which ride tags steer the installations of each type, and where a tag contradicts itself."""
-    details = read_table(spark, data_dir, "component_details")
+def tag_counts(component_list: DataFrame, details: DataFrame) -> DataFrame:
+    """Per type and tag, the installations that hold the tag in each of their three lists."""
     all_tags = F.array_distinct(F.concat(*(F.coalesce(name, F.array()) for name in TAG_LISTS)))
     tagged = (
         unique_installations(details, "component_id", *TAG_LISTS)
@@ -76,9 +71,8 @@ def ride_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("tag != ''")
         .withColumns({name: F.array_contains(name, F.col("tag")) for name in TAG_LISTS})
     )
-    types = component_types(read_table(spark, data_dir, "component_list"))
     return (
-        lookup(tagged, types, ["component_id"])
+        lookup(tagged, component_types(component_list), ["component_id"])
         .groupBy("type", "tag")
         .agg(
             F.count_if("ride_tags").alias("in_ride_tags"),
@@ -90,11 +84,11 @@ def ride_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per account: its bikes, its stock, and the type that it wears out most."""
+def account_totals(bike_list: DataFrame, component_list: DataFrame) -> DataFrame:
+    """Per account, its bikes and stock. The main bike is the default, else the most ridden."""
     main_first = F.expr("struct(is_default IS NOT TRUE, km IS NULL, -km, id)")
     bikes = (
-        unique_bikes(read_table(spark, data_dir, "bike_list"))
+        unique_bikes(bike_list)
         .withColumn("km", km())
         .groupBy("user_id")
         .agg(
@@ -109,7 +103,7 @@ def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         "IF(type IS NOT NULL AND retired > 0, struct(-retired, type), NULL)"
     )
     stock = (
-        listed_components(read_table(spark, data_dir, "component_list"))
+        listed_components(component_list)
         .groupBy("user_id", "type")
         .agg(*(F.count_if(holds).alias(name) for name, holds in statuses.items()))
         .groupBy("user_id")
@@ -124,3 +118,31 @@ def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0, ["bikes", "active_bikes", *statuses])
         .select(*bikes.columns, *statuses, "most_retired_type")
     )
+
+
+def net_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each component's own usage: its totals minus what it had when first installed."""
+    records = merge_records(
+        read_table(spark, data_dir, "bike_list"), read_table(spark, data_dir, "component_list")
+    )
+    return subtract_initial_usage(records)
+
+
+def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components and distance by type, status and retirement year, with every subtotal."""
+    return subtotals(listed_components(read_table(spark, data_dir, "component_list")))
+
+
+def ride_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ride tags steer each type, and where a tag is both included and excluded."""
+    return tag_counts(
+        read_table(spark, data_dir, "component_list"),
+        read_table(spark, data_dir, "component_details"),
+    )
+
+
+def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per account: its bikes, its stock, and the type that it wears out most."""
+    return account_totals(
+        read_table(spark, data_dir, "bike_list"), read_table(spark, data_dir, "component_list")
+    )

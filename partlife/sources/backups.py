@@ -9,9 +9,9 @@ from partlife.functions.documents import is_object, json_type, number_at, parse_
 from partlife.operators.keyed import computed_once, first_per_key
 from partlife.service import BIKES, COMPONENT_FEEDS
 from partlife.session import concurrently
-from partlife.sinks.scratch import materialize
 from partlife.sources.records import bike_record, component_record, strings
 from partlife.sources.tables import Snapshot
+from partlife.storage.scratch import materialize
 
 
 def of_feeds(files: DataFrame, feeds: Sequence[str]) -> DataFrame:

@@ -9,12 +9,12 @@ from partlife.functions.documents import elements_at, parse_array, parse_object,
 from partlife.operators.keyed import computed_once, union_all
 from partlife.service import BIKES, INSTALLED, NOT_INSTALLED, RETIRED
 from partlife.session import empty_table
-from partlife.sinks.location import Location
-from partlife.sinks.scratch import materialize
 from partlife.sources.backups import snapshot_of
 from partlife.sources.records import component_record, history
 from partlife.sources.schemas import INSTALLATION_FIELDS, TABLE_SCHEMAS
 from partlife.sources.tables import Snapshot
+from partlife.storage.location import Location
+from partlife.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

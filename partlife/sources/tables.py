@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from partlife.session import empty_table
-from partlife.sinks.location import Location
 from partlife.sources.schemas import TABLE_SCHEMAS
+from partlife.storage.location import Location
 
 log = logging.getLogger(__name__)
 

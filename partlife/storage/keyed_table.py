@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from partlife.operators.keyed import first_per_key, lookup, union_all
 from partlife.session import empty_table
-from partlife.sinks.releases import Release
+from partlife.storage.releases import Release
 
 DELETED = "_deleted"
 

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partlife.sinks.location import Location
-from partlife.sinks.scratch import scratch_folder
+from partlife.storage.location import Location
+from partlife.storage.scratch import scratch_folder
 
 
 def _latest_number(root: Location) -> int:

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from partlife.sinks.location import Location
+from partlife.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

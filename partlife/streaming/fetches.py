@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.functions.times import in_micros, micros_between
-from partlife.operators.keyed import first_per_key, lookup
+from partlife.operators.keyed import first_per_key, lookup, union_all
 from partlife.plans.refresh import FETCH_KEY, document_digest, pair_documents, pair_responses
 from partlife.service import COMPONENT_ENDPOINT, HISTORY_ENDPOINT
-from partlife.sinks.keyed_table import DELETED, KeyedTable
-from partlife.sinks.scratch import materialize, scratch_folder
 from partlife.sources.responses import good_responses, has_success_status, is_good_response
 from partlife.sources.tables import stream_table
+from partlife.storage.keyed_table import DELETED, KeyedTable
+from partlife.storage.scratch import materialize, scratch_folder
 from partlife.streaming.runner import catch_up, upsert_stream
 
 # A response that takes longer than this to reach the log is late.
@@ -34,18 +34,17 @@ def stream_detail_upsert(
 
     def unless_outdated(changed: DataFrame) -> DataFrame:
         stored = table.read_or_empty(schema).select("component_id", age.alias("stored"))
-        newest = first_per_key(changed, ["component_id"], age.desc()).join(
-            stored, "component_id", "left"
-        )
-        # An equal age is the stored pair again with a newer copy of its earlier half.
+        newest = first_per_key(changed, ["component_id"], age.desc())
         return pair_documents(
-            newest.where(F.isnull("stored") | (age >= F.col("stored"))).drop("stored")
+            newest.join(stored, "component_id", "left")
+            # An equal age is the stored pair again with a newer copy of its earlier half.
+            .where(F.isnull("stored") | (age >= F.col("stored")))
+            .drop("stored")
         )
 
     upsert_stream(pairs, table, unless_outdated)
-    return table.read_or_empty(schema).select(
-        "component_id", "run_id", "paired_at", *document_digest()
-    )
+    documents = table.read_or_empty(schema)
+    return documents.select("component_id", "run_id", "paired_at", *document_digest())
 
 
 def fetch_health(responses: DataFrame, max_lateness: str | None = None) -> DataFrame:
@@ -90,9 +89,8 @@ def stream_fetch_health(
 
 
 def _good_halves(responses: DataFrame) -> DataFrame:
-    other = F.when(F.col("endpoint") == COMPONENT_ENDPOINT, HISTORY_ENDPOINT).otherwise(
-        COMPONENT_ENDPOINT
-    )
+    is_component = F.col("endpoint") == COMPONENT_ENDPOINT
+    other = F.when(is_component, HISTORY_ENDPOINT).otherwise(COMPONENT_ENDPOINT)
     slot = F.floor(F.unix_micros("fetched_at") / in_micros(PARTNER_WITHIN))
     return (
         good_responses(responses)
@@ -143,14 +141,15 @@ def stream_unpaired_fetches(
         coverage.merge(spans.unionByName(known).groupBy(*coverage.keys).agg(*widest), batch_id)
 
         waiting = lookup(queue.read_or_empty(halves.schema), fetches, FETCH_KEY, "semi")
-        candidates = batch.withColumn("queued", F.lit(False)).unionByName(
-            waiting.withColumn("queued", F.lit(True))
-        )
+        candidates = union_all([batch, waiting.withColumn(DELETED, F.lit(True))])
         moment = "unix_micros(fetched_at)"
-        judged = lookup(candidates, coverage.read(), coverage.keys).withColumn(
-            DELETED, F.expr(f"({moment} >= covered_from OR {moment} <= covered_until) IS TRUE")
+        is_matched = f"({moment} >= covered_from OR {moment} <= covered_until) IS TRUE"
+        # Waiting halves leave if they are matched now, and new ones join if they are not.
+        changes = (
+            lookup(candidates.fillna({DELETED: False}), coverage.read(), coverage.keys)
+            .where(F.col(DELETED) == F.expr(is_matched))
+            .select(*halves.columns, DELETED)
         )
-        changes = judged.where(f"queued = {DELETED}").select(*halves.columns, DELETED)
         queue.merge(changes.distinct(), batch_id)
 
     catch_up(halves, root, handle_batch)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from partlife.sinks.keyed_table import KeyedTable
+from partlife.storage.keyed_table import KeyedTable
 
 
 def catch_up(rows: DataFrame, root: str, handle_batch: Callable[[DataFrame, int], None]) -> None:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.service import FEEDS
-from partlife.sinks.keyed_table import KeyedTable
-from partlife.sinks.scratch import scratch_folder
 from partlife.sources.backups import of_feeds
 from partlife.sources.responses import has_landed
 from partlife.sources.tables import stream_table
+from partlife.storage.keyed_table import KeyedTable
+from partlife.storage.scratch import scratch_folder
 from partlife.streaming.runner import upsert_stream
 
 

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from partlife.operators.keyed import first_per_key, lookup, union_all
 from partlife.service import COMPONENT_FEEDS, METRES_PER_KM, RETIRED
 from partlife.session import concurrently, empty_table
-from partlife.sinks.keyed_table import DELETED, KeyedTable
-from partlife.sinks.scratch import materialize, scratch_folder
 from partlife.sources.backups import (
     backup_records,
     component_facts,
@@ -16,6 +14,8 @@ from partlife.sources.backups import (
     set_aside,
 )
 from partlife.sources.tables import stream_table
+from partlife.storage.keyed_table import DELETED, KeyedTable
+from partlife.storage.scratch import materialize, scratch_folder
 from partlife.streaming.runner import catch_up
 
 _STOCK_KEY = ("user_id", "type", "status")

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from partlife.session import build_session
-from partlife.sinks.scratch import CHECKPOINT_SETTING
+from partlife.storage.scratch import CHECKPOINT_SETTING
 from tests.building import write_tables
 from tests.hostile import hostile_tables
 

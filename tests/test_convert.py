@@ -5,8 +5,8 @@ import pytest
 from partlife.jobs import convert as job
 from partlife.jobs.ingest import read_component_backups
 from partlife.jobs.restore import restore_from_backups
-from partlife.sinks.releases import Release
 from partlife.sources.tables import read_snapshot
+from partlife.storage.releases import Release
 from tests.building import (
     add_file,
     at,

@@ -9,7 +9,7 @@ from partlife.operators.graph import inheritance
 from partlife.operators.graph.chains import follow_chains
 from partlife.operators.graph.groups import connected_groups, cyclic_groups
 from partlife.operators.graph.search import first_roots, search_by_joins
-from partlife.sinks.scratch import materialize
+from partlife.storage.scratch import materialize
 from tests.comparing import rows_of
 
 type Graph = dict[str, list[str]]

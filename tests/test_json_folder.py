@@ -12,7 +12,6 @@ from partlife.cli import main
 from partlife.jobs.convert import convert, open_relations
 from partlife.plans.validation import orphans
 from partlife.service import UNSET_TIME
-from partlife.sinks.releases import Release
 from partlife.sources.folders import (
     DETAIL_FOLDER,
     LIST_FILES,
@@ -20,6 +19,7 @@ from partlife.sources.folders import (
     read_packed_details,
     read_snapshot_folder,
 )
+from partlife.storage.releases import Release
 from tests.building import component, mount
 from tests.comparing import rows_of
 

@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from partlife.jobs.relations_sql import WITH_RELATIONS
-from partlife.models.names import infer_component_type, product_catalog_from_names
+from partlife.models.part_types import infer_component_type
 from partlife.models.predictions import first_year_retirement_risk, predict_retirement_km
+from partlife.models.products import product_catalog_from_names
 from partlife.models.riding_styles import bike_riding_clusters, lifetimes_by_riding_style
 from partlife.models.wear_out import fit_weibull, weibull_life_fit
 from partlife.plans.terms_sql import LISTED_SQL
@@ -201,8 +202,10 @@ def test_spellings_sizes_and_languages_fall_into_one_product(spark, tmp_path):
             "Acme Swift waxed, #2",
             "Acme Swft",
             "AcmeSwift",
+            "New Acme Swift",
         ],
         "acme stout chain": ["Acme Stout", "Acme Stout Kette", "Acme Stout waxed"],
+        "acme wifty chain": ["Acme Wifty"],
         "borealis one chain": ["Borealis One", "Borealis One 12s"],
         "unbranded chain": [*["Kette"] * 6, "Ktte", "Kette 11s", "waxed", ""],
     }
@@ -222,5 +225,5 @@ def test_the_catalog_covers_every_named_component(spark, large_sample_dir, hosti
     for data_dir in (hostile_dir, large_sample_dir):
         catalog = product_catalog_from_names(spark, data_dir).toPandas()
         assert catalog.components.sum() == listed(data_dir).name.notna().sum()
-        assert not catalog.duplicated(["name", "part"]).any()
+        assert not catalog.duplicated(["name", "product"]).any()
     assert catalog["product"].nunique() < catalog.name.nunique() / 5

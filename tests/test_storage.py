@@ -6,11 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from partlife.sinks.catalog import replace_bucketed_table
-from partlife.sinks.keyed_table import DELETED, KeyedTable
-from partlife.sinks.releases import Release, publish_table
-from partlife.sinks.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from partlife.sinks.text_files import FORMATS, read_text_files, write_text_files
+from partlife.storage.catalog import replace_bucketed_table
+from partlife.storage.keyed_table import DELETED, KeyedTable
+from partlife.storage.releases import Release, publish_table
+from partlife.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from partlife.storage.text_files import FORMATS, read_text_files, write_text_files
 from tests.comparing import rows_of
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from partlife.sinks.keyed_table import KeyedTable
+from partlife.storage.keyed_table import KeyedTable
 from partlife.streaming import fetches, runs, stock, tables_sql
 from tests.building import add_file, at, backup, component, fetch, numbered
 from tests.comparing import assert_matches_sql, rows_of

@@ -8,8 +8,8 @@ from partlife.cli import main
 from partlife.jobs import cycle, upkeep
 from partlife.jobs.sync import detail_store, sync_details
 from partlife.reports.syncs import refresh_plan
-from partlife.sinks.keyed_table import KeyedTable
-from partlife.sinks.releases import Release
+from partlife.storage.keyed_table import KeyedTable
+from partlife.storage.releases import Release
 from tests.building import detail, fetch, landed_feeds, listing, mount, write_tables
 from tests.comparing import rows_of
 
