@@ -8,23 +8,22 @@ from pyspark.sql import functions as F
 from partlife.functions.documents import parse_payload
 from partlife.functions.usage import measures, riding_style
 from partlife.operators.keyed import computed_once, lookup
-from partlife.plans.lists import is_retired, unique_bikes
-from partlife.plans.summary import summarize_snapshot
+from partlife.plans.lists import unique_bikes
+from partlife.plans.summary import retired_km_by_bike, summarize_snapshot
 from partlife.session import concurrently
 from partlife.sources.tables import read_snapshot, read_table
 from partlife.storage.scratch import materialize
 
 
-def bike_riding_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
-    """Cluster bikes by ride length, speed and climbing, to compare lifetimes among like bikes.
+def cluster_bikes(bike_list: DataFrame, clusters: int = 5) -> DataFrame:
+    """Each ridden bike with its ride length, speed and climbing, and its `cluster_no`.
 
     k-means runs on the standardized logarithms, so each trait counts equally whatever its unit.
     """
-    bikes = unique_bikes(read_table(spark, data_dir, "bike_list"))
     totals = measures("payload")
     style = riding_style({name: F.col(name) for name in totals})
     ridden = materialize(
-        computed_once(bikes, "payload", parse_payload("usage"))
+        computed_once(unique_bikes(bike_list), "payload", parse_payload("usage"))
         .withColumns(totals)
         .where("rides > 0 AND distance > 0 AND moving_time > 0 AND elevation_gain >= 0")
         .withColumns(style)
@@ -42,22 +41,27 @@ def bike_riding_clusters(spark: SparkSession, data_dir: str, clusters: int = 5)
     return k_means.fit(points).transform(points).drop("features")
 
 
-def lifetimes_by_riding_style(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each type goes on each cluster of bikes, with the cluster's mean traits.
-
-    A chain on a mountain bike is then compared with other mountain bikes' chains.
-    """
-    bikes, summary = concurrently(
-        spark,
-        lambda: materialize(bike_riding_clusters(spark, data_dir)),
-        lambda: summarize_snapshot(read_snapshot(spark, data_dir)),
-    )
+def lives_by_cluster(summary: DataFrame, bikes: DataFrame) -> DataFrame:
+    """Mean km at retirement per type and cluster of `bikes`, with the cluster's mean traits."""
     traits = bikes.drop("bike_id", "cluster_no").columns
     styles = bikes.groupBy("cluster_no").agg(*(F.avg(name).alias(name) for name in traits))
-    lives = summary.where(is_retired() & F.expr("type IS NOT NULL AND distance_km > 0"))
-    lifetimes = (
-        lookup(lives, bikes, ["bike_id"], "inner")
+    lives = (
+        lookup(retired_km_by_bike(summary), bikes, ["bike_id"], "inner")
         .groupBy("type", "cluster_no")
-        .agg(F.count("*").alias("retired"), F.avg("distance_km").alias("mean_km"))
+        .agg(F.sum("retired").alias("retired"), (F.sum("km") / F.sum("retired")).alias("mean_km"))
+    )
+    return lookup(lives, styles, ["cluster_no"])
+
+
+def bike_riding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five groups of bikes that are ridden alike, such as commuters and mountain bikes."""
+    return cluster_bikes(read_table(spark, data_dir, "bike_list"))
+
+
+def lifetimes_by_riding_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each type goes in each group of bikes, so that like is compared with like."""
+    snapshot = read_snapshot(spark, data_dir)
+    summary, bikes = concurrently(
+        spark, lambda: summarize_snapshot(snapshot), lambda: cluster_bikes(snapshot.bike_list)
     )
-    return lookup(lifetimes, styles, ["cluster_no"])
+    return lives_by_cluster(summary, bikes)

@@ -42,6 +42,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     sides are shuffled for it, and a table that was just grouped by the join key would not be.
     Null-safe equality hashes differently from the grouping, which keeps the join splittable.
     Spark still broadcasts `table` if it measures it as small.
+
+    Two lookups in a row on the same keys would share one shuffle; join their tables first.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))

@@ -95,6 +95,15 @@ def lifetime_analysis(summary: DataFrame, by: Sequence[str] = LIFETIME_KEY) -> D
     return dated.groupBy(*by).agg(*(value.alias(name) for name, value in columns.items()))
 
 
+def retired_km_by_bike(summary: DataFrame) -> DataFrame:
+    """Per `bike_id` and `type`, the components `retired` with a distance, and their total `km`."""
+    return (
+        summary.where(is_retired() & F.expr("type IS NOT NULL AND distance_km > 0"))
+        .groupBy("bike_id", "type")
+        .agg(F.count("*").alias("retired"), F.sum("distance_km").alias("km"))
+    )
+
+
 def in_lifetime_order(lifetimes: DataFrame) -> DataFrame:
     """By bike, and within a bike the most used types first."""
     return lifetimes.orderBy(

@@ -16,7 +16,7 @@ from partlife.operators.ordered import running_product, running_sum, scan_in_ord
 from partlife.operators.quantiles import exact_quantiles
 from partlife.plans.histories import first_install_times
 from partlife.plans.lists import is_retired, listed_components, unique_bikes, worn_out
-from partlife.plans.summary import summarize_snapshot
+from partlife.plans.summary import retired_km_by_bike, summarize_snapshot
 from partlife.service import METRES_PER_KM
 from partlife.sources.tables import read_snapshot, read_table
 from partlife.storage.scratch import materialize
@@ -45,7 +45,7 @@ def unusual_lives(lives: DataFrame, min_retired: int = 20, max_score: float = 3.
     centred = lookup(lives, centres, ["type"], "inner").withColumn("deviation", F.abs(offset))
     spreads = exact_quantiles(centred, ["type"], "deviation", {"spread": 0.5})
     return (
-        lookup(centred, spreads, ["type"], "inner")
+        lookup(lives, centres.join(spreads, "type"), ["type"], "inner")
         .withColumn("score", F.try_divide(_NORMAL_MAD * offset, "spread"))
         .where(F.abs("score") > max_score)
         .selectExpr("component_id", "type", "km", "score", "IF(score < 0, 'early', 'long') AS kind")
@@ -79,14 +79,11 @@ def lives_by_bike_model(summary: DataFrame, bike_list: DataFrame) -> DataFrame:
         plain_label(string_at("profile", "$.brand_name")).alias("brand"),
         plain_label(string_at("profile", "$.model_name")).alias("model"),
     )
-    lives = summary.where(is_retired() & F.expr("type IS NOT NULL AND distance_km > 0"))
     by_model = materialize(
-        lookup(lives, models, ["bike_id"])
+        lookup(retired_km_by_bike(summary), models, ["bike_id"])
         .groupBy("brand", "model", "type")
         .agg(
-            F.count("*").alias("retired"),
-            F.count_distinct("bike_id").alias("bikes"),
-            F.sum("distance_km").alias("km"),
+            F.sum("retired").alias("retired"), F.count("*").alias("bikes"), F.sum("km").alias("km")
         )
     )
     by_type = by_model.groupBy("type").agg(F.expr("sum(km) / sum(retired) AS type_km"))

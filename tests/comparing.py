@@ -1,6 +1,8 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -56,3 +58,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A small result, or some of its columns, as tuples sorted with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; the final one if the result has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

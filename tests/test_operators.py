@@ -13,11 +13,11 @@ from partlife.functions.documents import parse_payload
 from partlife.operators import ordered
 from partlife.operators.browsing import paginate
 from partlife.operators.intervals import merge_periods, overlapping_pairs
-from partlife.operators.keyed import differences, later_copies
+from partlife.operators.keyed import differences, later_copies, lookup
 from partlife.operators.open_columns import OVERFLOW, extra_entries, widen, with_extra_keys_listed
 from partlife.operators.quantiles import exact_quantiles
 from partlife.operators.spelling import corrections
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -122,6 +122,16 @@ def test_overlapping_pairs_are_complete_across_runs(spark, spans):
     assert rows_of(ids) == expected
 
 
+def test_a_lookup_on_a_hot_key_is_split_even_against_a_grouped_table(spark):
+    rows = spark.range(0, 30_000, 1, 16).selectExpr(
+        "IF(id % 2 = 0, NULL, id) AS key", "md5(string(id))"
+    )
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    counts = joined.toArrow()["count"].to_pylist()
+    assert sorted(counts) == [1] * 15_000 + [15_000] * 15_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_later_copies_are_all_but_the_first_of_each_key(numbers):
     firsts = {row[1] for row in numbers.groupBy("key").min("n").collect()}
     expected = [(n,) for n in range(401) if n not in firsts]

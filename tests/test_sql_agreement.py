@@ -1,5 +1,8 @@
 """Every exact result agrees with its independent statement in DuckDB SQL."""
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from partlife.jobs import (
@@ -127,15 +130,36 @@ CASES = {
     stock.stream_inventory: tables_sql.INVENTORY_SQL,
 }
 
-every_query = pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
+# The hostile tables are read in a zone with an odd offset, which must change no result.
+ZONES = {"sample_dir": "UTC", "hostile_dir": "Asia/Kathmandu"}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons as futures. They run side by side, since each uses few cores."""
 
+    def compare(query, data_dir: str, zone: str) -> int:
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", zone)
+        database = f"test_{uuid.uuid4().hex}"
+        session.sql(f"CREATE DATABASE {database}")
+        session.catalog.setCurrentDatabase(database)
+        return assert_matches_sql(query(session, data_dir), data_dir, CASES[query])
 
-@every_query
-def test_sample_tables(spark, sample_dir, query):
-    assert assert_matches_sql(query(spark, sample_dir), sample_dir, CASES[query]) > 0
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, case["query"], request.getfixturevalue(case["tables"]), ZONES[case["tables"]]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_hostile_tables_in_another_time_zone(spark, settings, hostile_dir, query):
-    settings({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    assert assert_matches_sql(query(spark, hostile_dir), hostile_dir, CASES[query]) > 0
+@pytest.mark.parametrize("tables", ZONES)
+@pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
+def test_result_equals_sql(comparisons, query, tables):
+    assert comparisons[query, tables].result() > 0
