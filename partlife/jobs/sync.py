@@ -49,7 +49,7 @@ def prepare_refresh(store: KeyedTable, data_dir: str) -> tuple[DataFrame, dict[s
             store.replace(documents)
 
     def work_out() -> tuple[DataFrame, Row]:
-        plan = refresh.plan_refresh(read("component_list"), documents)
+        plan = refresh.plan_refresh(read("component_list", missing_ok=True), documents)
         released = refresh.of_complete_runs(plan, read("feed_requests"))
         fetched = refresh.pair_documents(refresh.pair_responses(read("detail_responses")))
         counters = F.struct(*refresh.refresh_counters())

@@ -45,20 +45,20 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def cyclic_groups(links: DataFrame) -> DataFrame:
-    """(`node`, `label`) for each node on a cycle of two or more nodes.
+    """(`node`, `label`) for each node on a cycle of two or more nodes, given stored `links`.
 
     Nodes that can reach each other share a label. Each node learns the first node, in a random
     order, among those it reaches and among those that reach it. Where both are the same, that
     node labels its group. Members of a group agree on both, so links between nodes that disagree
     are dropped, and what is left falls apart further under the next order.
     """
-    links = materialize(links.where("node != parent").distinct())
+    links = links.where("node != parent")
     found = [links.selectExpr("node", "parent AS label").limit(0)]
     for seed in count():
         links, remaining = materialize_measuring(_without_loose_ends(links), F.count("*"))
         if not remaining:
             break
-        labelled = _with_labels(links, _first_in_both_directions(links, remaining, seed))
+        labelled = _with_labels(links, _first_in_both_directions(links, seed))
         agreeing = materialize(labelled.where("label = parent_label"))
         is_group = F.expr("label.ahead = label.behind")
         found.append(agreeing.where(is_group).selectExpr("node", "label.ahead AS label"))
@@ -77,7 +77,7 @@ def _without_loose_ends(links: DataFrame) -> DataFrame:
     return lookup(entered, links.selectExpr("node AS parent").distinct(), ["parent"], "semi")
 
 
-def _first_in_both_directions(links: DataFrame, link_count: int, seed: int) -> DataFrame:
+def _first_in_both_directions(links: DataFrame, seed: int) -> DataFrame:
     # The graph and its reverse are searched together, as two halves of one larger graph.
     halves = links.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("ahead"))
     both = halves.selectExpr(
@@ -89,7 +89,7 @@ def _first_in_both_directions(links: DataFrame, link_count: int, seed: int) -> D
         "struct(ahead, id) AS node", f"struct(xxhash64({seed}, id) AS draw, id) AS first"
     )
     return (
-        spread_least(own, both, 2 * link_count, "first")
+        spread_least(own, both, "first")
         .groupBy(F.col("node.id").alias("id"))
         .agg(
             F.expr("min(first.id) FILTER (WHERE node.ahead) AS ahead"),

@@ -2,20 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partlife.operators.keyed import lookup, union_all
 from partlife.session import concurrently
-from partlife.storage.scratch import materialize_measuring
+from partlife.storage.scratch import materialize, materialize_measuring
 
-# Links are paired into links of twice the length only if that gives at most this many times as
-# many rows, or a number of rows that is small in any case.
-_MAX_GROWTH = 8
-_ALWAYS_AFFORDABLE = 4_000_000
 
-
-def inherit(facts: DataFrame, links: DataFrame) -> DataFrame:
+def inherit(facts: DataFrame, links: DataFrame, shortcuts_per_node: int = 8) -> DataFrame:
     """Give every node its own facts and those of all nodes that it reaches over `links`.
 
     `facts` has `node`, `hops` and any columns that make up the fact. The result has one row per
@@ -25,76 +20,62 @@ def inherit(facts: DataFrame, links: DataFrame) -> DataFrame:
     Both inputs are read several times, so they should be stored. Leaves, which are most nodes,
     are left out of the iteration and attached with one join at the end.
     """
-    inner, size = materialize_measuring(
-        lookup(links, _parents(links), ["node"], "semi").distinct(), F.count("*")
-    )
+    links = links.withColumn("hops", F.lit(1))
+    inner = materialize(lookup(links, _parents(links), ["node"], "semi").distinct())
     seeds = lookup(facts, _parents(inner), ["node"], "semi")
-    on_parents = facts.unionByName(spread_least(seeds, inner, size, "hops"))
-    everything = facts.unionByName(_pass_down(on_parents, links, 1))
-    return everything.groupBy(*_identity(facts, "hops")).agg(F.min("hops").alias("hops"))
+    on_parents = facts.unionByName(spread_least(seeds, inner, "hops", shortcuts_per_node))
+    everything = facts.unionByName(_pass_down(on_parents, links))
+    return everything.groupBy(*facts.drop("hops").columns).agg(F.min("hops").alias("hops"))
 
 
-def spread_least(facts: DataFrame, links: DataFrame, link_count: int, least: str) -> DataFrame:
+def spread_least(
+    facts: DataFrame, links: DataFrame, least: str, shortcuts_per_node: int = 8
+) -> DataFrame:
     """Pass facts down until nothing changes, keeping the least value of one column per fact.
 
-    After each pass the links are joined with themselves into links of twice the stride, so depth
-    n takes log n passes. Around a node with many parents and many children that would multiply
-    the links; the stride then stays as it is, which is slower but just as exact.
+    Every pass uses all the links, which alone makes the result exact. It also uses shortcuts that
+    span twice as many links as in the pass before, so depth n usually takes log n passes. A node
+    keeps only a few shortcuts, since in a dense graph they would multiply.
     """
-    stride, may_double = 1, True
-    while link_count:
-        actions = [partial(_improve, facts, links, stride, least)]
-        if may_double:
-            actions.append(partial(_doubled, links, link_count))
-        (facts, improved), *doubled = concurrently(facts.sparkSession, *actions)
+    routes, shortcuts = links, _few_per_node(links, shortcuts_per_node)
+    while True:
+        (facts, improved), shortcuts = concurrently(
+            facts.sparkSession,
+            partial(_improve, facts, routes, least),
+            partial(_few_per_node, _pass_down(shortcuts, shortcuts), shortcuts_per_node),
+        )
         if not improved:
-            break
-        may_double = any(doubled)
-        if may_double:
-            (links, link_count), stride = doubled[0], 2 * stride
-    return facts
+            return facts
+        routes = links.unionByName(shortcuts)
 
 
 def _parents(links: DataFrame) -> DataFrame:
     return links.selectExpr("parent AS node").distinct()
 
 
-def _identity(facts: DataFrame, least: str) -> list[str]:
-    return [name for name in facts.columns if name != least]
-
-
-def _pass_down(facts: DataFrame, links: DataFrame, stride: int) -> DataFrame:
-    """The facts that nodes receive from their parents over links that span `stride` hops."""
-    renamed = {"node": "_child", "parent": "_via", "start_at": "_start", "end_at": "_end"}
-    passed = links.withColumnsRenamed(renamed).join(facts, F.expr("_via = node"))
-    values = {"node": "_child", "hops": f"hops + {stride}"}
+def _pass_down(facts: DataFrame, links: DataFrame) -> DataFrame:
+    """The facts that nodes receive from their parents. Links can be passed down like facts."""
+    over = links.toDF(*(f"link_{name}" for name in links.columns))
+    passed = over.join(facts, F.expr("link_parent = node"))
+    values = {"node": "link_node", "hops": "hops + link_hops"}
     if "start_at" in links.columns:
-        values |= {"start_at": "greatest(start_at, _start)", "end_at": "least(end_at, _end)"}
-        passed = passed.where(f"({values['start_at']} < {values['end_at']}) IS NOT FALSE")
+        start, end = "greatest(start_at, link_start_at)", "least(end_at, link_end_at)"
+        passed = passed.where(f"({start} < {end}) IS NOT FALSE")
+        values |= {"start_at": start, "end_at": end}
     return passed.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in facts.columns))
 
 
-def _improve(facts: DataFrame, links: DataFrame, stride: int, least: str) -> tuple[DataFrame, int]:
+def _improve(facts: DataFrame, links: DataFrame, least: str) -> tuple[DataFrame, int]:
     """One pass: the facts after it, and how many of them are new or better."""
-    offers = union_all(
-        [facts.withColumn("_before", F.col(least)), _pass_down(facts, links, stride)]
-    )
-    best = offers.groupBy(*_identity(facts, least)).agg(
+    offers = union_all([facts.withColumn("_before", F.col(least)), _pass_down(facts, links)])
+    best = offers.groupBy(*facts.drop(least).columns).agg(
         F.min(least).alias(least), F.min("_before").alias("_before")
     )
     stored, improved = materialize_measuring(best, F.expr(f"count_if(NOT {least} <=> _before)"))
     return stored.drop("_before"), improved
 
 
-def _doubled(links: DataFrame, link_count: int) -> tuple[DataFrame, int] | None:
-    """Links that each stand for two in a row, and their number; None if there are too many."""
-    budget = max(_MAX_GROWTH * link_count, _ALWAYS_AFFORDABLE)
-    if link_count**2 > budget and _two_step_paths(links) > budget:
-        return None
-    return materialize_measuring(_pass_down(links, links, 0).distinct(), F.count("*"))
-
-
-def _two_step_paths(links: DataFrame) -> float:
-    ends = links.select(F.posexplode(F.array("node", "parent")).alias("side", "middle"))
-    paths = F.expr("double(count_if(side = 0)) * count_if(side = 1) AS paths")
-    return ends.groupBy("middle").agg(paths).agg(F.sum("paths")).first()[0]
+def _few_per_node(links: DataFrame, limit: int) -> DataFrame:
+    rank = F.dense_rank().over(Window.partitionBy("node").orderBy(*links.columns))
+    kept = links.withColumn("_rank", rank).where(F.col("_rank") <= limit)
+    return materialize(kept.drop("_rank").distinct())

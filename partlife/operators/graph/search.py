@@ -133,10 +133,12 @@ def _search_in_tasks(choices: DataFrame) -> DataFrame:
                     path.append((parent, iter(options[parent])))
                 elif parent is not None:
                     found = settled.get(parent, elsewhere)
-            # The path shares the start's answer up to the node where it enters a cycle.
+            # The path shares the start's answer up to its first fork inside a cycle.
+            in_cycle = False
             for node, _ in path:
                 answers[node] = found
-                if node in met_again:
+                in_cycle = in_cycle or node in met_again
+                if in_cycle and degrees[node] > 1:
                     return
             settled.update(dict.fromkeys(seen))
             settled.update((node, found) for node, _ in path)
@@ -184,27 +186,50 @@ def search_by_joins(choices: DataFrame, starts: DataFrame) -> DataFrame:
     chains = follow_chains(heads.where("root IS NULL").select("node", "parent"))
     direct = heads.where("root IS NOT NULL").select("node", "root")
     followed = lookup(chains, direct.withColumnRenamed("node", "top"), ["top"])
-    answers = materialize(direct.unionByName(followed.select("node", "root")))
-
+    answers, undecided = materialize_measuring(
+        direct.unionByName(followed.select("node", "root")), F.count_if(F.isnull("root"))
+    )
     wanted = lookup(answers, starts.distinct(), ["node"], "semi")
-    cyclic = _still_open(useful, answers.withColumn("degree", F.lit(1)))
-    walked = _walk(cyclic, wanted.where("root IS NULL"))
+    if not undecided:
+        return wanted
+
+    degrees = useful.groupBy("node").agg(F.count("*").alias("degree"))
+    cyclic = materialize(_still_open(useful, answers.join(degrees, "node")))
+    walked = _walk_between_forks(cyclic, wanted.where("root IS NULL").select("node"))
     return wanted.where("root IS NOT NULL").unionByName(walked)
 
 
+def _walk_between_forks(choices: DataFrame, starts: DataFrame) -> DataFrame:
+    """Skip the nodes with a single choice, which share their parent's answer even on a cycle."""
+    shortcuts = materialize(follow_chains(choices.where("degree = 1").select("node", "parent")))
+
+    def with_fork_ahead_of(rows: DataFrame, column: str) -> DataFrame:
+        ahead = lookup(rows, shortcuts.selectExpr(f"node AS {column}", "top"), [column])
+        return ahead.withColumn("fork", F.coalesce("top", column))
+
+    forks = with_fork_ahead_of(choices.where("degree > 1"), "parent")
+    starts = with_fork_ahead_of(starts, "node")
+    walked = _walk(
+        forks.selectExpr("node", "place", "fork AS parent", "root"),
+        starts.selectExpr("fork AS node").distinct(),
+    )
+    return lookup(starts, walked.withColumnRenamed("node", "fork"), ["fork"]).select("node", "root")
+
+
 def _walk(choices: DataFrame, starts: DataFrame) -> DataFrame:
     """Search from all starts at once, one choice per join. Every start must reach some root.
 
     A search is one row: the nodes it has `seen`, and `todo`, a stack of the choices to try next.
     Choices are numbered from the last, so the number also tells how many remain.
     """
+    choices = first_per_key(choices.where("NOT node <=> parent"), ["node", "parent"], "place")
     numbered = scan_in_order(choices, ["node"], [F.desc("place")], {"remaining": position()})
     steps = materialize(numbered.selectExpr("struct(node, remaining) AS at", "parent", "root"))
     entries = steps.groupBy(F.col("at.node").alias("parent")).agg(F.max("at").alias("entry"))
     steps = materialize(lookup(steps, entries, ["parent"]).withColumnRenamed("root", "exit"))
 
     searches = lookup(starts, entries.withColumnRenamed("parent", "node"), ["node"]).selectExpr(
-        "node", "root", "array(node) AS seen", "array(entry) AS todo"
+        "node", "string(NULL) AS root", "array(node) AS seen", "array(entry) AS todo"
     )
     while True:
         searches, running = materialize_measuring(searches, F.count_if(F.isnull("root")))

@@ -39,8 +39,8 @@ def is_open() -> Column:
     return null_if_unset("removed_at").isNull()
 
 
-def with_targets(installations: DataFrame) -> DataFrame:
-    """Add `on_bike` and `on_carrier`, of which at most one is set. Drops nameless components."""
+def _with_targets(installations: DataFrame) -> DataFrame:
+    """The installations that name a component, with at most one of `on_bike` and `on_carrier`."""
     target_type = F.col("target_type")
     return installations.where("component_id IS NOT NULL").withColumns(
         {
@@ -52,7 +52,7 @@ def with_targets(installations: DataFrame) -> DataFrame:
 
 def mounts(installations: DataFrame) -> DataFrame:
     """The installations that put a component on something: `on_bike` or `on_carrier`."""
-    return with_targets(installations).where("coalesce(on_bike, on_carrier) IS NOT NULL")
+    return _with_targets(installations).where("coalesce(on_bike, on_carrier) IS NOT NULL")
 
 
 def periods(details: DataFrame, *fields: str) -> DataFrame:
@@ -75,18 +75,6 @@ def first_install_times(details: DataFrame) -> DataFrame:
     )
 
 
-def mount_choices(installations: DataFrame) -> DataFrame:
-    """Installations as the input of `first_roots`. Mounts rarely lead out of an account."""
-    return with_targets(installations).withColumnsRenamed(
-        {
-            "component_id": "node",
-            "on_carrier": "parent",
-            "on_bike": "root",
-            "account": "neighbourhood",
-        }
-    )
-
-
 def placements(installations: DataFrame) -> DataFrame:
     """Each component's `bike_id` and `parent_component_id`, from stored unique installations.
 
@@ -94,9 +82,18 @@ def placements(installations: DataFrame) -> DataFrame:
     through any number of carriers. Dates play no part, so retired components keep a bike. The
     parent is the target of the first installation on a component, even one that leads nowhere.
     """
+    # Mounts rarely lead out of an account, which makes accounts good neighbourhoods.
+    choices = _with_targets(installations).withColumnsRenamed(
+        {
+            "component_id": "node",
+            "on_carrier": "parent",
+            "on_bike": "root",
+            "account": "neighbourhood",
+        }
+    )
     on_component = F.when(F.col("target_type") == COMPONENT_TARGET, F.col("place"))
     first_parent = F.min_by("target_id", on_component).alias("parent_component_id")
-    return first_roots(mount_choices(installations), first_parent).selectExpr(
+    return first_roots(choices, first_parent).selectExpr(
         "node AS component_id", "root AS bike_id", "parent_component_id"
     )
 

@@ -10,14 +10,12 @@ from partlife.functions.times import MICROS_PER_DAY, instant, micros_between, mi
 from partlife.operators.graph.chains import follow_chains
 from partlife.operators.graph.groups import connected_groups, cyclic_groups
 from partlife.operators.graph.inheritance import inherit
-from partlife.operators.graph.search import first_roots
 from partlife.operators.intervals import contains, merge_periods
 from partlife.operators.keyed import first_per_key, lookup
 from partlife.plans.histories import (
     TARGET_FIELDS,
     TIME_FIELDS,
     is_open,
-    mount_choices,
     mounts,
     periods,
     unique_installations,
@@ -43,23 +41,24 @@ def _carrier_links(mounted: DataFrame, *columns: str) -> DataFrame:
 
 def mounted_on_each_other(details: DataFrame) -> DataFrame:
     """Each component that can reach itself over mounts of any date, with its group of such."""
-    choices = materialize(mount_choices(_all_mounts(details)).drop("id", *TARGET_FIELDS))
-    links = choices.where("parent IS NOT NULL").select("node", "parent")
+    mounted = materialize(_all_mounts(details).select("component_id", "on_carrier").distinct())
+    links = _carrier_links(mounted)
+    direct = mounted.where("on_carrier IS NULL").selectExpr("component_id AS node", "1 AS hops")
     in_groups, on_bikes = concurrently(
-        details.sparkSession, lambda: cyclic_groups(links), lambda: first_roots(choices)
+        details.sparkSession, lambda: cyclic_groups(links), lambda: inherit(direct, links)
     )
-    self_loops = links.where("node = parent").selectExpr("node", "true AS self_loop").distinct()
+    self_loops = links.where("node = parent").selectExpr("node", "true AS self_loop")
     members = in_groups.join(self_loops, "node", "full")
     members = members.withColumn("label", F.coalesce("label", "node"))
     groups = members.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return lookup(members.join(on_bikes, "node"), groups, ["label"]).selectExpr(
+    return lookup(members.join(on_bikes, "node", "left"), groups, ["label"]).selectExpr(
         "node AS component_id",
         "group_id",
         "group_size",
         "self_loop IS NOT NULL AS self_loop",
-        "root IS NOT NULL AS reaches_bike",
+        "hops IS NOT NULL AS reaches_bike",
     )
 
 

@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +10,8 @@ from partlife.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[str, str] = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -20,14 +21,12 @@ def _shared_folder(spark: SparkSession) -> str:
     return shared or tempfile.gettempdir()
 
 
-@cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    return str(Location(spark, shared).make_temporary_folder("partlife"))
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the checkpoint folder. It lasts until the application ends."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = str(Location(spark, shared).make_temporary_folder("partlife"))
+    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

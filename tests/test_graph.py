@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from partlife.operators.graph import inheritance
 from partlife.operators.graph.chains import follow_chains
 from partlife.operators.graph.groups import connected_groups, cyclic_groups
+from partlife.operators.graph.inheritance import inherit
 from partlife.operators.graph.search import first_roots, search_by_joins
 from partlife.storage.scratch import materialize
 from tests.comparing import rows_of
@@ -106,7 +106,12 @@ def test_search_by_joins_alone(spark):
 
 def test_search_has_no_depth_limit(spark):
     graph = ladder("dead", 1200) | ladder("live", 1200) | {"live1200": ["dead0", "B1"]}
-    expected = sorted((f"live{n}", "B1") for n in range(1201))
+    # On the ring, a search goes all the way about before it takes the last exit that it passed.
+    graph |= ring("r", 30_000) | {"r0": ["r1", "B2"], "r9000": ["r9001", "B3"]}
+    expected = sorted(
+        [(f"live{n}", "B1") for n in range(1201)]
+        + [(f"r{n}", "B2" if 0 < n <= 9000 else "B3") for n in range(30_000)]
+    )
     choices = as_choices(spark, graph, "1")
     assert found_roots(first_roots(choices)) == expected
     assert rows_of(search_by_joins(choices, choices.select("node"))) == expected
@@ -121,14 +126,11 @@ def test_chains_end_at_their_top_or_never(spark):
     assert found == sorted((node, *end) for node, end in expected.items())
 
 
-@pytest.mark.parametrize("may_double", [True, False])
-def test_inherited_facts_have_the_fewest_hops(spark, monkeypatch, may_double):
-    graph = random_graphs(200) | (ladder("l", 60) if may_double else {})
-    if not may_double:
-        monkeypatch.setattr(inheritance, "_ALWAYS_AFFORDABLE", 0)
-        monkeypatch.setattr(inheritance, "_MAX_GROWTH", 0)
+@pytest.mark.parametrize("shortcuts_per_node", [1, 8])
+def test_inherited_facts_have_the_fewest_hops(spark, shortcuts_per_node):
+    graph = random_graphs(200) | ladder("l", 60)
     own = spark.createDataFrame([(n, n, 0) for n in graph], "node string, origin string, hops int")
-    found = inheritance.inherit(materialize(own), as_links(spark, graph))
+    found = inherit(materialize(own), as_links(spark, graph), shortcuts_per_node)
     assert rows_of(found) == sorted(
         (node, origin, hops)
         for node in graph
