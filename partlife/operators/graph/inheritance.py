@@ -9,18 +9,23 @@ from partlife.operators.keyed import lookup, union_all
 from partlife.session import concurrently
 from partlife.storage.scratch import materialize, materialize_measuring
 
+# On a cycle, shortcuts could double for ever. This many doublings keep their hops within an int.
+_MAX_DOUBLINGS = 24
+
 
 def inherit(facts: DataFrame, links: DataFrame, shortcuts_per_node: int = 8) -> DataFrame:
     """Give every node its own facts and those of all nodes that it reaches over `links`.
 
     `facts` has `node`, `hops` and any columns that make up the fact. The result has one row per
-    node and fact with the fewest hops, each link adding one. If links have a period (`start_at`,
-    `end_at`), facts have one too, and a fact passes over a link for the time that they share.
+    node and fact with the fewest hops. A link adds one hop, or its own `hops` if it has any. If
+    links have a period (`start_at`, `end_at`), facts have one too, and a fact passes over a link
+    for the time that they share.
 
     Both inputs are read several times, so they should be stored. Leaves, which are most nodes,
     are left out of the iteration and attached with one join at the end.
     """
-    links = links.withColumn("hops", F.lit(1))
+    if "hops" not in links.columns:
+        links = links.withColumn("hops", F.lit(1))
     inner = materialize(lookup(links, _parents(links), ["node"], "semi").distinct())
     seeds = lookup(facts, _parents(inner), ["node"], "semi")
     on_parents = facts.unionByName(spread_least(seeds, inner, "hops", shortcuts_per_node))
@@ -28,25 +33,34 @@ def inherit(facts: DataFrame, links: DataFrame, shortcuts_per_node: int = 8) ->
     return everything.groupBy(*facts.drop("hops").columns).agg(F.min("hops").alias("hops"))
 
 
+def reaching(goals: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `node` that is one of the `goals` or can reach one over stored `links`."""
+    free_links = links.selectExpr("node", "parent", "0 AS hops")
+    return inherit(goals.selectExpr("node", "0 AS hops").distinct(), free_links).select("node")
+
+
 def spread_least(
     facts: DataFrame, links: DataFrame, least: str, shortcuts_per_node: int = 8
 ) -> DataFrame:
     """Pass facts down until nothing changes, keeping the least value of one column per fact.
 
-    Every pass uses all the links, which alone makes the result exact. It also uses shortcuts that
-    span twice as many links as in the pass before, so depth n usually takes log n passes. A node
-    keeps only a few shortcuts, since in a dense graph they would multiply.
+    Every pass uses all the links, which alone makes the result exact. Each pass also adds shortcuts
+    that span twice as many links as the last ones, so depth n usually takes log n passes. A node
+    keeps only a few shortcuts of each length, since in a dense graph they would multiply.
     """
-    routes, shortcuts = links, _few_per_node(links, shortcuts_per_node)
-    while True:
+    shortcuts = _few_per_node(links, shortcuts_per_node)
+    for _ in range(_MAX_DOUBLINGS):
         (facts, improved), shortcuts = concurrently(
             facts.sparkSession,
-            partial(_improve, facts, routes, least),
+            partial(_improve, facts, links, least),
             partial(_few_per_node, _pass_down(shortcuts, shortcuts), shortcuts_per_node),
         )
         if not improved:
-            return facts
-        routes = links.unionByName(shortcuts)
+            break
+        links = links.unionByName(shortcuts)
+    while improved:
+        facts, improved = _improve(facts, links, least)
+    return facts
 
 
 def _parents(links: DataFrame) -> DataFrame:

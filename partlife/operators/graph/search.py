@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from partlife.operators.graph.chains import follow_chains
-from partlife.operators.graph.inheritance import inherit
+from partlife.operators.graph.inheritance import reaching
 from partlife.operators.keyed import first_per_key, lookup
 from partlife.operators.ordered import position, scan_in_order
 from partlife.storage.scratch import materialize, materialize_measuring
@@ -176,10 +176,8 @@ def search_by_joins(choices: DataFrame, starts: DataFrame) -> DataFrame:
     choices = materialize(choices.select("node", "place", "parent", "root"))
     exits = choices.where("root IS NOT NULL")
     links = choices.where("parent IS NOT NULL")
-    live = inherit(
-        exits.selectExpr("node", "0L AS hops").distinct(), links.select("node", "parent")
-    )
-    live_links = lookup(links, live.selectExpr("node AS parent"), ["parent"], "semi")
+    live = reaching(exits, links).selectExpr("node AS parent")
+    live_links = lookup(links, live, ["parent"], "semi")
     useful = materialize(first_per_key(exits.unionByName(live_links), ["node", "parent"], "place"))
 
     heads = materialize(first_per_key(useful, ["node"], "place"))

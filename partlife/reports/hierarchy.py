@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from partlife.functions.times import MICROS_PER_DAY, instant, micros_between, midnight, utc_date
 from partlife.operators.graph.chains import follow_chains
 from partlife.operators.graph.groups import connected_groups, cyclic_groups
-from partlife.operators.graph.inheritance import inherit
+from partlife.operators.graph.inheritance import inherit, reaching
 from partlife.operators.intervals import contains, merge_periods
 from partlife.operators.keyed import first_per_key, lookup
 from partlife.plans.histories import (
@@ -43,9 +43,9 @@ def mounted_on_each_other(details: DataFrame) -> DataFrame:
     """Each component that can reach itself over mounts of any date, with its group of such."""
     mounted = materialize(_all_mounts(details).select("component_id", "on_carrier").distinct())
     links = _carrier_links(mounted)
-    direct = mounted.where("on_carrier IS NULL").selectExpr("component_id AS node", "1 AS hops")
+    direct = mounted.where("on_carrier IS NULL").selectExpr("component_id AS node")
     in_groups, on_bikes = concurrently(
-        details.sparkSession, lambda: cyclic_groups(links), lambda: inherit(direct, links)
+        details.sparkSession, lambda: cyclic_groups(links), lambda: reaching(direct, links)
     )
     self_loops = links.where("node = parent").selectExpr("node", "true AS self_loop")
     members = in_groups.join(self_loops, "node", "full")
@@ -53,12 +53,13 @@ def mounted_on_each_other(details: DataFrame) -> DataFrame:
     groups = members.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return lookup(members.join(on_bikes, "node", "left"), groups, ["label"]).selectExpr(
+    members = members.join(on_bikes.withColumn("reaches_bike", F.lit(True)), "node", "left")
+    return lookup(members, groups, ["label"]).selectExpr(
         "node AS component_id",
         "group_id",
         "group_size",
         "self_loop IS NOT NULL AS self_loop",
-        "hops IS NOT NULL AS reaches_bike",
+        "reaches_bike IS NOT NULL AS reaches_bike",
     )
 
 

@@ -42,12 +42,12 @@ def assess_wear(stock: DataFrame) -> DataFrame:
         .where(F.col("retirements") >= MIN_OWN_RETIREMENTS)
     )
     in_use = stock.where(is_installed()).dropna(subset=["type", "km"])
-    # Judging six decimals keeps float error from deciding a case that lies on a threshold.
-    judged = F.round("wear", 6)
+    # Going by six decimals keeps float error from deciding a case that lies on a threshold.
+    wear = F.round("wear", 6)
     state = (
-        F.when(judged >= 1, "overdue")
-        .when(judged >= DUE_SOON_WEAR, "soon")
-        .when(judged.isNull(), "unknown")
+        F.when(wear >= 1, "overdue")
+        .when(wear >= DUE_SOON_WEAR, "soon")
+        .when(wear.isNull(), "unknown")
         .otherwise("ok")
     )
     return (

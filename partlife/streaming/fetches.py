@@ -56,13 +56,13 @@ def fetch_health(responses: DataFrame, max_lateness: str | None = None) -> DataF
         .otherwise("bad_bodies")
     )
     is_late = micros_between("fetched_at", "logged_at") > in_micros(LATE_AFTER)
-    judged = responses.select(
+    classified = responses.select(
         "response_id", "fetched_at", "endpoint", outcome.alias("outcome"), is_late.alias("is_late")
     )
     if max_lateness:
-        judged = judged.withWatermark("fetched_at", max_lateness)
+        classified = classified.withWatermark("fetched_at", max_lateness)
     return (
-        judged.dropDuplicates(["response_id", "fetched_at"])
+        classified.dropDuplicates(["response_id", "fetched_at"])
         .groupBy(F.window("fetched_at", "1 hour", "15 minutes"), "endpoint")
         .agg(
             F.count("*").alias("requests"),
