@@ -9,27 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.functions.usage import distance_in
-from partlife.jobs.relations import normalize_components
 from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
-from partlife.plans.normalize import SOURCE, base_tables
+from partlife.plans.normalize import SOURCE, base_tables, components_of
 from partlife.service import BIKES, COMPONENT_FEEDS
 from partlife.session import concurrently
 from partlife.sources.backups import of_feeds
 from partlife.sources.folders import DETAIL_FOLDER, read_packed_details
 from partlife.sources.tables import read_snapshot, read_table
-from partlife.storage.catalog import replace_bucketed_table
+from partlife.storage.catalog import aggregate_bucketed, replace_bucketed_table
 from partlife.storage.releases import Release
 from partlife.storage.scratch import materialize
 from partlife.storage.text_files import FORMATS, read_text_files, write_text_files
 
-# The tables that hold a component's rows, and the column in each that names the component.
-COMPONENT_KEYS = {
-    "components": "id",
-    "component_usage": "component_id",
-    "installations": "component_id",
-}
-
 
 def publish_text_files(
     spark: SparkSession, folders: dict[str, tuple[DataFrame, str]], output: str | None
@@ -72,7 +64,7 @@ def backup_lists_json(spark: SparkSession, data_dir: str, output: str | None = N
 
 def export_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the components table as CSV and as JSON, and return both as read back."""
-    components = materialize(normalize_components(spark, data_dir))
+    components = materialize(components_of(read_snapshot(spark, data_dir)))
     copies = publish_text_files(spark, {name: (components, name) for name in FORMATS}, output)
     return union_all(
         rows.select(F.lit(name).alias("file_format"), "*") for name, rows in copies.items()
@@ -111,23 +103,29 @@ def clustered_component_tables(
     buckets = buckets or spark.sparkContext.defaultParallelism
     tables = base_tables(read_snapshot(spark, data_dir))
     release = Release.draft(spark, output)
+    counts = {
+        "component_usage": [F.count("*").alias("usage_rows")],
+        "installations": [
+            F.count("*").alias("installations"),
+            F.count_if(F.isnull("removed_at")).alias("open_installations"),
+        ],
+    }
 
     def store(name: str, key: str) -> DataFrame:
         rows, catalog_name = widen(tables[name].drop(SOURCE)), f"{name}_by_component"
         replace_bucketed_table(rows, catalog_name, key, buckets, release.path(name))
         return spark.table(catalog_name)
 
-    components, usage, installations = concurrently(
-        spark, *(partial(store, name, key) for name, key in COMPONENT_KEYS.items())
-    )
-    release.publish()
+    def store_and_count(name: str) -> DataFrame:
+        table = store(name, "component_id").withColumn("id", F.col("component_id"))
+        return aggregate_bucketed(table, "id", buckets, *counts[name])
 
-    by_id = F.col("component_id").alias("id")
-    usage_counts = usage.groupBy(by_id).agg(F.count("*").alias("usage_rows"))
-    installation_counts = installations.groupBy(by_id).agg(
-        F.count("*").alias("installations"),
-        F.count_if(F.isnull("removed_at")).alias("open_installations"),
+    components, usage_counts, installation_counts = concurrently(
+        spark,
+        partial(store, "components", "id"),
+        *(partial(store_and_count, name) for name in counts),
     )
+    release.publish()
     return (
         components.select("id", "type", "status", "bike_id")
         .join(usage_counts, "id", "left")

@@ -74,7 +74,7 @@ def sketch_active_counts(details: DataFrame) -> DataFrame:
 def sketch_frequent_names(listed: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The cleaned names whose estimated count is at least `min_share` of the named rows."""
     products = computed_once(listed, "product", product_name("name")).where("product IS NOT NULL")
-    # No more than this many names can reach the share, so each sketch reports all that do.
+    # Twice as many as can reach the share, so each sketch reports all the names that do.
     candidates = int(2 / min_share)
     tracked = max(_TRACKED_NAMES, 6 * candidates)
     return (

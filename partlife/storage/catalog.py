@@ -2,9 +2,16 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A bucket with more than this many times the mean number of rows is hot.
+_HOT_BUCKET = 2
+
+
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets))
+
 
 def replace_bucketed_table(rows: DataFrame, name: str, key: str, buckets: int, path: str) -> None:
     """Point the catalog table `name` at `rows`, written to a new `path` in sorted hash buckets.
@@ -17,8 +24,20 @@ def replace_bucketed_table(rows: DataFrame, name: str, key: str, buckets: int, p
         raise ValueError(f"{name} is not an external table, so replacing it would delete its data")
     staging = f"{name}_{uuid.uuid4().hex}"
     # Rebalancing gives each task few buckets, hence few files, and shares out a hot bucket.
-    balanced = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    balanced = rows.withColumn("_bucket", _bucket_of(key, buckets))
     balanced = balanced.hint("rebalance", "_bucket").drop("_bucket")
     balanced.write.bucketBy(buckets, key).sortBy(key).saveAsTable(staging, "parquet", path=path)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
     spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [staging, name])
+
+
+def aggregate_bucketed(table: DataFrame, key: str, buckets: int, *totals: Column) -> DataFrame:
+    """Aggregate a bucketed table by its key: without a shuffle, unless a bucket is hot.
+
+    Spark reads each bucket in a single task. Grouping by a struct hides the layout from it, so a
+    hot bucket is read and reduced by many tasks at the price of shuffling the partial totals.
+    """
+    sizes = table.groupBy(_bucket_of(key, buckets)).count()
+    if not sizes.agg(F.max("count") * buckets > F.sum("count") * _HOT_BUCKET).first()[0]:
+        return table.groupBy(key).agg(*totals)
+    return table.groupBy(F.struct(key).alias(key)).agg(*totals).withColumn(key, F.col(key)[key])

@@ -5,13 +5,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from partlife.storage.catalog import replace_bucketed_table
+from partlife.storage.catalog import aggregate_bucketed, replace_bucketed_table
 from partlife.storage.keyed_table import DELETED, KeyedTable
 from partlife.storage.releases import Release, publish_table
 from partlife.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from partlife.storage.text_files import FORMATS, read_text_files, write_text_files
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 def test_readers_see_only_published_releases(spark, tmp_path):
@@ -85,6 +86,15 @@ def test_bucketed_tables_are_replaced_pruned_and_joined_in_place(spark, as_on_a_
     assert "Exchange" not in plan("SELECT * FROM bucketed JOIN bucketed b USING (key)")
 
 
+@pytest.mark.parametrize("copies, is_read_by_bucket", [(1, True), (300, False)])
+def test_a_hot_bucket_is_not_left_to_one_task(spark, tmp_path, copies, is_read_by_bucket):
+    rows = spark.range(900).select(F.greatest("id", F.lit(copies - 1)).alias("key"))
+    replace_bucketed_table(rows, "counted", "key", 8, str(tmp_path / "table"))
+    counts = aggregate_bucketed(spark.table("counted"), "key", 8, F.count("*"))
+    assert ("Bucketed: true" in plan_of(counts)) == is_read_by_bucket
+    assert rows_of(counts) == [(copies - 1, copies), *((key, 1) for key in range(copies, 900))]
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(3).write.saveAsTable("managed")
     with pytest.raises(ValueError):
