@@ -71,7 +71,7 @@ def component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the `component_summary` view and return it."""
     view = summary_view(summarize_snapshot(read_snapshot(spark, data_dir)))
     view.createOrReplaceTempView(SUMMARY)
-    return spark.table(SUMMARY)
+    return view
 
 
 def component_lifetime_analysis(
@@ -79,4 +79,6 @@ def component_lifetime_analysis(
 ) -> DataFrame:
     """Replace the stored lifetime table, one row per bike name and type, and return it."""
     lifetimes = lifetime_analysis(summarize_snapshot(read_snapshot(spark, data_dir)))
-    return in_lifetime_order(publish_table(lifetimes, LIFETIMES, output))
+    stored = in_lifetime_order(publish_table(lifetimes, LIFETIMES, output))
+    stored.createOrReplaceTempView(LIFETIMES)
+    return stored

@@ -83,3 +83,12 @@ def test_a_lateness_limit_ignores_older_rows(spark, tmp_path):
         add_file(data_dir, "detail_responses", [row])
         windows = fetches.stream_fetch_health(spark, data_dir, output, max_lateness="2 days")
     assert rows_of(windows, "requests") == [(1,)] * 4
+
+
+def test_an_unconfigured_local_session_gets_a_state_store_per_core(spark, sample_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    runs.stream_run_gate(session, sample_dir, str(tmp_path))
+    stores = list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "200"
