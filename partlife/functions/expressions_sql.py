@@ -10,54 +10,66 @@ UNSET = f"'{UNSET_TIME}'"
 
 
 def instant(text: str) -> str:
+    """The moment that a time text names, or null."""
     form = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
     return f"""CASE WHEN {text} <> {UNSET} AND regexp_full_match({text}, '{form}')
         THEN {utc(f"TRY_CAST({text} AS TIMESTAMPTZ)")} END"""
 
 
 def utc(moment: str) -> str:
+    """A zoned timestamp as a plain one in UTC."""
     return f"make_timestamp(epoch_us({moment}))"
 
 
 def days(earlier: str, later: str) -> str:
+    """Elapsed time in fractional days."""
     return f"((epoch_us({later}) - epoch_us({earlier})) / 86400e6)"
 
 
 def parsed(text: str) -> str:
+    """Text as JSON, or null if it is malformed."""
     return f"(CASE WHEN json_valid({text}) THEN {text} END)::JSON"
 
 
 def non_empty(text: str) -> str:
+    """Whether a text is a JSON object with at least one key."""
     return f"coalesce(len(json_keys({parsed(text)})) > 0, false)"
 
 
 def type_at(document: str, path: str) -> str:
+    """DuckDB's name for the JSON type at a dotted path; null if the key is absent."""
     return f"json_type({parsed(document)}, '$.{path}')"
 
 
 def json_at(document: str, path: str) -> str:
+    """The JSON value at a dotted path."""
     return f"json_extract({parsed(document)}, '$.{path}')"
 
 
 def string_at(document: str, path: str) -> str:
+    """The string at a dotted path; null for any other value."""
     value = f"json_extract_string({parsed(document)}, '$.{path}')"
     return f"(CASE WHEN {type_at(document, path)} = 'VARCHAR' THEN {value} END)"
 
 
 def string_or(document: str, path: str, if_absent: str) -> str:
+    """Like `string_at`, with a default where the key is absent."""
     return f"if({type_at(document, path)} IS NULL, {if_absent}, {string_at(document, path)})"
 
 
 def strings(document: str, *keys: str) -> str:
+    """A select list of the strings under some keys."""
     return ", ".join(f'{string_at(document, key)} AS "{key}"' for key in keys)
 
 
 def number_at(document: str, path: str) -> str:
+    """The number at a dotted path; null for any other value."""
     is_number = f"{type_at(document, path)} IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
     return f"(CASE WHEN {is_number} THEN TRY_CAST({json_at(document, path)} AS DOUBLE) END)"
 
 
 def measures(payload: str) -> str:
+    """A select list of the four measures of a usage payload."""
     rides = number_at(payload, "rides")
     others = ("distance", "moving_time", "elevation_gain")
     return ", ".join(
@@ -69,21 +81,26 @@ def measures(payload: str) -> str:
 
 
 def elements(document: str) -> str:
+    """A JSON array as a list."""
     return f"json_extract({parsed(document)}, '$[*]')"
 
 
 def exploded(array: str, position: str, element: str) -> str:
+    """A select list that gives a row per element, with its position from 0."""
     return f"(generate_subscripts({array}, 1) - 1)::INT AS {position}, unnest({array}) AS {element}"
 
 
 def plain_label(text: str) -> str:
+    """Text with A to Z lowered and outer spaces removed; null if nothing is left."""
     letters = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
     return f"nullif(translate(trim({text}, ' '), {letters}), '')"
 
 
 def product(name: str) -> str:
+    """A plain label in which runs of spaces are one space."""
     return plain_label(f"regexp_replace({name}, ' +', ' ', 'g')")
 
 
 def count_where(condition: str) -> str:
+    """Aggregate: the rows that meet a condition."""
     return f"count(*) FILTER ({condition})"

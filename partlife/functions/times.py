@@ -42,6 +42,7 @@ def utc_month(moment: ColumnOrName) -> Column:
 
 
 def in_micros(duration: timedelta) -> int:
+    """A duration in the unit of `micros_between`."""
     return duration // timedelta(microseconds=1)
 
 

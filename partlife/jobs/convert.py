@@ -83,6 +83,7 @@ def _write_base_tables(snapshot: Snapshot, draft: Release) -> None:
 
 
 def stored_base_tables(release: Release) -> dict[str, DataFrame]:
+    """The six base tables of a release as stored, in the form that `summarize` takes."""
     return {name: release.read(name) for name in BASE_TABLES}
 
 

@@ -17,10 +17,12 @@ log = logging.getLogger(__name__)
 
 
 def details_root(warehouse: str) -> str:
+    """Where a warehouse keeps its detail store."""
     return f"{warehouse}/details"
 
 
 def relations_root(warehouse: str) -> str:
+    """Where a warehouse publishes its relations."""
     return f"{warehouse}/relations"
 
 

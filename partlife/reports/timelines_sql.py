@@ -20,9 +20,9 @@ WITH {HISTORY_SQL}, cut AS (
     GROUP BY component_id, on_at
 )
 SELECT component_id, count(*) AS spells, min(on_at) AS first_on, max(off_at) AS last_off,
-       sum({days("on_at", "off_at")}) AS service_days,
+       sum(epoch_us(off_at) - epoch_us(on_at)) / 86400e6 AS service_days,
        max({days("on_at", "off_at")}) AS longest_days,
-       coalesce(sum({days("off_at", "next_at")}), 0) AS idle_days
+       coalesce(sum(epoch_us(next_at) - epoch_us(off_at)), 0) / 86400e6 AS idle_days
 FROM spells GROUP BY component_id
 """
 
