@@ -44,10 +44,12 @@ def spread_least(
 ) -> DataFrame:
     """Pass facts down until nothing changes, keeping the least value of one column per fact.
 
-    Every pass uses all the links, which alone makes the result exact. Each pass also adds shortcuts
-    that span twice as many links as the last ones, so depth n usually takes log n passes. A node
-    keeps only a few shortcuts of each length, since in a dense graph they would multiply.
+    A fact that is new or better is passed over all the links, which alone makes the result exact.
+    Each pass also adds shortcuts that span twice as many links as the last ones, so depth n usually
+    takes log n passes. A node keeps only a few shortcuts of each length, since in a dense graph
+    they would multiply.
     """
+    facts = facts.withColumn("_is_new", F.lit(True))
     shortcuts = _few_per_node(links, shortcuts_per_node)
     for _ in range(_MAX_DOUBLINGS):
         (facts, improved), shortcuts = concurrently(
@@ -60,7 +62,7 @@ def spread_least(
         links = links.unionByName(shortcuts)
     while improved:
         facts, improved = _improve(facts, links, least)
-    return facts
+    return facts.drop("_is_new")
 
 
 def _parents(links: DataFrame) -> DataFrame:
@@ -81,15 +83,17 @@ def _pass_down(facts: DataFrame, links: DataFrame) -> DataFrame:
 
 def _improve(facts: DataFrame, links: DataFrame, least: str) -> tuple[DataFrame, int]:
     """One pass: the facts after it, and how many of them are new or better."""
-    offers = union_all([facts.withColumn("_before", F.col(least)), _pass_down(facts, links)])
-    best = offers.groupBy(*facts.drop(least).columns).agg(
-        F.min(least).alias(least), F.min("_before").alias("_before")
+    known = facts.withColumn("_before", F.col(least))
+    best = (
+        union_all([known, _pass_down(facts.where("_is_new"), links)])
+        .groupBy(*facts.drop(least, "_is_new").columns)
+        .agg(F.min(least).alias(least), F.expr(f"NOT min({least}) <=> min(_before) AS _is_new"))
     )
-    stored, improved = materialize_measuring(best, F.expr(f"count_if(NOT {least} <=> _before)"))
-    return stored.drop("_before"), improved
+    return materialize_measuring(best, F.count_if("_is_new"))
 
 
 def _few_per_node(links: DataFrame, limit: int) -> DataFrame:
-    rank = F.dense_rank().over(Window.partitionBy("node").orderBy(*links.columns))
-    kept = links.withColumn("_rank", rank).where(F.col("_rank") <= limit)
-    return materialize(kept.drop("_rank").distinct())
+    """Prefer the shortcuts that the fewest routes gave, since those tend to reach furthest."""
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("count", *links.columns))
+    ranked = links.groupBy(*links.columns).count().withColumn("rank", rank)
+    return materialize(ranked.where(F.col("rank") <= limit).select(*links.columns))
