@@ -7,14 +7,19 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A JSON object that repeats a key keeps the last value instead of counting as malformed.
+LAST_JSON_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
+# Shuffle files go when their query ends, not when the JVM next happens to collect its garbage.
+PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 DEFAULT_SETTINGS = {
+    LAST_JSON_KEY_WINS: "true",
+    PROMPT_SHUFFLE_CLEANUP: "true",
     "spark.ui.enabled": "false",
     # The library's own results do not depend on the zone; this is for users' SQL.
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that repeats a key keeps the last value instead of counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams accept rows however late, so their state grows and belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -44,14 +44,17 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create the file. Fails if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def rename(self, target: Self) -> None:
         """Give the file a name that is not yet taken."""
         self._files.mkdirs(target._path.getParent())

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from partlife.session import PROMPT_SHUFFLE_CLEANUP
 from partlife.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -34,7 +35,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Parquet serves better than `checkpoint()` here. Later steps read only the columns that they
     need, and plan with the true size instead of an estimate that every join has multiplied.
+    Nothing needs the shuffle files behind stored rows, so the session is told to free them.
     """
+    rows.sparkSession.conf.set(PROMPT_SHUFFLE_CLEANUP, "true")
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
