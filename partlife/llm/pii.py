@@ -35,11 +35,10 @@ _PLAUSIBLE = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9]){11,18}"),
     "phone": re.compile(r"(?:[ ()./+-]{0,3}[0-9]){7,15}"),
 }
-_CHUNK_BYTES = 2**19
+_WORD = re.compile(r"\S+")
+_CHUNK_BYTES = 2**20
 _PASSAGE_CHARACTERS = 300
-_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_strict": pa.bool_()})
-)
+_SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_strict": pa.bool_()}
 
 
 def train_tagger(labelled: DataFrame, max_passages: int = 20_000, steps: int = 700) -> Tagger:
@@ -57,7 +56,7 @@ def train_tagger(labelled: DataFrame, max_passages: int = 20_000, steps: int = 7
         .selectExpr(
             f"substring(text, int(first) + 1, {_PASSAGE_CHARACTERS}) AS passage",
             "first",
-            f"filter(spans, s -> s.end > first AND s.start < first + {_PASSAGE_CHARACTERS}) AS spans",
+            f"filter(spans, s -> s.end > first AND s.start < first + {_PASSAGE_CHARACTERS})",
         )
         .orderBy(F.xxhash64("passage", "first"))
         .limit(max_passages)
@@ -75,13 +74,10 @@ def train_tagger(labelled: DataFrame, max_passages: int = 20_000, steps: int = 7
 def bootstrap_tagger(documents: DataFrame, max_passages: int = 2000, steps: int = 700) -> Tagger:
     """Learn from invented values set into at most `max_passages` passages of unlabelled `text`."""
     draw = F.xxhash64("doc_id", "text")
-    passages = (
-        documents.where("text != ''")
-        .select(draw.alias("draw"), excerpt(F.col("text"), draw, _PASSAGE_CHARACTERS).alias("passage"))
-        .orderBy("draw")
-        .limit(max_passages)
-    )
-    return fit_tagger(made_up_examples([row.passage for row in passages.collect()]), steps)
+    passage = excerpt(F.col("text"), draw, _PASSAGE_CHARACTERS).alias("passage")
+    passages = documents.where("text != ''").select(draw.alias("draw"), passage)
+    prose = [row.passage for row in passages.orderBy("draw").take(max_passages)]
+    return fit_tagger(made_up_examples(prose), steps)
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
@@ -94,10 +90,11 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """
 
     def spans_of(texts: pa.Array) -> pa.Array:
-        return pa.array([spans for _, spans in _scan(texts, tagger)], _SPANS)
+        return pa.array([spans for _, spans in _scan(texts, tagger)], pa.list_(pa.struct(_SPAN)))
 
     returns = "array<struct<kind: string, start: int, end: int, is_strict: boolean>>"
-    return documents.withColumn("spans", batch_function(documents.sparkSession, spans_of, returns)("text"))
+    find = batch_function(documents.sparkSession, spans_of, returns)
+    return documents.withColumn("spans", find("text"))
 
 
 def redact_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
@@ -143,7 +140,16 @@ def _is_plausible(text: str, span: Span) -> bool:
     return not cuts_a_word and bool(_PLAUSIBLE[span.kind].fullmatch(text, span.start, span.end))
 
 
-def _scan(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[tuple[str, int, int, bool]]]]:
+def _plausible_parts(text: str, span: Span) -> list[Span]:
+    """The span itself or, as the network may run neighbouring values together, its sound words."""
+    if _is_plausible(text, span):
+        return [span]
+    words = (Span(span.kind, *word.span()) for word in _WORD.finditer(text, span.start, span.end))
+    return [word for word in words if _is_plausible(text, word)]
+
+
+def _scan(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[tuple]]]:
+    """Each text with its spans, as tuples of the fields of `_SPAN`."""
     order = {kind: number for number, kind in enumerate(dict.fromkeys(KINDS + tagger.kinds))}
     for chunk in chunks(texts, _CHUNK_BYTES):
         values = chunk.to_pylist()
@@ -152,9 +158,8 @@ def _scan(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[tuple[str
             for span in strict_spans(text):
                 spans.append((*span, True))
                 is_new[span.start : span.end] = bytes(span.end - span.start)
-            for span in learned:
-                if any(is_new[span.start : span.end]) and _is_plausible(text, span):
-                    spans.append((*span, False))
+            parts = (part for span in learned for part in _plausible_parts(text, span))
+            spans += [(*part, False) for part in parts if any(is_new[part.start : part.end])]
             yield text, sorted(spans, key=lambda span: (span[1], order[span[0]], span[2]))
 
 

@@ -13,14 +13,18 @@ _PERSONAL_FORMATS = {
         "W@W.T", "W.W@W.T", "W.N@W9.W.T", "W_W99@W-W.T", "W+W@W.W.T", "W9999@W.T", "W.99@W.W.T",
         "W[at]W[dot]T", "W [at] W [dot] T", "W(at)W.T",
     ),
-    "ip": ("N.N.N.N", "N.N.N.N", "N.N.9.9", "N.9.N.N", "HHHH:HHH:HHHH::HH:H", "HHHH:HHHH:H:HH:HHHH:H:HHH:HHHH"),
+    "ip": (
+        "N.N.N.N", "N.N.N.N", "N.N.9.9", "N.9.N.N", "HHHH:HHH:HHHH::HH:H",
+        "HHHH:HHHH:H:HH:HHHH:H:HHH:HHHH",
+    ),
     "card": (
         "9999999999999999", "9999999999999999", "999999999999999", "9999 9999 9999 9999",
         "9999-9999-9999-9999", "9999 999999 99999",
     ),
     "phone": (
-        "+9 (999) 999-9999", "+9-999-999-9999", "+99 99 9999 9999", "+99999999999", "+99 999 9999999",
-        "(999) 999-9999", "999-999-9999", "999.999.9999", "999 999 9999", "99 99 99 99 99",
+        "+9 (999) 999-9999", "+9-999-999-9999", "+99 99 9999 9999", "+99999999999",
+        "+99 999 9999999", "(999) 999-9999", "999-999-9999", "999.999.9999", "999 999 9999",
+        "99 99 99 99 99",
     ),
 }
 # Dates, times, versions, amounts, digests, addresses and other things that are not personal.
@@ -31,7 +35,8 @@ _HARMLESS_FORMATS = (
     "www.W.T", "https://W.T/W", "W.W", "W_W", "W-W", "(W)", "[W]", "W @ W", "N N", "9999 9999",
 )
 _OPENINGS = (" ",) * 8 + ("\n", ". ", ": ", ", ", " (", " <", ' "', "=")
-_CLOSINGS = (" ",) * 8 + ("\n", ". ", ".\n", ", ", "; ", ") ", "> ", '" ', "! ", "? ", "** ", "## ")
+_CLOSINGS = (" ",) * 12 + ("\n", ". ", ".\n", *(f"{sign} " for sign in ',;:)>"!?*#$%&|'))
+_WORDS_BETWEEN = (0, 1, 1, 2, 2, 3, 4, 14)
 _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "info", "co.uk")
 
 
@@ -51,7 +56,7 @@ def made_up_examples(
         for place in range(4):
             if place or random.random() < 0.8:
                 first = random.randrange(len(words))
-                text += " ".join(words[first : first + random.randrange(5)])
+                text += " ".join(words[first : first + random.choice(_WORDS_BETWEEN)])
                 text = text.removesuffix(" ") + random.choice(_OPENINGS)
             kind = random.choice([*_PERSONAL_FORMATS, None, None, None])
             value = _fill(random.choice(_PERSONAL_FORMATS.get(kind, _HARMLESS_FORMATS)), random)

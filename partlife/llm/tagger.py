@@ -17,17 +17,20 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from partlife.llm.arrays import offsets_of, ranges, runs_of
 
-_EMBEDDING, _UNITS = 7, 12
-_CORE, _MARGIN = 384, 32
-_WINDOWS_AT_ONCE = 768
+_EMBEDDING, _UNITS = 6, 9
+_CORE, _MARGIN = 400, 24
+_WINDOWS_AT_ONCE = 1024
 _TRAINING_LENGTH, _TRAINING_WINDOWS = 64, 64
 _LEARNING_RATE = 0.02
+_OUTSIDE_PENALTY = 0.3
 # Saturated gates pass on this share of their gradient, so that they can recover.
 _LEAK = 0.02
 
 # Symbols are ASCII codes. Case and the value of digits are dropped, and the rest of Unicode is one.
 _NOTHING, _NON_ASCII = 0, 128
-_SYMBOL_OF = np.array([ord("0" if chr(c).isdigit() else chr(c).lower()) for c in range(129)], np.uint8)
+_SYMBOL_OF = np.array(
+    [ord("0" if chr(code).isdigit() else chr(code).lower()) for code in range(_NON_ASCII + 1)], "u1"
+)
 
 
 class Span(NamedTuple):
@@ -62,38 +65,27 @@ class Tagger:
         lengths = np.array([len(text) for text in texts])
         window_counts = lengths // _CORE + 1
         firsts = _CORE * offsets_of(window_counts)
-        scores, gains = self._core_scores(_windows(texts, window_counts))
-        is_text = np.repeat(
-            np.tile([True, False], len(texts)), np.column_stack([lengths, np.diff(firsts) - lengths]).ravel()
-        )
-        starts, ends = runs_of(_in_gainful_stretch(gains) & is_text)
+        windows = _windows(texts, window_counts)
+        scores = [
+            _core_scores(self.weights, windows[first : first + _WINDOWS_AT_ONCE])
+            for first in range(0, len(windows), _WINDOWS_AT_ONCE)
+        ]
+        is_undecided = _in_gainful_stretch(scores, self.weights.transitions)
+        is_undecided[ranges(firsts[:-1] + lengths, np.diff(firsts) - lengths)] = False
+        starts, ends = runs_of(is_undecided)
         places = ranges(starts, ends - starts)
-        undecided = np.pad(scores[places % _CORE, :, places // _CORE], ((0, 0), (1, 0)))
-        tags = best_paths(undecided, ends - starts, self.weights.transitions)
+        tags = best_paths(_scores_at(scores, places), ends - starts, self.weights.transitions)
 
         places, tags = places[tags > 0], tags[tags > 0]
         kinds, begins = (tags - 1) // 2, tags % 2 == 1
         begins |= (np.diff(places, prepend=-2) > 1) | (np.diff(kinds, prepend=-1) != 0)
-        starts, ends = places[begins], places[np.roll(begins, -1)] + 1
-        owners = np.searchsorted(firsts, starts, "right") - 1
-        for owner, kind, start, end in zip(owners, kinds[begins], starts, ends):
-            found[owner].append(Span(self.kinds[kind], int(start - firsts[owner]), int(end - firsts[owner])))
+        owners = np.searchsorted(firsts, places[begins], "right") - 1
+        starts = places[begins] - firsts[owners]
+        ends = places[np.roll(begins, -1)] + 1 - firsts[owners]
+        for owner, kind, start, end in zip(owners, kinds[begins], starts.tolist(), ends.tolist()):
+            found[owner].append(Span(self.kinds[kind], start, end))
         return found
 
-    def _core_scores(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Tag scores as (place in core, tag, window), and the most each place can add to a path."""
-        scores = np.empty((_CORE, 2 * len(self.kinds), len(windows)), np.float32)
-        gains = np.empty((len(windows), _CORE), np.float32)
-        allowance = _transition_allowance(self.weights.transitions)[:, None]
-        step = -(-len(windows) // -(-len(windows) // _WINDOWS_AT_ONCE))
-        for part in (slice(first, first + step) for first in range(0, len(windows), step)):
-            symbols = np.ascontiguousarray(windows[part].T, np.intp)
-            core = _tag_scores(self.weights, symbols, _steps(self.weights, symbols))[_MARGIN:-_MARGIN]
-            scores[:, :, part] = core
-            core += allowance
-            gains[part] = core.max(axis=1).T
-        return scores, gains.ravel()
-
 
 def fit_tagger(
     examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 700, seed: int = 0
@@ -139,12 +131,21 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray)
 def loss_gradients(
     weights: Weights, symbols: np.ndarray, tags: np.ndarray, leak: float = _LEAK
 ) -> tuple[float, Weights]:
-    """The negative log-likelihood of `tags` and its gradient, by propagation back through time."""
+    """The loss and its gradient, by propagation back through time.
+
+    The loss is the negative log-likelihood of `tags`, and a penalty on high scores outside spans.
+    The CRF alone would tolerate those wherever its transitions overrule them, and would leave the
+    decoder unable to rule out plain text at a glance.
+    """
     history = [tuple(part.copy() for part in state) for state in _steps(weights, symbols)]
-    scores = np.pad(_tag_scores(weights, symbols, history), ((0, 0), (1, 0), (0, 0)))
+    memories, gates, cells, _ = map(np.stack, zip(*history))
+    votes = weights.output @ memories[:, :, _EMBEDDING:]
+    scores = np.pad(votes[:, 0] + votes[::-1, 1], ((0, 0), (1, 0), (0, 0)))
     loss, d_scores, d_transitions = _crf_gradients(scores, tags, weights.transitions)
+    odds = np.exp(scores[:, 1:], dtype=np.float64) * (tags == 0)[:, None]
+    loss += _OUTSIDE_PENALTY * np.log1p(odds).sum()
+    d_scores[:, 1:] += _OUTSIDE_PENALTY * odds / (1 + odds)
 
-    memories, gates, cells = map(np.stack, zip(*history))
     inputs = memories.copy()
     inputs[:, :, _EMBEDDING:-1] = _a_step_earlier(memories[:, :, _EMBEDDING:-1])
     d_votes = np.stack([d_scores, d_scores[::-1]], axis=1)[:, :, 1:].astype(cells.dtype)
@@ -169,7 +170,8 @@ def loss_gradients(
         for row in range(_EMBEDDING)
     ]
     d_output = (d_votes @ memories[:, :, _EMBEDDING:].mT).sum(axis=0)
-    return loss, Weights(np.array(d_embedding), (d_gates @ inputs.mT).sum(axis=0), d_output, d_transitions)
+    d_gate_weights = (d_gates @ inputs.mT).sum(axis=0)
+    return loss, Weights(np.array(d_embedding), d_gate_weights, d_output, d_transitions)
 
 
 def _symbols(text: str) -> np.ndarray:
@@ -187,55 +189,76 @@ def _windows(texts: Sequence[str], counts: np.ndarray) -> np.ndarray:
 
 
 def _steps(weights: Weights, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Advance both directions by a character at a time, yielding buffers that the next step reuses.
+    """Advance both directions a character at a time, yielding buffers that the next step reuses.
 
-    They are the memory (embedded character, new hidden state, and a 1), the gates and the cells.
+    They are the memory (embedded character, new hidden state, and a 1), the gates, the cells, and
+    the votes on the tag of the character before, which come out of the gates' matrix product.
     """
-    shape, kind = (2, _UNITS, symbols.shape[1]), weights.gates.dtype
-    cells, gates = np.zeros(shape, kind), np.empty((2, 4 * _UNITS, shape[2]), kind)
-    memory = np.zeros((2, _EMBEDDING + _UNITS + 1, shape[2]), kind)
+    windows, kind = symbols.shape[1], weights.gates.dtype
+    output = np.pad(weights.output, ((0, 0), (0, 0), (_EMBEDDING, 0)))
+    layers = np.concatenate([weights.gates, output], axis=1)
+    products = np.empty((2, layers.shape[1], windows), kind)
+    cells = np.zeros((2, _UNITS, windows), kind)
+    memory = np.zeros((2, _EMBEDDING + _UNITS + 1, windows), kind)
     memory[:, -1] = 1
+    gates, votes = np.split(products, [4 * _UNITS], axis=1)
     take, keep, show, candidate = np.split(gates, 4, axis=1)
     switches, hidden = gates[:, : 3 * _UNITS], memory[:, _EMBEDDING:-1]
     for forward, backward in zip(symbols, symbols[::-1]):
         weights.embedding.take(forward, axis=1, out=memory[0, :_EMBEDDING], mode="clip")
         weights.embedding.take(backward, axis=1, out=memory[1, :_EMBEDDING], mode="clip")
-        np.matmul(weights.gates, memory, out=gates)
+        np.matmul(layers, memory, out=products)
         switches.clip(0, 1, out=switches)
         candidate.clip(-1, 1, out=candidate)
         cells *= keep
         cells += np.multiply(take, candidate, out=hidden)
         cells.clip(-1, 1, out=cells)
         np.multiply(show, cells, out=hidden)
-        yield memory, gates, cells
+        yield memory, gates, cells, votes
 
 
-def _tag_scores(weights: Weights, symbols: np.ndarray, steps: Iterator[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """Scores as (place, tag, window) for all tags but "outside"."""
-    scores = np.zeros((len(symbols), weights.output.shape[1], symbols.shape[1]), weights.output.dtype)
-    for step, (memory, _, _) in enumerate(steps):
-        forward, backward = weights.output @ memory[:, _EMBEDDING:]
-        scores[step] += forward
-        scores[-1 - step] += backward
-    return scores
+def _core_scores(weights: Weights, windows: np.ndarray) -> np.ndarray:
+    """The scores of all tags but "outside", as (place in core, tag, window)."""
+    symbols = np.ascontiguousarray(windows.T, np.intp)
+    scores = np.zeros((len(symbols), weights.output.shape[1], len(windows)), np.float32)
+    for place, (*_, (forward, backward)) in enumerate(_steps(weights, symbols), -1):
+        scores[place] += forward
+        scores[-1 - place] += backward
+    return scores[_MARGIN:-_MARGIN]
 
 
-def _transition_allowance(transitions: np.ndarray) -> np.ndarray:
-    """Per tag, the most that transitions can earn a place that has it, over staying outside."""
-    relative = transitions - transitions[0, 0]
-    leaving = relative[:, 0]
-    return (relative + leaving - leaving[:, None]).max(axis=0)[1:]
+def _scores_at(scores: list[np.ndarray], places: np.ndarray) -> np.ndarray:
+    """A row of scores for all tags at each of the ascending places, which count along the cores."""
+    batch, window = np.divmod(places // _CORE, _WINDOWS_AT_ONCE)
+    parts = np.split(np.arange(len(places)), np.searchsorted(batch, range(1, len(scores))))
+    rows = [some[places[part] % _CORE, :, window[part]] for some, part in zip(scores, parts)]
+    return np.pad(np.concatenate(rows), ((0, 0), (1, 0)))
 
 
-def _in_gainful_stretch(gains: np.ndarray) -> np.ndarray:
-    """Whether some stretch around each place has a sum of gains that is not negative.
+def _in_gainful_stretch(scores: list[np.ndarray], transitions: np.ndarray) -> np.ndarray:
+    """Whether leaving "outside" for some stretch around each place could pay at all.
 
-    Everywhere else the best path is provably outside, so Viterbi is needed only in these places.
+    A place gains at most its best score and the most that transitions can add per place. Where no
+    stretch sums to zero or more, the best path is provably outside, and Viterbi need not look.
     """
-    totals = np.concatenate([[0], np.cumsum(gains, dtype=np.float64)])
+    from_transitions = _most_gained_per_place(transitions - transitions[0, 0])
+    gains = [(some.max(axis=1) + from_transitions).T.ravel() for some in scores]
+    totals = np.concatenate([[0], *gains], dtype=np.float64)
+    np.cumsum(totals, out=totals)
     return np.maximum.accumulate(totals[:0:-1])[::-1] >= np.minimum.accumulate(totals[:-1])
 
 
+def _most_gained_per_place(transitions: np.ndarray) -> float:
+    """The best mean over the simple cycles and excursions that make up any path."""
+    entering, inner, leaving = transitions[0, 1:, None], transitions[1:, 1:], transitions[1:, 0]
+    paths, means = np.where(np.eye(len(inner)), 0, -np.inf), []
+    for places in range(1, len(inner) + 1):
+        means.append((entering + paths + leaving).max() / places)
+        paths = (paths[:, :, None] + inner).max(axis=1)
+        means.append(paths.diagonal().max() / places)
+    return float(max(means))
+
+
 def _a_step_earlier(states: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros_like(states[:1]), states[:-1]])
 
@@ -248,7 +271,8 @@ def _crf_gradients(
     outside = np.eye(tag_count)[:, [0] * windows]
     weights = np.concatenate([[outside], np.exp(scores, dtype=np.float64), [outside]])
     moves = np.exp(transitions, dtype=np.float64)
-    forward, backward, sums = weights.copy(), np.ones_like(weights), np.ones((len(weights), 1, windows))
+    forward, backward = weights.copy(), np.ones_like(weights)
+    sums = np.ones((len(weights), 1, windows))
     for step in range(1, len(weights)):
         forward[step] *= moves.T @ forward[step - 1]
         sums[step] = forward[step].sum(axis=0)
