@@ -28,6 +28,9 @@ from partlife.storage.shipping import ship_library
 
 _CHUNK_BYTES = 2**19
 _CUTS_PER_UNIT = 50
+# Added to every bucket of both models at the target's size. With less, clean documents outside the
+# target would be marked down merely for their rare words.
+_PSEUDO_COUNT = 32
 
 # A byte's class: one for small letters and all of non-ASCII, one for capitals, one for digits.
 _CLASS_OF_BYTE = np.arange(256, dtype=np.uint64)
@@ -44,9 +47,9 @@ class ImportanceModel:
     seed: int = 0
 
     def weigh(self, documents: DataFrame) -> DataFrame:
-        """Add or replace `log_weight`, 0 for a null or wordless text, and its Gumbel `sampling_key`.
+        """Add or replace `log_weight`, 0 for a null or wordless text, and `sampling_key`.
 
-        The noise is a hash of `doc_id`, so a retried task draws the same.
+        The Gumbel noise is a hash of `doc_id`, so a retried task draws the same.
         """
         weights = partial(_log_weights, log_ratios=self.log_ratios)
         log_weight = batch_function(documents.sparkSession, weights, "double")("text")
@@ -66,7 +69,7 @@ def fit_importance_model(
     """Count the n-grams of all `documents`, and of those that `labels` gives `quality` 1.
 
     The target is a sample of at most `max_target_documents` of those, which bounds the broadcast
-    of their ids. It is smoothed towards the raw model, so without a target all weights are 1.
+    of their ids. Without a target all weights are 1.
     """
     ship_library(documents.sparkSession)
     good = _verdicts(labels).where("is_good")
@@ -82,7 +85,8 @@ def fit_importance_model(
                 counts += np.bincount(features.ravel(), minlength=len(counts))
                 shifts = shifts[len(texts) :]
         others, targets = counts.reshape(2, -1)
-        yield pa.record_batch({"bucket": np.arange(buckets), "raw": others + targets, "target": targets})
+        columns = {"bucket": np.arange(buckets), "raw": others + targets, "target": targets}
+        yield pa.record_batch(columns)
 
     totals = (
         documents.select("doc_id", "text")
@@ -95,9 +99,8 @@ def fit_importance_model(
     raw, wanted = (
         np.bincount(totals["bucket"], totals[name], buckets) for name in ("raw", "target")
     )
-    in_raw = (raw + 1) / (raw.sum() + buckets)
-    in_target = (wanted + buckets * in_raw) / (wanted.sum() + buckets)
-    return ImportanceModel(np.log(in_target / in_raw), seed)
+    expected = raw * wanted.sum() / max(raw.sum(), 1)
+    return ImportanceModel(np.log((wanted + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)), seed)
 
 
 def resample(documents: DataFrame, labels: DataFrame, size: int | None = None) -> DataFrame:
@@ -183,4 +186,4 @@ def _best_agreeing_cut(keys: DataFrame, labels: DataFrame) -> float:
     if not 0 < rejected < len(cells):
         return math.inf if rejected else -math.inf
     below, above = cells["cell"][rejected - 1 : rejected + 1].to_pylist()
-    return math.sinh((below + 1 + above) / 2 / _CUTS_PER_UNIT)
+    return (math.sinh((below + 1) / _CUTS_PER_UNIT) + math.sinh(above / _CUTS_PER_UNIT)) / 2
