@@ -28,7 +28,8 @@ def batch_function(
 def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Add fields of a struct as columns, replacing any of the same name."""
     holder = names[0]
-    return rows.withColumn(holder, struct).withColumns({name: F.col(holder)[name] for name in names})
+    fields = {name: F.col(holder)[name] for name in names}
+    return rows.withColumn(holder, struct).withColumns(fields)
 
 
 def excerpt(text: Column, draw: Column, length: int) -> Column:

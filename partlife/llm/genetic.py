@@ -92,7 +92,7 @@ class Island:
         return (np.cumsum(np.bincount(packing) > 0) - 1)[packing]
 
     def _fill_tightly(self) -> np.ndarray:
-        """Start each bin with the longest item left, and close it exactly where that is possible."""
+        """Start each bin with the longest item left, and close it exactly if possible."""
         left = np.bincount(self.lengths, minlength=self.capacity + 1)
         longer_items = len(self.lengths) - np.cumsum(left)
         packing, number, longest = np.empty(len(self.lengths), np.int64), 0, self.capacity

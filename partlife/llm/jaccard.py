@@ -4,10 +4,10 @@ Texts with the same set size and prefix form one group (Bouros, Ge and Mamoulis,
 groups are filtered by prefix, size and position, and only then expanded into members, whose whole
 sets are compared.
 
-A family of a million near copies has half a trillion links, but its class needs only a million. So the join
-runs twice. First, each group meets one typical holder of each of its prefix shingles, which is
-linear work and connects most of a family. Then come all pairs that pass the filters and are not
-connected yet. A link is thus skipped only if it cannot change a class.
+A family of a million near copies has half a trillion links, but its class needs only a million.
+So the join runs twice. First, each group meets one typical holder of each of its prefix shingles,
+which is linear work and connects most of a family. Then come all pairs that pass the filters and
+are not connected yet. A link is thus skipped only if it cannot change a class.
 """
 
 from fractions import Fraction
@@ -94,7 +94,7 @@ def drop_near_duplicates(
     """
     classes = similarity_classes(documents, threshold, width)
     keepers = materialize(classes.where("doc_id = component_id").select("doc_id"))
-    return documents.dropDuplicates(["doc_id"]).join(keepers, "doc_id", "semi").select(documents["*"])
+    return documents.dropDuplicates(["doc_id"]).join(keepers, "doc_id", "semi").to(documents.schema)
 
 
 def _as_ratio(threshold: float) -> Fraction:
@@ -103,7 +103,9 @@ def _as_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
-def _distinct_texts(documents: DataFrame, ratio: Fraction, width: int) -> tuple[DataFrame, DataFrame]:
+def _distinct_texts(
+    documents: DataFrame, ratio: Fraction, width: int
+) -> tuple[DataFrame, DataFrame]:
     """Each document's text `digest`, and the ordered set of each distinct text."""
     text = F.coalesce("text", F.lit(""))
     digest = F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
@@ -144,7 +146,8 @@ def _collapsed(sets: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _reaches(overlap: Column, size: Column, other_size: Column, ratio: Fraction) -> Column:
-    return overlap.cast("long") * ratio.denominator >= (size + other_size - overlap) * ratio.numerator
+    union = size + other_size - overlap
+    return overlap.cast("long") * ratio.denominator >= union * ratio.numerator
 
 
 def _may_link(entry: str, other: str, ratio: Fraction) -> Column:
@@ -198,9 +201,10 @@ def _unconnected_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
         return f"ceil({count} / {_TILE_SIDE})"
 
     partners = "IF(among_major, major, minor)"
+    sides = F.expr("IF(label = major_label, array(false), array(false, true))")
     seekers = (
         postings.where("is_early")
-        .withColumn("among_major", F.expr("explode(array_distinct(array(false, label != major_label)))"))
+        .withColumn("among_major", F.explode(sides))
         .selectExpr(
             "shingle",
             "among_major",

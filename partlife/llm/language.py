@@ -20,6 +20,7 @@ from partlife.llm.frames import batch_function, excerpt, with_fields
 
 UNDETERMINED = "und"
 
+_PREDICTION = ("lang_pred", "score", "accepted")
 _BUCKET_BITS = 18
 _SUBWORD_BYTES = (2, 3, 4)
 _NO_SUBWORD = 2**_BUCKET_BITS
@@ -75,7 +76,7 @@ class LanguageModel:
         best, score = chances.argmax(axis=1), chances.max(axis=1)
         accepted = (best > 0) & (score >= least_score) & (familiar >= self.least_familiar_share)
         names = pa.array([UNDETERMINED, *self.languages]).take(best)
-        return pa.StructArray.from_arrays([names, score, accepted], ["lang_pred", "score", "accepted"])
+        return pa.StructArray.from_arrays([names, score, accepted], _PREDICTION)
 
     def _summed_votes(self, texts: pa.Array) -> np.ndarray:
         words = pc.ascii_split_whitespace(texts)
@@ -130,7 +131,7 @@ def identify_languages(
         lambda texts: model.predict(texts, least_score),
         "lang_pred string, score double, accepted boolean",
     )
-    return with_fields(documents, predict("text"), "lang_pred", "score", "accepted")
+    return with_fields(documents, predict("text"), *_PREDICTION)
 
 
 def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +163,8 @@ def _snippets(
     """Random runs of words, from one to a few lines, and their languages."""
     texts, languages = [], []
     lengths = _MOST_SNIPPET_CHARACTERS ** random.uniform(0.3, 1, count)
-    for pick, place, length in zip(random.integers(len(passages), size=count), random.random(count), lengths):
+    picks = random.integers(len(passages), size=count)
+    for pick, place, length in zip(picks, random.random(count), lengths):
         passage, language = passages[pick]
         middle, reach = int(place * len(passage)), int(length)
         start = max(passage.rfind(" ", 0, middle) + 1, middle - reach)
@@ -207,7 +209,7 @@ def _subword_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _calibrated(
     model: LanguageModel, passages: list[tuple[str, int]], random: np.random.Generator
 ) -> LanguageModel:
-    """Choose the scaling under which held-back snippets are likeliest, and the familiarity floor."""
+    """Choose the scaling that makes held-back snippets likeliest, and the familiarity floor."""
     snippets, languages = _snippets(passages, _SNIPPETS // 5, random)
     logits, familiar, counts = model.averages(snippets)
 

@@ -70,12 +70,12 @@ _NAMES = {
 SENTENCES = {
     **{f"grant:{spdx}": _granted(name) for spdx, name in _NAMES.items()},
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy",
-    "mit-notice": "the above copyright notice and this permission notice(?: [a-z]+){0,5} shall be included",
-    "bsd-permission": "redistribution and use in source and binary forms with or without modification",
+    "mit-notice": "copyright notice and this permission notice(?: [a-z]+){0,5} shall be included",
+    "bsd-permission": "redistribution and use in source and binary forms with or without",
     "bsd-source": "redistributions of source code must retain",
     "bsd-binary": "redistributions in binary form must reproduce",
-    "bsd-endorsement": "to endorse or promote products derived from this software without specific prior written permission",
-    "isc-permission": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "bsd-endorsement": "to endorse or promote products derived from this software without",
+    "isc-permission": "permission to use copy modify and(?: or)? distribute this software for any",
     "unencumbered": "free and unencumbered software released into the public domain",
     "as-is": "as is(?: [a-z]+){0,6} warrant(?:y|ies)",
     "all-rights-reserved": "all rights reserved",

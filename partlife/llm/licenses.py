@@ -64,13 +64,15 @@ def _normalised(sentence: Column) -> Column:
 
 def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
     """The known sentences within one, which can be several where full stops were left out."""
-    places = [
-        F.struct(F.regexp_instr(sentence, F.lit(rf"(?:^|\b)(?:{pattern})\b")).alias("at"), F.lit(name).alias("id"))
-        for name, pattern in known.items()
-    ]
-    found = F.sort_array(F.filter(F.array(*places), lambda place: place.at > 0))["id"]
-    affirmed = F.when(~sentence.rlike(_DENIAL), found)
-    return F.transform(F.array(affirmed), lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN])))[0]
+
+    def place_of(name: str, pattern: str) -> Column:
+        at = F.regexp_instr(sentence, F.lit(rf"(?:^|\b)(?:{pattern})\b"))
+        return F.struct(at.alias("at"), F.lit(name).alias("id"))
+
+    places = F.array(*map(place_of, known, known.values()))
+    found = F.sort_array(F.filter(places, lambda place: place.at > 0))["id"]
+    affirmed = F.array(F.when(~sentence.rlike(_DENIAL), found))
+    return F.coalesce(F.get(F.filter(affirmed, lambda ids: F.size(ids) > 0), 0), F.lit([UNKNOWN]))
 
 
 def _apply_rules(ids: Column, rules: Sequence[tuple[str, Sequence[str]]]) -> Column:

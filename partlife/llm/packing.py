@@ -167,7 +167,8 @@ def _best_packings(items: DataFrame, shards: int, capacity: int, evolution: Evol
     # Islands are small in bytes but long in work, so the task count is not left to Spark.
     tasks = min(shards * evolution.islands, 4 * items.sparkSession.sparkContext.defaultParallelism)
     for epoch in range(evolution.epochs):
-        packings = _run_epoch(packings.repartition(tasks, "shard", "island"), epoch, capacity, evolution)
+        on_islands = packings.repartition(tasks, "shard", "island")
+        packings = _run_epoch(on_islands, epoch, capacity, evolution)
     best = F.min_by("packing", F.struct("cost", "packing"))
     return packings.groupBy("shard").agg(best.alias("packing"))
 

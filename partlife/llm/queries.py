@@ -35,11 +35,12 @@ def exact_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = usable_vectors(read(spark, data_dir, "embeddings")).withColumn(
         "embedding", F.expr("transform(embedding, x -> floor(256 * double(x)))")
     )
-    return exact_search.search(exact_search.build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+    index = exact_search.build_index(vectors)
+    return exact_search.search(index, vectors.where("vec_id % 50 = 0"), k=5)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its licences and licence sentences, and how many legal sentences are unknown."""
+    """Per document, its licences and licence sentences, and the number of unknown ones."""
     return licenses.scan_licenses(read(spark, data_dir, "documents")).select(
         "doc_id",
         F.array_join("licenses", ",").alias("licenses"),
@@ -65,7 +66,7 @@ def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its importance weight against text labelled good, and whether it is selected."""
+    """Per document, its importance weight towards text labelled good, and if it is selected."""
     return quality.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
 
 
@@ -84,7 +85,9 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_report(F.col("spans"), strict, pii.KINDS))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of the text they decode to."""
     file = _tokenizer_file("byte_bpe_50k", tokenizer_dir)
     return bpe.decode(bpe.encode(read(spark, data_dir, "documents"), file), file).selectExpr(
@@ -122,9 +125,14 @@ def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
 
 def _span_report(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
 
-    return [*map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans")]
+    return [
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    ]

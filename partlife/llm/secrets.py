@@ -93,11 +93,13 @@ def scan_history(
         .groupBy("blob")
         .agg(F.sort_array(F.collect_set(F.struct("start", "order", "end"))).alias("found"))
     )
-    findings = F.transform(
-        "found",
-        lambda f: F.struct(F.get(kinds, f.order - 1).alias("kind"), f.start.alias("start"), f.end.alias("end")),
-    )
-    return lookup(paths, current, ["blob"]).select("path.*", F.coalesce(findings, F.array()).alias("findings"))
+
+    def named(one: Column) -> Column:
+        kind = F.get(kinds, one.order - 1)
+        return F.struct(kind.alias("kind"), one.start.alias("start"), one.end.alias("end"))
+
+    findings = F.coalesce(F.transform("found", named), F.array())
+    return lookup(paths, current, ["blob"]).select("path.*", findings.alias("findings"))
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -107,11 +109,12 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return spark.read.schema(_LEDGER).parquet(ledger_dir)
 
 
-def _scan_unseen(blobs: DataFrame, paths: DataFrame, ledger_dir: str, rules: Sequence[Rule]) -> None:
+def _scan_unseen(
+    blobs: DataFrame, paths: DataFrame, ledger_dir: str, rules: Sequence[Rule]
+) -> None:
     """Read each blob that is due from just one of its paths, so that copies are no hot key."""
-    seen = read_ledger(blobs.sparkSession, ledger_dir).groupBy("blob").agg(
-        F.flatten(F.collect_set("rules")).alias("seen")
-    )
+    ledger = read_ledger(blobs.sparkSession, ledger_dir)
+    seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     unseen = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
     due, count = materialize_measuring(
         paths.groupBy("blob")
@@ -121,37 +124,41 @@ def _scan_unseen(blobs: DataFrame, paths: DataFrame, ledger_dir: str, rules: Seq
         .where("size(rules) > 0"),
         F.count("*"),
     )
+
+    def if_due(rule: Rule) -> Column:
+        is_due = F.array_contains("rules", rule.version)
+        return F.when(is_due, _matches(F.col("text"), rule)).otherwise(F.array())
+
     if count:
-        found = [
-            F.when(F.array_contains("rules", rule.version), _matches(F.col("text"), rule)).otherwise(F.array())
-            for rule in rules
-        ]
-        scanned = blobs.join(due, ["path", "blob"])
-        scanned.select("blob", "rules", F.concat(*found).alias("findings")).write.mode("append").parquet(ledger_dir)
+        findings = F.concat(*map(if_due, rules)).alias("findings")
+        scanned = blobs.join(due, ["path", "blob"]).select("blob", "rules", findings)
+        scanned.write.mode("append").parquet(ledger_dir)
 
 
 def _matches(text: Column, rule: Rule) -> Column:
     """A rule's findings. Spark gives no places of matches, so they are summed up from lengths."""
 
     def located(matches: Column) -> Column:
-        strides = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, m: F.length(gap) + F.length(m))
+        gaps = F.split(text, rule.pattern)
+        strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         found = F.zip_with(matches, _running_totals(strides, F.size(matches)), finding)
         return F.when(F.size(matches) > 0, F.array_compact(found)).otherwise(F.array())
 
     def finding(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-        place = (end - F.length(match)).alias("start"), end.alias("end")
-        return F.when(F.length(value) >= rule.least_length, F.struct(F.lit(rule.version).alias("rule"), *place))
+        fields = {"rule": F.lit(rule.version), "start": end - F.length(match), "end": end}
+        found = F.struct(*(field.alias(name) for name, field in fields.items()))
+        return F.when(F.length(value) >= rule.least_length, found)
 
     # Passing through a list of one binds the matches to a name, so they are searched for once.
     return F.transform(F.array(F.regexp_extract_all(text, F.lit(rule.pattern), 0)), located)[0]
 
 
 def _running_totals(values: Column, count: Column) -> Column:
-    """Prefix sums by doubling, as appending one at a time would be quadratic in a text's matches."""
+    """Prefix sums by doubling. Appending one at a time would be quadratic in a text's matches."""
 
     def add_from(totals: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - reach), F.lit(0)))
+        return F.transform(totals, lambda own, at: own + F.zeroifnull(F.get(totals, at - reach)))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(count).cast("int")), values, add_from)

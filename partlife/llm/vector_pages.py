@@ -118,19 +118,21 @@ def nearest(
         if side == 0:
             yield from _search_pages(asking, (page for _, page in pages), k, bounds_of, distance)
 
-    query_side = asked.pages.select(
-        F.col("page").alias("block"), each_below(shares).alias("share"), "arrays", F.lit(0).alias("side")
+    query_side = asked.pages.select("page", each_below(shares), F.lit(0), "arrays")
+    index_side = index.pages.select(
+        each_below(asked.page_count), F.col("page") % shares, F.lit(1), "arrays"
     )
-    index_side = index.pages.select(each_below(asked.page_count), F.col("page") % shares, "arrays", F.lit(1))
     found = (
         query_side.union(index_side)
+        .toDF("block", "share", "side", "arrays")
         .repartitionById(asked.page_count * shares, F.col("block") * shares + F.col("share"))
         .sortWithinPartitions("side")
         .select("side", "arrays")
         .mapInArrow(search, f"query_id long, vec_id long, distance {distance_type}")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
+    return ranked.where(F.col("rank") <= k)
 
 
 def euclidean_distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
