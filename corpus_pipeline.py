@@ -20,7 +20,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language is rejected, null and letterless ones too. Fill in null `lang`."""
+    """Drop documents whose language is rejected, letterless ones too. Fill in a null `lang`."""
     rows = docs.select("text", F.struct("*").alias("row"))
     predicted = language.identify_languages(rows, language.train_language_model(docs))
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
