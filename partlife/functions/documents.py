@@ -5,49 +5,61 @@ nulls, and it turns `12` into the string "12". A variant keeps all of these apar
 functions take a JSON path and give null for an absent key, JSON null or a value of another type.
 """
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from partlife.functions import ColumnOrName, as_column
 
-_IN_ENVELOPE = "$[0][0][0].body"
+# Drawn at random, so that no input can hold it.
+_END_MARK = secrets.token_hex(8)
 _ARRAY_START = r"^\s*\["
 _OBJECT_START = r"^\s*\{"
 _FIRST_KEY_START = r'^\s*\{\s*"'
 
 
 def _envelope(text: ColumnOrName, start: str) -> Column:
-    # Spark's parser stops after the first value, so it would accept `[1] junk`. Inside an
-    # envelope the leftover text is a syntax error.
-    wrapped = F.concat(F.lit('[[[{"body":'), text, F.lit("}]]]"))
+    # Spark's parser stops after the first value, so it would accept `[1] junk`. A text is exactly
+    # one value only if, in an array of it and a mark, the mark comes out second.
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
     return F.try_parse_json(F.when(as_column(text).rlike(start), wrapped))
 
 
+def _is_whole(envelope: Column) -> Column:
+    return F.try_variant_get(envelope, "$[1]", "string").eqNullSafe(_END_MARK)
+
+
+def _parsed(text: ColumnOrName, start: str, read: Callable[[Column, str], Column]) -> Column:
+    # Passing through a list of one binds the envelope to a name, so it is parsed only once.
+    envelopes = F.array(_envelope(text, start))
+    return F.transform(envelopes, lambda one: F.when(_is_whole(one), read(one, "$[0]")))[0]
+
+
 def is_array(text: ColumnOrName) -> Column:
     """Whether a text is a well-formed JSON array. Never null."""
-    return _envelope(text, _ARRAY_START).isNotNull()
+    return _is_whole(_envelope(text, _ARRAY_START))
 
 
 def is_object(text: ColumnOrName) -> Column:
     """Whether a text is a well-formed JSON object. Never null."""
-    return _envelope(text, _OBJECT_START).isNotNull()
+    return _is_whole(_envelope(text, _OBJECT_START))
 
 
 def parse_array(text: ColumnOrName, keys: Sequence[str] = ()) -> Column:
     """A well-formed JSON array in the form that `elements_at` gives; null for any other text."""
-    return elements_at(_envelope(text, _ARRAY_START), _IN_ENVELOPE, keys)
+    return _parsed(text, _ARRAY_START, lambda document, path: elements_at(document, path, keys))
 
 
 def parse_object(text: ColumnOrName) -> Column:
     """A well-formed JSON object as a variant; null for any other text."""
-    return value_at(_envelope(text, _OBJECT_START), _IN_ENVELOPE)
+    return _parsed(text, _OBJECT_START, value_at)
 
 
 def parse_payload(text: ColumnOrName) -> Column:
     """A well-formed JSON object with at least one key as a variant; null for any other text."""
-    return value_at(_envelope(text, _FIRST_KEY_START), _IN_ENVELOPE)
+    return _parsed(text, _FIRST_KEY_START, value_at)
 
 
 def value_at(document: ColumnOrName, path: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 LAST_JSON_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 # Shuffle files go when their query ends, not when the JVM next happens to collect its garbage.
 PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     LAST_JSON_KEY_WINS: "true",
@@ -18,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # The library's own results do not depend on the zone; this is for users' SQL.
     "spark.sql.session.timeZone": "UTC",
+    # JSON bodies compress about tenfold and are slow to parse, so a small split is much work.
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams accept rows however late, so their state grows and belongs on disk, not on the heap.
@@ -36,7 +39,28 @@ DEFAULT_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults, overridden by `settings`."""
     options = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("partlife").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("partlife").config(map=options).getOrCreate()
+    size_for_one_machine(spark)
+    return spark
+
+
+def size_for_one_machine(spark: SparkSession) -> None:
+    """Give a local session one shuffle partition per core, unless it has been given a number.
+
+    Adaptive execution merges needless partitions, but not those of stream state or of buckets.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Readers call this, since Spark offers no way to ask for it in a single expression."""
+    spark.conf.set(LAST_JSON_KEY_WINS, "true")
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -1,31 +1,11 @@
 """Running a stream into keyed tables, with every batch applied exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from partlife.storage.keyed_table import KeyedTable
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-@contextmanager
-def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
-    """On a single machine with nothing configured, keep one state store per core instead of 200.
-
-    Adaptive execution cannot merge state partitions. A stream copies its settings as it starts.
-    """
-    context = spark.sparkContext
-    applies = context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None
-    if applies:
-        spark.conf.set(_PARTITIONS, context.defaultParallelism)
-    try:
-        yield
-    finally:
-        if applies:
-            spark.conf.unset(_PARTITIONS)
-
 
 def catch_up(rows: DataFrame, root: str, handle_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass all waiting batches to `handle_batch`, keeping offsets and state under `root`.
@@ -33,14 +13,13 @@ def catch_up(rows: DataFrame, root: str, handle_batch: Callable[[DataFrame, int]
     After a stop Spark replays the last batch under the same id, so the handler must write with
     `KeyedTable.merge(..., batch_id)`. An aggregation passes on the groups that the batch changed.
     """
-    writer = (
+    query = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(handle_batch)
         .trigger(availableNow=True)
+        .start()
     )
-    with _state_sized_for_one_machine(rows.sparkSession):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -1,8 +1,6 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -62,6 +60,5 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; the final one if the result has been collected."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    helpers = result.sparkSession._jvm.PythonSQLUtils
+    return helpers.explainString(result._jdf.queryExecution(), "formatted")

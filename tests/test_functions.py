@@ -102,3 +102,13 @@ def test_file_stems(assert_maps):
         names.file_stem(F.lit("c1"), "x"),
         {"brake pad/rear": "c1--brake-pad-rear", None: "c1--unknown", "": "c1--"},
     )
+
+
+def test_nothing_may_follow_the_json_value(assert_maps):
+    tails = [',"x":2', "}]]] junk", ",2", "] junk", ',"', ",", " []"]
+    for value, check, parse in (
+        ("[1]", documents.is_array, documents.parse_array),
+        ('{"a":1}', documents.is_object, documents.parse_payload),
+    ):
+        expected = {value + tail: [False] * 2 for tail in tails} | {f" {value}\n": [True] * 2}
+        assert_maps(F.array(check("x"), parse("x").isNotNull()), expected)
