@@ -10,9 +10,10 @@ from partlife.functions.documents import entries_at, json_type
 from partlife.operators.keyed import computed_once
 
 EXTRA = "_extra"
-OVERFLOW = "other_values"
 
 _KEY_METADATA = "payload_key"
+# Columns that storing a table can add to it.
+_BOOKKEEPING_NAMES = ("_bucket", "_deleted", "_key", "_part", "_rank", "_set")
 _COLUMN_TYPES = {
     frozenset({"whole"}): "bigint",
     frozenset({"number"}): "double",
@@ -27,12 +28,11 @@ def extra_entries(payload: ColumnOrName, known: Collection[str]) -> Column:
     return F.map_filter(entries_at(payload), lambda key, _: ~key.isin(*known)).alias(EXTRA)
 
 
-def widen(rows: DataFrame, max_columns: int = 1000) -> DataFrame:
+def widen(rows: DataFrame) -> DataFrame:
     """Replace the `EXTRA` column, if any, by one column per key found anywhere in `rows`.
 
     A key with values of one scalar type gets that type; any other key holds JSON text, so no
-    value is lost. If there are more than `max_columns` keys, the commonest become columns and
-    the rest stay together in a map column `OVERFLOW`.
+    value is lost. `rows` is read twice, so it should be cheap to compute.
     """
     if EXTRA not in rows.columns:
         return rows
@@ -41,24 +41,19 @@ def widen(rows: DataFrame, max_columns: int = 1000) -> DataFrame:
         rows.select(F.explode_outer(EXTRA))
         .where("key IS NOT NULL")
         .groupBy("key")
-        .agg(F.collect_set(kind).alias("kinds"), F.count("*").alias("uses"))
-        .orderBy(F.desc("uses"), "key")
-        .take(max_columns + 1)
+        .agg(F.collect_set(kind).alias("kinds"))
     )
-    kinds = {row.key: frozenset(row.kinds) - {"null"} for row in found[:max_columns]}
+    kinds = {row.key: frozenset(row.kinds) - {"null"} for row in found.collect()}
 
     columns: list[ColumnOrName] = [name for name in rows.columns if name != EXTRA]
-    taken = {name.lower() for name in (*rows.columns, OVERFLOW, "")}
+    taken = {name.lower() for name in (*rows.columns, "")}
     for key in sorted(kinds):
         name = key
-        while name.lower() in taken:
+        while name.lower() in taken or name.lower() in _BOOKKEEPING_NAMES:
             name = f"payload_{name}"
         taken.add(name.lower())
         value = _typed(F.try_element_at(EXTRA, F.lit(key)), kinds[key])
         columns.append(value.alias(name, metadata={_KEY_METADATA: key}))
-    if len(found) > max_columns:
-        rest = F.map_filter(EXTRA, lambda key, _: ~key.isin(*kinds))
-        columns.append(F.transform_values(rest, lambda _, value: F.to_json(value)).alias(OVERFLOW))
     return computed_once(rows, EXTRA, F.col(EXTRA)).select(*columns)
 
 
@@ -68,6 +63,11 @@ def _typed(value: Column, kinds: frozenset[str]) -> Column:
     return F.nullif(F.to_json(value), F.lit("null"))
 
 
+def fixed_columns(wide: DataFrame) -> list[str]:
+    """The columns of a widened table that are there whatever keys its payloads have."""
+    return [field.name for field in wide.schema if _KEY_METADATA not in field.metadata]
+
+
 def with_extra_keys_listed(wide: DataFrame) -> DataFrame:
     """A widened table with a fixed schema: `extra_keys` names the other keys that hold a value."""
     fixed, keys = [], []
@@ -80,7 +80,4 @@ def with_extra_keys_listed(wide: DataFrame) -> DataFrame:
     listed = wide.toDF(*(f"_{index}" for index in range(len(wide.columns)))).select(
         *fixed, F.array(*keys).cast("array<string>").alias("extra_keys")
     )
-    if OVERFLOW in wide.columns:
-        rest = F.map_keys(F.map_filter(OVERFLOW, lambda _, text: text != "null"))
-        listed = listed.withColumn("extra_keys", F.concat("extra_keys", rest)).drop(OVERFLOW)
     return listed.withColumn("extra_keys", F.array_join(F.sort_array("extra_keys"), ","))

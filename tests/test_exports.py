@@ -49,3 +49,12 @@ def test_stored_open_tables_have_a_column_per_key(spark, tmp_path, job, table):
     job(spark, write_tables(tmp_path / "raw", bike_list=bikes), output)
     stored = Release.current(spark, output).read(table)
     assert rows_of(stored, "calories", "weight") == [(None, '"light"'), (70, "8.5")]
+
+
+def test_any_number_of_keys_get_their_columns(spark, tmp_path):
+    bikes = [bike(f"B{n}", usage=json.dumps({f"k{n:04}": n})) for n in range(1500)]
+    output = str(tmp_path / "output")
+    relations.normalize_bike_usage(spark, write_tables(tmp_path / "raw", bike_list=bikes), output)
+    stored = Release.current(spark, output).read("bike_usage")
+    assert stored.columns[5:] == [f"k{n:04}" for n in range(1500)]
+    assert rows_of(stored.where("k1499 IS NOT NULL"), "bike_id", "k1499") == [("B1499", 1499)]
