@@ -18,11 +18,11 @@ def _each_clue() -> Column:
     return F.explode(F.array_distinct(F.concat(singles, pairs, whole))).alias("clue")
 
 
-def learn_votes(examples: DataFrame, min_vote: float = 0.05) -> DataFrame:
+def learn_votes(examples: DataFrame) -> DataFrame:
     """The model, from rows of `name` and `type`: each clue's `vote` for the types seen with it.
 
-    A vote is the type's share of the clue's rows. Shares below `min_vote` are treated as noise,
-    such as mislabelled components. Being a table, the model copes with any number of words.
+    A vote is the type's share of the clue's rows. Being a table, the model copes with any number
+    of words.
     """
     seen = materialize(
         examples.groupBy("name", "type")
@@ -33,11 +33,8 @@ def learn_votes(examples: DataFrame, min_vote: float = 0.05) -> DataFrame:
     )
     # The added row makes a clue that was seen once count for less than one seen often.
     totals = seen.groupBy("clue").agg((F.sum("rows") + 1).alias("total"))
-    return (
-        lookup(seen, totals, ["clue"], "inner")
-        .selectExpr("clue", "type", "rows / total AS vote")
-        .where(F.col("vote") >= min_vote)
-    )
+    votes = lookup(seen, totals, ["clue"], "inner")
+    return materialize(votes.selectExpr("clue", "type", "rows / total AS vote"))
 
 
 def elect_types(names: DataFrame, votes: DataFrame) -> DataFrame:

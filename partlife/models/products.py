@@ -4,7 +4,7 @@ Names tend to be a make and a model followed by anything at all: a size, the kin
 language, a remark. Which words are which is learnt from where they stand, with no word lists.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.models.features import words
@@ -14,47 +14,77 @@ from partlife.plans.lists import is_retired, listed_components
 from partlife.sources.tables import read_table
 from partlife.storage.scratch import materialize
 
-_STEM_WORDS = 2
-# A word describes parts if at least this share of its names have it after the stem.
+# Names tend to open with a make and a model, so what follows two words may describe the part.
+_OPENING_WORDS = 2
+# A word describes parts if at least this share of its names have it after the opening.
 _MIN_TRAILING_SHARE = 0.05
+# A number that fewer components use is judged by all numbers of its form, as 12s is by 10s and 11s.
+_MIN_USES_OF_NUMBER = 3
+# Shorter words that differ by a letter, such as XT and XTR, are different models and not typos.
+_MIN_RESPELT_LENGTH = 4
 # A part that has less than this share of a model's components is taken for a wrong label.
 _MIN_PART_SHARE = 0.1
 
 
-def _word_roles(names: DataFrame) -> DataFrame:
-    """Per word (`text`), whether it `describes` parts, as "rear" or "Kette" do, or `is_make`."""
-    stem_before = F.expr(
-        f"IF(place >= {_STEM_WORDS}, xxhash64(slice(words, 1, {_STEM_WORDS})), NULL)"
+def _describes() -> Column:
+    """Aggregate over occurrences of a word: whether it often trails, and not just one model."""
+    opening = F.expr(
+        f"IF(place >= {_OPENING_WORDS}, xxhash64(slice(words, 1, {_OPENING_WORDS})), NULL)"
     )
-    often_trails = F.count(stem_before) >= _MIN_TRAILING_SHARE * F.count("*")
-    trails_several = F.min(stem_before) != F.max(stem_before)
-    vocabulary = materialize(
-        names.select("*", F.posexplode("words").alias("place", "text"))
-        .groupBy("text")
-        .agg(
-            F.sum("uses").alias("uses"),
-            (often_trails & trails_several).alias("describes"),
-            F.expr("count(*) > 1 AND count_if(place = 0) > count(*) / 2 AS is_make"),
+    often_trails = F.count(opening) >= _MIN_TRAILING_SHARE * F.count("*")
+    return (often_trails & (F.min(opening) != F.max(opening))).eqNullSafe(True)
+
+
+def _word_roles(names: DataFrame) -> DataFrame:
+    """Per word (`text`), whether it `describes` parts, as "rear" or "11s" do, or `is_make`."""
+    each_word = names.select("*", F.posexplode("words").alias("place", "text"))
+    spellings = each_word.groupBy("text").agg(F.sum("uses").alias("uses"))
+    # A misspelt word is too rare to show its role, and must not pass for a model of its own.
+    spellings = materialize(
+        lookup(spellings, _respellings(spellings), ["text"]).selectExpr(
+            "text", "coalesce(correction, text) AS word"
         )
     )
-    # A misspelt word is too rare to show its role, so it takes that of its correction.
-    intended = lookup(vocabulary.select("text"), corrections(vocabulary), ["text"])
-    intended = intended.withColumn("correction", F.coalesce("correction", "text"))
-    roles = vocabulary.selectExpr("text AS correction", "describes", "is_make")
-    return lookup(intended, roles, ["correction"]).drop("correction")
+    occurrences = materialize(
+        lookup(each_word.drop("words"), spellings, ["text"])
+        .groupBy("name", "uses")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
+    )
+    occurrences = occurrences.select("*", F.posexplode("words").alias("place", "word")).withColumn(
+        "form", F.regexp_replace("word", r"\p{N}", "9")
+    )
+    forms = occurrences.groupBy("form").agg(_describes().alias("form_describes"))
+    roles = occurrences.groupBy("word", "form").agg(
+        F.sum("uses").alias("uses"),
+        _describes().alias("describes"),
+        F.expr("count(*) > 1 AND count_if(place = 0) > count(*) / 2 AS is_make"),
+    )
+    roles = lookup(roles, forms, ["form"]).selectExpr(
+        "word",
+        f"describes OR (uses < {_MIN_USES_OF_NUMBER} AND form_describes) AS describes",
+        "is_make",
+    )
+    return lookup(spellings, roles, ["word"]).drop("word")
+
+
+def _respellings(texts: DataFrame) -> DataFrame:
+    """The `corrections` that change no number and no short word."""
+    digits, corrected_digits = (F.regexp_replace(c, r"\P{N}", "") for c in ("text", "correction"))
+    changed = F.array_except(F.split("correction", " "), F.split("text", " "))
+    is_long = F.exists(changed, lambda word: F.length(word) >= _MIN_RESPELT_LENGTH)
+    return corrections(texts).where((digits == corrected_digits) & is_long)
 
 
 def product_stems(names: DataFrame) -> DataFrame:
     """(`name`, `stem`): the make and model in each of the distinct `name`s with their `uses`.
 
-    Sizes and descriptive words are left out and typos are corrected. A name that has no other
-    words, such as "Chain 11s", gets no row.
+    The stem is every word but sizes, counters such as "#2" and descriptive words, with typos
+    corrected. A name that has no other words, such as "Chain 11s", gets no row.
     """
-    without_sizes = F.filter(words("name"), lambda word: ~word.rlike(r"^\p{N}"))
-    names = materialize(names.withColumn("words", without_sizes))
+    names = materialize(names.withColumn("words", words(F.regexp_replace("name", r"#\d+", ""))))
     each_word = names.select("name", "uses", F.posexplode("words").alias("place", "text"))
     # A word in front of a make, as in "New Acme Swift", is not part of the stem.
-    stem = f"array_join(slice(kept.text, IF(get(kept, 1).is_make, 2, 1), {_STEM_WORDS}), ' ')"
+    stem = "array_join(slice(kept.text, IF(get(kept, 1).is_make, 2, 1), size(kept)), ' ')"
     stems = materialize(
         lookup(each_word, _word_roles(names), ["text"])
         .where("NOT describes")
@@ -62,7 +92,7 @@ def product_stems(names: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("place", "text", "is_make"))).alias("kept"))
         .selectExpr("name", "uses", f"{stem} AS text")
     )
-    respelt = corrections(stems.groupBy("text").agg(F.sum("uses").alias("uses")))
+    respelt = _respellings(stems.groupBy("text").agg(F.sum("uses").alias("uses")))
     return lookup(stems, respelt, ["text"]).selectExpr("name", "coalesce(correction, text) AS stem")
 
 

@@ -221,6 +221,22 @@ def test_spellings_sizes_and_languages_fall_into_one_product(spark, tmp_path):
     )
 
 
+def test_models_that_differ_in_a_later_word_or_a_number_stay_apart(spark, tmp_path):
+    # The makes and models are made up for the test.
+    common = ["Acme Trek Plus", "Acme Ridge XT", "Borealis GP 5000", "Cirrus 105"]
+    rare = ["Acme Trek Racer", "Acme Ridge", "Acme Ridge LX", "Acme Ridge XTR", "Borealis GP 4000"]
+    models = {name: name for name in [*common, *rare, "Cirrus 600"]} | {
+        "Acme Trek Pluss": "Acme Trek Plus",
+        "Acme Trek Plus 32mm": "Acme Trek Plus",
+        "Borealis GP 5000 28mm": "Borealis GP 5000",
+    }
+    rows = [listing(f"c{n}", "retired", name=name) for n, name in enumerate([*models, *common * 6])]
+    catalog = product_catalog_from_names(spark, write_tables(tmp_path, component_list=rows))
+    assert dict(rows_of(catalog, "name", "product")) == {
+        name: f"{model.lower()} chain" for name, model in models.items()
+    }
+
+
 def test_the_catalog_covers_every_named_component(spark, large_sample_dir, hostile_dir):
     for data_dir in (hostile_dir, large_sample_dir):
         catalog = product_catalog_from_names(spark, data_dir).toPandas()
