@@ -1,10 +1,12 @@
-"""Following single links to their end."""
+"""Graphs in which a node has at most one link: chains, the cycles they run into, and trees."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partlife.operators.keyed import lookup
-from partlife.storage.scratch import materialize, materialize_measuring
+from partlife.storage.scratch import discard, materialize, materialize_measuring
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -23,8 +25,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
     # that remain are endless.
     ended_before, ended = -1, 0
     while ended > ended_before:
-        ended_before = ended
+        before, ended_before = state, ended
         state, ended = materialize_measuring(_jump(state), F.count_if("ended"))
+        discard(before)
 
     to_last_link = lookup(links.select("node"), state, ["node"]).selectExpr(
         "node", "coalesce(last, node) AS last", "coalesce(hops, 0) AS hops", "NOT ended AS endless"
@@ -35,6 +38,61 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
 
 
+def cycle_members(links: DataFrame) -> DataFrame:
+    """The nodes on cycles, given `links` with at most one per node.
+
+    Returns (`node`, `cycle`, `hops`): the least node of the cycle, and the links that lead to it.
+    Every pass doubles how far each node has looked, and drops those whose chain has ended. Once
+    they have looked further than there are nodes left, all have got onto a cycle and around it.
+    """
+    start = links.selectExpr("node", "parent AS last", "struct(node AS cycle, 0L AS hops) AS least")
+    state, remaining = materialize_measuring(start, F.count("*"))
+    reach = 1
+    while reach < remaining:
+        before, ahead = state, state.toDF("last", "next_last", "further")
+        jumped = lookup(state, ahead, ["last"], "inner").selectExpr(
+            "node",
+            "next_last AS last",
+            f"least(least, struct(further.cycle, further.hops + {reach} AS hops)) AS least",
+        )
+        state, remaining = materialize_measuring(jumped, F.count("*"))
+        discard(before)
+        reach *= 2
+    arrivals = state.selectExpr("last AS node").distinct()
+    return state.join(arrivals, "node", "semi").select("node", "least.*")
+
+
+def totals_below(links: DataFrame, values: DataFrame, totals: Sequence[Column]) -> DataFrame:
+    """Per `node` of a forest that has any below it, `totals` over all of those, and their `depth`.
+
+    `values` has a row for every node that has a link. Each total must keep its column's name and
+    work on its own results, as sums and maxima do. Every pass doubles the depth that the totals
+    cover and has one row per node, so no pairs of nodes are built.
+    """
+
+    def lifted(rows: DataFrame, jumps: DataFrame, height: int) -> DataFrame:
+        moved = rows.join(jumps, "node").drop("node").withColumnRenamed("parent", "node")
+        return moved.withColumn("depth", F.col("depth") + height)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy("node").agg(F.max("depth").alias("depth"), *totals))
+
+    below = summed(lifted(values.withColumn("depth", F.lit(0)), links, 1))
+    jumps, remaining = materialize_measuring(links.join(below, "node", "semi"), F.count("*"))
+    reach = 1
+    while remaining:
+        superseded = below, jumps
+        below = summed(below.unionByName(lifted(below, jumps, reach)))
+        doubled = lookup(jumps, jumps.toDF("parent", "further"), ["parent"], "inner")
+        jumps, remaining = materialize_measuring(
+            doubled.selectExpr("node", "further AS parent"), F.count("*")
+        )
+        for stored in superseded:
+            discard(stored)
+        reach *= 2
+    return below
+
+
 def _jump(state: DataFrame) -> DataFrame:
     """Extend each row by the row of the node that it has got to."""
     ahead = state.selectExpr(

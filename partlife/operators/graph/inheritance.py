@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partlife.operators.keyed import lookup, union_all
 from partlife.session import concurrently
-from partlife.storage.scratch import materialize, materialize_measuring
+from partlife.storage.scratch import discard, materialize, materialize_measuring
 
 # On a cycle, shortcuts could double for ever. This many doublings keep their hops within an int.
 _MAX_DOUBLINGS = 24
@@ -39,6 +39,11 @@ def reaching(goals: DataFrame, links: DataFrame) -> DataFrame:
     return inherit(goals.selectExpr("node", "0 AS hops").distinct(), free_links).select("node")
 
 
+def reached_from(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `node` that is one of the `starts` or that one of them reaches over stored `links`."""
+    return reaching(starts, links.selectExpr("parent AS node", "node AS parent"))
+
+
 def spread_least(
     facts: DataFrame, links: DataFrame, least: str, shortcuts_per_node: int = 8
 ) -> DataFrame:
@@ -82,14 +87,16 @@ def _pass_down(facts: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _improve(facts: DataFrame, links: DataFrame, least: str) -> tuple[DataFrame, int]:
-    """One pass: the facts after it, and how many of them are new or better."""
+    """One pass: the facts that supersede the given ones, and how many are new or better."""
     known = facts.withColumn("_before", F.col(least))
     best = (
         union_all([known, _pass_down(facts.where("_is_new"), links)])
         .groupBy(*facts.drop(least, "_is_new").columns)
         .agg(F.min(least).alias(least), F.expr(f"NOT min({least}) <=> min(_before) AS _is_new"))
     )
-    return materialize_measuring(best, F.count_if("_is_new"))
+    improved = materialize_measuring(best, F.count_if("_is_new"))
+    discard(facts)
+    return improved
 
 
 def _few_per_node(links: DataFrame, limit: int) -> DataFrame:

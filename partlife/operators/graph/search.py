@@ -11,29 +11,19 @@ the search started. The work is split by difficulty, and each tier is exact:
 3. Searches that leave their task, as in a very large neighbourhood, are finished with joins.
 """
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from partlife.operators.graph.chains import follow_chains
+from partlife.operators.graph.chains import cycle_members, follow_chains
 from partlife.operators.graph.inheritance import reaching
-from partlife.operators.keyed import first_per_key, lookup
-from partlife.operators.ordered import position, scan_in_order
+from partlife.operators.graph.search_in_task import SEARCHED, search_partition
+from partlife.operators.keyed import first_per_key, lookup, union_all
+from partlife.operators.ordered import running_sum, scan_in_order
 from partlife.storage.scratch import materialize, materialize_measuring
+from partlife.storage.shipping import ship_library
 
 _STEPS_PER_PASS = 4
-_SEARCHED = pa.schema(
-    {
-        "node": pa.string(),
-        "degree": pa.int64(),
-        "root": pa.string(),
-        "on_any_path": pa.bool_(),
-        "left_task": pa.bool_(),
-    }
-)
 
 
 def first_roots(choices: DataFrame, *extras: Column) -> DataFrame:
@@ -104,66 +94,12 @@ def _search_in_tasks(choices: DataFrame) -> DataFrame:
     Rebalancing keeps a neighbourhood together only while it fits Spark's advisory partition size.
     A larger one is cut, even through the choices of one node, which its `degree` gives away.
     """
-
-    # Nested, so that it is shipped by value and executors need not have this package.
-    def search_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options, degrees = {}, {}
-        for batch in batches:
-            for node, degree, parent, root in zip(*batch.to_pydict().values()):
-                options.setdefault(node, []).append((parent, root))
-                degrees[node] = degree
-
-        elsewhere = object()
-        # What entering a node yields on any path. Nodes that are not wholly here yield elsewhere.
-        settled = {node: elsewhere for node in options if len(options[node]) < degrees[node]}
-        answers = {}
-
-        def search(start: str) -> None:
-            path, seen, met_again, found = [(start, iter(options[start]))], {start}, set(), None
-            while path and found is None:
-                choice = next(path[-1][1], None)
-                if choice is None:
-                    path.pop()
-                    continue
-                parent, found = choice
-                if parent in seen:
-                    met_again.add(parent)
-                elif parent in options and parent not in settled:
-                    seen.add(parent)
-                    path.append((parent, iter(options[parent])))
-                elif parent is not None:
-                    found = settled.get(parent, elsewhere)
-            # The path shares the start's answer up to its first fork inside a cycle.
-            in_cycle = False
-            for node, _ in path:
-                answers[node] = found
-                in_cycle = in_cycle or node in met_again
-                if in_cycle and degrees[node] > 1:
-                    return
-            settled.update(dict.fromkeys(seen))
-            settled.update((node, found) for node, _ in path)
-
-        for node in options:
-            if node not in settled and node not in answers:
-                search(node)
-        answers |= settled
-        rows = [
-            {
-                "node": node,
-                "degree": degrees[node],
-                "root": None if answer is elsewhere else answer,
-                "on_any_path": node in settled,
-                "left_task": answer is elsewhere,
-            }
-            for node, answer in answers.items()
-        ]
-        yield pa.RecordBatch.from_pylist(rows, _SEARCHED)
-
+    ship_library(choices.sparkSession)
     return (
         choices.hint("rebalance", "neighbourhood")
         .sortWithinPartitions("place")
         .select("node", "degree", "parent", "root")
-        .mapInArrow(search_partition, from_arrow_schema(_SEARCHED))
+        .mapInArrow(search_partition, from_arrow_schema(SEARCHED))
     )
 
 
@@ -207,46 +143,95 @@ def _walk_between_forks(choices: DataFrame, starts: DataFrame) -> DataFrame:
 
     forks = with_fork_ahead_of(choices.where("degree > 1"), "parent")
     starts = with_fork_ahead_of(starts, "node")
-    walked = _walk(
+    walked = _search_forks(
         forks.selectExpr("node", "place", "fork AS parent", "root"),
         starts.selectExpr("fork AS node").distinct(),
     )
     return lookup(starts, walked.withColumnRenamed("node", "fork"), ["fork"]).select("node", "root")
 
 
-def _walk(choices: DataFrame, starts: DataFrame) -> DataFrame:
-    """Search from all starts at once, one choice per join. Every start must reach some root.
+def _search_forks(choices: DataFrame, starts: DataFrame) -> DataFrame:
+    """The root of each of the `starts`, all of which must reach one.
 
-    A search is one row: the nodes it has `seen`, and `todo`, a stack of the choices to try next.
-    Choices are numbered from the last, so the number also tells how many remain.
+    Searches are run from the cycles of first choices. A node whose first choices lead to such a
+    cycle shares the root found from there, unless that search left the cycle and so might meet it.
     """
     choices = first_per_key(choices.where("NOT node <=> parent"), ["node", "parent"], "place")
-    numbered = scan_in_order(choices, ["node"], [F.desc("place")], {"remaining": position()})
-    steps = materialize(numbered.selectExpr("struct(node, remaining) AS at", "parent", "root"))
-    entries = steps.groupBy(F.col("at.node").alias("parent")).agg(F.max("at").alias("entry"))
-    steps = materialize(lookup(steps, entries, ["parent"]).withColumnRenamed("root", "exit"))
+    choices = materialize(choices)
+    heads = materialize(first_per_key(choices, ["node"], "place"))
+    links = heads.where("root IS NULL").select("node", "parent")
+    cycles = materialize(cycle_members(links))
+    entries, steps = _contract_cycles(choices, cycles)
+
+    from_cycles = _walk(entries.join(cycles, "node", "semi"), steps)
+    shared = union_all([heads.where("root IS NOT NULL"), from_cycles.where("NOT went_on")])
+    tails = follow_chains(materialize(links.join(cycles, "node", "anti")))
+    inherited = lookup(tails, shared.selectExpr("node AS top", "root"), ["top"], "inner")
+    known = union_all([heads.where("root IS NOT NULL"), from_cycles, inherited])
+    known = materialize(starts.join(known.select("node", "root"), "node", "left"))
+    rest = _walk(entries.join(known.where("root IS NULL"), "node", "semi"), steps)
+    return known.where("root IS NOT NULL").unionByName(rest.drop("went_on"))
+
+
+def _contract_cycles(choices: DataFrame, cycles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Make each cycle of first choices one `unit` with a circular list of exits.
+
+    A search that enters such a cycle goes all the way around and then backs up, so it tries the
+    exits of the node before its entry first. Any other node is a unit of its own. Returns each
+    node's `entry` (its unit, first exit, and number of exits), and the `steps`, one per exit.
+    """
+    nodes = choices.select("node").distinct().join(cycles, "node", "left")
+    nodes = materialize(nodes.selectExpr("node", "coalesce(cycle, node) AS unit", "hops"))
+    parents = nodes.selectExpr("node AS parent", "unit AS parent_unit")
+    exits = lookup(lookup(choices, nodes, ["node"]), parents, ["parent"])
+    exits = exits.where("NOT unit <=> parent_unit").withColumn("is_exit", F.lit(1))
+    numbered = scan_in_order(
+        union_all([exits, nodes.withColumn("is_exit", F.lit(0))]),
+        ["unit"],
+        ["hops", F.desc("is_exit"), "place"],
+        {"passed": running_sum("is_exit")},
+    )
+    sizes = numbered.groupBy("unit").agg(F.sum("is_exit").alias("exits"))
+    numbered = materialize(lookup(numbered, sizes, ["unit"]))
+    entries = numbered.where("is_exit = 0").selectExpr(
+        "node", "struct(unit, passed % exits AS number, exits AS remaining) AS entry"
+    )
+    steps = numbered.where("is_exit = 1").selectExpr(
+        "unit", "passed - 1 AS number", "passed % exits AS following", "parent", "root AS exit"
+    )
+    return entries, materialize(lookup(steps, entries.toDF("parent", "entry"), ["parent"]))
 
-    searches = lookup(starts, entries.withColumnRenamed("parent", "node"), ["node"]).selectExpr(
-        "node", "string(NULL) AS root", "array(node) AS seen", "array(entry) AS todo"
+
+def _walk(entries: DataFrame, steps: DataFrame) -> DataFrame:
+    """Search from all `entries` at once, one exit per join: each `root`, and if it `went_on`.
+
+    A search is one row: the units it has `seen`, and `todo`, a stack of the exits to try next.
+    """
+    searches = entries.selectExpr(
+        "node", "string(NULL) AS root", "array(entry.unit) AS seen", "array(entry) AS todo"
     )
-    while True:
+    finished, running = [], True
+    while running:
+        # Most searches end at their first exit.
+        for _ in range(_STEPS_PER_PASS if finished else 1):
+            searches = _try_next_exit(searches, steps)
         searches, running = materialize_measuring(searches, F.count_if(F.isnull("root")))
-        if not running:
-            return searches.select("node", "root")
-        for _ in range(_STEPS_PER_PASS):
-            searches = _try_next_choice(searches, steps)
+        finished.append(searches.where("root IS NOT NULL"))
+        searches = searches.where("root IS NULL")
+    return union_all(finished).selectExpr("node", "root", "size(seen) > 1 AS went_on")
 
 
-def _try_next_choice(searches: DataFrame, steps: DataFrame) -> DataFrame:
-    enters = "root IS NULL AND NOT array_contains(seen, parent)"
-    tried = lookup(searches.withColumn("at", F.get("todo", 0)), steps, ["at"])
-    return tried.selectExpr(
+def _try_next_exit(searches: DataFrame, steps: DataFrame) -> DataFrame:
+    enters = "root IS NULL AND NOT array_contains(seen, entry.unit)"
+    rest_of_unit = "struct(unit, following AS number, remaining - 1 AS remaining)"
+    at = searches.withColumn("at", F.get("todo", 0)).select("*", "at.*")
+    return lookup(at, steps, ["unit", "number"]).selectExpr(
         "node",
         "coalesce(root, exit) AS root",
-        f"IF({enters}, array_append(seen, parent), seen) AS seen",
+        f"IF({enters}, array_append(seen, entry.unit), seen) AS seen",
         f"""concat(
             IF({enters}, array(entry), array()),
-            IF(at.remaining > 1, array(struct(at.node, at.remaining - 1 AS remaining)), array()),
+            IF(remaining > 1, array({rest_of_unit}), array()),
             slice(todo, 2, size(todo))
         ) AS todo""",
     )

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.functions.times import MICROS_PER_DAY, instant, micros_between, midnight, utc_date
-from partlife.operators.graph.chains import follow_chains
+from partlife.operators.graph.chains import cycle_members, follow_chains, totals_below
 from partlife.operators.graph.groups import connected_groups, cyclic_groups
-from partlife.operators.graph.inheritance import inherit, reaching
+from partlife.operators.graph.inheritance import inherit, reached_from, reaching
 from partlife.operators.intervals import contains, merge_periods
-from partlife.operators.keyed import first_per_key, lookup
+from partlife.operators.keyed import first_per_key, lookup, union_all
 from partlife.plans.histories import (
     TARGET_FIELDS,
     TIME_FIELDS,
@@ -82,26 +82,55 @@ def follow_open_mounts(details: DataFrame) -> DataFrame:
 
 
 def carrier_totals(component_list: DataFrame, details: DataFrame) -> DataFrame:
-    """Per carrier, totals over the components that open mounts put on it. Each counts once."""
+    """Per carrier, totals over the components that open mounts put on it. Each counts once.
+
+    Tree-shaped assemblies are added up from below. Pairs of member and carrier are built only
+    above a component with several carriers or on a cycle, where paths can meet again.
+    """
     open_mounts = _all_mounts(details, "removed_at").where(is_open())
     links = materialize(_carrier_links(open_mounts).where("node != parent").distinct())
-    memberships = inherit(links.selectExpr("node", "parent AS carrier_id", "1 AS hops"), links)
-
-    listed = listed_components(component_list)
-    members = listed.selectExpr("id AS node", "status", "km")
-    totals = (
-        lookup(memberships.where("node != carrier_id"), members, ["node"])
-        .groupBy("carrier_id")
-        .agg(
-            F.expr("count_if(hops = 1) AS direct_members"),
-            F.count("*").alias("all_members"),
-            F.max("hops").alias("levels"),
-            F.count_if(is_retired()).alias("retired_members"),
-            F.max("km").alias("max_member_km"),
+    listed = materialize(listed_components(component_list).select("id", "type", "status", "km"))
+    members = links.groupBy("node").agg(
+        F.min("parent").alias("parent"), F.count("*").alias("links")
+    )
+    members = materialize(members.join(listed.withColumnRenamed("id", "node"), "node", "left"))
+    own = members.select(
+        "node",
+        F.lit(1).cast("bigint").alias("all_members"),
+        is_retired().eqNullSafe(True).cast("bigint").alias("retired_members"),
+        F.col("km").alias("max_member_km"),
+    )
+    totals = [
+        F.sum("all_members").alias("all_members"),
+        F.sum("retired_members").alias("retired_members"),
+        F.max("max_member_km").alias("max_member_km"),
+    ]
+
+    knots = union_all([members.where("links > 1"), cycle_members(members.where("links = 1"))])
+    tangled = materialize(reached_from(knots, links))
+    in_trees = totals_below(materialize(links.join(tangled, "node", "anti")), own, totals)
+    shared = materialize(links.join(tangled, "node", "semi"))
+    pairs = inherit(shared.selectExpr("node", "parent AS carrier", "1 AS hops"), shared)
+    loads = union_all([own.withColumn("depth", F.lit(0)), in_trees])
+    carried = lookup(pairs.where("node != carrier"), loads, ["node"], "inner").withColumns(
+        {"node": F.col("carrier"), "depth": F.col("depth") + F.col("hops")}
+    )
+    direct = links.selectExpr("parent AS node", "true AS is_direct")
+    return (
+        union_all([in_trees, carried, direct])
+        .groupBy(F.col("node").alias("id"))
+        .agg(F.count("is_direct").alias("direct_members"), F.max("depth").alias("levels"), *totals)
+        .join(listed, "id", "left")
+        .selectExpr(
+            "id AS carrier_id",
+            "type AS carrier_type",
+            "direct_members",
+            "all_members",
+            "levels",
+            "retired_members",
+            "max_member_km",
         )
     )
-    carriers = listed.selectExpr("id AS carrier_id", "type AS carrier_type")
-    return carriers.join(totals, "carrier_id", "right")
 
 
 def _ways_onto_bikes(mounted: DataFrame) -> DataFrame:

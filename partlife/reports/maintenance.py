@@ -154,6 +154,8 @@ def same_day_retirements(components: DataFrame, min_baskets: int = 2) -> DataFra
     )
     together = (
         kits.withColumn("type_a", F.explode("types"))
+        # Each of these rows holds its whole kit, so a large kit is shared out among tasks.
+        .hint("rebalance")
         .withColumn("type_b", F.expr("explode(array_remove(types, type_a))"))
         .groupBy("type_a", "type_b")
         .agg(F.sum("count").alias("baskets"))

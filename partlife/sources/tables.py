@@ -5,30 +5,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partlife.session import empty_table
+from partlife.session import accept_repeated_json_keys, empty_table
 from partlife.sources.schemas import TABLE_SCHEMAS
 from partlife.storage.location import Location
 
 log = logging.getLogger(__name__)
 
-# JSON bodies compress about tenfold and are slow to parse, so a few small files can hold much
-# work. Below this size per core they are spread over all cores; above it the scan already is.
-_TABLES_OF_BODIES = ("detail_responses", "list_backups")
-_SPREAD_BELOW_BYTES_PER_CORE = 32 * 2**20
-
 
 @dataclass(frozen=True)
 class Snapshot:
     """What a conversion reads: the current lists and the detail store.
 
-    In the raw tables null stands for an absent key, and so takes that key's default. Readers of
-    JSON fill in the defaults themselves and set `explicit_nulls`, so the nulls left are kept.
+    In the raw tables null stands for an absent key, and so takes that key's default. A reader of
+    JSON can fill in a field's default itself and name it in `explicit_nulls`, so its nulls stay.
     """
 
     bike_list: DataFrame
     component_list: DataFrame
     details: DataFrame
-    explicit_nulls: bool = False
+    explicit_nulls: tuple[str, ...] = ()
 
     @property
     def spark(self) -> SparkSession:
@@ -39,15 +34,12 @@ def read_table(
     spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False
 ) -> DataFrame:
     """One raw table. With `missing_ok`, a missing one logs a warning and has no rows."""
+    accept_repeated_json_keys(spark)
     location = Location(spark, f"{data_dir}/{name}.parquet")
     if missing_ok and not location.exists():
         log.warning("%s is missing and counts as empty", location)
         return empty_table(spark, TABLE_SCHEMAS[name])
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(str(location))
-    cores = spark.sparkContext.defaultParallelism
-    if name in _TABLES_OF_BODIES and location.size() < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(str(location))
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
@@ -62,6 +54,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
     """A raw table as a stream of the files that are added to it."""
+    accept_repeated_json_keys(spark)
     # As a glob, the path may name a single file as well as a folder.
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])

@@ -5,6 +5,8 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+_temporary_folders: list[str] = []
+
 
 class Location:
     """A path on local disk, HDFS or an object store, reached with the session's credentials."""
@@ -28,10 +30,6 @@ class Location:
         """Whether the path, read as a glob pattern, names at least one file or folder."""
         return bool(self._files.globStatus(self._path))
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files under the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
         matches = self._files.globStatus((self / pattern)._path)
@@ -66,4 +64,13 @@ class Location:
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(folder._path)
         self._files.deleteOnExit(folder._path)
+        _temporary_folders.append(f"{folder}/")
         return folder
+
+    def is_temporary(self) -> bool:
+        """Whether this lies in a folder that `make_temporary_folder` made in this run."""
+        return self._text.startswith(tuple(_temporary_folders))
+
+    def remove_if_temporary(self) -> None:
+        if self.is_temporary():
+            self._files.delete(self._path, True)

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +13,7 @@ from partlife.storage.location import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -40,7 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.sparkSession.conf.set(PROMPT_SHUFFLE_CLEANUP, "true")
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the folder of a result of `materialize` that nothing will read again.
+
+    Any other DataFrame is left alone, even one that is derived from such a result.
+    """
+    if path := _stored_at.pop(stored, None):
+        Location(stored.sparkSession, path).remove_if_temporary()
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

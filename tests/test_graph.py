@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from partlife.operators.graph.chains import follow_chains
+from partlife.operators.graph.chains import cycle_members, follow_chains
 from partlife.operators.graph.groups import connected_groups, cyclic_groups
 from partlife.operators.graph.inheritance import inherit
 from partlife.operators.graph.search import first_roots, search_by_joins
@@ -117,6 +117,29 @@ def test_search_has_no_depth_limit(spark):
     assert rows_of(search_by_joins(choices, choices.select("node"))) == expected
 
 
+def test_a_fork_at_every_node_of_a_long_ring_costs_no_more(spark):
+    size = 30_000
+    graph = {f"r{n}": [f"r{(n + 1) % size}", f"r{(n - 1) % size}", f"B{n}"] for n in range(size)}
+    graph |= {f"t{n}": [f"t{n - 1}" if n else "r8", "B of the tail"] for n in range(500)}
+    expected = sorted(
+        [(f"r{n}", f"B{(n - 1) % size}") for n in range(size)]
+        + [(f"t{n}", "B7") for n in range(500)]
+    )
+    choices = as_choices(spark, graph, "1")
+    assert found_roots(first_roots(choices)) == expected
+    assert rows_of(search_by_joins(choices, choices.select("node"))) == expected
+
+
+def test_cycles_are_found_and_numbered(spark):
+    graph = ring("a", 1) | ring("b", 4) | ring("c", 7) | {"0 tail": ["b2"]}
+    graph |= {f"line{n}": [f"line{n + 1}"] for n in range(20)}
+    assert rows_of(cycle_members(as_links(spark, graph))) == [
+        (f"{name}{n}", f"{name}0", -n % size)
+        for name, size in (("a", 1), ("b", 4), ("c", 7))
+        for n in range(size)
+    ]
+
+
 def test_chains_end_at_their_top_or_never(spark):
     line = {f"n{n}": [f"n{n + 1}"] for n in range(300)}
     graph = line | ring("r", 9) | {"tail": ["r3"], "self": ["self"], "short": ["top"]}
