@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
-from partlife.plans.normalize import BASE_TABLES, base_tables
-from partlife.plans.relations import RELATIONS, as_relations, register_views
+from partlife.plans.normalize import BASE_TABLES
+from partlife.plans.relations import as_relations, register_views, relation_names
+from partlife.plans.screening import Screened, screen
 from partlife.plans.summary import LIFETIMES, SUMMARY, lifetime_analysis, summarize
-from partlife.plans.validation import incomplete_records, rejected_records
+from partlife.plans.validation import faults
 from partlife.session import concurrently
 from partlife.sources.tables import Snapshot, read_snapshot
 from partlife.storage.releases import Release
@@ -21,7 +22,15 @@ log = logging.getLogger(__name__)
 REJECTED = "rejected_records"
 INCOMPLETE = "incomplete_records"
 
-_CHECKS = {REJECTED: rejected_records, INCOMPLETE: incomplete_records}
+# Files are sorted, so that Parquet's statistics let a filter on these columns skip most pages.
+_FILE_ORDER = {
+    "bikes": ("user_id",),
+    "bike_usage": ("bike_id",),
+    "bike_strava": ("bike_id",),
+    "components": ("user_id", "bike_id"),
+    "component_usage": ("component_id",),
+    "installations": ("user_id", "bike_id"),
+}
 
 
 class InvalidSnapshot(ValueError):
@@ -40,7 +49,11 @@ def convert(
     that identifies its input, such as the snapshot's date, and a restart with the same key keeps
     the tables that were already written.
     """
-    draft = Release.draft(snapshot.spark, output, run_key)
+    return finish_conversion(snapshot, Release.draft(snapshot.spark, output, run_key), strict)
+
+
+def finish_conversion(snapshot: Snapshot, draft: Release, strict: bool = False) -> Release:
+    """`convert` into a draft that may hold other tables already."""
     stage_base_tables(snapshot, draft, strict)
     if not draft.resume(LIFETIMES):
         draft.write(LIFETIMES, lifetime_analysis(summarize(stored_base_tables(draft))))
@@ -51,37 +64,31 @@ def convert(
 
 def stage_base_tables(snapshot: Snapshot, draft: Release, strict: bool = False) -> None:
     """The first part of `convert`: check the input and write the base tables, unpublished."""
-    checks = [partial(_check, snapshot, draft, name, strict) for name in _CHECKS]
-    write = partial(_write_base_tables, snapshot, draft)
+    screened = screen(snapshot)
+    check = partial(_check, screened, draft, strict)
+    missing = [name for name in BASE_TABLES if not draft.resume(name)]
+    writes = [partial(write_base_table, screened, draft, name) for name in missing]
     if strict:
-        concurrently(snapshot.spark, *checks)
-        write()
-    else:
-        concurrently(snapshot.spark, write, *checks)
+        check()
+    concurrently(snapshot.spark, check, *writes)
+
+
+def write_base_table(screened: Screened, draft: Release, name: str) -> None:
+    draft.write(name, widen(screened.base_table(name)).sortWithinPartitions(*_FILE_ORDER[name]))
 
 
-def _check(snapshot: Snapshot, draft: Release, name: str, strict: bool) -> None:
-    if not draft.resume(name):
-        draft.write(name, _CHECKS[name](snapshot))
-    if draft.row_count(name):
+def _check(screened: Screened, draft: Release, strict: bool) -> None:
+    names = (REJECTED, INCOMPLETE)
+    if missing := [name for name in names if not draft.resume(name)]:
+        found = dict(zip(names, faults(screened)))
+        concurrently(draft.root.spark, *(partial(draft.write, n, found[n]) for n in missing))
+    for name in filter(draft.row_count, names):
         message = f"{draft.row_count(name)} {name.replace('_', ' ')}, listed in {draft.path(name)}"
         if strict:
             raise InvalidSnapshot(message)
         log.warning(message)
 
 
-def _write_base_tables(snapshot: Snapshot, draft: Release) -> None:
-    missing = [name for name in BASE_TABLES if not draft.resume(name)]
-    if not missing:
-        return
-    tables = base_tables(snapshot)
-
-    def write(name: str) -> None:
-        draft.write(name, widen(tables[name]))
-
-    concurrently(snapshot.spark, *(partial(write, name) for name in missing))
-
-
 def stored_base_tables(release: Release) -> dict[str, DataFrame]:
     """The six base tables of a release as stored, in the form that `summarize` takes."""
     return {name: release.read(name) for name in BASE_TABLES}
@@ -103,7 +110,7 @@ def conversion_report(release: Release) -> DataFrame:
         f"'{SUMMARY}' AS relation", "total_components AS rows"
     )
     rejected = release.read(REJECTED).selectExpr("relation", "true AS rejected")
-    names = release.root.spark.range(1).select(F.explode(F.lit(list(RELATIONS))).alias("relation"))
+    names = relation_names(release.root.spark)
     return (
         union_all([names, *stored, summary, rejected])
         .groupBy("relation")

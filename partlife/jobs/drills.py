@@ -9,17 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.jobs.convert import conversion_report, convert, stage_base_tables
-from partlife.jobs.sync import (
-    INSTALMENTS,
-    detail_store,
-    list_store,
-    prepare_refresh,
-    save_instalment,
-    sync,
-)
+from partlife.jobs.sync import detail_store, list_store, prepare_refresh, save_instalment, sync
 from partlife.operators.keyed import union_all
 from partlife.service import RETIRED_SUFFIX
 from partlife.sources.tables import read_snapshot, read_table
+from partlife.storage.keyed_table import KeyedTable
 from partlife.storage.releases import Release
 from partlife.storage.scratch import scratch_folder
 
@@ -51,12 +45,20 @@ def convert_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sync_halfway(store: KeyedTable, data_dir: str) -> None:
+    """Store the changes of about half the components: at least one, and of several never all."""
+    outcomes, _ = prepare_refresh(store, data_dir)
+    changing = outcomes.where(
+        "action != 'skip' AND (paired_at IS NOT NULL OR superseded_file IS NOT NULL)"
+    ).withColumn("draw", F.shiftright(F.xxhash64("stem"), 2))
+    middle = changing.select(F.shiftright(F.min("draw") + F.max("draw"), 1)).first()[0]
+    save_instalment(store, changing.where(F.col("draw") <= F.lit(middle)))
+
+
 def sync_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the detail store once a refresh that stopped halfway has been restarted."""
     root = scratch_folder(spark, "details")
-    stopped = detail_store(spark, root)
-    outcomes, _ = prepare_refresh(stopped, data_dir)
-    save_instalment(stopped, outcomes, INSTALMENTS[0])
+    sync_halfway(detail_store(spark, root), data_dir)
 
     restarted = detail_store(spark, root)
     sync(restarted, data_dir)

@@ -11,17 +11,33 @@ from pyspark.sql import functions as F
 from partlife.functions.usage import distance_in
 from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
-from partlife.plans.normalize import SOURCE, base_tables, components_of
+from partlife.plans.normalize import SOURCE, components_of
+from partlife.plans.screening import screen
 from partlife.service import BIKES, COMPONENT_FEEDS
 from partlife.session import concurrently
 from partlife.sources.backups import of_feeds
 from partlife.sources.folders import DETAIL_FOLDER, read_packed_details
 from partlife.sources.tables import read_snapshot, read_table
-from partlife.storage.catalog import aggregate_bucketed, replace_bucketed_table
+from partlife.storage.catalog import (
+    Buckets,
+    aggregate_bucketed,
+    lasting_folder,
+    point_table,
+    require_replaceable,
+    write_bucketed,
+)
 from partlife.storage.releases import Release
 from partlife.storage.scratch import materialize
 from partlife.storage.text_files import FORMATS, read_text_files, write_text_files
 
+DEFAULT_BUCKETS = 16
+
+_COMPONENT_KEYS = {
+    "components": "id",
+    "component_usage": "component_id",
+    "installations": "component_id",
+}
+
 
 def publish_text_files(
     spark: SparkSession, folders: dict[str, tuple[DataFrame, str]], output: str | None
@@ -98,37 +114,36 @@ def clustered_component_tables(
 ) -> DataFrame:
     """Replace the catalog tables `<table>_by_component` and count each component's rows in them.
 
-    By default there is one bucket per core of the cluster.
+    The names move only once all three are written. Without `output`, the data goes under the
+    session's warehouse folder. The tables keep their number of `buckets` unless one is given.
     """
-    buckets = buckets or spark.sparkContext.defaultParallelism
-    tables = base_tables(read_snapshot(spark, data_dir))
-    release = Release.draft(spark, output)
-    counts = {
-        "component_usage": [F.count("*").alias("usage_rows")],
-        "installations": [
-            F.count("*").alias("installations"),
-            F.count_if(F.isnull("removed_at")).alias("open_installations"),
-        ],
-    }
-
-    def store(name: str, key: str) -> DataFrame:
-        rows, catalog_name = widen(tables[name].drop(SOURCE)), f"{name}_by_component"
-        replace_bucketed_table(rows, catalog_name, key, buckets, release.path(name))
-        return spark.table(catalog_name)
+    root = output or lasting_folder(spark, f"{spark.catalog.currentDatabase()}/by_component")
+    previous, release = Release.find(spark, root), Release.draft(spark, root)
+    count = buckets or (previous.notes["buckets"] if previous else DEFAULT_BUCKETS)
+    layouts = {name: Buckets(key, count) for name, key in _COMPONENT_KEYS.items()}
+    screened = screen(read_snapshot(spark, data_dir))
+
+    def store(name: str) -> None:
+        require_replaceable(spark, f"{name}_by_component")
+        rows = widen(screened.base_table(name)).drop(SOURCE)
+        release.write(name, rows, partial(write_bucketed, buckets=layouts[name]))
+
+    concurrently(spark, *(partial(store, name) for name in layouts))
+    release.notes["buckets"] = count
+    release.publish()
+    for name, layout in layouts.items():
+        point_table(spark, f"{name}_by_component", release.path(name), release.schema(name), layout)
 
-    def store_and_count(name: str) -> DataFrame:
-        table = store(name, "component_id").withColumn("id", F.col("component_id"))
-        return aggregate_bucketed(table, "id", buckets, *counts[name])
+    def counted(name: str, *counts: str) -> DataFrame:
+        table = spark.table(f"{name}_by_component").withColumn("id", F.col("component_id"))
+        return aggregate_bucketed(table, "id", *map(F.expr, counts))
 
-    components, usage_counts, installation_counts = concurrently(
-        spark,
-        partial(store, "components", "id"),
-        *(partial(store_and_count, name) for name in counts),
-    )
-    release.publish()
+    open_installations = "count_if(removed_at IS NULL) AS open_installations"
+    histories = counted("installations", "count(*) AS installations", open_installations)
     return (
-        components.select("id", "type", "status", "bike_id")
-        .join(usage_counts, "id", "left")
-        .join(installation_counts, "id", "left")
+        spark.table("components_by_component")
+        .select("id", "type", "status", "bike_id")
+        .join(counted("component_usage", "count(*) AS usage_rows"), "id", "left")
+        .join(histories, "id", "left")
         .fillna(0)
     )

@@ -1,42 +1,50 @@
 """Each relation of the conversion on its own, for when only one of them is needed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from partlife.jobs.convert import write_base_table
 from partlife.operators.open_columns import widen, with_extra_keys_listed
 from partlife.plans import normalize
 from partlife.plans.histories import placements_in, unique_installations
+from partlife.plans.lists import unique_bikes
+from partlife.plans.screening import screen
 from partlife.plans.summary import (
     LIFETIMES,
     SUMMARY,
     in_lifetime_order,
     lifetime_analysis,
+    summarize,
     summarize_snapshot,
     summary_view,
 )
+from partlife.session import concurrently
 from partlife.sources.schemas import INSTALLATION_FIELDS
 from partlife.sources.tables import read_snapshot, read_table
-from partlife.storage.releases import publish_table
+from partlife.storage.releases import Release, publish_table
+from partlife.storage.scratch import materialize
 
 
 def normalize_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `bikes` table."""
-    return normalize.bikes(read_table(spark, data_dir, "bike_list"))
+    return normalize.bikes(unique_bikes(read_table(spark, data_dir, "bike_list")))
 
 
 def normalize_bike_usage(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store `bike_usage` with a column per payload key; return its measures and other keys."""
-    table = widen(normalize.bike_usage(read_table(spark, data_dir, "bike_list")))
-    return with_extra_keys_listed(publish_table(table, "bike_usage", output))
+    bikes = unique_bikes(read_table(spark, data_dir, "bike_list"))
+    return _publish_open_table(normalize.bike_usage(bikes), "bike_usage", output)
 
 
 def normalize_bike_profiles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store `bike_strava` with a column per payload key; return its known fields and other keys."""
-    table = widen(normalize.bike_profiles(read_table(spark, data_dir, "bike_list")))
-    return with_extra_keys_listed(publish_table(table, "bike_strava", output))
+    bikes = unique_bikes(read_table(spark, data_dir, "bike_list"))
+    return _publish_open_table(normalize.bike_profiles(bikes), "bike_strava", output)
 
 
 def normalize_component_usage(
@@ -47,8 +55,12 @@ def normalize_component_usage(
         read_table(spark, data_dir, "bike_list"), read_table(spark, data_dir, "component_list")
     )
     table = normalize.component_usage(records)
-    stored = publish_table(widen(table.drop(normalize.SOURCE)), "component_usage", output)
-    return with_extra_keys_listed(stored).drop("extra_keys")
+    return _publish_open_table(table, "component_usage", output).drop("extra_keys")
+
+
+def _publish_open_table(rows: DataFrame, name: str, output: str | None) -> DataFrame:
+    narrow = materialize(rows.drop(normalize.SOURCE))
+    return with_extra_keys_listed(publish_table(widen(narrow), name, output))
 
 
 def normalize_installations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +79,13 @@ def normalize_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.components_of(read_snapshot(spark, data_dir))
 
 
-def component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the `component_summary` view and return it."""
-    view = summary_view(summarize_snapshot(read_snapshot(spark, data_dir)))
+def component_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the four base tables that the summary needs, and replace the view over them."""
+    draft, screened = Release.draft(spark, output), screen(read_snapshot(spark, data_dir))
+    names = ("bikes", "components", "component_usage", "installations")
+    concurrently(spark, *(partial(write_base_table, screened, draft, name) for name in names))
+    draft.publish()
+    view = summary_view(summarize({name: draft.read(name) for name in names}))
     view.createOrReplaceTempView(SUMMARY)
     return view
 

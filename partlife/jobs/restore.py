@@ -28,7 +28,8 @@ def restore(files: DataFrame, details: DataFrame, warehouse: str) -> Release:
         .agg(F.max("taken_at").alias("taken_at"))
     )
     records = backup_records(lookup(files, newest, ["user_id", "feed", "taken_at"], "semi"))
-    snapshot = snapshot_of(records.withColumn("list_pos", F.struct("file_id", "pos")), details)
+    records = records.withColumn("list_pos", F.struct("file_id", "pos"))
+    snapshot = snapshot_of(records, details, explicit_nulls=("notes",))
     return convert(snapshot, relations_root(warehouse))
 
 

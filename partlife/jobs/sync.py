@@ -1,7 +1,6 @@
 """The update job: bring the store of detail documents up to date with what was fetched."""
 
 import logging
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from partlife.plans import refresh
 from partlife.service import INSTALLED, NOT_INSTALLED, RETIRED
 from partlife.session import concurrently
+from partlife.sources.backups import of_feeds
 from partlife.sources.tables import read_table
 from partlife.storage.keyed_table import KeyedTable
 from partlife.storage.releases import publish_table
@@ -39,15 +39,17 @@ def stored_documents(store: KeyedTable, data_dir: str) -> DataFrame:
     return details.withColumn("fetched_in_run", F.lit(None).cast("bigint"))
 
 
+def create_store(store: KeyedTable, data_dir: str) -> None:
+    """Import the raw `component_details`, unless the store has been written before."""
+    if not store.exists():
+        store.replace(stored_documents(store, data_dir))
+
+
 def prepare_refresh(store: KeyedTable, data_dir: str) -> tuple[DataFrame, dict[str, int]]:
     """Create the store if need be, and work out its refresh: the outcomes and the counters."""
     read = partial(read_table, store.spark, data_dir)
     documents = stored_documents(store, data_dir)
 
-    def create_store() -> None:
-        if not store.exists():
-            store.replace(documents)
-
     def work_out() -> tuple[DataFrame, Row]:
         plan = refresh.plan_refresh(read("component_list", missing_ok=True), documents)
         released = refresh.of_complete_runs(plan, read("feed_requests"))
@@ -55,17 +57,18 @@ def prepare_refresh(store: KeyedTable, data_dir: str) -> tuple[DataFrame, dict[s
         counters = F.struct(*refresh.refresh_counters())
         return materialize_measuring(refresh.fetch_outcomes(released, fetched), counters)
 
-    _, (outcomes, counters) = concurrently(store.spark, create_store, work_out)
+    create = partial(create_store, store, data_dir)
+    _, (outcomes, counters) = concurrently(store.spark, create, work_out)
     return outcomes, counters.asDict()
 
 
-def save_instalment(store: KeyedTable, outcomes: DataFrame, feeds: Sequence[str]) -> None:
-    """Store the changes for the components of some lists.
+def save_instalment(store: KeyedTable, outcomes: DataFrame) -> None:
+    """Store the changes that some of a refresh's outcomes call for.
 
     A new file and the removal of the one it supersedes are committed together. Otherwise a
     restart could find the retired file, skip the component, and leave the active file for good.
     """
-    store.merge(refresh.store_changes(outcomes.where(F.col("feed").isin(*feeds))))
+    store.merge(refresh.store_changes(outcomes))
 
 
 def sync(store: KeyedTable, data_dir: str) -> dict[str, int]:
@@ -75,7 +78,7 @@ def sync(store: KeyedTable, data_dir: str) -> dict[str, int]:
     """
     outcomes, counters = prepare_refresh(store, data_dir)
     for feeds in INSTALMENTS:
-        save_instalment(store, outcomes, feeds)
+        save_instalment(store, of_feeds(outcomes, feeds))
     log.info("Refreshed details: %s", ", ".join(f"{n} {name}" for name, n in counters.items()))
     return counters
 

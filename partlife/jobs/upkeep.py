@@ -1,70 +1,77 @@
-"""Keeping stored tables current after a refresh, writing only the rows that changed."""
+"""Keeping stored tables current after a refresh, recomputing only what its changes can affect.
 
-from collections.abc import Callable, Sequence
+Each table notes the version of the detail store that it reflects, so one that missed refreshes
+catches up with all of them.
+"""
+
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.jobs.cycle import details_root
-from partlife.jobs.sync import detail_store, stored_documents, sync
-from partlife.operators.keyed import differences
+from partlife.jobs.sync import create_store, detail_store, stored_documents, sync
+from partlife.operators.keyed import differences, lookup, union_all
 from partlife.plans import normalize, refresh
 from partlife.plans.histories import unique_installations
+from partlife.plans.history_changes import affected_placements, changed_entries, first_entries
+from partlife.plans.lists import embedded_components, unique_bikes
 from partlife.plans.summary import LIFETIME_KEY, LIFETIMES, lifetime_analysis, summarize_snapshot
 from partlife.session import concurrently
 from partlife.sources.schemas import INSTALLATION_FIELDS
-from partlife.sources.tables import read_snapshot, read_table
+from partlife.sources.tables import Snapshot, read_snapshot, read_table
 from partlife.storage.keyed_table import DELETED, KeyedTable
 from partlife.storage.scratch import materialize, scratch_folder
 
 
-def apply_differences(table: KeyedTable, wanted: DataFrame) -> DataFrame:
-    """Make the table hold the `wanted` rows by inserts, updates and deletes, and return those."""
-    changes = materialize(differences(table.read(), wanted, table.keys))
+def apply_differences(
+    table: KeyedTable, stored: DataFrame, wanted: DataFrame, batch_id: int | None = None
+) -> DataFrame:
+    """Turn the table's `stored` rows into the `wanted` ones, and return the `differences`."""
+    changes = materialize(differences(stored, wanted, table.keys))
     rows = changes.selectExpr("coalesce(after, before) AS row", f"change = 'delete' AS {DELETED}")
-    table.merge(rows.select("row.*", DELETED))
+    table.merge(rows.select("row.*", DELETED), batch_id)
     return changes
 
 
-def sync_and_follow(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None,
-    name: str,
-    keys: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Refresh the detail store, then update a table that `derive` computes from its documents.
-
-    The table is compared with what the whole store calls for, not only the fetched files. A
-    refresh fetches every component in use anyway, one history can move everything mounted below
-    it, and this way a table that missed earlier refreshes catches up too.
-    """
-    warehouse = warehouse or scratch_folder(spark, "warehouse")
-    store = detail_store(spark, details_root(warehouse))
-    table = KeyedTable(spark, f"{warehouse}/{name}", keys)
-    details_before = stored_documents(store, data_dir)
+def _refreshed_store(
+    table: KeyedTable, data_dir: str, warehouse: str, build: Callable[[DataFrame, int], None]
+) -> KeyedTable:
+    """Refresh the detail store. A new table is meanwhile built from the store before."""
+    store = detail_store(table.spark, details_root(warehouse))
+    create_store(store, data_dir)
+    before = store.version()
 
     def create_table() -> None:
         if not table.exists():
-            table.replace(derive(details_before))
+            build(store.read(before), before)
+
+    concurrently(table.spark, create_table, lambda: sync(store, data_dir))
+    return store
 
-    def refreshed_rows() -> DataFrame:
-        sync(store, data_dir)
-        return derive(store.read())
 
-    _, wanted = concurrently(spark, create_table, refreshed_rows)
-    return apply_differences(table, wanted)
+def _entries_changed_since(store: KeyedTable, since: int, version: int) -> DataFrame:
+    files = store.keys_changed(since, version)
+    before, after = (store.rows_for(files, number) for number in (since, version))
+    return materialize(changed_entries(before, after))
 
 
 def merge_installations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the details, merge the effect into the stored installations, and list the changes."""
-
-    def installations(details: DataFrame) -> DataFrame:
-        return normalize.installations(unique_installations(details, *INSTALLATION_FIELDS))
-
-    changes = sync_and_follow(spark, data_dir, output, "installations", ["id"], installations)
+    warehouse = output or scratch_folder(spark, "warehouse")
+    table = KeyedTable(spark, f"{warehouse}/installations", ["id"])
+
+    def build(details: DataFrame, version: int) -> None:
+        history = unique_installations(details, *INSTALLATION_FIELDS)
+        table.replace(normalize.installations(history), batch_id=version)
+
+    store = _refreshed_store(table, data_dir, warehouse, build)
+    version = store.version()
+    changed = _entries_changed_since(store, table.note("batch_id"), version)
+    history = first_entries(store.read(version), changed, *INSTALLATION_FIELDS)
+    wanted = normalize.installations(history)
+    changes = apply_differences(table, table.rows_for(changed), wanted, version)
     return changes.withColumn("row", F.coalesce("after", "before")).selectExpr(
         "id",
         "change",
@@ -79,13 +86,40 @@ def merge_installations(spark: SparkSession, data_dir: str, output: str | None =
 def lifetime_table_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Refresh the details, replace the lifetime groups that this changes, and list them."""
-    snapshot = read_snapshot(spark, data_dir)
-
-    def lifetimes(details: DataFrame) -> DataFrame:
-        return lifetime_analysis(summarize_snapshot(replace(snapshot, details=details)))
+    """Refresh the details, replace the lifetime groups that this changes, and list them.
 
-    return sync_and_follow(spark, data_dir, output, LIFETIMES, LIFETIME_KEY, lifetimes).selectExpr(
+    A history matters to the table only through the bike that it gives a component. So the groups'
+    members are stored too, and only groups that one leaves or joins are added up again. The lists
+    keep no record of their changes; if they differ from last time, every group is.
+    """
+    warehouse = output or scratch_folder(spark, "warehouse")
+    table = KeyedTable(spark, f"{warehouse}/{LIFETIMES}", LIFETIME_KEY)
+    members = KeyedTable(spark, f"{warehouse}/lifetime_members", ["id"])
+    snapshot = read_snapshot(spark, data_dir)
+    lists = _fingerprint_of_lists(snapshot)
+
+    def all_groups(details: DataFrame, version: int) -> DataFrame:
+        summary = summarize_snapshot(replace(snapshot, details=details))
+        rows = summary.drop("added_at", "parent_component_id", "bike_id")
+        members.replace(rows, batch_id=version, lists=lists)
+        return lifetime_analysis(members.read())
+
+    def build(details: DataFrame, version: int) -> None:
+        table.replace(all_groups(details, version), batch_id=version)
+
+    store = _refreshed_store(table, data_dir, warehouse, build)
+    since, version = table.note("batch_id"), store.version()
+    if (members.note("batch_id"), members.note("lists")) == (since, lists):
+        changed = _entries_changed_since(store, since, version)
+        placed = affected_placements(store.read(version), changed)
+        moved = _moved(members, placed, snapshot.bike_list)
+        members.merge(moved.drop("former_bike"), version)
+        touched = moved.select(F.explode(F.array("bike", "former_bike")).alias("bike"), "type")
+        stored = table.rows_for(touched)
+        wanted = lifetime_analysis(lookup(members.read(), touched.distinct(), LIFETIME_KEY, "semi"))
+    else:
+        stored, wanted = table.read(), all_groups(store.read(version), version)
+    return apply_differences(table, stored, wanted, version).selectExpr(
         *LIFETIME_KEY,
         "change",
         "before.total_components AS components_before",
@@ -95,6 +129,21 @@ def lifetime_table_upsert(
     )
 
 
+def _fingerprint_of_lists(snapshot: Snapshot) -> int:
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).alias("hash")
+    lists = (snapshot.bike_list, snapshot.component_list)
+    return union_all(rows.select(row_hash) for rows in lists).agg(F.bit_xor("hash")).first()[0] or 0
+
+
+def _moved(members: KeyedTable, placed: DataFrame, bike_list: DataFrame) -> DataFrame:
+    """The members that `placed` puts on a bike of another name than their `former_bike`."""
+    embedded = embedded_components(bike_list).select("id").distinct()
+    names = unique_bikes(bike_list).selectExpr("id AS bike_id", "name AS bike")
+    named = materialize(lookup(placed.join(embedded, "id", "anti"), names, ["bike_id"]))
+    before = members.rows_for(named).withColumnRenamed("bike", "former_bike")
+    return materialize(before.join(named.drop("bike_id"), "id").where("NOT bike <=> former_bike"))
+
+
 def compact_detail_store(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

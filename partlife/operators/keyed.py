@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partlife.functions import ColumnOrName
+from partlife.storage.scratch import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -50,24 +51,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def later_copies(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """The rows that `first_per_key` would drop. `order` must be unique within a key."""
-    repeated = (
-        rows.groupBy(key)
+def mark_repeats(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Add `is_repeat`: whether an earlier row has the same non-null key. `order` must be unique.
+
+    The repeated keys are stored first. They tend to be few, and then whole rows are not shuffled.
+    """
+    repeated = materialize(
+        rows.where(F.isnotnull(key))
+        .groupBy(key)
         .agg(F.min(order).alias("_first"), F.count("*").alias("_copies"))
         .where("_copies > 1")
     )
-    copies = lookup(rows, repeated, [key], "inner")
-    return copies.where(F.col(order) != F.col("_first")).drop("_first", "_copies")
+    is_repeat = (F.col(order) != F.col("_first")).eqNullSafe(True)
+    marked = lookup(rows, repeated, [key]).withColumn("is_repeat", is_repeat)
+    return marked.drop("_first", "_copies")
 
 
 def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose row differs between two versions of a table with one row per key.
 
     Returns the keys, the whole rows as structs `before` and `after`, and `change`: insert, update
-    or delete. Null equals null, in keys and values alike.
+    or delete. Null equals null, in keys and values alike. The columns must be in the same order.
     """
-    row = F.struct(*before.columns)
+    row = F.struct("*")
     key = F.struct(*keys).alias("_key")
     paired = before.select(key, row.alias("before")).join(
         after.select(key, row.alias("after")), "_key", "full"

@@ -1,5 +1,7 @@
 """From a snapshot of nested, overlapping records to six flat base tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,11 @@ from partlife.functions.times import null_if_unset
 from partlife.functions.usage import measures
 from partlife.operators.keyed import computed_once
 from partlife.operators.open_columns import extra_entries
-from partlife.plans.histories import placements, placements_in, unique_installations
-from partlife.plans.lists import component_candidates, is_installed, unique_bikes
-from partlife.session import concurrently
+from partlife.plans.histories import placements_in
+from partlife.plans.lists import component_candidates, is_installed
 from partlife.sources.records import strings
 from partlife.sources.schemas import INSTALLATION_FIELDS, TAG_LISTS
 from partlife.sources.tables import Snapshot
-from partlife.storage.scratch import materialize
 
 BASE_TABLES = (
     "bikes",
@@ -28,42 +28,18 @@ BASE_TABLES = (
 PROFILE_FIELDS = ("strava_id", "brand_name", "model_name")
 USAGE_TYPES = {"current": "usage", "initial": "initial_usage"}
 
-# A payload can overwrite the key columns of its component_usage row. This struct column, which
-# is stored but not shown, still says which record (`id`) and `usage_type` the row came from.
+# A payload can overwrite the key columns of its row. This struct column, which is stored but not
+# shown, still says which record (`id`) the row came from and, for a component, which `usage_type`.
 SOURCE = "_source"
 
 
-def base_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The six base tables by name. Pass each through `widen` to get its open columns.
-
-    The merged lists and the unique installations each feed several tables, so they are stored.
-    """
-
-    def read_histories() -> tuple[DataFrame, DataFrame]:
-        history = materialize(unique_installations(snapshot.details, *INSTALLATION_FIELDS))
-        return history, placements(history)
-
-    def read_lists() -> DataFrame:
-        return materialize(merge_records(snapshot.bike_list, snapshot.component_list))
-
-    (history, placed), records = concurrently(snapshot.spark, read_histories, read_lists)
-    return {
-        "bikes": bikes(snapshot.bike_list, snapshot.explicit_nulls),
-        "bike_usage": bike_usage(snapshot.bike_list),
-        "bike_strava": bike_profiles(snapshot.bike_list),
-        "components": components(records, placed, snapshot.explicit_nulls),
-        "component_usage": component_usage(records),
-        "installations": installations(history, snapshot.explicit_nulls),
-    }
+def _with_default(name: str, default: Column, explicit_nulls: Collection[str]) -> Column:
+    return F.col(name) if name in explicit_nulls else F.coalesce(name, default).alias(name)
 
 
-def _with_default(name: str, default: Column, explicit_nulls: bool) -> Column:
-    return F.col(name) if explicit_nulls else F.coalesce(name, default).alias(name)
-
-
-def bikes(bike_list: DataFrame, explicit_nulls: bool = False) -> DataFrame:
+def bikes(unique_bikes: DataFrame, explicit_nulls: Collection[str] = ()) -> DataFrame:
     """One row per bike. Unlike a component, a bike keeps the unset time in `retired_at`."""
-    return unique_bikes(bike_list).select(
+    return unique_bikes.select(
         "id",
         "name",
         "user_id",
@@ -89,22 +65,22 @@ def _payload_columns(keys: dict[str, str], fields: dict[str, Column]) -> list[Co
     return [*(value.alias(name) for name, value in known.items()), extra_entries("payload", known)]
 
 
-def _bike_payloads(bike_list: DataFrame, payload: str, fields: dict[str, Column]) -> DataFrame:
+def _bike_payloads(unique_bikes: DataFrame, payload: str, fields: dict[str, Column]) -> DataFrame:
     return (
-        computed_once(unique_bikes(bike_list), "payload", parse_payload(payload))
+        computed_once(unique_bikes, "payload", parse_payload(payload))
         .where("payload IS NOT NULL")
-        .select(*_payload_columns({"bike_id": "id"}, fields))
+        .select(*_payload_columns({"bike_id": "id"}, fields), F.struct("id").alias(SOURCE))
     )
 
 
-def bike_usage(bike_list: DataFrame) -> DataFrame:
+def bike_usage(unique_bikes: DataFrame) -> DataFrame:
     """One row per bike with a non-empty usage payload."""
-    return _bike_payloads(bike_list, "usage", measures("payload"))
+    return _bike_payloads(unique_bikes, "usage", measures("payload"))
 
 
-def bike_profiles(bike_list: DataFrame) -> DataFrame:
+def bike_profiles(unique_bikes: DataFrame) -> DataFrame:
     """One row per bike with a non-empty linked profile."""
-    return _bike_payloads(bike_list, "strava_bike", strings("payload", *PROFILE_FIELDS))
+    return _bike_payloads(unique_bikes, "strava_bike", strings("payload", *PROFILE_FIELDS))
 
 
 def merge_records(bike_list: DataFrame, component_list: DataFrame) -> DataFrame:
@@ -112,7 +88,8 @@ def merge_records(bike_list: DataFrame, component_list: DataFrame) -> DataFrame:
 
     Everything comes from the component's first record, including the parsed payloads `current`
     and `initial`. Embedded copies are often thinner than listed ones, so a payload that the first
-    record lacks is filled from the first installed listing that has it.
+    record lacks is filled from the first installed listing that has it. An id `is_contested` if
+    it has several records and not all of them say that it is installed.
     """
     candidates = (
         component_candidates(bike_list, component_list)
@@ -131,8 +108,10 @@ def merge_records(bike_list: DataFrame, component_list: DataFrame) -> DataFrame:
         F.min_by(short, "precedence").alias("first"),
         F.min_by("notes", "precedence").alias("notes"),
         *(payload(name).alias(name) for name in USAGE_TYPES),
+        F.min("precedence").alias("precedence"),
+        ((F.count("*") > 1) & ~F.every(is_installed())).alias("is_contested"),
     )
-    return merged.select("id", "first.*", "notes", *USAGE_TYPES)
+    return merged.select("first.*", "*").drop("first")
 
 
 def with_placement(records: DataFrame, placed: DataFrame) -> DataFrame:
@@ -151,7 +130,9 @@ def with_placement(records: DataFrame, placed: DataFrame) -> DataFrame:
     )
 
 
-def components(records: DataFrame, placed: DataFrame, explicit_nulls: bool = False) -> DataFrame:
+def components(
+    records: DataFrame, placed: DataFrame, explicit_nulls: Collection[str] = ()
+) -> DataFrame:
     """One row per component, from merged records and their placements."""
     return with_placement(records, placed).select(
         "id",
@@ -184,13 +165,16 @@ def component_usage(records: DataFrame) -> DataFrame:
     )
 
 
-def installations(history: DataFrame, explicit_nulls: bool = False) -> DataFrame:
-    """The table of unique installations: blank values made null, tag lists as JSON text."""
-    null_list = F.lit("null" if explicit_nulls else "[]")
+def installations(history: DataFrame) -> DataFrame:
+    """The table of unique installations: blank values made null, tag lists as JSON text.
+
+    A null tag list is empty. Lists that were read from JSON are text already, and stay as they are.
+    """
+    typed_lists = [name for name, kind in history.dtypes if name in TAG_LISTS and kind != "string"]
     return history.withColumns(
         {
             "bike_id": null_if_empty("bike_id"),
             "removed_at": null_if_unset("removed_at"),
-            **{name: F.coalesce(F.to_json(name), null_list) for name in TAG_LISTS},
+            **{name: F.coalesce(F.to_json(name), F.lit("[]")) for name in typed_lists},
         }
     ).select(*INSTALLATION_FIELDS)

@@ -1,5 +1,7 @@
 """The refresh policy: which detail documents to fetch again, and what to do with the answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +53,11 @@ def run_completeness(requests: DataFrame) -> DataFrame:
     )
 
 
-def wanted_files(component_list: DataFrame) -> DataFrame:
+def wanted_files(component_list: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per file `stem`, its deciding listing, its `target_file` and the `other_file` it excludes."""
     stems = listings(component_list).withColumn("stem", file_stem("id", "type"))
     last = first_per_key(
-        stems, ["stem"], rank_in("feed", _REFRESH_ORDER).desc(), F.desc("list_pos")
+        stems, [*within, "stem"], rank_in("feed", _REFRESH_ORDER).desc(), F.desc("list_pos")
     )
     active, retired = (F.concat("stem", F.lit(end)) for end in (ACTIVE_SUFFIX, RETIRED_SUFFIX))
     is_retired = F.col("feed") == RETIRED
@@ -72,19 +74,22 @@ def _stem_before(suffix: str) -> Column:
     return F.when(name.endswith(suffix), F.left(name, F.length(name) - len(suffix)))
 
 
-def plan_refresh(component_list: DataFrame, details: DataFrame) -> DataFrame:
+def plan_refresh(
+    component_list: DataFrame, details: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """The `action` for each listed component, given the files that are stored.
 
     A retired component no longer changes, so once stored as retired it is skipped. All others
     are fetched: `update` over their own file, `retire` or `reactivate` in place of a file of the
-    other state (the `superseded_file`), or `insert`.
+    other state (the `superseded_file`), or `insert`. Columns named in `within`, which both inputs
+    must have, divide them into stores that are planned apart.
     """
     # A type can itself end in the retired marker, so a name is read under both suffixes.
     stems = F.array(_stem_before(ACTIVE_SUFFIX), _stem_before(RETIRED_SUFFIX))
     stored = (
-        details.select(F.posexplode(stems).alias("suffix", "stem"))
+        details.select(*within, F.posexplode(stems).alias("suffix", "stem"))
         .where("stem IS NOT NULL")
-        .groupBy("stem")
+        .groupBy(*within, "stem")
         .agg(
             F.expr("bool_or(suffix = 0) AS has_active"),
             F.expr("bool_or(suffix = 1) AS has_retired"),
@@ -99,9 +104,10 @@ def plan_refresh(component_list: DataFrame, details: DataFrame) -> DataFrame:
         .otherwise("insert")
     )
     return (
-        wanted_files(component_list)
-        .join(stored, "stem", "left")
+        wanted_files(component_list, within)
+        .join(stored, [*within, "stem"], "left")
         .select(
+            *within,
             "stem",
             "component_id",
             "run_id",
@@ -119,10 +125,10 @@ def of_complete_runs(plan: DataFrame, requests: DataFrame) -> DataFrame:
     return lookup(plan, complete, ["run_id"], "semi")
 
 
-def pair_responses(responses: DataFrame) -> DataFrame:
-    """Per run and component, the latest good response of each endpoint, where both have one.
+def latest_halves(responses: DataFrame) -> DataFrame:
+    """Per run and component, the latest good response of each endpoint: `record` and `history`.
 
-    This is a single aggregation that repeated rows do not affect, so it serves streams as well.
+    A later response is a greater struct, so the halves of several batches combine with `max`.
     """
 
     def latest(endpoint: str) -> Column:
@@ -133,19 +139,27 @@ def pair_responses(responses: DataFrame) -> DataFrame:
         good_responses(responses)
         .groupBy(*FETCH_KEY)
         .agg(latest(COMPONENT_ENDPOINT).alias("record"), latest(HISTORY_ENDPOINT).alias("history"))
-        .where("record IS NOT NULL AND history IS NOT NULL")
-        .selectExpr(
-            *FETCH_KEY,
-            "record.response_id AS component_response_id",
-            "history.response_id AS history_response_id",
-            "greatest(record.fetched_at, history.fetched_at) AS paired_at",
-            "record.user_id",
-            "record.body AS component_body",
-            "history.body AS history_body",
-        )
     )
 
 
+def pair_halves(halves: DataFrame) -> DataFrame:
+    """The `latest_halves` of the fetches that have both."""
+    return halves.where("record IS NOT NULL AND history IS NOT NULL").selectExpr(
+        *FETCH_KEY,
+        "record.response_id AS component_response_id",
+        "history.response_id AS history_response_id",
+        "greatest(record.fetched_at, history.fetched_at) AS paired_at",
+        "record.user_id",
+        "record.body AS component_body",
+        "history.body AS history_body",
+    )
+
+
+def pair_responses(responses: DataFrame) -> DataFrame:
+    """Per run and component, the latest good response of each endpoint, where both have one."""
+    return pair_halves(latest_halves(responses))
+
+
 def pair_documents(pairs: DataFrame) -> DataFrame:
     """Replace the two bodies of each pair by a nested `component` and `installations`."""
     bodies = ("component_body", "history_body")

@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partlife.operators.open_columns import widen
-from partlife.plans.normalize import BASE_TABLES, SOURCE, base_tables
+from partlife.plans.normalize import BASE_TABLES, SOURCE
+from partlife.plans.screening import screen
 from partlife.plans.summary import (
     LIFETIMES,
     SUMMARY,
@@ -37,9 +39,18 @@ def as_relations(
 
 def derive_relations(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The relations of a snapshot by name, computed on demand instead of published."""
-    tables = base_tables(snapshot)
-    wide = concurrently(snapshot.spark, *(partial(widen, table) for table in tables.values()))
-    return as_relations(dict(zip(tables, wide)))
+    screened = screen(snapshot)
+
+    def derive(name: str) -> DataFrame:
+        return widen(screened.base_table(name))
+
+    wide = concurrently(snapshot.spark, *(partial(derive, name) for name in BASE_TABLES))
+    return as_relations(dict(zip(BASE_TABLES, wide)))
+
+
+def relation_names(spark: SparkSession) -> DataFrame:
+    """A row per `relation`, so that a report lists even the empty ones."""
+    return spark.range(1).select(F.explode(F.lit(list(RELATIONS))).alias("relation"))
 
 
 def register_views(relations: Mapping[str, DataFrame]) -> None:

@@ -5,20 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partlife.operators.keyed import later_copies, union_all
+from partlife.operators.keyed import union_all
 from partlife.plans.histories import history_entries
-from partlife.plans.lists import component_candidates, is_installed, listings
-from partlife.service import INSTALLED
+from partlife.plans.lists import component_candidates, listings
+from partlife.plans.screening import Screened
+from partlife.service import INSTALLED, REQUIRED_FIELDS
 from partlife.sources.schemas import COMPONENT_FIELDS, INSTALLATION_FIELDS
 from partlife.sources.tables import Snapshot
-
-REQUIRED_FIELDS = {
-    "bike": ("id", "name", "user_id"),
-    "embedded": ("id", "name", "type", "user_id"),
-    "listed": ("id", "name", "type", "user_id"),
-    "detail": ("id",),
-    "installation": ("id", "user_id", "component_id", "target_type", "target_id"),
-}
+from partlife.storage.scratch import materialize
 
 # The columns that point at each table's id.
 FOREIGN_KEYS = {
@@ -36,26 +30,35 @@ FOREIGN_KEYS = {
 }
 
 
-def _records_by_source(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """Every record with its fields, `location`, `pos`, and the `account` whose row holds it."""
+def _listed_records(bike_list: DataFrame, component_list: DataFrame) -> dict[str, DataFrame]:
+    """By source, records with their `location`, `pos`, and the `account` whose row holds them."""
     listed_at = ("user_id AS account", "string(list_pos) AS location")
     no_pos = "int(NULL) AS pos"
-    embedded = snapshot.bike_list.selectExpr(*listed_at, "posexplode(components) AS (pos, record)")
-    entries = history_entries(snapshot.details, *REQUIRED_FIELDS["installation"])
+    embedded = bike_list.selectExpr(*listed_at, "posexplode(components) AS (pos, record)")
     return {
-        "bike": snapshot.bike_list.selectExpr(*listed_at, no_pos, "*"),
+        "bike": bike_list.selectExpr(*listed_at, no_pos, "*"),
         "embedded": embedded.select("account", "location", "pos", "record.*"),
-        "listed": snapshot.component_list.selectExpr(*listed_at, no_pos, "*"),
-        "detail": snapshot.details.selectExpr(
-            "user_id AS account", "file_name AS location", no_pos, "component.id"
-        ),
-        "installation": entries.selectExpr("place.file_name AS location", "place.pos", "*"),
+        "listed": component_list.selectExpr(*listed_at, no_pos, "*"),
+    }
+
+
+def _stored_records(documents: DataFrame, entries: DataFrame) -> dict[str, DataFrame]:
+    """Like `_listed_records`, for documents (`account`, `file_name`, `id`) and history entries."""
+    return {
+        "detail": documents.selectExpr("string(file_name) AS location", "int(NULL) AS pos", "*"),
+        "installation": entries.selectExpr("string(place.file_name) AS location", "place.pos", "*"),
     }
 
 
 def incomplete_records(snapshot: Snapshot) -> DataFrame:
     """The records that lack a required field: `account`, where they are, and `missing_fields`."""
+    documents = snapshot.details.selectExpr("user_id AS account", "file_name", "component.id")
+    entries = history_entries(snapshot.details, *REQUIRED_FIELDS["installation"])
+    listed = _listed_records(snapshot.bike_list, snapshot.component_list)
+    return _incomplete(listed | _stored_records(documents, entries))
 
+
+def _incomplete(by_source: Mapping[str, DataFrame]) -> DataFrame:
     def missing(names: Sequence[str]) -> Column:
         return F.concat_ws(",", *(F.when(F.isnull(name), name) for name in names))
 
@@ -67,7 +70,7 @@ def incomplete_records(snapshot: Snapshot) -> DataFrame:
             "pos",
             missing(REQUIRED_FIELDS[source]).alias("missing_fields"),
         )
-        for source, records in _records_by_source(snapshot).items()
+        for source, records in by_source.items()
     ).where("missing_fields != ''")
 
 
@@ -77,7 +80,7 @@ def repeated_ids(snapshot: Snapshot, per_account: bool = False) -> DataFrame:
     A component is expected both in its bike and in the installed list, so all those copies count
     as one occurrence. With `per_account`, each `account` is checked on its own.
     """
-    records = _records_by_source(snapshot)
+    records = _listed_records(snapshot.bike_list, snapshot.component_list)
 
     def claims(rows: DataFrame, relation: str, merges: Column) -> DataFrame:
         return rows.select(
@@ -100,32 +103,37 @@ def repeated_ids(snapshot: Snapshot, per_account: bool = False) -> DataFrame:
     )
 
 
-def rejected_records(snapshot: Snapshot) -> DataFrame:
-    """The input records that the base tables leave out, each with a `reason` and its JSON."""
-    bikes = snapshot.bike_list.withColumn("place", F.struct("list_pos"))
-    components = component_candidates(snapshot.bike_list, snapshot.component_list)
-    components = components.withColumnRenamed("precedence", "place")
-    entries = history_entries(snapshot.details, *INSTALLATION_FIELDS)
+def faults(screened: Screened) -> tuple[DataFrame, DataFrame]:
+    """The records that the base tables leave out, with a `reason`; and the `incomplete_records`."""
+    bikes, listed = screened.bike_list, materialize(screened.faulty_listings)
+    entries = screened.entries.where("place.pos IS NOT NULL")
+    documents = screened.entries.where("coalesce(place.pos, 0) = 0").selectExpr(
+        "account", "place.file_name", "document_id AS id"
+    )
+    is_left_out = "id IS NULL OR is_repeat"
+    components = component_candidates(bikes, listed.where(is_left_out))
 
-    def rejected(
-        relation: str, records: DataFrame, fields: Sequence[str], is_conflict: Column
-    ) -> DataFrame:
-        repeats = later_copies(records.where("id IS NOT NULL"), "id", "place").where(is_conflict)
-        return union_all([records.where("id IS NULL"), repeats]).select(
+    def rejected(relation: str, rows: DataFrame, place: Column, fields: Sequence[str]) -> DataFrame:
+        return rows.select(
             F.lit(relation).alias("relation"),
             F.expr("IF(id IS NULL, 'missing_id', 'repeated_id') AS reason"),
             "id",
-            F.to_json("place").alias("place"),
+            F.to_json(place).alias("place"),
             F.to_json(F.struct(*fields)).alias("record"),
         )
 
-    return union_all(
-        [
-            rejected("bikes", bikes, snapshot.bike_list.columns, F.lit(True)),
-            rejected("components", components, [*COMPONENT_FIELDS, "status"], ~is_installed()),
-            rejected("installations", entries, INSTALLATION_FIELDS, F.lit(True)),
-        ]
-    )
+    left_out = [
+        ("bikes", bikes.where(is_left_out), F.struct("list_pos"), bikes.drop("is_repeat").columns),
+        (
+            "components",
+            components.where("id IS NULL OR NOT is_embedded"),
+            F.col("precedence"),
+            [*COMPONENT_FIELDS, "status"],
+        ),
+        ("installations", entries.where(is_left_out), F.col("place"), INSTALLATION_FIELDS),
+    ]
+    incomplete = _incomplete(_listed_records(bikes, listed) | _stored_records(documents, entries))
+    return union_all(rejected(*source) for source in left_out), incomplete
 
 
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -29,3 +29,12 @@ UNKNOWN_TYPE = "unknown"
 # Usage arrives in metres and seconds.
 METRES_PER_KM = 1000
 SECONDS_PER_HOUR = 3600
+
+# The fields that each kind of record must have.
+REQUIRED_FIELDS = {
+    "bike": ("id", "name", "user_id"),
+    "embedded": ("id", "name", "type", "user_id"),
+    "listed": ("id", "name", "type", "user_id"),
+    "detail": ("id",),
+    "installation": ("id", "user_id", "component_id", "target_type", "target_id"),
+}

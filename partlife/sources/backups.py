@@ -82,10 +82,12 @@ def sightings(files: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_of(elements: DataFrame, details: DataFrame) -> Snapshot:
+def snapshot_of(
+    elements: DataFrame, details: DataFrame, explicit_nulls: tuple[str, ...]
+) -> Snapshot:
     """A conversion's input from list elements with `feed`, `list_pos` and `record`.
 
-    The lists are stored in typed form, because a conversion reads each several times.
+    The lists are stored in typed form, because a conversion reads each twice.
     """
 
     def typed(feeds: Sequence[str], record: Column) -> DataFrame:
@@ -97,4 +99,4 @@ def snapshot_of(elements: DataFrame, details: DataFrame) -> Snapshot:
         lambda: typed([BIKES], bike_record("record")),
         lambda: typed(COMPONENT_FEEDS, component_record("record")),
     )
-    return Snapshot(bike_list, component_list, details, explicit_nulls=True)
+    return Snapshot(bike_list, component_list, details, explicit_nulls)

@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from partlife.functions.documents import elements_at, parse_array, parse_object, value_at
+from partlife.functions.documents import parse_array, parse_object, value_at
 from partlife.operators.keyed import computed_once, union_all
 from partlife.service import BIKES, INSTALLED, NOT_INSTALLED, RETIRED
-from partlife.session import empty_table
+from partlife.session import accept_repeated_json_keys, empty_table
 from partlife.sources.backups import snapshot_of
-from partlife.sources.records import component_record, history
-from partlife.sources.schemas import INSTALLATION_FIELDS, TABLE_SCHEMAS
+from partlife.sources.records import component_record, history_as_written
+from partlife.sources.schemas import TABLE_SCHEMAS
 from partlife.sources.tables import Snapshot
 from partlife.storage.location import Location
 from partlife.storage.scratch import materialize
@@ -28,6 +28,9 @@ LIST_FILES = {
 }
 DETAIL_FOLDER = "component_details"
 
+# In these files a default replaces only an absent key, so these fields can be null.
+KEPT_NULLS = ("notes", "is_default")
+
 
 def _json_files_in(folder: Location, reader: DataFrameReader) -> DataFrame:
     """Load the `.json` files directly in a folder, or in each folder that a pattern matches."""
@@ -47,6 +50,7 @@ def read_list_file(spark: SparkSession, path: str) -> DataFrame:
 
     A missing file logs a warning and gives no rows; a malformed one fails the read.
     """
+    accept_repeated_json_keys(spark)
     if Location(spark, path).matches_anything():
         files = spark.read.text(path, wholetext=True).selectExpr(
             "_metadata.file_path AS path", "value"
@@ -63,8 +67,9 @@ def read_list_file(spark: SparkSession, path: str) -> DataFrame:
 def read_detail_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one JSON document per file, in the layout of `component_details`.
 
-    A missing folder gives no rows; a malformed document fails the read.
+    Tag lists stay JSON text. A missing folder gives no rows; a malformed document fails the read.
     """
+    accept_repeated_json_keys(spark)
     location = Location(spark, folder)
     if not location.matches_anything():
         return empty_table(spark, TABLE_SCHEMAS["component_details"])
@@ -75,11 +80,11 @@ def read_detail_files(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_modification_time AS saved_at",
         "value",
     )
-    entries = elements_at("document", "$.installations", INSTALLATION_FIELDS)
     return (
         computed_once(files, "document", _or_fail(parse_object("value")))
         .withColumn("record", value_at("document", "$.component"))
-        .withColumns({"component": component_record("record"), "installations": history(entries)})
+        .withColumn("component", component_record("record"))
+        .withColumn("installations", history_as_written("document"))
         .select("file_name", "component.user_id", "saved_at", "component", "installations")
     )
 
@@ -102,4 +107,5 @@ def read_snapshot_folder(spark: SparkSession, folder: str) -> Snapshot:
         read_list_file(spark, f"{folder}/{name}").withColumn("feed", F.lit(feed))
         for feed, name in LIST_FILES.items()
     )
-    return snapshot_of(elements, materialize(read_detail_files(spark, f"{folder}/{DETAIL_FOLDER}")))
+    details = materialize(read_detail_files(spark, f"{folder}/{DETAIL_FOLDER}"))
+    return snapshot_of(elements, details, KEPT_NULLS)

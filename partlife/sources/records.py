@@ -1,5 +1,7 @@
 """The service's JSON records as typed columns, in the layout of the raw tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from partlife.functions.documents import (
 from partlife.sources.schemas import (
     COMPONENT_PAYLOADS,
     COMPONENT_TEXT_FIELDS,
+    INSTALLATION_FIELDS,
     INSTALLATION_TEXT_FIELDS,
     TAG_LISTS,
 )
@@ -61,20 +64,24 @@ def bike_record(record: ColumnOrName) -> Column:
     )
 
 
-def history(entries: Column, fill_defaults: bool = True) -> Column:
-    """Typed installations from an array that was parsed with the keys `INSTALLATION_FIELDS`.
+def history(entries: Column) -> Column:
+    """Typed installations from an array that was parsed with the keys `INSTALLATION_FIELDS`."""
+    return _installations(entries, lambda tags: F.transform(elements_at(tags), _string))
+
+
+def history_as_written(document: ColumnOrName) -> Column:
+    """A detail document's installations, with tag lists as JSON text: `[]` only where absent."""
+    entries = elements_at(document, "$.installations", INSTALLATION_FIELDS)
+    return _installations(entries, lambda tags: F.coalesce(json_at(tags), F.lit("[]")))
+
 
-    With `fill_defaults`, absent tag lists are empty.
-    """
+def _string(value: Column) -> Column:
+    return string_at(value)
 
-    def tags(value: Column) -> Column:
-        strings_only = F.transform(elements_at(value), lambda tag: string_at(tag))
-        if fill_defaults:
-            return default_if_absent(value, "$", strings_only, F.array())
-        return strings_only
 
+def _installations(entries: Column, read_tags: Callable[[Column], Column]) -> Column:
     def installation(entry: Column) -> Column:
-        texts = {key: string_at(entry[key]) for key in INSTALLATION_TEXT_FIELDS}
-        return _struct(texts | {key: tags(entry[key]) for key in TAG_LISTS})
+        texts = {key: _string(entry[key]) for key in INSTALLATION_TEXT_FIELDS}
+        return _struct(texts | {key: read_tags(entry[key]) for key in TAG_LISTS})
 
     return F.transform(entries, installation)

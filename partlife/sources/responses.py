@@ -49,7 +49,7 @@ def with_document(
     entries = parse_array(history_body, INSTALLATION_FIELDS)
     document = {
         "component": component_record("_record", fill_defaults=False),
-        "installations": history(entries, fill_defaults=False),
+        "installations": history(entries),
     }
     parsed = computed_once(pairs, "_record", parse_object(component_body))
     return parsed.withColumns(document).drop("_record")

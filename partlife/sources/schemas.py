@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw tables. Nothing is inferred from the data."""
+"""Declared schemas of the seven raw tables. Nothing is inferred from the data."""
 
 # The service's records. Payloads (usage, initial_usage) are held as JSON text.
 COMPONENT_TEXT_FIELDS = ("id", "name", "type", "user_id", "notes", "retired_at")
@@ -50,4 +50,7 @@ TABLE_SCHEMAS = {
         file_id BIGINT, user_id STRING, feed STRING,
         taken_at TIMESTAMP, uploaded_at TIMESTAMP, body STRING
     """,
+    "account_files": """
+        file_id BIGINT, folder STRING, run_id BIGINT, path STRING, saved_at TIMESTAMP, body STRING
+    """,
 }

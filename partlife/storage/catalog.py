@@ -1,43 +1,114 @@
-"""Named tables laid out by a key, which is what Spark has in place of an index."""
+"""Catalog tables over Parquet folders, and hash buckets, which Spark has in place of an index.
+
+All tables made here are external, so dropping or replacing a name never touches any data.
+"""
 
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# A bucket with more than this many times the mean number of rows is hot.
-_HOT_BUCKET = 2
 
+class Buckets(NamedTuple):
+    """A filter on `key` reads one bucket, and a join on it need not shuffle the table."""
 
-def _bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.hash(key), F.lit(buckets))
+    key: str
+    count: int
 
 
-def replace_bucketed_table(rows: DataFrame, name: str, key: str, buckets: int, path: str) -> None:
-    """Point the catalog table `name` at `rows`, written to a new `path` in sorted hash buckets.
+def quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
-    A filter on `key` then reads one bucket, and tables with equally many buckets join on it
-    without a shuffle. The earlier table answers until the new one is written; its files stay.
-    """
-    spark = rows.sparkSession
+
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A place for the data of catalog tables, which must outlive the application."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/partlife/{name}"
+
+
+def write_bucketed(rows: DataFrame, path: str, buckets: Buckets) -> None:
+    """Write `rows` into a new folder in sorted hash buckets. Spark needs a name to do that."""
+    # Rebalancing gives each task few buckets, hence few files, and shares out a hot bucket.
+    balanced = rows.withColumn("_bucket", F.pmod(F.hash(buckets.key), F.lit(buckets.count)))
+    writer = balanced.hint("rebalance", "_bucket").drop("_bucket").write
+    name = _unused_name("writing")
+    writer.bucketBy(buckets.count, buckets.key).sortBy(buckets.key).saveAsTable(
+        name, "parquet", path=path
+    )
+    rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def read_bucketed(
+    spark: SparkSession, path: str, schema: StructType, buckets: Buckets
+) -> DataFrame:
+    """What `write_bucketed` wrote, with its layout known to the planner."""
+    name = _unused_name("reading")
+    _define_table(spark, name, path, schema, buckets)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def require_replaceable(spark: SparkSession, name: str) -> None:
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table, so replacing it would delete its data")
-    staging = f"{name}_{uuid.uuid4().hex}"
-    # Rebalancing gives each task few buckets, hence few files, and shares out a hot bucket.
-    balanced = rows.withColumn("_bucket", _bucket_of(key, buckets))
-    balanced = balanced.hint("rebalance", "_bucket").drop("_bucket")
-    balanced.write.bucketBy(buckets, key).sortBy(key).saveAsTable(staging, "parquet", path=path)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
-    spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [staging, name])
 
 
-def aggregate_bucketed(table: DataFrame, key: str, buckets: int, *totals: Column) -> DataFrame:
-    """Aggregate a bucketed table by its key: without a shuffle, unless a bucket is hot.
+def point_table(
+    spark: SparkSession, name: str, path: str, schema: StructType, buckets: Buckets | None = None
+) -> None:
+    """Make `name` stand for a folder that is already written. Earlier files stay.
+
+    With unchanged columns and buckets that is a single step. Otherwise the earlier table steps
+    aside under another name, and is dropped only once the new one is in place.
+    """
+    require_replaceable(spark, name)
+    if not spark.catalog.tableExists(name):
+        _define_table(spark, name, path, schema, buckets)
+    elif _layout_of(spark, name) == (schema.simpleString(), buckets):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
+    else:
+        incoming, outgoing = _unused_name(name), _unused_name(name)
+        _define_table(spark, incoming, path, schema, buckets)
+        spark.sql(f"ALTER TABLE {name} RENAME TO {outgoing}")
+        spark.sql(f"ALTER TABLE {incoming} RENAME TO {name}")
+        spark.sql(f"DROP TABLE {outgoing}")
+    spark.catalog.refreshTable(name)
+
+
+def aggregate_bucketed(table: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Aggregate a bucketed table by its key, which may be hot.
 
     Spark reads each bucket in a single task. Grouping by a struct hides the layout from it, so a
     hot bucket is read and reduced by many tasks at the price of shuffling the partial totals.
     """
-    sizes = table.groupBy(_bucket_of(key, buckets)).count()
-    if not sizes.agg(F.max("count") * buckets > F.sum("count") * _HOT_BUCKET).first()[0]:
-        return table.groupBy(key).agg(*totals)
     return table.groupBy(F.struct(key).alias(key)).agg(*totals).withColumn(key, F.col(key)[key])
+
+
+def _unused_name(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex}"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _define_table(
+    spark: SparkSession, name: str, path: str, schema: StructType, buckets: Buckets | None
+) -> None:
+    layout = ""
+    if buckets:
+        key = quoted(buckets.key)
+        layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets.count} BUCKETS"
+    columns = schema.toNullable().toDDL()
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_literal(path)}")
+
+
+def _layout_of(spark: SparkSession, name: str) -> tuple[str, Buckets | None]:
+    described = {row[0]: row[1] for row in spark.sql(f"DESC EXTENDED {name}").collect()}
+    buckets = None
+    if described.get("Num Buckets", "").isdigit():
+        buckets = Buckets(described["Bucket Columns"].strip("[`]"), int(described["Num Buckets"]))
+    return spark.table(name).schema.simpleString(), buckets

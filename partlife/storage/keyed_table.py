@@ -1,18 +1,23 @@
 """Upserts and deletes on plain Parquet."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partlife.operators.keyed import first_per_key, lookup, union_all
-from partlife.session import empty_table
+from partlife.operators.keyed import first_per_key, union_all
+from partlife.session import empty_table, shuffle_partitions
+from partlife.storage.catalog import Buckets, read_bucketed, write_bucketed
 from partlife.storage.releases import Release
 
 DELETED = "_deleted"
 
 _BASE = "base"
+# The key columns as one struct. Unlike the columns themselves it is never null, so a plain
+# equality joins on it, which is the only kind of join that can use buckets.
+_KEY = "_key"
 
 
 class KeyedTable:
@@ -20,7 +25,8 @@ class KeyedTable:
 
     Ids are random, so even a few changes touch nearly every file and rewriting those files would
     amount to a rebuild. A merge therefore writes only its changes, and reading lays them over the
-    base. After `max_change_sets` merges the table is compacted into a new base.
+    base, which is bucketed by key and so is not shuffled. The table is compacted into a new base
+    after `max_change_sets` merges, or once the changes outnumber the base.
     """
 
     def __init__(
@@ -32,20 +38,47 @@ class KeyedTable:
         self.max_change_sets = max_change_sets
 
     def exists(self) -> bool:
-        return Release.find(self.spark, self.root) is not None
+        return self.version() > 0
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later merges do not change the returned rows."""
-        return self._rows(Release.current(self.spark, self.root))
+    def version(self) -> int:
+        """A number that grows with every write; 0 before the first."""
+        release = Release.find(self.spark, self.root)
+        return release.number if release else 0
+
+    def note(self, name: str) -> int | None:
+        """The last `batch_id` that was applied, or another number that was given to `replace`."""
+        release = Release.find(self.spark, self.root)
+        return release.notes.get(name) if release else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now or was at a version. Later merges do not change these rows."""
+        return self._rows(Release.current(self.spark, self.root, version))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table, or before its first write no rows of the given schema."""
         release = Release.find(self.spark, self.root)
         return self._rows(release) if release else empty_table(self.spark, schema)
 
-    def replace(self, rows: DataFrame) -> None:
+    def rows_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows whose key columns equal those of some row in `keys`."""
+        wanted = keys.select(self._key()).distinct()
+        return self._rows(Release.current(self.spark, self.root, version), wanted)
+
+    def keys_changed(self, since: int, until: int) -> DataFrame:
+        """The key columns of at least all rows that differ between two versions."""
+        releases = [Release.current(self.spark, self.root, n) for n in range(since, until + 1)]
+        if releases[-1].notes["replaced_at"] > since:
+            return union_all([self.read(since), self.read(until)]).select(*self.keys)
+        change_sets = [
+            release.read(f"changes-{len(release.tables) - 1}")
+            for release in releases[1:]
+            if len(release.tables) > 1
+        ]
+        return union_all([releases[0].read(_BASE).limit(0), *change_sets]).select(*self.keys)
+
+    def replace(self, rows: DataFrame, **notes: int) -> None:
         """Make `rows` the whole table."""
-        self._publish_base(rows, {})
+        self._publish_base(rows, notes | {"replaced_at": self.version() + 1})
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> bool:
         """Apply changes, all or nothing, and say whether they were new.
@@ -63,34 +96,44 @@ class KeyedTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if current is None:
-            self._publish_base(_surviving(changes), notes)
+            self.replace(_surviving(changes), **notes)
             return True
 
         draft = Release.draft(self.spark, self.root)
         draft.tables, draft.notes = dict(current.tables), notes
         draft.write(f"changes-{len(current.tables)}", changes)
         draft.publish()
-        if len(draft.tables) > self.max_change_sets:
+        is_outnumbered = sum(map(draft.row_count, draft.tables)) > 2 * draft.row_count(_BASE)
+        if is_outnumbered or len(draft.tables) > self.max_change_sets:
             self._publish_base(self._rows(draft), notes)
         return True
 
+    def _key(self) -> Column:
+        return F.struct(*self.keys).alias(_KEY)
+
     def _publish_base(self, rows: DataFrame, notes: dict[str, int]) -> None:
+        buckets = Buckets(_KEY, shuffle_partitions(self.spark))
         draft = Release.draft(self.spark, self.root)
-        draft.notes = notes
-        draft.write(_BASE, rows)
+        draft.notes = notes | {"buckets": buckets.count}
+        draft.write(_BASE, rows.select("*", self._key()), partial(write_bucketed, buckets=buckets))
         draft.publish()
 
-    def _rows(self, release: Release) -> DataFrame:
-        base = release.read(_BASE)
-        if len(release.tables) == 1:
-            return base
-        changes = union_all(
-            release.read(f"changes-{number}").withColumn("_change_set", F.lit(number))
+    def _rows(self, release: Release, wanted: DataFrame | None = None) -> DataFrame:
+        changes = [
+            release.read(f"changes-{number}").select("*", self._key(), F.lit(number).alias("_set"))
             for number in range(1, len(release.tables))
-        )
-        latest = first_per_key(changes, self.keys, F.desc("_change_set"), DELETED)
-        untouched = lookup(base, changes.select(*self.keys), self.keys, "anti")
-        return untouched.unionByName(_surviving(latest).select(*base.columns))
+        ]
+        if not changes and wanted is None:
+            return release.read(_BASE).drop(_KEY)
+        buckets = Buckets(_KEY, release.notes["buckets"])
+        parts = [read_bucketed(self.spark, release.path(_BASE), release.schema(_BASE), buckets)]
+        if changes:
+            latest = first_per_key(union_all(changes), [_KEY], F.desc("_set"), DELETED)
+            untouched = parts[0].join(union_all(changes).select(_KEY), _KEY, "anti")
+            parts = [untouched, _surviving(latest).drop("_set")]
+        if wanted is not None:
+            parts = [part.join(wanted, _KEY, "semi") for part in parts]
+        return union_all(parts).drop(_KEY)
 
 
 def _surviving(changes: DataFrame) -> DataFrame:

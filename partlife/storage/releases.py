@@ -14,6 +14,7 @@ reader keeps the release that it opened. One run at a time may write to a root.
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -56,18 +57,18 @@ class Release:
         return cls(location, _latest_number(location) + 1, folder, run_key=run_key)
 
     @classmethod
-    def find(cls, spark: SparkSession, root: str) -> Self | None:
-        """The release that readers see, if there is one."""
+    def find(cls, spark: SparkSession, root: str, number: int | None = None) -> Self | None:
+        """The release that readers see, if there is one, or the earlier one with that `number`."""
         location = Location(spark, root)
-        number = _latest_number(location)
+        number = number or _latest_number(location)
         if not number:
             return None
         return cls(location, number, **json.loads(_manifest(location, number).read_text()))
 
     @classmethod
-    def current(cls, spark: SparkSession, root: str) -> Self:
-        """The release that readers see."""
-        release = cls.find(spark, root)
+    def current(cls, spark: SparkSession, root: str, number: int | None = None) -> Self:
+        """Like `find`, but there must be a release."""
+        release = cls.find(spark, root, number)
         if release is None:
             raise FileNotFoundError(f"Nothing has been published under {root}")
         return release
@@ -77,14 +78,19 @@ class Release:
         folder = self.tables[name]["folder"] if name in self.tables else self.folder
         return f"{self.root}/{folder}/{name}"
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Store a Parquet table."""
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        save: Callable[[DataFrame, str], None] = lambda rows, path: rows.write.parquet(path),
+    ) -> None:
+        """Store a Parquet table. `save` may give its folder a layout."""
         counter = Observation()
-        rows.observe(counter, F.count("*").alias("rows")).write.parquet(self.path(name))
+        save(rows.observe(counter, F.count("*").alias("rows")), self.path(name))
         self.tables[name] = {
             "folder": self.folder,
             "schema": rows.schema.jsonValue(),
-            **counter.get,
+            "rows": counter.get["rows"],
         }
         if self.run_key:
             self._announce(self.tables[name], self._progress(name))
@@ -95,9 +101,11 @@ class Release:
             self.tables[name] = json.loads(self._progress(name).read_text())
         return name in self.tables
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
     def read(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.root.spark.read.schema(schema).parquet(self.path(name))
+        return self.root.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
     def row_count(self, name: str) -> int:
         return self.tables[name]["rows"]

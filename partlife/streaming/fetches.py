@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from partlife.functions.times import in_micros, micros_between
 from partlife.operators.keyed import first_per_key, lookup, union_all
-from partlife.plans.refresh import FETCH_KEY, document_digest, pair_documents, pair_responses
+from partlife.plans import refresh
+from partlife.plans.refresh import FETCH_KEY
 from partlife.service import COMPONENT_ENDPOINT, HISTORY_ENDPOINT
 from partlife.sources.responses import good_responses, has_success_status, is_good_response
 from partlife.sources.tables import stream_table
@@ -26,25 +27,35 @@ _OUTCOMES = ("good", "http_errors", "network_errors", "bad_bodies")
 def stream_detail_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep each component's newest detail document, pairing halves across batches."""
-    table = KeyedTable(spark, output or scratch_folder(spark, "documents"), ["component_id"])
-    pairs = pair_responses(stream_table(spark, data_dir, "detail_responses"))
-    schema = pair_documents(pairs).schema
+    """Keep each component's newest detail document, pairing halves across batches.
+
+    The halves wait in a stored table and not in stream state, as any of them may yet be paired.
+    """
+    root = output or scratch_folder(spark, "documents")
+    documents = KeyedTable(spark, root, ["component_id"])
+    halves = KeyedTable(spark, f"{root}/halves", FETCH_KEY)
+    responses = stream_table(spark, data_dir, "detail_responses")
     age = F.struct("paired_at", "run_id")
 
-    def unless_outdated(changed: DataFrame) -> DataFrame:
-        stored = table.read_or_empty(schema).select("component_id", age.alias("stored"))
-        newest = first_per_key(changed, ["component_id"], age.desc())
-        return pair_documents(
-            newest.join(stored, "component_id", "left")
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        touched = materialize(refresh.latest_halves(batch))
+        if halves.exists():
+            latest = (F.max(half).alias(half) for half in ("record", "history"))
+            both = touched.unionByName(halves.rows_for(touched))
+            touched = materialize(both.groupBy(*FETCH_KEY).agg(*latest))
+        newest = first_per_key(refresh.pair_halves(touched), ["component_id"], age.desc())
+        if documents.exists():
+            stored = documents.rows_for(touched).select("component_id", age.alias("stored"))
             # An equal age is the stored pair again with a newer copy of its earlier half.
-            .where(F.isnull("stored") | (age >= F.col("stored")))
-            .drop("stored")
-        )
-
-    upsert_stream(pairs, table, unless_outdated)
-    documents = table.read_or_empty(schema)
-    return documents.select("component_id", "run_id", "paired_at", *document_digest())
+            is_current = F.isnull("stored") | (age >= F.col("stored"))
+            newest = newest.join(stored, "component_id", "left").where(is_current).drop("stored")
+        documents.merge(refresh.pair_documents(newest), batch_id)
+        halves.merge(touched, batch_id)
+
+    catch_up(responses, root, handle_batch)
+    schema = refresh.pair_documents(refresh.pair_responses(responses)).schema
+    digest = refresh.document_digest()
+    return documents.read_or_empty(schema).select("component_id", "run_id", "paired_at", *digest)
 
 
 def fetch_health(responses: DataFrame, max_lateness: str | None = None) -> DataFrame:

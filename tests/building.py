@@ -35,7 +35,7 @@ def numbered(table: str, rows: list[dict]) -> list[dict]:
 
 
 def write_tables(data_dir: Path, **tables: list[dict]) -> str:
-    """Write all six raw tables, empty unless given, and return their folder."""
+    """Write all the raw tables, empty unless given, and return their folder."""
     for name in TABLE_SCHEMAS:
         add_file(data_dir, name, numbered(name, tables.get(name, [])))
     return str(data_dir)

@@ -1,10 +1,14 @@
 """The conversion job's handling of bad input, failures and restarts."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from partlife.jobs import convert as job
 from partlife.jobs.ingest import read_component_backups
+from partlife.jobs.relations import normalize_installations
 from partlife.jobs.restore import restore_from_backups
+from partlife.plans.relations import RELATIONS
+from partlife.session import LAST_JSON_KEY_WINS
 from partlife.sources.tables import read_snapshot
 from partlife.storage.releases import Release
 from tests.building import (
@@ -19,7 +23,7 @@ from tests.building import (
     usage,
     write_tables,
 )
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 @pytest.fixture
@@ -101,7 +105,7 @@ def test_missing_tables_count_as_empty_but_a_missing_folder_fails(spark, tmp_pat
     add_file(tmp_path, "bike_list", [bike("B1", list_pos=1)])
     report = job.convert_snapshot(spark, str(tmp_path))
     counts = dict(rows_of(report, "relation", "row_count"))
-    assert counts == dict.fromkeys(job.RELATIONS, 0) | {"bikes": 1}
+    assert counts == dict.fromkeys(RELATIONS, 0) | {"bikes": 1}
     assert caplog.text.count("is missing") == 2
 
 
@@ -138,3 +142,37 @@ def test_unreadable_files_and_elements_are_quarantined_with_a_reason(spark, tmp_
         (4, None, "empty_body", None),
         (5, None, "malformed_array", "[{"),
     ]
+
+
+def test_a_restore_stores_what_a_conversion_would(spark, sample_dir, output):
+    restore_from_backups(spark, sample_dir, output)
+    restored = job.open_relations(Release.current(spark, f"{output}/relations"))
+    assert all(not restored[name].isEmpty() for name in RELATIONS)
+    assert rows_of(restored["installations"]) == rows_of(normalize_installations(spark, sample_dir))
+    assert restored["bikes"].where("is_default IS NULL").isEmpty()
+
+
+def test_a_repeated_key_keeps_its_last_value_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(LAST_JSON_KEY_WINS)
+    files = [backup("retired", None, body='[{"id":"c2","name":"a","name":"b"},{"id":"c3"}]')]
+    records = read_component_backups(session, write_tables(tmp_path, list_backups=files))
+    assert rows_of(records, "id", "name") == [("c2", "b"), ("c3", None)]
+
+
+def test_each_input_is_scanned_at_most_twice(dirty, output, monkeypatch):
+    plans, write, collect = [], DataFrameWriter.parquet, type(dirty.details).collect
+
+    def recorded_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    def recorded_collect(rows):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    monkeypatch.setattr(type(dirty.details), "collect", recorded_collect)
+    job.convert(dirty, output)
+    for table in ("bike_list", "component_list", "component_details"):
+        assert "".join(plans).count(f"/{table}.parquet]") == 2

@@ -13,8 +13,8 @@ from partlife.functions.documents import parse_payload
 from partlife.operators import ordered
 from partlife.operators.browsing import paginate
 from partlife.operators.intervals import merge_periods, overlapping_pairs
-from partlife.operators.keyed import differences, later_copies, lookup
-from partlife.operators.open_columns import OVERFLOW, extra_entries, widen, with_extra_keys_listed
+from partlife.operators.keyed import differences, lookup, mark_repeats
+from partlife.operators.open_columns import extra_entries, widen, with_extra_keys_listed
 from partlife.operators.quantiles import exact_quantiles
 from partlife.operators.spelling import corrections
 from tests.comparing import plan_of, rows_of
@@ -132,10 +132,11 @@ def test_a_lookup_on_a_hot_key_is_split_even_against_a_grouped_table(spark):
     assert "skew=true" in plan_of(joined)
 
 
-def test_later_copies_are_all_but_the_first_of_each_key(numbers):
+def test_repeats_are_all_but_the_first_of_each_key(numbers):
     firsts = {row[1] for row in numbers.groupBy("key").min("n").collect()}
-    expected = [(n,) for n in range(401) if n not in firsts]
-    assert rows_of(later_copies(numbers, "key", "n"), "n") == expected
+    keyless = {n for (n,) in rows_of(numbers.where("key IS NULL"), "n")}
+    expected = [(n,) for n in range(401) if n not in firsts | keyless]
+    assert rows_of(mark_repeats(numbers, "key", "n").where("is_repeat"), "n") == expected
 
 
 def test_differences_treat_null_as_a_value(spark):
@@ -171,12 +172,8 @@ def test_each_payload_key_becomes_a_typed_column(open_rows):
     }
 
 
-def test_keys_beyond_the_column_limit_are_kept_in_a_map(open_rows):
-    narrow = widen(open_rows, max_columns=3)
-    assert narrow.columns == ["id", "mixed", "n", "x", OVERFLOW]
-    assert narrow.where("id = 0").first()[OVERFLOW] == {"ID": "true", "a.`b`": "[1]"}
+def test_other_keys_are_listed_where_they_hold_a_value(open_rows):
     listed = [(0, "ID,a.`b`,mixed,n,x"), (1, "mixed,n,x")]
-    assert rows_of(with_extra_keys_listed(narrow)) == listed
     assert rows_of(with_extra_keys_listed(widen(open_rows))) == listed
 
 

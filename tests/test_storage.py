@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from partlife.storage.catalog import aggregate_bucketed, replace_bucketed_table
+from partlife.storage.catalog import Buckets, aggregate_bucketed, point_table, write_bucketed
 from partlife.storage.keyed_table import DELETED, KeyedTable
 from partlife.storage.releases import Release, publish_table
-from partlife.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from partlife.storage.scratch import CHECKPOINT_SETTING, discard, materialize, scratch_folder
 from partlife.storage.text_files import FORMATS, read_text_files, write_text_files
 from tests.comparing import plan_of, rows_of
 
@@ -58,6 +58,28 @@ def test_merges_follow_a_dictionary_through_compactions(spark, tmp_path):
         assert dict(found) == expected and len(found) == len(expected)
 
 
+def test_changes_are_laid_over_the_base_without_shuffling_it(spark, as_on_a_cluster, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(spark.range(100).selectExpr("nullif(id, 0) AS key", "'old' AS value"))
+    table.merge(spark.range(3).selectExpr("nullif(id, 0) AS key", "'new' AS value"))
+    some = table.rows_for(spark.range(0, 9, 3).selectExpr("nullif(id, 0) AS key"))
+    for rows in (table.read(), some):
+        plan = plan_of(rows)
+        assert "Bucketed: true" in plan and "Exchange" not in plan[: plan.index("Scan parquet")]
+    assert rows_of(some) == [(None, "new"), (3, "old"), (6, "old")]
+
+
+def test_changed_keys_are_known_across_compactions_but_not_replacements(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=1)
+    table.replace(spark.range(5))
+    for key in (7, 8):
+        table.merge(spark.range(key, key + 1))
+    assert rows_of(table.keys_changed(1, table.version())) == [(7,), (8,)]
+    assert table.read(version=1).count() == 5
+    table.replace(spark.range(4, 6))
+    assert table.keys_changed(1, table.version()).distinct().count() == 6
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_text_survives_export(spark, tmp_path, file_format):
     pieces = ["", ",", '"', "\\", "\n", "\r", "\t", " ", "#", "NULL", "🔧", "﻿", "\0", " "]
@@ -69,10 +91,15 @@ def test_text_survives_export(spark, tmp_path, file_format):
     assert [tuple(row) for row in copy.orderBy("n").collect()] == rows
 
 
+def replace_bucketed_table(rows, name: str, key: str, count: int, path: str) -> None:
+    write_bucketed(rows, path, Buckets(key, count))
+    point_table(rows.sparkSession, name, path, rows.schema, Buckets(key, count))
+
+
 def test_bucketed_tables_are_replaced_pruned_and_joined_in_place(spark, as_on_a_cluster, tmp_path):
-    for size in (5, 500):
+    for size, buckets in ((5, 2), (50, 4), (500, 4)):
         rows = spark.range(size).selectExpr("nullif(id, 0) AS key")
-        replace_bucketed_table(rows, "bucketed", "key", 4, str(tmp_path / str(size)))
+        replace_bucketed_table(rows, "bucketed", "key", buckets, str(tmp_path / str(size)))
     table = spark.table("bucketed")
     assert table.count() == 500
     assert list((tmp_path / "5").glob("*.parquet"))
@@ -86,12 +113,12 @@ def test_bucketed_tables_are_replaced_pruned_and_joined_in_place(spark, as_on_a_
     assert "Exchange" not in plan("SELECT * FROM bucketed JOIN bucketed b USING (key)")
 
 
-@pytest.mark.parametrize("copies, is_read_by_bucket", [(1, True), (300, False)])
-def test_a_hot_bucket_is_not_left_to_one_task(spark, tmp_path, copies, is_read_by_bucket):
+@pytest.mark.parametrize("copies", [1, 300])
+def test_a_hot_bucket_is_not_left_to_one_task(spark, tmp_path, copies):
     rows = spark.range(900).select(F.greatest("id", F.lit(copies - 1)).alias("key"))
     replace_bucketed_table(rows, "counted", "key", 8, str(tmp_path / "table"))
-    counts = aggregate_bucketed(spark.table("counted"), "key", 8, F.count("*"))
-    assert ("Bucketed: true" in plan_of(counts)) == is_read_by_bucket
+    counts = aggregate_bucketed(spark.table("counted"), "key", F.count("*"))
+    assert "Bucketed: true" not in plan_of(counts)
     assert rows_of(counts) == [(copies - 1, copies), *((key, 1) for key in range(copies, 900))]
 
 
@@ -107,6 +134,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_own_intermediate_results_can_be_discarded(spark, tmp_path):
+    stored, given = materialize(spark.range(3)), publish_table(spark.range(3), "n", str(tmp_path))
+    files = [Path(file.removeprefix("file://")) for file in stored.inputFiles()]
+    discard(given)
+    discard(stored.where("id > 0"))
+    assert given.count() == stored.count() == 3
+    discard(stored)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

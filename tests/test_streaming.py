@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from partlife.session import size_for_one_machine
 from partlife.storage.keyed_table import KeyedTable
 from partlife.streaming import fetches, runs, stock, tables_sql
 from tests.building import add_file, at, backup, component, fetch, numbered
@@ -88,7 +89,13 @@ def test_a_lateness_limit_ignores_older_rows(spark, tmp_path):
 def test_an_unconfigured_local_session_gets_a_state_store_per_core(spark, sample_dir, tmp_path):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
+    size_for_one_machine(session)
     runs.stream_run_gate(session, sample_dir, str(tmp_path))
     stores = list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))
     assert len(stores) == spark.sparkContext.defaultParallelism
-    assert session.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
+def test_waiting_halves_are_not_kept_in_stream_state(spark, tmp_path):
+    add_file(tmp_path / "raw", "detail_responses", numbered("detail_responses", fetch("c1")))
+    assert fetches.stream_detail_upsert(spark, f"{tmp_path}/raw", f"{tmp_path}/out").count() == 1
+    assert not (tmp_path / "out/checkpoint/state").exists()

@@ -5,12 +5,13 @@ import logging
 import pytest
 
 from partlife.cli import main
-from partlife.jobs import cycle, upkeep
+from partlife.jobs import cycle, drills, upkeep
 from partlife.jobs.sync import detail_store, sync_details
+from partlife.plans import history_changes
 from partlife.reports.syncs import refresh_plan
 from partlife.storage.keyed_table import KeyedTable
 from partlife.storage.releases import Release
-from tests.building import detail, fetch, landed_feeds, listing, mount, write_tables
+from tests.building import add_file, bike, detail, fetch, landed_feeds, listing, mount, write_tables
 from tests.comparing import rows_of
 
 
@@ -147,3 +148,84 @@ def test_compacting_twice_removes_nothing_more(spark, hostile_dir, tmp_path):
     second = upkeep.compact_detail_store(spark, hostile_dir, str(tmp_path))
     assert second.count() < first.count()
     assert rows_of(second) == rows_of(first.where("verdict != 'superseded'"))
+
+
+def test_a_half_with_text_after_its_json_is_never_stored(spark, tmp_path):
+    # The broken body is made up for the test.
+    record, history = fetch("c1")
+    data_dir = write_tables(
+        tmp_path,
+        component_list=[listing("c1", "installed")],
+        component_details=[detail("c1")],
+        detail_responses=[record | {"body": '{"name":"x"},"error":"boom"'}, history],
+        feed_requests=landed_feeds(),
+    )
+    assert rows_of(sync_details(spark, data_dir), "component_name") == [("old",)]
+
+
+@pytest.mark.parametrize("feed", ["installed", "retired"])
+def test_the_drill_stops_after_some_but_not_all_changes(spark, tmp_path, feed):
+    data_dir = write_tables(
+        tmp_path / "raw",
+        component_list=[listing(name, feed) for name in ("c1", "c2")],
+        detail_responses=[*fetch("c1"), *fetch("c2")],
+        feed_requests=landed_feeds(),
+    )
+    store = detail_store(spark, str(tmp_path / "store"))
+    drills.sync_halfway(store, data_dir)
+    assert store.read().count() == 1
+
+
+@pytest.fixture
+def moved_wheel(tmp_path) -> str:
+    """A refresh moves a wheel, and with it a tire, and fetches an unchanged chain again."""
+    carriers = {"wheel": "B1", "tire": "wheel", "chain": "B1", "saddle": "B2"}
+    return write_tables(
+        tmp_path / "raw",
+        bike_list=[bike("B1"), bike("B2")],
+        component_list=[listing(name, "installed", type=name) for name in carriers],
+        component_details=[detail(c, mount(c, on), suffix=c) for c, on in carriers.items()],
+        detail_responses=[
+            *fetch("wheel", mount("wheel", "B2")),
+            *fetch("chain", mount("chain", "B1")),
+        ],
+        feed_requests=landed_feeds(),
+    )
+
+
+@pytest.fixture
+def recomputed(monkeypatch) -> list:
+    """The keys of the rows that each upsert worked out anew."""
+    keys, apply = [], upkeep.apply_differences
+
+    def recording(table, stored, wanted, version):
+        keys.append(rows_of(wanted, *table.keys))
+        return apply(table, stored, wanted, version)
+
+    monkeypatch.setattr(upkeep, "apply_differences", recording)
+    return keys
+
+
+def test_only_changed_installations_are_recomputed(spark, moved_wheel, recomputed):
+    assert upkeep.merge_installations(spark, moved_wheel).count() == 2
+    assert recomputed == [[("wheel on B2",)]]
+
+
+def test_only_affected_groups_are_recomputed_until_the_lists_change(
+    spark, moved_wheel, recomputed, tmp_path, monkeypatch
+):
+    searched, placements = [], history_changes.placements
+
+    def recording(installations):
+        searched.extend(rows_of(installations, "component_id"))
+        return placements(installations)
+
+    monkeypatch.setattr(history_changes, "placements", recording)
+    warehouse = str(tmp_path / "warehouse")
+    assert upkeep.lifetime_table_upsert(spark, moved_wheel, warehouse).count() == 4
+    assert searched == [("tire",), ("wheel",)]
+    assert recomputed == [[("B2", "tire"), ("B2", "wheel")]]
+
+    add_file(moved_wheel, "component_list", [listing("bell", "retired", type="bell", list_pos=9)])
+    changes = upkeep.lifetime_table_upsert(spark, moved_wheel, warehouse)
+    assert rows_of(changes, "bike", "type", "change") == [(None, "bell", "insert")]
