@@ -7,11 +7,14 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partlife.jobs import cycle
+from partlife.jobs import cycle, folder_sync, folders, lookups
 from partlife.jobs.convert import conversion_report, convert, open_relations
+from partlife.jobs.publish import publish_names
 from partlife.reports.explore import query_relations
 from partlife.session import build_session
 from partlife.sources.folders import read_snapshot_folder
+from partlife.sources.saves import read_saves
+from partlife.sources.tables import read_table
 from partlife.storage.releases import Release
 from partlife.storage.text_files import FORMATS, write_text_files
 
@@ -42,6 +45,34 @@ def _convert_folder(spark: SparkSession, args: Namespace) -> None:
     conversion_report(release).show(truncate=False)
 
 
+def _convert_folders(spark: SparkSession, args: Namespace) -> None:
+    saves, output = read_saves(spark, args.root), cycle.relations_root(args.warehouse)
+    release = folders.convert_folders(saves, output, args.strict, args.run_key)
+    conversion_report(release).show(truncate=False)
+
+
+def _sync_folders(spark: SparkSession, args: Namespace) -> None:
+    runs = spark.read.csv(args.runs, "folder STRING, run_id BIGINT", header=True)
+    requests = read_table(spark, args.logs, "feed_requests")
+    plan = folder_sync.plan_folders(read_saves(spark, args.root, runs), requests)
+    plan.held_back.show(truncate=False)
+    if args.output is None:
+        _deliver(plan.actions, args)
+        return
+    responses = read_table(spark, args.logs, "detail_responses")
+    release = folder_sync.sync_folders(plan, responses, args.output, as_folders=True)
+    _deliver(release.read(folder_sync.COUNTERS), args)
+    print(f"The refreshed folders are under {release.path(folder_sync.FOLDERS)}")
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    publish_names(Release.current(spark, cycle.relations_root(args.warehouse)), args.namespace)
+
+
+def _find(spark: SparkSession, args: Namespace) -> None:
+    _deliver(lookups.find(Release.current(spark, args.folder), args.lookup, args.values), args)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     release = Release.current(spark, cycle.relations_root(args.warehouse))
     _deliver(query_relations(spark, open_relations(release), args.sql), args)
@@ -97,6 +128,26 @@ def _parser() -> ArgumentParser:
     folder.add_argument("folder", help="an account's folder, or a pattern that matches many")
     folder.add_argument("warehouse")
 
+    many = add("convert-folders", _convert_folders, conversion, "convert all sound folders")
+    many.add_argument("root", help="folder that holds the accounts' folders")
+    many.add_argument("warehouse")
+
+    sync = add("sync-folders", _sync_folders, delivery, "plan or run a refresh of the folders")
+    sync.add_argument("root", help="folder that holds the accounts' folders")
+    sync.add_argument("logs", help="folder of the tables feed_requests and detail_responses")
+    sync.add_argument("runs", help="CSV file of each folder's sync run, headed folder,run_id")
+    sync.add_argument("--output", help="where the refreshed copy goes; without it, only plan")
+
+    no_options = ArgumentParser(add_help=False)
+    publish = add("publish", _publish, no_options, "name the converted relations in the catalog")
+    publish.add_argument("warehouse")
+    publish.add_argument("namespace")
+
+    find = add("find", _find, delivery, "fetch rows through a stored lookup")
+    find.add_argument("folder", help="the output of jobs.lookups.lookup_by_key")
+    find.add_argument("lookup", choices=lookups.LOOKUPS)
+    find.add_argument("values", nargs="+")
+
     sql = add("sql", _sql, delivery, "run Spark SQL over the converted relations")
     sql.add_argument("warehouse")
     sql.add_argument("sql")
