@@ -38,5 +38,10 @@ def excerpt(text: Column, draw: Column, length: int) -> Column:
     return F.substring(text, F.pmod(draw, places).cast("int") + 1, F.lit(length))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def bounded_sample(rows: DataFrame, draw: Column, size: int, *strata: str) -> DataFrame:
+    """At most `size` rows per stratum: in each of as many slots, the one with the least `draw`.
+
+    Unlike a sort with a limit, this does not bring every task's best rows together in one place.
+    """
+    slots = rows.groupBy(*strata, F.pmod(draw, F.lit(size)))
+    return slots.agg(F.min_by(F.struct("*"), draw).alias("row")).select("row.*")

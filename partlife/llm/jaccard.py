@@ -15,10 +15,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partlife.llm.frames import shuffle_partitions
 from partlife.llm.shingles import ordered_sets
 from partlife.operators.graph.groups import connected_groups
 from partlife.operators.keyed import lookup
+from partlife.session import shuffle_partitions
 from partlife.storage.scratch import materialize, materialize_measuring
 
 _TILE_SIDE = 256

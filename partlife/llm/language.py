@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partlife.llm.arrays import chunks, list_offsets, sum_runs, utf8_of
-from partlife.llm.frames import batch_function, excerpt, with_fields
+from partlife.llm.frames import batch_function, bounded_sample, excerpt, with_fields
 
 UNDETERMINED = "und"
 
@@ -92,20 +92,19 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Rows where `lang` is null or `text` has no letter are skipped.
 
-    The sample is one passage each from at most `max_per_language` documents of every language, and
-    at most `max_passages` in all. A fifth of it is held back for the calibration.
+    The sample is one passage each from at most `max_per_language` distinct texts of every language,
+    and at most `max_passages` in all. A fifth of it is held back for the calibration.
     """
     draw = F.xxhash64(F.lit(seed), "text")
     passage = excerpt(F.col("text"), draw, _PASSAGE_CHARACTERS).alias("passage")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    passages = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", passage, draw.alias("draw")
+    )
     sample = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", passage, F.xxhash64(draw, "doc_id").alias("draw"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= max_per_language)
+        bounded_sample(passages, F.col("draw"), max_per_language, "lang")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .orderBy("rank", "lang")
-        .limit(max_passages)
-        .collect()
+        .take(max_passages)
     )
     languages = sorted({row.lang for row in sample})
     number = {language: n for n, language in enumerate(languages)}

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partlife.llm.arrays import Words, chunks, extend_hashes, scramble, sum_runs
-from partlife.llm.frames import batch_function
+from partlife.llm.frames import batch_function, bounded_sample
 from partlife.operators.keyed import lookup
 from partlife.operators.ordered import position, scan_in_order
 from partlife.storage.scratch import materialize
@@ -73,7 +73,7 @@ def fit_importance_model(
     """
     ship_library(documents.sparkSession)
     good = _verdicts(labels).where("is_good")
-    target = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_documents)
+    target = bounded_sample(good, F.xxhash64("doc_id"), max_target_documents)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * buckets, np.int64)

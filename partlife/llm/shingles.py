@@ -26,7 +26,7 @@ from partlife.llm.arrays import (
     ranges,
     utf8_of,
 )
-from partlife.llm.frames import shuffle_partitions
+from partlife.session import shuffle_partitions
 from partlife.storage.shipping import ship_library
 
 _BLOCK_BYTES = 2**22
