@@ -88,9 +88,10 @@ def parse_folder_files(files: DataFrame) -> DataFrame:
         F.when(is_list, parse_array("body")).otherwise(document),
     )
     about = [*FILE_KEY, "feed", "file_name"]
-    values = parsed.select(
-        *about, F.isnotnull("values").alias("is_sound"), F.posexplode_outer("values")
-    ).withColumn("record", F.when(is_list, F.col("col")).otherwise(value_at("col", "$.component")))
+    is_sound = F.when(is_list, F.isnotnull("values")).otherwise(F.size("values") > 0)
+    record = F.when(is_list, F.col("col")).otherwise(value_at("col", "$.component"))
+    values = parsed.select(*about, is_sound.alias("is_sound"), F.posexplode_outer("values"))
+    values = values.withColumn("record", record)
     is_bike = F.col("feed").eqNullSafe(BIKES)
     return values.select(
         *about,

@@ -79,19 +79,18 @@ class Release:
         return f"{self.root}/{folder}/{name}"
 
     def write(
-        self,
-        name: str,
-        rows: DataFrame,
-        save: Callable[[DataFrame, str], None] = lambda rows, path: rows.write.parquet(path),
+        self, name: str, rows: DataFrame, save: Callable[[DataFrame, str], None] | None = None
     ) -> None:
-        """Store a Parquet table. `save` may give its folder a layout."""
-        counter = Observation()
-        save(rows.observe(counter, F.count("*").alias("rows")), self.path(name))
-        self.tables[name] = {
-            "folder": self.folder,
-            "schema": rows.schema.jsonValue(),
-            "rows": counter.get["rows"],
-        }
+        """Store a Parquet table. `save` may write its folder in a layout of its own."""
+        if save:
+            save(rows, self.path(name))
+            count = self.root.spark.read.schema(rows.schema).parquet(self.path(name)).count()
+        else:
+            counter = Observation()
+            rows.observe(counter, F.count("*").alias("rows")).write.parquet(self.path(name))
+            count = counter.get["rows"]
+        schema = rows.schema.jsonValue()
+        self.tables[name] = {"folder": self.folder, "schema": schema, "rows": count}
         if self.run_key:
             self._announce(self.tables[name], self._progress(name))
 
