@@ -1,7 +1,8 @@
 """Creating a Spark session, and small helpers for working with one."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,10 @@ from pyspark.sql.types import StructType
 
 # A JSON object that repeats a key keeps the last value instead of counting as malformed.
 LAST_JSON_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
-# Shuffle files go when their query ends, not when the JVM next happens to collect its garbage.
-PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     LAST_JSON_KEY_WINS: "true",
-    PROMPT_SHUFFLE_CLEANUP: "true",
     "spark.ui.enabled": "false",
     # The library's own results do not depend on the zone; this is for users' SQL.
     "spark.sql.session.timeZone": "UTC",
@@ -58,6 +56,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+@contextmanager
+def setting_by_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a while, unless the session has one of its own."""
+    is_unset = spark.conf.get(key, None) is None
+    if is_unset:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(key)
+
+
 def accept_repeated_json_keys(spark: SparkSession) -> None:
     """Readers call this, since Spark offers no way to ask for it in a single expression."""
     spark.conf.set(LAST_JSON_KEY_WINS, "true")

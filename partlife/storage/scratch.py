@@ -7,10 +7,12 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from partlife.session import PROMPT_SHUFFLE_CLEANUP
+from partlife.session import setting_by_default
 from partlife.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Shuffle files go when their query ends, not when the JVM next happens to collect its garbage.
+_PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[str, str] = {}
 _stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -37,11 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Parquet serves better than `checkpoint()` here. Later steps read only the columns that they
     need, and plan with the true size instead of an estimate that every join has multiplied.
-    Nothing needs the shuffle files behind stored rows, so the session is told to free them.
+    Nothing needs the shuffle files behind stored rows, so they are freed at once.
     """
-    rows.sparkSession.conf.set(PROMPT_SHUFFLE_CLEANUP, "true")
     path = scratch_folder(rows.sparkSession, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    with setting_by_default(rows.sparkSession, _PROMPT_SHUFFLE_CLEANUP, "true"):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _stored_at[stored] = path
     return stored
