@@ -54,10 +54,11 @@ class KeyedTable:
         """The table as it is now or was at a version. Later merges do not change these rows."""
         return self._rows(Release.current(self.spark, self.root, version))
 
-    def read_or_empty(self, schema: StructType | str) -> DataFrame:
-        """The table, or before its first write no rows of the given schema."""
-        release = Release.find(self.spark, self.root)
-        return self._rows(release) if release else empty_table(self.spark, schema)
+    def read_or_empty(self, schema: StructType | str, keys: DataFrame | None = None) -> DataFrame:
+        """The table or its `rows_for` some keys; before its first write, no rows of the schema."""
+        if not self.exists():
+            return empty_table(self.spark, schema)
+        return self.read() if keys is None else self.rows_for(keys)
 
     def rows_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows whose key columns equal those of some row in `keys`."""

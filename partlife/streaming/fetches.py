@@ -144,7 +144,7 @@ def stream_unpaired_fetches(
         batch = materialize(batch)
         fetches = batch.select(*FETCH_KEY).distinct()
         spans = _covered_spans(batch)
-        known = lookup(coverage.read_or_empty(spans.schema), fetches, FETCH_KEY, "semi")
+        known = coverage.read_or_empty(spans.schema, keys=spans)
         widest = (
             F.min("covered_from").alias("covered_from"),
             F.max("covered_until").alias("covered_until"),
@@ -152,12 +152,13 @@ def stream_unpaired_fetches(
         coverage.merge(spans.unionByName(known).groupBy(*coverage.keys).agg(*widest), batch_id)
 
         waiting = lookup(queue.read_or_empty(halves.schema), fetches, FETCH_KEY, "semi")
-        candidates = union_all([batch, waiting.withColumn(DELETED, F.lit(True))])
+        candidates = materialize(union_all([batch, waiting.withColumn(DELETED, F.lit(True))]))
+        covered = coverage.rows_for(candidates)
         moment = "unix_micros(fetched_at)"
         is_matched = f"({moment} >= covered_from OR {moment} <= covered_until) IS TRUE"
         # Waiting halves leave if they are matched now, and new ones join if they are not.
         changes = (
-            lookup(candidates.fillna({DELETED: False}), coverage.read(), coverage.keys)
+            lookup(candidates.fillna({DELETED: False}), covered, coverage.keys)
             .where(F.col(DELETED) == F.expr(is_matched))
             .select(*halves.columns, DELETED)
         )

@@ -110,9 +110,10 @@ def stream_inventory(spark: SparkSession, data_dir: str, output: str | None = No
             f"distance / {METRES_PER_KM} AS km",
         )
         states = components.read_or_empty(records.schema)
+        known = components.read_or_empty(records.schema, keys=records)
         newer = materialize(
             first_per_key(records, ["id"], F.desc("version"))
-            .join(states.selectExpr("id", "version AS stored"), "id", "left")
+            .join(known.selectExpr("id", "version AS stored"), "id", "left")
             .where("stored IS NULL OR version > stored")
             .drop("stored")
         )
