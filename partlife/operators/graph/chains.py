@@ -87,8 +87,7 @@ def totals_below(links: DataFrame, values: DataFrame, totals: Sequence[Column])
         jumps, remaining = materialize_measuring(
             doubled.selectExpr("node", "further AS parent"), F.count("*")
         )
-        for stored in superseded:
-            discard(stored)
+        discard(*superseded)
         reach *= 2
     return below
 

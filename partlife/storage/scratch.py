@@ -49,13 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def discard(stored: DataFrame) -> None:
-    """Free the folder of a result of `materialize` that nothing will read again.
+def discard(*results: DataFrame) -> None:
+    """Free the folders of results of `materialize` that nothing will read again.
 
     Any other DataFrame is left alone, even one that is derived from such a result.
     """
-    if path := _stored_at.pop(stored, None):
-        Location(stored.sparkSession, path).remove_if_temporary()
+    for stored in results:
+        if path := _stored_at.pop(stored, None):
+            Location(stored.sparkSession, path).remove_if_temporary()
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -13,7 +13,7 @@ from partlife.service import COMPONENT_ENDPOINT, HISTORY_ENDPOINT
 from partlife.sources.responses import good_responses, has_success_status, is_good_response
 from partlife.sources.tables import stream_table
 from partlife.storage.keyed_table import DELETED, KeyedTable
-from partlife.storage.scratch import materialize, scratch_folder
+from partlife.storage.scratch import discard, materialize, scratch_folder
 from partlife.streaming.runner import catch_up, upsert_stream
 
 # A response that takes longer than this to reach the log is late.
@@ -38,10 +38,10 @@ def stream_detail_upsert(
     age = F.struct("paired_at", "run_id")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = materialize(refresh.latest_halves(batch))
+        touched = arrived = materialize(refresh.latest_halves(batch))
         if halves.exists():
             latest = (F.max(half).alias(half) for half in ("record", "history"))
-            both = touched.unionByName(halves.rows_for(touched))
+            both = arrived.unionByName(halves.rows_for(arrived))
             touched = materialize(both.groupBy(*FETCH_KEY).agg(*latest))
         newest = first_per_key(refresh.pair_halves(touched), ["component_id"], age.desc())
         if documents.exists():
@@ -51,6 +51,7 @@ def stream_detail_upsert(
             newest = newest.join(stored, "component_id", "left").where(is_current).drop("stored")
         documents.merge(refresh.pair_documents(newest), batch_id)
         halves.merge(touched, batch_id)
+        discard(arrived, touched)
 
     catch_up(responses, root, handle_batch)
     schema = refresh.pair_documents(refresh.pair_responses(responses)).schema
@@ -163,6 +164,7 @@ def stream_unpaired_fetches(
             .select(*halves.columns, DELETED)
         )
         queue.merge(changes.distinct(), batch_id)
+        discard(batch, candidates)
 
     catch_up(halves, root, handle_batch)
     return queue.read_or_empty(halves.schema).drop("endpoint", "slot")

@@ -15,7 +15,7 @@ from partlife.sources.backups import (
 )
 from partlife.sources.tables import stream_table
 from partlife.storage.keyed_table import DELETED, KeyedTable
-from partlife.storage.scratch import materialize, scratch_folder
+from partlife.storage.scratch import discard, materialize, scratch_folder
 from partlife.streaming.runner import catch_up
 
 _STOCK_KEY = ("user_id", "type", "status")
@@ -72,6 +72,7 @@ def stream_unretire_alerts(
             lambda: history.merge(batch, batch_id),
             lambda: alerts.merge(unretirements(batch.unionByName(earlier)), batch_id),
         )
+        discard(batch)
 
     catch_up(listed, root, handle_batch)
     return alerts.read_or_empty(unretirements(empty_table(spark, listed.schema)).schema)
@@ -120,6 +121,7 @@ def stream_inventory(spark: SparkSession, data_dir: str, output: str | None = No
         # The counts go first: a replay needs the old states to know which groups were left.
         stock.merge(stock_changes(states, newer), batch_id)
         components.merge(newer, batch_id)
+        discard(newer)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         elements = materialize(
@@ -130,6 +132,7 @@ def stream_inventory(spark: SparkSession, data_dir: str, output: str | None = No
             lambda: move_components(elements, batch_id),
             lambda: quarantine.merge(set_aside(elements), batch_id),
         )
+        discard(elements)
 
     catch_up(_component_files(spark, data_dir), root, handle_batch)
     return stock.read_or_empty(_STOCK_SCHEMA)
