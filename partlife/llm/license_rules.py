@@ -4,7 +4,7 @@ Patterns are Java regular expressions over normalised sentences: lower case, sin
 punctuation but the dots in version numbers, "license" for "licence", and "version 2" for "v2".
 """
 
-# Word stems, one of which every known sentence holds.
+# Word stems. Only a sentence that holds one of them counts as legal wording.
 LEGAL_STEMS = (
     "licen", "copyright", "reserved", "permission", "redistribut", "warrant", "unencumbered",
     "commons", "cc by", "cc-by", "cc0", "gpl", "bsd", "apache",

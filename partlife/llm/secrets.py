@@ -26,7 +26,8 @@ _LEDGER = f"blob binary, rules array<string>, findings {_FINDINGS}"
 class Rule:
     """The leftmost non-overlapping matches of a Java pattern whose `group` has `least_length`.
 
-    The pattern must not match empty text. A finding spans the whole match.
+    A finding spans the whole match. The pattern must not match empty text, and one with a `group`
+    must not look beyond its match.
     """
 
     kind: str
