@@ -176,7 +176,11 @@ def _snippets(
 def _descend(
     passages: list[tuple[str, int]], language_count: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Minibatch descent on the cross-entropy. Embeddings start at zero, and unseen ones stay so."""
+    """Minibatch descent on the cross-entropy. Embeddings start at zero, and unseen ones stay so.
+
+    Most snippets are blended with a smaller share of another. Otherwise the languages of a mixed
+    text could cancel out and leave a third to win.
+    """
     embeddings = np.zeros((_NO_SUBWORD, _DIMENSION), np.float32)
     output = random.normal(0, _DIMENSION**-0.5, (_DIMENSION, language_count)).astype(np.float32)
     if language_count < 2:
@@ -186,6 +190,8 @@ def _descend(
     for step in range(steps):
         batch = slice(step * _BATCH, (step + 1) * _BATCH)
         used, shares = _subword_shares(snippets[batch])
+        foreign = random.uniform(-0.15, 0.5, (_BATCH, 1)).clip(0).astype(np.float32)
+        shares += foreign * (np.roll(shares, 1, axis=0) - shares)
         hidden = shares @ embeddings[used]
         error = _softmax(hidden @ output)
         error[np.arange(_BATCH), languages[batch]] -= 1

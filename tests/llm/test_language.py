@@ -1,6 +1,7 @@
 """Language identification: held-out accuracy, calibration and rejection."""
 
 import zlib
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -42,13 +43,15 @@ def test_unknown_languages_are_rejected(model):
         assert prediction["lang_pred"] in model.languages and not prediction["accepted"]
 
 
-def test_the_end_of_a_long_text_counts(model, sample_dir):
+def test_a_mixed_text_gets_its_main_language_even_if_that_comes_last(model, sample_dir):
     texts, truth = sample_column(sample_dir), sample_column(sample_dir, "lang")
-    english, french = (
-        " ".join(text for n, text in texts.items() if truth[n] == name) for name in ("en", "fr")
-    )
-    [prediction] = model.predict(pa.array([english[:50_000] + french]), 0.5).to_pylist()
-    assert prediction["lang_pred"] == "fr"
+    corpus = {
+        name: " ".join(text for n, text in texts.items() if truth[n] == name)
+        for name in model.languages
+    }
+    pairs = list(permutations(corpus, 2))
+    mixed = pa.array([corpus[minor][:20_000] + corpus[main][:50_000] for minor, main in pairs])
+    assert model.predict(mixed, 0.5).field("lang_pred").to_pylist() == [main for _, main in pairs]
 
 
 def test_odd_rows(model, odd_documents, no_documents):
