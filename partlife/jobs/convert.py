@@ -10,7 +10,7 @@ from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
 from partlife.plans.normalize import BASE_TABLES
 from partlife.plans.relations import as_relations, register_views, relation_names
-from partlife.plans.screening import Screened, screen
+from partlife.plans.screening import Screening
 from partlife.plans.summary import LIFETIMES, SUMMARY, lifetime_analysis, summarize
 from partlife.plans.validation import faults
 from partlife.session import concurrently
@@ -64,23 +64,23 @@ def finish_conversion(snapshot: Snapshot, draft: Release, strict: bool = False)
 
 def stage_base_tables(snapshot: Snapshot, draft: Release, strict: bool = False) -> None:
     """The first part of `convert`: check the input and write the base tables, unpublished."""
-    screened = screen(snapshot)
-    check = partial(_check, screened, draft, strict)
+    screening = Screening(snapshot)
+    check = partial(_check, screening, draft, strict)
     missing = [name for name in BASE_TABLES if not draft.resume(name)]
-    writes = [partial(write_base_table, screened, draft, name) for name in missing]
+    writes = [partial(write_base_table, screening, draft, name) for name in missing]
     if strict:
         check()
-    concurrently(snapshot.spark, check, *writes)
+    concurrently(snapshot.spark, *writes, *([] if strict else [check]))
 
 
-def write_base_table(screened: Screened, draft: Release, name: str) -> None:
-    draft.write(name, widen(screened.base_table(name)).sortWithinPartitions(*_FILE_ORDER[name]))
+def write_base_table(screening: Screening, draft: Release, name: str) -> None:
+    draft.write(name, widen(screening.base_table(name)).sortWithinPartitions(*_FILE_ORDER[name]))
 
 
-def _check(screened: Screened, draft: Release, strict: bool) -> None:
+def _check(screening: Screening, draft: Release, strict: bool) -> None:
     names = (REJECTED, INCOMPLETE)
     if missing := [name for name in names if not draft.resume(name)]:
-        found = dict(zip(names, faults(screened)))
+        found = dict(zip(names, faults(screening)))
         concurrently(draft.root.spark, *(partial(draft.write, n, found[n]) for n in missing))
     for name in filter(draft.row_count, names):
         message = f"{draft.row_count(name)} {name.replace('_', ' ')}, listed in {draft.path(name)}"

@@ -12,7 +12,7 @@ from partlife.functions.usage import distance_in
 from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
 from partlife.plans.normalize import SOURCE, components_of
-from partlife.plans.screening import screen
+from partlife.plans.screening import Screening
 from partlife.service import BIKES, COMPONENT_FEEDS
 from partlife.session import concurrently
 from partlife.sources.backups import of_feeds
@@ -121,11 +121,11 @@ def clustered_component_tables(
     previous, release = Release.find(spark, root), Release.draft(spark, root)
     count = buckets or (previous.notes["buckets"] if previous else DEFAULT_BUCKETS)
     layouts = {name: Buckets(key, count) for name, key in _COMPONENT_KEYS.items()}
-    screened = screen(read_snapshot(spark, data_dir))
+    screening = Screening(read_snapshot(spark, data_dir))
 
     def store(name: str) -> None:
         require_replaceable(spark, f"{name}_by_component")
-        rows = widen(screened.base_table(name)).drop(SOURCE)
+        rows = widen(screening.base_table(name)).drop(SOURCE)
         release.write(name, rows, partial(write_bucketed, buckets=layouts[name]))
 
     concurrently(spark, *(partial(store, name) for name in layouts))

@@ -16,7 +16,7 @@ from partlife.operators.keyed import lookup, union_all
 from partlife.operators.open_columns import fixed_columns, widen
 from partlife.plans.normalize import BASE_TABLES, SOURCE
 from partlife.plans.relations import as_relations, relation_names
-from partlife.plans.screening import screen
+from partlife.plans.screening import Screening
 from partlife.plans.summary import LIFETIME_KEY, LIFETIMES, lifetime_analysis, summarize
 from partlife.session import concurrently
 from partlife.sources import saves as saved
@@ -86,10 +86,10 @@ def convert_changed_folders(saves: DataFrame, root: str) -> Release:
         tables[_PARSED].replace(_parse(saves))
 
     parsed = tables[_PARSED].read()
-    screened = screen(saved.snapshot_of_folders(parsed))
+    screening = Screening(saved.snapshot_of_folders(parsed))
 
     def follow(name: str) -> DataFrame:
-        return _make_equal(tables[name], widen(screened.base_table(name)))
+        return _make_equal(tables[name], widen(screening.base_table(name)))
 
     *base, _, _ = concurrently(
         spark,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
 from partlife.plans.normalize import SOURCE
-from partlife.plans.screening import screen
+from partlife.plans.screening import Screening
 from partlife.session import concurrently
 from partlife.sources.tables import Snapshot, read_snapshot
 from partlife.storage.releases import Release
@@ -36,10 +36,10 @@ def store_lookups(
     snapshot: Snapshot, output: str | None, rows_per_part: int = 4_000_000
 ) -> Release:
     """Replace the copies for all `LOOKUPS` in one step. Each holds every row of its table."""
-    draft, screened = Release.draft(snapshot.spark, output), screen(snapshot)
+    draft, screening = Release.draft(snapshot.spark, output), Screening(snapshot)
 
     def store_table(table: str) -> None:
-        rows = widen(screened.base_table(table)).drop(SOURCE)
+        rows = widen(screening.base_table(table)).drop(SOURCE)
         rows, count = materialize_measuring(rows, F.count("*"))
         draft.notes[table] = max(_LEAST_PARTS, count // rows_per_part)
         copies = (partial(store_copy, rows, table, name) for name in SEARCHED_COLUMNS[table])

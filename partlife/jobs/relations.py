@@ -9,7 +9,7 @@ from partlife.operators.open_columns import widen, with_extra_keys_listed
 from partlife.plans import normalize
 from partlife.plans.histories import placements_in, unique_installations
 from partlife.plans.lists import unique_bikes
-from partlife.plans.screening import screen
+from partlife.plans.screening import Screening
 from partlife.plans.summary import (
     LIFETIMES,
     SUMMARY,
@@ -81,9 +81,9 @@ def normalize_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the four base tables that the summary needs, and replace the view over them."""
-    draft, screened = Release.draft(spark, output), screen(read_snapshot(spark, data_dir))
+    draft, screening = Release.draft(spark, output), Screening(read_snapshot(spark, data_dir))
     names = ("bikes", "components", "component_usage", "installations")
-    concurrently(spark, *(partial(write_base_table, screened, draft, name) for name in names))
+    concurrently(spark, *(partial(write_base_table, screening, draft, name) for name in names))
     draft.publish()
     view = summary_view(summarize({name: draft.read(name) for name in names}))
     view.createOrReplaceTempView(SUMMARY)

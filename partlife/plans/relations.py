@@ -1,6 +1,6 @@
 """The eight relations as users see them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from partlife.operators.open_columns import widen
 from partlife.plans.normalize import BASE_TABLES, SOURCE
-from partlife.plans.screening import screen
+from partlife.plans.screening import Screening
 from partlife.plans.summary import (
     LIFETIMES,
     SUMMARY,
@@ -37,15 +37,22 @@ def as_relations(
     }
 
 
-def derive_relations(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The relations of a snapshot by name, computed on demand instead of published."""
-    screened = screen(snapshot)
+def base_tables(
+    snapshot: Snapshot, finish: Callable[[DataFrame], DataFrame] = lambda table: table
+) -> dict[str, DataFrame]:
+    """The six base tables by name. To get their open columns, `finish` them with `widen`."""
+    screening = Screening(snapshot)
 
     def derive(name: str) -> DataFrame:
-        return widen(screened.base_table(name))
+        return finish(screening.base_table(name))
+
+    tables = concurrently(snapshot.spark, *(partial(derive, name) for name in BASE_TABLES))
+    return dict(zip(BASE_TABLES, tables))
 
-    wide = concurrently(snapshot.spark, *(partial(derive, name) for name in BASE_TABLES))
-    return as_relations(dict(zip(BASE_TABLES, wide)))
+
+def derive_relations(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The relations of a snapshot by name, computed on demand instead of published."""
+    return as_relations(base_tables(snapshot, widen))
 
 
 def relation_names(spark: SparkSession) -> DataFrame:

@@ -1,7 +1,5 @@
 """One look at each input of a conversion, stored for the tables, the quarantine and the report."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,80 +7,70 @@ from partlife.operators.keyed import lookup, mark_repeats
 from partlife.plans import normalize
 from partlife.plans.histories import placements
 from partlife.service import NOT_INSTALLED, REQUIRED_FIELDS, RETIRED
-from partlife.session import concurrently
 from partlife.sources.tables import Snapshot
-from partlife.storage.scratch import materialize
+from partlife.storage.scratch import materialized_on_demand
 
 _COUNTS = "id IS NOT NULL AND NOT is_repeat"
 
 
-@dataclass(frozen=True)
-class Screened:
+class Screening:
     """A snapshot's records, with `is_repeat` on those that lose to an earlier one.
 
-    `entries` has every history entry, and a row without a position for a file that has none.
-    `records` are the merged components. All are stored but `faulty_listings`, the rows of the
-    component lists that lose or lack a required field, which only the checks need.
+    Each input is read at most twice: to find the first record of each id, and to mark the rest.
+    A part is stored when it is first asked for, so no table waits for a part that it does not need.
     """
 
-    bike_list: DataFrame
-    entries: DataFrame
-    records: DataFrame
-    faulty_listings: DataFrame
-    explicit_nulls: tuple[str, ...]
+    def __init__(self, snapshot: Snapshot):
+        self._snapshot = snapshot
+        self.bike_list = materialized_on_demand(self._bike_list)
+        self.entries = materialized_on_demand(self._entries)
+        self.records = materialized_on_demand(self._records)
+        self.faulty_listings = materialized_on_demand(self._faulty_listings)
 
     def base_table(self, name: str) -> DataFrame:
         """One of the six base tables. Pass it through `widen` to get its open columns."""
-        bikes, history = self.bike_list.where(_COUNTS), self.entries.where(_COUNTS)
-        builders = {
-            "bikes": lambda: normalize.bikes(bikes, self.explicit_nulls),
-            "bike_usage": lambda: normalize.bike_usage(bikes),
-            "bike_strava": lambda: normalize.bike_profiles(bikes),
-            "components": lambda: normalize.components(
-                self.records, placements(history), self.explicit_nulls
-            ),
-            "component_usage": lambda: normalize.component_usage(self.records),
-            "installations": lambda: normalize.installations(history),
-        }
-        return builders[name]()
-
-
-def screen(snapshot: Snapshot) -> Screened:
-    """Read each input at most twice: to find the first record of each id, and to mark the rest."""
-
-    def screen_lists() -> tuple[DataFrame, DataFrame]:
-        bike_list = materialize(mark_repeats(snapshot.bike_list, "id", "list_pos"))
-        return bike_list, materialize(normalize.merge_records(bike_list, snapshot.component_list))
-
-    def screen_histories() -> DataFrame:
-        entries = snapshot.details.selectExpr(
+        explicit_nulls = self._snapshot.explicit_nulls
+        match name:
+            case "bikes":
+                return normalize.bikes(self.bike_list().where(_COUNTS), explicit_nulls)
+            case "bike_usage":
+                return normalize.bike_usage(self.bike_list().where(_COUNTS))
+            case "bike_strava":
+                return normalize.bike_profiles(self.bike_list().where(_COUNTS))
+            case "components":
+                placed = placements(self.entries().where(_COUNTS))
+                return normalize.components(self.records(), placed, explicit_nulls)
+            case "component_usage":
+                return normalize.component_usage(self.records())
+            case "installations":
+                return normalize.installations(self.entries().where(_COUNTS))
+        raise ValueError(f"{name} is not a base table")
+
+    def _bike_list(self) -> DataFrame:
+        return mark_repeats(self._snapshot.bike_list, "id", "list_pos")
+
+    def _entries(self) -> DataFrame:
+        """Every history entry, and a row without a position for a file that has none."""
+        entries = self._snapshot.details.selectExpr(
             "file_name",
             "user_id AS account",
             "component.id AS document_id",
             "posexplode_outer(installations) AS (pos, entry)",
         ).selectExpr("struct(file_name, pos) AS place", "account", "document_id", "entry.*")
-        return materialize(mark_repeats(entries, "id", "place"))
-
-    (bike_list, records), entries = concurrently(snapshot.spark, screen_lists, screen_histories)
-    faulty = _faulty_listings(snapshot.component_list, records)
-    return Screened(bike_list, entries, records, faulty, snapshot.explicit_nulls)
-
-
-def base_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The six base tables by name. Pass each through `widen` to get its open columns."""
-    screened = screen(snapshot)
-    return {name: screened.base_table(name) for name in normalize.BASE_TABLES}
-
-
-def _faulty_listings(component_list: DataFrame, records: DataFrame) -> DataFrame:
-    winners = records.where("is_contested").selectExpr(
-        "id", "status AS winning_feed", "precedence.list_pos AS winning_pos"
-    )
-    loses = F.expr("(feed != winning_feed OR list_pos != winning_pos) IS TRUE")
-    is_incomplete = " OR ".join(f"{name} IS NULL" for name in REQUIRED_FIELDS["listed"])
-    return (
-        lookup(component_list, winners, ["id"])
-        .withColumn("is_repeat", loses & F.col("feed").isin(RETIRED, NOT_INSTALLED))
-        .where(f"is_repeat OR {is_incomplete}")
-        .drop("winning_feed", "winning_pos")
-    )
+        return mark_repeats(entries, "id", "place")
+
+    def _records(self) -> DataFrame:
+        return normalize.merge_records(self.bike_list(), self._snapshot.component_list)
+
+    def _faulty_listings(self) -> DataFrame:
+        """The rows of the component lists that lose or lack a required field."""
+        contested = self.records().where("is_contested")
+        winners = contested.selectExpr("id", "status AS won_feed", "precedence.list_pos AS won_pos")
+        loses = F.expr("(feed != won_feed OR list_pos != won_pos) IS TRUE")
+        is_incomplete = " OR ".join(f"{name} IS NULL" for name in REQUIRED_FIELDS["listed"])
+        return (
+            lookup(self._snapshot.component_list, winners, ["id"])
+            .withColumn("is_repeat", loses & F.col("feed").isin(RETIRED, NOT_INSTALLED))
+            .where(f"is_repeat OR {is_incomplete}")
+            .drop("won_feed", "won_pos")
+        )

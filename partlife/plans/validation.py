@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from partlife.operators.keyed import union_all
 from partlife.plans.histories import history_entries
 from partlife.plans.lists import component_candidates, listings
-from partlife.plans.screening import Screened
+from partlife.plans.screening import Screening
 from partlife.service import INSTALLED, REQUIRED_FIELDS
 from partlife.sources.schemas import COMPONENT_FIELDS, INSTALLATION_FIELDS
 from partlife.sources.tables import Snapshot
-from partlife.storage.scratch import materialize
 
 # The columns that point at each table's id.
 FOREIGN_KEYS = {
@@ -103,11 +102,11 @@ def repeated_ids(snapshot: Snapshot, per_account: bool = False) -> DataFrame:
     )
 
 
-def faults(screened: Screened) -> tuple[DataFrame, DataFrame]:
+def faults(screening: Screening) -> tuple[DataFrame, DataFrame]:
     """The records that the base tables leave out, with a `reason`; and the `incomplete_records`."""
-    bikes, listed = screened.bike_list, materialize(screened.faulty_listings)
-    entries = screened.entries.where("place.pos IS NOT NULL")
-    documents = screened.entries.where("coalesce(place.pos, 0) = 0").selectExpr(
+    bikes, listed, places = screening.bike_list(), screening.faulty_listings(), screening.entries()
+    entries = places.where("place.pos IS NOT NULL")
+    documents = places.where("coalesce(place.pos, 0) = 0").selectExpr(
         "account", "place.file_name", "document_id AS id"
     )
     is_left_out = "id IS NULL OR is_repeat"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from partlife.functions.documents import entries_at, json_type, parse_object
 from partlife.functions.times import utc_month
 from partlife.operators.keyed import lookup, union_all
-from partlife.plans.screening import base_tables
+from partlife.plans.relations import base_tables
 from partlife.plans.validation import incomplete_records, orphans, repeated_ids
 from partlife.service import BIKES, FEEDS, INSTALLED, NOT_INSTALLED, RETIRED
 from partlife.sources.backups import backup_records, of_feeds

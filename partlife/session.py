@@ -85,6 +85,6 @@ def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     One action's last tasks would otherwise leave most of the cluster idle. The actions keep the
     caller's job group and tags, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

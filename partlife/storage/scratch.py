@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import cache
+from threading import Lock
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -49,6 +52,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialized_on_demand(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A function that stores the rows at its first call. Threads that call it meanwhile wait."""
+    lock, stored = Lock(), cache(lambda: materialize(build()))
+
+    def get() -> DataFrame:
+        with lock:
+            return stored()
+
+    return get
+
+
 def discard(*results: DataFrame) -> None:
     """Free the folders of results of `materialize` that nothing will read again.
 
