@@ -170,7 +170,7 @@ class BytePairCodec:
         self._id_of_character = np.zeros(_FIRST_ADDED_CHARACTER + len(added), np.int64)
         self._id_of_character[[ord(c) for c in byte_of]] = [vocabulary[c] for c in byte_of]
         self._id_of_character[_FIRST_ADDED_CHARACTER:] = list(added.values())
-        self.encode = SegmentEncoder(self._encode_segments).encode
+        self.encode = SegmentEncoder(self._encode_segments, bytes_per_call=2**19).encode
 
         # The last entry is empty and stands for every unknown id.
         spellings = [b""] * (max((vocabulary | added).values()) + 2)

@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 
 from partlife.storage.shipping import ship_library
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Ship this library and, unless the session has a limit of its own, keep Arrow batches small.
+
+    A batch of long texts is held several times over, in Python and in the JVM.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "6m")
+
 
 def batch_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
@@ -17,7 +29,7 @@ def batch_function(
     It is declared nondeterministic only so that Catalyst does not copy it into a later filter,
     which would evaluate it twice.
     """
-    ship_library(spark)
+    prepare_python_tasks(spark)
 
     def evaluate(values: pa.Array) -> pa.Array:
         return function(values)

@@ -19,10 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from partlife.llm.arrays import binaries_of, chunks, list_offsets, lists_of, offsets_of, ranges
+from partlife.llm.frames import prepare_python_tasks
 from partlife.llm.genetic import Island
 from partlife.llm.segments import SegmentEncoder
 from partlife.storage.scratch import materialize_measuring
-from partlife.storage.shipping import ship_library
 
 _CHUNK_BYTES = 2**23
 _PROBE_TEXT = "It's a probe.\nTwo  spaces, (brackets) and 12 digits!\n\n The end\t "
@@ -60,7 +60,7 @@ def tokenize_into_pieces(
     id is null or repeated, and other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    ship_library(documents.sparkSession)
+    prepare_python_tasks(documents.sparkSession)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +85,7 @@ def pack_pieces(
     result does not depend on partitioning: pieces of equal length take their places by id.
     Repeated rows are each packed, and no rows give no rows.
     """
-    ship_library(pieces.sparkSession)
+    prepare_python_tasks(pieces.sparkSession)
     fits = F.col("length").between(1, capacity)
     pieces, (count, fitting) = materialize_measuring(
         pieces.drop("sequence_id", "offset", "shard"), F.struct(F.count("*"), F.count_if(fits))
@@ -131,7 +131,7 @@ def _encoder(definition: str) -> SegmentEncoder:
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(segments) + 1))
         return lists_of(offsets, np.array(encoding.ids, np.int32))
 
-    encoder = SegmentEncoder(encode_segments)
+    encoder = SegmentEncoder(encode_segments, bytes_per_call=2**14)
     whole = tokenizer.encode(_PROBE_TEXT, add_special_tokens=False).ids
     if encoder.encode(pa.array([_PROBE_TEXT])).to_pylist() != [whole]:
         raise ValueError("The tokenizer must split texts into words before it encodes them")

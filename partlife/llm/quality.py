@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partlife.llm.arrays import Words, chunks, extend_hashes, scramble, sum_runs
-from partlife.llm.frames import batch_function, bounded_sample
+from partlife.llm.frames import batch_function, bounded_sample, prepare_python_tasks
 from partlife.operators.keyed import lookup
 from partlife.operators.ordered import position, scan_in_order
 from partlife.storage.scratch import materialize
-from partlife.storage.shipping import ship_library
 
 _CHUNK_BYTES = 2**19
 _CUTS_PER_UNIT = 50
@@ -71,7 +70,7 @@ def fit_importance_model(
     The target is a sample of at most `max_target_documents` of those, which bounds the broadcast
     of their ids. Without a target all weights are 1.
     """
-    ship_library(documents.sparkSession)
+    prepare_python_tasks(documents.sparkSession)
     good = _verdicts(labels).where("is_good")
     target = bounded_sample(good, F.xxhash64("doc_id"), max_target_documents)
 

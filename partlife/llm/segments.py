@@ -19,7 +19,7 @@ from partlife.llm.arrays import (
 )
 
 _CHUNK_BYTES = 2**23
-_MEMORY_BYTES = 40 * 2**20
+_MEMORY_BYTES = 2**25
 
 _LETTERS = string.ascii_letters.encode()
 # White space and punctuation, but none that names of special tokens such as <|endoftext|> hold.
@@ -51,14 +51,17 @@ class SegmentEncoder:
     Memory is bounded: once it is full, the segments met first stay, and they are the common ones.
     """
 
-    def __init__(self, encode_segments: Callable[[list[str]], pa.ListArray]):
-        self._encode_segments = encode_segments
+    def __init__(self, encode_segments: Callable[[list[str]], pa.ListArray], bytes_per_call: int):
+        self._encode_segments, self._step = encode_segments, bytes_per_call
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. A null text has none."""
-        return pa.concat_arrays([self._encode(chunk) for chunk in chunks(texts, _CHUNK_BYTES)])
+        ids = pa.concat_arrays([self._encode(chunk) for chunk in chunks(texts, _CHUNK_BYTES)])
+        # The worker lives on for other jobs, so it should not sit on the hash tables' memory.
+        pa.default_memory_pool().release_unused()
+        return ids
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         # Cutting and expanding go by small parts, which stay in the processor's cache.
@@ -81,7 +84,7 @@ class SegmentEncoder:
         rows[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._known) + np.arange(len(new))
-        answers = [self._encode_segments(part.to_pylist()) for part in chunks(new, 2**19)]
+        answers = [self._encode_segments(part.to_pylist()) for part in chunks(new, self._step)]
         ids = pa.concat_arrays([self._known_ids, *answers])
         if ids.nbytes + self._known.nbytes + new.nbytes <= _MEMORY_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids

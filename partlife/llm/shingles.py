@@ -26,8 +26,8 @@ from partlife.llm.arrays import (
     ranges,
     utf8_of,
 )
+from partlife.llm.frames import prepare_python_tasks
 from partlife.session import shuffle_partitions
-from partlife.storage.shipping import ship_library
 
 _BLOCK_BYTES = 2**22
 
@@ -40,7 +40,7 @@ def ordered_sets(texts: DataFrame, total_bytes: int, width: int, threshold: Frac
     common within their `prefix`. `shared` is left empty if the prefix would hold nothing but
     shingles of this text alone. `group` is equal for texts with the same size and prefix.
     """
-    ship_library(texts.sparkSession)
+    prepare_python_tasks(texts.sparkSession)
     count = max(shuffle_partitions(texts.sparkSession), math.ceil(total_bytes / _BLOCK_BYTES))
     texts = texts.select("digest", "text")
     blocks = texts.mapInArrow(_first_copies, texts.schema).withColumn(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from partlife.llm.arrays import list_offsets
-from partlife.storage.shipping import ship_library
+from partlife.llm.frames import prepare_python_tasks
 
 type Page = dict[str, np.ndarray]
 type Bounds = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -57,7 +57,7 @@ def paginate(
 
     Shorter vectors are padded with zeros to the length of the longest.
     """
-    ship_library(vectors.sparkSession)
+    prepare_python_tasks(vectors.sparkSession)
     count, longest = vectors.select(F.count("*"), F.max(F.size("embedding"))).first()
     dimension = max(longest or 0, least_dimension)
     page_count = max(math.ceil(count * dimension / page_values), least_pages)
