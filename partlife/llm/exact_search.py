@@ -32,7 +32,7 @@ def build_index(vectors: DataFrame, bits: int = 6, page_values: int = PAGE_VALUE
     """Approximate every `embedding` with 1 to 8 `bits` per dimension.
 
     Rows with a null `vec_id` or vector, or with a null or non-finite component, take no part.
-    Shorter vectors are padded with zeros. Repeated rows stay, and other columns are ignored.
+    Shorter vectors are padded with zeros. A repeated id counts once. Other columns are ignored.
     """
     if not 1 <= bits <= 8:
         raise ValueError("A dimension takes 1 to 8 bits")

@@ -22,6 +22,7 @@ from partlife.llm.arrays import binaries_of, chunks, list_offsets, lists_of, off
 from partlife.llm.frames import prepare_python_tasks
 from partlife.llm.genetic import Island
 from partlife.llm.segments import SegmentEncoder
+from partlife.operators.keyed import mark_repeats
 from partlife.storage.scratch import materialize_measuring
 
 _CHUNK_BYTES = 2**23
@@ -81,26 +82,33 @@ def pack_pieces(
     """Add `sequence_id` and `offset` to pieces, filling as few sequences as the search finds.
 
     `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`. Other columns travel along,
-    except that `sequence_id`, `offset` and `shard` are replaced. Offsets are gapless from 0. The
-    result does not depend on partitioning: pieces of equal length take their places by id.
+    and any of the two new names is replaced. Offsets are gapless from 0. Pieces of equal length
+    take their places by id, so with unique ids the result does not depend on partitioning.
     Repeated rows are each packed, and no rows give no rows.
     """
     prepare_python_tasks(pieces.sparkSession)
-    fits = F.col("length").between(1, capacity)
-    pieces, (count, fitting) = materialize_measuring(
-        pieces.drop("sequence_id", "offset", "shard"), F.struct(F.count("*"), F.count_if(fits))
+    pieces = pieces.drop("sequence_id", "offset")
+    rows = pieces.selectExpr(
+        "struct(doc_id, piece) AS name",
+        "monotonically_increasing_id() AS number",
+        "struct(*) AS row",
     )
+    fits = F.col("row.length").between(1, capacity)
+    rows, (count, fitting) = materialize_measuring(rows, F.struct(F.count("*"), F.count_if(fits)))
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces are not 1 to {capacity} tokens long")
+
     shards = max(1, math.ceil(count / evolution.shard_pieces))
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard")
-    best = _best_packings(pieces.select(shard, "length"), shards, capacity, evolution)
-    places = {name: F.lit(None).cast("long") for name in ("sequence_id", "offset")}
+    # Repeats are salted, as many rows with one id would otherwise swell a single shard.
+    shard = f"pmod(xxhash64(name, IF(is_repeat, number, NULL)), {shards}) AS shard"
+    rows = mark_repeats(rows, "name", "number").selectExpr(shard, "name.*", "row.length", "row")
+    best = _best_packings(rows.select("shard", "length"), shards, capacity, evolution)
+    placed = rows.selectExpr("row", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset")
     return (
-        pieces.select("*", shard)
-        .groupBy("shard")
+        rows.groupBy("shard")
         .cogroup(best.selectExpr("shard AS packed_shard", "packing").groupBy("packed_shard"))
-        .applyInArrow(_place, pieces.withColumns(places).schema)
+        .applyInArrow(_place, placed.schema)
+        .select("row.*", "sequence_id", "offset")
     )
 
 
@@ -199,8 +207,10 @@ def _place(pieces: pa.Table, best: pa.Table) -> pa.Table:
     by_sequence = np.argsort(packing, kind="stable")
     pieces, sequences = pieces.sort_by(order).take(by_sequence), packing[by_sequence]
     before = offsets_of(pieces["length"].to_numpy())[:-1]
-    return (
-        pieces.append_column("sequence_id", [pieces["shard"].to_numpy() << 32 | sequences])
-        .append_column("offset", [before - before[np.searchsorted(sequences, sequences)]])
-        .drop_columns("shard")
+    return pa.table(
+        {
+            "row": pieces["row"],
+            "sequence_id": pieces["shard"].to_numpy() << 32 | sequences,
+            "offset": before - before[np.searchsorted(sequences, sequences)],
+        }
     )

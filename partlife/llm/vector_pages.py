@@ -9,15 +9,17 @@ import io
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from partlife.llm.arrays import list_offsets
 from partlife.llm.frames import prepare_python_tasks
+from partlife.storage.releases import Release
 
 type Page = dict[str, np.ndarray]
 type Bounds = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -30,13 +32,25 @@ _BOUNDS_AT_ONCE = 2**18
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`pages` has a row of `page` and `arrays` for each page, and can be stored like any table."""
+    """`pages` has a row of `page` and `arrays` for each page. Save it to search it many times."""
 
     pages: DataFrame
     page_count: int
     dimension: int
     is_integral: bool
 
+    def save(self, root: str) -> None:
+        """Replace the index that is kept under `root`."""
+        release = Release.draft(self.pages.sparkSession, root)
+        release.write("pages", self.pages)
+        release.notes = {name: value for name, value in vars(self).items() if name != "pages"}
+        release.publish()
+
+    @classmethod
+    def load(cls, spark: SparkSession, root: str) -> Self:
+        release = Release.current(spark, root)
+        return cls(release.read("pages"), **release.notes)
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """`vec_id` and `embedding` of the rows that have both, and no null or non-finite component."""
@@ -55,7 +69,8 @@ def paginate(
 ) -> VectorIndex:
     """Deal vectors by id into pages of `ids`, `vectors` and whatever `encode` makes of those.
 
-    Shorter vectors are padded with zeros to the length of the longest.
+    Shorter vectors are padded with zeros to the length of the longest. A repeated id keeps its
+    least vector alone, so it cannot swell a page.
     """
     prepare_python_tasks(vectors.sparkSession)
     count, longest = vectors.select(F.count("*"), F.max(F.size("embedding"))).first()
@@ -74,7 +89,9 @@ def paginate(
 
     page = F.pmod(F.xxhash64("vec_id"), F.lit(page_count)).cast("int")
     pages = (
-        vectors.withColumn("page", page)
+        vectors.groupBy("vec_id")
+        .agg(F.min("embedding").alias("embedding"))
+        .withColumn("page", page)
         .repartitionById(max(least_pages, math.ceil(page_count / _MOST_PAGES_PER_TASK)), "page")
         .groupBy("page")
         .applyInArrow(build, "page int, arrays binary")
@@ -93,12 +110,10 @@ def nearest(
     """Per query, the `k` least distances: `query_id`, `rank`, `vec_id` and `distance`.
 
     `bounds_of(page)` maps a matrix of queries to lower and upper bounds on their distances to the
-    page's vectors. Ties go to the smaller id, and no query finds a row with its own id. Of a
-    repeated query id, the least vector counts.
+    page's vectors. Ties go to the smaller id, and no query finds a row with its own id.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     asked = paginate(queries, least_dimension=index.dimension)
     if asked.dimension > index.dimension and not index.pages.isEmpty():
         raise ValueError(f"A query has more than the index's {index.dimension} components")

@@ -2,7 +2,7 @@
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -102,3 +102,10 @@ def test_pieces_that_cannot_fit_are_refused(spark):
     pieces = spark.createDataFrame([(1, 0, 11), (2, 0, None)], PIECES)
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(pieces, capacity=10)
+
+
+def test_many_rows_with_one_id_are_spread_over_shards(spark):
+    pieces = spark.createDataFrame([(None, 0, 5)] * 1000, PIECES)
+    rows = pack_pieces(pieces, 10, Evolution(shard_pieces=100, epochs=1)).collect()
+    assert len(rows) == 1000 and count_valid_sequences(rows, 10) <= 505
+    assert max(Counter(row.sequence_id >> 32 for row in rows).values()) < 150

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from partlife.llm import approximate_search, exact_search
 from partlife.llm.queries import approximate_neighbours, exact_top_products
 from partlife.llm.queries_sql import TOP_PRODUCTS_SQL
+from partlife.llm.vector_pages import VectorIndex
 from tests.comparing import rows_of
 from tests.llm.corpus import sample_column
 
@@ -96,9 +97,10 @@ def test_recall_on_the_sample(spark, large_sample_dir):
         assert row.score == pytest.approx(distance, rel=1e-12)
 
 
-def test_copies_of_a_vector_tie_by_id(spark):
+def test_copies_of_a_vector_tie_by_id_in_a_saved_index(spark, tmp_path):
     vectors = as_table(spark, np.full((300, 3), 0.1))
-    index = approximate_search.build_index(vectors, page_values=60)
+    approximate_search.build_index(vectors, page_values=60).save(str(tmp_path))
+    index = VectorIndex.load(spark, str(tmp_path))
     found = approximate_search.search(index, vectors.where("vec_id = 1"), 3)
     assert rows_of(found) == [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0)]
 
@@ -106,9 +108,9 @@ def test_copies_of_a_vector_tie_by_id(spark):
 def test_odd_vectors(odd_vectors):
     queries = odd_vectors.where("vec_id NOT IN (1, 2, 3)")
     exact = exact_search.search(exact_search.build_index(odd_vectors), queries, 9)
-    assert rows_of(exact) == [(0, 1, 3, 4.0), (0, 2, 3, 4.0), (0, 3, 1, 1.0), (0, 4, 2, 0.0)]
+    assert rows_of(exact) == [(0, 1, 3, 4.0), (0, 2, 1, 1.0), (0, 3, 2, 0.0)]
     near = approximate_search.search(approximate_search.build_index(odd_vectors), queries, 9)
-    assert rows_of(near) == [(0, 1, 1, 0.0), (0, 2, 3, 5.0), (0, 3, 3, 5.0)]
+    assert rows_of(near) == [(0, 1, 1, 0.0), (0, 2, 3, 5.0)]
 
 
 @pytest.mark.parametrize("method", [exact_search, approximate_search])
