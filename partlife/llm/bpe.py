@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from partlife.llm.arrays import binaries_of, list_offsets, lists_of, offsets_of, utf8_of
-from partlife.llm.frames import batch_function
+from partlife.llm.frames import batch_function, with_fields
 from partlife.llm.segments import SegmentEncoder
 
 _NO_SYMBOL = -1
@@ -54,6 +54,18 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return rows.withColumn("decoded", text_of("ids"))
 
 
+def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """`encode` and then `decode` within one worker, so the ids do not travel to Python again."""
+    definition = _read_definition(tokenizer_file)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _codec(definition).encode(texts)
+        return pa.StructArray.from_arrays([ids, _codec(definition).decode(ids)], ["ids", "decoded"])
+
+    run = batch_function(documents.sparkSession, both, "ids array<int>, decoded string")
+    return with_fields(documents, run("text"), "ids", "decoded")
+
+
 def _read_definition(tokenizer_file: str) -> str:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     parts = json.loads(definition)

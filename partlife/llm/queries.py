@@ -90,7 +90,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of the text they decode to."""
     file = _tokenizer_file("byte_bpe_50k", tokenizer_dir)
-    return bpe.decode(bpe.encode(read(spark, data_dir, "documents"), file), file).selectExpr(
+    return bpe.round_trip(read(spark, data_dir, "documents"), file).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
