@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partlife.llm.arrays import chunks
-from partlife.llm.frames import batch_function, excerpt
+from partlife.llm.frames import batch_function, bounded_sample, excerpt
 from partlife.llm.pii_examples import made_up_examples
 from partlife.llm.tagger import Span, Tagger, fit_tagger
 
@@ -58,11 +58,11 @@ def train_tagger(labelled: DataFrame, max_passages: int = 20_000, steps: int = 7
             "first",
             f"filter(spans, s -> s.end > first AND s.start < first + {_PASSAGE_CHARACTERS})",
         )
-        .orderBy(F.xxhash64("passage", "first"))
-        .limit(max_passages)
+        .toDF("passage", "first", "spans")
     )
+    sample = bounded_sample(passages, F.xxhash64("passage", "first"), max_passages)
     examples = []
-    for passage, first, spans in passages.collect():
+    for passage, first, spans in sorted(sample.collect(), key=lambda row: row[:2]):
         moved = (
             Span(span.kind, max(span.start - first, 0), min(span.end - first, len(passage)))
             for span in spans or ()
@@ -76,8 +76,8 @@ def bootstrap_tagger(documents: DataFrame, max_passages: int = 2000, steps: int
     draw = F.xxhash64("doc_id", "text")
     passage = excerpt(F.col("text"), draw, _PASSAGE_CHARACTERS).alias("passage")
     passages = documents.where("text != ''").select(draw.alias("draw"), passage)
-    prose = [row.passage for row in passages.orderBy("draw").take(max_passages)]
-    return fit_tagger(made_up_examples(prose), steps)
+    sample = bounded_sample(passages, F.col("draw"), max_passages)
+    return fit_tagger(made_up_examples([row.passage for row in sorted(sample.collect())]), steps)
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
