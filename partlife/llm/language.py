@@ -187,9 +187,10 @@ def _descend(
         return embeddings, output
     steps = max(_SNIPPETS, 5 * len(passages)) // _BATCH
     snippets, languages = _snippets(passages, steps * _BATCH, random)
+    buckets, offsets = subwords(snippets)
     for step in range(steps):
         batch = slice(step * _BATCH, (step + 1) * _BATCH)
-        used, shares = _subword_shares(snippets[batch])
+        used, shares = _subword_shares(buckets, offsets[batch.start : batch.stop + 1])
         foreign = random.uniform(-0.15, 0.5, (_BATCH, 1)).clip(0).astype(np.float32)
         shares += foreign * (np.roll(shares, 1, axis=0) - shares)
         hidden = shares @ embeddings[used]
@@ -201,12 +202,12 @@ def _descend(
     return embeddings, output
 
 
-def _subword_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that occur, and the matrix that averages them per text."""
-    buckets, offsets = subwords(texts)
-    owners = np.broadcast_to(np.repeat(np.arange(len(texts)), np.diff(offsets)), buckets.shape)
+def _subword_shares(buckets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the texts between some offsets, and the matrix that averages them per text."""
+    buckets, lengths = buckets[:, offsets[0] : offsets[-1]], np.diff(offsets)
+    owners = np.broadcast_to(np.repeat(np.arange(len(lengths)), lengths), buckets.shape)
     used, columns = np.unique(buckets[buckets != _NO_SUBWORD], return_inverse=True)
-    counts = np.zeros((len(texts), len(used)), np.float32)
+    counts = np.zeros((len(lengths), len(used)), np.float32)
     np.add.at(counts, (owners[buckets != _NO_SUBWORD], columns), 1)
     return used, counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
