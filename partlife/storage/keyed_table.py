@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partlife.operators.keyed import first_per_key, union_all
+from partlife.operators.keyed import first_per_key, lookup, union_all
 from partlife.session import empty_table, shuffle_partitions
 from partlife.storage.catalog import Buckets, read_bucketed, write_bucketed
 from partlife.storage.releases import Release
@@ -15,7 +15,7 @@ from partlife.storage.releases import Release
 DELETED = "_deleted"
 
 _BASE = "base"
-# The key columns as one struct. Unlike the columns themselves it is never null, so a plain
+# The lookup columns as one struct. Unlike the columns themselves it is never null, so a plain
 # equality joins on it, which is the only kind of join that can use buckets.
 _KEY = "_key"
 
@@ -27,15 +27,24 @@ class KeyedTable:
     amount to a rebuild. A merge therefore writes only its changes, and reading lays them over the
     base, which is bucketed by key and so is not shuffled. The table is compacted into a new base
     after `max_change_sets` merges, or once the changes outnumber the base.
+
+    A table that is mostly read in small groups, such as one component's rows, names the group's
+    columns as `lookup_by`. It is then bucketed by those, and only a read of all of it shuffles.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], max_change_sets: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        max_change_sets: int = 16,
+        lookup_by: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.root = root
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
+        self.lookup_by = list(lookup_by or keys)
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -61,7 +70,7 @@ class KeyedTable:
         return self.read() if keys is None else self.rows_for(keys)
 
     def rows_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows whose key columns equal those of some row in `keys`."""
+        """The rows whose key, or else `lookup_by`, columns equal those of some row in `keys`."""
         wanted = keys.select(self._key()).distinct()
         return self._rows(Release.current(self.spark, self.root, version), wanted)
 
@@ -110,7 +119,7 @@ class KeyedTable:
         return True
 
     def _key(self) -> Column:
-        return F.struct(*self.keys).alias(_KEY)
+        return F.struct(*self.lookup_by).alias(_KEY)
 
     def _publish_base(self, rows: DataFrame, notes: dict[str, int]) -> None:
         buckets = Buckets(_KEY, shuffle_partitions(self.spark))
@@ -127,14 +136,25 @@ class KeyedTable:
         if not changes and wanted is None:
             return release.read(_BASE).drop(_KEY)
         buckets = Buckets(_KEY, release.notes["buckets"])
-        parts = [read_bucketed(self.spark, release.path(_BASE), release.schema(_BASE), buckets)]
+        rows = read_bucketed(self.spark, release.path(_BASE), release.schema(_BASE), buckets)
+        rows = _among(rows, wanted)
         if changes:
-            latest = first_per_key(union_all(changes), [_KEY], F.desc("_set"), DELETED)
-            untouched = parts[0].join(union_all(changes).select(_KEY), _KEY, "anti")
-            parts = [untouched, _surviving(latest).drop("_set")]
-        if wanted is not None:
-            parts = [part.join(wanted, _KEY, "semi") for part in parts]
-        return union_all(parts).drop(_KEY)
+            untouched, latest = self._overlaid(rows, union_all(changes))
+            rows = union_all([untouched, _among(_surviving(latest).drop("_set"), wanted)])
+        return rows.drop(_KEY)
+
+    def _overlaid(self, base: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the base that no change touches, and the last change of every other key."""
+        order = F.desc("_set"), DELETED
+        if self.lookup_by == self.keys:
+            untouched = base.join(changes.select(_KEY), _KEY, "anti")
+            return untouched, first_per_key(changes, [_KEY], *order)
+        untouched = lookup(base, changes.select(*self.keys), self.keys, "anti")
+        return untouched, first_per_key(changes, self.keys, *order)
+
+
+def _among(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    return rows if wanted is None else rows.join(wanted, _KEY, "semi")
 
 
 def _surviving(changes: DataFrame) -> DataFrame:

@@ -137,13 +137,12 @@ def stream_unpaired_fetches(
     stream-to-stream outer join could do neither: it waits for a watermark and cannot retract.
     """
     root = output or scratch_folder(spark, "retry-queue")
-    queue = KeyedTable(spark, f"{root}/queue", ["response_id"])
+    queue = KeyedTable(spark, f"{root}/queue", ["response_id"], lookup_by=FETCH_KEY)
     coverage = KeyedTable(spark, f"{root}/coverage", [*FETCH_KEY, "missing_endpoint", "slot"])
     halves = _good_halves(stream_table(spark, data_dir, "detail_responses"))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        fetches = batch.select(*FETCH_KEY).distinct()
         spans = _covered_spans(batch)
         known = coverage.read_or_empty(spans.schema, keys=spans)
         widest = (
@@ -152,7 +151,7 @@ def stream_unpaired_fetches(
         )
         coverage.merge(spans.unionByName(known).groupBy(*coverage.keys).agg(*widest), batch_id)
 
-        waiting = lookup(queue.read_or_empty(halves.schema), fetches, FETCH_KEY, "semi")
+        waiting = queue.read_or_empty(halves.schema, keys=batch)
         candidates = materialize(union_all([batch, waiting.withColumn(DELETED, F.lit(True))]))
         covered = coverage.rows_for(candidates)
         moment = "unix_micros(fetched_at)"

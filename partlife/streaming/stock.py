@@ -19,7 +19,12 @@ from partlife.storage.scratch import discard, materialize, scratch_folder
 from partlife.streaming.runner import catch_up
 
 _STOCK_KEY = ("user_id", "type", "status")
-_STOCK_SCHEMA = "user_id STRING, type STRING, status STRING, components BIGINT, total_km DOUBLE"
+_STOCK_SCHEMA = """
+    user_id STRING, type STRING, status STRING, components BIGINT, total_km DOUBLE,
+    subtotals ARRAY<STRUCT<exponent: BIGINT, members: BIGINT, units: DECIMAL(38, 0)>>
+"""
+# A double is a whole number of such fractions of the power of two next to it.
+_UNITS_PER_POWER = 2**53
 
 
 def _component_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +65,12 @@ def stream_unretire_alerts(
     root = output or scratch_folder(spark, "unretirements")
     listed = backup_records(_component_files(spark, data_dir))
     listed = listed.selectExpr("id AS component_id", "taken_at", "feed")
-    history = KeyedTable(spark, f"{root}/history", listed.columns)
+    history = KeyedTable(spark, f"{root}/history", listed.columns, lookup_by=["component_id"])
     alerts = KeyedTable(spark, f"{root}/alerts", ["component_id"])
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch.distinct())
-        touched = batch.select("component_id").distinct()
-        earlier = lookup(history.read_or_empty(listed.schema), touched, ["component_id"], "semi")
+        earlier = history.read_or_empty(listed.schema, keys=batch)
         concurrently(
             spark,
             lambda: history.merge(batch, batch_id),
@@ -78,18 +82,35 @@ def stream_unretire_alerts(
     return alerts.read_or_empty(unretirements(empty_table(spark, listed.schema)).schema)
 
 
-def stock_changes(states: DataFrame, newer: DataFrame) -> DataFrame:
-    """Recount the groups that components leave or enter when `newer` replaces their `states`.
+def stock_changes(stock: DataFrame, moves: DataFrame) -> DataFrame:
+    """The groups of `stock` after `moves`, in which `members` (1 or -1) enter with their `km`.
 
-    Recounting, unlike adding and subtracting, leaves no float error behind in the totals.
+    Subtracting floats would leave errors behind, and one absurd distance would wipe out the rest
+    of its group's total. So a group keeps exact `subtotals` in whole units, one for each binary
+    exponent among its distances, and its other members need not be read again.
     """
-    replaced = states.join(newer, "id", "semi")
-    touched = union_all([replaced, newer]).select(*_STOCK_KEY).distinct()
-    staying = lookup(states, touched, _STOCK_KEY, "semi").join(newer, "id", "anti")
+    exponent = "IF(km = 0, 0, least(floor(log2(abs(km))), 1024))"
+    whole_units = f"try_cast(km / pow(2, exponent) * {_UNITS_PER_POWER} AS BIGINT)"
+    moved = moves.withColumn("exponent", F.when(F.isnotnull("km"), F.expr(exponent))).selectExpr(
+        *_STOCK_KEY,
+        "exponent",
+        "members",
+        f"members * coalesce({whole_units}, bigint(sign(km))) AS units",
+    )
+    subtotals = (
+        union_all([moved, stock.select(*_STOCK_KEY, F.inline("subtotals"))])
+        .groupBy(*_STOCK_KEY, "exponent")
+        .agg(F.sum("members").alias("members"), F.sum("units").alias("units"))
+    )
+    is_held, subtotal = F.col("members") > 0, F.struct("exponent", "members", "units")
+    km = F.expr(f"double(units) / {_UNITS_PER_POWER} * pow(2, exponent)")
     return (
-        union_all([staying, newer, replaced.select(*_STOCK_KEY)])
-        .groupBy(*_STOCK_KEY)
-        .agg(F.count("id").alias("components"), F.sum("km").alias("total_km"))
+        subtotals.groupBy(*_STOCK_KEY)
+        .agg(
+            F.sum("members").alias("components"),
+            F.sum(F.when(is_held, km)).alias("total_km"),
+            F.collect_list(F.when(is_held, subtotal)).alias("subtotals"),
+        )
         .withColumn(DELETED, F.col("components") == 0)
     )
 
@@ -110,17 +131,17 @@ def stream_inventory(spark: SparkSession, data_dir: str, output: str | None = No
             "feed AS status",
             f"distance / {METRES_PER_KM} AS km",
         )
-        states = components.read_or_empty(records.schema)
         known = components.read_or_empty(records.schema, keys=records)
         newer = materialize(
             first_per_key(records, ["id"], F.desc("version"))
-            .join(known.selectExpr("id", "version AS stored"), "id", "left")
-            .where("stored IS NULL OR version > stored")
-            .drop("stored")
+            .join(known.selectExpr("id", "struct(*) AS stored"), "id", "left")
+            .where("stored IS NULL OR version > stored.version")
         )
+        leaving = newer.where("stored IS NOT NULL").selectExpr("stored.*", "-1 AS members")
+        moves = leaving.unionByName(newer.drop("stored").withColumn("members", F.lit(1)))
         # The counts go first: a replay needs the old states to know which groups were left.
-        stock.merge(stock_changes(states, newer), batch_id)
-        components.merge(newer, batch_id)
+        stock.merge(stock_changes(stock.read_or_empty(_STOCK_SCHEMA, keys=moves), moves), batch_id)
+        components.merge(newer.drop("stored"), batch_id)
         discard(newer)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -135,4 +156,4 @@ def stream_inventory(spark: SparkSession, data_dir: str, output: str | None = No
         discard(elements)
 
     catch_up(_component_files(spark, data_dir), root, handle_batch)
-    return stock.read_or_empty(_STOCK_SCHEMA)
+    return stock.read_or_empty(_STOCK_SCHEMA).drop("subtotals")

@@ -69,6 +69,19 @@ def test_changes_are_laid_over_the_base_without_shuffling_it(spark, as_on_a_clus
     assert rows_of(some) == [(None, "new"), (3, "old"), (6, "old")]
 
 
+def test_groups_are_fetched_without_shuffling_the_other_rows(spark, as_on_a_cluster, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], lookup_by=["team"])
+    table.replace(spark.range(100).selectExpr("id", "nullif(id DIV 3, 0) AS team"))
+    changes = [(1, None, True), (3, 9, False), (50, 1, False), (100, None, False)]
+    table.merge(spark.createDataFrame(changes, f"id long, team long, {DELETED} boolean"))
+    some = table.rows_for(spark.createDataFrame([(None,), (1,), (1,)], "team long"))
+    plan = plan_of(some)
+    assert "Bucketed: true" in plan
+    assert "Exchange" not in plan[: plan.index("Scan parquet")].rpartition("LeftSemi")[2]
+    assert rows_of(some, "id") == [(0,), (2,), (4,), (5,), (50,), (100,)]
+    assert table.read().count() == 100
+
+
 def test_changed_keys_are_known_across_compactions_but_not_replacements(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=1)
     table.replace(spark.range(5))

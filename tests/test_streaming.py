@@ -77,6 +77,23 @@ def test_inventory_moves_components_and_quarantines_files(spark, tmp_path):
     assert rows_of(quarantine, "file_id", "content") == [(4, "[{")]
 
 
+def test_an_absurd_distance_leaves_no_trace_once_it_is_corrected(spark, tmp_path):
+    def ridden(**metres: float | None) -> list[dict]:
+        return [component(name, usage={"distance": value}) for name, value in metres.items()]
+
+    files = [
+        backup("installed", ridden(c1=100.0, c2=1e300, c3=-7.0, c4=0.0), taken_at=at(days=1)),
+        backup("installed", ridden(c2=None, c3=None), taken_at=at(days=2)),
+        backup("installed", ridden(c1=None), taken_at=at(days=3)),
+        backup("installed", ridden(c4=None), taken_at=at(days=4)),
+    ]
+    data_dir, output = str(tmp_path / "raw"), str(tmp_path / "output")
+    for file, total in zip(numbered("list_backups", files), (1e300 / 1000, 0.1, 0.0, None)):
+        add_file(data_dir, "list_backups", [file])
+        counts = stock.stream_inventory(spark, data_dir, output)
+        assert rows_of(counts, "components", "total_km") == [(4, total)]
+
+
 def test_a_lateness_limit_ignores_older_rows(spark, tmp_path):
     data_dir, output = str(tmp_path / "raw"), str(tmp_path / "output")
     for days in (10, 1):
