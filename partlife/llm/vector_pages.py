@@ -1,14 +1,17 @@
 """Vectors in pages of bounded size, and the scan of such pages that both searches share.
 
-A task takes one page of queries and streams a share of the indexed pages past it. For each page a
+A task holds a block of queries and streams a share of the indexed pages past it. For each page a
 search supplies bounds on all distances from its compact codes. Exact vectors are then read in the
 order of their lower bounds, until none can beat the query's kth best so far.
+
+The index is shuffled once per block, so a block has as many pages of queries as fit into 32 MB.
 """
 
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Self
 
 import numpy as np
@@ -27,6 +30,7 @@ type Distance = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 PAGE_VALUES = 2**19
 _MOST_PAGES_PER_TASK = 32
+_MOST_PAGES_PER_BLOCK = 8
 _BOUNDS_AT_ONCE = 2**18
 
 
@@ -83,8 +87,8 @@ def paginate(
         lists = rows["embedding"].combine_chunks()
         matrix = np.zeros((len(rows), dimension), np.int64 if is_integral else np.float64)
         matrix[np.arange(dimension) < np.diff(list_offsets(lists))[:, None]] = lists.flatten()
-        content = io.BytesIO()
-        np.savez(content, ids=rows["vec_id"].to_numpy(), vectors=matrix, **encode(matrix))
+        content, ids = io.BytesIO(), rows["vec_id"].to_numpy()
+        np.savez(content, ids=ids, vectors=_narrowed(matrix), **encode(matrix))
         return pa.table({"page": rows["page"][:1], "arrays": [content.getvalue()]})
 
     page = F.pmod(F.xxhash64("vec_id"), F.lit(page_count)).cast("int")
@@ -118,9 +122,10 @@ def nearest(
     if asked.dimension > index.dimension and not index.pages.isEmpty():
         raise ValueError(f"A query has more than the index's {index.dimension} components")
     cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(asked.page_count / _MOST_PAGES_PER_BLOCK)
     shares = max(
         math.ceil(index.page_count / _MOST_PAGES_PER_TASK),
-        min(index.page_count, math.ceil(cores / asked.page_count)),
+        min(index.page_count, math.ceil(cores / blocks)),
     )
 
     def each_below(count: int) -> Column:
@@ -128,19 +133,20 @@ def nearest(
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["side"], batch["arrays"]))
-        pages = ((side.as_py(), dict(np.load(io.BytesIO(arrays.as_py())))) for side, arrays in rows)
-        side, asking = next(pages, (None, None))
-        if side == 0:
-            yield from _search_pages(asking, (page for _, page in pages), k, bounds_of, distance)
-
-    query_side = asked.pages.select("page", each_below(shares), F.lit(0), "arrays")
-    index_side = index.pages.select(
-        each_below(asked.page_count), F.col("page") % shares, F.lit(1), "arrays"
-    )
+        asking = None
+        for side, of_side in groupby(rows, lambda row: row[0].as_py()):
+            pages = (dict(np.load(io.BytesIO(arrays.as_py()))) for _, arrays in of_side)
+            if side == 0:
+                asking = _as_block(list(pages))
+            elif asking:
+                yield from _search_pages(asking, pages, k, bounds_of, distance)
+
+    query_side = asked.pages.select(F.col("page") % blocks, each_below(shares), F.lit(0), "arrays")
+    index_side = index.pages.select(each_below(blocks), F.col("page") % shares, F.lit(1), "arrays")
     found = (
         query_side.union(index_side)
         .toDF("block", "share", "side", "arrays")
-        .repartitionById(asked.page_count * shares, F.col("block") * shares + F.col("share"))
+        .repartitionById(blocks * shares, F.col("block") * shares + F.col("share"))
         .sortWithinPartitions("side")
         .select("side", "arrays")
         .mapInArrow(search, f"query_id long, vec_id long, distance {distance_type}")
@@ -156,23 +162,38 @@ def euclidean_distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(differences * differences, axis=1)[:, -1])
 
 
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The matrix in the smallest type of its kind that holds every value exactly."""
+    for kind in (np.int8, np.int16, np.int32) if matrix.dtype.kind == "i" else (np.float32,):
+        with np.errstate(over="ignore"):
+            narrow = matrix.astype(kind)
+        if np.array_equal(narrow, matrix):
+            return narrow
+    return matrix
+
+
+def _as_block(pages: list[Page]) -> Page:
+    """Queries at full width, which makes all arithmetic with narrowed vectors 64 bits wide."""
+    ids, vectors = (np.concatenate([page[name] for page in pages]) for name in ("ids", "vectors"))
+    return {"ids": ids, "vectors": vectors.astype(np.result_type(vectors, np.int64))}
+
+
 class _Best:
     """The `k` nearest vectors that one query has met so far, nearest first."""
 
-    def __init__(self, query_id: int, query: np.ndarray, k: int, distance: Distance):
-        self._query_id, self._query, self._k, self._distance = query_id, query, k, distance
+    def __init__(self, query: np.ndarray, k: int, distance: Distance):
+        self._query, self._k, self._distance = query, k, distance
         # The empty integers take on the type of the first real distances.
         self.ids = self.distances = np.empty(0, np.int64)
 
-    def _to_beat(self) -> float:
+    def to_beat(self) -> float:
         return self.distances[-1] if len(self.ids) == self._k else np.inf
 
-    def refine(self, page: Page, lower: np.ndarray, ceiling: float) -> None:
+    def refine(self, page: Page, lower: np.ndarray, in_reach: np.ndarray) -> None:
         """Read exact vectors by rising lower bound, in growing steps, until the rest cannot win."""
-        in_reach = ~(lower > min(ceiling, self._to_beat())) & (page["ids"] != self._query_id)
         waiting = np.flatnonzero(in_reach)
         waiting, step = waiting[np.argsort(lower[waiting])], 2 * self._k
-        while len(waiting) and not lower[waiting[0]] > self._to_beat():
+        while len(waiting) and not lower[waiting[0]] > self.to_beat():
             read, waiting, step = waiting[:step], waiting[step:], 2 * step
             ids = np.concatenate([self.ids, page["ids"][read]])
             exact = self._distance(page["vectors"][read], self._query)
@@ -188,18 +209,21 @@ def _search_pages(
     bounds_of: Callable[[Page], Bounds],
     distance: Distance,
 ) -> Iterator[pa.RecordBatch]:
-    results = [_Best(*query, k, distance) for query in zip(asking["ids"], asking["vectors"])]
+    results = [_Best(query, k, distance) for query in asking["vectors"]]
     for page in pages:
         bounds, size = bounds_of(page), len(page["ids"])
         step = max(1, _BOUNDS_AT_ONCE // size)
         for part in (slice(first, first + step) for first in range(0, len(results), step)):
             lower, upper = bounds(asking["vectors"][part].astype(np.float64))
-            upper[asking["ids"][part, None] == page["ids"]] = np.inf
+            is_itself = asking["ids"][part, None] == page["ids"]
+            upper[is_itself] = np.inf
             # At least k vectors lie within the kth least upper bound.
-            kth = min(k, size) - 1
+            kth, bests = min(k, size) - 1, results[part]
             ceilings = np.partition(upper, kth, axis=1)[:, kth]
-            for best, row, ceiling in zip(results[part], lower, ceilings):
-                best.refine(page, row, ceiling)
+            ceilings = np.fmin(ceilings, [best.to_beat() for best in bests])
+            in_reach = ~(lower > ceilings[:, None]) & ~is_itself
+            for row in np.flatnonzero(in_reach.any(axis=1)):
+                bests[row].refine(page, lower[row], in_reach[row])
     counts = [len(best.ids) for best in results]
     if any(counts):
         yield pa.record_batch(

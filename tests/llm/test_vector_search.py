@@ -1,13 +1,14 @@
 """Both vector searches against brute force."""
 
 import math
+from functools import partial
 
 import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from partlife.llm import approximate_search, exact_search
+from partlife.llm import approximate_search, exact_search, vector_pages
 from partlife.llm.queries import approximate_neighbours, exact_top_products
 from partlife.llm.queries_sql import TOP_PRODUCTS_SQL
 from partlife.llm.vector_pages import VectorIndex
@@ -60,6 +61,31 @@ def test_exact_search_over_many_pages_and_ties(spark, metric):
     assert rows_of(found) == brute_force(matrix, 10, 7, metric)
 
 
+def test_queries_in_several_blocks_of_several_pages(spark, monkeypatch):
+    monkeypatch.setattr(vector_pages, "paginate", partial(vector_pages.paginate, page_values=40))
+    matrix = np.random.default_rng(1).integers(-9, 10, (200, 4)).astype(float)
+    vectors = as_table(spark, matrix)
+    found = exact_search.search(exact_search.build_index(vectors), vectors, 3)
+    assert rows_of(found) == brute_force(matrix, 1, 3, "inner_product")
+
+
+@pytest.mark.parametrize("largest", [127, 30_000, 10**9])
+def test_products_do_not_overflow_the_type_that_vectors_are_stored_in(spark, largest):
+    matrix = np.random.default_rng(2).integers(-largest, largest, (60, 4))
+    matrix[::2] %= 100
+    rows = list(enumerate(matrix.tolist()))
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    found = exact_search.search(exact_search.build_index(vectors), vectors, 3)
+    assert rows_of(found) == brute_force(matrix, 1, 3, "inner_product")
+
+
+def test_doubles_that_need_all_their_bits_keep_them(spark):
+    vectors = as_table(spark, np.array([[1.0], [1 + 2**-40], [1 + 2**-41]]))
+    index = approximate_search.build_index(vectors)
+    found = approximate_search.search(index, vectors.where("vec_id = 0"), 2)
+    assert rows_of(found) == [(0, 1, 2, 2**-41), (0, 2, 1, 2**-40)]
+
+
 def test_cells_bound_all_products_and_rule_out_most_vectors():
     matrix = np.random.default_rng(0).normal(size=(5000, 64))
     bounds = exact_search.negated_product_bounds(exact_search.approximate(matrix, bits=6))
