@@ -19,7 +19,7 @@ from partlife.llm.shingles import ordered_sets
 from partlife.operators.graph.groups import connected_groups
 from partlife.operators.keyed import lookup
 from partlife.session import shuffle_partitions
-from partlife.storage.scratch import materialize, materialize_measuring
+from partlife.storage.scratch import discard, materialize, materialize_measuring
 
 _TILE_SIDE = 256
 
@@ -35,26 +35,7 @@ def similarity_classes(documents: DataFrame, threshold: float = 0.75, width: int
     A null or wordless text has an empty set and links with nothing. Every input row gives a row,
     repeated ones too. A null id never names a class. Other columns are ignored.
     """
-    ratio = _as_ratio(threshold)
-    copies, texts = _distinct_texts(documents, ratio, width)
-    sets = texts.where("group IS NOT NULL")
-
-    labelled = _labelled(sets, _verified(_typical_pairs(sets, ratio), sets, ratio))
-    labelled = materialize(labelled.drop("digest", "shared"))
-    labels = labelled.select("text_id", "label")
-    links = _verified(_unconnected_pairs(labelled, ratio), sets, ratio)
-    for end in ("one", "other"):
-        links = lookup(links, labels.toDF(end, f"{end}_label"), [end], "inner")
-    merged = connected_groups(links.selectExpr("one_label AS node", "other_label AS parent"))
-    classes = lookup(labels, merged.toDF("label", "merged"), ["label"]).selectExpr(
-        "text_id", "coalesce(merged, label) AS label"
-    )
-
-    named = materialize(
-        _with_least_doc_id(texts, copies)
-        .join(classes, "text_id", "left")
-        .select("digest", "size", "least_id", F.coalesce("label", "text_id").alias("label"))
-    )
+    copies, named = _classified(documents, _as_ratio(threshold), width)
     names = named.groupBy("label").agg(F.min("least_id").alias("component_id"))
     return lookup(copies, lookup(named, names, ["label"]), ["digest"]).selectExpr(
         "doc_id", "size AS n_shingles", "IF(size = 0, doc_id, component_id) AS component_id"
@@ -90,11 +71,47 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the least id of each class, with all its columns.
 
-    One row stays of a repeated id, and none of a null id.
+    Exactly one row stays of each class: a null id counts as the greatest, repeated rows stay once,
+    and different texts under one id are judged apart. Each wordless document is its own class.
     """
-    classes = similarity_classes(documents, threshold, width)
-    keepers = materialize(classes.where("doc_id = component_id").select("doc_id"))
-    return documents.dropDuplicates(["doc_id"]).join(keepers, "doc_id", "semi").to(documents.schema)
+    copies, named = _classified(documents, _as_ratio(threshold), width)
+    first = "min((least_id IS NULL, (least_id AS doc_id, digest) AS name)).name AS name"
+    firsts = named.where("size > 0").groupBy("label").agg(F.expr(first)).select("name")
+    wordless = lookup(copies, named.where("size = 0").select("digest"), ["digest"], "semi")
+    keepers = materialize(firsts.union(wordless.distinct().selectExpr("(doc_id, digest)")))
+    discard(named)
+    name = F.struct("doc_id", _digest(F.col("text")))
+    rows = documents.select(name.alias("name"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["name"]).join(keepers, "name", "semi").select("row.*")
+
+
+def _classified(documents: DataFrame, ratio: Fraction, width: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's `digest`; and each digest's `size`, `least_id` and class `label`."""
+    copies, texts = _distinct_texts(documents, ratio, width)
+    sets = texts.where("group IS NOT NULL")
+
+    labelled = _labelled(sets, _verified(_typical_pairs(sets, ratio), sets, ratio))
+    labelled = materialize(labelled.drop("digest", "shared"))
+    labels = labelled.select("text_id", "label")
+    links = _verified(_unconnected_pairs(labelled, ratio), sets, ratio)
+    for end in ("one", "other"):
+        links = lookup(links, labels.toDF(end, f"{end}_label"), [end], "inner")
+    merged = connected_groups(links.selectExpr("one_label AS node", "other_label AS parent"))
+    classes = lookup(labels, merged.toDF("label", "merged"), ["label"]).selectExpr(
+        "text_id", "coalesce(merged, label) AS label"
+    )
+
+    named = materialize(
+        _with_least_doc_id(texts, copies)
+        .join(classes, "text_id", "left")
+        .select("digest", "size", "least_id", F.coalesce("label", "text_id").alias("label"))
+    )
+    discard(texts, labelled)
+    return copies, named
+
+
+def _digest(text: Column) -> Column:
+    return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16).alias("digest")
 
 
 def _as_ratio(threshold: float) -> Fraction:
@@ -108,8 +125,7 @@ def _distinct_texts(
 ) -> tuple[DataFrame, DataFrame]:
     """Each document's text `digest`, and the ordered set of each distinct text."""
     text = F.coalesce("text", F.lit(""))
-    digest = F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
-    documents = documents.select("doc_id", text.alias("text"), digest.alias("digest"))
+    documents = documents.select("doc_id", text.alias("text"), _digest(F.col("text")))
     copies, total_bytes = materialize_measuring(
         documents.selectExpr("doc_id", "digest", "octet_length(text) AS bytes"), F.sum("bytes")
     )

@@ -2,11 +2,13 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from partlife.llm import jaccard
 from partlife.llm.queries import jaccard_classes
@@ -87,6 +89,16 @@ def test_odd_rows(odd_documents, no_documents):
     assert jaccard.similarity_classes(no_documents).collect() == []
 
 
+def test_one_row_of_each_class_stays_whatever_its_ids(spark):
+    a, b, c, d = (prose(60, seed) for seed in range(4))
+    staying = [(None, a), (1, b), (1, c), (3, d), (5, None), (6, ""), (7, "")]
+    going = [(None, a), (None, b), (2, f"{c} more"), (None, f"{d} more"), (3, d), (6, "")]
+    documents = spark.createDataFrame(going + staying, "doc_id long, text string")
+    kept = jaccard.drop_near_duplicates(documents.withColumn("name", F.lit("clash")))
+    assert kept.columns == ["doc_id", "text", "name"]
+    assert Counter(rows_of(kept, "doc_id", "text")) == Counter(staying)
+
+
 def test_a_large_family_needs_few_comparisons(spark, monkeypatch):
     words, verified, compared = prose(100).split(), jaccard._verified, []
     texts = [" ".join([*words[: n % 100], f"edit{n}", *words[n % 100 :]]) for n in range(3000)]
