@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.llm import jaccard, language, pii, quality, queries
-from partlife.storage.scratch import materialize
+from partlife.storage.scratch import discard, materialize
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` under `sf_dir`."""
+    """Apply all stages to the table `documents` under `sf_dir`.
+
+    A stage's result is freed once the next is stored, so at most two copies of the corpus exist.
+    """
     docs = queries.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        discard(before)
     return docs
