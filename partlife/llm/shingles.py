@@ -3,13 +3,18 @@
 A corpus has about as many shingles as words, far too many to shuffle as rows. Texts are therefore
 dealt into blocks of bounded size. Each block counts its own shingles and sends the counts, packed,
 to the hash buckets that add them up. A bucket answers with one byte per shingle, in the order
-asked. However common a shingle is, its bucket hears of it once per block.
+asked.
+
+With millions of blocks, a pack to every bucket would hold a single shingle, and one bucket would
+hear of a common shingle from them all. So the buckets form as many layers as it takes for each to
+deal with a few thousand others: one layer up to 32 GB of text, two up to 256 TB.
 """
 
 import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +32,13 @@ from partlife.llm.arrays import (
     utf8_of,
 )
 from partlife.llm.frames import prepare_python_tasks
+from partlife.operators.keyed import first_per_key
 from partlife.session import shuffle_partitions
 
 _BLOCK_BYTES = 2**22
+_MOST_PARTNERS = 2**13
+_QUESTIONS = "asker long, bucket long, keys binary, counts binary"
+_ANSWERS = "asker long, bucket long, grades binary"
 
 
 def ordered_sets(texts: DataFrame, total_bytes: int, width: int, threshold: Fraction) -> DataFrame:
@@ -41,24 +50,17 @@ def ordered_sets(texts: DataFrame, total_bytes: int, width: int, threshold: Frac
     shingles of this text alone. `group` is equal for texts with the same size and prefix.
     """
     prepare_python_tasks(texts.sparkSession)
-    count = max(shuffle_partitions(texts.sparkSession), math.ceil(total_bytes / _BLOCK_BYTES))
-    texts = texts.select("digest", "text")
-    blocks = texts.mapInArrow(_first_copies, texts.schema).withColumn(
-        "block", F.pmod(F.xxhash64("digest"), F.lit(count))
-    )
+    block_count = max(shuffle_partitions(texts.sparkSession), math.ceil(total_bytes / _BLOCK_BYTES))
+    blocks, buckets = _in_blocks(texts.select("digest", "text"), block_count), _Buckets(block_count)
 
     def ask(block: pa.Table) -> pa.Table:
-        return _local_counts(block, width, count)
+        shingles = _BlockShingles(block, width)
+        return buckets.questions(block["block"][0].as_py(), shingles.distinct, shingles.counts)
 
     def arrange(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _arranged(block, answers, width, threshold)
 
-    answers = (
-        blocks.groupBy("block")
-        .applyInArrow(ask, "asker long, bucket long, keys binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_commonness, "asker long, bucket long, commonness binary")
-    )
+    answers = buckets.answers(blocks.groupBy("block").applyInArrow(ask, _QUESTIONS))
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("asker"))
@@ -87,8 +89,15 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return hashes[starts], np.repeat(np.arange(len(texts)), counts)
 
 
+def _in_blocks(texts: DataFrame, block_count: int) -> DataFrame:
+    """Each text once, with its `block`. Copies from several tasks go as they stream in."""
+    block = F.pmod(F.xxhash64("digest"), F.lit(block_count))
+    dealt = texts.mapInArrow(_first_copies, texts.schema).withColumn("block", block)
+    return first_per_key(dealt.repartition("block"), ["block", "digest"], "digest")
+
+
 def _first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass each text on once per task, so that a much-copied one cannot swell its block."""
+    """Pass each text on once per task, so that few copies of it are shuffled."""
     seen = set()
     for batch in batches:
         rows = {digest: row for row, digest in enumerate(batch["digest"].to_pylist())}
@@ -113,40 +122,88 @@ class _BlockShingles:
         self.counts = np.diff(np.flatnonzero(new_shingle[new_owner]), append=len(self.owners))
 
 
-def _local_counts(block: pa.Table, width: int, buckets: int) -> pa.Table:
-    shingles = _BlockShingles(block, width)
-    bucket = (shingles.distinct >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    asked, firsts = np.unique(bucket, return_index=True)
-    offsets = 4 * np.append(firsts, len(bucket))
-    return pa.table(
-        {
-            "asker": np.full(len(asked), block["block"][0].as_py()),
-            "bucket": asked.astype(np.int64),
-            "keys": binaries_of(shingles.distinct.astype("<u4"), offsets),
-            "counts": binaries_of(shingles.counts.astype("<u4"), offsets),
-        }
-    )
+class _Buckets:
+    """The layers of buckets that add up the counts of some number of blocks.
+
+    Blocks and buckets have numbers of as many digits as there are layers. On its way to the next
+    layer, a shingle drops the first digit of its sender and appends one from its own hash. So it
+    ends in the same bucket, whichever block it came from.
+    """
 
+    def __init__(self, blocks: int):
+        self._layers = next(layers for layers in count(1) if _MOST_PARTNERS**layers >= blocks)
+        self._base = math.ceil(blocks ** (1 / self._layers))
+
+    def questions(
+        self, asker: int, hashes: np.ndarray, counts: np.ndarray, layer: int = 1
+    ) -> pa.Table:
+        """Pack ascending `hashes` and their `counts` for the buckets of a layer."""
+        digits = ((hashes >> 32) * self._base**layer >> 32) % self._base
+        digits, firsts = np.unique(digits.astype(np.int64), return_index=True)
+        offsets, keys = np.append(firsts, len(hashes)), hashes.astype(self._key_type(layer))
+        counts = np.minimum(counts, np.iinfo(np.uint32).max).astype("<u4")
+        return pa.table(
+            {
+                "asker": np.full(len(digits), asker),
+                "bucket": asker * self._base % self._base**self._layers + digits,
+                "keys": binaries_of(keys, keys.itemsize * offsets),
+                "counts": binaries_of(counts, counts.itemsize * offsets),
+            }
+        )
 
-def _commonness(questions: pa.Table) -> pa.Table:
-    """Grade each shingle by the logarithm of its count; 0 means that only one text holds it.
+    def answers(self, questions: DataFrame, layer: int = 1) -> DataFrame:
+        """Grade each shingle by the logarithm of its count; 0 means that only one text holds it."""
+        key_type, by_bucket = self._key_type(layer), questions.groupBy("bucket")
 
-    Shingles are told apart by 32 bits within their bucket. A rare clash overstates a count, and
-    does so for every block alike. That changes the order of shingles, on which no result depends.
-    """
-    keys, offsets = utf8_of(questions["keys"].combine_chunks().cast(pa.binary()))
-    counts, _ = utf8_of(questions["counts"].combine_chunks().cast(pa.binary()))
-    _, shingle = np.unique(keys.view("<u4"), return_inverse=True)
-    grades = np.ceil(4 * np.log2(np.bincount(shingle, counts.view("<u4")))).astype(np.uint8)
-    answers = binaries_of(grades[shingle], offsets // 4)
-    return questions.select(["asker", "bucket"]).append_column("commonness", answers)
+        def grade(asked: pa.Table) -> pa.Table:
+            tally = _Tally(asked, key_type)
+            return tally.reply(np.ceil(4 * np.log2(tally.counts)).astype(np.uint8))
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            tally, bucket = _Tally(asked, key_type), asked["bucket"][0].as_py()
+            return self.questions(bucket, tally.distinct, tally.counts, layer + 1)
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return _Tally(asked, key_type).reply(_grades(answers))
+
+        if layer == self._layers:
+            return by_bucket.applyInArrow(grade, _ANSWERS)
+        answers = self.answers(by_bucket.applyInArrow(pass_on, _QUESTIONS), layer + 1)
+        return by_bucket.cogroup(answers.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)
+
+    def _key_type(self, layer: int) -> str:
+        """In the last layer, 32 bits tell the shingles of a bucket apart.
+
+        A rare clash overstates a count, and does so for every block alike. That changes the order
+        of shingles, on which no result depends.
+        """
+        return "<u4" if layer == self._layers else "<u8"
+
+
+class _Tally:
+    """The `distinct` keys that one bucket is asked about, ascending, and their summed `counts`."""
+
+    def __init__(self, asked: pa.Table, key_type: str):
+        keys, _ = utf8_of(asked["keys"].combine_chunks().cast(pa.binary()))
+        counts, offsets = utf8_of(asked["counts"].combine_chunks().cast(pa.binary()))
+        self._packs, self._offsets = asked.select(["asker", "bucket"]), offsets // 4
+        self.distinct, self._places = np.unique(keys.view(key_type), return_inverse=True)
+        self.counts = np.bincount(self._places, counts.view("<u4"))
+
+    def reply(self, grades: np.ndarray) -> pa.Table:
+        """Given a grade per distinct key, those of each pack in the order asked."""
+        return self._packs.append_column("grades", binaries_of(grades[self._places], self._offsets))
+
+
+def _grades(answers: pa.Table) -> np.ndarray:
+    """The grades that one asker has received, in the order of its hashes."""
+    return np.frombuffer(b"".join(answers.sort_by("bucket")["grades"].to_pylist()), np.uint8)
 
 
 def _arranged(block: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     shingles = _BlockShingles(block, width)
     texts = len(shingles.digests)
-    grades = np.frombuffer(b"".join(answers.sort_by("bucket")["commonness"].to_pylist()), np.uint8)
-    grades = np.repeat(grades, shingles.counts)
+    grades = np.repeat(_grades(answers), shingles.counts)
     sizes = np.bincount(shingles.owners, minlength=texts)
     shared_sizes = np.bincount(shingles.owners[grades > 0], minlength=texts)
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)

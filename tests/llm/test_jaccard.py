@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from partlife.llm import jaccard
 from partlife.llm.queries import jaccard_classes
 from partlife.llm.queries_sql import JACCARD_CLASSES_SQL
+from partlife.llm.shingles import ordered_sets
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose
 
@@ -113,6 +114,20 @@ def test_a_large_family_needs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 3 * len(texts)
 
 
+@pytest.mark.parametrize("partners", [2, 4])
+def test_layers_of_buckets_order_the_sets_as_one_layer_does(spark, settings, monkeypatch, partners):
+    settings({"spark.sql.shuffle.partitions": 7})
+    texts = documents_of(spark, [*drifting_families(300), ""])
+    texts = texts.selectExpr("unhex(md5(text)) AS digest", "text")
+
+    def sets() -> list[tuple]:
+        return sorted(ordered_sets(texts, 0, 5, Fraction(3, 4)).collect())
+
+    expected = sets()
+    monkeypatch.setattr("partlife.llm.shingles._MOST_PARTNERS", partners)
+    assert sets() == expected and any(row.shared for row in expected)
+
+
 def test_the_sample_equals_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
