@@ -85,6 +85,9 @@ def pack_pieces(
     and any of the two new names is replaced. Offsets are gapless from 0. Pieces of equal length
     take their places by id, so with unique ids the result does not depend on partitioning.
     Repeated rows are each packed, and no rows give no rows.
+
+    The search sees lengths alone. Token ids are shuffled once, to meet their places, and no task
+    holds those of a whole shard.
     """
     prepare_python_tasks(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
@@ -101,15 +104,14 @@ def pack_pieces(
     shards = max(1, math.ceil(count / evolution.shard_pieces))
     # Repeats are salted, as many rows with one id would otherwise swell a single shard.
     shard = f"pmod(xxhash64(name, IF(is_repeat, number, NULL)), {shards}) AS shard"
-    rows = mark_repeats(rows, "name", "number").selectExpr(shard, "name.*", "row.length", "row")
-    best = _best_packings(rows.select("shard", "length"), shards, capacity, evolution)
-    placed = rows.selectExpr("row", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset")
-    return (
-        rows.groupBy("shard")
+    items = mark_repeats(rows, "name", "number").selectExpr(shard, "name.*", "row.length", "number")
+    best = _best_packings(items.select("shard", "length"), shards, capacity, evolution)
+    places = (
+        items.groupBy("shard")
         .cogroup(best.selectExpr("shard AS packed_shard", "packing").groupBy("packed_shard"))
-        .applyInArrow(_place, placed.schema)
-        .select("row.*", "sequence_id", "offset")
+        .applyInArrow(_place, "number long, sequence_id long, offset long")
     )
+    return rows.join(places.hint("shuffle_hash"), "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -202,14 +204,14 @@ def _run_epoch(packings: DataFrame, epoch: int, capacity: int, evolution: Evolut
 
 
 def _place(pieces: pa.Table, best: pa.Table) -> pa.Table:
-    order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+    order = [("length", "descending"), *((n, "ascending") for n in ("doc_id", "piece", "number"))]
     packing = best["packing"][0].values.to_numpy().astype(np.int64)
     by_sequence = np.argsort(packing, kind="stable")
     pieces, sequences = pieces.sort_by(order).take(by_sequence), packing[by_sequence]
     before = offsets_of(pieces["length"].to_numpy())[:-1]
     return pa.table(
         {
-            "row": pieces["row"],
+            "number": pieces["number"],
             "sequence_id": pieces["shard"].to_numpy() << 32 | sequences,
             "offset": before - before[np.searchsorted(sequences, sequences)],
         }

@@ -61,8 +61,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack `documents`, with a checksum standing in for each piece's token ids."""
+    return packing.pack_pieces(token_pieces(documents, tokenizer_dir).drop("ids"))
+
+
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of at most 2048 tokens, each with its `ids` and their checksum `ids_crc32`."""
     pieces = packing.tokenize_into_pieces(documents, _tokenizer_file("word_bpe_49k", tokenizer_dir))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
