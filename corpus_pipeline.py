@@ -7,7 +7,7 @@ is written as Parquet, so a lost executor costs at most a part of one stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partlife.llm import jaccard, language, pii, quality, queries
+from partlife.llm import jaccard, language, packing, pii, quality, queries
 from partlife.storage.scratch import discard, materialize
 
 
@@ -39,8 +39,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its place in a sequence. A null text is its end token alone."""
-    return queries.packing_plan(docs)
+    """One row per piece, with its token `ids` and its place in a sequence.
+
+    A null text is its end token alone. `packing.assemble_sequences` joins the pieces up.
+    """
+    return packing.pack_pieces(queries.token_pieces(docs))
 
 
 STAGES = [
