@@ -1,7 +1,9 @@
 """The corpus pipeline, stage by stage. The address in it is made up for the test."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from partlife.llm.pii import strict_spans
@@ -10,7 +12,7 @@ from partlife.storage.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, by_doc_id, prose, sample_column
 
 
-def test_each_stage_takes_effect(spark, sample_dir):
+def test_each_stage_takes_effect(spark, sample_dir, tokenizer_dir):
     texts, labels = sample_column(sample_dir), sample_column(sample_dir, "quality", "labels")
     clean = next(texts[n] for n in labels if labels[n] and len(texts[n]) > 2000)
     reversed_words = " ".join(clean.split()[::-1])
@@ -39,8 +41,13 @@ def test_each_stage_takes_effect(spark, sample_dir):
     assert after["personal_data"][ids["personal_data"]].endswith(" <EMAIL> and")
     assert not any(map(strict_spans, after["personal_data"].values()))
     assert docs.where("lang IS NULL OR n_chars != length(text)").isEmpty()
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir)
+    packed = materialize(corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir))
     assert by_doc_id(packed, "piece").keys() == after["personal_data"].keys()
+    pieces = packed.where(F.col("doc_id") == ids["personal_data"]).orderBy("piece").collect()
+    tokens = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    redacted = after["personal_data"][ids["personal_data"]]
+    assert tokens == [*tokenizer.encode(redacted, add_special_tokens=False).ids, 0]
 
 
 @pytest.mark.parametrize("rows, kept", [(99, {3, 5, 6, 7, 8}), (0, set())])
