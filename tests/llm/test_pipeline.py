@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from partlife.llm.packing import assemble_sequences
 from partlife.llm.pii import strict_spans
 from partlife.llm.queries import read
 from partlife.storage.scratch import materialize
@@ -56,4 +57,7 @@ def test_odd_and_empty_tables(spark, odd_documents, tmp_path, rows, kept):
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     labels = spark.createDataFrame([], "doc_id long, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    assert by_doc_id(corpus_pipeline.run(spark, str(tmp_path)), "piece").keys() == kept
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert by_doc_id(packed, "piece").keys() == kept
+    assembled = sum(len(row.ids) for row in assemble_sequences(packed).collect())
+    assert assembled == 4 * sum(row.length for row in packed.collect())
