@@ -1,7 +1,8 @@
 """Each operator applied to a whole table under `data_dir`, with its result in plain columns.
 
-The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality) and
-`embeddings` (vec_id, embedding), each a Parquet file or folder `<name>.parquet`.
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality),
+`benchmark` (item_id, text) and `embeddings` (vec_id, embedding), each a Parquet file or folder
+`<name>.parquet`.
 """
 
 import os
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from partlife.llm import (
     approximate_search,
     bpe,
+    decontamination,
     exact_search,
     jaccard,
     language,
@@ -21,6 +23,7 @@ from partlife.llm import (
     pii,
     quality,
     secrets,
+    whitening,
 )
 from partlife.llm.vector_pages import usable_vectors
 from partlife.storage.scratch import scratch_folder
@@ -124,6 +127,51 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "accepted")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its words within ten-word windows of the benchmark, and from which items."""
+    found = decontamination.find_contamination(
+        read(spark, data_dir, "documents").select("doc_id", "text"),
+        read(spark, data_dir, "benchmark"),
+    )
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector and leading component of eight, its whitened value, with figures on the fit.
+
+    Entries are floored to 1024ths and offset, which makes them whole and their sums exact. The
+    `deviation` is the squared distance from the mean times n², or null if that exceeds 64 bits.
+    """
+    vectors = usable_vectors(read(spark, data_dir, "embeddings")).withColumn(
+        "embedding", F.expr("transform(embedding, c -> floor(1024 * double(c)) + 100000)")
+    )
+    model = whitening.fit_whitening(vectors, components=8)
+    whitened = whitening.whiten(vectors, model)
+    count = F.lit(model.count).cast("long")
+    sums = F.lit(model.sums).cast("array<long>")
+    centred = F.zip_with("embedding", sums, lambda x, total: count * F.zeroifnull(x) - total)
+    deviation = F.aggregate(
+        centred, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x))
+    )
+    rows = whitened.select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], f"{name}.json")
 

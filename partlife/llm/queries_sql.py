@@ -49,3 +49,40 @@ SELECT doc_id, coalesce(n_shingles, 0) AS n_shingles, min(other) AS component_id
 FROM reached LEFT JOIN sizes USING (doc_id)
 GROUP BY ALL
 """
+
+CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL
+    SELECT false, doc_id, text FROM documents
+), words AS (
+    SELECT is_item, id, row_number() OVER () AS number, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS word
+    FROM texts
+), placed AS (
+    SELECT is_item, id, number, len(word) AS n, unnest(word) AS word,
+        generate_subscripts(word, 1) AS place
+    FROM words
+), ahead AS (
+    SELECT is_item, id, n, place, list(word) OVER ten AS run
+    FROM placed
+    WINDOW ten AS (PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+), windows AS (
+    SELECT id AS item_id, run FROM ahead WHERE is_item AND len(run) = least(n, 10)
+), hits AS (
+    SELECT id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS place
+    FROM ahead, (SELECT DISTINCT len(run) AS size FROM windows), windows
+    WHERE NOT is_item AND len(ahead.run) >= size AND ahead.run[:size] = windows.run
+), totals AS (
+    SELECT id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item)) AS items
+    FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(word) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(list_count(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+    n_hit IS NOT NULL AS contaminated
+FROM words LEFT JOIN totals USING (id)
+WHERE NOT is_item
+"""
