@@ -7,15 +7,23 @@ the search started. The work is split by difficulty, and each tier is exact:
 
 1. Almost all nodes reach a root by a first choice or two. One aggregation and one join do those.
 2. The choices of the rest are shuffled by neighbourhood into tasks of bounded size, and each task
-   searches those that it holds.
-3. Searches that leave their task, as in a very large neighbourhood, are finished with joins.
+   searches those that it holds, for a bounded number of steps.
+3. Searches that leave their task or take longer are regrouped by what is really connected. A group
+   goes to as many tasks as its measured work calls for, each with a share of the starts.
+4. A group too large for any task is contracted with joins, and what stays too large is walked.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable
+from functools import partial
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from partlife.operators.graph.chains import cycle_members, follow_chains
+from partlife.operators.graph.groups import connected_groups
 from partlife.operators.graph.inheritance import reaching
 from partlife.operators.graph.search_in_task import SEARCHED, search_partition
 from partlife.operators.keyed import first_per_key, lookup, union_all
@@ -23,6 +31,10 @@ from partlife.operators.ordered import running_sum, scan_in_order
 from partlife.storage.scratch import materialize, materialize_measuring
 from partlife.storage.shipping import ship_library
 
+type Search = Callable[[DataFrame, DataFrame], DataFrame]
+
+_CHOICES_PER_TASK = 500_000
+_STEPS_PER_TASK = 10_000_000
 _STEPS_PER_PASS = 4
 
 
@@ -50,14 +62,18 @@ def first_roots(choices: DataFrame, *extras: Column) -> DataFrame:
     shallow = materialize(shallow)
 
     deep = _still_open(choices.where(is_usable), shallow)
-    searched, unfinished = materialize_measuring(_search_in_tasks(deep), F.count_if("left_task"))
+    # Rebalancing keeps a neighbourhood together only while it fits Spark's advisory partition size.
+    nearby = deep.hint("rebalance", "neighbourhood").selectExpr("*", "0 AS share", "true AS is_start")
+    searched, unfinished = _search_in_tasks(nearby, _STEPS_PER_TASK)
     found = searched.where("root IS NOT NULL").select("node", "root")
     if unfinished:
-        known = searched.where("root IS NOT NULL OR left_task").selectExpr(
+        known = searched.where("root IS NOT NULL OR work_left IS NOT NULL").selectExpr(
             "node", "degree", "IF(on_any_path, root, NULL) AS root"
         )
         rest = _still_open(deep.drop("degree"), known.distinct())
-        found = found.unionByName(search_by_joins(rest, searched.where("left_task").select("node")))
+        once_contracted = partial(_search_by_groups, search_large=_search_forks)
+        search_large = partial(search_by_joins, search_contracted=once_contracted)
+        found = found.unionByName(_search_by_groups(rest, _unfinished(searched), search_large))
     return (
         shallow.join(found.withColumnRenamed("root", "found"), "node", "left")
         .withColumn("root", F.coalesce("root", "found"))
@@ -88,26 +104,78 @@ def _still_open(choices: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def _search_in_tasks(choices: DataFrame) -> DataFrame:
-    """Each node's `root` and whether it holds `on_any_path`, unless the search `left_task`.
+def _search_in_tasks(choices: DataFrame, steps: int) -> tuple[DataFrame, int]:
+    """Each start's `root` and whether it holds `on_any_path`, and how many have `work_left`.
 
-    Rebalancing keeps a neighbourhood together only while it fits Spark's advisory partition size.
-    A larger one is cut, even through the choices of one node, which its `degree` gives away.
+    A partition may be cut even through the choices of one node, which its `degree` gives away.
     """
     ship_library(choices.sparkSession)
+    searched = (
+        choices.sortWithinPartitions("share", "place")
+        .select("share", "node", "degree", "parent", "root", "is_start")
+        .mapInArrow(partial(search_partition, steps=steps), from_arrow_schema(SEARCHED))
+    )
+    return materialize_measuring(searched, F.count("work_left"))
+
+
+def _unfinished(searched: DataFrame) -> DataFrame:
+    return searched.where("work_left IS NOT NULL").select("node", "work_left").distinct()
+
+
+def _search_by_groups(choices: DataFrame, starts: DataFrame, search_large: Search) -> DataFrame:
+    """The root of each of the distinct `starts` that has one, a connected group at a time."""
+    if "work_left" not in starts.columns:
+        starts = starts.withColumn("work_left", F.lit(0))
+    choices = materialize(choices.select("node", "degree", "place", "parent", "root"))
+    labels = connected_groups(choices.select("node", "parent"))
+    labelled = lookup(choices, labels, ["node"]).withColumn("label", F.coalesce("label", "node"))
+    labelled = materialize(labelled)
+    sizes, largest = materialize_measuring(labelled.groupBy("label").count(), F.max("count"))
+    fits = F.col("count") <= _CHOICES_PER_TASK
+
+    found = [choices.select("node", "root").limit(0)]
+    if (largest or 0) > _CHOICES_PER_TASK:
+        large = lookup(labelled, sizes.where(~fits), ["label"], "semi")
+        found.append(search_large(large, starts.select("node").join(large, "node", "semi")))
+    members = labelled.select("node", "label").distinct()
+    for attempt in count(1):
+        work = starts.join(members, "node").groupBy("label").agg(F.sum("work_left").alias("work"))
+        plans, totals = materialize_measuring(
+            work.join(sizes.where(fits), "label").selectExpr(
+                "label", "count", f"work DIV {_STEPS_PER_TASK} + 1 AS shares"
+            ),
+            F.expr("struct(sum(shares * count) AS choices, sum(shares - 1) AS copies)"),
+        )
+        if not totals.choices:
+            break
+        tasks = math.ceil(totals.choices / _CHOICES_PER_TASK) + 4 * totals.copies
+        shares = _in_shares(labelled, starts, plans).repartition(tasks, "label", "share")
+        searched, unfinished = _search_in_tasks(shares, _STEPS_PER_TASK << attempt)
+        found.append(searched.where("root IS NOT NULL").select("node", "root"))
+        if not unfinished:
+            break
+        starts = _unfinished(searched)
+    return union_all(found)
+
+
+def _in_shares(choices: DataFrame, starts: DataFrame, plans: DataFrame) -> DataFrame:
+    """A group's choices once for each of its `shares`, among which its starts are dealt out."""
+    draws = starts.selectExpr("node", "xxhash64(node) AS draw")
     return (
-        choices.hint("rebalance", "neighbourhood")
-        .sortWithinPartitions("place")
-        .select("node", "degree", "parent", "root")
-        .mapInArrow(search_partition, from_arrow_schema(SEARCHED))
+        lookup(lookup(choices, plans, ["label"], "inner"), draws, ["node"])
+        .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+        .withColumn("is_start", F.expr("pmod(draw, shares) <=> share"))
     )
 
 
-def search_by_joins(choices: DataFrame, starts: DataFrame) -> DataFrame:
+def search_by_joins(
+    choices: DataFrame, starts: DataFrame, search_contracted: Search | None = None
+) -> DataFrame:
     """What `first_roots` gives for the nodes in `starts`, computed with joins alone.
 
     Without the choices that lead to no root at all, a search never backtracks unless it meets a
-    cycle, so following first choices answers most nodes in a logarithmic number of passes.
+    cycle, so following first choices answers most nodes in a logarithmic number of passes. The
+    cycles are contracted, and what is left of them is walked or given to `search_contracted`.
     """
     choices = materialize(choices.select("node", "place", "parent", "root"))
     exits = choices.where("root IS NOT NULL")
@@ -128,36 +196,68 @@ def search_by_joins(choices: DataFrame, starts: DataFrame) -> DataFrame:
         return wanted
 
     degrees = useful.groupBy("node").agg(F.count("*").alias("degree"))
-    cyclic = materialize(_still_open(useful, answers.join(degrees, "node")))
-    walked = _walk_between_forks(cyclic, wanted.where("root IS NULL").select("node"))
+    cyclic = _still_open(useful, answers.join(degrees, "node"))
+    forks, stand_ins = _contracted(cyclic, wanted.where("root IS NULL"))
+    walked = (search_contracted or _search_forks)(forks, stand_ins.select("node").distinct())
+    walked = lookup(stand_ins, walked, ["node"]).selectExpr("start AS node", "root")
     return wanted.where("root IS NOT NULL").unionByName(walked)
 
 
-def _walk_between_forks(choices: DataFrame, starts: DataFrame) -> DataFrame:
-    """Skip the nodes with a single choice, which share their parent's answer even on a cycle."""
-    shortcuts = materialize(follow_chains(choices.where("degree = 1").select("node", "parent")))
+def _contracted(choices: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fewer choices with the same answers, and the `node` among them that stands for each `start`.
 
-    def with_fork_ahead_of(rows: DataFrame, column: str) -> DataFrame:
-        ahead = lookup(rows, shortcuts.selectExpr(f"node AS {column}", "top"), [column])
-        return ahead.withColumn("fork", F.coalesce("top", column))
+    A node with a single choice shares its parent's answer, even on a cycle. Skipping such nodes
+    shrinks a cycle with one way out to a node, which may leave it a single choice on a larger
+    cycle. So this is repeated for as long as it removes a tenth of the nodes.
+    """
 
-    forks = with_fork_ahead_of(choices.where("degree > 1"), "parent")
-    starts = with_fork_ahead_of(starts, "node")
-    walked = _search_forks(
-        forks.selectExpr("node", "place", "fork AS parent", "root"),
-        starts.selectExpr("fork AS node").distinct(),
+    def skipping(rows: DataFrame, column: str, shortcuts: DataFrame) -> DataFrame:
+        ahead = lookup(rows, shortcuts.selectExpr(f"node AS {column}", "top"), [column])
+        return ahead.withColumn(column, F.coalesce("top", column)).drop("top")
+
+    stand_ins, before = starts.selectExpr("node AS start", "node"), math.inf
+    choices, counts = _tidied(choices)
+    while counts.nodes < 0.9 * before:
+        before = counts.nodes
+        if counts.singles <= 0.1 * before:
+            choices, counts = _tidied(_without_chords(choices))
+        if counts.singles:
+            shortcuts = materialize(follow_chains(choices.where("is_single").select("node", "parent")))
+            stand_ins = materialize(skipping(stand_ins, "node", shortcuts))
+            choices, counts = _tidied(skipping(choices.where("NOT is_single"), "parent", shortcuts))
+    return choices, stand_ins
+
+
+def _tidied(choices: DataFrame) -> tuple[DataFrame, Row]:
+    """The choices without loops and repeats, and the number of `nodes` and of `singles` among them."""
+    choices = choices.select("node", "place", "parent", "root").where("NOT node <=> parent")
+    choices = first_per_key(choices, ["node", "parent"], "place")
+    nodes = choices.groupBy("node").agg(F.count("*").alias("degree"), F.min("place").alias("first"))
+    marked = lookup(choices, nodes, ["node"]).selectExpr(
+        *choices.columns,
+        "degree",
+        "place = first AS is_first",
+        "degree = 1 AND parent IS NOT NULL AS is_single",
     )
-    return lookup(starts, walked.withColumnRenamed("node", "fork"), ["fork"]).select("node", "root")
+    counts = "struct(count_if(is_first) AS nodes, count_if(is_single) AS singles)"
+    return materialize_measuring(marked, F.expr(counts))
+
+
+def _without_chords(choices: DataFrame) -> DataFrame:
+    """Drop the later choices within a cycle of first choices, which a search has all visited."""
+    links = choices.where("is_first AND parent IS NOT NULL").select("node", "parent")
+    cycles = materialize(cycle_members(links).select("node", "cycle"))
+    placed = lookup(lookup(choices, cycles, ["node"]), cycles.toDF("parent", "ahead"), ["parent"])
+    return placed.where("is_first OR (cycle = ahead) IS NOT TRUE")
 
 
 def _search_forks(choices: DataFrame, starts: DataFrame) -> DataFrame:
-    """The root of each of the `starts`, all of which must reach one.
+    """The root of each of the `starts` among `_tidied` choices. All must reach one.
 
     Searches are run from the cycles of first choices. A node whose first choices lead to such a
     cycle shares the root found from there, unless that search left the cycle and so might meet it.
     """
-    choices = first_per_key(choices.where("NOT node <=> parent"), ["node", "parent"], "place")
-    choices = materialize(choices)
+    choices = materialize(choices.select("node", "place", "parent", "root"))
     heads = materialize(first_per_key(choices, ["node"], "place"))
     links = heads.where("root IS NULL").select("node", "parent")
     cycles = materialize(cycle_members(links))

@@ -1,87 +1,94 @@
 """The ordered search of `search.first_roots` over the choices that one task holds.
 
-Groups of nodes that reach each other are solved one at a time, those further on first, so a search
-never has to leave its group. Within a group, a search that enters a cycle of first choices goes
-all the way around it and then backs up, trying what leads off it. So the cycle counts as a single
-`_Unit` with a circular list of exits, and where it was entered only decides which exit comes first.
+A search never comes back to a group of nodes that reach each other once it has left it for a node
+that leads anywhere. So each group is solved on its own, and only from where searches enter it.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 
+from partlife.operators.graph.search_in_cycles import Choices, Effort, first_ends
+
 SEARCHED = pa.schema(
     {
         "node": pa.string(),
         "degree": pa.int64(),
         "root": pa.string(),
         "on_any_path": pa.bool_(),
-        "left_task": pa.bool_(),
+        "work_left": pa.int64(),
     }
 )
 
 
-class _End(NamedTuple):
-    """Where a search stops: at a root or, if that is null, at a node that is not wholly here."""
+class _Outcome(NamedTuple):
+    """A search is unfinished if it has `work_left`: the steps it may need, or 0 if unknown."""
 
-    root: str | None
-    on_any_path: bool
+    root: str | None = None
+    on_any_path: bool = False
+    work_left: int | None = None
 
 
-type _Choices = dict[str, list[str | _End]]
+_LEADS_NOWHERE = _Outcome(on_any_path=True)
+_LEAVES_THE_TASK = _Outcome(work_left=0)
 
-_ELSEWHERE = _End(None, False)
 
+def search_partition(batches: Iterable[pa.RecordBatch], steps: int) -> Iterator[pa.RecordBatch]:
+    """From (share, node, degree, parent, root, is_start), by share and order of choice, to a row of
+    `SEARCHED` per start. The searches that contraction cannot spare get `steps` in each share.
+    """
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, share in groupby(rows, itemgetter(0)):
+        listed, degrees, starts = defaultdict(list), {}, {}
+        for _, node, degree, parent, root, is_start in share:
+            listed[node].append(parent if root is None else _Outcome(root, True))
+            degrees[node] = degree
+            if is_start:
+                starts[node] = degree
+        choices = {
+            node: [choice for choice in options if choice is not None]
+            for node, options in listed.items()
+            if len(options) == degrees[node]
+        }
+        outcomes = _outcomes(choices, set(starts), Effort(steps))
+        found = [(*start, *outcomes.get(start[0], _LEAVES_THE_TASK)) for start in starts.items()]
+        if found:
+            yield pa.record_batch(list(zip(*found)), SEARCHED)
+
+
+def _outcomes(choices: Choices, wanted: set[str], effort: Effort) -> dict[str, _Outcome]:
+    outcomes, live_groups = {}, []
+    for group in _groups_from_the_far_end(choices):
+        inner = {node: [one for one in choices[node] if one not in outcomes] for node in group}
+        if any(one not in inner for options in inner.values() for one in options):
+            live_groups.append(inner)
+        else:
+            outcomes |= dict.fromkeys(group, _LEADS_NOWHERE)
 
-@dataclass(eq=False)
-class _Unit:
-    exits: list[str | _End] = field(default_factory=list)
-    first_exit: dict[str, int] = field(default_factory=dict)
+    ways_out = []
+    for inner in reversed(live_groups):
+        starts = [node for node in inner if node in wanted]
+        if len(inner) == 1:
+            ends = {node: next(one for one in inner[node] if one != node) for node in starts}
+        else:
+            ends = first_ends(inner, starts, effort)
+        wanted.update(ends.values())
+        ways_out += [(node, end, len(inner) == 1) for node, end in ends.items()]
 
-    def entered_at(self, node: str) -> Iterator[str | _End]:
-        first, count = self.first_exit.get(node, 0), len(self.exits)
-        return (self.exits[number % count] for number in range(first, first + count))
+    for node, end, is_alone in reversed(ways_out):
+        if isinstance(end, str):
+            end = outcomes.get(end, _LEAVES_THE_TASK)
+        elif isinstance(end, int):
+            end = _Outcome(work_left=end)
+        outcomes[node] = end if is_alone else end._replace(on_any_path=False)
+    return outcomes
 
 
-def search_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (node, degree, parent, root) in the order of choice to rows of `SEARCHED`."""
-    listed, degrees = defaultdict(list), {}
-    for batch in batches:
-        for node, degree, parent, root in zip(*batch.to_pydict().values()):
-            listed[node].append(parent if root is None else _End(root, True))
-            degrees[node] = degree
-    choices = {
-        node: [choice for choice in options if choice is not None]
-        for node, options in listed.items()
-        if len(options) == degrees[node]
-    }
-
-    ends: dict[str, _End | None] = {}
-    for group in _groups_from_the_far_end(choices):
-        inner = {}
-        for node in group:
-            options = (
-                one if isinstance(one, _End) or one in group else ends.get(one, _ELSEWHERE)
-                for one in choices[node]
-            )
-            inner[node] = [option for option in options if option is not None]
-        ends |= _solve_group(inner)
-
-    found = [ends.get(node, _ELSEWHERE) or _End(None, True) for node in degrees]
-    columns = [
-        list(degrees),
-        list(degrees.values()),
-        [end.root for end in found],
-        [end.on_any_path for end in found],
-        [end == _ELSEWHERE for end in found],
-    ]
-    yield pa.record_batch(columns, SEARCHED)
-
-
-def _groups_from_the_far_end(choices: _Choices) -> Iterator[set[str]]:
+def _groups_from_the_far_end(choices: Choices) -> Iterator[list[str]]:
     """The strongly connected groups, each after all that it leads to (Gabow's algorithm)."""
     unplaced, positions, boundaries, placed = [], {}, [], set()
     path = [(None, iter(choices))]
@@ -100,67 +107,7 @@ def _groups_from_the_far_end(choices: _Choices) -> Iterator[set[str]]:
         else:
             path.pop()
             if path and boundaries[-1] == positions[node]:
-                group = set(unplaced[boundaries[-1] :])
+                group = unplaced[boundaries[-1] :]
                 del unplaced[boundaries.pop() :]
-                placed |= group
+                placed.update(group)
                 yield group
-
-
-def _solve_group(choices: _Choices) -> dict[str, _End | None]:
-    """The end of each node's search, where every choice is an end or a node of the group."""
-    if not any(isinstance(choice, _End) for options in choices.values() for choice in options):
-        return dict.fromkeys(choices)
-    units, followers = _units(choices), defaultdict(list)
-    ends, waiting, searched = {}, [], {}
-    for node, unit in units.items():
-        first = choices[node][0]
-        if isinstance(first, _End) or unit is units[first]:
-            waiting.append((node, None, ()))
-        else:
-            followers[first].append(node)
-
-    # A node shares the end of its first choice, unless that search came back to it and it has more.
-    while waiting:
-        node, end, seen = waiting.pop()
-        unit, first = units[node], choices[node][0]
-        if isinstance(first, _End):
-            end = first
-        elif end is None or (unit in seen and len(choices[node]) > 1):
-            entry = unit, unit.first_exit.get(node)
-            # Neighbours on a cycle come in a row, and often begin with the same exit.
-            if entry not in searched:
-                searched = {entry: _search(node, units)}
-            end, seen = searched[entry]
-        ends[node] = end
-        waiting += [(follower, end, seen) for follower in followers[node]]
-    return ends
-
-
-def _units(choices: _Choices) -> dict[str, _Unit]:
-    """Each node's unit: the cycle of first choices that it lies on, or else the node alone."""
-    units = {}
-    for node in choices:
-        trail = {}
-        while node in choices and node not in units and node not in trail:
-            trail[node] = len(trail)
-            node = choices[node][0]
-        cycle, members = _Unit(), list(trail)[trail.get(node, len(trail)) :]
-        units |= dict.fromkeys(members, cycle)
-        for member in reversed(members):
-            cycle.exits += [choice for choice in choices[member] if units.get(choice) is not cycle]
-            cycle.first_exit[member] = len(cycle.exits)
-        units |= {alone: _Unit(choices[alone]) for alone in trail if alone not in units}
-    return units
-
-
-def _search(start: str, units: dict[str, _Unit]) -> tuple[_End, set[_Unit]]:
-    seen, path = {units[start]}, [units[start].entered_at(start)]
-    while True:
-        choice = next(path[-1], None)
-        if choice is None:
-            path.pop()
-        elif isinstance(choice, _End):
-            return _End(choice.root, False), seen
-        elif units[choice] not in seen:
-            seen.add(units[choice])
-            path.append(units[choice].entered_at(choice))

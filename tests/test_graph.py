@@ -1,14 +1,19 @@
 """The graph operators against brute force, on many random graphs at once and on deep ones."""
 
+import math
 import random
+from itertools import batched
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from partlife.operators.graph import search
 from partlife.operators.graph.chains import cycle_members, follow_chains
 from partlife.operators.graph.groups import connected_groups, cyclic_groups
 from partlife.operators.graph.inheritance import inherit
 from partlife.operators.graph.search import first_roots, search_by_joins
+from partlife.operators.graph.search_in_task import search_partition
 from partlife.storage.scratch import materialize
 from tests.comparing import rows_of
 
@@ -180,3 +185,109 @@ def test_connected_groups_ignore_direction(spark):
     groups = {frozenset(distances(both_ways, node)) for node in both_ways}
     labels = materialize(connected_groups(as_links(spark, graph)))
     assert partition(labels) == {group for group in groups if len(group) > 1}
+
+
+def nested_rings(sizes: list[int], seed: int, root_share: float, is_regular: bool = False) -> Graph:
+    """Rings of rings, innermost first. Irregular ones are linked and left at random members."""
+    draw, rings = random.Random(seed), [[f"{seed}-{n}"] for n in range(math.prod(sizes))]
+    graph, pick = {node: [] for (node,) in rings}, min if is_regular else draw.choice
+    for size in sizes:
+        for members in batched(rings, size):
+            for one, following in zip(members, members[1:] + members[:1]):
+                graph[pick(one)].append(pick(following))
+        rings = [[node for one in members for node in one] for members in batched(rings, size)]
+    for node in draw.sample(list(graph), max(2, round(root_share * len(graph)))):
+        graph[node].append(f"B{node}")
+    return graph
+
+
+def tangle(size: int, roots: int, seed: int = 0) -> Graph:
+    """Random links, which leave nothing to contract."""
+    draw, nodes = random.Random(seed), [f"t{seed}-{n}" for n in range(size)]
+    graph = {node: draw.sample(nodes, 4) for node in nodes}
+    return graph | {node: [*graph[node], f"B{node}"] for node in nodes[:roots]}
+
+
+def plain_search(graph: Graph, start: str) -> str | None:
+    seen, untried = set(), [start]
+    while untried and untried[-1][0] != "B":
+        if (node := untried.pop()) not in seen:
+            seen.add(node)
+            untried += reversed(graph[node])
+    return untried[-1] if untried else None
+
+
+def plain_roots(graph: Graph) -> list[tuple[str, str]]:
+    return sorted((node, root) for node in graph if (root := plain_search(graph, node)))
+
+
+def searched_in_one_task(graph: Graph, steps: int) -> dict[str, str | None]:
+    rows = [
+        (0, node, len(targets), *((None, target) if target[0] == "B" else (target, None)), True)
+        for node, targets in graph.items()
+        for target in targets
+    ]
+    (found,) = search_partition([pa.record_batch(list(zip(*rows)), list("abcdef"))], steps)
+    return dict(zip(found["node"].to_pylist(), found["root"].to_pylist()))
+
+
+def random_nests(count: int) -> Graph:
+    graph = {}
+    for seed in range(count):
+        draw = random.Random(seed)
+        sizes = [draw.randint(2, 4) for _ in range(draw.randint(1, 4))]
+        nest = nested_rings(sizes, seed, draw.choice([0, 0.1, 0.6]), draw.random() < 0.3)
+        for node in draw.choices(list(nest), k=draw.choice([0, 0, 3, len(nest)])):
+            nest[node].insert(draw.randint(0, 2), draw.choice(list(nest)))
+        graph |= nest
+    return graph
+
+
+def test_random_nested_cycles_equal_a_plain_search():
+    graph = random_nests(400) | tangle(300, 3) | nested_rings([3, 5, 4, 9], 1000, 0)
+    assert searched_in_one_task(graph, 10**9) == {node: plain_search(graph, node) for node in graph}
+
+
+@pytest.mark.parametrize(
+    "sizes, is_regular", [([2, 3, 5000], True), ([3, 2, 5000], False), ([30, 20, 50], False)]
+)
+def test_large_nests_need_no_long_search(sizes, is_regular):
+    graph = nested_rings(sizes, 1, 0.0001, is_regular)
+    found = searched_in_one_task(graph, steps=0)
+    assert None not in found.values()
+    assert all(found[node] == plain_search(graph, node) for node in list(graph)[::1009])
+
+
+def test_a_nest_as_deep_as_it_is_large_needs_no_long_search():
+    graph = {f"n{n}": [f"n{abs(n - 1)}", f"n{n + 1}"] for n in range(30_000)}
+    graph |= {"n30000": ["n29999", "last", "B1"], "last": ["n30000", "B2"]}
+    assert searched_in_one_task(graph, steps=0) == dict.fromkeys(graph, "B2") | {"last": "B1"}
+
+
+def test_a_ring_of_two_node_cycles_resolves(spark):
+    size = 15_000
+    graph = {f"a{n}": [f"b{n}", f"a{(n + 1) % size}", f"B{n}"] for n in range(size)}
+    graph |= {f"b{n}": [f"a{n}"] for n in range(size)}
+    expected = sorted((f"{kind}{n}", f"B{(n - 1) % size}") for kind in "ab" for n in range(size))
+    assert found_roots(first_roots(as_choices(spark, graph, "1"))) == expected
+
+
+def test_searches_that_stay_long_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(search, "_STEPS_PER_TASK", 40_000)
+    in_shares, planned = search._in_shares, []
+
+    def recording(choices, starts, plans):
+        planned.extend(rows_of(plans, "shares"))
+        return in_shares(choices, starts, plans)
+
+    monkeypatch.setattr(search, "_in_shares", recording)
+    graph = tangle(500, 3) | {f"leaf{n}": [f"t0-{n}"] for n in range(50)}
+    assert found_roots(first_roots(as_choices(spark, graph, "1"))) == plain_roots(graph)
+    assert max(planned) > (1,)
+
+
+def test_groups_too_large_for_a_task_are_contracted_with_joins(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(search, "_CHOICES_PER_TASK", 60)
+    monkeypatch.setattr(search, "_search_forks", None)
+    graph = nested_rings([3, 3, 3, 4], 1, 0, is_regular=True) | nested_rings([2, 4], 2, 0.5)
+    assert found_roots(first_roots(as_choices(spark, graph, "node"))) == plain_roots(graph)
