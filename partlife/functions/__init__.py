@@ -1,5 +1,7 @@
 """Column expressions for the service's times, JSON and names. All of them run inside the JVM."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,16 @@ type ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Passing through a list of one binds the value, so it is computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """A name for a bookkeeping column: `name`, with underscores added until no column has it."""
+    taken = {other.lower() for other in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name

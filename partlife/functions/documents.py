@@ -3,63 +3,123 @@
 A typed JSON read cannot tell an absent key from an explicit null, nor `{}` from an object of
 nulls, and it turns `12` into the string "12". A variant keeps all of these apart. The `*_at`
 functions take a JSON path and give null for an absent key, JSON null or a value of another type.
+
+Spark limits a variant to 128 MiB. So an array is parsed into one variant per element, and whether
+a text is well formed is judged without building any.
 """
 
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from partlife.functions import ColumnOrName, as_column
+from partlife.functions import ColumnOrName, as_column, with_value
 
 # Drawn at random, so that no input can hold it.
 _END_MARK = secrets.token_hex(8)
 _ARRAY_START = r"^\s*\["
 _OBJECT_START = r"^\s*\{"
 _FIRST_KEY_START = r'^\s*\{\s*"'
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
-def _envelope(text: ColumnOrName, start: str) -> Column:
+def _enveloped(text: ColumnOrName, start: str, mark: str = f'"{_END_MARK}"') -> Column:
     # Spark's parser stops after the first value, so it would accept `[1] junk`. A text is exactly
     # one value only if, in an array of it and a mark, the mark comes out second.
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return F.try_parse_json(F.when(as_column(text).rlike(start), wrapped))
+    return F.when(as_column(text).rlike(start), F.concat(F.lit("["), text, F.lit(f",{mark}]")))
+
+
+def _is_mark(value: Column, path: str = "$") -> Column:
+    return F.try_variant_get(value, path, "string") == _END_MARK
 
 
-def _is_whole(envelope: Column) -> Column:
-    return F.try_variant_get(envelope, "$[1]", "string").eqNullSafe(_END_MARK)
+def _is_one_value(text: ColumnOrName, start: str) -> Column:
+    texts = F.from_json(_enveloped(text, start), "array<string>", _STRICT)
+    return F.get(texts, 1).eqNullSafe(_END_MARK)
 
 
-def _parsed(text: ColumnOrName, start: str, read: Callable[[Column, str], Column]) -> Column:
-    # Passing through a list of one binds the envelope to a name, so it is parsed only once.
-    envelopes = F.array(_envelope(text, start))
-    return F.transform(envelopes, lambda one: F.when(_is_whole(one), read(one, "$[0]")))[0]
+def is_json(text: ColumnOrName) -> Column:
+    """Whether a text of any size is one well-formed JSON value. Never null."""
+    return _is_one_value(text, "")
 
 
 def is_array(text: ColumnOrName) -> Column:
-    """Whether a text is a well-formed JSON array. Never null."""
-    return _is_whole(_envelope(text, _ARRAY_START))
+    """Whether a text of any size is a well-formed JSON array. Never null."""
+    return _is_one_value(text, _ARRAY_START)
 
 
 def is_object(text: ColumnOrName) -> Column:
-    """Whether a text is a well-formed JSON object. Never null."""
-    return _is_whole(_envelope(text, _OBJECT_START))
+    """Whether a text of any size is a well-formed JSON object. Never null."""
+    return _is_one_value(text, _OBJECT_START)
 
 
 def parse_array(text: ColumnOrName, keys: Sequence[str] = ()) -> Column:
-    """A well-formed JSON array in the form that `elements_at` gives; null for any other text."""
-    return _parsed(text, _ARRAY_START, lambda document, path: elements_at(document, path, keys))
+    """A well-formed JSON array in the form that `elements_at` gives; null for any other text.
+
+    The array may be of any size, but is null too if a single element exceeds a variant.
+    """
+    envelope = _enveloped(text, _ARRAY_START, f'["{_END_MARK}"]')
+    elements = with_value(
+        F.from_json(envelope, "array<array<variant>>", _STRICT),
+        lambda pair: F.when(_is_mark(F.get(F.get(pair, 1), 0)), pair[0]),
+    )
+    return with_keys(elements, keys) if keys else elements
 
 
 def parse_object(text: ColumnOrName) -> Column:
-    """A well-formed JSON object as a variant; null for any other text."""
-    return _parsed(text, _OBJECT_START, value_at)
+    """A well-formed JSON object as a variant; null for any other text, or if it exceeds one."""
+    return with_value(
+        F.from_json(_enveloped(text, _OBJECT_START), "array<variant>", _STRICT),
+        lambda pair: F.when(_is_mark(F.get(pair, 1)), pair[0]),
+    )
 
 
 def parse_payload(text: ColumnOrName) -> Column:
-    """A well-formed JSON object with at least one key as a variant; null for any other text."""
-    return _parsed(text, _FIRST_KEY_START, value_at)
+    """A small JSON object with at least one key as a variant; null for any other text."""
+    return with_value(
+        F.try_parse_json(_enveloped(text, _FIRST_KEY_START)),
+        lambda pair: F.when(_is_mark(pair, "$[1]"), value_at(pair, "$[0]")),
+    )
+
+
+def parse_record(text: ColumnOrName, keys: Sequence[str], members: str) -> Column:
+    """`parse_object` for an object whose array `members` may be of any size.
+
+    Gives a struct of the variant `record` and `members`, which is null unless the object exceeds a
+    variant. Then it holds that array's elements, and `record` has only the given other `keys`. If
+    even one of those pieces is too large, the query fails.
+    """
+    options = _STRICT | {"mode": "FAILFAST"}
+    others = F.to_json(F.from_json(text, _fields(keys), options), {"ignoreNullFields": "true"})
+    elements = F.from_json(text, f"{members} array<variant>", options)[members]
+    in_pieces = F.when(is_object(text), _record(parse_object(others), elements))
+    return with_value(
+        parse_object(text), lambda whole: F.when(whole.isNull(), in_pieces).otherwise(_record(whole))
+    )
+
+
+def parse_records(text: ColumnOrName, keys: Sequence[str], members: str) -> Column:
+    """`parse_array` for elements that `parse_record` can take, in the form that it gives."""
+    one_by_one = F.transform(
+        F.from_json(text, "array<string>", _STRICT),
+        lambda element: parse_record(element, keys, members),
+    )
+    whole = F.transform(parse_array(text), lambda element: _record(element))
+    return F.coalesce(whole, F.when(is_array(text), one_by_one))
+
+
+def _record(record: Column, members: Column | None = None) -> Column:
+    members = F.lit(None).cast("array<variant>") if members is None else members
+    return F.struct(record.alias("record"), members.alias("members"))
+
+
+def _fields(keys: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'`{key}` variant' for key in keys)}>"
 
 
 def value_at(document: ColumnOrName, path: str) -> Column:
@@ -102,9 +162,12 @@ def elements_at(document: ColumnOrName, path: str = "$", keys: Sequence[str] = (
     With `keys`, each element is a struct of the variants under those keys, or null if it is not
     an object. That is much faster than looking up many keys one by one.
     """
-    fields = ", ".join(f"{key} variant" for key in keys)
-    element_type = f"struct<{fields}>" if keys else "variant"
-    return F.try_variant_get(document, path, f"array<{element_type}>")
+    return F.try_variant_get(document, path, f"array<{_fields(keys) if keys else 'variant'}>")
+
+
+def with_keys(elements: ColumnOrName, keys: Sequence[str]) -> Column:
+    """An array of variants in the form that `elements_at` gives with `keys`."""
+    return F.transform(elements, lambda element: F.try_variant_get(element, "$", _fields(keys)))
 
 
 def entries_at(document: ColumnOrName, path: str = "$") -> Column:

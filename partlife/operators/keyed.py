@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partlife.functions import ColumnOrName
-from partlife.storage.scratch import materialize
+from partlife.storage.scratch import materialize, materialize_measuring
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -67,6 +67,22 @@ def mark_repeats(rows: DataFrame, key: str, order: str) -> DataFrame:
     return marked.drop("_first", "_copies")
 
 
+def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """The last row of each key in a unique order, for large rows of which few are superseded.
+
+    Only the keys and the order are shuffled, unless the repeated keys are too many to broadcast.
+    """
+    place = F.struct(*order)
+    repeated, count = materialize_measuring(
+        rows.groupBy(F.struct(*keys).alias("_key"))
+        .agg(F.max(place).alias("_last"), F.count("*").alias("_copies"))
+        .where("_copies > 1"),
+        F.count("*"),
+    )
+    is_superseded = (F.struct(*keys) == F.col("_key")) & (place < F.col("_last"))
+    return rows.join(repeated, is_superseded, "anti") if count else rows
+
+
 def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose row differs between two versions of a table with one row per key.
 

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partlife.functions.documents import is_object, json_type, number_at, parse_array, string_at
+from partlife.functions.documents import (
+    is_array,
+    is_object,
+    json_type,
+    number_at,
+    parse_array,
+    string_at,
+)
 from partlife.operators.keyed import computed_once, first_per_key
 from partlife.service import BIKES, COMPONENT_FEEDS
 from partlife.session import concurrently
@@ -24,6 +31,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     fault = (
         F.when(F.coalesce(F.trim("body"), F.lit("")) == "", "empty_body")
         .when(is_object("body"), "not_an_array")
+        .when(is_array("body"), "element_too_large")
         .otherwise("malformed_array")
     )
     is_unreadable = F.isnull("elements")
@@ -94,9 +102,10 @@ def snapshot_of(
         rows = of_feeds(elements, feeds).select("list_pos", "feed", record.alias("typed"))
         return materialize(rows.select("list_pos", "feed", "typed.*"))
 
+    members = "members" if "members" in elements.columns else None
     bike_list, component_list = concurrently(
         details.sparkSession,
-        lambda: typed([BIKES], bike_record("record")),
+        lambda: typed([BIKES], bike_record("record", members)),
         lambda: typed(COMPONENT_FEEDS, component_record("record")),
     )
     return Snapshot(bike_list, component_list, details, explicit_nulls)

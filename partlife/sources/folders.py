@@ -1,16 +1,23 @@
 """Folders of JSON files, as a sync run leaves them on disk or as this library packs them."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partlife.functions.documents import parse_array, parse_object, value_at
-from partlife.operators.keyed import computed_once, union_all
+from partlife.functions.documents import value_at
+from partlife.operators.keyed import union_all
 from partlife.service import BIKES, INSTALLED, NOT_INSTALLED, RETIRED
-from partlife.session import accept_repeated_json_keys, empty_table
+from partlife.session import accept_repeated_json_keys, concurrently, empty_table
 from partlife.sources.backups import snapshot_of
-from partlife.sources.records import component_record, history_as_written
+from partlife.sources.listing import read_matching_files
+from partlife.sources.records import (
+    component_record,
+    detail_record,
+    history_as_written,
+    list_records,
+)
 from partlife.sources.schemas import TABLE_SCHEMAS
 from partlife.sources.tables import Snapshot
 from partlife.storage.location import Location
@@ -32,59 +39,37 @@ DETAIL_FOLDER = "component_details"
 KEPT_NULLS = ("notes", "is_default")
 
 
-def _json_files_in(folder: Location, reader: DataFrameReader) -> DataFrame:
-    """Load the `.json` files directly in a folder, or in each folder that a pattern matches."""
-    # Without recursion, Spark would take a subfolder named like `a=b` for a partition and read it
-    # instead. The filter on the depth of the path is applied to the listing, before any read.
-    files = reader.options(pathGlobFilter="*.json", recursiveFileLookup=True).load(str(folder))
-    depth = F.regexp_count("_metadata.file_path", F.lit("[^/]+"))
-    return files.where(depth == len([part for part in str(folder).split("/") if part]) + 1)
-
-
 def _or_fail(parsed: Column) -> Column:
     return F.coalesce(parsed, F.raise_error(F.concat(F.lit("Malformed JSON in "), "path")))
 
 
 def read_list_file(spark: SparkSession, path: str) -> DataFrame:
-    """One row per element of the JSON array in each matching file: `list_pos` and `record`.
+    """One row per element of the JSON array in each matching file, however large the file.
 
-    A missing file logs a warning and gives no rows; a malformed one fails the read.
+    A row has its `list_pos`, and its `record` and `members` as `list_records` gives them. A missing
+    file logs a warning and gives no rows; an empty or malformed one fails the read.
     """
     accept_repeated_json_keys(spark)
-    if Location(spark, path).matches_anything():
-        files = spark.read.text(path, wholetext=True).selectExpr(
-            "_metadata.file_path AS path", "value"
-        )
-    else:
+    files = read_matching_files(spark, path)
+    if files.isEmpty():
         log.warning("%s is missing and counts as empty", path)
-        files = empty_table(spark, "path STRING, value STRING")
-    elements = files.select(
-        "path", F.posexplode(_or_fail(parse_array("value"))).alias("pos", "record")
-    )
-    return elements.selectExpr("struct(path, pos) AS list_pos", "record")
+    elements = files.select("path", F.posexplode(_or_fail(list_records("body"))))
+    return elements.selectExpr("struct(path, pos) AS list_pos", "col.*")
 
 
 def read_detail_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one JSON document per file, in the layout of `component_details`.
+    """The `.json` files directly in each matching folder, in the layout of `component_details`.
 
     Tag lists stay JSON text. A missing folder gives no rows; a malformed document fails the read.
     """
     accept_repeated_json_keys(spark)
-    location = Location(spark, folder)
-    if not location.matches_anything():
-        return empty_table(spark, TABLE_SCHEMAS["component_details"])
-    reader = spark.read.format("text").option("wholetext", True)
-    files = _json_files_in(location, reader).selectExpr(
-        "_metadata.file_path AS path",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_modification_time AS saved_at",
-        "value",
-    )
+    files = read_matching_files(spark, f"{folder}/*.json")
     return (
-        computed_once(files, "document", _or_fail(parse_object("value")))
-        .withColumn("record", value_at("document", "$.component"))
-        .withColumn("component", component_record("record"))
-        .withColumn("installations", history_as_written("document"))
+        files.select("name", "saved_at", F.inline(F.array(_or_fail(detail_record("body")))))
+        .withColumn("own", value_at("record", "$.component"))
+        .withColumn("component", component_record("own"))
+        .withColumn("installations", history_as_written("record", "members"))
+        .withColumn("file_name", F.substring_index("name", "/", -1))
         .select("file_name", "component.user_id", "saved_at", "component", "installations")
     )
 
@@ -97,15 +82,23 @@ def read_packed_details(spark: SparkSession, folder: str) -> DataFrame:
     location, schema = Location(spark, folder), TABLE_SCHEMAS["component_details"]
     if not location.matches_anything():
         return empty_table(spark, schema)
-    reader = spark.read.format("json").schema(schema).option("mode", "FAILFAST")
-    return _json_files_in(location, reader)
+    # Without recursion, Spark would take a subfolder named like `a=b` for a partition and read it
+    # instead. The filter on the depth of the path is applied to the listing, before any read.
+    options = {"mode": "FAILFAST", "pathGlobFilter": "*.json", "recursiveFileLookup": True}
+    depth = F.regexp_count("_metadata.file_path", F.lit("[^/]+"))
+    files = spark.read.json(str(location), schema, **options)
+    return files.where(depth == len([part for part in str(location).split("/") if part]) + 1)
 
 
 def read_snapshot_folder(spark: SparkSession, folder: str) -> Snapshot:
     """The JSON files of an account, or of many with a pattern such as `accounts/*`."""
-    elements = union_all(
-        read_list_file(spark, f"{folder}/{name}").withColumn("feed", F.lit(feed))
-        for feed, name in LIST_FILES.items()
+
+    def read_list(feed: str) -> DataFrame:
+        return read_list_file(spark, f"{folder}/{LIST_FILES[feed]}").withColumn("feed", F.lit(feed))
+
+    details, *lists = concurrently(
+        spark,
+        lambda: materialize(read_detail_files(spark, f"{folder}/{DETAIL_FOLDER}")),
+        *(partial(read_list, feed) for feed in LIST_FILES),
     )
-    details = materialize(read_detail_files(spark, f"{folder}/{DETAIL_FOLDER}"))
-    return snapshot_of(elements, details, KEPT_NULLS)
+    return snapshot_of(union_all(lists), details, KEPT_NULLS)

@@ -11,9 +11,13 @@ from partlife.functions.documents import (
     default_if_absent,
     elements_at,
     json_at,
+    parse_record,
+    parse_records,
     string_at,
+    with_keys,
 )
 from partlife.sources.schemas import (
+    COMPONENT_FIELDS,
     COMPONENT_PAYLOADS,
     COMPONENT_TEXT_FIELDS,
     INSTALLATION_FIELDS,
@@ -21,6 +25,19 @@ from partlife.sources.schemas import (
     TAG_LISTS,
 )
 
+# What a bike has beside the keys of a component and its embedded components.
+_BIKE_KEYS = ("default", "picture_attachment_id", "picture_url", "strava_bike")
+
+
+def list_records(text: ColumnOrName) -> Column:
+    """A list file's elements as structs of `record` and `members`; null unless it is an array."""
+    return parse_records(text, COMPONENT_FIELDS + _BIKE_KEYS, "components")
+
+
+def detail_record(text: ColumnOrName) -> Column:
+    """A detail file as a struct of `record` and `members`; null unless it is an object."""
+    return parse_record(text, ["component"], "installations")
+
 
 def strings(record: ColumnOrName, *keys: str) -> dict[str, Column]:
     """The strings under some top-level keys of a record, by key."""
@@ -49,9 +66,11 @@ def component_record(record: ColumnOrName, fill_defaults: bool = True) -> Column
     return _struct(fields | {key: json_at(record, f"$.{key}") for key in COMPONENT_PAYLOADS})
 
 
-def bike_record(record: ColumnOrName) -> Column:
-    """A bike with its embedded components as a struct."""
+def bike_record(record: ColumnOrName, members: ColumnOrName | None = None) -> Column:
+    """A bike as a struct, with the embedded components that it or else `members` holds."""
     embedded = elements_at(record, "$.components")
+    if members is not None:
+        embedded = F.coalesce(members, embedded)
     return _struct(
         {
             **strings(record, "id", "name", "user_id"),
@@ -69,9 +88,12 @@ def history(entries: Column) -> Column:
     return _installations(entries, lambda tags: F.transform(elements_at(tags), _string))
 
 
-def history_as_written(document: ColumnOrName) -> Column:
-    """A detail document's installations, with tag lists as JSON text: `[]` only where absent."""
-    entries = elements_at(document, "$.installations", INSTALLATION_FIELDS)
+def history_as_written(record: ColumnOrName, members: ColumnOrName) -> Column:
+    """A `detail_record`'s installations, with tag lists as JSON text: `[]` only where absent."""
+    entries = F.coalesce(
+        with_keys(members, INSTALLATION_FIELDS),
+        elements_at(record, "$.installations", INSTALLATION_FIELDS),
+    )
     return _installations(entries, lambda tags: F.coalesce(json_at(tags), F.lit("[]")))
 
 

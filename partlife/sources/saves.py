@@ -1,64 +1,79 @@
-"""Accounts' download folders as rows: one per save of a file, in the layout of `account_files`."""
+"""Accounts' download folders as rows: one per save of a file, in the layout of `account_files`.
+
+An optional column `is_removal` marks the saves that take their file away.
+"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partlife.functions.documents import parse_array, parse_object, value_at
+from partlife.functions import with_value
+from partlife.functions.documents import value_at
 from partlife.functions.names import null_if_empty
-from partlife.operators.keyed import computed_once, first_per_key, lookup
+from partlife.operators.keyed import computed_once, first_per_key, last_per_key, lookup
 from partlife.service import BIKES, COMPONENT_FEEDS
 from partlife.session import accept_repeated_json_keys
+from partlife.sources import records
 from partlife.sources.backups import of_feeds
 from partlife.sources.folders import DETAIL_FOLDER, KEPT_NULLS, LIST_FILES
-from partlife.sources.records import bike_record, component_record, history_as_written
+from partlife.sources.listing import file_text, list_files
 from partlife.sources.tables import Snapshot
 from partlife.storage.location import Location
 
 log = logging.getLogger(__name__)
 
 FILE_KEY = ("folder", "path")
+SAVE_COLUMNS = ("file_id", "folder", "run_id", "path", "saved_at", "body")
+SAVE_ORDER = ("saved_at", "file_id")
 
-
-def save_id() -> Column:
-    """A `file_id` for a save that has none, which changes whenever the file does."""
-    return F.xxhash64(*FILE_KEY, "body").alias("file_id")
+# Where the folders of real files lie; null in other saves.
+_ROOT = "root"
 
 
 def read_saves(spark: SparkSession, root: str, runs: DataFrame | None = None) -> DataFrame:
-    """The files of all folders directly under `root`, as if each had been saved once.
+    """The files of all folders directly under `root`, of any name, as if each was saved once.
 
-    Files do not tell which sync run saved them; `runs` may give a `run_id` for each `folder`.
-    Like all of Spark, this does not see names that begin with a dot or an underscore.
+    A `file_id` follows from the file's name, size and time, so finding what has changed opens no
+    file. Files do not tell which sync run saved them; `runs` may give a `run_id` for each `folder`.
     """
+    location = Location(spark, root)
+    if not location.exists():
+        raise FileNotFoundError(f"There is no folder {root}")
     accept_repeated_json_keys(spark)
-    location = str(Location(spark, root))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    depth = len([part for part in location.split("/") if part])
-
-    def under_root(url: str) -> Column:
-        parts = f"array_remove(split(url_decode(replace({url}, '+', '%2B')), '/'), '')"
-        return F.expr(f"slice({parts}, {depth + 1}, length({url})) AS parts")
-
-    contents = files.select(under_root("_metadata.file_path"), "modificationTime", "content")
-    # An empty file gives no row, but is in the listing that Spark has made for the scan.
-    listing = spark.createDataFrame(files.inputFiles(), "string").select(under_root("value"))
-    saves = (
-        listing.where("size(parts) > 1")
-        .join(contents, "parts", "left")
-        .selectExpr(
-            "parts[0] AS folder",
-            "array_join(slice(parts, 2, size(parts)), '/') AS path",
-            "modificationTime AS saved_at",
-            "string(content) AS body",
-        )
+    files = list_files(spark, root).selectExpr(
+        "*",
+        "xxhash64(name, size, modified_ns) AS file_id",
+        "substring_index(name, '/', 1) AS folder",
+        "substring(name, instr(name, '/') + 1) AS path",
     )
     if runs is None:
-        saves = saves.withColumn("run_id", F.lit(None).cast("bigint"))
+        files = files.withColumn("run_id", F.lit(None).cast("bigint"))
     else:
-        saves = lookup(saves, runs, ["folder"])
-    return saves.select(save_id(), "folder", "run_id", "path", "saved_at", "body")
+        latest = runs.groupBy("folder").agg(F.max("run_id").alias("run_id"))
+        files = lookup(files, latest, ["folder"])
+    files = files.where("contains(name, '/')").withColumn(_ROOT, F.lit(location.address()))
+    return _with_real_body(files).select(*SAVE_COLUMNS, _ROOT)
+
+
+def saves_among(saves: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The saves that match a `wanted` row. Of real files, only those are opened."""
+    chosen = lookup(saves, wanted, keys, "semi")
+    if _ROOT not in saves.columns:
+        return chosen
+    # Spark would read the files below the join, so their bodies are asked for anew above it.
+    real = _with_real_body(chosen.where(F.isnotnull(_ROOT)))
+    return real.unionByName(chosen.where(F.isnull(_ROOT)))
+
+
+def _with_real_body(files: DataFrame) -> DataFrame:
+    return files.withColumn("body", file_text(F.col(_ROOT), F.concat_ws("/", *FILE_KEY)))
+
+
+def is_removal(saves: DataFrame) -> Column:
+    """Whether a save takes its file away. Never null."""
+    return F.expr("is_removal IS TRUE") if "is_removal" in saves.columns else F.lit(False)
 
 
 def with_roles(files: DataFrame) -> DataFrame:
@@ -68,9 +83,15 @@ def with_roles(files: DataFrame) -> DataFrame:
     return files.withColumns({"feed": feeds[F.col("path")], "file_name": null_if_empty(file_name)})
 
 
+def last_saves(saves: DataFrame) -> DataFrame:
+    """The last save of each file, without its body, and whether it `is_removal`."""
+    names = saves.drop("body").withColumn("is_removal", is_removal(saves))
+    return first_per_key(names, FILE_KEY, *map(F.desc, SAVE_ORDER))
+
+
 def current_files(saves: DataFrame) -> DataFrame:
-    """The last save of each file, `with_roles`."""
-    return with_roles(first_per_key(saves, FILE_KEY, F.desc("saved_at"), F.desc("file_id")))
+    """The files that the saves leave, `with_roles`. Bodies stay where they are, if they can."""
+    return with_roles(last_per_key(saves, FILE_KEY, *SAVE_ORDER).where(~is_removal(saves)))
 
 
 def parse_folder_files(files: DataFrame) -> DataFrame:
@@ -78,28 +99,32 @@ def parse_folder_files(files: DataFrame) -> DataFrame:
 
     A list gives a row per element, with its `pos` and its `bike` or `component`, or one row without
     if it has none. A detail file gives a row with its `component` and `installations`. Every row
-    says whether its file `is_sound`.
+    says whether its file `is_sound`, which does not depend on its size.
     """
-    is_list = F.isnotnull("feed")
-    document = F.array_compact(F.array(parse_object("body")))
+    is_list, is_bike = F.isnotnull("feed"), F.col("feed").eqNullSafe(BIKES)
+    document = with_value(
+        records.detail_record("body"), lambda one: F.when(one.isNotNull(), F.array(one))
+    )
     parsed = computed_once(
         files.where(is_list | F.isnotnull("file_name")),
         "values",
-        F.when(is_list, parse_array("body")).otherwise(document),
+        F.when(is_list, records.list_records("body")).otherwise(document),
     )
-    about = [*FILE_KEY, "feed", "file_name"]
-    is_sound = F.when(is_list, F.isnotnull("values")).otherwise(F.size("values") > 0)
-    record = F.when(is_list, F.col("col")).otherwise(value_at("col", "$.component"))
-    values = parsed.select(*about, is_sound.alias("is_sound"), F.posexplode_outer("values"))
-    values = values.withColumn("record", record)
-    is_bike = F.col("feed").eqNullSafe(BIKES)
-    return values.select(
+    about = [*FILE_KEY, "feed", "file_name", "is_sound"]
+    own = F.when(is_list, F.col("record")).otherwise(value_at("record", "$.component"))
+    # Soundness is settled first, or else every element's row would carry the whole list along.
+    elements = (
+        parsed.withColumn("is_sound", F.isnotnull("values"))
+        .select(*about, F.posexplode_outer("values"))
+        .select(*about, "pos", "col.*")
+        .withColumn("own", own)
+    )
+    return elements.select(
         *about,
-        "is_sound",
         "pos",
-        F.when(is_bike, bike_record("record")).alias("bike"),
-        F.when(~is_bike, component_record("record")).alias("component"),
-        F.when(~is_list, history_as_written("col")).alias("installations"),
+        F.when(is_bike, records.bike_record("own", "members")).alias("bike"),
+        F.when(~is_bike, records.component_record("own")).alias("component"),
+        F.when(~is_list, records.history_as_written("record", "members")).alias("installations"),
     )
 
 
@@ -108,20 +133,19 @@ def unsound_files(parsed: DataFrame) -> DataFrame:
     return parsed.where("NOT is_sound").select(*FILE_KEY)
 
 
-def snapshot_of_folders(parsed: DataFrame) -> Snapshot:
-    """A conversion's input from stored `parse_folder_files`, without any unsound folder."""
+def sound_records(parsed: DataFrame) -> DataFrame:
+    """The list elements and documents among stored `parse_folder_files`, of sound folders only."""
     unsound = unsound_files(parsed).select("folder").distinct()
+    return lookup(parsed.where("pos IS NOT NULL"), unsound, ["folder"], "anti").drop("is_sound")
 
-    def sound(rows: DataFrame, *columns: str) -> DataFrame:
-        records = rows.where("pos IS NOT NULL")
-        return lookup(records, unsound, ["folder"], "anti").selectExpr(*columns)
 
+def snapshot_of_records(sound: DataFrame) -> Snapshot:
+    """A conversion's input from `sound_records`."""
     list_pos = "struct(folder, pos) AS list_pos"
     return Snapshot(
-        sound(of_feeds(parsed, [BIKES]), list_pos, "bike.*"),
-        sound(of_feeds(parsed, COMPONENT_FEEDS), list_pos, "feed", "component.*"),
-        sound(
-            parsed.where("file_name IS NOT NULL"),
+        of_feeds(sound, [BIKES]).selectExpr(list_pos, "bike.*"),
+        of_feeds(sound, COMPONENT_FEEDS).selectExpr(list_pos, "feed", "component.*"),
+        sound.where("file_name IS NOT NULL").selectExpr(
             "struct(folder, file_name) AS file_name",
             "coalesce(component.user_id, folder) AS user_id",
             "component",
@@ -131,15 +155,18 @@ def snapshot_of_folders(parsed: DataFrame) -> Snapshot:
     )
 
 
+def missing_lists(saves: DataFrame) -> DataFrame:
+    """(`folder`, `path`) of each of the four list files that a folder lacks."""
+
+    def if_missing(name: str) -> Column:
+        place = F.when(F.col("path") == name, F.struct(*SAVE_ORDER))
+        return F.when(F.coalesce(F.max_by(is_removal(saves), place), F.lit(True)), name)
+
+    names = F.array_compact(F.array(*map(if_missing, LIST_FILES.values()))).alias("names")
+    return saves.groupBy("folder").agg(names).select("folder", F.explode("names").alias("path"))
+
+
 def warn_of_missing_lists(saves: DataFrame) -> None:
     """Log, for each list, how many folders lack it and one that does."""
-    lacks = (~F.bool_or(F.col("path") == name) for name in LIST_FILES.values())
-    missing = (
-        saves.groupBy("folder")
-        .agg(F.array_compact(F.array(*map(F.when, lacks, LIST_FILES.values()))).alias("names"))
-        .select("folder", F.explode("names").alias("name"))
-        .groupBy("name")
-        .agg(F.count("*"), F.min("folder"))
-    )
-    for finding in missing.collect():
+    for finding in missing_lists(saves).groupBy("path").agg(F.count("*"), F.min("folder")).collect():
         log.warning("%s is missing in %d folders, such as %s, and counts as empty", *finding)

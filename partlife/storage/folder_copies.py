@@ -1,37 +1,57 @@
-"""Writing rows of files out as real folders, each task straight to the target file system."""
+"""Writing real folders, each task straight to the target file system.
 
-from collections.abc import Iterable, Iterator
+A target must be new. A retried task writes the same bytes again, so point readers at the target
+only afterwards.
+"""
+
+import shutil
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import PurePosixPath
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from partlife.session import shuffle_partitions
+from partlife.sources.listing import list_files
 from partlife.storage.location import Location
 
 
 def write_folders(files: DataFrame, target: str) -> None:
-    """Create `<target>/<folder>/<path>` with each row's `body`. `target` must be new.
+    """Create `<target>/<folder>/<path>` with each row's `body`."""
+    contents = files.selectExpr("concat(folder, '/', path) AS name", "binary(body) AS body")
+    _create_files(contents, target, lambda stream, body: stream.write(body or b""))
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy every file under `source`, whatever its name or size."""
+    file_system, top = FileSystem.from_uri(Location(spark, source).address())
 
-    A retried task writes the same bytes again. Point readers at `target` only afterwards.
-    """
+    def copy(stream: pa.NativeFile, name: str) -> None:
+        with file_system.open_input_stream(f"{top}/{name}", compression=None) as original:
+            shutil.copyfileobj(original, stream)
+
+    names = list_files(spark, source).repartition(shuffle_partitions(spark), "name")
+    _create_files(names.selectExpr("name", "name AS original"), target, copy)
+
+
+def _create_files(files: DataFrame, target: str, fill: Callable) -> None:
+    """Create each `name`, and let `fill` write to it from the row's other column."""
     location = Location(files.sparkSession, target)
     if location.exists():
         raise FileExistsError(f"{location} exists already")
-    address = quote(str(location), safe=":/@")
+    address = location.address()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(address)
         for batch in batches:
-            for name, body in zip(*batch.to_pydict().values()):
+            for name, content in zip(*batch.to_pydict().values()):
                 path = PurePosixPath(f"{root}/{name}")
                 if ".." in path.parts:
                     raise ValueError(f"{name} would lie outside its folder")
                 file_system.create_dir(str(path.parent))
                 with file_system.open_output_stream(str(path), compression=None) as stream:
-                    stream.write(body or b"")
+                    fill(stream, content)
             yield batch.select(["name"])
 
-    contents = files.selectExpr("concat(folder, '/', path) AS name", "binary(body) AS body")
-    contents.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()

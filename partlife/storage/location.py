@@ -2,6 +2,7 @@
 
 import uuid
 from typing import Self
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self}/{name}")
 
+    def address(self) -> str:
+        """The URI under which Arrow's file systems, and so Python tasks, find this path."""
+        return quote(self._text, safe=":/@")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -37,7 +37,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute `rows` once and return them without their lineage.
 
     Parquet serves better than `checkpoint()` here. Later steps read only the columns that they
@@ -46,7 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "step")
     with setting_by_default(rows.sparkSession, _PROMPT_SHUFFLE_CLEANUP, "true"):
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _stored_at[stored] = path
     return stored
@@ -73,8 +74,10 @@ def discard(*results: DataFrame) -> None:
             Location(stored.sparkSession, path).remove_if_temporary()
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_measuring(
+    rows: DataFrame, measure: Column, rows_per_file: int = 0
+) -> tuple[DataFrame, Any]:
     """Materialize `rows` and take one aggregate of them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = materialize(rows.observe(observation, measure.alias("measure")), rows_per_file)
     return stored, observation.get["measure"]

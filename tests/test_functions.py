@@ -112,3 +112,9 @@ def test_nothing_may_follow_the_json_value(assert_maps):
     ):
         expected = {value + tail: [False] * 2 for tail in tails} | {f" {value}\n": [True] * 2}
         assert_maps(F.array(check("x"), parse("x").isNotNull()), expected)
+
+
+def test_only_strict_json_is_well_formed(assert_maps):
+    broken = [None, "", " ", "NaN", "[Infinity]", "'a'", "01", "1 2", "{a: 1}", '"\t"', "[1] // c"]
+    sound = ["null", " 7\n", '""', "1e999", '{"a": 1, "a": 2}', '["\\ud800"]']
+    assert_maps(documents.is_json("x"), dict.fromkeys(sound, True) | dict.fromkeys(broken, False))

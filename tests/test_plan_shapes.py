@@ -39,7 +39,7 @@ def test_copies_are_dropped_before_the_shuffle(spark, sample_dir):
 def test_filters_do_not_parse_json_again(spark, sample_dir):
     lives = worn_out(listed_components(read_table(spark, sample_dir, "component_list")))
     seen = sightings(read_table(spark, sample_dir, "list_backups")).where("distance > 0")
-    assert plan_of(lives).count("parseJson") == plan_of(seen).count("parseJson") == 1
+    assert plan_of(lives).count("parseJson") == plan_of(seen).count("from_json") == 1
 
 
 @pytest.mark.parametrize("query, shuffles", [(net_usage, 1), (approx_active_counts, 2)])
