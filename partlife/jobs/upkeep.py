@@ -22,16 +22,17 @@ from partlife.session import concurrently
 from partlife.sources.schemas import INSTALLATION_FIELDS
 from partlife.sources.tables import Snapshot, read_snapshot, read_table
 from partlife.storage.keyed_table import DELETED, KeyedTable
-from partlife.storage.scratch import materialize, scratch_folder
+from partlife.storage.scratch import materialize, materialize_measuring, scratch_folder
 
 
 def apply_differences(
     table: KeyedTable, stored: DataFrame, wanted: DataFrame, batch_id: int | None = None
 ) -> DataFrame:
     """Turn the table's `stored` rows into the `wanted` ones, and return the `differences`."""
-    changes = materialize(differences(stored, wanted, table.keys))
+    changes, count = materialize_measuring(differences(stored, wanted, table.keys), F.count("*"))
     rows = changes.selectExpr("coalesce(after, before) AS row", f"change = 'delete' AS {DELETED}")
-    table.merge(rows.select("row.*", DELETED), batch_id)
+    if count or batch_id is not None:
+        table.merge(rows.select("row.*", DELETED), batch_id)
     return changes
 
 

@@ -19,28 +19,28 @@ def changed_entries(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def first_entries(details: DataFrame, ids: DataFrame, *fields: str) -> DataFrame:
     """`unique_installations` for the given ids alone. Any file may hold an id's first entry."""
-    return first_per_key(_with_ids(details, ids, *fields), ["id"], "place")
+    entries = history_entries(details, *dict.fromkeys(["id", *fields]))
+    return first_per_key(_with_ids(entries, ids), ["id"], "place")
 
 
 def affected_placements(details: DataFrame, changed: DataFrame) -> DataFrame:
     """(`id`, `bike_id`) of every component whose bike the `changed_entries` may have altered.
 
     Those are the components that have or had one of these installation ids, and all that are
-    mounted on them. The search is run on just what these can reach.
+    mounted on them. The search is run on just what these can reach. The store is read once.
     """
-    on_carriers = mounts(history_entries(details, *TARGET_FIELDS)).where("on_carrier IS NOT NULL")
+    entries = materialize(history_entries(details, "id", *TARGET_FIELDS))
+    on_carriers = mounts(entries).where("on_carrier IS NOT NULL")
     links = materialize(on_carriers.selectExpr("component_id AS node", "on_carrier AS parent"))
-    holders = union_all([changed, _with_ids(details, changed, "component_id")])
+    holders = union_all([changed, _with_ids(entries, changed)])
     affected = materialize(reaching(holders.selectExpr("component_id AS node").dropna(), links))
 
     needed = reached_from(affected, links).toDF("component_id")
-    entries = history_entries(details, "id", "component_id")
     ids = materialize(lookup(entries, needed, ["component_id"], "semi").select("id"))
-    placed = placements(materialize(first_entries(details, ids, *TARGET_FIELDS)))
+    placed = placements(materialize(first_per_key(_with_ids(entries, ids), ["id"], "place")))
     bikes = placed.select(F.col("component_id").alias("id"), "bike_id")
     return affected.toDF("id").join(bikes, "id", "left")
 
 
-def _with_ids(details: DataFrame, ids: DataFrame, *fields: str) -> DataFrame:
-    entries = history_entries(details, *dict.fromkeys(["id", *fields]))
+def _with_ids(entries: DataFrame, ids: DataFrame) -> DataFrame:
     return lookup(entries, ids.select("id").distinct(), ["id"], "semi")

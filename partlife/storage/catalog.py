@@ -3,13 +3,17 @@
 All tables made here are external, so dropping or replacing a name never touches any data.
 """
 
+import re
 import uuid
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from partlife.functions import unused_name
+
 
 class Buckets(NamedTuple):
     """A filter on `key` reads one bucket, and a join on it need not shuffle the table."""
@@ -17,6 +21,10 @@ class Buckets(NamedTuple):
     key: str
     count: int
 
+    def number(self) -> Column:
+        """The bucket into which Spark puts a row."""
+        return F.pmod(F.hash(self.key), F.lit(self.count))
+
 
 def quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
@@ -30,8 +38,8 @@ def lasting_folder(spark: SparkSession, name: str) -> str:
 def write_bucketed(rows: DataFrame, path: str, buckets: Buckets) -> None:
     """Write `rows` into a new folder in sorted hash buckets. Spark needs a name to do that."""
     # Rebalancing gives each task few buckets, hence few files, and shares out a hot bucket.
-    balanced = rows.withColumn("_bucket", F.pmod(F.hash(buckets.key), F.lit(buckets.count)))
-    writer = balanced.hint("rebalance", "_bucket").drop("_bucket").write
+    bucket = unused_name("_bucket", rows.columns)
+    writer = rows.withColumn(bucket, buckets.number()).hint("rebalance", bucket).drop(bucket).write
     name = _unused_name("writing")
     writer.bucketBy(buckets.count, buckets.key).sortBy(buckets.key).saveAsTable(
         name, "parquet", path=path
@@ -51,11 +59,42 @@ def read_bucketed(
         spark.sql(f"DROP TABLE {name}")
 
 
+def read_some_buckets(
+    spark: SparkSession, path: str, schema: StructType, numbers: Collection[int]
+) -> DataFrame:
+    """The files of some buckets of `write_bucketed`, whose names tell. This needs no catalog."""
+    table = spark.read.schema(schema).parquet(path)
+    names = (file.rpartition("/")[2] for file in table.inputFiles())
+    chosen = [f"{path}/{name}" for name in names if int(re.search(r"_(\d+)\.", name)[1]) in numbers]
+    return spark.read.schema(schema).parquet(*chosen) if chosen else table.limit(0)
+
+
+def is_lasting(spark: SparkSession) -> bool:
+    """Whether the names in the session's catalog outlive this process."""
+    is_built_in = spark.catalog.currentCatalog() == "spark_catalog"
+    return not is_built_in or spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 def require_replaceable(spark: SparkSession, name: str) -> None:
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+    if _kind_of(spark, name) == "MANAGED":
         raise ValueError(f"{name} is not an external table, so replacing it would delete its data")
 
 
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Drop the name of an external table. Its files stay, and any other name is left alone."""
+    if _kind_of(spark, name) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+
+
+def replace_view(
+    spark: SparkSession, name: str, query: str, properties: Mapping[str, str] | None = None
+) -> None:
+    """Make `name` stand for a query. That is one statement, unless the name was a table's."""
+    listed = ", ".join(" = ".join(map(_literal, item)) for item in (properties or {}).items())
+    forget_table(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {listed and f'TBLPROPERTIES ({listed})'} AS {query}")
+
+
 def point_table(
     spark: SparkSession, name: str, path: str, schema: StructType, buckets: Buckets | None = None
 ) -> None:
@@ -87,6 +126,10 @@ def aggregate_bucketed(table: DataFrame, key: str, *totals: Column) -> DataFrame
     return table.groupBy(F.struct(key).alias(key)).agg(*totals).withColumn(key, F.col(key)[key])
 
 
+def _kind_of(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
 def _unused_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex}"
 

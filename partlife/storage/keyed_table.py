@@ -1,6 +1,6 @@
 """Upserts and deletes on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from partlife.operators.keyed import first_per_key, lookup, union_all
 from partlife.session import empty_table, shuffle_partitions
-from partlife.storage.catalog import Buckets, read_bucketed, write_bucketed
+from partlife.storage.catalog import Buckets, read_bucketed, read_some_buckets, write_bucketed
 from partlife.storage.releases import Release
+from partlife.storage.scratch import materialize_measuring
 
 DELETED = "_deleted"
 
@@ -18,6 +19,9 @@ _BASE = "base"
 # The lookup columns as one struct. Unlike the columns themselves it is never null, so a plain
 # equality joins on it, which is the only kind of join that can use buckets.
 _KEY = "_key"
+_PART = "_part"
+_LEAST_ROWS_PER_PART = 2000
+_MOST_BROADCAST_BYTES = 2**23
 
 
 class KeyedTable:
@@ -25,8 +29,9 @@ class KeyedTable:
 
     Ids are random, so even a few changes touch nearly every file and rewriting those files would
     amount to a rebuild. A merge therefore writes only its changes, and reading lays them over the
-    base, which is bucketed by key and so is not shuffled. The table is compacted into a new base
-    after `max_change_sets` merges, or once the changes outnumber the base.
+    base, which is bucketed by key and so is not shuffled. A read of some keys opens only the files
+    of their buckets. The changes are gathered after `max_change_sets` merges, into one set while
+    they are few and otherwise into a new base, as they also are once they outnumber the base.
 
     A table that is mostly read in small groups, such as one component's rows, names the group's
     columns as `lookup_by`. It is then bucketed by those, and only a read of all of it shuffles.
@@ -70,9 +75,20 @@ class KeyedTable:
         return self.read() if keys is None else self.rows_for(keys)
 
     def rows_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows whose key, or else `lookup_by`, columns equal those of some row in `keys`."""
-        wanted = keys.select(self._key()).distinct()
-        return self._rows(Release.current(self.spark, self.root, version), wanted)
+        """The rows whose key, or else `lookup_by`, columns equal those of some row in `keys`.
+
+        Few keys are broadcast to the files that can hold them. Many are joined to all buckets.
+        """
+        release = Release.current(self.spark, self.root, version)
+        # A hash depends on the type, so the keys must have the stored one.
+        key = self._key().cast(release.schema(_BASE).toNullable()[_KEY].dataType).alias(_KEY)
+        size = F.zeroifnull(F.sum(F.octet_length(F.to_json(_KEY))))
+        wanted, (size, buckets) = materialize_measuring(
+            keys.select(key).distinct(), F.struct(size, F.collect_set(_buckets(release).number()))
+        )
+        if size > _MOST_BROADCAST_BYTES:
+            return self._rows(release, wanted)
+        return self._rows(release, F.broadcast(wanted), set(buckets))
 
     def keys_changed(self, since: int, until: int) -> DataFrame:
         """The key columns of at least all rows that differ between two versions."""
@@ -111,13 +127,26 @@ class KeyedTable:
 
         draft = Release.draft(self.spark, self.root)
         draft.tables, draft.notes = dict(current.tables), notes
-        draft.write(f"changes-{len(current.tables)}", changes)
-        draft.publish()
-        is_outnumbered = sum(map(draft.row_count, draft.tables)) > 2 * draft.row_count(_BASE)
-        if is_outnumbered or len(draft.tables) > self.max_change_sets:
+        self._add_changes(draft, changes)
+        base = draft.row_count(_BASE)
+        changed = sum(map(draft.row_count, draft.tables)) - base
+        has_many_sets = len(draft.tables) > self.max_change_sets
+        if changed > (base / 8 if has_many_sets else base):
             self._publish_base(self._rows(draft), notes)
+        elif has_many_sets:
+            gathered = Release.draft(self.spark, self.root)
+            gathered.tables, gathered.notes = {_BASE: draft.tables[_BASE]}, notes
+            self._add_changes(gathered, self._latest(self._changes(draft)).drop(_KEY))
         return True
 
+    def revert(self, version: int) -> None:
+        """Make the table what it was at a version, as after a run that stopped halfway."""
+        if version != self.version():
+            earlier = Release.current(self.spark, self.root, version)
+            draft = Release.draft(self.spark, self.root)
+            draft.tables, draft.notes = earlier.tables, earlier.notes | {"replaced_at": draft.number}
+            draft.publish()
+
     def _key(self) -> Column:
         return F.struct(*self.lookup_by).alias(_KEY)
 
@@ -128,29 +157,65 @@ class KeyedTable:
         draft.write(_BASE, rows.select("*", self._key()), partial(write_bucketed, buckets=buckets))
         draft.publish()
 
-    def _rows(self, release: Release, wanted: DataFrame | None = None) -> DataFrame:
-        changes = [
-            release.read(f"changes-{number}").select("*", self._key(), F.lit(number).alias("_set"))
-            for number in range(1, len(release.tables))
-        ]
-        if not changes and wanted is None:
-            return release.read(_BASE).drop(_KEY)
-        buckets = Buckets(_KEY, release.notes["buckets"])
-        rows = read_bucketed(self.spark, release.path(_BASE), release.schema(_BASE), buckets)
+    def _add_changes(self, draft: Release, changes: DataFrame) -> None:
+        name, parts = f"changes-{len(draft.tables)}", _change_parts(draft)
+        if parts == 1:
+            draft.write(name, changes)
+        else:
+            keyed = changes.select("*", self._key())
+            parted = keyed.withColumn(_PART, _buckets(draft).number() % parts).drop(_KEY)
+            draft.write_parts(name, parted.hint("rebalance", _PART), _PART)
+        draft.publish()
+
+    def _rows(
+        self, release: Release, wanted: DataFrame | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """All rows or the `wanted` ones, from all files or those of the given `buckets`."""
+        base = self.spark, release.path(_BASE), release.schema(_BASE)
+        has_changes = len(release.tables) > 1
+        if buckets is not None:
+            rows = read_some_buckets(*base, buckets)
+        elif has_changes or wanted is not None:
+            rows = read_bucketed(*base, _buckets(release))
+        else:
+            rows = release.read(_BASE)
         rows = _among(rows, wanted)
-        if changes:
-            untouched, latest = self._overlaid(rows, union_all(changes))
-            rows = union_all([untouched, _among(_surviving(latest).drop("_set"), wanted)])
-        return rows.drop(_KEY)
-
-    def _overlaid(self, base: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the base that no change touches, and the last change of every other key."""
-        order = F.desc("_set"), DELETED
+        if not has_changes:
+            return rows.drop(_KEY)
+
+        # Unless the lookup columns are part of the key, a change in any group may have moved a row.
+        if set(self.lookup_by) <= set(self.keys):
+            changes = _among(self._changes(release, buckets), wanted)
+            latest = self._latest(changes)
+        else:
+            changes = self._changes(release)
+            latest = _among(self._latest(changes), wanted)
         if self.lookup_by == self.keys:
-            untouched = base.join(changes.select(_KEY), _KEY, "anti")
-            return untouched, first_per_key(changes, [_KEY], *order)
-        untouched = lookup(base, changes.select(*self.keys), self.keys, "anti")
-        return untouched, first_per_key(changes, self.keys, *order)
+            untouched = rows.join(changes.select(_KEY), _KEY, "anti")
+        else:
+            untouched = lookup(rows, changes.select(*self.keys), self.keys, "anti")
+        return union_all([untouched, _surviving(latest)]).drop(_KEY)
+
+    def _changes(self, release: Release, buckets: Collection[int] | None = None) -> DataFrame:
+        parts = None if buckets is None else {bucket % _change_parts(release) for bucket in buckets}
+        sets = (
+            release.read(f"changes-{number}", parts).withColumn("_set", F.lit(number))
+            for number in range(1, len(release.tables))
+        )
+        return union_all(sets).drop(_PART).select("*", self._key())
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        keys = [_KEY] if self.lookup_by == self.keys else self.keys
+        return first_per_key(changes, keys, F.desc("_set"), DELETED).drop("_set")
+
+
+def _buckets(release: Release) -> Buckets:
+    return Buckets(_KEY, release.notes["buckets"])
+
+
+def _change_parts(release: Release) -> int:
+    """The changes can grow as large as the base, so those of a large table are cut up like it."""
+    return min(release.notes["buckets"], release.row_count(_BASE) // _LEAST_ROWS_PER_PART + 1)
 
 
 def _among(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:

@@ -14,14 +14,15 @@ reader keeps the release that it opened. One run at a time may write to a root.
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from partlife.session import empty_table
 from partlife.storage.location import Location
 from partlife.storage.scratch import scratch_folder
 
@@ -43,7 +44,7 @@ class Release:
     number: int
     folder: str
     tables: dict[str, dict] = field(default_factory=dict)
-    notes: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
     run_key: str | None = None
 
     @classmethod
@@ -89,10 +90,18 @@ class Release:
             counter = Observation()
             rows.observe(counter, F.count("*").alias("rows")).write.parquet(self.path(name))
             count = counter.get["rows"]
-        schema = rows.schema.jsonValue()
-        self.tables[name] = {"folder": self.folder, "schema": schema, "rows": count}
-        if self.run_key:
-            self._announce(self.tables[name], self._progress(name))
+        self._record(name, rows.schema, {"rows": count})
+
+    def write_parts(self, name: str, rows: DataFrame, part: str, order: Sequence[str] = ()) -> None:
+        """Store a table in a folder for each number in its last column, `part`.
+
+        Each task writes a file for every part that it holds, so arrange the rows by part first.
+        """
+        counter = Observation()
+        counted = rows.observe(counter, F.count("*").alias("rows"), F.collect_set(part).alias("parts"))
+        counted.sortWithinPartitions(part, *order).write.partitionBy(part).parquet(self.path(name))
+        counts = counter.get
+        self._record(name, rows.schema, {"rows": counts["rows"], "parts": sorted(counts["parts"])})
 
     def resume(self, name: str) -> bool:
         """Take over a table that an earlier attempt at this run finished, if there is one."""
@@ -103,8 +112,19 @@ class Release:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self.tables[name]["schema"])
 
-    def read(self, name: str) -> DataFrame:
-        return self.root.spark.read.schema(self.schema(name)).parquet(self.path(name))
+    def part_column(self, name: str) -> str:
+        return self.schema(name).names[-1]
+
+    def read(self, name: str, parts: Iterable[int] | None = None) -> DataFrame:
+        """A table or, if it is stored in parts, some of them. No other folder is even listed."""
+        spark, path = self.root.spark, self.path(name)
+        reader = spark.read.schema(self.schema(name))
+        if parts is None or "parts" not in self.tables[name]:
+            return reader.parquet(path)
+        column, chosen = self.part_column(name), set(parts).intersection(self.tables[name]["parts"])
+        if not chosen:
+            return empty_table(spark, self.schema(name))
+        return reader.option("basePath", path).parquet(*(f"{path}/{column}={n}" for n in chosen))
 
     def row_count(self, name: str) -> int:
         return self.tables[name]["rows"]
@@ -114,6 +134,11 @@ class Release:
         content = {"folder": self.folder, "tables": self.tables, "notes": self.notes}
         self._announce(content, _manifest(self.root, self.number))
 
+    def _record(self, name: str, schema: StructType, facts: dict) -> None:
+        self.tables[name] = {"folder": self.folder, "schema": schema.jsonValue(), **facts}
+        if self.run_key:
+            self._announce(self.tables[name], self._progress(name))
+
     def _progress(self, name: str) -> Location:
         return self.root / f"progress/{self.run_key}/{name}.json"
 

@@ -137,7 +137,7 @@ def stream_unpaired_fetches(
     stream-to-stream outer join could do neither: it waits for a watermark and cannot retract.
     """
     root = output or scratch_folder(spark, "retry-queue")
-    queue = KeyedTable(spark, f"{root}/queue", ["response_id"], lookup_by=FETCH_KEY)
+    queue = KeyedTable(spark, f"{root}/queue", [*FETCH_KEY, "response_id"], lookup_by=FETCH_KEY)
     coverage = KeyedTable(spark, f"{root}/coverage", [*FETCH_KEY, "missing_endpoint", "slot"])
     halves = _good_halves(stream_table(spark, data_dir, "detail_responses"))
 

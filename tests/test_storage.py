@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from partlife.storage import keyed_table
 from partlife.storage.catalog import Buckets, aggregate_bucketed, point_table, write_bucketed
 from partlife.storage.keyed_table import DELETED, KeyedTable
 from partlife.storage.releases import Release, publish_table
@@ -58,7 +59,41 @@ def test_merges_follow_a_dictionary_through_compactions(spark, tmp_path):
         assert dict(found) == expected and len(found) == len(expected)
 
 
-def test_changes_are_laid_over_the_base_without_shuffling_it(spark, as_on_a_cluster, tmp_path):
+@pytest.fixture
+def with_many_keys(as_on_a_cluster, monkeypatch):
+    """Treat any set of keys as too large to broadcast."""
+    monkeypatch.setattr(keyed_table, "_MOST_BROADCAST_BYTES", 0)
+
+
+def test_a_few_keys_open_few_files_and_need_no_catalog(spark, as_on_a_cluster, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path / "a table"), ["key"])
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    table.replace(spark.range(20_000).selectExpr("nullif(id, 0) AS key", "'old' AS value"))
+    monkeypatch.setattr(spark, "sql", None)
+    changes = spark.range(0, 20_000, 2).selectExpr("nullif(id, 0) AS key", "'new' AS value")
+    table.merge(changes.withColumn(DELETED, F.col("key").eqNullSafe(4)))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 16
+    for key, values in {None: ["new"], 3: ["old"], 4: [], -1: []}.items():
+        found = table.rows_for(spark.range(1).select(F.lit(key).cast("int").alias("key")))
+        assert [row.value for row in found.collect()] == values
+        assert sum("a%20table" in file for file in found.inputFiles()) == 2
+    assert table.rows_for(spark.range(0).toDF("key")).inputFiles() == []
+
+
+def test_small_merges_never_rewrite_the_base_and_can_be_reverted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=2)
+    table.replace(spark.range(100))
+    base = Release.current(spark, table.root).path("base")
+    for key in (100, 5, 101):
+        table.merge(spark.range(key, key + 1).withColumn(DELETED, F.lit(key == 5)))
+    release = Release.current(spark, table.root)
+    assert release.path("base") == base and len(release.tables) == 2
+    assert rows_of(table.read()) == [(key,) for key in range(102) if key != 5]
+    table.revert(2)
+    assert rows_of(table.read()) == [(key,) for key in range(101)]
+
+
+def test_changes_are_laid_over_the_base_without_shuffling_it(spark, with_many_keys, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(spark.range(100).selectExpr("nullif(id, 0) AS key", "'old' AS value"))
     table.merge(spark.range(3).selectExpr("nullif(id, 0) AS key", "'new' AS value"))
@@ -69,17 +104,22 @@ def test_changes_are_laid_over_the_base_without_shuffling_it(spark, as_on_a_clus
     assert rows_of(some) == [(None, "new"), (3, "old"), (6, "old")]
 
 
-def test_groups_are_fetched_without_shuffling_the_other_rows(spark, as_on_a_cluster, tmp_path):
+def test_groups_are_fetched_without_shuffling_the_other_rows(
+    spark, with_many_keys, tmp_path, monkeypatch
+):
     table = KeyedTable(spark, str(tmp_path), ["id"], lookup_by=["team"])
     table.replace(spark.range(100).selectExpr("id", "nullif(id DIV 3, 0) AS team"))
     changes = [(1, None, True), (3, 9, False), (50, 1, False), (100, None, False)]
     table.merge(spark.createDataFrame(changes, f"id long, team long, {DELETED} boolean"))
-    some = table.rows_for(spark.createDataFrame([(None,), (1,), (1,)], "team long"))
+    teams = spark.createDataFrame([(None,), (1,), (1,)], "team long")
+    some = table.rows_for(teams)
     plan = plan_of(some)
     assert "Bucketed: true" in plan
     assert "Exchange" not in plan[: plan.index("Scan parquet")].rpartition("LeftSemi")[2]
     assert rows_of(some, "id") == [(0,), (2,), (4,), (5,), (50,), (100,)]
     assert table.read().count() == 100
+    monkeypatch.undo()
+    assert rows_of(table.rows_for(teams)) == rows_of(some)
 
 
 def test_changed_keys_are_known_across_compactions_but_not_replacements(spark, tmp_path):
