@@ -54,14 +54,19 @@ def convert(
 
 def finish_conversion(snapshot: Snapshot, draft: Release, strict: bool = False) -> Release:
     """`convert` into a draft that may hold other tables already."""
-    stage_base_tables(snapshot, draft, strict)
-    if not draft.resume(LIFETIMES):
-        draft.write(LIFETIMES, lifetime_analysis(summarize(stored_base_tables(draft))))
+    stage_relations(snapshot, draft, strict)
     draft.publish()
     register_views(open_relations(draft))
     return draft
 
 
+def stage_relations(snapshot: Snapshot, draft: Release, strict: bool = False) -> None:
+    """Write all tables of `convert`, unpublished."""
+    stage_base_tables(snapshot, draft, strict)
+    if not draft.resume(LIFETIMES):
+        draft.write(LIFETIMES, lifetime_analysis(summarize(stored_base_tables(draft))))
+
+
 def stage_base_tables(snapshot: Snapshot, draft: Release, strict: bool = False) -> None:
     """The first part of `convert`: check the input and write the base tables, unpublished."""
     screening = Screening(snapshot)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from partlife.functions.usage import distance_in
 from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
-from partlife.plans.normalize import SOURCE, components_of
+from partlife.plans.normalize import without_source, components_of
 from partlife.plans.screening import Screening
 from partlife.service import BIKES, COMPONENT_FEEDS
 from partlife.session import concurrently
@@ -125,7 +125,7 @@ def clustered_component_tables(
 
     def store(name: str) -> None:
         require_replaceable(spark, f"{name}_by_component")
-        rows = widen(screening.base_table(name)).drop(SOURCE)
+        rows = without_source(widen(screening.base_table(name)))
         release.write(name, rows, partial(write_bucketed, buckets=layouts[name]))
 
     concurrently(spark, *(partial(store, name) for name in layouts))

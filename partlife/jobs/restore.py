@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from partlife.jobs.convert import convert
 from partlife.jobs.cycle import relations_root
 from partlife.operators.keyed import lookup
-from partlife.plans.normalize import SOURCE
+from partlife.plans.normalize import source_column
 from partlife.service import FEEDS
 from partlife.sources.backups import backup_records, of_feeds, parse_files, snapshot_of
 from partlife.sources.tables import read_table
@@ -42,9 +42,7 @@ def restore_from_backups(
         read_table(spark, data_dir, "component_details", missing_ok=True),
         output or scratch_folder(spark, "warehouse"),
     )
-    distances = (
-        release.read("component_usage")
-        .where(f"{SOURCE}.usage_type = 'current'")
-        .select(f"{SOURCE}.id", "distance")
-    )
+    usage = release.read("component_usage")
+    source = source_column(usage)
+    distances = usage.where(f"{source}.usage_type = 'current'").select(f"{source}.id", "distance")
     return release.read("components").join(distances, "id", "left")

@@ -1,19 +1,18 @@
 """Tables whose columns follow whatever keys their JSON payloads carry."""
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partlife.functions import ColumnOrName
-from partlife.functions.documents import entries_at, json_type
+from partlife.functions import ColumnOrName, unused_name
+from partlife.functions.documents import entries_at, json_type, parse_object
 from partlife.operators.keyed import computed_once
 
 EXTRA = "_extra"
 
 _KEY_METADATA = "payload_key"
-# Columns that storing a table can add to it.
-_BOOKKEEPING_NAMES = ("_bucket", "_deleted", "_key", "_part", "_rank", "_set")
 _COLUMN_TYPES = {
     frozenset({"whole"}): "bigint",
     frozenset({"number"}): "double",
@@ -28,35 +27,58 @@ def extra_entries(payload: ColumnOrName, known: Collection[str]) -> Column:
     return F.map_filter(entries_at(payload), lambda key, _: ~key.isin(*known)).alias(EXTRA)
 
 
-def widen(rows: DataFrame) -> DataFrame:
+def value_kinds(rows: DataFrame) -> DataFrame:
+    """The `key` and the `kind` of value of every entry in the `EXTRA` column."""
+    kind = F.when(F.schema_of_variant("value") == "BIGINT", "whole").otherwise(json_type("value"))
+    entries = rows.select(F.explode_outer(EXTRA)).where("key IS NOT NULL")
+    return entries.select("key", kind.alias("kind"))
+
+
+def widen(rows: DataFrame, kinds: Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """Replace the `EXTRA` column, if any, by one column per key found anywhere in `rows`.
 
     A key with values of one scalar type gets that type; any other key holds JSON text, so no
-    value is lost. `rows` is read twice, so it should be cheap to compute.
+    value is lost. A column is named as its key, unless that is empty or differs from another name
+    only in case. Bookkeeping columns, whose names begin with an underscore, give way to keys.
+
+    Without the distinct `value_kinds`, `rows` is read twice, so it should be cheap to compute.
     """
     if EXTRA not in rows.columns:
         return rows
-    kind = F.when(F.schema_of_variant("value") == "BIGINT", "whole").otherwise(json_type("value"))
-    found = (
-        rows.select(F.explode_outer(EXTRA))
-        .where("key IS NOT NULL")
-        .groupBy("key")
-        .agg(F.collect_set(kind).alias("kinds"))
-    )
-    kinds = {row.key: frozenset(row.kinds) - {"null"} for row in found.collect()}
-
-    columns: list[ColumnOrName] = [name for name in rows.columns if name != EXTRA]
-    taken = {name.lower() for name in (*rows.columns, "")}
-    for key in sorted(kinds):
-        name = key
-        while name.lower() in taken or name.lower() in _BOOKKEEPING_NAMES:
-            name = f"payload_{name}"
-        taken.add(name.lower())
-        value = _typed(F.try_element_at(EXTRA, F.lit(key)), kinds[key])
-        columns.append(value.alias(name, metadata={_KEY_METADATA: key}))
+    by_key = defaultdict(set)
+    for key, kind in value_kinds(rows).distinct().collect() if kinds is None else kinds:
+        by_key[key].add(kind)
+    names = _column_names(sorted(by_key), [name for name in rows.columns if name[0] != "_"])
+
+    columns = [
+        F.col(name).alias(unused_name(name, names.values())) for name in rows.drop(EXTRA).columns
+    ]
+    for key in sorted(by_key):
+        value = _typed(F.try_element_at(EXTRA, F.lit(key)), frozenset(by_key[key] - {"null"}))
+        columns.append(value.alias(names[key], metadata={_KEY_METADATA: key}))
     return computed_once(rows, EXTRA, F.col(EXTRA)).select(*columns)
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """The rows with `EXTRA` as JSON text, in which form they can be compared."""
+    return rows.withColumn(EXTRA, F.to_json(EXTRA))
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(EXTRA, entries_at(parse_object(EXTRA)))
+
+
+def _column_names(keys: list[str], fixed: list[str]) -> dict[str, str]:
+    """Keys that can have their own name get it first, so that no made-up name displaces one."""
+    names, taken = {}, {name.lower() for name in (*fixed, "")}
+    for may_rename in (False, True):
+        for key in keys:
+            if key not in names and (may_rename or key.lower() not in taken):
+                names[key] = unused_name(f"payload_{key}", taken) if may_rename else key
+                taken.add(names[key].lower())
+    return names
+
+
 def _typed(value: Column, kinds: frozenset[str]) -> Column:
     if kinds in _COLUMN_TYPES:
         return value.try_cast(_COLUMN_TYPES[kinds])

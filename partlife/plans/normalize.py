@@ -10,7 +10,7 @@ from partlife.functions.names import null_if_empty
 from partlife.functions.times import null_if_unset
 from partlife.functions.usage import measures
 from partlife.operators.keyed import computed_once
-from partlife.operators.open_columns import extra_entries
+from partlife.operators.open_columns import extra_entries, fixed_columns
 from partlife.plans.histories import placements_in
 from partlife.plans.lists import component_candidates, is_installed
 from partlife.sources.records import strings
@@ -33,6 +33,17 @@ USAGE_TYPES = {"current": "usage", "initial": "initial_usage"}
 SOURCE = "_source"
 
 
+def source_column(table: DataFrame) -> str | None:
+    """What `SOURCE` is called in a table that has it. A payload key may have taken that name."""
+    return next((name for name in fixed_columns(table) if name.startswith(SOURCE)), None)
+
+
+def without_source(table: DataFrame) -> DataFrame:
+    """A base table as users see it."""
+    source = source_column(table)
+    return table.drop(source) if source else table
+
+
 def _with_default(name: str, default: Column, explicit_nulls: Collection[str]) -> Column:
     return F.col(name) if name in explicit_nulls else F.coalesce(name, default).alias(name)
 
@@ -83,19 +94,21 @@ def bike_profiles(unique_bikes: DataFrame) -> DataFrame:
     return _bike_payloads(unique_bikes, "strava_bike", strings("payload", *PROFILE_FIELDS))
 
 
-def merge_records(bike_list: DataFrame, component_list: DataFrame) -> DataFrame:
-    """One row per component `id` from all its records, in a single shuffle.
+def merge_records(
+    bike_list: DataFrame, component_list: DataFrame, ids: DataFrame | None = None
+) -> DataFrame:
+    """One row per component `id`, or per one of some `ids`, from all its records in one shuffle.
 
     Everything comes from the component's first record, including the parsed payloads `current`
     and `initial`. Embedded copies are often thinner than listed ones, so a payload that the first
     record lacks is filled from the first installed listing that has it. An id `is_contested` if
     it has several records and not all of them say that it is installed.
     """
-    candidates = (
-        component_candidates(bike_list, component_list)
-        .where("id IS NOT NULL")
-        .withColumns({name: parse_payload(column) for name, column in USAGE_TYPES.items()})
-    )
+    candidates = component_candidates(bike_list, component_list).where("id IS NOT NULL")
+    if ids is not None:
+        candidates = candidates.join(ids, "id", "semi")
+    payloads = {name: parse_payload(column) for name, column in USAGE_TYPES.items()}
+    candidates = candidates.withColumns(payloads)
     may_fill = is_installed() & ~F.col("is_embedded")
 
     def payload(name: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.operators.open_columns import widen
-from partlife.plans.normalize import BASE_TABLES, SOURCE
+from partlife.plans.normalize import BASE_TABLES, without_source
 from partlife.plans.screening import Screening
 from partlife.plans.summary import (
     LIFETIMES,
@@ -31,7 +31,7 @@ def as_relations(
     if lifetimes is None:
         lifetimes = lifetime_analysis(summary)
     return {
-        **{name: tables[name].drop(SOURCE) for name in BASE_TABLES},
+        **{name: without_source(tables[name]) for name in BASE_TABLES},
         SUMMARY: summary_view(summary),
         LIFETIMES: in_lifetime_order(lifetimes),
     }

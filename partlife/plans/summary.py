@@ -12,6 +12,7 @@ from partlife.plans import normalize
 from partlife.plans.histories import TARGET_FIELDS, placements, unique_installations
 from partlife.plans.lists import is_installed, is_retired, is_spare, unique_bikes
 from partlife.service import METRES_PER_KM, SECONDS_PER_HOUR, UNSET_TIME
+from partlife.session import empty_table
 from partlife.sources.records import strings
 from partlife.sources.tables import Snapshot
 from partlife.storage.scratch import materialize
@@ -36,13 +37,46 @@ SUMMARY_COLUMNS = (
 
 def summarize(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per component of the base tables: its ids and the `SUMMARY_COLUMNS`, unordered."""
-    source = normalize.SOURCE
+    source = normalize.source_column(tables["component_usage"])
     current = tables["component_usage"].where(f"{source}.usage_type = 'current'")
     current = current.select(f"{source}.id", "component_id", *MEASURES)
     used = tables["components"].join(current, "id", "left")
     return _describe(used, tables["bikes"], tables["installations"])
 
 
+def lifetime_members(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What `lifetime_analysis` needs of `summarize`, with ids. That takes no installations."""
+    none = empty_table(tables["bikes"].sparkSession, "component_id STRING, added_at STRING")
+    summary = summarize({**tables, "installations": none})
+    return summary.drop("user_id", "parent_component_id", "name", "added_at", "elevation_gain")
+
+
+def summary_definition(source: str | None = None, is_ordered: bool = True) -> str:
+    """The summary as SQL to store, with each base table as its name in braces.
+
+    With the name of the usage table's `source` column this is `summarize`. Without it, a component
+    has a row for every current usage that names it, whichever record that came from.
+    """
+    is_own_usage = "u.component_id = c.id AND u.usage_type = 'current'"
+    if source:
+        is_own_usage = f"""u.{source}.id = c.id AND u.{source}.usage_type = 'current'
+            AND (u.component_id = u.{source}.id) IS NOT FALSE"""
+    return f"""
+        SELECT c.name, c.type, c.status, b.name AS bike, i.added_at, c.retired_at, u.rides,
+               round(u.distance / {METRES_PER_KM}, 2) AS distance_km,
+               round(u.moving_time / {SECONDS_PER_HOUR}, 2) AS moving_time_hours,
+               u.elevation_gain
+        FROM {{components}} c
+        LEFT JOIN {{component_usage}} u ON {is_own_usage}
+        LEFT JOIN (
+            SELECT component_id, min(added_at) AS added_at
+            FROM {{installations}} WHERE added_at != '{UNSET_TIME}' GROUP BY component_id
+        ) i ON i.component_id = c.id
+        LEFT JOIN {{bikes}} b ON b.id <=> c.bike_id
+        {"ORDER BY added_at DESC NULLS LAST" if is_ordered else ""}
+    """
+
+
 def summarize_snapshot(snapshot: Snapshot) -> DataFrame:
     """`summarize` straight from a snapshot, without splitting it into tables to join them again."""
     history = unique_installations(snapshot.details, *TARGET_FIELDS, "added_at")

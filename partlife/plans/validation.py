@@ -13,6 +13,7 @@ from partlife.service import INSTALLED, REQUIRED_FIELDS
 from partlife.sources.schemas import COMPONENT_FIELDS, INSTALLATION_FIELDS
 from partlife.sources.tables import Snapshot
 
+PRIMARY_KEYS = dict.fromkeys(("bikes", "components", "installations"), "id")
 # The columns that point at each table's id.
 FOREIGN_KEYS = {
     "bikes": (

@@ -1,5 +1,6 @@
 """The general operators against brute force, with a hot key that is cut across tasks."""
 
+import json
 import json
 import random
 from itertools import combinations
@@ -172,6 +173,18 @@ def test_each_payload_key_becomes_a_typed_column(open_rows):
     }
 
 
+def test_only_empty_keys_and_clashes_of_case_are_renamed(spark):
+    keys = ["", "ID", "_KEY", "_extra", "_key", "_rank", "_source", "_source_", "payload_ID"]
+    payload = F.parse_json(F.lit(json.dumps({key: key for key in keys})))
+    rows = spark.range(1).select("id", F.lit("own").alias("_source"), extra_entries(payload, ["id"]))
+    assert widen(rows).first().asDict() == {
+        "id": 0,
+        "_source__": "own",
+        **{"payload_": "", "payload_ID_": "ID", "payload__key": "_key"},
+        **{key: key for key in ("_KEY", "_extra", "_rank", "_source", "_source_", "payload_ID")},
+    }
+
+
 def test_other_keys_are_listed_where_they_hold_a_value(open_rows):
     listed = [(0, "ID,a.`b`,mixed,n,x"), (1, "mixed,n,x")]
     assert rows_of(with_extra_keys_listed(widen(open_rows))) == listed
