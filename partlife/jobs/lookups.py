@@ -1,8 +1,8 @@
 """Finding the records of an account, bike, type or carrier without scanning a table.
 
-Parquet has no secondary indexes, so each lookup gets its own copy of its table. The copy is split
-into folders by a hash of the searched column and sorted by it. A value then names one folder, in
-which Parquet's statistics skip all pages but its own. A common value is spread over many files.
+Each table is stored once, cut by account and bike into folders of about equal size, its parts. A
+thin index says for each value of each searched column which parts hold it, and is itself cut into
+folders by a hash of the value. A lookup opens one folder of the index and the parts named there.
 """
 
 from collections.abc import Sequence
@@ -11,14 +11,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partlife.functions import unused_name
 from partlife.operators.keyed import union_all
 from partlife.operators.open_columns import widen
-from partlife.plans.normalize import SOURCE
+from partlife.plans.normalize import source_column, without_source
 from partlife.plans.screening import Screening
 from partlife.session import concurrently
 from partlife.sources.tables import Snapshot, read_snapshot
 from partlife.storage.releases import Release
-from partlife.storage.scratch import materialize_measuring
+from partlife.storage.scratch import discard, materialize_measuring
 
 SEARCHED_COLUMNS = {
     "bikes": ("user_id",),
@@ -28,60 +29,78 @@ SEARCHED_COLUMNS = {
 }
 LOOKUPS = tuple(f"{table}.{name}" for table, names in SEARCHED_COLUMNS.items() for name in names)
 
-_PART = "_part"
-_LEAST_PARTS = 8
+# What is mounted on a bike or carrier mostly has one owner, so it lies in one or two parts.
+_CLUSTERED_BY = {
+    "bikes": ("user_id",),
+    "bike_usage": ("bike_id",),
+    "components": ("user_id", "bike_id"),
+    "installations": ("user_id", "target_id"),
+}
+_LEAST_PARTS = 12
 
 
 def store_lookups(
-    snapshot: Snapshot, output: str | None, rows_per_part: int = 4_000_000
+    snapshot: Snapshot, output: str | None, rows_per_part: int = 2_000_000
 ) -> Release:
-    """Replace the copies for all `LOOKUPS` in one step. Each holds every row of its table."""
+    """Replace the four tables and their indexes in one step. No row is left out of a table."""
     draft, screening = Release.draft(snapshot.spark, output), Screening(snapshot)
 
-    def store_table(table: str) -> None:
-        rows = widen(screening.base_table(table)).drop(SOURCE)
-        rows, count = materialize_measuring(rows, F.count("*"))
-        draft.notes[table] = max(_LEAST_PARTS, count // rows_per_part)
-        copies = (partial(store_copy, rows, table, name) for name in SEARCHED_COLUMNS[table])
-        concurrently(snapshot.spark, *copies)
-
-    def store_copy(rows: DataFrame, table: str, column: str) -> None:
-        def save(parted: DataFrame, path: str) -> None:
-            arranged = parted.hint("rebalance", _PART).sortWithinPartitions(_PART, column)
-            arranged.write.partitionBy(_PART).parquet(path)
-
-        part = _part_of(F.col(column), draft.notes[table])
-        draft.write(f"{table}.{column}", rows.withColumn(_PART, part), save)
-
-    concurrently(snapshot.spark, *(partial(store_table, table) for table in SEARCHED_COLUMNS))
+    def store(table: str) -> None:
+        rows, count = materialize_measuring(widen(screening.base_table(table)), F.count("*"))
+        parts = draft.notes[table] = max(_LEAST_PARTS, count // rows_per_part)
+        # Ranges that end in a unique column cut even one huge account into equal parts.
+        cut = rows.repartitionByRange(parts, *_CLUSTERED_BY[table], source_column(rows) or "id")
+        part = unused_name("part", rows.columns)
+        numbered = without_source(cut).withColumn(part, F.spark_partition_id())
+        draft.write_parts(table, numbered, part, _CLUSTERED_BY[table])
+        discard(rows)
+
+        entries = draft.read(table).unpivot(part, list(SEARCHED_COLUMNS[table]), "column", "value")
+        entries = entries.toDF("part", "column", "value").dropna().distinct()
+        index = entries.withColumn("slot", _slot_of(F.col("value"), parts)).hint("rebalance", "slot")
+        draft.write_parts(_index_of(table), index, "slot", ("column", "value"))
+
+    concurrently(snapshot.spark, *(partial(store, table) for table in SEARCHED_COLUMNS))
     draft.publish()
     return draft
 
 
 def find(release: Release, lookup: str, values: Sequence[str | None]) -> DataFrame:
     """The whole rows whose searched column equals one of `values`. Null finds nothing."""
-    if lookup not in LOOKUPS:
-        raise ValueError(f"{lookup} is not one of {', '.join(LOOKUPS)}")
-    table, column = lookup.split(".")
-    wanted = [F.lit(value).cast("string") for value in values]
-    parts = [_part_of(value, release.notes[table]) for value in wanted]
-    found = release.read(lookup).where(F.col(_PART).isin(parts) & F.col(column).isin(wanted))
-    return found.drop(_PART)
+    table, column = _parsed(lookup)
+    wanted = [value for value in values if value is not None]
+    slots = F.array(*(_slot_of(F.lit(value), release.notes[table]) for value in wanted))
+    (slots,) = release.root.spark.sql("VALUES 1").select(slots).first()
+    entries = _entries(release, lookup, slots).where(F.col("value").isin(wanted))
+    # However common a value is, this brings the driver at most one number per part.
+    (parts,) = entries.agg(F.collect_set("part")).first()
+    found = release.read(table, parts).where(F.col(column).isin(wanted))
+    return found.drop(release.part_column(table))
+
+
+def find_many(release: Release, lookup: str, values: DataFrame | None = None) -> DataFrame:
+    """`find` for a column `value` of any length, or without it for all values in the index."""
+    table, column = _parsed(lookup)
+    entries, rows, part = _entries(release, lookup), release.read(table), release.part_column(table)
+    if values is not None:
+        entries = entries.join(values, "value", "semi")
+    # With the part in the key, a common value is no hot key.
+    is_entered = (rows[part] == entries["part"]) & (rows[column] == entries["value"])
+    return rows.join(entries, is_entered, "semi").drop(part)
 
 
 def lookup_by_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the lookups, and show for every value of each how many rows it finds, and which."""
     release = store_lookups(read_snapshot(spark, data_dir), output)
 
-    def entries(lookup: str) -> DataFrame:
-        rows = release.read(lookup)
-        row_id = "bike_id" if lookup.startswith("bike_usage.") else "id"
-        found = rows.select(F.lit(lookup), lookup.split(".")[1], row_id)
-        return found.toDF("lookup", "lookup_value", "id")
+    def found(lookup: str) -> DataFrame:
+        table, column = _parsed(lookup)
+        row_id = "bike_id" if table == "bike_usage" else "id"
+        rows = find_many(release, lookup).select(F.lit(lookup), column, row_id)
+        return rows.toDF("lookup", "lookup_value", "id")
 
     return (
-        union_all(map(entries, LOOKUPS))
-        .where("lookup_value IS NOT NULL")
+        union_all(map(found, LOOKUPS))
         .groupBy("lookup", "lookup_value")
         .agg(
             F.count("*").alias("row_count"),
@@ -91,5 +110,20 @@ def lookup_by_key(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
-def _part_of(value: Column, parts: int) -> Column:
-    return F.pmod(F.hash(value), F.lit(parts))
+def _parsed(lookup: str) -> list[str]:
+    if lookup not in LOOKUPS:
+        raise ValueError(f"{lookup} is not one of {', '.join(LOOKUPS)}")
+    return lookup.split(".")
+
+
+def _entries(release: Release, lookup: str, slots: Sequence[int] | None = None) -> DataFrame:
+    table, column = _parsed(lookup)
+    return release.read(_index_of(table), slots).where(F.col("column") == column)
+
+
+def _index_of(table: str) -> str:
+    return f"{table}_index"
+
+
+def _slot_of(value: Column, slots: int) -> Column:
+    return F.pmod(F.hash(value), F.lit(slots))

@@ -1,46 +1,84 @@
-"""Giving the relations lasting names in the catalog, for any later session or SQL client."""
+"""Giving the relations lasting names in the catalog, for any later session or SQL client.
+
+Spark cannot give a Parquet table other columns in one statement, but it can replace a view. So each
+publication defines its tables under versioned names in `<namespace>_versions`, and a lasting name
+is a view that does nothing but stand for the current version.
+"""
+
+import logging
+import re
+import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.jobs.convert import convert
 from partlife.operators.keyed import union_all
-from partlife.plans.normalize import BASE_TABLES, SOURCE
+from partlife.plans.normalize import BASE_TABLES, without_source
 from partlife.plans.relations import RELATIONS
-from partlife.plans.summary import LIFETIMES, SUMMARY
-from partlife.service import METRES_PER_KM, SECONDS_PER_HOUR, UNSET_TIME
+from partlife.plans.summary import LIFETIMES, SUMMARY, lifetime_analysis, summary_definition
 from partlife.sources.tables import read_snapshot
-from partlife.storage.catalog import lasting_folder, point_table, quoted, require_replaceable
+from partlife.storage import catalog
+from partlife.storage.catalog import quoted
 from partlife.storage.releases import Release
 
+log = logging.getLogger(__name__)
+
+_STORED_TABLE = "partlife.table"
+_TABLES = (*BASE_TABLES, LIFETIMES)
+
 
 def publish_names(release: Release, namespace: str) -> None:
     """Point eight names in `namespace` at a finished conversion, whose files must be lasting.
 
-    Names are switched one after another. Each is at all times a whole table, of this release or
-    the one before, and running this again completes a switch that was cut short.
+    The summary reads the base tables by their lasting names. Those do not say which record a usage
+    row came from, so here usage belongs to the component that its row names, and the lifetime table
+    is worked out to match.
+
+    Each name moves in one statement, once all tables are written. After a stop at any point every
+    name answers, from this release or the one before, and the summary never mixes the two. Running
+    this again completes the switch.
     """
-    spark, prefix = release.root.spark, quoted(namespace)
+    spark, version = release.root.spark, uuid.uuid4().hex
     if release.root.is_temporary():
         raise ValueError(f"{release.root} is scratch space and will not outlive this application")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}")
-    tables = (*BASE_TABLES, LIFETIMES)
-    for name in tables:
-        require_replaceable(spark, f"{prefix}.{name}")
-    for name in tables:
-        columns = release.read(name).drop(SOURCE).schema
-        point_table(spark, f"{prefix}.{name}", release.path(name), columns)
-    summary = _summary_sql(prefix, release.path("component_usage"))
-    spark.sql(f"CREATE OR REPLACE VIEW {prefix}.{SUMMARY} AS {summary}")
+    if not catalog.is_lasting(spark):
+        log.warning("The catalog is in memory, so the names in %s end with this process", namespace)
+    public, private = quoted(namespace), quoted(f"{namespace}_versions")
+    names = {name: f"{public}.{name}" for name in RELATIONS}
+    versions = {name: f"{private}.{name}_{version}" for name in _TABLES}
+    for space in (public, private):
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {space}")
+    for name in names.values():
+        catalog.require_replaceable(spark, name)
+
+    for name in BASE_TABLES:
+        _define_version(release, name, versions[name])
+    _define_version(_lifetimes_of(release, versions), LIFETIMES, versions[LIFETIMES])
+
+    catalog.replace_view(spark, names[SUMMARY], summary_definition().format_map(versions))
+    for name, table in versions.items():
+        catalog.replace_view(spark, names[name], f"SELECT * FROM {table}", {_STORED_TABLE: table})
+    catalog.replace_view(spark, names[SUMMARY], summary_definition().format_map(names))
+
+    superseded = re.compile(rf"({'|'.join(_TABLES)})_(?!{version})[0-9a-f]{{32}}")
+    for table in spark.sql(f"SHOW TABLES IN {private}").collect():
+        if superseded.fullmatch(table.tableName):
+            catalog.forget_table(spark, f"{private}.{table.tableName}")
 
 
 def describe_namespace(spark: SparkSession, namespace: str) -> DataFrame:
-    """Per published relation and column, its rows and how many of them are `filled`."""
+    """Per published relation and column, its rows and how many of them are `filled`.
+
+    The `kind` says whether the name stands for a stored table or for a view that is computed.
+    """
 
     def describe(name: str) -> DataFrame:
         qualified = f"{quoted(namespace)}.{name}"
         rows = spark.sql(f"SELECT * FROM {qualified}")
-        kind = "view" if spark.catalog.getTable(qualified).tableType == "VIEW" else "table"
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect())
+        kind = "table" if _STORED_TABLE in properties else "view"
         filled = F.array(*(F.count(quoted(column)) for column in rows.columns))
         counts = rows.agg(F.count("*"), F.map_from_arrays(F.lit(rows.columns), filled))
         return (
@@ -60,29 +98,20 @@ def publish_named_relations(
 
     Without `output`, the data goes under the session's warehouse folder.
     """
-    root = output or lasting_folder(spark, f"{namespace}/relations")
+    root = output or catalog.lasting_folder(spark, f"{namespace}/relations")
     publish_names(convert(read_snapshot(spark, data_dir), root), namespace)
     return describe_namespace(spark.newSession(), namespace)
 
 
-def _summary_sql(prefix: str, usage_folder: str) -> str:
-    """`summarize` as a stored view.
+def _define_version(release: Release, name: str, table: str) -> None:
+    columns = without_source(release.read(name)).schema
+    catalog.point_table(release.root.spark, table, release.path(name), columns)
 
-    It reads usage from the table's folder, as the name hides which record each row came from.
-    """
-    return f"""
-        SELECT c.name, c.type, c.status, b.name AS bike, i.added_at, c.retired_at, u.rides,
-               round(u.distance / {METRES_PER_KM}, 2) AS distance_km,
-               round(u.moving_time / {SECONDS_PER_HOUR}, 2) AS moving_time_hours,
-               u.elevation_gain
-        FROM {prefix}.components c
-        LEFT JOIN parquet.{quoted(usage_folder)} u
-            ON u.{SOURCE}.id = c.id AND u.{SOURCE}.usage_type = 'current'
-            AND (u.component_id = u.{SOURCE}.id) IS NOT FALSE
-        LEFT JOIN (
-            SELECT component_id, min(added_at) AS added_at
-            FROM {prefix}.installations WHERE added_at != '{UNSET_TIME}' GROUP BY component_id
-        ) i ON i.component_id = c.id
-        LEFT JOIN {prefix}.bikes b ON b.id <=> c.bike_id
-        ORDER BY added_at DESC NULLS LAST
-    """
+
+def _lifetimes_of(release: Release, tables: Mapping[str, str]) -> Release:
+    spark = release.root.spark
+    summary = spark.sql(summary_definition(is_ordered=False).format_map(tables))
+    named = Release.draft(spark, f"{release.root}/named")
+    named.write(LIFETIMES, lifetime_analysis(summary))
+    named.publish()
+    return named

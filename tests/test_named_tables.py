@@ -10,10 +10,11 @@ from partlife.jobs import lookups
 from partlife.jobs.convert import convert, open_relations
 from partlife.jobs.exports import clustered_component_tables
 from partlife.jobs.publish import publish_named_relations, publish_names
+from partlife.plans.normalize import BASE_TABLES
 from partlife.plans.relations import RELATIONS
 from partlife.sources.tables import read_snapshot
 from partlife.storage.releases import Release
-from tests.building import bike, usage, write_tables
+from tests.building import bike, listing, usage, write_tables
 from tests.comparing import plan_of, rows_of
 
 
@@ -23,22 +24,55 @@ def release(spark, hostile_dir, tmp_path_factory) -> Release:
     return convert(read_snapshot(spark, hostile_dir), str(root))
 
 
-def test_a_fresh_session_finds_the_latest_publication(spark, release, tmp_path):
-    bikes = [bike("B1", name=None, usage=json.dumps({"rides": 1, "a.b": None}))]
+def test_a_fresh_session_finds_the_latest_publication(spark, release, tmp_path, caplog, monkeypatch):
+    keys = {"rides": 1, "a.b": None, "_source": "app", "_key": 1, "_rank": 1}
+    bikes = [bike("B1", name=None, usage=json.dumps(keys))]
     found = publish_named_relations(spark, write_tables(tmp_path, bike_list=bikes), None, "fleet")
     rows = {row[:2]: row[2:] for row in found.collect()}
     assert {relation for relation, _ in rows} == set(RELATIONS)
     assert rows["bikes", "name"] == rows["bike_usage", "a.b"] == ("table", 1, 0)
-    assert rows["bike_usage", "rides"] == ("table", 1, 1)
+    assert {rows["bike_usage", key] for key in keys.keys() - {"a.b"}} == {("table", 1, 1)}
     assert rows["component_summary", "bike"] == ("view", 0, 0)
-    assert len(rows) == 7 + 6 + 4 + 9 + 6 + 11 + 10 + 18
+    assert len(rows) == 7 + 9 + 4 + 9 + 6 + 11 + 10 + 18
+    assert "end with this process" in caplog.text
 
+    fresh, run, states = spark.newSession(), spark.sql, []
+
+    def folders_behind(name: str) -> set[str]:
+        return {file.split("/")[-3] for file in fresh.table(f"fleet.{name}").inputFiles()}
+
+    def checking(statement: str):
+        result = run(statement)
+        if re.match("CREATE OR REPLACE|DROP|ALTER", statement):
+            states.append([len(folders_behind(name)) for name in RELATIONS])
+        return result
+
+    monkeypatch.setattr(spark, "sql", checking)
     publish_names(release, "fleet")
-    fresh = spark.newSession()
+    assert len(states) > 8 and all(state == [1] * 8 for state in states)
     assert {table.name for table in fresh.catalog.listTables("fleet")} == set(RELATIONS)
+    assert len(fresh.catalog.listTables("fleet_versions")) == 7
     for name, expected in open_relations(release).items():
         named = fresh.sql(f"SELECT * FROM fleet.{name}")
-        assert (named.dtypes, rows_of(named)) == (expected.dtypes, rows_of(expected))
+        assert named.dtypes == expected.dtypes
+        assert name not in BASE_TABLES or rows_of(named) == rows_of(expected)
+
+
+def test_the_published_summary_goes_by_the_named_usage_table(spark, tmp_path):
+    listed = [
+        listing("c1", "retired", usage=usage(1000)),
+        listing("c2", "retired", usage=usage(3000, component_id="c1")),
+        listing("c3", "retired", initial_usage=usage(8000, usage_type="current")),
+    ]
+    publish_named_relations(spark, write_tables(tmp_path, component_list=listed), None, "a_shop")
+    summary = spark.table("a_shop.component_summary")
+    assert rows_of(summary, "name", "distance_km") == [("c1", 1), ("c1", 3), ("c2", None), ("c3", 8)]
+    lifetimes = spark.table("a_shop.component_lifetime_analysis")
+    assert rows_of(lifetimes, "total_components", "avg_km_at_retirement") == [(4, 4.0)]
+
+    ((_, stored),) = spark.sql("SHOW TBLPROPERTIES a_shop.component_usage ('partlife.table')").collect()
+    spark.sql(f"CREATE OR REPLACE VIEW a_shop.component_usage AS SELECT * FROM {stored} LIMIT 0")
+    assert rows_of(spark.table("a_shop.component_summary"), "distance_km") == [(None,)] * 3
 
 
 def test_no_name_points_into_scratch_space(spark, tmp_path):
@@ -63,7 +97,23 @@ def test_lookups_give_what_filters_give(spark, release, hostile_dir, tmp_path):
         values = [min(ids), max(ids), None, "unknown value"]
         expected = relations[table].where(F.col(column).isin(values))
         assert rows_of(lookups.find(stored, lookup, values)) == rows_of(expected)
-        assert stored.row_count(lookup) == len(rows)
+        assert stored.row_count(table) == len(rows)
+
+    assert "EqualTo(type,chain)" in plan_of(lookups.find(stored, "components.type", ["chain"]))
+    chains = lookups.find_many(stored, "components.type", spark.sql("SELECT 'chain' AS value"))
+    assert rows_of(chains) == rows_of(relations["components"].where("type = 'chain'"))
+
+
+def test_a_rare_value_opens_one_part_even_within_a_huge_account(spark, tmp_path):
+    listed = [listing(f"c{n}", "retired", type="bell" if n == 77 else "chain") for n in range(600)]
+    bikes = [bike("B1", usage=usage(1, part=2, value=3, _source=4))]
+    data_dir = write_tables(tmp_path / "raw", component_list=listed, bike_list=bikes)
+    stored = lookups.store_lookups(read_snapshot(spark, data_dir), str(tmp_path / "lookups"))
+    assert len(stored.read("components").inputFiles()) == 12
+    assert stored.row_count("components_index") == 12 + 12 + 1
 
-    plan = plan_of(lookups.find(stored, "components.type", ["chain"]))
-    assert re.search(r"PartitionFilters: .*_part#\d+ = \d", plan) and "EqualTo(type,chain)" in plan
+    bell = lookups.find(stored, "components.type", ["bell"])
+    assert rows_of(bell, "id") == [("c77",)] and len(bell.inputFiles()) == 1
+    assert lookups.find(stored, "components.type", ["horn"]).inputFiles() == []
+    assert lookups.find(stored, "installations.bike_id", [None]).count() == 0
+    assert rows_of(lookups.find(stored, "bike_usage.bike_id", ["B1"]))[0][-3:] == (4, 2, 3)
