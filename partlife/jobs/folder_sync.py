@@ -1,6 +1,7 @@
 """The update job over accounts' download folders, the same files that the folder conversion reads.
 
-The given folders are never changed. A refreshed copy is published, without the superseded files.
+The given folders are never changed. A sync publishes its edits, the documents that it writes and the
+files that it supersedes, and reads no file but the component lists.
 """
 
 from dataclasses import dataclass
@@ -10,19 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.functions.documents import elements_at, number_at, parse_object, string_at
-from partlife.operators.keyed import computed_once, first_per_key, lookup, union_all
+from partlife.operators.keyed import computed_once, first_per_key, lookup
 from partlife.plans import refresh
 from partlife.service import COMPONENT_FEEDS
 from partlife.session import concurrently
 from partlife.sources import saves as saved
-from partlife.sources.backups import of_feeds
-from partlife.sources.folders import DETAIL_FOLDER
+from partlife.sources.folders import DETAIL_FOLDER, LIST_FILES
 from partlife.sources.tables import read_table
 from partlife.storage.folder_copies import write_folders
+from partlife.storage.folder_edits import with_edits, write_edits
 from partlife.storage.releases import Release
 from partlife.storage.scratch import materialize
 
-FILES = "account_files"
 FOLDERS = "folders"
 HELD_BACK = "held_back"
 COUNTERS = "counters"
@@ -34,9 +34,9 @@ _DOCUMENT = '{"component": %s, "installations": %s}'
 
 @dataclass(frozen=True)
 class FolderPlan:
-    """The current `files`, the `actions` on them, and the folders `held_back` with a `reason`."""
+    """The `saves`, the `actions` on their files, and the folders `held_back` with a `reason`."""
 
-    files: DataFrame
+    saves: DataFrame
     actions: DataFrame
     held_back: DataFrame
 
@@ -48,8 +48,9 @@ def plan_folders(saves: DataFrame, requests: DataFrame) -> FolderPlan:
     with a slash could name no detail file and is left out.
     """
     runs = saves.groupBy("folder").agg(F.max("run_id").alias("run_id"))
-    files = materialize(lookup(saved.current_files(saves.drop("run_id")), runs, ["folder"]))
-    lists = saved.parse_folder_files(of_feeds(files, COMPONENT_FEEDS))
+    names = saved.with_roles(saved.last_saves(saves).where("NOT is_removal"))
+    list_saves = saves.where(F.col("path").isin([LIST_FILES[feed] for feed in COMPONENT_FEEDS]))
+    lists = saved.parse_folder_files(saved.current_files(list_saves))
     lists = materialize(
         lists.select(*saved.FILE_KEY, "feed", "is_sound", "pos", "component.id", "component.type")
     )
@@ -64,18 +65,18 @@ def plan_folders(saves: DataFrame, requests: DataFrame) -> FolderPlan:
 
     listed = lookup(lists, folders.where("reason IS NULL"), ["folder"], "inner")
     listed = listed.where(~F.col("id").contains("/")).withColumnRenamed("pos", "list_pos")
-    actions = refresh.plan_refresh(listed, files, within=["folder"])
-    return FolderPlan(files, actions, folders.where("reason IS NOT NULL"))
+    actions = refresh.plan_refresh(listed, names, within=["folder"])
+    return FolderPlan(saves, actions, folders.where("reason IS NOT NULL"))
 
 
 def sync_folders(
     plan: FolderPlan, responses: DataFrame, output: str | None, as_folders: bool = False
 ) -> Release:
-    """Carry out a plan and publish the refreshed files, which a conversion or a sync can read.
+    """Carry out a plan and publish its edits; `with_edits` gives the refreshed folders.
 
-    The release has them as the table `account_files` and, with `as_folders`, also as real folders
-    under its path `folders`. Beside them are the `counters` per folder, the folders `held_back`,
-    and the `outcomes` of all files that the plan names.
+    Beside them are the `counters` per folder, the folders `held_back`, and the `outcomes` of all
+    files that the plan names. For tools that need real files, `as_folders` also writes a whole
+    refreshed copy under the release's path `folders`.
     """
     fetched = materialize(refresh.fetch_outcomes(plan.actions, refresh.pair_responses(responses)))
     # The bodies are pasted together as they came, which keeps unknown keys and explicit nulls.
@@ -91,30 +92,30 @@ def sync_folders(
     named = named.withColumn("outcome", outcome).drop("component_body", "history_body")
     named = materialize(named)
 
-    kept = plan.files.join(named.where("outcome IS NOT NULL"), _DETAIL_KEY, "anti")
-    written = named.where("outcome = 'written'").withColumns(
-        {"path": F.concat(F.lit(f"{DETAIL_FOLDER}/"), "file_name"), "saved_at": F.col("paired_at")}
+    edits = named.where("outcome IS NOT NULL").selectExpr(
+        "folder",
+        f"concat('{DETAIL_FOLDER}/', file_name) AS path",
+        "body",
+        "outcome = 'removed' AS is_removal",
+        "paired_at AS saved_at",
     )
-    files = union_all([kept, written.select("*", saved.save_id())])
-    files = files.select("file_id", "folder", "run_id", "path", "saved_at", "body")
-
     draft = Release.draft(responses.sparkSession, output)
-    tables = {
-        FILES: files,
-        HELD_BACK: plan.held_back,
-        COUNTERS: fetched.groupBy("folder").agg(*refresh.refresh_counters()),
-        OUTCOMES: named.select(*_DETAIL_KEY, "action", "outcome"),
-    }
-    concurrently(responses.sparkSession, *(partial(draft.write, *item) for item in tables.items()))
+    concurrently(
+        responses.sparkSession,
+        partial(write_edits, draft, plan.saves, edits),
+        partial(draft.write, HELD_BACK, plan.held_back),
+        partial(draft.write, COUNTERS, fetched.groupBy("folder").agg(*refresh.refresh_counters())),
+        partial(draft.write, OUTCOMES, named.select(*_DETAIL_KEY, "action", "outcome")),
+    )
     if as_folders:
-        write_folders(draft.read(FILES), draft.path(FOLDERS))
+        write_folders(saved.current_files(with_edits(plan.saves, draft)), draft.path(FOLDERS))
     draft.publish()
     return draft
 
 
-def describe_details(release: Release) -> DataFrame:
-    """Each detail file that a synced release has or should have, with its fate and content."""
-    details = saved.with_roles(release.read(FILES)).where("file_name IS NOT NULL")
+def describe_details(saves: DataFrame, release: Release) -> DataFrame:
+    """Each detail file that the folders have or should have after a sync: its fate and content."""
+    details = saved.current_files(with_edits(saves, release)).where("file_name IS NOT NULL")
     entries = F.coalesce(F.array_size(elements_at("document", "$.installations")), F.lit(0))
     contents = computed_once(details, "document", parse_object("body")).select(
         *_DETAIL_KEY,
@@ -135,4 +136,4 @@ def sync_json_folders(spark: SparkSession, data_dir: str, output: str | None = N
     """Refresh the saved folders from the logged responses, and list every detail file's fate."""
     read = partial(read_table, spark, data_dir)
     plan = plan_folders(read("account_files"), read("feed_requests"))
-    return describe_details(sync_folders(plan, read("detail_responses"), output))
+    return describe_details(plan.saves, sync_folders(plan, read("detail_responses"), output))

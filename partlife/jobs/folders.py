@@ -11,17 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.jobs.convert import finish_conversion, stored_base_tables
-from partlife.jobs.upkeep import apply_differences
+from partlife.jobs.followed import FollowedTables
 from partlife.operators.keyed import lookup, union_all
-from partlife.operators.open_columns import fixed_columns, widen
-from partlife.plans.normalize import BASE_TABLES, SOURCE
-from partlife.plans.relations import as_relations, relation_names
-from partlife.plans.screening import Screening
-from partlife.plans.summary import LIFETIME_KEY, LIFETIMES, lifetime_analysis, summarize
+from partlife.operators.open_columns import fixed_columns
+from partlife.plans.relations import relation_names
+from partlife.plans.summary import LIFETIME_KEY, LIFETIMES, summarize
 from partlife.session import concurrently
 from partlife.sources import saves as saved
 from partlife.sources.tables import read_table
-from partlife.storage.keyed_table import DELETED, KeyedTable
 from partlife.storage.releases import Release
 from partlife.storage.scratch import materialize, materialize_measuring, scratch_folder
 
@@ -30,18 +27,7 @@ log = logging.getLogger(__name__)
 UNSOUND = "unsound_files"
 LAST_FULL_CONVERSION = datetime(2025, 6, 28, tzinfo=UTC)
 
-_CONVERTED = "converted_saves"
-_PARSED = "parsed_files"
-_KEYS = {
-    _PARSED: (*saved.FILE_KEY, "pos"),
-    "bikes": ("id",),
-    "bike_usage": (SOURCE,),
-    "bike_strava": (SOURCE,),
-    "components": ("id",),
-    "component_usage": (SOURCE,),
-    "installations": ("id",),
-    LIFETIMES: LIFETIME_KEY,
-}
+_CONVERTED = "converted_folders"
 
 
 def convert_folders(
@@ -55,62 +41,44 @@ def convert_folders(
     draft = Release.draft(saves.sparkSession, output, run_key)
     parsed = _parse(saves)
     if not draft.resume(UNSOUND):
-        _quarantine(parsed, draft)
-    return finish_conversion(saved.snapshot_of_folders(parsed), draft, strict)
+        _quarantine(saved.unsound_files(parsed), draft)
+    return finish_conversion(saved.snapshot_of_records(saved.sound_records(parsed)), draft, strict)
 
 
 def convert_changed_folders(saves: DataFrame, root: str) -> Release:
     """Bring the relations under `root` up to date with `saves`; open them with `open_followed`.
 
-    Only folders with a save that is not yet converted, or that is gone, are parsed. Ids,
-    hierarchies and lifetime groups span folders, so the relations are then worked out from the
-    stored typed rows of all folders, and just the rows that differ are written. A release names one
-    version of every table, so readers see no half-applied run.
+    Each folder's converted saves are recorded as a digest, and only folders whose digest differs
+    are parsed. Ids, hierarchies and lifetime groups span folders, and `FollowedTables` traces the
+    changes that far. A run that stops changes nothing for readers, and the next one repeats it.
     """
     spark, previous = saves.sparkSession, Release.find(saves.sparkSession, root)
-    tables = {name: KeyedTable(spark, f"{root}/{name}", keys) for name, keys in _KEYS.items()}
-    draft = Release.draft(spark, root)
-    offered = saves.select("file_id", "folder")
-    if previous and previous.notes[_PARSED] == tables[_PARSED].version():
-        unmatched = offered.union(previous.read(_CONVERTED)).groupBy(*offered.columns).count()
-        changed = unmatched.where("count = 1").select("folder").distinct()
+    followed, draft = FollowedTables(spark, root), Release.draft(spark, root)
+    digest = F.bit_xor(F.xxhash64("path", *saved.SAVE_ORDER)).alias("digest")
+    offered = materialize(saves.groupBy("folder").agg(F.count("*").alias("saves"), digest))
+    if followed.are_in(previous):
+        matches = offered.union(previous.read(_CONVERTED)).groupBy(*offered.columns).count()
+        changed = matches.where("count = 1").select("folder").distinct()
         changed, count = materialize_measuring(changed, F.count("*"))
         if not count:
             return previous
-        stale = lookup(tables[_PARSED].read(), changed, ["folder"], "semi").select(*_KEYS[_PARSED])
-        fresh = _parse(lookup(saves, changed, ["folder"], "semi"))
-        tables[_PARSED].merge(
-            union_all([fresh, stale.withColumn(DELETED, F.lit(True))]).fillna({DELETED: False})
-        )
+        parsed = _parse(saved.saves_among(saves, changed, ["folder"]))
+        still_unsound = lookup(previous.read(UNSOUND), changed, ["folder"], "anti")
+        unsound = saved.unsound_files(parsed).unionByName(still_unsound)
+        follow = partial(followed.update, changed, saved.sound_records(parsed), previous, draft)
     else:
-        tables[_PARSED].replace(_parse(saves))
-
-    parsed = tables[_PARSED].read()
-    screening = Screening(saved.snapshot_of_folders(parsed))
-
-    def follow(name: str) -> DataFrame:
-        return _make_equal(tables[name], widen(screening.base_table(name)))
-
-    *base, _, _ = concurrently(
-        spark,
-        *(partial(follow, name) for name in BASE_TABLES),
-        partial(_quarantine, parsed, draft),
-        partial(draft.write, _CONVERTED, offered),
-    )
-    _make_equal(tables[LIFETIMES], lifetime_analysis(summarize(dict(zip(BASE_TABLES, base)))))
-    draft.notes = {name: table.version() for name, table in tables.items()}
+        parsed = _parse(saves)
+        unsound = saved.unsound_files(parsed)
+        follow = partial(followed.rebuild, saved.sound_records(parsed), draft)
+    record = partial(draft.write, _CONVERTED, offered)
+    concurrently(spark, follow, record, partial(_quarantine, unsound, draft))
     draft.publish()
     return draft
 
 
 def open_followed(release: Release) -> dict[str, DataFrame]:
     """The eight relations by name, as a release of `convert_changed_folders` has them."""
-
-    def read(name: str) -> DataFrame:
-        table = KeyedTable(release.root.spark, f"{release.root}/{name}", _KEYS[name])
-        return table.read(release.notes[name])
-
-    return as_relations({name: read(name) for name in BASE_TABLES}, read(LIFETIMES))
+    return FollowedTables(release.root.spark, str(release.root)).relations(release)
 
 
 def convert_json_folders(
@@ -192,17 +160,7 @@ def _parse(saves: DataFrame) -> DataFrame:
     return parsed
 
 
-def _quarantine(parsed: DataFrame, draft: Release) -> None:
-    draft.write(UNSOUND, saved.unsound_files(parsed))
+def _quarantine(unsound: DataFrame, draft: Release) -> None:
+    draft.write(UNSOUND, unsound)
     if count := draft.row_count(UNSOUND):
         log.warning("The folders of %d unsound files are left out: %s", count, draft.path(UNSOUND))
-
-
-def _make_equal(table: KeyedTable, wanted: DataFrame) -> DataFrame:
-    """Merge the differences, or rewrite the table if a payload key came, went or changed type."""
-    stored = table.read_or_empty(wanted.schema)
-    if table.exists() and stored.dtypes == wanted.dtypes:
-        apply_differences(table, stored, wanted)
-    else:
-        table.replace(wanted)
-    return table.read()

@@ -8,6 +8,7 @@ import json
 import random
 
 from partlife.service import COMPONENT_FEEDS, FEEDS, UNSET_TIME
+from partlife.sources.folders import DETAIL_FOLDER, LIST_FILES
 from partlife.sources.schemas import COMPONENT_PAYLOADS, TAG_LISTS
 from tests.building import at, numbered
 
@@ -193,12 +194,38 @@ class _Maker(random.Random):
             "body": self.body([self.as_json(record()) for _ in range(self.randint(0, 8))]),
         }
 
+    def saves(self, folder: str, day: int, share: float) -> list[dict]:
+        """Some of the files of a folder, which shares its ids with the other folders."""
+        ids = random.Random(folder).sample(COMPONENTS[:45], 5)
+
+        def listed(feed: str) -> dict:
+            if feed == "bikes":
+                return self.bike(self.as_json)
+            return self.component() | {"id": self.choice(COMPONENTS[:60])}
+
+        def entry(component_id: str) -> object:
+            return self.as_json(self.installation(component_id) | {"id": f"i{self.randrange(400)}"})
+
+        contents = {
+            path: [self.as_json(listed(feed)) for _ in range(self.randint(0, 4))]
+            for feed, path in LIST_FILES.items()
+        }
+        for name in ids:
+            history = [entry(name) for _ in range(self.randint(0, 3))]
+            contents[f"{DETAIL_FOLDER}/{name}--chain.json"] = {"installations": history}
+        about = {"folder": folder, "run_id": 1, "saved_at": at(days=day)}
+        return [
+            about | {"path": path, "body": self.rarely(BROKEN_BODIES, json.dumps(content), 0.03)}
+            for path, content in contents.items()
+            if self.random() < share
+        ]
+
     def with_copies(self, rows: list[dict]) -> list[dict]:
         return self.sample(rows, len(rows)) + self.choices(rows, k=len(rows) // 8)
 
 
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all six raw tables."""
+    """The rows of all seven raw tables."""
     make = _Maker(seed)
     suffixes = ("chain", "chain--RETIRED", "tire-rear", "unknown--RETIRED")
     backups = [
@@ -228,4 +255,13 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             numbered("feed_requests", [make.request() for _ in range(400)])
         ),
         "list_backups": numbered("list_backups", make.sample(backups, len(backups))),
+        "account_files": numbered(
+            "account_files",
+            [
+                save
+                for numbers, day, share in ((range(16), 0, 0.9), (range(0, 20, 3), 200, 0.5))
+                for number in numbers
+                for save in make.saves(f"_{number}", day, share)
+            ],
+        ),
     }

@@ -4,8 +4,8 @@ import json
 from collections import Counter
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from partlife.cli import main
 from partlife.jobs import folder_sync, folders
@@ -13,10 +13,12 @@ from partlife.jobs.convert import open_relations
 from partlife.sources import saves as saved
 from partlife.sources.tables import read_table
 from partlife.storage.folder_copies import write_folders
+from partlife.storage.folder_edits import own_edits, with_edits
 from partlife.storage.releases import Release
 from tests import plain_folders
 from tests.building import add_file, at, component, fetch, landed_feeds, mount, write_tables
 from tests.comparing import rows_of
+from tests.plain_folders import sample_rows
 
 INSTALLED, RETIRED = "components-installed.json", "components-retired.json"
 
@@ -43,6 +45,8 @@ SAVES = [
     document("b", "c3", mount("c3", "B1")),
     save("c", INSTALLED, [component("c4")]),
     save("c", RETIRED, None, body=None),
+    save("_old", ".x", None, body=None),
+    document("_old", "_x"),
 ]
 
 
@@ -64,10 +68,6 @@ def files_under(root: Path) -> dict[str, str]:
     return {str(file.relative_to(root)): file.read_text(encoding="utf-8") for file in files}
 
 
-def sample_rows(sample_dir: str, table: str) -> list[dict]:
-    return pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist()
-
-
 def test_the_sample_converts_as_in_plain_python(spark, sample_dir):
     on_disk = plain_folders.folders_of(sample_rows(sample_dir, "account_files"))
     found = folders.convert_json_folders(spark, sample_dir)
@@ -97,17 +97,17 @@ def test_an_unsound_folder_is_left_out_whole(spark, root, tmp_path, caplog):
     ]
     assert rows_of(release.read("installations"), "ride_tags") == [("[]",), ("null",)]
     assert rows_of(release.read("rejected_records"), "relation") == [("bikes",)]
-    assert "bikes.json is missing in 2 folders" in caplog.text
+    assert "bikes.json is missing in 3 folders" in caplog.text
 
 
-def test_a_sync_publishes_a_refreshed_copy_of_real_folders(spark, data_dir, root, tmp_path, capsys):
+def test_a_sync_of_real_folders_stores_only_its_edits(spark, data_dir, root, tmp_path, capsys):
     runs, output, before = tmp_path / "runs.csv", tmp_path / "output", files_under(root)
     runs.write_text("folder,run_id\na é+1,1\nb,2\nc,1\n", encoding="utf-8")
     command = ["sync-folders", str(root), data_dir, str(runs)]
     main(command, spark)
     assert "|retire" in capsys.readouterr().out and not output.exists()
 
-    main([*command, "--output", str(output)], spark)
+    main([*command, "--output", str(output), "--copy"], spark)
     release = Release.current(spark, str(output))
     after = files_under(Path(release.path(folder_sync.FOLDERS).removeprefix("file:")))
     written = json.loads(after.pop("a é+1/component_details/c2--chain--RETIRED.json"))
@@ -116,14 +116,22 @@ def test_a_sync_publishes_a_refreshed_copy_of_real_folders(spark, data_dir, root
     assert after == {name: text for name, text in before.items() if "c2--" not in name}
     assert rows_of(release.read(folder_sync.COUNTERS)) == [("a é+1", 1, 1, 0, 1, 1)]
     assert rows_of(release.read(folder_sync.HELD_BACK), "folder", "reason") == [
+        ("_old", "its run is incomplete"),
         ("b", "its run is incomplete"),
         ("c", f"{RETIRED} is unsound"),
     ]
 
-    files = release.read(folder_sync.FILES)
-    plan = folder_sync.plan_folders(files, read_table(spark, data_dir, "feed_requests"))
-    again = folder_sync.sync_folders(plan, read_table(spark, data_dir, "detail_responses"), None)
-    assert rows_of(again.read(folder_sync.FILES)) == rows_of(files)
+    assert rows_of(own_edits(release), "path", "is_removal") == [
+        ("component_details/c2--chain--RETIRED.json", False),
+        ("component_details/c2--chain.json", True),
+    ]
+
+    main([*command, "--output", str(output)], spark)
+    again = Release.current(spark, str(output))
+    assert again.number == 2 and own_edits(again).count() == 0
+    refreshed = with_edits(saved.read_saves(spark, str(root)), again).withColumn("run_id", F.lit(1))
+    plan = folder_sync.plan_folders(refreshed, read_table(spark, data_dir, "feed_requests"))
+    assert rows_of(plan.actions.where("component_id = 'c2'"), "action") == [("skip",)]
 
 
 def test_no_file_is_written_outside_its_folder(spark, tmp_path):
