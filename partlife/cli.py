@@ -7,14 +7,17 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partlife.jobs import cycle, folder_sync, folders, lookups
+from partlife.jobs import cycle, datasets, folder_sync, folders, lookups, repair
+from partlife.jobs.archive import FolderArchive
 from partlife.jobs.convert import conversion_report, convert, open_relations
 from partlife.jobs.publish import publish_names
 from partlife.reports.explore import query_relations
 from partlife.session import build_session
 from partlife.sources.folders import read_snapshot_folder
 from partlife.sources.saves import read_saves
-from partlife.sources.tables import read_table
+from partlife.sources.tables import read_snapshot, read_table
+from partlife.storage.folder_copies import write_folders
+from partlife.storage.folder_edits import with_edits
 from partlife.storage.releases import Release
 from partlife.storage.text_files import FORMATS, write_text_files
 
@@ -45,24 +48,58 @@ def _convert_folder(spark: SparkSession, args: Namespace) -> None:
     conversion_report(release).show(truncate=False)
 
 
+def _saves(spark: SparkSession, args: Namespace, runs: DataFrame | None = None) -> DataFrame:
+    edits = Release.find(spark, args.edits) if args.edits else None
+    return with_edits(read_saves(spark, args.root, runs), edits)
+
+
 def _convert_folders(spark: SparkSession, args: Namespace) -> None:
-    saves, output = read_saves(spark, args.root), cycle.relations_root(args.warehouse)
+    saves, output = _saves(spark, args), cycle.relations_root(args.warehouse)
     release = folders.convert_folders(saves, output, args.strict, args.run_key)
     conversion_report(release).show(truncate=False)
 
 
+def _follow_folders(spark: SparkSession, args: Namespace) -> None:
+    folders.convert_changed_folders(_saves(spark, args), args.output)
+
+
 def _sync_folders(spark: SparkSession, args: Namespace) -> None:
     runs = spark.read.csv(args.runs, "folder STRING, run_id BIGINT", header=True)
     requests = read_table(spark, args.logs, "feed_requests")
-    plan = folder_sync.plan_folders(read_saves(spark, args.root, runs), requests)
+    plan = folder_sync.plan_folders(_saves(spark, args, runs), requests)
     plan.held_back.show(truncate=False)
     if args.output is None:
         _deliver(plan.actions, args)
         return
     responses = read_table(spark, args.logs, "detail_responses")
-    release = folder_sync.sync_folders(plan, responses, args.output, as_folders=True)
+    release = folder_sync.sync_folders(plan, responses, args.output, as_folders=args.copy)
     _deliver(release.read(folder_sync.COUNTERS), args)
-    print(f"The refreshed folders are under {release.path(folder_sync.FOLDERS)}")
+    if args.copy:
+        print(f"The refreshed folders are under {release.path(folder_sync.FOLDERS)}")
+
+
+def _repair_folders(spark: SparkSession, args: Namespace) -> None:
+    earlier = FolderArchive(spark, args.archive).changes() if args.archive else None
+    release = repair.repair_folders(_saves(spark, args), args.output, earlier)
+    _deliver(release.read(repair.REPAIRS), args)
+
+
+def _archive_folders(spark: SparkSession, args: Namespace) -> None:
+    print(f"Archived as state {FolderArchive(spark, args.archive).add_state(_saves(spark, args))}")
+
+
+def _restore_folders(spark: SparkSession, args: Namespace) -> None:
+    write_folders(FolderArchive(spark, args.archive).restore(args.state, args.folder), args.target)
+
+
+def _store(spark: SparkSession, args: Namespace) -> None:
+    release = datasets.store_dataset(read_snapshot(spark, args.data), args.location)
+    conversion_report(release).show(truncate=False)
+
+
+def _open(spark: SparkSession, args: Namespace) -> None:
+    dataset = datasets.open_dataset(spark, args.location)
+    _deliver(spark.sql(args.sql) if args.sql else datasets.describe_dataset(dataset), args)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -128,17 +165,46 @@ def _parser() -> ArgumentParser:
     folder.add_argument("folder", help="an account's folder, or a pattern that matches many")
     folder.add_argument("warehouse")
 
-    many = add("convert-folders", _convert_folders, conversion, "convert all sound folders")
-    many.add_argument("root", help="folder that holds the accounts' folders")
+    def add_for_folders(verb: str, *details: object) -> ArgumentParser:
+        subparser = add(f"{verb}-folders", *details)
+        subparser.add_argument("root", help="folder that holds the accounts' folders")
+        subparser.add_argument("--edits", help="the output of syncs and repairs, to lay over them")
+        return subparser
+
+    no_options = ArgumentParser(add_help=False)
+    many = add_for_folders("convert", _convert_folders, conversion, "convert all sound folders")
     many.add_argument("warehouse")
 
-    sync = add("sync-folders", _sync_folders, delivery, "plan or run a refresh of the folders")
-    sync.add_argument("root", help="folder that holds the accounts' folders")
+    follow = add_for_folders("follow", _follow_folders, no_options, "convert the changed folders")
+    follow.add_argument("output", help="where the relations are kept between runs")
+
+    sync = add_for_folders("sync", _sync_folders, delivery, "plan or run a refresh of the folders")
     sync.add_argument("logs", help="folder of the tables feed_requests and detail_responses")
     sync.add_argument("runs", help="CSV file of each folder's sync run, headed folder,run_id")
-    sync.add_argument("--output", help="where the refreshed copy goes; without it, only plan")
+    sync.add_argument("--output", help="where the edits go; without it, only plan")
+    sync.add_argument("--copy", action="store_true", help="also write a whole refreshed copy")
+
+    mend = add_for_folders("repair", _repair_folders, delivery, "restore or set aside broken files")
+    mend.add_argument("output", help="where the edits and the quarantine go")
+    mend.add_argument("--archive", help="an archive to take earlier saves from")
+
+    backup = add_for_folders("archive", _archive_folders, no_options, "back up what has changed")
+    backup.add_argument("archive")
+
+    restore = add("restore-folders", _restore_folders, no_options, "write out an archived state")
+    restore.add_argument("archive")
+    restore.add_argument("target", help="a new folder")
+    restore.add_argument("--state", type=int, help="its number; by default the newest")
+    restore.add_argument("--folder", help="only this account's folder")
+
+    store = add("store", _store, no_options, "convert into a dataset that can be copied anywhere")
+    store.add_argument("data", help="folder of the raw tables")
+    store.add_argument("location")
+
+    reopen = add("open", _open, delivery, "check a dataset, and describe it or run SQL over it")
+    reopen.add_argument("location")
+    reopen.add_argument("sql", nargs="?")
 
-    no_options = ArgumentParser(add_help=False)
     publish = add("publish", _publish, no_options, "name the converted relations in the catalog")
     publish.add_argument("warehouse")
     publish.add_argument("namespace")

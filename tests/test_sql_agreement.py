@@ -9,14 +9,18 @@ from partlife.jobs import (
     convert,
     convert_sql,
     cycle,
+    datasets,
     drills,
     exports,
     exports_sql,
     ingest,
     ingest_sql,
+    lookups,
     relations,
     relations_sql,
+    repair,
     restore,
+    stored_sql,
     sync,
     sync_sql,
     upkeep,
@@ -48,6 +52,9 @@ from tests.comparing import assert_matches_sql
 
 CASES = {
     convert.convert_snapshot: convert_sql.CONVERSION_REPORT_SQL,
+    lookups.lookup_by_key: stored_sql.LOOKUP_VALUES_SQL,
+    datasets.reopen_stored_relations: stored_sql.DECLARED_RELATIONS_SQL,
+    repair.repair_download_folders: stored_sql.FOLDER_REPAIRS_SQL,
     drills.convert_after_stop: convert_sql.ROWS_SEEN_AROUND_A_STOP_SQL,
     restore.restore_from_backups: convert_sql.RESTORED_COMPONENTS_SQL,
     relations.normalize_bikes: relations_sql.BIKES_SQL,
