@@ -4,10 +4,34 @@ Patterns are Java regular expressions over normalised sentences: lower case, sin
 punctuation but the dots in version numbers, "license" for "licence", and "version 2" for "v2".
 """
 
-# Word stems. Only a sentence that holds one of them counts as legal wording.
+from collections.abc import Sequence
+from types import EllipsisType
+from typing import NamedTuple
+
+
+class Rule(NamedTuple):
+    """The sentence identifiers that must follow each other to make a licence.
+
+    `...` stands for any sentences but a restriction. A `digest` is the start of the SHA-256 of the
+    letters from the second named sentence to the last. A rule without a name only uses up its
+    sentences. `after_a_license` limits it to texts in which a licence was found, or was not.
+    """
+
+    name: str
+    sequence: Sequence[str | EllipsisType]
+    digest: str = ""
+    after_a_license: bool | None = None
+
+
+RESTRICTION = "restriction"
+
+# Word stems that mark legal wording, and those that mark a restriction in a text that has some.
 LEGAL_STEMS = (
     "licen", "copyright", "reserved", "permission", "redistribut", "warrant", "unencumbered",
-    "commons", "cc by", "cc-by", "cc0", "gpl", "bsd", "apache",
+    "commons", "cc by", "cc-by", "cc0", "gpl", "bsd", "apache", "conditions",
+)
+RESTRICTING_STEMS = (
+    "prohibited", "forbidden", "permitted", "allowed", "commercial", "only", "used", "sold", "sell",
 )
 
 _LATER = r"(?: of the license)? or (?:at your option )?(?:any )?later"
@@ -66,6 +90,59 @@ _NAMES = {
     },
 }
 
+# Ways of saying that some use is ruled out.
+_NARROW_USE = (
+    "(?:non ?commercial|personal|academic|educational|research|evaluation) (?:use|purposes)"
+)
+_RESTRICTIONS = (
+    "(?:uses?|usage|sale|resale|selling|(?:re)?distribution|modifications?|copying)(?: [a-z]+){0,8}"
+    " (?:is|are)(?: [a-z]+ly)? (?:prohibited|forbidden|not permitted|not allowed)",
+    f"{_NARROW_USE} only|(?:only|solely) for {_NARROW_USE}",
+    "(?:no|not for) commercial|for non ?commercial (?:use|purposes)",
+    "(?:may|must|shall) not (?:sell|be sold|be used (?:for|in|by|commercially))",
+    "shall be used for good",
+)
+
+# Long licences: the title, sentences that the terms must have in order, and the digest of the terms
+# as they are published.
+_GNU_TERMS = ("gnu-terms", "gnu-no-warranty", "end-of-terms")
+_GFDL_TERMS = ("gfdl-purpose", "gfdl-addendum")
+_LONG_TEXTS = {
+    "GPL-1.0-only": ("general public license version 1 february 1989", _GNU_TERMS, "10a328c9641f"),
+    "GPL-2.0-only": ("gnu general public license version 2 june 1991", _GNU_TERMS, "663b196d3a66"),
+    "GPL-3.0-only": ("gnu general public license version 3 29 june", _GNU_TERMS, "f468e339aaf0"),
+    "LGPL-2.0-only": ("library general public license version 2 june", _GNU_TERMS, "7aa99fb322e1"),
+    "LGPL-2.1-only": ("public license version 2.1 february 1999", _GNU_TERMS, "d3a18e8ecc93"),
+    "LGPL-3.0-only": (
+        "lesser general public license version 3 29 june",
+        ("lgpl-basis", "lgpl-proxy"),
+        "d02b2744fe9c",
+    ),
+    "GFDL-1.2-only": ("documentation license version 1.2 november", _GFDL_TERMS, "5051df399324"),
+    "GFDL-1.3-only": ("documentation license version 1.3 3 november", _GFDL_TERMS, "2700f3068554"),
+    "MPL-1.1": (
+        "^ mozilla public license version 1.1",
+        ("definitions", "contributor-grant", "mpl-multiple"),
+        "f26586f3274f",
+    ),
+    "MPL-2.0": (
+        "^ mozilla public license version 2.0",
+        ("definitions", "contributor-grant", "mpl-exhibit"),
+        "2f93f5dae0f2",
+    ),
+    "Apache-2.0": (
+        "apache license version 2.0 january 2004",
+        ("definitions", "contributor-grant", "end-of-terms"),
+        "69cb0f993ee9",
+    ),
+    "Artistic-1.0-Perl": (
+        "^ the artistic license",
+        ("artistic-intent", "artistic-as-is"),
+        "a33d024f8b61",
+    ),
+    "CC0-1.0": ("^ cc0 1.0 universal", ("cc0-purpose", "cc0-no-party"), "740b5e3b0a28"),
+}
+
 # Sentence identifiers and their patterns: grants by name, then clauses of the licence texts.
 SENTENCES = {
     **{f"grant:{spdx}": _granted(name) for spdx, name in _NAMES.items()},
@@ -75,22 +152,56 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain",
     "bsd-binary": "redistributions in binary form must reproduce",
     "bsd-endorsement": "to endorse or promote products derived from this software without",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software",
+    "bsd-acknowledgement": "^ this product includes software developed",
     "isc-permission": "permission to use copy modify and(?: or)? distribute this software for any",
     "unencumbered": "free and unencumbered software released into the public domain",
     "as-is": "as is(?: [a-z]+){0,6} warrant(?:y|ies)",
     "all-rights-reserved": "all rights reserved",
     "copyright": "copyright(?: c)? [0-9]{4}",
+    RESTRICTION: "|".join(_RESTRICTIONS),
+    **{f"title:{spdx}": title for spdx, (title, *_) in _LONG_TEXTS.items()},
+    "definitions": "^ definitions(?= $)",
+    "end-of-terms": "end of terms and conditions",
+    "gnu-terms": "precise terms and conditions for copying distribution and modification follow",
+    "gnu-no-warranty": "there is no warranty for the (?:program|library) to the extent permitted",
+    "gnu-appendix": "how to apply these terms to your new",
+    "gnu-contact": "also add information on how to contact you",
+    "lgpl-basis": "incorporates the terms and conditions of version 3 of the gnu general public",
+    "lgpl-proxy": "permanent authorization for you to choose that version for the library",
+    "gfdl-purpose": "the purpose of this license is to make a manual textbook",
+    "gfdl-addendum": "how to use this license for your documents",
+    "contributor-grant": "each contributor hereby grants (?:to )?you a",
+    "mpl-multiple": "multiple licensed means that the initial developer permits you",
+    "mpl-exhibit": "exhibit b of this license must be attached",
+    "artistic-intent": "to state the conditions under which a package may be copied",
+    "artistic-as-is": "this package is provided as is",
+    "cc0-purpose": "statement of purpose",
+    "cc0-no-party": "creative commons is not a party to this document",
 }
 
-# Licences and the sentence identifiers that must follow each other to make them. A rule uses up
-# its sentences, so a longer licence stands before one that it contains.
+_BSD = ("bsd-permission", "bsd-source", "bsd-binary")
+
+# A rule uses up its sentences, so a longer licence stands before one that it contains.
 RULES = (
-    ("BSD-3-Clause", ("bsd-permission", "bsd-source", "bsd-binary", "bsd-endorsement")),
-    ("BSD-2-Clause", ("bsd-permission", "bsd-source", "bsd-binary")),
-    ("MIT", ("mit-permission", "mit-notice")),
-    ("MIT-0", ("mit-permission", "as-is")),
-    ("ISC", ("isc-permission", "as-is")),
-    ("Unlicense", ("unencumbered",)),
-    *((spdx, (f"grant:{spdx}",)) for spdx in _NAMES),
-    ("LicenseRef-All-Rights-Reserved", ("all-rights-reserved",)),
+    *(
+        Rule(spdx, (f"title:{spdx}", *(one for term in terms for one in (..., term))), digest)
+        for spdx, (_, terms, digest) in _LONG_TEXTS.items()
+    ),
+    Rule("", ("gnu-appendix", ..., "gnu-contact"), after_a_license=True),
+    Rule("BSD-4-Clause", (*_BSD, "bsd-advertising", "bsd-endorsement")),
+    Rule("BSD-4-Clause", (*_BSD, "bsd-advertising", "bsd-acknowledgement", "bsd-endorsement")),
+    Rule("BSD-3-Clause", (*_BSD, "bsd-endorsement", "as-is")),
+    Rule("BSD-2-Clause", (*_BSD, "as-is")),
+    Rule("LicenseRef-Modified-BSD", (*_BSD, ..., "as-is")),
+    Rule("BSD-3-Clause", (*_BSD, "bsd-endorsement")),
+    Rule("LicenseRef-Modified-BSD", (*_BSD, ..., "bsd-endorsement")),
+    Rule("BSD-2-Clause", _BSD),
+    Rule("MIT", ("mit-permission", "mit-notice", "as-is")),
+    Rule("MIT-0", ("mit-permission", "as-is")),
+    Rule("ISC", ("isc-permission", "as-is")),
+    Rule("Unlicense", ("unencumbered",)),
+    *(Rule(spdx, (f"grant:{spdx}",)) for spdx in _NAMES),
+    Rule("LicenseRef-Added-Restriction", (RESTRICTION,), after_a_license=True),
+    Rule("LicenseRef-All-Rights-Reserved", ("all-rights-reserved",), after_a_license=False),
 )

@@ -1,8 +1,8 @@
 """Licence recognition by sentence rules (German, Manabe and Inoue, 2010), in SQL functions alone.
 
-A text is split into sentences. Those with legal wording are normalised and mapped to identifiers
-of known licence sentences, and the sequence of identifiers is matched against ordered rules. Each
-document is handled within its own row, so nothing is shuffled.
+A text is split into sentences. All from its first to its last one with legal wording are normalised
+and mapped to identifiers of known licence sentences, and the sequence of identifiers is matched
+against ordered rules. Each document is handled within its own row, so nothing is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,17 +11,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partlife.llm.license_rules import LEGAL_STEMS, RULES, SENTENCES
+from partlife.functions import with_value
+from partlife.llm import license_rules as known
+from partlife.llm.license_rules import Rule
 from partlife.operators.keyed import computed_once
 
 UNKNOWN = "unknown"
+MODIFIED = "LicenseRef-Modified-"
 
 # A single line break ends no sentence, as licence headers are wrapped; a line without words does.
 _SENTENCE_END = r"(?<!\bv|\bver|\binc|\bltd)[.!?]\s|\n[^\p{L}\p{N}\n]*\n"
+_MERE_NUMBERING = r"\A\P{L}*+(?:[ivx]++|[a-z])?\P{L}*+\z"
 _NORMALISATION = (
     ("licenc", "licens"),
     (r"(?<=[0-9])\+", " or later"),
-    (r"(?<![0-9])\.|\.(?![0-9])|[^a-z0-9.]", " "),
+    (r"(?<![0-9])\.|\.(?![0-9])|[^\p{L}0-9.]", " "),
     (r"(?<=gpl)(?=v?[0-9])", " "),
     (r"\b(?:v|ver) *(?=[0-9])", "version "),
     (r" +", " "),
@@ -31,29 +35,47 @@ _DENIAL = r" (?:not|never|no longer)(?: be)?(?: [a-z]+ed| available)? (?:under|s
 
 def scan_licenses(
     documents: DataFrame,
-    sentences: Mapping[str, str] = SENTENCES,
-    rules: Sequence[tuple[str, Sequence[str]]] = RULES,
-    legal_stems: Sequence[str] = LEGAL_STEMS,
+    sentences: Mapping[str, str] = known.SENTENCES,
+    rules: Sequence[Rule | tuple] = known.RULES,
+    legal_stems: Sequence[str] = known.LEGAL_STEMS,
 ) -> DataFrame:
     """Per document: `doc_id`, its `licenses` in rule order, and its `sentence_ids` in text order.
 
-    The whole `text` is read. A legal sentence that no pattern knows, or that denies a grant, is
-    `unknown`; it breaks a sequence, so an altered licence is not taken for the original. A null or
-    empty text has empty lists. Every input row gives a row, and other columns are ignored.
+    The whole `text` is read. A sentence that no pattern knows, or that denies a grant, is
+    `unknown`. Any sentence added between the clauses of a short licence breaks its rule, and any
+    changed word in the terms of a long one makes it `MODIFIED`. A short licence's clause is known
+    by its key phrase, so a change within it shows only if its wording is a known restriction.
+    Those are also reported wherever they stand beside a licence.
+
+    A null or empty text, or one without any of the `legal_stems`, has empty lists. Every input row
+    gives a row, and other columns are ignored.
     """
 
-    def is_legal(text: Column) -> Column:
-        return reduce(lambda one, other: one | other, map(text.contains, legal_stems))
+    def legal_passage(split: Column) -> Column:
+        stems = (*legal_stems, *known.RESTRICTING_STEMS)
+        places = F.transform(split, lambda sentence, at: F.when(_has_any(sentence, stems), at + 1))
+        return with_value(places, lambda at: _between(split, F.array_min(at), F.array_max(at)))
 
     lowered = computed_once(documents.select("doc_id", "text"), "text", F.lower("text"))
-    split = F.when(is_legal(F.col("text")), F.split("text", _SENTENCE_END)).otherwise(F.array())
-    legal = F.transform(F.filter(split, is_legal), _normalised)
-    ids = F.flatten(F.transform(legal, lambda sentence: _identifiers(sentence, sentences)))
-    return computed_once(lowered, "sentence_ids", ids).select(
-        "doc_id", _apply_rules(F.col("sentence_ids"), rules).alias("licenses"), "sentence_ids"
+    split = F.filter(F.split("text", _SENTENCE_END), lambda one: ~one.rlike(_MERE_NUMBERING))
+    passage = F.when(_has_any(F.col("text"), legal_stems), with_value(split, legal_passage))
+    normalised = F.transform(F.coalesce(passage, F.array()), _normalised)
+    found = F.flatten(F.transform(normalised, lambda sentence: _identified(sentence, sentences)))
+    return computed_once(lowered, "found", found).select(
+        "doc_id",
+        _apply_rules(F.col("found"), [Rule(*rule) for rule in rules]).alias("licenses"),
+        F.col("found.id").alias("sentence_ids"),
     )
 
 
+def _has_any(text: Column, stems: Sequence[str]) -> Column:
+    return reduce(lambda one, other: one | other, map(text.contains, stems))
+
+
+def _between(items: Column, first: Column, last: Column) -> Column:
+    return F.slice(items, first, last - first + 1)
+
+
 def _normalised(sentence: Column) -> Column:
     """The words with one space between and around them."""
     sentence = F.concat(F.lit(" "), sentence, F.lit(" "))
@@ -62,37 +84,71 @@ def _normalised(sentence: Column) -> Column:
     return sentence
 
 
-def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
-    """The known sentences within one, which can be several where full stops were left out."""
+def _identified(sentence: Column, patterns: Mapping[str, str]) -> Column:
+    """The `id` of each known sentence within one, and with the first of them all its `letters`.
+
+    There can be several where full stops were left out.
+    """
 
     def place_of(name: str, pattern: str) -> Column:
         at = F.regexp_instr(sentence, F.lit(rf"(?:^|\b)(?:{pattern})\b"))
         return F.struct(at.alias("at"), F.lit(name).alias("id"))
 
-    places = F.array(*map(place_of, known, known.values()))
+    def with_letters(name: Column, number: Column) -> Column:
+        letters = F.when(number == 0, F.replace(sentence, F.lit(" "))).otherwise("")
+        return F.struct(name.alias("id"), letters.alias("letters"))
+
+    places = F.array(*map(place_of, patterns, patterns.values()))
     found = F.sort_array(F.filter(places, lambda place: place.at > 0))["id"]
     affirmed = F.array(F.when(~sentence.rlike(_DENIAL), found))
-    return F.coalesce(F.get(F.filter(affirmed, lambda ids: F.size(ids) > 0), 0), F.lit([UNKNOWN]))
+    ids = F.coalesce(F.get(F.filter(affirmed, lambda ids: F.size(ids) > 0), 0), F.lit([UNKNOWN]))
+    return F.transform(ids, with_letters)
 
 
-def _apply_rules(ids: Column, rules: Sequence[tuple[str, Sequence[str]]]) -> Column:
-    """Fold the rules over the sequence, written as `<id><id>`. A match is struck out of it."""
-    table = F.array(
-        *(
-            F.struct(F.lit(name).alias("name"), F.lit(f"<{'><'.join(sequence)}>").alias("sequence"))
-            for name, sequence in rules
-        )
-    )
+def _pattern_of(rule: Rule) -> str:
+    """The rule over sentences written as `<id>letters`. Its group is what the digest covers."""
+    first, *others = (name if name is ... else rf"<\Q{name}\E>[^<]*+" for name in rule.sequence)
+    for place, name in enumerate(others):
+        if name is ...:
+            others[place] = f"(?:(?!{first}|{others[place + 1]}|<{known.RESTRICTION}>)<[^<]*+)*+"
+    return f"{first}{''.join(others[:1])}({''.join(others[1:])})"
+
+
+def _apply_rules(found: Column, rules: Sequence[Rule]) -> Column:
+    """Fold the rules over the sentences. A match is struck out, so no later rule sees it."""
 
     def state(rest: Column, names: Column) -> Column:
         return F.struct(rest.alias("rest"), names.alias("names"))
 
-    def try_rule(before: Column, rule: Column) -> Column:
-        struck = F.replace(before["rest"], rule["sequence"], F.lit("<>"))
-        after = state(struck, F.array_union(before["names"], F.array(rule["name"])))
-        return F.when(before["rest"].contains(rule["sequence"]), after).otherwise(before)
+    def as_row(rule: Rule) -> Column:
+        texts = {
+            "name": rule.name,
+            "first": f"<{rule.sequence[0]}>",
+            "pattern": _pattern_of(rule),
+            "digest": rule.digest,
+        }
+        when = F.lit(rule.after_a_license).cast("boolean").alias("after_a_license")
+        return F.struct(*(F.lit(text).alias(field) for field, text in texts.items()), when)
 
-    written = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
+    def try_rule(before: Column, rule: Column) -> Column:
+        def name_of(terms: Column) -> Column:
+            digest = F.sha2(F.regexp_replace(terms, "<[^>]*>", ""), 256)
+            modified = F.concat(F.lit(MODIFIED), rule["name"])
+            return F.when(digest.startswith(rule["digest"]), rule["name"]).otherwise(modified)
+
+        rest, names, pattern = before["rest"], before["names"], rule["pattern"]
+        named = F.array_remove(F.transform(F.regexp_extract_all(rest, pattern), name_of), "")
+        after = state(F.regexp_replace(rest, pattern, F.lit("<>")), F.array_union(names, named))
+        is_barred = rule["after_a_license"].eqNullSafe(F.size(names) == 0)
+        return F.when(rest.contains(rule["first"]) & ~is_barred, after).otherwise(before)
+
+    def unless_modified(last: Column) -> Column:
+        # A changed text still quotes the notice of its original.
+        names = last["names"]
+        return F.filter(names, lambda one: ~F.array_contains(names, F.concat(F.lit(MODIFIED), one)))
+
+    written = F.transform(found, lambda one: F.concat(F.lit("<"), one.id, F.lit(">"), one.letters))
     no_names = F.array().cast("array<string>")
-    matched = F.aggregate(table, state(written, no_names), try_rule)["names"]
-    return F.when(F.size(ids) > 0, matched).otherwise(no_names)
+    start = state(F.array_join(written, ""), no_names)
+    matched = F.aggregate(F.array(*map(as_row, rules)), start, try_rule, unless_modified)
+    return F.when(F.size(found) > 0, matched).otherwise(no_names)

@@ -1,11 +1,16 @@
 """Licence recognition on notices that are put together for the tests."""
 
+import random
 import re
+from pathlib import Path
+
+import pytest
 
 from partlife.llm.licenses import scan_licenses
 from partlife.llm.queries import license_scan
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_doc_id, documents_of, prose, sample_column
+from tests.llm.plain_licenses import licenses_in, sentences_of
 
 PERMISSION = """ * Redistribution and use in source and binary forms, with or
  * without modification, are permitted provided that the following conditions are met:
@@ -15,6 +20,11 @@ BINARY = " * 2. Redistributions in binary form must reproduce the above copyrigh
 ENDORSEMENT = """ * 3. No name may be used to endorse or promote products derived from this
  *    software without specific prior written permission.
 """
+ADVERTISING = """ * 3. All advertising materials mentioning features or use of this software must
+ *    display this: This product includes software developed by Nobody.
+"""
+AS_IS = " * This software is provided as is, and any warranties are disclaimed.\n"
+NO_TRADE = "Commercial use is strictly prohibited. "
 MIT = """# Copyright (c) 2020 Nobody
 #
 # Permission is hereby granted, free of charge, to any person
@@ -28,7 +38,13 @@ NOTICES = {
     PERMISSION + SOURCE + BINARY: ["BSD-2-Clause"],
     PERMISSION + BINARY + SOURCE: [],
     PERMISSION + SOURCE + "Redistribution for a fee is forbidden. " + BINARY: [],
+    PERMISSION + SOURCE + BINARY + ADVERTISING + ENDORSEMENT: ["BSD-4-Clause"],
+    "All rights reserved. " + PERMISSION + SOURCE + BINARY + AS_IS: ["BSD-2-Clause"],
+    PERMISSION + SOURCE + BINARY + " * 3. Pay me.\n" + AS_IS: ["LicenseRef-Modified-BSD"],
     MIT: ["MIT"],
+    MIT.replace("# The above", NO_TRADE + "The above"): [],
+    MIT.replace("# THE SOFTWARE", "Платите мне. THE SOFTWARE"): [],
+    MIT + "Rides are fun. " + NO_TRADE: ["MIT", "LicenseRef-Added-Restriction"],
     "You can modify it under the terms of the GNU General Public License as published by\n"
     "the Free Software Foundation, either version 3 of the License, or (at your option)\n"
     "any later version.": ["GPL-3.0-or-later"],
@@ -51,10 +67,43 @@ def test_notices(spark):
 def test_sentences_are_listed_in_order(spark):
     documents = documents_of(spark, [MIT + "Rides are fun. Ask for a license first."])
     assert scan_licenses(documents).first().sentence_ids == [
-        "copyright", "mit-permission", "mit-notice", "as-is", "unknown",
+        "copyright", "mit-permission", "mit-notice", "as-is", "unknown", "unknown",
     ]
 
 
+def test_generated_notices_equal_plain_python(spark):
+    draw = random.Random(0)
+    pieces = [*list(NOTICES)[:-1], PERMISSION, SOURCE, BINARY, ADVERTISING, AS_IS, NO_TRADE, "ii. "]
+    pieces += [f"{prose(9)}. ", "\n\n", "\n\nThe Artistic License\n\n"]
+    pieces += ["This package is provided as is, without warranty. "]
+    pieces += ["It is to state the conditions under which a package may be copied. "]
+    texts = [" ".join(draw.choices(pieces, k=draw.randint(1, 7))) for _ in range(150)]
+    texts.append(" ".join(pieces[n] for n in (-3, -1, -5, -2)))
+    expected = [
+        (n, licenses_in(sentences), [name for name, _ in sentences])
+        for n, sentences in enumerate(map(sentences_of, texts))
+    ]
+    assert rows_of(scan_licenses(documents_of(spark, texts))) == expected
+    assert expected[-1][1] == ["LicenseRef-Modified-Artistic-1.0-Perl"]
+
+
+def test_published_texts_are_named_and_changed_ones_are_not(spark):
+    gnu = "GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 GFDL-1.2 GFDL-1.3".split()
+    names = {name.removesuffix(".0"): f"{name}-only" for name in gnu}
+    names |= {name: name for name in ("MPL-1.1", "MPL-2.0", "Apache-2.0", "CC0-1.0")}
+    files = {Path("/usr/share/common-licenses", file): name for file, name in names.items()}
+    if not all(file.exists() for file in files):
+        pytest.skip("This system has no copies of the common licences")
+    expected = {}
+    for file, name in files.items():
+        text = file.read_text()
+        middle = text.index(" the ", len(text) // 2)
+        expected[text] = expected["# " + text.replace("\n", "\n# ")] = [name]
+        expected[f"{text[:middle]} half{text[middle:]}"] = [f"LicenseRef-Modified-{name}"]
+    found = by_doc_id(scan_licenses(documents_of(spark, list(expected))), "licenses")
+    assert found == dict(enumerate(expected.values()))
+
+
 def test_own_sentences_and_rules(spark):
     sentences, rules = {"beer": "buy me a beer"}, [("Beerware", ["beer"])]
     found = scan_licenses(documents_of(spark, ["BUY me\na beer!"]), sentences, rules, ["beer"])
