@@ -9,10 +9,12 @@ digests and places only, never a secret.
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partlife.functions import with_value
 from partlife.operators.keyed import lookup
 from partlife.session import empty_table
 from partlife.storage.location import Location
@@ -20,6 +22,8 @@ from partlife.storage.scratch import materialize, materialize_measuring
 
 _FINDINGS = "array<struct<rule: string, start: int, end: int>>"
 _LEDGER = f"blob binary, rules array<string>, findings {_FINDINGS}"
+_MOST_BROADCAST_DIGESTS = 30_000
+_MARK = "<SECRET>"
 
 
 @dataclass(frozen=True)
@@ -52,12 +56,13 @@ CORE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
-# Credentials in widely published formats.
+# Credentials in widely published formats, of any length. A run that begins like a token is matched
+# even if it is none, so that the search does not start again within it.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*"),
-    Rule("jwt", r"eyJh[A-Za-z0-9_-]{8,512}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*"),
+    Rule("jwt", r"eyJh[\w-]{8,}+(\.eyJ[\w-]{8,}+\.[\w-]*+)?", group=1),
     Rule("bearer", r"Bearer [A-Za-z0-9._~+/-]{24,}=*"),
-    Rule("url_password", r"://[^\s:/@]{1,64}:[^\s/@]{3,128}@"),
+    Rule("url_password", r"://[^\s:/@]++:[^\s/@]{3,}+@"),
 )
 DEFAULT_RULES = CORE_RULES + FORMAT_RULES
 
@@ -103,6 +108,16 @@ def scan_history(
     return lookup(paths, current, ["blob"]).select("path.*", findings.alias("findings"))
 
 
+def without_secrets(text: Column, rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
+    """The text with a mark in place of whatever the rules find, one rule after the other.
+
+    A null text stays null, and a text without findings stays as it is.
+    """
+    for rule in rules:
+        text = with_value(text, partial(_redacted, rule))
+    return text
+
+
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """One row per scan of a `blob`: the versions of the `rules` applied, and their `findings`."""
     if not Location(spark, ledger_dir).exists():
@@ -113,15 +128,15 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 def _scan_unseen(
     blobs: DataFrame, paths: DataFrame, ledger_dir: str, rules: Sequence[Rule]
 ) -> None:
-    """Read each blob that is due from just one of its paths, so that copies are no hot key."""
+    """Scan each blob that is due once. A task passes on one copy, so copies are no hot key."""
     ledger = read_ledger(blobs.sparkSession, ledger_dir)
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     unseen = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
     due, count = materialize_measuring(
-        paths.groupBy("blob")
-        .agg(F.min("path").alias("path"))
+        paths.select("blob")
+        .distinct()
         .join(seen, "blob", "left")
-        .select("path", "blob", unseen.alias("rules"))
+        .select("blob", unseen.alias("rules"))
         .where("size(rules) > 0"),
         F.count("*"),
     )
@@ -131,8 +146,11 @@ def _scan_unseen(
         return F.when(is_due, _matches(F.col("text"), rule)).otherwise(F.array())
 
     if count:
+        if count <= _MOST_BROADCAST_DIGESTS:
+            blobs = blobs.join(F.broadcast(due.select("blob")), "blob", "semi")
+        texts = blobs.select("blob", "text").dropDuplicates(["blob"])
         findings = F.concat(*map(if_due, rules)).alias("findings")
-        scanned = blobs.join(due, ["path", "blob"]).select("blob", "rules", findings)
+        scanned = texts.join(due, "blob").select("blob", "rules", findings)
         scanned.write.mode("append").parquet(ledger_dir)
 
 
@@ -146,13 +164,27 @@ def _matches(text: Column, rule: Rule) -> Column:
         return F.when(F.size(matches) > 0, F.array_compact(found)).otherwise(F.array())
 
     def finding(match: Column, end: Column) -> Column:
-        value = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
         fields = {"rule": F.lit(rule.version), "start": end - F.length(match), "end": end}
         found = F.struct(*(field.alias(name) for name, field in fields.items()))
-        return F.when(F.length(value) >= rule.least_length, found)
+        return F.when(_counts(match, rule), found)
+
+    return with_value(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
+
+
+def _counts(match: Column, rule: Rule) -> Column:
+    value = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
+    return F.length(value) >= rule.least_length
+
+
+def _redacted(rule: Rule, text: Column) -> Column:
+    def marked(gap: Column, match: Column) -> Column:
+        return F.concat_ws("", gap, F.when(_counts(match, rule), _MARK).otherwise(match))
+
+    def replaced(matches: Column) -> Column:
+        pieces = F.zip_with(F.split(text, rule.pattern), matches, marked)
+        return F.when(F.size(matches) > 0, F.array_join(pieces, "")).otherwise(text)
 
-    # Passing through a list of one binds the matches to a name, so they are searched for once.
-    return F.transform(F.array(F.regexp_extract_all(text, F.lit(rule.pattern), 0)), located)[0]
+    return with_value(F.regexp_extract_all(text, F.lit(rule.pattern), 0), replaced)
 
 
 def _running_totals(values: Column, count: Column) -> Column:
