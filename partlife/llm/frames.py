@@ -3,9 +3,11 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from partlife.operators.keyed import lookup
+from partlife.storage.scratch import materialize
 from partlife.storage.shipping import ship_library
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -44,16 +46,29 @@ def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     return rows.withColumn(holder, struct).withColumns(fields)
 
 
-def excerpt(text: Column, draw: Column, length: int) -> Column:
-    """`length` characters from a place in the text that the integer `draw` picks."""
+def excerpt(text: Column, draw: Column, length: int | None) -> Column:
+    """`length` characters from a place that the integer `draw` picks, or else the whole text."""
+    if length is None:
+        return text
     places = F.greatest(F.length(text) - length, F.lit(0)) + 1
     return F.substring(text, F.pmod(draw, places).cast("int") + 1, F.lit(length))
 
 
 def bounded_sample(rows: DataFrame, draw: Column, size: int, *strata: str) -> DataFrame:
-    """At most `size` rows per stratum: in each of as many slots, the one with the least `draw`.
+    """Per stratum, the `size` rows with the least `draw`, a 64-bit hash, or all if there are fewer.
 
-    Unlike a sort with a limit, this does not bring every task's best rows together in one place.
+    Rows with equal draws count as one. A histogram of the draws says how far the sample reaches,
+    so that little more than the sample itself is shuffled and ranked.
     """
-    slots = rows.groupBy(*strata, F.pmod(draw, F.lit(size)))
-    return slots.agg(F.min_by(F.struct("*"), draw).alias("row")).select("row.*")
+    drawn = rows.select(
+        F.struct(F.lit(0), *strata).alias("stratum"),
+        F.shiftrightunsigned(draw, 1).alias("draw"),
+        F.struct("*").alias("row"),
+    ).withColumn("cell", F.floor(8 * F.log2(F.col("draw") + 1.0)))
+    counts = drawn.groupBy("stratum", "cell").agg(F.count_distinct("draw").alias("count"))
+    by_stratum = Window.partitionBy("stratum")
+    before = F.sum("count").over(by_stratum.orderBy("cell")) - F.col("count")
+    reached = materialize(counts.withColumn("before", before).where(F.col("before") < size))
+    chosen = lookup(drawn, reached, ["stratum", "cell"], "semi").dropDuplicates(["stratum", "draw"])
+    ranked = chosen.withColumn("rank", F.row_number().over(by_stratum.orderBy("draw")))
+    return ranked.where(F.col("rank") <= size).select("row.*")

@@ -26,7 +26,6 @@ _SUBWORD_BYTES = (2, 3, 4)
 _NO_SUBWORD = 2**_BUCKET_BITS
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _DIMENSION = 16
-_PASSAGE_CHARACTERS = 600
 _SNIPPETS = 20_000
 _MOST_SNIPPET_CHARACTERS = 128
 _BATCH = 32
@@ -88,15 +87,20 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, max_per_language: int = 1000, max_passages: int = 50_000, seed: int = 0
+    labelled: DataFrame,
+    max_per_language: int = 1000,
+    max_passages: int = 50_000,
+    seed: int = 0,
+    passage_characters: int | None = 600,
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Rows where `lang` is null or `text` has no letter are skipped.
 
     The sample is one passage each from at most `max_per_language` distinct texts of every language,
-    and at most `max_passages` in all. A fifth of it is held back for the calibration.
+    and at most `max_passages` in all. A passage has `passage_characters`, or with None is the
+    whole text. A fifth of the sample is held back for the calibration.
     """
     draw = F.xxhash64(F.lit(seed), "text")
-    passage = excerpt(F.col("text"), draw, _PASSAGE_CHARACTERS).alias("passage")
+    passage = excerpt(F.col("text"), draw, passage_characters).alias("passage")
     passages = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", passage, draw.alias("draw")
     )

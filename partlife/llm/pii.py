@@ -37,27 +37,37 @@ _PLAUSIBLE = {
 }
 _WORD = re.compile(r"\S+")
 _CHUNK_BYTES = 2**20
-_PASSAGE_CHARACTERS = 300
 _SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_strict": pa.bool_()}
 
 
-def train_tagger(labelled: DataFrame, max_passages: int = 20_000, steps: int = 700) -> Tagger:
+def train_tagger(
+    labelled: DataFrame, max_passages: int = 20_000, steps: int = 700, context: int | None = 150
+) -> Tagger:
     """Learn from `text` and its `spans`, structs of `kind`, `start` and `end`, of any kinds.
 
-    The sample is at most `max_passages` passages: one around each span and one more per text.
-    Null texts are skipped, and null spans count as none.
+    The sample is at most `max_passages` passages: one around each span and one more per text. A
+    passage has `context` characters on both sides, or with None is the whole text, and goes on to
+    the end of any span that it would cut. Null texts are skipped, and null spans count as none.
     """
-    anywhere = F.pmod(F.xxhash64("text"), F.length("text")).cast("int")
-    anchors = F.array_append(F.coalesce(F.col("spans.start"), F.array()), anywhere)
+    anywhere = "pmod(xxhash64(text), length(text))"
+    anchors = f"""array_append(
+        coalesce(transform(spans, s -> array(bigint(s.start), bigint(s.end))), array()),
+        array({anywhere}, {anywhere})
+    )"""
+    reach = "length(text)" if context is None else context
+    within = "filter(spans, s -> s.end > first AND s.start < last)"
     passages = (
         labelled.where("text != ''")
-        .select("text", "spans", F.explode(anchors).alias("anchor"))
-        .withColumn("first", F.greatest(F.col("anchor") - _PASSAGE_CHARACTERS // 3, F.lit(0)))
-        .selectExpr(
-            f"substring(text, int(first) + 1, {_PASSAGE_CHARACTERS}) AS passage",
-            "first",
-            f"filter(spans, s -> s.end > first AND s.start < first + {_PASSAGE_CHARACTERS})",
+        .selectExpr("text", "spans", f"explode({anchors}) AS anchor")
+        .selectExpr("*", f"anchor[0] - {reach} AS first", f"anchor[1] + {reach} AS last")
+        .withColumns(
+            {
+                "first": F.expr(f"int(greatest(least(first, array_min({within}.start)), 0))"),
+                "last": F.expr(f"int(greatest(last, array_max({within}.end)))"),
+            }
         )
+        .where("last > first")
+        .selectExpr("substring(text, first + 1, last - first)", "first", within)
         .toDF("passage", "first", "spans")
     )
     sample = bounded_sample(passages, F.xxhash64("passage", "first"), max_passages)
@@ -71,10 +81,18 @@ def train_tagger(labelled: DataFrame, max_passages: int = 20_000, steps: int = 7
     return fit_tagger(examples, steps)
 
 
-def bootstrap_tagger(documents: DataFrame, max_passages: int = 2000, steps: int = 700) -> Tagger:
-    """Learn from invented values set into at most `max_passages` passages of unlabelled `text`."""
+def bootstrap_tagger(
+    documents: DataFrame,
+    max_passages: int = 2000,
+    steps: int = 700,
+    passage_characters: int | None = 300,
+) -> Tagger:
+    """Learn from invented values set into at most `max_passages` passages of unlabelled `text`.
+
+    A passage has `passage_characters`, or with None is the whole text.
+    """
     draw = F.xxhash64("doc_id", "text")
-    passage = excerpt(F.col("text"), draw, _PASSAGE_CHARACTERS).alias("passage")
+    passage = excerpt(F.col("text"), draw, passage_characters).alias("passage")
     passages = documents.where("text != ''").select(draw.alias("draw"), passage)
     sample = bounded_sample(passages, F.col("draw"), max_passages)
     return fit_tagger(made_up_examples([row.passage for row in sorted(sample.collect())]), steps)

@@ -20,7 +20,9 @@ from partlife.llm.arrays import offsets_of, ranges, runs_of
 _EMBEDDING, _UNITS = 6, 9
 _CORE, _MARGIN = 400, 24
 _WINDOWS_AT_ONCE = 1024
-_TRAINING_LENGTH, _TRAINING_WINDOWS = 64, 64
+# A step of training reads about this many characters, in windows that hold the longest span.
+_TRAINING_CHARACTERS = 4096
+_LEAST_WINDOW, _LEAST_WINDOWS = 64, 8
 _LEARNING_RATE = 0.02
 _OUTSIDE_PENALTY = 0.3
 # Saturated gates pass on this share of their gradient, so that they can recover.
@@ -90,16 +92,21 @@ class Tagger:
 def fit_tagger(
     examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 700, seed: int = 0
 ) -> Tagger:
-    """Maximise the likelihood of the labelled spans with Adam, on random windows of the texts."""
+    """Maximise the likelihood of the labelled spans with Adam, on random windows of the texts.
+
+    Windows are a fifth longer than the longest span, so a span of any length can be learned.
+    """
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
     if not kinds:
         raise ValueError("There are no labelled spans to learn from")
     random = np.random.default_rng(seed)
     symbols, tags = _training_stream(examples, kinds)
+    longest = max(span.end - span.start for _, spans in examples for span in spans)
+    batches = _training_windows(symbols, tags, max(_LEAST_WINDOW, longest * 6 // 5), random)
     weights = _initial_weights(2 * len(kinds), random)
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
     for step in range(1, steps + 1):
-        gradients = loss_gradients(weights, *_training_windows(symbols, tags, random))[1]
+        gradients = loss_gradients(weights, *next(batches))[1]
         scale = 1 / max(1.0, np.sqrt(sum(np.sum(part**2) for part in gradients)))
         rate = _LEARNING_RATE * min(1, step / 20, 2 * (1 - step / steps))
         for part, gradient, mean, square in zip(weights, gradients, means, squares):
@@ -313,7 +320,7 @@ def _training_stream(
     """All examples in a row, with gaps of varying length between them."""
     gaps = [chr(_NOTHING) * (1 + number % 5) ** 2 for number in range(len(examples))]
     texts = [text + gap for (text, _), gap in zip(examples, gaps)]
-    symbols = _symbols("".join(texts).ljust(_TRAINING_LENGTH + 1, chr(_NOTHING)))
+    symbols = _symbols("".join(texts).ljust(_LEAST_WINDOW + 1, chr(_NOTHING)))
     tags = np.zeros(len(symbols), np.intp)
     for offset, (_, spans) in zip(offsets_of([len(text) for text in texts]), examples):
         for kind, start, end in spans:
@@ -323,11 +330,24 @@ def _training_stream(
 
 
 def _training_windows(
-    symbols: np.ndarray, tags: np.ndarray, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Random windows. A span that an edge cuts through could not be recognised, and is blanked."""
-    starts = random.integers(len(symbols), size=_TRAINING_WINDOWS)
-    at = (starts + np.arange(_TRAINING_LENGTH + 1)[:, None]) % len(symbols)
-    goes_on = (tags[at] > 0) & (tags[at] % 2 == 0)
-    whole = ~(np.minimum.accumulate(goes_on[:-1]) | np.minimum.accumulate(goes_on[:0:-1])[::-1])
-    return (symbols[at[:-1]] * whole).astype(np.intp), tags[at[:-1]] * whole
+    symbols: np.ndarray, tags: np.ndarray, length: int, random: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of random windows. A span that an edge cuts could not be recognised, and is blanked.
+
+    Chance would seldom fit in a span that nearly fills a window, so each window that cuts one of
+    those is moved to hold it whole.
+    """
+    goes_on = (tags > 0) & (tags % 2 == 0)
+    inner_starts, ends = runs_of(goes_on)
+    is_long = (ends - inner_starts) * 6 // 5 >= _LEAST_WINDOW
+    firsts, ends = np.append(inner_starts[is_long] - 1, len(tags) + length), ends[is_long]
+    while True:
+        count = max(_LEAST_WINDOWS, _TRAINING_CHARACTERS // length)
+        starts = random.integers(len(symbols), size=count)
+        ahead = np.searchsorted(ends, starts, "right")
+        if (meets := firsts[ahead] < starts + length).any():
+            starts[meets] = random.integers(ends[ahead[meets]] - length, firsts[ahead[meets]] + 1)
+        at = (starts + np.arange(length + 1)[:, None]) % len(symbols)
+        cut = goes_on[at]
+        whole = ~(np.minimum.accumulate(cut[:-1]) | np.minimum.accumulate(cut[:0:-1])[::-1])
+        yield (symbols[at[:-1]] * whole).astype(np.intp), tags[at[:-1]] * whole

@@ -151,3 +151,15 @@ def test_report_on_the_sample(spark, sample_dir):
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
         assert not row.spans or re.search("[0-9@]", texts[row.doc_id])
+
+
+def test_a_span_of_a_hundred_characters_is_learned(spark):
+    def example(seed: int) -> tuple[str, list[Span]]:
+        before, digits = prose(seed % 40, seed) + " ", str(7 ** (200 + seed))[:100]
+        return f"{before}{digits} {prose(20, -seed)}", [Span("key", len(before), len(before) + 100)]
+
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    labelled = spark.createDataFrame(list(map(example, range(60))), schema)
+    learned = pii.train_tagger(labelled, steps=150, context=30)
+    texts, expected = zip(*map(example, range(100, 110)))
+    assert learned.spans(texts) == list(expected)
