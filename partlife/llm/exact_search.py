@@ -49,8 +49,8 @@ def search(
     """Each query's `k` best matches, or all if fewer: `query_id`, `rank`, `vec_id` and `score`.
 
     The best has the highest inner product or the least distance. Ties go to the smaller id, and a
-    query never matches its own id. Integer vectors get exact integer products. Queries are rows
-    as for `build_index`; unusable ones get no rows.
+    query never matches its own id. Integer vectors get exact integer products, and one beyond 62
+    bits is an error. Queries are rows as for `build_index`; unusable ones get no rows.
     """
     queries = usable_vectors(queries)
     if metric == "euclidean":
@@ -103,4 +103,7 @@ def _boxes(page: Page) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _negated_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return -np.sum(vectors * query, axis=1)
+    products = np.sum(vectors * query, axis=1)
+    if products.dtype.kind == "i" and np.abs(vectors @ query.astype(float)).max(initial=0) > 2**62:
+        raise OverflowError("An inner product of integer vectors exceeds 62 bits")
+    return -products

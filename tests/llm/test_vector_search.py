@@ -144,3 +144,10 @@ def test_empty_tables(odd_vectors, method):
     nothing = odd_vectors.limit(0)
     assert method.search(method.build_index(nothing), odd_vectors, 3).collect() == []
     assert method.search(method.build_index(odd_vectors), nothing, 3).collect() == []
+
+
+def test_an_integer_product_never_wraps_around(spark):
+    rows = [(0, [2**32]), (1, [2**31])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    with pytest.raises(Exception, match="exceeds 62 bits"):
+        exact_search.search(exact_search.build_index(vectors), vectors, k=1).collect()
