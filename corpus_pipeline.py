@@ -4,44 +4,71 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 is written as Parquet, so a lost executor costs at most a part of one stage.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partlife.llm import jaccard, language, packing, pii, quality, queries
+from partlife.llm import jaccard, language, packing, pii, quality, queries, secrets
+from partlife.operators.keyed import computed_once
 from partlife.storage.scratch import discard, materialize
 
+log = logging.getLogger(__name__)
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what importance resampling towards the documents labelled good does not select.
 
-    Without labels nothing is dropped. A null or empty text has the neutral weight of 1.
+    Without labels nothing is dropped. A null or empty text has the neutral weight of 1, and a long
+    one is weighed whole. Repeated rows stay or go together. Other columns pass through under any
+    name, and an empty table stays empty.
     """
     return quality.keep_selected(docs, queries.read(spark, sf_dir, "labels"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language is rejected, letterless ones too. Fill in a null `lang`."""
-    rows = docs.select("text", F.struct("*").alias("row"))
-    predicted = language.identify_languages(rows, language.train_language_model(docs))
+    """Drop documents whose language is rejected, letterless ones too. Fill in a null `lang`.
+
+    If no document has a `lang` to learn from, all stay and a warning is logged. A long text is
+    judged whole. Repeated rows stay or go together. Other columns pass through under any name, and
+    an empty table stays empty.
+    """
+    model = language.train_language_model(docs)
+    if not model.languages:
+        log.warning("No document has a language to learn from, so none is dropped for its language")
+        return docs
+    predicted = language.identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return predicted.where("accepted").select(filled.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each class of near duplicates. Wordless texts duplicate nothing."""
+    """Keep the least id of each class of near duplicates. Wordless texts duplicate nothing.
+
+    A long text is compared whole, and one of a repeated row with words stays. Other columns pass
+    through under any name, and an empty table stays empty.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as <EMAIL> and recount `n_chars`. Every row stays."""
-    redacted = pii.redact_personal_data(docs, pii.bootstrap_tagger(docs))
+    """Replace personal data and credentials by marks such as <EMAIL>, and recount `n_chars`.
+
+    Every row stays, repeated or not. A null text stays null, and a long one is read whole. Other
+    columns pass through under any name, and an empty table stays empty.
+    """
+    # Credentials go first, as the digits within one could pass for a card and split it.
+    cleared = computed_once(docs, "text", secrets.without_secrets(F.col("text")))
+    redacted = pii.redact_personal_data(cleared, pii.bootstrap_tagger(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token `ids` and its place in a sequence.
 
-    A null text is its end token alone. `packing.assemble_sequences` joins the pieces up.
+    A null or empty text is its end token alone, a long one gives several pieces, and a repeated row
+    is packed each time. Other columns are dropped, and an empty table gives no piece.
+    `packing.assemble_sequences` joins the pieces up.
     """
     return packing.pack_pieces(queries.token_pieces(docs))
 
