@@ -144,7 +144,7 @@ class _Twisted(NamedTuple):
 
 
 def _common_space(matrix: Bidiagonal, tied: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Inverse iteration from just above the tied eigenvalues. Each twist is a column of the inverse."""
+    """Inverse iteration from just above the tied values. Each twist is a column of the inverse."""
     twisted = _Twisted.of(matrix, tied[0] * (1 + _TIE / 2))
     inverse = twisted.solutions(np.arange(len(known))) / twisted.pivots
     vectors = np.random.default_rng(0).standard_normal((len(known), len(tied)))

@@ -4,7 +4,7 @@ The benchmark's word n-grams become a hash set, which is broadcast. Every window
 is looked up in it, and a hit counts only if its words are really the same. The corpus is not
 shuffled. A benchmark too large to broadcast is cut into shards, and each costs one more scan.
 
-Words are runs of ASCII letters and digits and of all other scripts' characters, with A to Z lowered.
+Words are runs of ASCII letters, digits and all non-ASCII characters, with A to Z lowered.
 """
 
 from collections.abc import Iterator
@@ -46,7 +46,8 @@ def find_contamination(
     its words if it has fewer. A word within any occurrence of one is hit. `spans` are the runs of
     hit words, as `first_word` and `end_word` and in code points as `start` and `end`, with the ends
     exclusive. `item_ids` are distinct and sorted as text; an item without an id hits but is not
-    named. Null and empty texts have no words. Repeated rows stay, and an empty benchmark hits nothing.
+    named. Null and empty texts have no words. Repeated rows and other columns stay, and an empty
+    benchmark hits nothing.
 
     A shard has at most `shard_bytes` of items and one more item, and its hash set is about eight
     times that size. A task needs about 20 bytes per byte of its longest text.
@@ -100,9 +101,8 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
     placed = scan_in_order(
         items.select("*", _digest()), [], ["item_id", "digest"], {"end": running_sum(size)}
     )
-    placed, last = materialize_measuring(
-        placed.selectExpr("item_id", "text", f"(end - 1) DIV {shard_bytes} AS shard"), F.max("shard")
-    )
+    placed = placed.selectExpr("item_id", "text", f"(end - 1) DIV {shard_bytes} AS shard")
+    placed, last = materialize_measuring(placed, F.max("shard"))
     return [placed.where(F.col("shard") == shard) for shard in range((last or 0) + 1)]
 
 
@@ -128,7 +128,7 @@ def _scan(rows: DataFrame, shard: DataFrame, window: int, earlier: DataFrame | N
 
 @dataclass(frozen=True)
 class _Table:
-    """The distinct windows of one length, by hash: where each begins, and the items that have it."""
+    """The distinct windows of one length, by hash: where each begins, and which items have it."""
 
     hashes: np.ndarray
     firsts: np.ndarray

@@ -1,8 +1,8 @@
 """A weighted grammar of conversation repairs in Chomsky normal form, and its CYK chart.
 
 A terminal stands for one turn: `s`, `u`, `a` or `o` (other) for its role, in upper case if its text
-is cut off, or `-` if it must go. A nonterminal says what a repair leaves of a span of turns: a legal
-run of roles, named by its first and last initial, or nothing. A chart cell holds the least
+is cut off, or `-` if it must go. A nonterminal says what a repair leaves of a span of turns: a
+legal run of roles, named by its first and last initial, or nothing. A chart cell holds the least
 (cost, audit) of each nonterminal, where the audit spells the edits: Delete, Insert, Keep, Rerole.
 
 Of two equally cheap audits of one span neither begins with the other, since what is left over could

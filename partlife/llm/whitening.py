@@ -59,7 +59,7 @@ def fit_whitening(
         return Whitening(count, sums, np.empty((len(sums), 0)), np.empty(0), np.empty(0))
     reduced = bidiagonal.bidiagonalise(factor / scale)
     values = bidiagonal.singular_values(reduced)
-    # A direction must stand out from the rounding of the factorisation and of the entries themselves.
+    # A direction must stand out from the rounding of the factorisation and of the entries.
     uncentred = math.hypot(*sums) / math.sqrt(count) / scale
     rounding = np.finfo(float).eps * (4 * max(len(sums), math.sqrt(count)) * values[0] + uncentred)
     kept = values[values > rounding][:components]

@@ -48,7 +48,8 @@ def plain_hits(text: str | None, items: list[tuple], window: int) -> tuple:
 
 
 def few_words(draw: random.Random, most: int) -> str:
-    words = draw.choices(["a", "A", "b", "7", "é", "É", "漢🚲", "overlongword"], k=draw.randint(0, most))
+    vocabulary = ["a", "A", "b", "7", "é", "É", "漢🚲", "overlongword"]
+    words = draw.choices(vocabulary, k=draw.randint(0, most))
     return "".join(word + draw.choice([" ", ", ", "\n", "_", "\0", "-["]) for word in words)
 
 

@@ -1,4 +1,4 @@
-"""The corpus pipeline, stage by stage. The address in it is made up for the test."""
+"""The corpus pipeline, stage by stage. The address and token in it are made up for the test."""
 
 import numpy as np
 import pytest
@@ -9,11 +9,13 @@ import corpus_pipeline
 from partlife.llm.packing import assemble_sequences
 from partlife.llm.pii import strict_spans
 from partlife.llm.queries import read
+from partlife.llm.secrets import scan_history
 from partlife.storage.scratch import materialize
+from tests.comparing import rows_of
 from tests.llm.corpus import DOCUMENTS, by_doc_id, prose, sample_column
 
 
-def test_each_stage_takes_effect(spark, sample_dir, tokenizer_dir):
+def test_each_stage_takes_effect(spark, sample_dir, tokenizer_dir, tmp_path):
     texts, labels = sample_column(sample_dir), sample_column(sample_dir, "quality", "labels")
     clean = next(texts[n] for n in labels if labels[n] and len(texts[n]) > 2000)
     reversed_words = " ".join(clean.split()[::-1])
@@ -21,7 +23,7 @@ def test_each_stage_takes_effect(spark, sample_dir, tokenizer_dir):
         "quality": "!! ".join(clean.upper().split()),
         "language": prose(200, letters="абвгдежзик"),
         "near_duplicates": f"{clean} and",
-        "personal_data": f"{reversed_words} jo.doe@mail.example and",
+        "personal_data": f"{reversed_words} token=made-up-value jo.doe@mail.example and",
     }
     ids = {stage: 10**6 + number for number, stage in enumerate(planted)}
     rows = [(ids[stage], text, None, None, None) for stage, text in planted.items()]
@@ -39,7 +41,8 @@ def test_each_stage_takes_effect(spark, sample_dir, tokenizer_dir):
     assert len(after["language"]) > 0.99 * len(after["quality"])
     assert ids["near_duplicates"] in after["language"].keys() - after["near_duplicates"].keys()
     assert after["personal_data"].keys() == after["near_duplicates"].keys()
-    assert after["personal_data"][ids["personal_data"]].endswith(" <EMAIL> and")
+    assert after["personal_data"][ids["personal_data"]].endswith(" <SECRET> <EMAIL> and")
+    assert scan_history(docs, str(tmp_path)).where("size(findings) > 0").isEmpty()
     assert not any(map(strict_spans, after["personal_data"].values()))
     assert docs.where("lang IS NULL OR n_chars != length(text)").isEmpty()
     packed = materialize(corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir))
@@ -51,6 +54,19 @@ def test_each_stage_takes_effect(spark, sample_dir, tokenizer_dir):
     assert tokens == [*tokenizer.encode(redacted, add_special_tokens=False).ids, 0]
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_without_any_labels(spark, odd_documents, tmp_path, name, stage):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    result = stage(spark, odd_documents, str(tmp_path))
+    rows = rows_of(odd_documents.drop("n_chars"))
+    if name == "packing":
+        assert rows_of(result.where("piece = 0"), "doc_id") == [row[:1] for row in rows]
+    else:
+        assert result.dtypes == odd_documents.dtypes
+        assert rows_of(result.drop("n_chars")) == (rows[:-1] if name == "near_duplicates" else rows)
+
+
 @pytest.mark.parametrize("rows, kept", [(99, {3, 5, 6, 7, 8}), (0, set())])
 def test_odd_and_empty_tables(spark, odd_documents, tmp_path, rows, kept):
     documents = odd_documents.withColumn("lang", F.lit("xx")).limit(rows)
