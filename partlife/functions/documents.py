@@ -99,7 +99,8 @@ def parse_record(text: ColumnOrName, keys: Sequence[str], members: str) -> Colum
     elements = F.from_json(text, f"{members} array<variant>", options)[members]
     in_pieces = F.when(is_object(text), _record(parse_object(others), elements))
     return with_value(
-        parse_object(text), lambda whole: F.when(whole.isNull(), in_pieces).otherwise(_record(whole))
+        parse_object(text),
+        lambda whole: F.when(whole.isNull(), in_pieces).otherwise(_record(whole)),
     )
 
 

@@ -136,7 +136,8 @@ def archive_download_folders(
         return [archive.add_state(earlier), archive.add_state(saves)]
 
     def sync() -> Release:
-        return sync_folders(plan_folders(saves, read("feed_requests")), read("detail_responses"), None)
+        plan = plan_folders(saves, read("feed_requests"))
+        return sync_folders(plan, read("detail_responses"), None)
 
     states, synced = concurrently(spark, archive_saves, sync)
     states.append(archive.add_edits(own_edits(synced)))

@@ -87,7 +87,7 @@ def open_dataset(spark: SparkSession, location: str) -> Dataset:
 
 
 def describe_dataset(dataset: Dataset) -> DataFrame:
-    """Per relation its declared keys, its rows, and the `orphan_rows` with a dangling foreign key."""
+    """Per relation its declared keys, its rows, and the `orphan_rows` whose references dangle."""
 
     def describe(name: str, declared: dict) -> DataFrame:
         keys = declared["foreign_keys"]
@@ -96,8 +96,8 @@ def describe_dataset(dataset: Dataset) -> DataFrame:
             referred = F.col(dataset.declared[target]["primary_key"]).alias(column)
             known = dataset.relations[target].select(referred, F.lit(True).alias("is_known"))
             dangles = F.isnotnull(column) & F.isnull("is_known")
-            rows = lookup(rows, known, [column]).withColumn("is_orphan", F.col("is_orphan") | dangles)
-            rows = rows.drop("is_known")
+            rows = lookup(rows, known, [column])
+            rows = rows.withColumn("is_orphan", F.col("is_orphan") | dangles).drop("is_known")
         return rows.agg(
             F.lit(name).alias("relation"),
             F.lit(declared["kind"]).alias("kind"),
@@ -113,7 +113,7 @@ def describe_dataset(dataset: Dataset) -> DataFrame:
 def reopen_stored_relations(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a dataset, copy its files elsewhere, and describe the copy as a new session finds it."""
+    """Store a dataset, copy its files elsewhere, and describe the copy in a new session."""
     original = store_dataset(read_snapshot(spark, data_dir), output).root
     copy = scratch_folder(spark, "copy")
     copy_folder(spark, str(original), copy)

@@ -1,7 +1,7 @@
 """The update job over accounts' download folders, the same files that the folder conversion reads.
 
-The given folders are never changed. A sync publishes its edits, the documents that it writes and the
-files that it supersedes, and reads no file but the component lists.
+The given folders are never changed. A sync publishes its edits, the documents that it writes and
+the files that it supersedes, and reads no file but the component lists.
 """
 
 from dataclasses import dataclass
@@ -10,13 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partlife.functions.documents import elements_at, number_at, parse_object, string_at
-from partlife.operators.keyed import computed_once, first_per_key, lookup
+from partlife.functions.documents import elements_at, number_at, string_at
+from partlife.operators.keyed import first_per_key, lookup
 from partlife.plans import refresh
 from partlife.service import COMPONENT_FEEDS
 from partlife.session import concurrently
 from partlife.sources import saves as saved
 from partlife.sources.folders import DETAIL_FOLDER, LIST_FILES
+from partlife.sources.records import detail_record
 from partlife.sources.tables import read_table
 from partlife.storage.folder_copies import write_folders
 from partlife.storage.folder_edits import with_edits, write_edits
@@ -116,8 +117,10 @@ def sync_folders(
 def describe_details(saves: DataFrame, release: Release) -> DataFrame:
     """Each detail file that the folders have or should have after a sync: its fate and content."""
     details = saved.current_files(with_edits(saves, release)).where("file_name IS NOT NULL")
-    entries = F.coalesce(F.array_size(elements_at("document", "$.installations")), F.lit(0))
-    contents = computed_once(details, "document", parse_object("body")).select(
+    members = F.coalesce("members", elements_at("document", "$.installations"))
+    entries = F.coalesce(F.array_size(members), F.lit(0))
+    parsed = F.inline(F.array(detail_record("body"))).alias("document", "members")
+    contents = details.select(*_DETAIL_KEY, parsed).select(
         *_DETAIL_KEY,
         F.lit("kept").alias("otherwise"),
         string_at("document", "$.component.name").alias("component_name"),

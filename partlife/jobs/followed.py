@@ -2,8 +2,8 @@
 
 Beside the relations lie the folders' typed records, an index from each id to the folders that
 mention it, each component's placement, and the members of the lifetime groups. A change goes from
-the records that differ to their ids, on to whatever is mounted on those, and then to the groups that
-any of these leave or join. Every step reads stored rows by key and writes only those that differ.
+the records that differ to their ids, on to whatever is mounted on those, and then to the groups
+that any of these leave or join. Every step reads stored rows by key and writes those that differ.
 """
 
 from collections.abc import Mapping
@@ -53,7 +53,7 @@ _MOST_FOLDER_HOPS = 8
 
 
 class FollowedTables:
-    """The tables under `root`. A release names one version of each, so no reader sees half a run."""
+    """The tables under `root`. A release names a version of each, so no reader sees half a run."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -61,6 +61,7 @@ class FollowedTables:
             name: KeyedTable(spark, f"{root}/{name}", keys, lookup_by=lookup_by)
             for name, (keys, lookup_by) in _KEYS.items()
         }
+        self.records, self.mentions = self.tables[_RECORDS], self.tables[_MENTIONS]
 
     def are_in(self, release: Release | None) -> bool:
         return release is not None and self.tables.keys() <= release.notes.keys()
@@ -81,6 +82,7 @@ class FollowedTables:
     def rebuild(self, records: DataFrame, draft: Release) -> None:
         """Replace everything by what the `sound_records` of all folders give."""
         snapshot = snapshot_of_records(records)
+        merged = normalize.merge_records(snapshot.bike_list, snapshot.component_list)
 
         def store(tables: Mapping[str, DataFrame]) -> None:
             concurrently(self.spark, *(partial(self.tables[n].replace, tables[n]) for n in tables))
@@ -94,7 +96,7 @@ class FollowedTables:
         placed, merged, *_ = concurrently(
             self.spark,
             store_histories,
-            lambda: materialize(normalize.merge_records(snapshot.bike_list, snapshot.component_list)),
+            partial(materialize, merged),
             lambda: store(_bike_tables(materialize(unique_bikes(snapshot.bike_list)))),
             lambda: store({_RECORDS: records, _MENTIONS: reach.mentions(records)}),
         )
@@ -103,17 +105,19 @@ class FollowedTables:
         store(tables | {_MEMBERS: members, LIFETIMES: lifetime_analysis(members)})
         self._conclude(draft, [_census(n, self.tables[n].read(), 1) for n in _OPEN_TABLES])
 
-    def update(self, folders: DataFrame, records: DataFrame, previous: Release, draft: Release) -> None:
-        """Replace the stored records of `folders` by their new `sound_records`, with all effects."""
+    def update(
+        self, folders: DataFrame, records: DataFrame, previous: Release, draft: Release
+    ) -> None:
+        """Replace the stored records of `folders` by their new `sound_records`, and follow up."""
         for name, table in self.tables.items():
             table.revert(previous.notes[name])
-        stale = self.tables[_RECORDS].rows_for(folders)
-        changes, _ = concurrently(
+        stale = self.records.rows_for(folders)
+        differing, _ = concurrently(
             self.spark,
-            partial(apply_differences, self.tables[_RECORDS], stale, records),
-            partial(apply_differences, self.tables[_MENTIONS], *map(reach.mentions, (stale, records))),
+            partial(apply_differences, self.records, stale, records),
+            partial(apply_differences, self.mentions, *map(reach.mentions, (stale, records))),
         )
-        touched = materialize(reach.mentions(_sides(changes, "before", "after")))
+        touched = materialize(reach.mentions(_sides(differing, "before", "after")))
         bikes, components, _ = concurrently(
             self.spark,
             partial(self._follow_bikes, reach.in_role(touched, reach.BIKE)),
@@ -121,7 +125,7 @@ class FollowedTables:
             partial(self._follow_installations, reach.in_role(touched, reach.INSTALLATION)),
         )
         changes = bikes | components
-        self._follow_lifetimes(changes, previous)
+        self._follow_lifetimes(self._follow_members(changes, previous))
         counts = [
             _census(name, _sides(changes[name], side), weight)
             for name in _OPEN_TABLES
@@ -130,20 +134,20 @@ class FollowedTables:
         self._conclude(draft, [previous.read(_PAYLOAD_KEYS), *counts])
 
     def _conclude(self, draft: Release, counts: list[DataFrame]) -> None:
-        census = union_all(counts).groupBy("relation", "key", "kind").agg(F.sum("rows").alias("rows"))
-        draft.write(_PAYLOAD_KEYS, census.where("rows > 0"))
+        by_kind = union_all(counts).groupBy("relation", "key", "kind")
+        draft.write(_PAYLOAD_KEYS, by_kind.agg(F.sum("rows").alias("rows")).where("rows > 0"))
         draft.notes = {name: table.version() for name, table in self.tables.items()}
 
     def _holding(self, ids: DataFrame) -> Snapshot:
         """The records of all folders that mention one of some (`role`, `id`)."""
-        folders = self.tables[_MENTIONS].rows_for(ids)
-        return snapshot_of_records(self.tables[_RECORDS].rows_for(folders))
+        return snapshot_of_records(self.records.rows_for(self.mentions.rows_for(ids)))
 
     def _make_equal(self, keys: DataFrame, wanted: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Give each table the `wanted` rows for these keys, and return its `differences`."""
 
         def apply(name: str) -> DataFrame:
-            return apply_differences(self.tables[name], self.tables[name].rows_for(keys), wanted[name])
+            table = self.tables[name]
+            return apply_differences(table, table.rows_for(keys), wanted[name])
 
         return dict(zip(wanted, concurrently(self.spark, *(partial(apply, n) for n in wanted))))
 
@@ -167,51 +171,52 @@ class FollowedTables:
         return self._make_equal(_component_keys(ids), _component_tables(merged, placed))
 
     def _follow_placements(self, touched: DataFrame) -> DataFrame:
-        needed, moving = self._hierarchy_around(touched)
-        nodes = reach.in_role(touched.unionByName(reach.mentions(moving)), reach.HISTORY)
-        nodes = materialize(nodes.selectExpr("id AS component_id"))
-        placed = placements_in(snapshot_of_records(needed).details).join(nodes, "component_id", "semi")
-        return self._make_equal(nodes, {_PLACEMENTS: placed})[_PLACEMENTS]
+        needed = self._hierarchy_around(touched)
+        moving = touched.unionByName(reach.mentions(needed.where("may_move")))
+        nodes = materialize(reach.in_role(moving, reach.HISTORY).selectExpr("id AS component_id"))
+        placed = placements_in(snapshot_of_records(needed).details)
+        wanted = {_PLACEMENTS: placed.join(nodes, "component_id", "semi")}
+        return self._make_equal(nodes, wanted)[_PLACEMENTS]
 
-    def _hierarchy_around(self, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The records needed to place all components that may have moved, and those that hold them.
+    def _hierarchy_around(self, touched: DataFrame) -> DataFrame:
+        """The records whose components `may_move`, and all others that placing those takes.
 
         Mounts rarely lead out of a folder, so they are traced a folder at a time, however deep.
         """
-        copies = reach.in_role(touched, reach.INSTALLATION).selectExpr("id", "role", "true AS may_move")
-        leads = copies.unionByName(reach.hierarchy_leads(touched, F.lit(True)))
-        known = touched.selectExpr("folder", "true AS may_move").limit(0)
-        held = [self.tables[_RECORDS].read().limit(0).withColumn("may_move", F.lit(True))]
+        everything = self.records.read().withColumn("may_move", F.lit(True))
+        held, leads = [everything.limit(0)], reach.first_leads(touched)
+        known = held[0].select("folder", "may_move")
+        is_known = F.expr("folder = known_folder AND may_move <= known_to_move")
         for _ in range(_MOST_FOLDER_HOPS):
-            found = self.tables[_MENTIONS].rows_for(leads)
-            found = found.join(leads.distinct(), ["role", "id"]).groupBy("folder")
-            found = found.agg(F.max("may_move").alias("may_move"))
-            is_known = F.expr("folder = known_folder AND may_move <= known_to_move")
-            found = found.join(known.toDF("known_folder", "known_to_move"), is_known, "anti")
-            new, count = materialize_measuring(found, F.count("*"))
+            found = _by_folder(self.mentions.rows_for(leads).join(leads.distinct(), ["role", "id"]))
+            new, count = materialize_measuring(
+                found.join(known.toDF("known_folder", "known_to_move"), is_known, "anti"),
+                F.count("*"),
+            )
             if not count:
                 # A folder that was first only needed and then found to move was fetched twice.
-                last = known.groupBy("folder").agg(F.max("may_move").alias("may_move"))
-                needed = union_all(held).join(materialize(last), ["folder", "may_move"], "semi")
-                return needed, needed.where("may_move")
+                return union_all(held).join(materialize(_by_folder(known)), known.columns, "semi")
             known = known.unionByName(new)
-            held.append(lookup(self.tables[_RECORDS].rows_for(new), new, ["folder"], "inner"))
+            held.append(lookup(self.records.rows_for(new), new, ["folder"], "inner"))
             mentioned = lookup(reach.mentions(held[-1]), new, ["folder"], "inner")
-            leads = materialize(reach.hierarchy_leads(mentioned, "may_move"))
-        everything = self.tables[_RECORDS].read()
-        return everything, everything
-
-    def _follow_lifetimes(self, changes: Mapping[str, DataFrame], previous: Release) -> None:
-        """Move the members that changed or whose bike's name did, and add their groups up again."""
-        ids = changes["components"].select("id").union(changes["component_usage"].select(f"{SOURCE}.id"))
-        renamed = changes["bikes"].where("NOT before.name <=> after.name")
-        renamed = renamed.selectExpr("id AS bike_id", "before.name AS bike", "after.name AS new_name")
+            leads = materialize(reach.further_leads(mentioned))
+        return everything
+
+    def _follow_members(self, changes: Mapping[str, DataFrame], previous: Release) -> DataFrame:
+        """Move the members that changed or whose bike's name did, and return the `differences`."""
+        members, usage = self.tables[_MEMBERS], changes["component_usage"]
+        ids = changes["components"].select("id").union(usage.select(f"{SOURCE}.id"))
+        renamed = (
+            changes["bikes"]
+            .where("NOT before.name <=> after.name")
+            .selectExpr("id AS bike_id", "before.name AS bike", "after.name AS new_name")
+        )
 
         def members_at(versions: Mapping[str, int]) -> DataFrame:
             def fetch(name: str, keys: DataFrame) -> DataFrame:
                 return self.tables[name].rows_for(keys, versions.get(name))
 
-            rows = {name: fetch(name, _component_keys(ids)) for name in ("components", "component_usage")}
+            rows = {n: fetch(n, _component_keys(ids)) for n in ("components", "component_usage")}
             bikes = fetch("bikes", rows["components"].selectExpr("bike_id AS id"))
             return lifetime_members(rows | {"bikes": bikes})
 
@@ -219,19 +224,25 @@ class FollowedTables:
             self.spark,
             partial(members_at, previous.notes),
             partial(members_at, {}),
-            partial(self.tables[_MEMBERS].rows_for, renamed),
+            partial(members.rows_for, renamed),
         )
         others = lookup(namesakes, renamed, ["bike_id", "bike"], "inner").join(ids, "id", "anti")
-        moves = apply_differences(
-            self.tables[_MEMBERS],
+        return apply_differences(
+            members,
             before.unionByName(others.drop("new_name")),
             after.unionByName(others.drop("bike").withColumnRenamed("new_name", "bike")),
         )
-        groups = _sides(moves, "before", "after").select(*LIFETIME_KEY)
-        members = lookup(self.tables[_MEMBERS].rows_for(groups), groups.distinct(), LIFETIME_KEY, "semi")
+
+    def _follow_lifetimes(self, moves: DataFrame) -> None:
+        groups = _sides(moves, "before", "after").select(*LIFETIME_KEY).distinct()
+        members = lookup(self.tables[_MEMBERS].rows_for(groups), groups, LIFETIME_KEY, "semi")
         self._make_equal(groups, {LIFETIMES: lifetime_analysis(members)})
 
 
+def _by_folder(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("folder").agg(F.max("may_move").alias("may_move"))
+
+
 def _bike_tables(first_rows: DataFrame) -> dict[str, DataFrame]:
     return {
         "bikes": normalize.bikes(first_rows, KEPT_NULLS),

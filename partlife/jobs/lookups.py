@@ -18,6 +18,7 @@ from partlife.plans.normalize import source_column, without_source
 from partlife.plans.screening import Screening
 from partlife.session import concurrently
 from partlife.sources.tables import Snapshot, read_snapshot
+from partlife.storage.pages import is_among
 from partlife.storage.releases import Release
 from partlife.storage.scratch import discard, materialize_measuring
 
@@ -57,7 +58,8 @@ def store_lookups(
 
         entries = draft.read(table).unpivot(part, list(SEARCHED_COLUMNS[table]), "column", "value")
         entries = entries.toDF("part", "column", "value").dropna().distinct()
-        index = entries.withColumn("slot", _slot_of(F.col("value"), parts)).hint("rebalance", "slot")
+        slot = _slot_of(F.col("value"), parts)
+        index = entries.withColumn("slot", slot).hint("rebalance", "slot")
         draft.write_parts(_index_of(table), index, "slot", ("column", "value"))
 
     concurrently(snapshot.spark, *(partial(store, table) for table in SEARCHED_COLUMNS))
@@ -71,10 +73,10 @@ def find(release: Release, lookup: str, values: Sequence[str | None]) -> DataFra
     wanted = [value for value in values if value is not None]
     slots = F.array(*(_slot_of(F.lit(value), release.notes[table]) for value in wanted))
     (slots,) = release.root.spark.sql("VALUES 1").select(slots).first()
-    entries = _entries(release, lookup, slots).where(F.col("value").isin(wanted))
+    entries = _entries(release, lookup, slots).where(is_among("value", wanted))
     # However common a value is, this brings the driver at most one number per part.
     (parts,) = entries.agg(F.collect_set("part")).first()
-    found = release.read(table, parts).where(F.col(column).isin(wanted))
+    found = release.read(table, parts).where(is_among(column, wanted))
     return found.drop(release.part_column(table))
 
 

@@ -51,7 +51,7 @@ def publish_names(release: Release, namespace: str) -> None:
     for space in (public, private):
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {space}")
     for name in names.values():
-        catalog.require_replaceable(spark, name)
+        catalog.require_replaceable(spark, name, may_be_view=True)
 
     for name in BASE_TABLES:
         _define_version(release, name, versions[name])

@@ -63,7 +63,8 @@ def first_roots(choices: DataFrame, *extras: Column) -> DataFrame:
 
     deep = _still_open(choices.where(is_usable), shallow)
     # Rebalancing keeps a neighbourhood together only while it fits Spark's advisory partition size.
-    nearby = deep.hint("rebalance", "neighbourhood").selectExpr("*", "0 AS share", "true AS is_start")
+    nearby = deep.hint("rebalance", "neighbourhood")
+    nearby = nearby.withColumns({"share": F.lit(0), "is_start": F.lit(True)})
     searched, unfinished = _search_in_tasks(nearby, _STEPS_PER_TASK)
     found = searched.where("root IS NOT NULL").select("node", "root")
     if unfinished:
@@ -222,14 +223,15 @@ def _contracted(choices: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataF
         if counts.singles <= 0.1 * before:
             choices, counts = _tidied(_without_chords(choices))
         if counts.singles:
-            shortcuts = materialize(follow_chains(choices.where("is_single").select("node", "parent")))
+            links = choices.where("is_single").select("node", "parent")
+            shortcuts = materialize(follow_chains(links))
             stand_ins = materialize(skipping(stand_ins, "node", shortcuts))
             choices, counts = _tidied(skipping(choices.where("NOT is_single"), "parent", shortcuts))
     return choices, stand_ins
 
 
 def _tidied(choices: DataFrame) -> tuple[DataFrame, Row]:
-    """The choices without loops and repeats, and the number of `nodes` and of `singles` among them."""
+    """The choices without loops and repeats, and how many `nodes` and `singles` there are."""
     choices = choices.select("node", "place", "parent", "root").where("NOT node <=> parent")
     choices = first_per_key(choices, ["node", "parent"], "place")
     nodes = choices.groupBy("node").agg(F.count("*").alias("degree"), F.min("place").alias("first"))

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partlife.functions import ColumnOrName, as_column
 from partlife.service import COMPONENT_TARGET
 
 # The roles in which a folder can mention an id: it has a record of that bike, component or
@@ -35,21 +34,30 @@ def in_role(mentioned: DataFrame, role: str) -> DataFrame:
     return mentioned.where(F.col("role") == role)
 
 
-def hierarchy_leads(mentioned: DataFrame, may_move: ColumnOrName) -> DataFrame:
+def first_leads(touched: DataFrame) -> DataFrame:
+    """`further_leads` from what changed records mention.
+
+    Another copy of a changed installation may now win or lose, so its component may move too.
+    """
+    moving = touched.select("role", "id", F.lit(True).alias("may_move"))
+    return in_role(moving, INSTALLATION).unionByName(further_leads(moving))
+
+
+def further_leads(mentioned: DataFrame) -> DataFrame:
     """The (`role`, `id`) by which to find the other folders that bear on these histories.
 
     Placing a component takes its whole history, that of its carriers, and every copy of their
     installations. If it `may_move`, so may whatever is mounted on it, and the lead says so.
     """
 
-    def lead(role: str, is_followed: Column, moves: bool = False) -> Column:
-        return F.when(is_followed, F.struct(F.lit(role).alias("role"), F.lit(moves).alias("may_move")))
+    def lead(role: str, may_move: bool = False) -> Column:
+        return F.struct(F.lit(role).alias("role"), F.lit(may_move).alias("may_move"))
 
     role = F.col("role")
-    is_moving = (role == HISTORY) & as_column(may_move)
+    is_moving = (role == HISTORY) & F.col("may_move")
     leads = F.array(
-        lead(INSTALLATION, role == INSTALLATION),
-        lead(HISTORY, (role == CARRIER) | is_moving),
-        lead(CARRIER, is_moving, moves=True),
+        F.when(role == INSTALLATION, lead(INSTALLATION)),
+        F.when((role == CARRIER) | is_moving, lead(HISTORY)),
+        F.when(is_moving, lead(CARRIER, may_move=True)),
     )
     return mentioned.select("id", F.inline(F.array_compact(leads)))

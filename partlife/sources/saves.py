@@ -168,5 +168,6 @@ def missing_lists(saves: DataFrame) -> DataFrame:
 
 def warn_of_missing_lists(saves: DataFrame) -> None:
     """Log, for each list, how many folders lack it and one that does."""
-    for finding in missing_lists(saves).groupBy("path").agg(F.count("*"), F.min("folder")).collect():
+    findings = missing_lists(saves).groupBy("path").agg(F.count("*"), F.min("folder"))
+    for finding in findings.collect():
         log.warning("%s is missing in %d folders, such as %s, and counts as empty", *finding)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partlife.functions import unused_name
+from partlife.storage.pages import SMALL_PAGES
 
 
 class Buckets(NamedTuple):
@@ -42,7 +43,7 @@ def write_bucketed(rows: DataFrame, path: str, buckets: Buckets) -> None:
     writer = rows.withColumn(bucket, buckets.number()).hint("rebalance", bucket).drop(bucket).write
     name = _unused_name("writing")
     writer.bucketBy(buckets.count, buckets.key).sortBy(buckets.key).saveAsTable(
-        name, "parquet", path=path
+        name, "parquet", path=path, **SMALL_PAGES
     )
     rows.sparkSession.sql(f"DROP TABLE {name}")
 
@@ -75,8 +76,8 @@ def is_lasting(spark: SparkSession) -> bool:
     return not is_built_in or spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
 
 
-def require_replaceable(spark: SparkSession, name: str) -> None:
-    if _kind_of(spark, name) == "MANAGED":
+def require_replaceable(spark: SparkSession, name: str, may_be_view: bool = False) -> None:
+    if _kind_of(spark, name) not in (None, "EXTERNAL", "VIEW" if may_be_view else None):
         raise ValueError(f"{name} is not an external table, so replacing it would delete its data")
 
 

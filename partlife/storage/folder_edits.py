@@ -26,8 +26,9 @@ def with_edits(saves: DataFrame, release: Release | None) -> DataFrame:
     origin = F.lit(str(release.root))
     if "edited_in" in saves.columns:
         saves = saves.where(~F.col("edited_in").eqNullSafe(origin))
-    edits = saves.sparkSession.read.schema(release.schema(names[0]))
-    return union_all([saves, edits.parquet(*map(release.path, names)).withColumn("edited_in", origin)])
+    reader = saves.sparkSession.read.schema(release.schema(names[0]))
+    edits = reader.parquet(*map(release.path, names))
+    return union_all([saves, edits.withColumn("edited_in", origin)])
 
 
 def own_edits(release: Release) -> DataFrame:

@@ -1,15 +1,17 @@
 """Upserts and deletes on plain Parquet."""
 
-from collections.abc import Collection, Sequence
-from functools import partial
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from partlife.operators.keyed import first_per_key, lookup, union_all
 from partlife.session import empty_table, shuffle_partitions
 from partlife.storage.catalog import Buckets, read_bucketed, read_some_buckets, write_bucketed
+from partlife.storage.pages import MOST_LISTED_VALUES, is_among
 from partlife.storage.releases import Release
 from partlife.storage.scratch import materialize_measuring
 
@@ -77,18 +79,23 @@ class KeyedTable:
     def rows_for(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows whose key, or else `lookup_by`, columns equal those of some row in `keys`.
 
-        Few keys are broadcast to the files that can hold them. Many are joined to all buckets.
+        Many keys are joined to all buckets. Fewer are broadcast to the files that can hold them,
+        and a few hundred also pick the pages to read within those files.
         """
         release = Release.current(self.spark, self.root, version)
         # A hash depends on the type, so the keys must have the stored one.
         key = self._key().cast(release.schema(_BASE).toNullable()[_KEY].dataType).alias(_KEY)
         size = F.zeroifnull(F.sum(F.octet_length(F.to_json(_KEY))))
-        wanted, (size, buckets) = materialize_measuring(
-            keys.select(key).distinct(), F.struct(size, F.collect_set(_buckets(release).number()))
-        )
+        measure = F.struct(F.count("*"), size, F.collect_set(_buckets(release).number()))
+        wanted, (count, size, buckets) = materialize_measuring(keys.select(key).distinct(), measure)
         if size > _MOST_BROADCAST_BYTES:
-            return self._rows(release, wanted)
-        return self._rows(release, F.broadcast(wanted), set(buckets))
+            return self._rows(release, lambda rows: rows.join(wanted, _KEY, "semi"))
+        on_pages = _may_be_among(wanted) if 0 < count <= MOST_LISTED_VALUES else F.lit(True)
+
+        def among(rows: DataFrame) -> DataFrame:
+            return rows.where(on_pages).join(F.broadcast(wanted), _KEY, "semi")
+
+        return self._rows(release, among, set(buckets))
 
     def keys_changed(self, since: int, until: int) -> DataFrame:
         """The key columns of at least all rows that differ between two versions."""
@@ -144,7 +151,8 @@ class KeyedTable:
         if version != self.version():
             earlier = Release.current(self.spark, self.root, version)
             draft = Release.draft(self.spark, self.root)
-            draft.tables, draft.notes = earlier.tables, earlier.notes | {"replaced_at": draft.number}
+            draft.tables = earlier.tables
+            draft.notes = earlier.notes | {"replaced_at": draft.number}
             draft.publish()
 
     def _key(self) -> Column:
@@ -164,32 +172,36 @@ class KeyedTable:
         else:
             keyed = changes.select("*", self._key())
             parted = keyed.withColumn(_PART, _buckets(draft).number() % parts).drop(_KEY)
-            draft.write_parts(name, parted.hint("rebalance", _PART), _PART)
+            draft.write_parts(name, parted.hint("rebalance", _PART), _PART, self.lookup_by)
         draft.publish()
 
     def _rows(
-        self, release: Release, wanted: DataFrame | None = None, buckets: Collection[int] | None = None
+        self,
+        release: Release,
+        among: Callable[[DataFrame], DataFrame] | None = None,
+        buckets: Collection[int] | None = None,
     ) -> DataFrame:
-        """All rows or the `wanted` ones, from all files or those of the given `buckets`."""
+        """All rows or those `among` some keys, from all files or those of the given `buckets`."""
         base = self.spark, release.path(_BASE), release.schema(_BASE)
         has_changes = len(release.tables) > 1
         if buckets is not None:
             rows = read_some_buckets(*base, buckets)
-        elif has_changes or wanted is not None:
+        elif has_changes or among:
             rows = read_bucketed(*base, _buckets(release))
         else:
             rows = release.read(_BASE)
-        rows = _among(rows, wanted)
+        among = among or (lambda everything: everything)
+        rows = among(rows)
         if not has_changes:
             return rows.drop(_KEY)
 
         # Unless the lookup columns are part of the key, a change in any group may have moved a row.
         if set(self.lookup_by) <= set(self.keys):
-            changes = _among(self._changes(release, buckets), wanted)
+            changes = among(self._changes(release, buckets))
             latest = self._latest(changes)
         else:
             changes = self._changes(release)
-            latest = _among(self._latest(changes), wanted)
+            latest = among(self._latest(changes))
         if self.lookup_by == self.keys:
             untouched = rows.join(changes.select(_KEY), _KEY, "anti")
         else:
@@ -218,8 +230,20 @@ def _change_parts(release: Release) -> int:
     return min(release.notes["buckets"], release.row_count(_BASE) // _LEAST_ROWS_PER_PART + 1)
 
 
-def _among(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    return rows if wanted is None else rows.join(wanted, _KEY, "semi")
+def _may_be_among(wanted: DataFrame) -> Column:
+    """A filter that the rows of a few `wanted` keys pass, on the key's text and integer fields."""
+
+    def fields_of(struct: StructType, prefix: str = "") -> Iterator[str]:
+        for field in struct:
+            if isinstance(field.dataType, StructType):
+                yield from fields_of(field.dataType, f"{prefix}{field.name}.")
+            elif isinstance(field.dataType, StringType | IntegralType):
+                yield prefix + field.name
+
+    keys = wanted.select(f"{_KEY}.*")
+    fields = list(fields_of(keys.schema))
+    values = map(set, zip(*keys.select(*fields).collect()))
+    return reduce(and_, map(is_among, fields, values), F.lit(True))
 
 
 def _surviving(changes: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from partlife.session import empty_table
 from partlife.storage.location import Location
+from partlife.storage.pages import SMALL_PAGES
 from partlife.storage.scratch import scratch_folder
 
 
@@ -97,9 +98,10 @@ class Release:
 
         Each task writes a file for every part that it holds, so arrange the rows by part first.
         """
-        counter = Observation()
-        counted = rows.observe(counter, F.count("*").alias("rows"), F.collect_set(part).alias("parts"))
-        counted.sortWithinPartitions(part, *order).write.partitionBy(part).parquet(self.path(name))
+        counter, parts = Observation(), F.collect_set(part).alias("parts")
+        counted = rows.observe(counter, F.count("*").alias("rows"), parts)
+        writer = counted.sortWithinPartitions(part, *order).write.options(**SMALL_PAGES)
+        writer.partitionBy(part).parquet(self.path(name))
         counts = counter.get
         self._record(name, rows.schema, {"rows": counts["rows"], "parts": sorted(counts["parts"])})
 

@@ -25,7 +25,8 @@ DETAIL = "component_details/_c1--chain.json"
 
 
 def files_under(root: Path) -> dict[str, bytes]:
-    return {str(file.relative_to(root)): file.read_bytes() for file in root.rglob("*") if file.is_file()}
+    files = (file for file in root.rglob("*") if file.is_file())
+    return {str(file.relative_to(root)): file.read_bytes() for file in files}
 
 
 def create(root: Path, files: dict[str, bytes]) -> str:
@@ -50,7 +51,8 @@ def test_the_sample_archives_as_in_plain_python(spark, sample_dir):
     second = digests(saves)
     expected = [(1, *file, "added", None, digest) for file, digest in first.items()]
     for file, digest in second.items() - first.items():
-        expected.append((2, *file, "changed" if file in first else "added", first.get(file), digest))
+        change = "changed" if file in first else "added"
+        expected.append((2, *file, change, first.get(file), digest))
     for folder, name, _, outcome, *_ in plain_folders.synced_details(saves, *logs):
         file = folder, f"component_details/{name}"
         if outcome in ("written", "removed"):
@@ -60,9 +62,9 @@ def test_the_sample_archives_as_in_plain_python(spark, sample_dir):
 
 
 def test_real_folders_come_back_byte_for_byte(spark, tmp_path, monkeypatch):
-    first = {"_old/.x": b"", "a é/photo.gz": bytes(range(256)), f"a é/{BIKES}": b"[]\r\n", "b/x": b"1"}
-    second = {name: content for name, content in first.items() if name != "b/x"}
-    second |= {f"a é/{BIKES}": b"[", "c/_SUCCESS": b""}
+    first = {"_old/.x": b"", "a é/photo.gz": bytes(range(256)), f"a é/{BIKES}": b"[]\r\n"}
+    second = first | {f"a é/{BIKES}": b"[", "c/_SUCCESS": b""}
+    first["b/x"] = b"1"
     archive = FolderArchive(spark, str(tmp_path / "archive"))
     main(["archive-folders", create(tmp_path / "first", first), archive.root], spark)
     later = saved.read_saves(spark, create(tmp_path / "second", second))
@@ -120,7 +122,8 @@ def test_a_repair_worked_out_by_hand(spark, tmp_path):
         (INSTALLED, "wrong_kind", "refetch", None, None),
         (SPARE, "missing", "refetch", None, None),
     ]
-    assert rows_of(release.read(repair.QUARANTINE), "body") == [(None,), (" ",), ("[] junk",), ("null",)]
+    damaged = release.read(repair.QUARANTINE)
+    assert rows_of(damaged, "body") == [(None,), (" ",), ("[] junk",), ("null",)]
     assert (release.row_count(repair.TO_FETCH), own_edits(release).count()) == (3, 4)
 
     repaired = with_edits(saves, release)

@@ -1,4 +1,4 @@
-"""Relations that follow changing folders. The records and broken files are made up for the tests."""
+"""Relations that follow changing folders. All files are made up for the tests."""
 
 from collections import Counter
 
@@ -50,7 +50,8 @@ def test_a_change_reaches_other_folders_but_no_further(spark, tmp_path, monkeypa
         save("a", INSTALLED, [component("wheel", usage={"_source": "text"})]),
         document("a", "wheel", mount("wheel", "fork")),
     ]
-    add_file(data_dir, "account_files", [{**row, "file_id": 0, "saved_at": at(days=1)} for row in later])
+    later = [row | {"file_id": -n, "saved_at": at(days=1)} for n, row in enumerate(later)]
+    add_file(data_dir, "account_files", later)
     saves = read_table(spark, data_dir, "account_files")
 
     with monkeypatch.context() as patch, pytest.raises(AttributeError):

@@ -24,7 +24,9 @@ def release(spark, hostile_dir, tmp_path_factory) -> Release:
     return convert(read_snapshot(spark, hostile_dir), str(root))
 
 
-def test_a_fresh_session_finds_the_latest_publication(spark, release, tmp_path, caplog, monkeypatch):
+def test_a_fresh_session_finds_the_latest_publication(
+    spark, release, tmp_path, caplog, monkeypatch
+):
     keys = {"rides": 1, "a.b": None, "_source": "app", "_key": 1, "_rank": 1}
     bikes = [bike("B1", name=None, usage=json.dumps(keys))]
     found = publish_named_relations(spark, write_tables(tmp_path, bike_list=bikes), None, "fleet")
@@ -65,12 +67,12 @@ def test_the_published_summary_goes_by_the_named_usage_table(spark, tmp_path):
         listing("c3", "retired", initial_usage=usage(8000, usage_type="current")),
     ]
     publish_named_relations(spark, write_tables(tmp_path, component_list=listed), None, "a_shop")
-    summary = spark.table("a_shop.component_summary")
-    assert rows_of(summary, "name", "distance_km") == [("c1", 1), ("c1", 3), ("c2", None), ("c3", 8)]
+    distances = rows_of(spark.table("a_shop.component_summary"), "name", "distance_km")
+    assert distances == [("c1", 1), ("c1", 3), ("c2", None), ("c3", 8)]
     lifetimes = spark.table("a_shop.component_lifetime_analysis")
     assert rows_of(lifetimes, "total_components", "avg_km_at_retirement") == [(4, 4.0)]
 
-    ((_, stored),) = spark.sql("SHOW TBLPROPERTIES a_shop.component_usage ('partlife.table')").collect()
+    _, stored = spark.sql("SHOW TBLPROPERTIES a_shop.component_usage ('partlife.table')").first()
     spark.sql(f"CREATE OR REPLACE VIEW a_shop.component_usage AS SELECT * FROM {stored} LIMIT 0")
     assert rows_of(spark.table("a_shop.component_summary"), "distance_km") == [(None,)] * 3
 

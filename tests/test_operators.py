@@ -176,7 +176,7 @@ def test_each_payload_key_becomes_a_typed_column(open_rows):
 def test_only_empty_keys_and_clashes_of_case_are_renamed(spark):
     keys = ["", "ID", "_KEY", "_extra", "_key", "_rank", "_source", "_source_", "payload_ID"]
     payload = F.parse_json(F.lit(json.dumps({key: key for key in keys})))
-    rows = spark.range(1).select("id", F.lit("own").alias("_source"), extra_entries(payload, ["id"]))
+    rows = spark.range(1).select("id", F.expr("'own' AS _source"), extra_entries(payload, ["id"]))
     assert widen(rows).first().asDict() == {
         "id": 0,
         "_source__": "own",

@@ -24,7 +24,8 @@ def create(root: Path, files: dict[str, str]) -> str:
 
 
 def test_wide_and_deep_trees_are_listed_by_tasks(spark, tmp_path, monkeypatch):
-    names = [f"_{n}/.hidden/day={n}/é %20[x]*.json" for n in range(150)] + ["d/" * 90 + "last", "top"]
+    names = [f"_{n}/.hidden/day={n}/é %20[x]*.json" for n in range(150)]
+    names += ["d/" * 90 + "last", "top"]
     root = create(tmp_path, {name: "x" * (len(name) % 3) for name in names})
     with monkeypatch.context() as patch:
         for method in ("collect", "inputFiles", "toArrow", "toLocalIterator"):

@@ -65,7 +65,7 @@ def with_many_keys(as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(keyed_table, "_MOST_BROADCAST_BYTES", 0)
 
 
-def test_a_few_keys_open_few_files_and_need_no_catalog(spark, as_on_a_cluster, tmp_path, monkeypatch):
+def test_a_few_keys_open_few_files_and_no_catalog(spark, as_on_a_cluster, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path / "a table"), ["key"])
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
     table.replace(spark.range(20_000).selectExpr("nullif(id, 0) AS key", "'old' AS value"))
@@ -78,6 +78,8 @@ def test_a_few_keys_open_few_files_and_need_no_catalog(spark, as_on_a_cluster, t
         assert [row.value for row in found.collect()] == values
         assert sum("a%20table" in file for file in found.inputFiles()) == 2
     assert table.rows_for(spark.range(0).toDF("key")).inputFiles() == []
+    batch = table.rows_for(spark.range(5, 20_000, 1000).toDF("key"))
+    assert batch.count() == 20 and "PushedFilters: [Or(In(key" in plan_of(batch)
 
 
 def test_small_merges_never_rewrite_the_base_and_can_be_reverted(spark, tmp_path):
