@@ -4,14 +4,24 @@ from datetime import UTC, date
 
 import pytest
 
-from partlife.reports import backups, hierarchy, lifetimes, maintenance, syncs, timelines
-from partlife.reports.usage import net_usage
+from partlife.reports import (
+    backups,
+    explore,
+    hierarchy,
+    inputs,
+    lifetimes,
+    maintenance,
+    syncs,
+    timelines,
+)
+from partlife.reports.usage import net_usage, usage_cube
 from tests.building import (
     at,
     backup,
     bike,
     component,
     detail,
+    landed_feeds,
     listing,
     mount,
     usage,
@@ -197,3 +207,137 @@ def test_a_long_chain_is_rolled_up_without_pairs(report, monkeypatch):
     found = report(hierarchy.assembly_rollup, component_details=[chain])
     expected = sorted((f"c{n}", n, n) for n in range(1, 10_001))
     assert rows_of(found, "carrier_id", "all_members", "levels") == expected and paired == [0]
+
+
+def test_counts_repeats_and_orphans_of_an_input(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        bike_list=[
+            bike("B1", usage=usage(1, bike_id=""), components=[component("c1"), component("c2")]),
+            bike("B1"),
+            bike(None),
+        ],
+        component_list=[
+            *[listing("c1", "installed")] * 2,
+            *[listing("c2", "retired")] * 2,
+            listing(None, "retired"),
+        ],
+        component_details=[
+            detail("c1", mount("c1", "B9"), mount("c7", "B9"), mount("c1", "gone", id=None)),
+            detail("c1", mount("c1", "B9"), suffix="tire"),
+            detail("c3", component=None, installations=None),
+        ],
+    )
+    assert dict(inputs.load_report(spark, data_dir).collect()) == {
+        "bikes": 3,
+        "components_installed": 2,
+        "components_retired": 3,
+        "components_notinstalled": 0,
+        "detail_files": 3,
+        "detailed_components": 1,
+        "installations": 4,
+    }
+    assert rows_of(inputs.primary_key_violations(spark, data_dir)) == [
+        ("bikes", "B1", 2),
+        ("components", "c2", 3),
+        ("installations", "c1 on B9", 2),
+    ]
+    assert rows_of(inputs.foreign_key_orphans(spark, data_dir)) == [
+        ("bike_usage.bike_id", "", 1),
+        ("installations.bike_id", "B9", 2),
+        ("installations.component_id", "c7", 1),
+    ]
+
+
+def test_a_failure_does_not_undo_a_landing(report):
+    failed = landed_feeds(1, ("bikes",))[0] | {"request_id": 99, "failure": "decode"}
+    requests = [*landed_feeds(1), failed, failed, *landed_feeds(2, ("installed", "other"))]
+    runs = report(syncs.snapshot_completeness, feed_requests=requests)
+    assert rows_of(runs.drop("started_at")) == [
+        (1, "u1", 4, "", True, 1),
+        (2, "u1", 1, "bikes,not_installed,retired", False, 0),
+    ]
+
+
+def test_facets_rank_null_last_and_apart_from_empty(report):
+    parts = [
+        *(listing(name, "retired") for name in ("c1", "c2")),
+        listing("c3", "installed", type=""),
+        listing("c4", "installed", type=None),
+    ]
+    assert rows_of(report(explore.lifetime_facets, component_list=parts)) == [
+        ("bike", None, 3, 4, 1),
+        ("currently_installed", "0", 1, 2, 2),
+        ("currently_installed", "1", 2, 2, 1),
+        ("retired_count", "0", 2, 2, 1),
+        ("retired_count", "2", 1, 2, 2),
+        ("type", None, 1, 1, 3),
+        ("type", "", 1, 1, 1),
+        ("type", "chain", 1, 2, 2),
+    ]
+
+
+def test_three_own_retirements_outweigh_everyone_elses(report):
+    parts = [
+        *(ridden(f"own {km}", "retired", km) for km in (0, 900, 1000, 1100)),
+        ridden("other", "retired", 5000, user_id="u2"),
+        ridden("a", "installed", 1000),
+        ridden("b", "installed", 1600, user_id="u2"),
+        ridden("c", "installed", 1000, user_id=None),
+        ridden("d", "installed", 5, type="bell"),
+        listing("unmeasured", "installed"),
+    ]
+    assert rows_of(report(maintenance.replacement_due, component_list=parts)) == [
+        ("a", "u1", "chain", 1000, 1000, "account", 1.0, "overdue"),
+        ("b", "u2", "chain", 1600, 2000, "type", 0.8, "soon"),
+        ("c", None, "chain", 1000, 2000, "type", 0.5, "ok"),
+        ("d", "u1", "bell", 5, None, "none", None, "unknown"),
+    ]
+
+
+def test_a_forecast_needs_three_sightings_and_a_rising_trend(report):
+    trends = {"steady": (100, 200, 300), "past": (0, 20, 40), "reset": (9, 8, 7), "new": (1, 2)}
+
+    def seen(step: int) -> list[dict]:
+        totals = {name: kms[step] for name, kms in trends.items() if step < len(kms)}
+        return [component(name, usage={"distance": 1000 * km}) for name, km in totals.items()]
+
+    parts = [ridden(name, "installed", 1200 if name == "past" else 400) for name in trends]
+    found = report(
+        maintenance.wear_out_forecast,
+        component_list=[*parts, ridden("worn out", "retired", 1000)],
+        list_backups=[backup("installed", seen(n), taken_at=at(days=10 * n)) for n in range(3)],
+    )
+    assert rows_of(found, "component_id", "km_per_day", "days_left") == [
+        ("past", pytest.approx(2), 0),
+        ("reset", 0, None),
+        ("steady", pytest.approx(10), pytest.approx(60)),
+    ]
+
+
+def test_touching_periods_make_one_spell_and_the_last_is_cut_off(report):
+    history = [
+        period("c", "B1", "2025-01-01T00", "2025-01-05T00"),
+        period("c", "B2", "2025-01-03T00", "2025-01-04T00"),
+        period("c", "wheel", "2025-01-05T00", "2025-01-11T12"),
+        period("c", "B1", "2025-06-29T00"),
+        period("later", "B1", "2025-07-01T00"),
+    ]
+    (row,) = rows_of(report(timelines.time_in_service, component_details=[detail("c", *history)]))
+    assert (*row[:2], *map(day_number, row[2:4]), *row[4:]) == ("c", 2, 0, 181, 12.5, 10.5, 168.5)
+
+
+def test_the_cube_tells_subtotals_from_real_nulls(report):
+    parts = [
+        ridden("c1", "retired", 10, retired_at="2023-12-31T23:00:00-02:00"),
+        listing("c2", "retired", type=None, user_id=None),
+    ]
+    cube = rows_of(report(usage_cube, component_list=parts))
+    assert len(cube) == 6 * 2 + 2
+    assert [row for row in cube if row[0] in (3, 6, 7)] == [
+        (3, None, None, None, 1, 0, None, None),
+        (3, "chain", None, None, 1, 1, 10, 10),
+        (6, None, None, None, 1, 0, None, None),
+        (6, None, None, 2024, 1, 1, 10, 10),
+        (7, None, None, None, 2, 1, 10, 10),
+    ]
