@@ -26,7 +26,7 @@ from partlife.llm import (
     whitening,
 )
 from partlife.llm.vector_pages import usable_vectors
-from partlife.storage.scratch import scratch_folder
+from partlife.storage.scratch import materialize, scratch_folder
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -149,9 +149,9 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
     Entries are floored to 1024ths and offset, which makes them whole and their sums exact. The
     `deviation` is the squared distance from the mean times n², or null if that exceeds 64 bits.
     """
-    vectors = usable_vectors(read(spark, data_dir, "embeddings")).withColumn(
-        "embedding", F.expr("transform(embedding, c -> floor(1024 * double(c)) + 100000)")
-    )
+    whole = F.expr("transform(embedding, c -> floor(1024 * double(c)) + 100000)")
+    vectors = usable_vectors(read(spark, data_dir, "embeddings"))
+    vectors = materialize(vectors.withColumn("embedding", whole))
     model = whitening.fit_whitening(vectors, components=8)
     whitened = whitening.whiten(vectors, model)
     count = F.lit(model.count).cast("long")

@@ -96,7 +96,12 @@ def identity_error(vectors: DataFrame, column: str = "whitened") -> float:
 
 
 def _is_usable(column: str) -> Column:
-    return F.forall(column, lambda entry: F.abs(entry.cast("double")) < float("inf"))
+    # A search is null, not false, where an entry is null. Unlike `forall` it runs as compiled code.
+    nan, high, low = (
+        F.array_contains(F.col(column).cast("array<double>"), value)
+        for value in (math.nan, math.inf, -math.inf)
+    )
+    return ~(nan | high | low)
 
 
 def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:
