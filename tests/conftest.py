@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # The plans of past queries would take up heap that the tests of large files need.
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
