@@ -18,7 +18,7 @@ from partlife.llm.vector_pages import (
     VectorIndex,
     euclidean_distances,
     nearest,
-    paginate,
+    store_index,
     usable_vectors,
 )
 
@@ -31,11 +31,10 @@ def build_index(vectors: DataFrame, seed: int = 0, page_values: int = PAGE_VALUE
     """Encode every `embedding` with one bit per dimension, rounded up to whole 64-bit words.
 
     Rows with a null `vec_id`, a null or zero vector, or a null or non-finite component take no
-    part. Shorter vectors are padded with zeros. A repeated id counts once, and other columns are
-    ignored.
+    part. Shorter vectors are padded with zeros. A repeated id counts once, with its least vector,
+    and other columns are ignored.
     """
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    return paginate(_non_zero(vectors), partial(one_bit_codes, seed=seed), page_values, cores)
+    return store_index(_non_zero(vectors), partial(one_bit_codes, seed=seed), page_values)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, deviations: float = 2.5) -> DataFrame:

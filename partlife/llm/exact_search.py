@@ -20,7 +20,7 @@ from partlife.llm.vector_pages import (
     VectorIndex,
     euclidean_distances,
     nearest,
-    paginate,
+    store_index,
     usable_vectors,
 )
 
@@ -32,12 +32,12 @@ def build_index(vectors: DataFrame, bits: int = 6, page_values: int = PAGE_VALUE
     """Approximate every `embedding` with 1 to 8 `bits` per dimension.
 
     Rows with a null `vec_id` or vector, or with a null or non-finite component, take no part.
-    Shorter vectors are padded with zeros. A repeated id counts once. Other columns are ignored.
+    Shorter vectors are padded with zeros. A repeated id counts once, with its least vector. Other
+    columns are ignored.
     """
     if not 1 <= bits <= 8:
         raise ValueError("A dimension takes 1 to 8 bits")
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    return paginate(usable_vectors(vectors), partial(approximate, bits=bits), page_values, cores)
+    return store_index(usable_vectors(vectors), partial(approximate, bits=bits), page_values)
 
 
 def search(
@@ -65,10 +65,12 @@ def search(
 
 
 def approximate(vectors: np.ndarray, bits: int) -> Page:
-    """The `marks` between each dimension's intervals, and each vector's `cells` among them."""
+    """The `marks` between each dimension's intervals, and each vector's cell, in bit `planes`."""
     marks = np.quantile(vectors, np.linspace(0, 1, 2**bits + 1), axis=0, method="nearest")
     cells = [np.searchsorted(m[1:-1], values, "right") for m, values in zip(marks.T, vectors.T)]
-    return {"marks": marks.astype(np.float64), "cells": np.stack(cells, axis=1).astype(np.uint8)}
+    cells = np.stack(cells, axis=1).astype(np.uint8)
+    planes = [np.packbits(cells >> bit & 1, axis=1) for bit in range(bits)]
+    return {"marks": marks.astype(np.float64), "planes": np.stack(planes)}
 
 
 def negated_product_bounds(page: Page) -> Bounds:
@@ -96,8 +98,10 @@ def euclidean_bounds(page: Page) -> Bounds:
 
 def _boxes(page: Page) -> tuple[np.ndarray, np.ndarray]:
     """The centre of each vector's cell, and half its width in each dimension."""
-    low = np.take_along_axis(page["marks"][:-1], page["cells"], axis=0)
-    high = np.take_along_axis(page["marks"][1:], page["cells"], axis=0)
+    planes = np.unpackbits(page["planes"], axis=2, count=page["marks"].shape[1])
+    cells = sum(plane << bit for bit, plane in enumerate(planes))
+    low = np.take_along_axis(page["marks"][:-1], cells, axis=0)
+    high = np.take_along_axis(page["marks"][1:], cells, axis=0)
     allowance = (np.abs(low) + np.abs(high)) * _ROUNDING_ALLOWANCE
     return (low + high) / 2, (high - low) / 2 + allowance
 

@@ -1,16 +1,18 @@
-"""Vectors in pages of bounded size, and the scan of such pages that both searches share.
+"""Vectors in pages of bounded size, and the two steps over such pages that both searches share.
 
-A task holds a block of queries and streams a share of the indexed pages past it. For each page a
-search supplies bounds on all distances from its compact codes. Exact vectors are then read in the
-order of their lower bounds, until none can beat the query's kth best so far.
+A page keeps its compact codes and its exact vectors in separate columns. The scan reads the codes
+alone: a task holds a block of up to 32 MB of queries and streams a share of the pages past it. The
+bounds from all shares give each query a ceiling on its kth distance, and the few pages that hold a
+vector in reach of it.
 
-The index is shuffled once per block, so a block has as many pages of queries as fit into 32 MB.
+The query then visits just those pages. Their exact vectors are read in the order of their lower
+bounds, until none can beat the kth best. A page that no query reaches is never sent anywhere.
 """
 
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import Self
 
@@ -20,9 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from partlife.llm.arrays import list_offsets
+from partlife.llm.arrays import list_offsets, lists_of, offsets_of
 from partlife.llm.frames import prepare_python_tasks
+from partlife.operators.keyed import lookup
 from partlife.storage.releases import Release
+from partlife.storage.scratch import materialize
 
 type Page = dict[str, np.ndarray]
 type Bounds = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -31,12 +35,14 @@ type Distance = Callable[[np.ndarray, np.ndarray], np.ndarray]
 PAGE_VALUES = 2**19
 _MOST_PAGES_PER_TASK = 32
 _MOST_PAGES_PER_BLOCK = 8
+_PAGES_PER_FILE = 8
 _BOUNDS_AT_ONCE = 2**18
+_SCANNED = "query_id long, uppers array<double>, pages array<int>, lowers array<double>"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`pages` has a row of `page` and `arrays` for each page. Save it to search it many times."""
+    """`pages` has the `codes` and the `vectors` of each `page`. Save it to keep it."""
 
     pages: DataFrame
     page_count: int
@@ -64,14 +70,23 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
+def store_index(
+    vectors: DataFrame, encode: Callable[[np.ndarray], Page], page_values: int
+) -> VectorIndex:
+    """Encoded pages in scratch space, from where the codes can be read without the vectors."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    index = paginate(vectors, encode, page_values=page_values, least_pages=cores)
+    return replace(index, pages=materialize(index.pages, _PAGES_PER_FILE))
+
+
 def paginate(
     vectors: DataFrame,
-    encode: Callable[[np.ndarray], Page] = lambda _: {},
+    encode: Callable[[np.ndarray], Page],
     page_values: int = PAGE_VALUES,
     least_pages: int = 1,
     least_dimension: int = 1,
 ) -> VectorIndex:
-    """Deal vectors by id into pages of `ids`, `vectors` and whatever `encode` makes of those.
+    """Deal vectors by id into pages, whose codes are the `ids` and what `encode` makes of them.
 
     Shorter vectors are padded with zeros to the length of the longest. A repeated id keeps its
     least vector alone, so it cannot swell a page.
@@ -84,21 +99,17 @@ def paginate(
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
-        lists = rows["embedding"].combine_chunks()
-        matrix = np.zeros((len(rows), dimension), np.int64 if is_integral else np.float64)
-        matrix[np.arange(dimension) < np.diff(list_offsets(lists))[:, None]] = lists.flatten()
-        content, ids = io.BytesIO(), rows["vec_id"].to_numpy()
-        np.savez(content, ids=ids, vectors=_narrowed(matrix), **encode(matrix))
-        return pa.table({"page": rows["page"][:1], "arrays": [content.getvalue()]})
-
-    page = F.pmod(F.xxhash64("vec_id"), F.lit(page_count)).cast("int")
+        matrix = _as_matrix(rows["embedding"], dimension)
+        codes = _to_bytes({"ids": rows["vec_id"].to_numpy(), **encode(matrix)})
+        exact = _to_bytes(_exact(matrix))
+        return pa.table({"page": rows["page"][:1], "codes": [codes], "vectors": [exact]})
+
     pages = (
-        vectors.groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
-        .withColumn("page", page)
+        _one_per_id(vectors)
+        .withColumn("page", F.pmod(F.xxhash64("vec_id"), F.lit(page_count)).cast("int"))
         .repartitionById(max(least_pages, math.ceil(page_count / _MOST_PAGES_PER_TASK)), "page")
         .groupBy("page")
-        .applyInArrow(build, "page int, arrays binary")
+        .applyInArrow(build, "page int, codes binary, vectors binary")
     )
     return VectorIndex(pages, page_count, dimension, is_integral)
 
@@ -113,12 +124,56 @@ def nearest(
 ) -> DataFrame:
     """Per query, the `k` least distances: `query_id`, `rank`, `vec_id` and `distance`.
 
-    `bounds_of(page)` maps a matrix of queries to lower and upper bounds on their distances to the
+    `bounds_of(codes)` maps a matrix of queries to lower and upper bounds on their distances to the
     page's vectors. Ties go to the smaller id, and no query finds a row with its own id.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asked = paginate(queries, least_dimension=index.dimension)
+    visits = materialize(pages_in_reach(materialize(scan_codes(index, queries, k, bounds_of)), k))
+    dimension = index.dimension
+
+    def visit(visitors: pa.Table, stored: pa.Table) -> pa.Table:
+        page = _from_bytes(stored["codes"][0]) | _from_bytes(stored["vectors"][0])
+        asking = {
+            "ids": visitors["query_id"].to_numpy(),
+            "ceilings": visitors["ceiling"].to_numpy(),
+            "vectors": _as_matrix(visitors["embedding"], dimension),
+        }
+        return _visit_page(asking, page, k, bounds_of(page), distance)
+
+    # All queries may reach one page, so its visitors come in parties of about a page's size.
+    party_count = F.ceil(F.count("*") * dimension / PAGE_VALUES).alias("parties")
+    parties = visits.groupBy("page").agg(party_count)
+    visitors = lookup(
+        lookup(visits, parties, ["page"], "inner"),
+        _one_per_id(queries).withColumnRenamed("vec_id", "query_id"),
+        ["query_id"],
+        "inner",
+    ).withColumn("party", F.pmod(F.xxhash64("query_id"), "parties"))
+    guests = _each_below(F.col("parties")).alias("guests")
+    visited = index.pages.join(parties, "page").select(
+        F.col("page").alias("host"), guests, "codes", "vectors"
+    )
+    found = (
+        visitors.groupBy("page", "party")
+        .cogroup(visited.groupBy("host", "guests"))
+        .applyInArrow(visit, f"query_id long, vec_id long, distance {distance_type}")
+    )
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
+    return ranked.where(F.col("rank") <= k)
+
+
+def scan_codes(
+    index: VectorIndex, queries: DataFrame, k: int, bounds_of: Callable[[Page], Bounds]
+) -> DataFrame:
+    """What the codes alone tell, as a row per `query_id` and share of the pages.
+
+    `uppers` are the share's `k` least upper bounds. `pages` are those with a vector that these do
+    not rule out, and `lowers` the least lower bound in each. Naming pages instead of vectors keeps
+    the row small even for a query that cannot tell a million copies apart.
+    """
+    asked = paginate(queries, _exact, least_dimension=index.dimension)
     if asked.dimension > index.dimension and not index.pages.isEmpty():
         raise ValueError(f"A query has more than the index's {index.dimension} components")
     cores = queries.sparkSession.sparkContext.defaultParallelism
@@ -128,32 +183,40 @@ def nearest(
         min(index.page_count, math.ceil(cores / blocks)),
     )
 
-    def each_below(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["side"], batch["arrays"]))
-        asking = None
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, asking = (row for batch in batches for row in zip(*batch.columns)), None
         for side, of_side in groupby(rows, lambda row: row[0].as_py()):
-            pages = (dict(np.load(io.BytesIO(arrays.as_py()))) for _, arrays in of_side)
+            pages = ((number.as_py(), _from_bytes(codes)) for _, number, codes in of_side)
             if side == 0:
-                asking = _as_block(list(pages))
+                asking = _as_block([page for _, page in pages])
             elif asking:
-                yield from _search_pages(asking, pages, k, bounds_of, distance)
+                yield _scan_share(asking, pages, k, bounds_of)
 
-    query_side = asked.pages.select(F.col("page") % blocks, each_below(shares), F.lit(0), "arrays")
-    index_side = index.pages.select(each_below(blocks), F.col("page") % shares, F.lit(1), "arrays")
-    found = (
+    page = F.col("page")
+    query_side = asked.pages.select(page % blocks, _each_below(shares), F.lit(0), page, "codes")
+    index_side = index.pages.select(_each_below(blocks), page % shares, F.lit(1), page, "codes")
+    return (
         query_side.union(index_side)
-        .toDF("block", "share", "side", "arrays")
+        .toDF("block", "share", "side", "page", "codes")
         .repartitionById(blocks * shares, F.col("block") * shares + F.col("share"))
         .sortWithinPartitions("side")
-        .select("side", "arrays")
-        .mapInArrow(search, f"query_id long, vec_id long, distance {distance_type}")
+        .select("side", "page", "codes")
+        .mapInArrow(scan, _SCANNED)
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
-    return ranked.where(F.col("rank") <= k)
+
+
+def pages_in_reach(scanned: DataFrame, k: int) -> DataFrame:
+    """Each `page` that a `query_id` must visit, and the `ceiling` that `k` vectors lie within."""
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("upper"))
+    ceilings = (
+        scanned.select("query_id", F.explode("uppers").alias("upper"))
+        .withColumn("place", place)
+        .where(F.col("place") == k)
+        .select("query_id", F.col("upper").alias("ceiling"))
+    )
+    pages = scanned.select("query_id", F.inline(F.arrays_zip("pages", "lowers")))
+    reached = pages.toDF("query_id", "page", "lower").join(ceilings, "query_id")
+    return reached.where("lower <= ceiling").drop("lower")
 
 
 def euclidean_distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -162,6 +225,37 @@ def euclidean_distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(differences * differences, axis=1)[:, -1])
 
 
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def _each_below(count: int | Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))
+
+
+def _to_bytes(arrays: Page) -> bytes:
+    content = io.BytesIO()
+    np.savez(content, **arrays)
+    return content.getvalue()
+
+
+def _from_bytes(content: pa.Scalar) -> Page:
+    return dict(np.load(io.BytesIO(content.as_py())))
+
+
+def _as_matrix(embeddings: pa.ChunkedArray, dimension: int) -> np.ndarray:
+    """Vectors at full width, which makes all arithmetic with narrowed vectors 64 bits wide."""
+    lists = embeddings.combine_chunks()
+    is_integral = pa.types.is_integer(lists.type.value_type)
+    matrix = np.zeros((len(lists), dimension), np.int64 if is_integral else np.float64)
+    matrix[np.arange(dimension) < np.diff(list_offsets(lists))[:, None]] = lists.flatten()
+    return matrix
+
+
+def _exact(matrix: np.ndarray) -> Page:
+    return {"vectors": _narrowed(matrix)}
+
+
 def _narrowed(matrix: np.ndarray) -> np.ndarray:
     """The matrix in the smallest type of its kind that holds every value exactly."""
     for kind in (np.int8, np.int16, np.int32) if matrix.dtype.kind == "i" else (np.float32,):
@@ -173,63 +267,74 @@ def _narrowed(matrix: np.ndarray) -> np.ndarray:
 
 
 def _as_block(pages: list[Page]) -> Page:
-    """Queries at full width, which makes all arithmetic with narrowed vectors 64 bits wide."""
-    ids, vectors = (np.concatenate([page[name] for page in pages]) for name in ("ids", "vectors"))
-    return {"ids": ids, "vectors": vectors.astype(np.result_type(vectors, np.int64))}
-
-
-class _Best:
-    """The `k` nearest vectors that one query has met so far, nearest first."""
-
-    def __init__(self, query: np.ndarray, k: int, distance: Distance):
-        self._query, self._k, self._distance = query, k, distance
-        # The empty integers take on the type of the first real distances.
-        self.ids = self.distances = np.empty(0, np.int64)
-
-    def to_beat(self) -> float:
-        return self.distances[-1] if len(self.ids) == self._k else np.inf
-
-    def refine(self, page: Page, lower: np.ndarray, in_reach: np.ndarray) -> None:
-        """Read exact vectors by rising lower bound, in growing steps, until the rest cannot win."""
-        waiting = np.flatnonzero(in_reach)
-        waiting, step = waiting[np.argsort(lower[waiting])], 2 * self._k
-        while len(waiting) and not lower[waiting[0]] > self.to_beat():
-            read, waiting, step = waiting[:step], waiting[step:], 2 * step
-            ids = np.concatenate([self.ids, page["ids"][read]])
-            exact = self._distance(page["vectors"][read], self._query)
-            distances = np.concatenate([self.distances, exact])
-            best = np.lexsort((ids, distances))[: self._k]
-            self.ids, self.distances = ids[best], distances[best]
-
-
-def _search_pages(
-    asking: Page,
-    pages: Iterable[Page],
-    k: int,
-    bounds_of: Callable[[Page], Bounds],
-    distance: Distance,
-) -> Iterator[pa.RecordBatch]:
-    results = [_Best(query, k, distance) for query in asking["vectors"]]
-    for page in pages:
-        bounds, size = bounds_of(page), len(page["ids"])
-        step = max(1, _BOUNDS_AT_ONCE // size)
-        for part in (slice(first, first + step) for first in range(0, len(results), step)):
-            lower, upper = bounds(asking["vectors"][part].astype(np.float64))
-            is_itself = asking["ids"][part, None] == page["ids"]
-            upper[is_itself] = np.inf
-            # At least k vectors lie within the kth least upper bound.
-            kth, bests = min(k, size) - 1, results[part]
-            ceilings = np.partition(upper, kth, axis=1)[:, kth]
-            ceilings = np.fmin(ceilings, [best.to_beat() for best in bests])
-            in_reach = ~(lower > ceilings[:, None]) & ~is_itself
-            for row in np.flatnonzero(in_reach.any(axis=1)):
-                bests[row].refine(page, lower[row], in_reach[row])
-    counts = [len(best.ids) for best in results]
-    if any(counts):
-        yield pa.record_batch(
-            {
-                "query_id": np.repeat(asking["ids"], counts),
-                "vec_id": np.concatenate([best.ids for best in results]),
-                "distance": np.concatenate([best.distances for best in results]),
-            }
-        )
+    return {name: np.concatenate([page[name] for page in pages]) for name in ("ids", "vectors")}
+
+
+def _bounds_in_parts(
+    asking: Page, ids: np.ndarray, bounds: Bounds
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Bounds for a few queries at a time. No ceiling admits the lower bound of a query's own id."""
+    step = max(1, _BOUNDS_AT_ONCE // len(ids))
+    for first in range(0, len(asking["ids"]), step):
+        part = slice(first, first + step)
+        lower, upper = bounds(asking["vectors"][part].astype(np.float64))
+        # A bound that overflowed to NaN says nothing.
+        lower, upper = np.fmax(lower, -np.inf), np.fmin(upper, np.inf)
+        is_itself = asking["ids"][part, None] == ids
+        lower[is_itself], upper[is_itself] = np.nan, np.inf
+        yield part, lower, upper
+
+
+def _scan_share(
+    asking: Page, pages: Iterable[tuple[int, Page]], k: int, bounds_of: Callable[[Page], Bounds]
+) -> pa.RecordBatch:
+    count = len(asking["ids"])
+    uppers, least_lowers = np.full((count, k), np.inf), {}
+    for number, codes in pages:
+        least_lowers[number] = np.empty(count)
+        for part, lower, upper in _bounds_in_parts(asking, codes["ids"], bounds_of(codes)):
+            least_lowers[number][part] = np.fmin.reduce(lower, axis=1)
+            uppers[part] = np.partition(np.hstack([uppers[part], upper]), k - 1, axis=1)[:, :k]
+    numbers, lowers = np.fromiter(least_lowers, np.int32), np.stack([*least_lowers.values()], 1)
+    in_reach = lowers <= uppers.max(axis=1, keepdims=True)
+    offsets = offsets_of(in_reach.sum(axis=1))
+    return pa.record_batch(
+        {
+            "query_id": asking["ids"],
+            "uppers": lists_of(k * np.arange(count + 1), uppers.ravel()),
+            "pages": lists_of(offsets, numbers[np.nonzero(in_reach)[1]]),
+            "lowers": lists_of(offsets, lowers[in_reach]),
+        }
+    )
+
+
+def _visit_page(asking: Page, page: Page, k: int, bounds: Bounds, distance: Distance) -> pa.Table:
+    found = [
+        _refine(page, query, lower, ceiling, k, distance)
+        for part, lowers, _ in _bounds_in_parts(asking, page["ids"], bounds)
+        for query, lower, ceiling in zip(asking["vectors"][part], lowers, asking["ceilings"][part])
+    ]
+    ids, distances = zip(*found)
+    return pa.table(
+        {
+            "query_id": np.repeat(asking["ids"], [len(some) for some in ids]),
+            "vec_id": np.concatenate(ids),
+            "distance": np.concatenate(distances),
+        }
+    )
+
+
+def _refine(
+    page: Page, query: np.ndarray, lower: np.ndarray, ceiling: float, k: int, distance: Distance
+) -> tuple[np.ndarray, np.ndarray]:
+    """Read exact vectors by rising lower bound, in growing steps, until the rest cannot win."""
+    waiting = np.flatnonzero(lower <= ceiling)
+    waiting, step = waiting[np.argsort(lower[waiting], kind="stable")], 2 * k
+    ids, distances = page["ids"][:0], distance(page["vectors"][:0], query)
+    while len(waiting) and not (len(ids) == k and lower[waiting[0]] > distances[-1]):
+        read, waiting, step = waiting[:step], waiting[step:], 2 * step
+        ids = np.concatenate([ids, page["ids"][read]])
+        distances = np.concatenate([distances, distance(page["vectors"][read], query)])
+        best = np.lexsort((ids, distances))[:k]
+        ids, distances = ids[best], distances[best]
+    return ids, distances

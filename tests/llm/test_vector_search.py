@@ -12,7 +12,7 @@ from partlife.llm import approximate_search, exact_search, vector_pages
 from partlife.llm.queries import approximate_neighbours, exact_top_products
 from partlife.llm.queries_sql import TOP_PRODUCTS_SQL
 from partlife.llm.vector_pages import VectorIndex
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import sample_column
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -151,3 +151,50 @@ def test_an_integer_product_never_wraps_around(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
     with pytest.raises(Exception, match="exceeds 62 bits"):
         exact_search.search(exact_search.build_index(vectors), vectors, k=1).collect()
+
+
+@pytest.mark.parametrize(
+    ("method", "bounds_of", "most_read"),
+    [
+        (exact_search, exact_search.euclidean_bounds, 0.02),
+        (approximate_search, partial(approximate_search.distance_bounds, deviations=2.5), 0.05),
+    ],
+)
+def test_codes_are_scanned_alone_and_few_exact_vectors_are_read(
+    spark, method, bounds_of, most_read
+):
+    random = np.random.default_rng(3)
+    matrix = np.repeat(random.normal(size=(1000, 32)), 4, axis=0)
+    matrix += random.normal(0, 0.05, matrix.shape)
+    vectors = as_table(spark, matrix)
+    index = method.build_index(vectors, page_values=3200)
+    queries, read = vectors.where("vec_id % 400 = 0"), spark.sparkContext.accumulator(0)
+
+    scanned = vector_pages.scan_codes(index, queries, 3, bounds_of)
+    assert "ReadSchema: struct<page:int,codes:binary>" in plan_of(scanned)
+    assert index.page_count == 40 and vector_pages.pages_in_reach(scanned, 3).count() <= 10 * 5
+
+    def counting(exact: np.ndarray, query: np.ndarray) -> np.ndarray:
+        read.add(len(exact))
+        return vector_pages.euclidean_distances(exact, query)
+
+    found = vector_pages.nearest(index, queries, 3, bounds_of, counting)
+    expected = brute_force(matrix, 400, 3, "euclidean")
+    assert [row[:3] for row in rows_of(found)] == [row[:3] for row in expected]
+    assert 10 * 3 <= read.value < most_read * 10 * len(matrix)
+
+
+def test_a_page_that_all_queries_reach_is_visited_in_parties(spark, monkeypatch):
+    matrix = np.random.default_rng(4).integers(1, 9, (300, 4)).astype(float)
+    matrix[7], matrix[8] = 100, 0
+    vectors = as_table(spark, matrix)
+    monkeypatch.setattr(vector_pages, "PAGE_VALUES", 40)
+    found = exact_search.search(exact_search.build_index(vectors), vectors, 1)
+    assert rows_of(found) == brute_force(matrix, 1, 1, "inner_product")
+
+
+@pytest.mark.parametrize(("method", "score"), [(exact_search, 3.0), (approximate_search, 2.0)])
+def test_of_different_vectors_under_one_id_the_least_counts(spark, method, score):
+    vectors = spark.createDataFrame([(0, [1.0]), (1, [5.0]), (1, [3.0])], VECTORS)
+    found = method.search(method.build_index(vectors), vectors, 5)
+    assert rows_of(found) == [(0, 1, 1, score), (1, 1, 0, score)]
