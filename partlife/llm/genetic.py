@@ -5,13 +5,14 @@ without gaps, and items are numbered from the longest to the shortest.
 """
 
 from bisect import bisect_left, insort
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 
 _UNPLACED = -1
-_MOST_INJECTED_BINS = 8
-_DISSOLVED_BINS = 3
+# A crossover injects up to this share of the bins, so that its effect grows with the packing.
+_REACH, _LEAST_REACH = 1 / 64, 8
 
 
 @dataclass
@@ -42,8 +43,9 @@ class Island:
 
     def founders(self, count: int) -> list[np.ndarray]:
         """Best-fit decreasing, so that no result is worse than that, and random tight packings."""
-        greedy = self.best_fit(np.full(len(self.lengths), _UNPLACED))
-        return [greedy, *(self._fill_tightly() for _ in range(count - 1))]
+        nothing = np.full(len(self.lengths), _UNPLACED)
+        tight = (self.repair(nothing, self.lengths, self.capacity) for _ in range(count - 1))
+        return [self.best_fit(nothing), *tight]
 
     def evolve(self, population: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
         """Breed up to `children` times and return the `size` best packings, best first."""
@@ -61,19 +63,49 @@ class Island:
         return [packing for _, packing in ranked[:size]]
 
     def crossover(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
-        """Inject well-filled bins of the donor, dissolve bins that repeat their items, and refit.
+        """Inject well-filled bins of the donor, dissolve bins that repeat their items, and repair.
 
-        As a mutation, a few of the receiver's bins with the most free room are dissolved too.
+        As a mutation, some of the receiver's emptiest bins are dissolved too, and some others at
+        random, whose items may be the partners that those lack. A new bin may stay as empty as a
+        random one of the receiver's, so the demand rises as the packing tightens.
         """
-        fills = self.fills(donor)
+        fills, room = self.fills(donor), self.capacity - self.fills(receiver)
+        reach = max(_LEAST_REACH, int(_REACH * len(room)))
+        to_inject, emptiest, at_random = self.random.integers(1, reach + 1, 3)
         well_filled = np.flatnonzero(fills >= np.median(fills))
-        count = self.random.integers(1, _MOST_INJECTED_BINS + 1)
-        injected = np.isin(donor, self.random.choice(well_filled, count))
-        room = self.capacity - self.fills(receiver)
-        loose = np.argsort(room * self.random.random(len(room)))[-_DISSOLVED_BINS:]
-        dissolved = np.isin(receiver, np.append(receiver[injected], loose))
+        injected = np.isin(donor, self.random.choice(well_filled, to_inject))
+        loose = np.argsort(room * self.random.random(len(room)))[-emptiest:]
+        others = self.random.integers(len(room), size=at_random)
+        dissolved = np.isin(receiver, np.concatenate([receiver[injected], loose, others]))
         kept = np.where(dissolved, _UNPLACED, receiver)
-        return self.best_fit(np.where(injected, donor + len(room), kept))
+        child = np.where(injected, donor + len(room), kept)
+        return self.repair(child, urgency=room[receiver], most_room=self.random.choice(room))
+
+    def repair(self, packing: np.ndarray, urgency: np.ndarray, most_room: int) -> np.ndarray:
+        """Form new bins of unplaced items where at most `most_room` stays free; best-fit the rest.
+
+        The most urgent choose their partners first. After a crossover those are the items of the
+        emptiest bins, so what was hard to place gets the short items that others can do without.
+        """
+        packing, unused = packing.copy(), packing.max() + 1
+        unplaced = self.random.permutation(np.flatnonzero(packing == _UNPLACED))
+        unplaced = unplaced[np.argsort(urgency[unplaced], kind="stable")]
+        left = np.bincount(self.lengths[unplaced], minlength=self.capacity + 1)
+        queue = list(zip(unplaced.tolist(), self.lengths[unplaced].tolist()))
+        of_length, without_partners = defaultdict(list), set()
+        for item, length in queue:
+            of_length[length].append(item)
+        for item, length in reversed(queue):
+            if packing[item] != _UNPLACED or length in without_partners:
+                continue
+            members = self._take_a_bin(left, length)
+            if self.capacity - sum(members) <= most_room:
+                packing[[of_length[member].pop() for member in members]] = unused
+                unused += 1
+            else:
+                np.add.at(left, members, 1)
+                without_partners.add(length)
+        return self.best_fit(packing)
 
     def best_fit(self, packing: np.ndarray) -> np.ndarray:
         """Put each unplaced item, longest first, into the fullest bin that has room for it."""
@@ -91,23 +123,15 @@ class Island:
                 insort(rooms, (room - length, chosen[1]))
         return (np.cumsum(np.bincount(packing) > 0) - 1)[packing]
 
-    def _fill_tightly(self) -> np.ndarray:
-        """Start each bin with the longest item left, and close it exactly if possible."""
-        left = np.bincount(self.lengths, minlength=self.capacity + 1)
-        longer_items = len(self.lengths) - np.cumsum(left)
-        packing, number, longest = np.empty(len(self.lengths), np.int64), 0, self.capacity
-        while longest:
-            length, room = longest if left[longest] else 0, self.capacity
-            while length:
-                left[length] -= 1
-                packing[longer_items[length] + left[length]] = number
-                room -= length
-                length = self._next_length(left, room)
-            if room == self.capacity:
-                longest -= 1
-            else:
-                number += 1
-        return packing
+    def _take_a_bin(self, left: np.ndarray, length: int) -> list[int]:
+        """Remove `length` and its partners from the counts `left`. They fill a bin, if they can."""
+        members, room = [], self.capacity
+        while length:
+            members.append(length)
+            left[length] -= 1
+            room -= length
+            length = self._next_length(left, room)
+        return members
 
     def _next_length(self, left: np.ndarray, room: int) -> int:
         """An exact fit, or else half of an exact pair, or else the longest that fits; 0 if none."""

@@ -40,13 +40,18 @@ _PACKINGS = pa.schema(
 
 @dataclass(frozen=True)
 class Evolution:
-    """The effort spent on each shard. An island stops early once its packing is proven optimal."""
+    """The effort spent on each shard. An island stops early once its packing is proven optimal.
+
+    A child reworks a fixed share of the bins, so the effort grows with the shard. After each epoch,
+    an island sends its best packings, as many as `migrants`, to the next.
+    """
 
     shard_pieces: int = 16384
     islands: int = 3
     epochs: int = 3
     population: int = 4
-    children_per_epoch: int = 30
+    children_per_epoch: int = 60
+    migrants: int = 1
     seed: int = 0
 
 
@@ -196,7 +201,8 @@ def _run_epoch(packings: DataFrame, epoch: int, capacity: int, evolution: Evolut
             population = island.founders(evolution.population)
         population = island.evolve(population, evolution.population, evolution.children_per_epoch)
         homes = [(number, packing) for packing in population]
-        homes.append(((number + 1) % evolution.islands, population[0]))
+        neighbour = (number + 1) % evolution.islands
+        homes += [(neighbour, packing) for packing in population[: evolution.migrants]]
         rows = [(shard, home, lengths, packing, island.cost(packing)) for home, packing in homes]
         return pa.table([list(column) for column in zip(*rows)], _PACKINGS)
 

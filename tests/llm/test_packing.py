@@ -3,6 +3,8 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pytest
@@ -50,6 +52,27 @@ def triples(bins: int, capacity: int = 1000) -> np.ndarray:
     return -np.sort(-np.concatenate([first, second, capacity - first - second]))
 
 
+def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
+    """The optimum, from every order in which the items can fill one bin after another."""
+
+    @cache
+    def bins_and_last_fill(items: tuple[int, ...]) -> tuple[int, int]:
+        options = []
+        for place, last in enumerate(items):
+            bins, fill = bins_and_last_fill(items[:place] + items[place + 1 :])
+            options.append((bins, fill + last) if fill + last <= capacity else (bins + 1, last))
+        return min(options, default=(0, capacity))
+
+    return bins_and_last_fill(tuple(lengths.tolist()))[0]
+
+
+def sequences_needed(spark, lengths: np.ndarray, capacity: int, evolution: Evolution) -> int:
+    rows = [(n, 0, length) for n, length in enumerate(lengths.tolist())]
+    packed = pack_pieces(spark.createDataFrame(rows, PIECES), capacity, evolution).collect()
+    assert sorted(row[:3] for row in packed) == rows
+    return count_valid_sequences(packed, capacity)
+
+
 def test_the_sample_takes_the_fewest_sequences_possible(spark, sample_dir, file):
     rows = packed_sequences(spark, sample_dir).collect()
     texts = list(sample_column(sample_dir).items())
@@ -109,3 +132,27 @@ def test_many_rows_with_one_id_are_spread_over_shards(spark):
     rows = pack_pieces(pieces, 10, Evolution(shard_pieces=100, epochs=1)).collect()
     assert len(rows) == 1000 and count_valid_sequences(rows, 10) <= 505
     assert max(Counter(row.sequence_id >> 32 for row in rows).values()) < 150
+
+
+def test_crossover_and_migration_each_save_sequences(spark):
+    lengths = np.random.default_rng(0).integers(400, 1001, 4000)
+    search = Evolution(epochs=4, children_per_epoch=6)
+    whole, isolated, founders = (
+        sequences_needed(spark, lengths, 2048, replace(search, **without))
+        for without in ({}, {"migrants": 0}, {"children_per_epoch": 0})
+    )
+    assert whole < isolated < founders
+
+
+def test_small_cases_reach_the_exhaustive_optimum(spark):
+    beyond_the_founders = []
+    for seed in range(60):
+        lengths = -np.sort(-np.random.default_rng(seed).integers(18, 55, 10))
+        island, optimum = Island(lengths, 100, np.random.default_rng(0)), fewest_bins(lengths, 100)
+        founders = island.founders(4)
+        best = island.evolve(founders, size=4, children=180)[0]
+        assert island.fills(best).max() <= 100 and best.max() + 1 == optimum
+        if all(packing.max() + 1 > optimum for packing in founders):
+            beyond_the_founders.append((lengths, optimum))
+    lengths, optimum = beyond_the_founders[0]
+    assert sequences_needed(spark, lengths, 100, Evolution()) == optimum
