@@ -36,6 +36,7 @@ from partlife.operators.keyed import first_per_key
 from partlife.session import shuffle_partitions
 
 _BLOCK_BYTES = 2**22
+_BLOCKS_PER_TASK = 32
 _MOST_PARTNERS = 2**13
 _QUESTIONS = "asker long, bucket long, keys binary, counts binary"
 _ANSWERS = "asker long, bucket long, grades binary"
@@ -93,7 +94,14 @@ def _in_blocks(texts: DataFrame, block_count: int) -> DataFrame:
     """Each text once, with its `block`. Copies from several tasks go as they stream in."""
     block = F.pmod(F.xxhash64("digest"), F.lit(block_count))
     dealt = texts.mapInArrow(_first_copies, texts.schema).withColumn("block", block)
-    return first_per_key(dealt.repartition("block"), ["block", "digest"], "digest")
+    return first_per_key(_spread(dealt, "block", block_count), ["block", "digest"], "digest")
+
+
+def _spread(rows: DataFrame, key: str, key_count: int) -> DataFrame:
+    """Shuffle blocks or buckets over more tasks than the session's, if those would get too many."""
+    tasks = math.ceil(key_count / _BLOCKS_PER_TASK)
+    needs_more = tasks > shuffle_partitions(rows.sparkSession)
+    return rows.repartition(tasks, key) if needs_more else rows.repartition(key)
 
 
 def _first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +161,8 @@ class _Buckets:
 
     def answers(self, questions: DataFrame, layer: int = 1) -> DataFrame:
         """Grade each shingle by the logarithm of its count; 0 means that only one text holds it."""
-        key_type, by_bucket = self._key_type(layer), questions.groupBy("bucket")
+        key_type = self._key_type(layer)
+        by_bucket = _spread(questions, "bucket", self._base**self._layers).groupBy("bucket")
 
         def grade(asked: pa.Table) -> pa.Table:
             tally = _Tally(asked, key_type)
