@@ -6,7 +6,9 @@ All tables made here are external, so dropping or replacing a name never touches
 import re
 import uuid
 from collections.abc import Collection, Mapping
+from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 from partlife.functions import unused_name
 from partlife.storage.pages import SMALL_PAGES
 
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+
 
 class Buckets(NamedTuple):
     """A filter on `key` reads one bucket, and a join on it need not shuffle the table."""
@@ -32,8 +36,15 @@ def quoted(name: str) -> str:
 
 
 def lasting_folder(spark: SparkSession, name: str) -> str:
-    """A place for the data of catalog tables, which must outlive the application."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir')}/partlife/{name}"
+    """A place for the data of catalog tables, which must outlive the application.
+
+    Spark's default warehouse lies in the driver's working folder, so a cluster must name another.
+    """
+    warehouse = spark.conf.get(WAREHOUSE_SETTING)
+    is_default = unquote(warehouse) == f"file:{Path.cwd() / 'spark-warehouse'}"
+    if is_default and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {WAREHOUSE_SETTING} to a folder that all executors share")
+    return f"{warehouse}/partlife/{name}"
 
 
 def write_bucketed(rows: DataFrame, path: str, buckets: Buckets) -> None:

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from partlife.storage import keyed_table
+from partlife.storage import catalog, keyed_table
 from partlife.storage.catalog import Buckets, aggregate_bucketed, point_table, write_bucketed
 from partlife.storage.keyed_table import DELETED, KeyedTable
 from partlife.storage.releases import Release, publish_table
@@ -203,3 +203,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+def test_a_cluster_with_the_default_warehouse_is_refused():
+    def session(master: str, warehouse: str) -> SimpleNamespace:
+        settings = {catalog.WAREHOUSE_SETTING: warehouse}
+        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master))
+
+    default = f"file:{Path.cwd() / 'spark-warehouse'}"
+    with pytest.raises(RuntimeError, match=catalog.WAREHOUSE_SETTING):
+        catalog.lasting_folder(session("yarn", default), "fleet")
+    for master, warehouse in (("local[2]", default), ("yarn", "file:/mounted/spark-warehouse")):
+        assert catalog.lasting_folder(session(master, warehouse), "fleet").startswith(warehouse)
