@@ -1,7 +1,8 @@
 """Finding and redacting personal data.
 
 A character-level BiLSTM-CRF reads every character of every text. Its spans are added to those of
-four strict patterns, which cannot see local phone numbers, mistyped cards or disguised addresses.
+four strict patterns, which cannot see local phone numbers, mistyped cards or disguised emails.
+Any further kind that it is taught, such as postal addresses, is found by the network alone.
 """
 
 import re
@@ -86,16 +87,20 @@ def bootstrap_tagger(
     max_passages: int = 2000,
     steps: int = 700,
     passage_characters: int | None = 300,
+    addresses: bool = False,
+    units: int = 9,
 ) -> Tagger:
     """Learn from invented values set into at most `max_passages` passages of unlabelled `text`.
 
-    A passage has `passage_characters`, or with None is the whole text.
+    A passage has `passage_characters`, or with None is the whole text. Postal `addresses` take more
+    `steps` and `units`. No pattern confirms them, so review their finds before redacting any.
     """
     draw = F.xxhash64("doc_id", "text")
     passage = excerpt(F.col("text"), draw, passage_characters).alias("passage")
     passages = documents.where("text != ''").select(draw.alias("draw"), passage)
     sample = bounded_sample(passages, F.col("draw"), max_passages)
-    return fit_tagger(made_up_examples([row.passage for row in sorted(sample.collect())]), steps)
+    prose = [row.passage for row in sorted(sample.collect())]
+    return fit_tagger(made_up_examples(prose, addresses=addresses), steps, units=units)
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:

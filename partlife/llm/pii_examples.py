@@ -34,6 +34,14 @@ _HARMLESS_FORMATS = (
     "9.99999999", "H" * 18, "H" * 32, 'W = "' + "H" * 40 + '"', "W=" + "H" * 18, "W9W99W9W", "@W",
     "www.W.T", "https://W.T/W", "W.W", "W_W", "W-W", "(W)", "[W]", "W @ W", "N N", "9999 9999",
 )
+# Postal addresses, and phrases that share their numbers or words without being one.
+_ADDRESS_FORMATS = (
+    "N W Street, W 99999", "99 W W Street, W 99999", "9 W Road, W 99999", "N W Road, W 99999",
+    "9999 W Avenue, W 99999", "N W St., W 99999", "99 rue W, 99999 W",
+)
+_ADDRESS_LOOK_ALIKES = (
+    "N W W, W", "9999 W W.", "99 W W, 9999", "W 99999", "W street, W", "W road W", "W avenue W",
+)
 _OPENINGS = (" ",) * 8 + ("\n", ". ", ": ", ", ", " (", " <", ' "', "=")
 _CLOSINGS = (" ",) * 12 + ("\n", ". ", ".\n", *(f"{sign} " for sign in ',;:)>"!?*#$%&|'))
 _WORDS_BETWEEN = (0, 1, 1, 2, 2, 3, 4, 14)
@@ -41,13 +49,17 @@ _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "info", "co.uk")
 
 
 def made_up_examples(
-    prose: Sequence[str], count: int = 6000, seed: int = 0
+    prose: Sequence[str], count: int = 6000, seed: int = 0, addresses: bool = False
 ) -> list[tuple[str, list[Span]]]:
     """Runs of words from `prose`, with invented values and harmless look-alikes between them.
 
     Words with a digit or an @ are left out, so no real personal data passes as unlabelled.
+    Postal `addresses` are mostly plain words. So with them, some runs repeat a single word, which
+    teaches that no amount of words adds up to one.
     """
-    random = Random(seed)
+    random, formats, harmless = Random(seed), _PERSONAL_FORMATS, _HARMLESS_FORMATS
+    if addresses:
+        formats, harmless = formats | {"address": _ADDRESS_FORMATS}, harmless + _ADDRESS_LOOK_ALIKES
     words = [w for text in prose for w in text.split(" ") if not set(w) & set(string.digits + "@")]
     words += [_fill("W", random) for _ in range(500)]
     examples = []
@@ -56,10 +68,11 @@ def made_up_examples(
         for place in range(4):
             if place or random.random() < 0.8:
                 first = random.randrange(len(words))
-                text += " ".join(words[first : first + random.choice(_WORDS_BETWEEN)])
+                run = words[first : first + random.choice(_WORDS_BETWEEN)]
+                text += " ".join(run[:1] * len(run) if addresses and random.random() < 0.2 else run)
                 text = text.removesuffix(" ") + random.choice(_OPENINGS)
-            kind = random.choice([*_PERSONAL_FORMATS, None, None, None])
-            value = _fill(random.choice(_PERSONAL_FORMATS.get(kind, _HARMLESS_FORMATS)), random)
+            kind = random.choice([*formats, None, None, None])
+            value = _fill(random.choice(formats.get(kind, harmless)), random)
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
             text += value + (random.choice(_CLOSINGS) if place < 3 else random.choice(["", "."]))

@@ -88,7 +88,8 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the strict finds, and all spans with the network's."""
     documents = read(spark, data_dir, "documents")
-    found = pii.find_personal_data(documents, pii.bootstrap_tagger(documents))
+    tagger = pii.bootstrap_tagger(documents, steps=1200, addresses=True, units=14)
+    found = pii.find_personal_data(documents, tagger)
     strict = F.filter("spans", lambda span: span.is_strict)
     return found.select("doc_id", *_span_report(F.col("spans"), strict, pii.KINDS))
 

@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from partlife.llm.arrays import offsets_of, ranges, runs_of
 
-_EMBEDDING, _UNITS = 6, 9
+_EMBEDDING = 6
 _CORE, _MARGIN = 400, 24
 _WINDOWS_AT_ONCE = 1024
 # A step of training reads about this many characters, in windows that hold the longest span.
@@ -49,6 +49,10 @@ class Weights(NamedTuple):
     output: np.ndarray
     transitions: np.ndarray
 
+    @property
+    def units(self) -> int:
+        return self.gates.shape[1] // 4
+
 
 @dataclass(frozen=True)
 class Tagger:
@@ -90,11 +94,12 @@ class Tagger:
 
 
 def fit_tagger(
-    examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 700, seed: int = 0
+    examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 700, seed: int = 0, units: int = 9
 ) -> Tagger:
     """Maximise the likelihood of the labelled spans with Adam, on random windows of the texts.
 
-    Windows are a fifth longer than the longest span, so a span of any length can be learned.
+    Windows are a fifth longer than the longest span, so a span of any length can be learned. More
+    `units` per direction tell more kinds apart, and make every character dearer to read.
     """
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
     if not kinds:
@@ -103,7 +108,7 @@ def fit_tagger(
     symbols, tags = _training_stream(examples, kinds)
     longest = max(span.end - span.start for _, spans in examples for span in spans)
     batches = _training_windows(symbols, tags, max(_LEAST_WINDOW, longest * 6 // 5), random)
-    weights = _initial_weights(2 * len(kinds), random)
+    weights = _initial_weights(2 * len(kinds), random, units)
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
     for step in range(1, steps + 1):
         gradients = loss_gradients(weights, *next(batches))[1]
@@ -153,12 +158,12 @@ def loss_gradients(
     loss += _OUTSIDE_PENALTY * np.log1p(odds).sum()
     d_scores[:, 1:] += _OUTSIDE_PENALTY * odds / (1 + odds)
 
-    inputs = memories.copy()
+    inputs, units = memories.copy(), weights.units
     inputs[:, :, _EMBEDDING:-1] = _a_step_earlier(memories[:, :, _EMBEDDING:-1])
     d_votes = np.stack([d_scores, d_scores[::-1]], axis=1)[:, :, 1:].astype(cells.dtype)
     d_hidden = weights.output[:, :, :-1].mT @ d_votes
     take, keep, show, candidate = np.split(gates, 4, axis=2)
-    is_free = (gates < 1) & (gates > np.repeat([0, 0, 0, -1], _UNITS)[:, None])
+    is_free = (gates < 1) & (gates > np.repeat([0, 0, 0, -1], units)[:, None])
     d_gates = np.concatenate([candidate, _a_step_earlier(cells), cells, take], axis=2)
     d_gates *= np.maximum(is_free, leak, dtype=cells.dtype)
     cell_slopes = np.maximum(np.abs(cells) < 1, leak, dtype=cells.dtype)
@@ -201,16 +206,16 @@ def _steps(weights: Weights, symbols: np.ndarray) -> Iterator[tuple[np.ndarray,
     They are the memory (embedded character, new hidden state, and a 1), the gates, the cells, and
     the votes on the tag of the character before, which come out of the gates' matrix product.
     """
-    windows, kind = symbols.shape[1], weights.gates.dtype
+    windows, kind, units = symbols.shape[1], weights.gates.dtype, weights.units
     output = np.pad(weights.output, ((0, 0), (0, 0), (_EMBEDDING, 0)))
     layers = np.concatenate([weights.gates, output], axis=1)
     products = np.empty((2, layers.shape[1], windows), kind)
-    cells = np.zeros((2, _UNITS, windows), kind)
-    memory = np.zeros((2, _EMBEDDING + _UNITS + 1, windows), kind)
+    cells = np.zeros((2, units, windows), kind)
+    memory = np.zeros((2, _EMBEDDING + units + 1, windows), kind)
     memory[:, -1] = 1
-    gates, votes = np.split(products, [4 * _UNITS], axis=1)
+    gates, votes = np.split(products, [4 * units], axis=1)
     take, keep, show, candidate = np.split(gates, 4, axis=1)
-    switches, hidden = gates[:, : 3 * _UNITS], memory[:, _EMBEDDING:-1]
+    switches, hidden = gates[:, : 3 * units], memory[:, _EMBEDDING:-1]
     for forward, backward in zip(symbols, symbols[::-1]):
         weights.embedding.take(forward, axis=1, out=memory[0, :_EMBEDDING], mode="clip")
         weights.embedding.take(backward, axis=1, out=memory[1, :_EMBEDDING], mode="clip")
@@ -295,16 +300,16 @@ def _crf_gradients(
     return loss, (forward * backward - truth)[1:-1], expected_moves - true_moves
 
 
-def _initial_weights(tag_count: int, random: np.random.Generator) -> Weights:
+def _initial_weights(tag_count: int, random: np.random.Generator, units: int = 9) -> Weights:
     embedding = random.normal(0, 0.7, (_EMBEDDING, len(_SYMBOL_OF)))
     # Letters start out alike, so that what is learned of one holds for all.
     letters = [*range(ord("a"), ord("z") + 1), _NON_ASCII]
     embedding[:, letters] = embedding[:, [_NON_ASCII]] + 0.1 * embedding[:, letters]
-    gates = random.normal(0, 0.08, (2, 4 * _UNITS, _EMBEDDING + _UNITS + 1))
-    gates[:, 3 * _UNITS :] *= 3
-    remembering = np.linspace(0.3, 0.9, _UNITS)
-    gates[:, :, -1] = np.concatenate([1 - remembering, remembering, [0.7] * _UNITS, [0] * _UNITS])
-    output = random.normal(0, 0.3, (2, tag_count, _UNITS + 1))
+    gates = random.normal(0, 0.08, (2, 4 * units, _EMBEDDING + units + 1))
+    gates[:, 3 * units :] *= 3
+    remembering = np.linspace(0.3, 0.9, units)
+    gates[:, :, -1] = np.concatenate([1 - remembering, remembering, [0.7] * units, [0] * units])
+    output = random.normal(0, 0.3, (2, tag_count, units + 1))
     output[:, :, -1] = -1
     # A span can go on only from its own kind.
     transitions = np.zeros((tag_count + 1, tag_count + 1))

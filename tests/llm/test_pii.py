@@ -163,3 +163,17 @@ def test_a_span_of_a_hundred_characters_is_learned(spark):
     learned = pii.train_tagger(labelled, steps=150, context=30)
     texts, expected = zip(*map(example, range(100, 110)))
     assert learned.spans(texts) == list(expected)
+
+
+def test_postal_addresses_are_found_by_the_network_alone(spark, sample_dir, odd_documents):
+    documents = read(spark, sample_dir, "documents")
+    model = pii.bootstrap_tagger(documents, steps=1200, addresses=True, units=14)
+    texts, labels = zip(*made_up_examples([prose(2000)], count=500, seed=1, addresses=True))
+    found = by_doc_id(pii.find_personal_data(documents_of(spark, list(texts)), model), "spans")
+
+    def addresses(spans_by_text) -> set[tuple]:
+        return {(n, s.start, s.end) for n, some in spans_by_text for s in some if s[0] == "address"}
+
+    expected, reported = addresses(enumerate(labels)), addresses(found.items())
+    assert len(expected & reported) > 0.9 * max(len(expected), len(reported), 200)
+    assert not any(by_doc_id(pii.find_personal_data(odd_documents, model), "spans").values())
