@@ -114,6 +114,40 @@ def parse_records(text: ColumnOrName, keys: Sequence[str], members: str) -> Colu
     return F.coalesce(whole, F.when(is_array(text), one_by_one))
 
 
+def parse_records_with_all_keys(text: ColumnOrName, members: str) -> Column:
+    """Like `parse_records`, but a large record keeps every key, with `members` as an empty array.
+
+    If some piece exceeds a variant even then, the result is null and the query goes on.
+    """
+    key = f'"{members}":'
+
+    def in_pieces(element: Column) -> Column:
+        # Spark has rewritten the element, so its array is spelled the same alone as within it.
+        def split(listed: Column) -> Column:
+            rest = parse_object(F.replace(element, F.concat(F.lit(key), listed), F.lit(f"{key}[]")))
+            return with_value(
+                parse_array(listed), lambda items: _record(F.when(items.isNotNull(), rest), items)
+            )
+
+        return with_value(F.from_json(element, f"{members} string", _STRICT)[members], split)
+
+    def parse(element: Column) -> Column:
+        # JSON null has become null here, and a string has lost its quotes.
+        value = F.try_parse_json(F.coalesce(element, F.lit("null")))
+        string = F.when(~is_json(element), element.try_cast("variant"))
+        return with_value(
+            F.coalesce(value, string),
+            lambda whole: F.when(whole.isNull(), in_pieces(element)).otherwise(_record(whole)),
+        )
+
+    one_by_one = with_value(
+        F.transform(F.from_json(text, "array<string>", _STRICT), parse),
+        lambda parsed: F.when(F.forall(parsed, lambda one: one.record.isNotNull()), parsed),
+    )
+    whole = F.transform(parse_array(text), lambda element: _record(element))
+    return F.coalesce(whole, F.when(is_array(text), one_by_one))
+
+
 def _record(record: Column, members: Column | None = None) -> Column:
     members = F.lit(None).cast("array<variant>") if members is None else members
     return F.struct(record.alias("record"), members.alias("members"))

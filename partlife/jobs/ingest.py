@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlife.functions.documents import (
-    elements_at,
     entries_at,
     json_at,
     json_type,
@@ -16,7 +15,7 @@ from partlife.functions.names import null_if_empty
 from partlife.functions.times import null_if_unset
 from partlife.service import BIKES, COMPONENT_FEEDS, HISTORY_ENDPOINT
 from partlife.sources.backups import file_elements, of_feeds, set_aside
-from partlife.sources.records import is_default_of, notes_of, strings
+from partlife.sources.records import embedded_in, is_default_of, notes_of, strings
 from partlife.sources.responses import has_success_status
 from partlife.sources.schemas import INSTALLATION_TEXT_FIELDS, TAG_LISTS
 from partlife.sources.tables import read_table
@@ -54,7 +53,7 @@ def read_bike_backups(spark: SparkSession, data_dir: str, output: str | None = N
     `output` takes the quarantine.
     """
     files = of_feeds(read_table(spark, data_dir, "list_backups"), [BIKES])
-    embedded = F.when(F.isnotnull("id"), elements_at("record", "$.components"))
+    embedded = F.when(F.isnotnull("id"), embedded_in("record", "members"))
     bike_fields = {
         "bike_name": string_at("record", "$.name"),
         "is_default": is_default_of("record"),
@@ -67,11 +66,11 @@ def read_bike_backups(spark: SparkSession, data_dir: str, output: str | None = N
         "component_distance": number_at("component", "$.usage.distance"),
     }
     typed = (
-        file_elements(files)
+        file_elements(files, with_bikes=True)
         .withColumns(bike_fields)
         .select("*", F.posexplode_outer(embedded).alias("component_pos", "component"))
         .withColumns(component_fields)
-        .drop("record", "component")
+        .drop("record", "members", "component")
     )
     return _without_quarantined(typed, output).selectExpr(
         "file_id",

@@ -17,7 +17,7 @@ from partlife.storage.scratch import materialize, scratch_folder
 def restore(files: DataFrame, details: DataFrame, warehouse: str) -> Release:
     """Convert each account's newest readable copy of each list; quarantine unreadable files."""
     files = of_feeds(files, FEEDS)
-    verdicts = materialize(parse_files(files).drop("elements"))
+    verdicts = materialize(parse_files(files, with_bikes=True).drop("elements"))
     publish_table(
         verdicts.where("reason IS NOT NULL"), "quarantine", f"{warehouse}/unreadable_files"
     )
@@ -27,7 +27,8 @@ def restore(files: DataFrame, details: DataFrame, warehouse: str) -> Release:
         .groupBy("user_id", "feed")
         .agg(F.max("taken_at").alias("taken_at"))
     )
-    records = backup_records(lookup(files, newest, ["user_id", "feed", "taken_at"], "semi"))
+    chosen = lookup(files, newest, ["user_id", "feed", "taken_at"], "semi")
+    records = backup_records(chosen, with_bikes=True)
     records = records.withColumn("list_pos", F.struct("file_id", "pos"))
     snapshot = snapshot_of(records, details, explicit_nulls=("notes",))
     return convert(snapshot, relations_root(warehouse))

@@ -125,7 +125,7 @@ def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def backup_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the keys of the service's records change. Fixed columns would drop new ones silently."""
     files = of_feeds(read_table(spark, data_dir, "list_backups"), FEEDS)
-    return keys_by_month(backup_records(files))
+    return keys_by_month(backup_records(files, with_bikes=True))
 
 
 def required_field_violations(

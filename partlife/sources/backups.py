@@ -11,6 +11,7 @@ from partlife.functions.documents import (
     json_type,
     number_at,
     parse_array,
+    parse_records_with_all_keys,
     string_at,
 )
 from partlife.operators.keyed import computed_once, first_per_key
@@ -26,8 +27,14 @@ def of_feeds(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
     return files.where(F.col("feed").isin(*feeds))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Replace `body` by its `elements` or, if it is unreadable, a `reason` and its `content`."""
+def parse_files(files: DataFrame, with_bikes: bool = False) -> DataFrame:
+    """Replace `body` by its `elements` or, if it is unreadable, a `reason` and its `content`.
+
+    A bike may embed more components than fit in a variant. So `with_bikes`, an element is a struct
+    of its `record` and of `members`, which holds the components of such a bike.
+    """
+    body = F.col("body")
+    elements = parse_records_with_all_keys(body, "components") if with_bikes else parse_array(body)
     fault = (
         F.when(F.coalesce(F.trim("body"), F.lit("")) == "", "empty_body")
         .when(is_object("body"), "not_an_array")
@@ -36,7 +43,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     is_unreadable = F.isnull("elements")
     return (
-        computed_once(files, "elements", parse_array("body"))
+        computed_once(files, "elements", elements)
         .withColumns(
             {
                 "reason": F.when(is_unreadable, fault),
@@ -47,13 +54,18 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
-def file_elements(files: DataFrame) -> DataFrame:
+def file_elements(files: DataFrame, with_bikes: bool = False) -> DataFrame:
     """Everything in the files from a single parse: one row per element, or per file without any.
 
     An element has its `pos`, its JSON as `record`, and its `id`. Unreadable files, and elements
     that are not objects with a string id, have a null `id`, a `reason` and their `content`.
+    `with_bikes` adds the `members` of `parse_files`.
     """
-    elements = parse_files(files).select("*", F.posexplode_outer("elements").alias("pos", "record"))
+    parsed = parse_files(files, with_bikes)
+    elements = parsed.select("*", F.posexplode_outer("elements").alias("pos", "record"))
+    if with_bikes:
+        pieces = F.col("record")
+        elements = elements.withColumns({"record": pieces.record, "members": pieces.members})
     is_skipped = F.expr("pos IS NOT NULL AND id IS NULL")
     fault = F.when(json_type("record") == "object", "missing_id").otherwise("not_an_object")
     return computed_once(elements.drop("elements"), "id", string_at("record", "$.id")).withColumns(
@@ -71,9 +83,9 @@ def set_aside(elements: DataFrame) -> DataFrame:
     )
 
 
-def backup_records(files: DataFrame) -> DataFrame:
+def backup_records(files: DataFrame, with_bikes: bool = False) -> DataFrame:
     """The elements that are objects with a string id: the file's columns, `pos`, `record`, `id`."""
-    return file_elements(files).where("id IS NOT NULL").drop("reason", "content")
+    return file_elements(files, with_bikes).where("id IS NOT NULL").drop("reason", "content")
 
 
 def component_facts(record: str = "record") -> dict[str, Column]:

@@ -66,11 +66,15 @@ def component_record(record: ColumnOrName, fill_defaults: bool = True) -> Column
     return _struct(fields | {key: json_at(record, f"$.{key}") for key in COMPONENT_PAYLOADS})
 
 
+def embedded_in(bike: ColumnOrName, members: ColumnOrName | None = None) -> Column:
+    """A bike's components as variants: its `members` if it was too large to hold them itself."""
+    own = elements_at(bike, "$.components")
+    return own if members is None else F.coalesce(members, own)
+
+
 def bike_record(record: ColumnOrName, members: ColumnOrName | None = None) -> Column:
     """A bike as a struct, with the embedded components that it or else `members` holds."""
-    embedded = elements_at(record, "$.components")
-    if members is not None:
-        embedded = F.coalesce(members, embedded)
+    embedded = embedded_in(record, members)
     return _struct(
         {
             **strings(record, "id", "name", "user_id"),
