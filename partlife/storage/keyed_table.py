@@ -1,5 +1,6 @@
 """Upserts and deletes on plain Parquet."""
 
+import math
 from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial, reduce
 from operator import and_
@@ -21,6 +22,7 @@ _BASE = "base"
 # The lookup columns as one struct. Unlike the columns themselves it is never null, so a plain
 # equality joins on it, which is the only kind of join that can use buckets.
 _KEY = "_key"
+_KEY_BYTES = "key_bytes"
 _PART = "_part"
 _LEAST_ROWS_PER_PART = 2000
 _MOST_BROADCAST_BYTES = 2**23
@@ -35,6 +37,9 @@ class KeyedTable:
     of their buckets. The changes are gathered after `max_change_sets` merges, into one set while
     they are few and otherwise into a new base, as they also are once they outnumber the base.
 
+    Spark learns of buckets only through a catalog table. A reader makes one just when the changed
+    or the wanted keys, whose sizes are measured, are too many to broadcast.
+
     A table that is mostly read in small groups, such as one component's rows, names the group's
     columns as `lookup_by`. It is then bucketed by those, and only a read of all of it shuffles.
     """
@@ -85,8 +90,7 @@ class KeyedTable:
         release = Release.current(self.spark, self.root, version)
         # A hash depends on the type, so the keys must have the stored one.
         key = self._key().cast(release.schema(_BASE).toNullable()[_KEY].dataType).alias(_KEY)
-        size = F.zeroifnull(F.sum(F.octet_length(F.to_json(_KEY))))
-        measure = F.struct(F.count("*"), size, F.collect_set(_buckets(release).number()))
+        measure = F.struct(F.count("*"), _bytes_of(_KEY), F.collect_set(_buckets(release).number()))
         wanted, (count, size, buckets) = materialize_measuring(keys.select(key).distinct(), measure)
         if size > _MOST_BROADCAST_BYTES:
             return self._rows(release, lambda rows: rows.join(wanted, _KEY, "semi"))
@@ -167,12 +171,13 @@ class KeyedTable:
 
     def _add_changes(self, draft: Release, changes: DataFrame) -> None:
         name, parts = f"changes-{len(draft.tables)}", _change_parts(draft)
+        size = [_bytes_of(F.struct(*self.keys)).alias(_KEY_BYTES)]
         if parts == 1:
-            draft.write(name, changes)
+            draft.write(name, changes, measures=size)
         else:
             keyed = changes.select("*", self._key())
             parted = keyed.withColumn(_PART, _buckets(draft).number() % parts).drop(_KEY)
-            draft.write_parts(name, parted.hint("rebalance", _PART), _PART, self.lookup_by)
+            draft.write_parts(name, parted.hint("rebalance", _PART), _PART, self.lookup_by, size)
         draft.publish()
 
     def _rows(
@@ -184,9 +189,10 @@ class KeyedTable:
         """All rows or those `among` some keys, from all files or those of the given `buckets`."""
         base = self.spark, release.path(_BASE), release.schema(_BASE)
         has_changes = len(release.tables) > 1
+        has_many_changes = _changed_key_bytes(release) > _MOST_BROADCAST_BYTES
         if buckets is not None:
             rows = read_some_buckets(*base, buckets)
-        elif has_changes or among:
+        elif among or (has_many_changes and self.lookup_by == self.keys):
             rows = read_bucketed(*base, _buckets(release))
         else:
             rows = release.read(_BASE)
@@ -202,10 +208,11 @@ class KeyedTable:
         else:
             changes = self._changes(release)
             latest = among(self._latest(changes))
+        sent = (lambda keys: keys) if has_many_changes else F.broadcast
         if self.lookup_by == self.keys:
-            untouched = rows.join(changes.select(_KEY), _KEY, "anti")
+            untouched = rows.join(sent(changes.select(_KEY)), _KEY, "anti")
         else:
-            untouched = lookup(rows, changes.select(*self.keys), self.keys, "anti")
+            untouched = lookup(rows, sent(changes.select(*self.keys)), self.keys, "anti")
         return union_all([untouched, _surviving(latest)]).drop(_KEY)
 
     def _changes(self, release: Release, buckets: Collection[int] | None = None) -> DataFrame:
@@ -225,6 +232,16 @@ def _buckets(release: Release) -> Buckets:
     return Buckets(_KEY, release.notes["buckets"])
 
 
+def _bytes_of(key: Column | str) -> Column:
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(key))))
+
+
+def _changed_key_bytes(release: Release) -> float:
+    """A change set that was stored without its size counts as too large for anything."""
+    sets = (facts for name, facts in release.tables.items() if name != _BASE)
+    return sum(facts.get(_KEY_BYTES, math.inf) for facts in sets)
+
+
 def _change_parts(release: Release) -> int:
     """The changes can grow as large as the base, so those of a large table are cut up like it."""
     return min(release.notes["buckets"], release.row_count(_BASE) // _LEAST_ROWS_PER_PART + 1)

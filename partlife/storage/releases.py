@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,25 +81,41 @@ class Release:
         return f"{self.root}/{folder}/{name}"
 
     def write(
-        self, name: str, rows: DataFrame, save: Callable[[DataFrame, str], None] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        save: Callable[[DataFrame, str], None] | None = None,
+        measures: Sequence[Column] = (),
     ) -> None:
-        """Store a Parquet table. `save` may write its folder in a layout of its own."""
+        """Store a Parquet table. `save` may write its folder in a layout of its own.
+
+        `measures` are named aggregates, which the manifest keeps beside the number of rows.
+        """
+        totals = F.count("*").alias("rows"), *measures
         if save:
             save(rows, self.path(name))
-            count = self.root.spark.read.schema(rows.schema).parquet(self.path(name)).count()
+            stored = self.root.spark.read.schema(rows.schema).parquet(self.path(name))
+            facts = stored.agg(*totals).first().asDict()
         else:
             counter = Observation()
-            rows.observe(counter, F.count("*").alias("rows")).write.parquet(self.path(name))
-            count = counter.get["rows"]
-        self._record(name, rows.schema, {"rows": count})
-
-    def write_parts(self, name: str, rows: DataFrame, part: str, order: Sequence[str] = ()) -> None:
+            rows.observe(counter, *totals).write.parquet(self.path(name))
+            facts = counter.get
+        self._record(name, rows.schema, facts)
+
+    def write_parts(
+        self,
+        name: str,
+        rows: DataFrame,
+        part: str,
+        order: Sequence[str] = (),
+        measures: Sequence[Column] = (),
+    ) -> None:
         """Store a table in a folder for each number in its last column, `part`.
 
         Each task writes a file for every part that it holds, so arrange the rows by part first.
         """
         counter, parts = Observation(), F.collect_set(part).alias("parts")
-        counted = rows.observe(counter, F.count("*").alias("rows"), parts)
+        counted = rows.observe(counter, F.count("*").alias("rows"), parts, *measures)
         writer = counted.sortWithinPartitions(part, *order).write.options(**SMALL_PAGES)
         writer.partitionBy(part).parquet(self.path(name))
         counts = counter.get

@@ -82,6 +82,31 @@ def test_a_few_keys_open_few_files_and_no_catalog(spark, as_on_a_cluster, tmp_pa
     assert batch.count() == 20 and "PushedFilters: [Or(In(key" in plan_of(batch)
 
 
+@pytest.mark.parametrize("lookup_by", [None, ["value"]])
+def test_a_whole_read_after_few_changes_needs_no_catalog(
+    spark, as_on_a_cluster, tmp_path, monkeypatch, lookup_by
+):
+    table = KeyedTable(spark, str(tmp_path), ["key"], lookup_by=lookup_by)
+    table.replace(spark.range(5).selectExpr("nullif(id, 0) AS key", "'old' AS value"))
+    monkeypatch.setattr(spark, "sql", None)
+    changes = [(None, "new", False), (1, None, True), (7, "new", False)]
+    table.merge(spark.createDataFrame(changes, f"key long, value string, {DELETED} boolean"))
+    assert rows_of(table.read()) == [(None, "new"), (2, "old"), (3, "old"), (4, "old"), (7, "new")]
+    assert "BroadcastHashJoin LeftAnti" in plan_of(table.read())
+
+
+def test_changed_keys_are_broadcast_by_their_total_size(
+    spark, as_on_a_cluster, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "_MOST_BROADCAST_BYTES", 1500)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(spark.range(5).selectExpr("string(id) AS key"))
+    for letter, is_broadcast in (("a", True), ("b", False)):
+        table.merge(spark.range(1).select(F.lit(letter * 1000).alias("key")))
+        assert ("Broadcast" in plan_of(table.read())) == is_broadcast
+    assert table.read().count() == 7
+
+
 def test_small_merges_never_rewrite_the_base_and_can_be_reverted(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=2)
     table.replace(spark.range(100))
