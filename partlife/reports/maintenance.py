@@ -133,30 +133,42 @@ def gaps_between_retirements(components: DataFrame, recent_gaps: int = 3) -> Dat
     )
 
 
-def same_day_retirements(components: DataFrame, min_baskets: int = 2) -> DataFrame:
+def _basket_tiles(items: DataFrame, types_per_block: int) -> DataFrame:
+    """Cut each basket of several types into blocks, and pair those as `types_a` and `types_b`."""
+    sizes = items.groupBy("basket").count().where("count > 1")
+    sizes = sizes.select("basket", F.ceil(F.col("count") / types_per_block).alias("blocks"))
+    blocks = (
+        lookup(items, sizes, ["basket"], "inner")
+        .groupBy("basket", "blocks", F.expr("pmod(xxhash64(type), blocks) AS block"))
+        .agg(F.sort_array(F.collect_list("type")).alias("types"))
+        .selectExpr("basket", "block", "explode(sequence(0, blocks - 1))", "types")
+    )
+    rows = blocks.toDF("basket", "block_a", "block_b", "types_a")
+    columns = blocks.toDF("basket", "block_b", "block_a", "types_b")
+    return rows.join(columns, ["basket", "block_a", "block_b"])
+
+
+def same_day_retirements(
+    components: DataFrame, min_baskets: int = 2, types_per_block: int = 256
+) -> DataFrame:
     """Confidence and lift between types, where a basket is what one account retired on one day.
 
     Components are never paired. They are reduced to types, types too rare to qualify are left out,
     and equal baskets are counted together. So what is expanded depends on the types in common
-    use, and not on the size of an account.
+    use, and not on the size of an account. A basket with very many types is shared among tasks in
+    blocks of about `types_per_block`, which does not affect the result.
     """
     retired = components.where(is_retired()).withColumn("day", utc_date("retired_time"))
-    items = materialize(retired.select("user_id", "day", "type").dropna().distinct())
-    all_baskets = items.agg(F.count_distinct("user_id", "day")).scalar()
+    items = retired.select("user_id", "day", "type").dropna().distinct()
+    items = materialize(items.select(F.struct("user_id", "day").alias("basket"), "type"))
+    all_baskets = items.agg(F.count_distinct("basket")).scalar()
     common = items.groupBy("type").count().where(F.col("count") >= min_baskets)
-    kits = (
-        lookup(items, common, ["type"], "semi")
-        .groupBy("user_id", "day")
-        .agg(F.sort_array(F.collect_set("type")).alias("types"))
-        .where("size(types) > 1")
-        .groupBy("types")
-        .count()
-    )
     together = (
-        kits.withColumn("type_a", F.explode("types"))
-        # Each of these rows holds its whole kit, so a large kit is shared out among tasks.
-        .hint("rebalance")
-        .withColumn("type_b", F.expr("explode(array_remove(types, type_a))"))
+        _basket_tiles(lookup(items, common, ["type"], "semi"), types_per_block)
+        .groupBy("types_a", "types_b")
+        .count()
+        .withColumn("type_a", F.explode("types_a"))
+        .withColumn("type_b", F.expr("explode(array_remove(types_b, type_a))"))
         .groupBy("type_a", "type_b")
         .agg(F.sum("count").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
