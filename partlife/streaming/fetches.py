@@ -14,7 +14,7 @@ from partlife.sources.responses import good_responses, has_success_status, is_go
 from partlife.sources.tables import stream_table
 from partlife.storage.keyed_table import DELETED, KeyedTable
 from partlife.storage.scratch import discard, materialize, scratch_folder
-from partlife.streaming.runner import catch_up, upsert_stream
+from partlife.streaming.runner import catch_up, upsert_stream, with_fewer_copies
 
 # A response that takes longer than this to reach the log is late.
 LATE_AFTER = timedelta(minutes=10)
@@ -71,6 +71,7 @@ def fetch_health(responses: DataFrame, max_lateness: str | None = None) -> DataF
     classified = responses.select(
         "response_id", "fetched_at", "endpoint", outcome.alias("outcome"), is_late.alias("is_late")
     )
+    classified = with_fewer_copies(classified)
     if max_lateness:
         classified = classified.withWatermark("fetched_at", max_lateness)
     return (

@@ -1,12 +1,28 @@
 """Running a stream into keyed tables, with every batch applied exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from partlife.storage.keyed_table import KeyedTable
 
 
+def with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without state or a shuffle.
+
+    In a stream, `dropDuplicates` reduces nothing before its shuffle, so it would send all copies
+    of a row to one task. The columns must be few and flat.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def catch_up(rows: DataFrame, root: str, handle_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass all waiting batches to `handle_batch`, keeping offsets and state under `root`.
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from partlife.session import size_for_one_machine
+from partlife.sources.tables import stream_table
 from partlife.storage.keyed_table import KeyedTable
 from partlife.streaming import fetches, runs, stock, tables_sql
 from tests.building import add_file, at, backup, component, fetch, numbered
@@ -103,6 +104,18 @@ def test_a_lateness_limit_ignores_older_rows(spark, tmp_path):
     assert rows_of(windows, "requests") == [(1,)] * 4
 
 
+def test_copies_of_one_response_do_not_all_reach_its_task(spark, tmp_path):
+    record, history = numbered("detail_responses", fetch("c1"))
+    add_file(tmp_path, "detail_responses", [record] * 30_000 + [history])
+    windows = fetches.fetch_health(stream_table(spark, str(tmp_path), "detail_responses"))
+    writer = windows.writeStream.trigger(availableNow=True).outputMode("update").format("memory")
+    query = writer.start(queryName="health", checkpointLocation=f"{tmp_path}/state")
+    query.awaitTermination()
+    assert rows_of(spark.table("health"), "requests") == [(1,)] * 8
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    assert 0 < sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in states) < 10
+
+
 def test_an_unconfigured_local_session_gets_a_state_store_per_core(spark, sample_dir, tmp_path):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
