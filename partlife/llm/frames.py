@@ -58,17 +58,18 @@ def bounded_sample(rows: DataFrame, draw: Column, size: int, *strata: str) -> Da
     """Per stratum, the `size` rows with the least `draw`, a 64-bit hash, or all if there are fewer.
 
     Rows with equal draws count as one. A histogram of the draws says how far the sample reaches,
-    so that little more than the sample itself is shuffled and ranked.
+    so that little more than the sample itself is shuffled. Each cell of the histogram is ranked
+    on its own, so no group holds the whole sample.
     """
     drawn = rows.select(
         F.struct(F.lit(0), *strata).alias("stratum"),
         F.shiftrightunsigned(draw, 1).alias("draw"),
         F.struct("*").alias("row"),
     ).withColumn("cell", F.floor(8 * F.log2(F.col("draw") + 1.0)))
-    counts = drawn.groupBy("stratum", "cell").agg(F.count_distinct("draw").alias("count"))
-    by_stratum = Window.partitionBy("stratum")
-    before = F.sum("count").over(by_stratum.orderBy("cell")) - F.col("count")
+    cell = ["stratum", "cell"]
+    counts = drawn.groupBy(*cell).agg(F.count_distinct("draw").alias("count"))
+    before = F.sum("count").over(Window.partitionBy("stratum").orderBy("cell")) - F.col("count")
     reached = materialize(counts.withColumn("before", before).where(F.col("before") < size))
-    chosen = lookup(drawn, reached, ["stratum", "cell"], "semi").dropDuplicates(["stratum", "draw"])
-    ranked = chosen.withColumn("rank", F.row_number().over(by_stratum.orderBy("draw")))
-    return ranked.where(F.col("rank") <= size).select("row.*")
+    chosen = lookup(drawn, reached, cell, "inner").dropDuplicates(["stratum", "draw"])
+    rank = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))
+    return chosen.withColumn("rank", rank).where(F.col("rank") <= size).select("row.*")

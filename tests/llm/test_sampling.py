@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from partlife.llm.frames import bounded_sample, excerpt
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 def test_a_sample_has_the_least_draws_and_loses_no_row_below_its_bound(spark):
@@ -14,6 +14,13 @@ def test_a_sample_has_the_least_draws_and_loses_no_row_below_its_bound(spark):
     assert sample == [(n, None) for n in range(500)] + sorted(many[:1000])
 
 
+def test_a_sample_without_strata_is_not_ranked_in_one_task(spark):
+    rows, draw = spark.range(3000), F.xxhash64("id")
+    sample = bounded_sample(rows, draw, 700)
+    assert "SinglePartition" not in plan_of(sample)
+    assert rows_of(sample) == rows_of(rows.orderBy(F.shiftrightunsigned(draw, 1)).limit(700))
+
+
 def test_without_a_length_the_excerpt_is_the_whole_text(spark):
     excerpts = (excerpt(F.lit("abcdef"), F.lit(1), length) for length in (2, 9, None))
     assert rows_of(spark.range(1).select(*excerpts)) == [("bc", "abcdef", "abcdef")]
