@@ -58,8 +58,8 @@ def bounded_sample(rows: DataFrame, draw: Column, size: int, *strata: str) -> Da
     """Per stratum, the `size` rows with the least `draw`, a 64-bit hash, or all if there are fewer.
 
     Rows with equal draws count as one. A histogram of the draws says how far the sample reaches,
-    so that little more than the sample itself is shuffled. Each cell of the histogram is ranked
-    on its own, so no group holds the whole sample.
+    so that little more than the sample itself is shuffled. Only the cell that the bound cuts is
+    ranked as a group, and it holds about `size` / 12 rows.
     """
     drawn = rows.select(
         F.struct(F.lit(0), *strata).alias("stratum"),
@@ -71,5 +71,8 @@ def bounded_sample(rows: DataFrame, draw: Column, size: int, *strata: str) -> Da
     before = F.sum("count").over(Window.partitionBy("stratum").orderBy("cell")) - F.col("count")
     reached = materialize(counts.withColumn("before", before).where(F.col("before") < size))
     chosen = lookup(drawn, reached, cell, "inner").dropDuplicates(["stratum", "draw"])
-    rank = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))
+    # In a cell that fits whole, each row is a group of its own.
+    own_group = F.when(F.col("before") + F.col("count") <= size, F.col("draw"))
+    rivals = Window.partitionBy(*cell, own_group).orderBy("draw")
+    rank = F.col("before") + F.row_number().over(rivals)
     return chosen.withColumn("rank", rank).where(F.col("rank") <= size).select("row.*")
