@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partlife.functions import unused_name
+from partlife.storage.location import Location
 from partlife.storage.pages import SMALL_PAGES
 
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
@@ -38,15 +39,29 @@ def quoted(name: str) -> str:
 def lasting_folder(spark: SparkSession, name: str) -> str:
     """A place for the data of catalog tables, which must outlive the application.
 
-    Spark's default warehouse lies in the driver's working folder, so a cluster must name another.
+    Spark's default warehouse lies in the driver's working folder. Its path does not tell whether a
+    cluster's executors share that folder, so they are asked to write to it.
     """
     warehouse = spark.conf.get(WAREHOUSE_SETTING)
     is_default = unquote(warehouse) == f"file:{Path.cwd() / 'spark-warehouse'}"
-    if is_default and not spark.sparkContext.master.startswith("local"):
+    is_cluster = not spark.sparkContext.master.startswith("local")
+    if is_default and is_cluster and not is_shared(spark, warehouse):
         raise RuntimeError(f"Set {WAREHOUSE_SETTING} to a folder that all executors share")
     return f"{warehouse}/partlife/{name}"
 
 
+def is_shared(spark: SparkSession, folder: str) -> bool:
+    """Whether all rows that the executors write under `folder` can be found there afterwards."""
+    trial = Location(spark, folder).make_temporary_folder("_trial") / "rows"
+    tasks = spark.sparkContext.defaultParallelism
+    rows = spark.range(tasks, numPartitions=tasks)
+    try:
+        rows.write.parquet(str(trial))
+        return spark.read.schema(rows.schema).parquet(str(trial)).count() == tasks
+    finally:
+        trial.remove_if_temporary()
+
+
 def write_bucketed(rows: DataFrame, path: str, buckets: Buckets) -> None:
     """Write `rows` into a new folder in sorted hash buckets. Spark needs a name to do that."""
     # Rebalancing gives each task few buckets, hence few files, and shares out a hot bucket.

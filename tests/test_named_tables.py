@@ -13,6 +13,7 @@ from partlife.jobs.publish import publish_named_relations, publish_names
 from partlife.plans.normalize import BASE_TABLES
 from partlife.plans.relations import RELATIONS
 from partlife.sources.tables import read_snapshot
+from partlife.storage.catalog import WAREHOUSE_SETTING
 from partlife.storage.releases import Release
 from tests.building import bike, listing, usage, write_tables
 from tests.comparing import plan_of, rows_of
@@ -85,6 +86,29 @@ def test_no_name_points_into_scratch_space(spark, tmp_path):
     assert described["Location"].startswith(spark.conf.get("spark.sql.warehouse.dir"))
 
 
+@pytest.fixture
+def default_warehouse(spark, tmp_path, monkeypatch) -> str:
+    """Make the session look like a cluster's whose default warehouse lies on a shared disk."""
+    warehouse, get = tmp_path / "spark-warehouse", spark.conf.get
+
+    def setting(key: str, *default):
+        return f"file:{warehouse}" if key == WAREHOUSE_SETTING else get(key, *default)
+
+    monkeypatch.chdir(tmp_path)
+    monkeypatch.setattr(spark.conf, "get", setting)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    return warehouse.as_uri()
+
+
+def test_a_cluster_stores_clustered_tables_in_a_shared_default_warehouse(
+    spark, tmp_path, default_warehouse
+):
+    data_dir = write_tables(tmp_path / "raw", component_list=[listing("c1", "retired")])
+    assert rows_of(clustered_component_tables(spark, data_dir), "id") == [("c1",)]
+    files = spark.table("components_by_component").inputFiles()
+    assert files and all(file.startswith(default_warehouse) for file in files)
+
+
 def test_lookups_give_what_filters_give(spark, release, hostile_dir, tmp_path):
     report = lookups.lookup_by_key(spark, hostile_dir, str(tmp_path)).collect()
     stored, relations = Release.current(spark, str(tmp_path)), open_relations(release)

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from partlife.storage import catalog, keyed_table
@@ -230,13 +231,29 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
 
 
-def test_a_cluster_with_the_default_warehouse_is_refused():
+def test_a_cluster_with_the_default_warehouse_is_refused(monkeypatch):
     def session(master: str, warehouse: str) -> SimpleNamespace:
         settings = {catalog.WAREHOUSE_SETTING: warehouse}
         return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master))
 
     default = f"file:{Path.cwd() / 'spark-warehouse'}"
+    monkeypatch.setattr(catalog, "is_shared", lambda *_: False)
     with pytest.raises(RuntimeError, match=catalog.WAREHOUSE_SETTING):
         catalog.lasting_folder(session("yarn", default), "fleet")
     for master, warehouse in (("local[2]", default), ("yarn", "file:/mounted/spark-warehouse")):
         assert catalog.lasting_folder(session(master, warehouse), "fleet").startswith(warehouse)
+    monkeypatch.setattr(catalog, "is_shared", lambda *_: True)
+    assert catalog.lasting_folder(session("yarn", default), "fleet") == f"{default}/partlife/fleet"
+
+
+def test_a_folder_is_shared_only_if_every_task_wrote_to_it(spark, tmp_path, monkeypatch):
+    assert catalog.is_shared(spark, str(tmp_path))
+    write = DataFrameWriter.parquet
+
+    def losing_a_file(writer, path):
+        write(writer, path)
+        next(tmp_path.rglob("*.parquet")).unlink()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", losing_a_file)
+    assert not catalog.is_shared(spark, str(tmp_path))
+    assert not list(tmp_path.rglob("*.parquet"))
