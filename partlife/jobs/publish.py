@@ -96,7 +96,8 @@ def publish_named_relations(
 ) -> DataFrame:
     """Convert, publish the relations in `namespace`, and show what a fresh session finds there.
 
-    Without `output`, the data goes under the session's warehouse folder.
+    Without `output`, the data goes under the session's warehouse folder, which all executors must
+    share. Spark's default folder will do if they share that.
     """
     root = output or catalog.lasting_folder(spark, f"{namespace}/relations")
     publish_names(convert(read_snapshot(spark, data_dir), root), namespace)

@@ -109,6 +109,14 @@ def test_a_cluster_stores_clustered_tables_in_a_shared_default_warehouse(
     assert files and all(file.startswith(default_warehouse) for file in files)
 
 
+def test_a_cluster_publishes_in_a_shared_default_warehouse(spark, tmp_path, default_warehouse):
+    data_dir = write_tables(tmp_path / "raw", bike_list=[bike("B1")])
+    found = publish_named_relations(spark, data_dir, None, "shared_fleet")
+    assert ("bikes", "id", "table", 1, 1) in rows_of(found)
+    files = spark.newSession().table("shared_fleet.bikes").inputFiles()
+    assert files and all(file.startswith(default_warehouse) for file in files)
+
+
 def test_lookups_give_what_filters_give(spark, release, hostile_dir, tmp_path):
     report = lookups.lookup_by_key(spark, hostile_dir, str(tmp_path)).collect()
     stored, relations = Release.current(spark, str(tmp_path)), open_relations(release)
