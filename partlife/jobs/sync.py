@@ -6,14 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from partlife.operators.sieve import may_match
 from partlife.plans import refresh
 from partlife.service import INSTALLED, NOT_INSTALLED, RETIRED
-from partlife.session import concurrently
+from partlife.session import compact_files, concurrently
 from partlife.sources.backups import of_feeds
 from partlife.sources.tables import read_table
 from partlife.storage.keyed_table import KeyedTable
 from partlife.storage.releases import publish_table
-from partlife.storage.scratch import materialize_measuring, scratch_folder
+from partlife.storage.scratch import materialize, materialize_measuring, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ def detail_store(spark: SparkSession, root: str | None) -> KeyedTable:
     Its columns are those of `component_details` and `fetched_in_run`, the sync run that brought
     the document, which is null for imported ones.
     """
-    return KeyedTable(spark, root or scratch_folder(spark, "details"), ["file_name"])
+    return KeyedTable(spark, root or scratch_folder(spark, "details"), ["file_name"], in_bulk=True)
 
 
 def stored_documents(store: KeyedTable, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def stored_documents(store: KeyedTable, data_dir: str) -> DataFrame:
 def create_store(store: KeyedTable, data_dir: str) -> None:
     """Import the raw `component_details`, unless the store has been written before."""
     if not store.exists():
-        store.replace(stored_documents(store, data_dir))
+        with compact_files(store.spark):
+            store.replace(stored_documents(store, data_dir))
 
 
 def prepare_refresh(store: KeyedTable, data_dir: str) -> tuple[DataFrame, dict[str, int]]:
@@ -52,8 +54,10 @@ def prepare_refresh(store: KeyedTable, data_dir: str) -> tuple[DataFrame, dict[s
 
     def work_out() -> tuple[DataFrame, Row]:
         plan = refresh.plan_refresh(read("component_list", missing_ok=True), documents)
-        released = refresh.of_complete_runs(plan, read("feed_requests"))
-        fetched = refresh.pair_documents(refresh.pair_responses(read("detail_responses")))
+        released = materialize(refresh.of_complete_runs(plan, read("feed_requests")))
+        wanted = released.where("action != 'skip'")
+        responses = may_match(read("detail_responses"), wanted, refresh.FETCH_KEY)
+        fetched = refresh.pair_documents(refresh.pair_responses(responses))
         counters = F.struct(*refresh.refresh_counters())
         return materialize_measuring(refresh.fetch_outcomes(released, fetched), counters)
 
@@ -76,9 +80,10 @@ def sync(store: KeyedTable, data_dir: str) -> dict[str, int]:
 
     Running it again, after success or after a stop, leaves the same documents.
     """
-    outcomes, counters = prepare_refresh(store, data_dir)
-    for feeds in INSTALMENTS:
-        save_instalment(store, of_feeds(outcomes, feeds))
+    with compact_files(store.spark):
+        outcomes, counters = prepare_refresh(store, data_dir)
+        for feeds in INSTALMENTS:
+            save_instalment(store, of_feeds(outcomes, feeds))
     log.info("Refreshed details: %s", ", ".join(f"{n} {name}" for name, n in counters.items()))
     return counters
 

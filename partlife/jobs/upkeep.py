@@ -14,11 +14,11 @@ from partlife.jobs.cycle import details_root
 from partlife.jobs.sync import create_store, detail_store, stored_documents, sync
 from partlife.operators.keyed import differences, lookup, union_all
 from partlife.plans import normalize, refresh
-from partlife.plans.histories import unique_installations
+from partlife.plans.histories import TARGET_FIELDS, unique_installations
 from partlife.plans.history_changes import affected_placements, changed_entries, first_entries
 from partlife.plans.lists import embedded_components, unique_bikes
 from partlife.plans.summary import LIFETIME_KEY, LIFETIMES, lifetime_analysis, summarize_snapshot
-from partlife.session import concurrently
+from partlife.session import compact_files, concurrently
 from partlife.sources.schemas import INSTALLATION_FIELDS
 from partlife.sources.tables import Snapshot, read_snapshot, read_table
 from partlife.storage.keyed_table import DELETED, KeyedTable
@@ -48,14 +48,13 @@ def _refreshed_store(
         if not table.exists():
             build(store.read(before), before)
 
-    concurrently(table.spark, create_table, lambda: sync(store, data_dir))
+    with compact_files(table.spark):
+        concurrently(table.spark, create_table, lambda: sync(store, data_dir))
     return store
 
 
-def _entries_changed_since(store: KeyedTable, since: int, version: int) -> DataFrame:
-    files = store.keys_changed(since, version)
-    before, after = (store.rows_for(files, number) for number in (since, version))
-    return materialize(changed_entries(before, after))
+def _entries_changed_since(store: KeyedTable, since: int, version: int, *fields: str) -> DataFrame:
+    return materialize(changed_entries(*store.rows_changed(since, version), *fields))
 
 
 def merge_installations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -69,7 +68,7 @@ def merge_installations(spark: SparkSession, data_dir: str, output: str | None =
 
     store = _refreshed_store(table, data_dir, warehouse, build)
     version = store.version()
-    changed = _entries_changed_since(store, table.note("batch_id"), version)
+    changed = _entries_changed_since(store, table.note("batch_id"), version, *INSTALLATION_FIELDS)
     history = first_entries(store.read(version), changed, *INSTALLATION_FIELDS)
     wanted = normalize.installations(history)
     changes = apply_differences(table, table.rows_for(changed), wanted, version)
@@ -95,13 +94,13 @@ def lifetime_table_upsert(
     """
     warehouse = output or scratch_folder(spark, "warehouse")
     table = KeyedTable(spark, f"{warehouse}/{LIFETIMES}", LIFETIME_KEY)
-    members = KeyedTable(spark, f"{warehouse}/lifetime_members", ["id"])
+    members = KeyedTable(spark, f"{warehouse}/lifetime_members", ["id"], in_bulk=True)
     snapshot = read_snapshot(spark, data_dir)
     lists = _fingerprint_of_lists(snapshot)
 
     def all_groups(details: DataFrame, version: int) -> DataFrame:
         summary = summarize_snapshot(replace(snapshot, details=details))
-        rows = summary.drop("added_at", "parent_component_id", "bike_id")
+        rows = summary.drop("user_id", "name", "added_at", "parent_component_id", "bike_id")
         members.replace(rows, batch_id=version, lists=lists)
         return lifetime_analysis(members.read())
 
@@ -111,10 +110,11 @@ def lifetime_table_upsert(
     store = _refreshed_store(table, data_dir, warehouse, build)
     since, version = table.note("batch_id"), store.version()
     if (members.note("batch_id"), members.note("lists")) == (since, lists):
-        changed = _entries_changed_since(store, since, version)
-        placed = affected_placements(store.read(version), changed)
-        moved = _moved(members, placed, snapshot.bike_list)
-        members.merge(moved.drop("former_bike"), version)
+        with compact_files(spark):
+            changed = _entries_changed_since(store, since, version, *TARGET_FIELDS)
+            placed = affected_placements(store.read(version), changed)
+            moved = _moved(members, placed, snapshot.bike_list)
+            members.merge(moved.drop("former_bike"), version)
         touched = moved.select(F.explode(F.array("bike", "former_bike")).alias("bike"), "type")
         stored = table.rows_for(touched)
         wanted = lifetime_analysis(lookup(members.read(), touched.distinct(), LIFETIME_KEY, "semi"))

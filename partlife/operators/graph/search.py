@@ -28,6 +28,7 @@ from partlife.operators.graph.inheritance import reaching
 from partlife.operators.graph.search_in_task import SEARCHED, search_partition
 from partlife.operators.keyed import first_per_key, lookup, union_all
 from partlife.operators.ordered import running_sum, scan_in_order
+from partlife.operators.sieve import may_match
 from partlife.storage.scratch import materialize, materialize_measuring
 from partlife.storage.shipping import ship_library
 
@@ -53,15 +54,17 @@ def first_roots(choices: DataFrame, *extras: Column) -> DataFrame:
         F.min_by(F.struct("parent", "root"), place).alias("head"),
         *extras,
     )
-    heads = heads.select("*", "head.*").drop("head")
-    shallow = (
-        lookup(heads, _as_parents(heads), ["parent"])
+    heads = materialize(heads.select("*", "head.*").drop("head"))
+    children = heads.where("parent IS NOT NULL")
+    over_parents = (
+        lookup(children, may_match(_as_parents(heads), children, ["parent"]), ["parent"])
         .withColumn("root", F.coalesce("root", "parent_root"))
         .drop("parent", "parent_root", "has_choices")
     )
-    shallow = materialize(shallow)
+    shallow = heads.where("parent IS NULL").drop("parent").unionByName(materialize(over_parents))
 
-    deep = _still_open(choices.where(is_usable), shallow)
+    unanswered = may_match(choices.where(is_usable), shallow.where("root IS NULL"), ["node"])
+    deep = _still_open(unanswered, shallow)
     # Rebalancing keeps a neighbourhood together only while it fits Spark's advisory partition size.
     nearby = deep.hint("rebalance", "neighbourhood")
     nearby = nearby.withColumns({"share": F.lit(0), "is_start": F.lit(True)})

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partlife.functions import ColumnOrName
+from partlife.operators.sieve import passing, sieve_of, sieve_of_repeats, stopped
 from partlife.storage.scratch import materialize, materialize_measuring
 
 
@@ -36,6 +37,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) ->
     return ranked.where("_rank = 1").drop("_rank")
 
 
+def without_repeats(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """`first_per_key` where most keys occur once. The rows of those are not shuffled.
+
+    `rows` is read three times, so it should be cheap to compute.
+    """
+    sieve, words = materialize_measuring(sieve_of_repeats(rows, keys), F.count("*"))
+    if not words:
+        return rows
+    firsts = first_per_key(passing(rows, sieve, keys), keys, *order)
+    return stopped(rows, sieve, keys).unionByName(firsts)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many `rows` to a `table` on columns of the same name. A null key matches a null key.
 
@@ -51,6 +64,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """`lookup` where most rows have no match. Hardly any of those are shuffled.
+
+    `table` is read twice, and in a left or anti join so are the `rows`.
+    """
+    sieve = sieve_of(table, keys)
+    joined = lookup(passing(rows, sieve, keys), table, keys, how)
+    return joined if how in ("inner", "semi") else union_all([joined, stopped(rows, sieve, keys)])
+
+
 def mark_repeats(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Add `is_repeat`: whether an earlier row has the same non-null key. `order` must be unique.
 

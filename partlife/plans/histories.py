@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from partlife.functions.names import null_if_empty
 from partlife.functions.times import instant, null_if_unset
 from partlife.operators.graph.search import first_roots
-from partlife.operators.keyed import first_per_key
+from partlife.operators.keyed import first_per_key, without_repeats
 from partlife.service import BIKE_TARGET, COMPONENT_TARGET
 from partlife.storage.scratch import materialize
 
@@ -34,6 +34,12 @@ def unique_installations(details: DataFrame, *fields: str) -> DataFrame:
     return first_per_key(entries.where("id IS NOT NULL"), ["id"], "place")
 
 
+def unique_installations_in_place(details: DataFrame, *fields: str) -> DataFrame:
+    """`unique_installations` that shuffles only repeated ids, at the price of two more scans."""
+    entries = history_entries(details, *dict.fromkeys(["id", *fields]))
+    return without_repeats(entries.where("id IS NOT NULL"), ["id"], "place")
+
+
 def is_open() -> Column:
     """Whether an installation was never removed."""
     return null_if_unset("removed_at").isNull()

@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partlife.operators.graph.inheritance import reached_from, reaching
-from partlife.operators.keyed import first_per_key, lookup, union_all
+from partlife.operators.keyed import first_per_key, sparse_lookup, union_all
 from partlife.plans.histories import TARGET_FIELDS, history_entries, mounts, placements
-from partlife.sources.schemas import INSTALLATION_FIELDS
 from partlife.storage.scratch import materialize
 
 
-def changed_entries(before: DataFrame, after: DataFrame) -> DataFrame:
-    """(`id`, `component_id`) of the history entries that only one version of the documents has."""
-    entries = union_all(history_entries(one, *INSTALLATION_FIELDS) for one in (before, after))
-    counted = entries.groupBy("place", *INSTALLATION_FIELDS).count()
+def changed_entries(before: DataFrame, after: DataFrame, *fields: str) -> DataFrame:
+    """(`id`, `component_id`) of the history entries that only one version of the documents has.
+
+    Entries are compared by those two and by the SHA-256 of their place and the given fields.
+    """
+    named = dict.fromkeys(["id", "component_id", *fields])
+    entries = union_all(history_entries(one, *named) for one in (before, after))
+    content = F.unhex(F.sha2(F.to_json(F.struct("place", *fields)), 256))
+    counted = entries.groupBy("id", "component_id", content).count()
     return counted.where("count = 1 AND id IS NOT NULL").select("id", "component_id")
 
 
@@ -29,18 +33,18 @@ def affected_placements(details: DataFrame, changed: DataFrame) -> DataFrame:
     Those are the components that have or had one of these installation ids, and all that are
     mounted on them. The search is run on just what these can reach. The store is read once.
     """
-    entries = materialize(history_entries(details, "id", *TARGET_FIELDS))
+    entries = materialize(history_entries(details, "id", *TARGET_FIELDS).where("id IS NOT NULL"))
     on_carriers = mounts(entries).where("on_carrier IS NOT NULL")
     links = materialize(on_carriers.selectExpr("component_id AS node", "on_carrier AS parent"))
     holders = union_all([changed, _with_ids(entries, changed)])
     affected = materialize(reaching(holders.selectExpr("component_id AS node").dropna(), links))
 
-    needed = reached_from(affected, links).toDF("component_id")
-    ids = materialize(lookup(entries, needed, ["component_id"], "semi").select("id"))
+    needed = materialize(reached_from(affected, links).toDF("component_id"))
+    ids = materialize(sparse_lookup(entries, needed, ["component_id"], "semi").select("id"))
     placed = placements(materialize(first_per_key(_with_ids(entries, ids), ["id"], "place")))
     bikes = placed.select(F.col("component_id").alias("id"), "bike_id")
     return affected.toDF("id").join(bikes, "id", "left")
 
 
 def _with_ids(entries: DataFrame, ids: DataFrame) -> DataFrame:
-    return lookup(entries, ids.select("id").distinct(), ["id"], "semi")
+    return sparse_lookup(entries, ids.select("id").distinct(), ["id"], "semi")

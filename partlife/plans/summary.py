@@ -9,7 +9,7 @@ from partlife.functions.times import MICROS_PER_YEAR, instant, micros_between, u
 from partlife.functions.usage import MEASURES, convert_units, decimal_mean, measures
 from partlife.operators.keyed import lookup
 from partlife.plans import normalize
-from partlife.plans.histories import TARGET_FIELDS, placements, unique_installations
+from partlife.plans.histories import TARGET_FIELDS, placements, unique_installations_in_place
 from partlife.plans.lists import is_installed, is_retired, is_spare, unique_bikes
 from partlife.service import METRES_PER_KM, SECONDS_PER_HOUR, UNSET_TIME
 from partlife.session import empty_table
@@ -79,7 +79,7 @@ def summary_definition(source: str | None = None, is_ordered: bool = True) -> st
 
 def summarize_snapshot(snapshot: Snapshot) -> DataFrame:
     """`summarize` straight from a snapshot, without splitting it into tables to join them again."""
-    history = unique_installations(snapshot.details, *TARGET_FIELDS, "added_at")
+    history = unique_installations_in_place(snapshot.details, *TARGET_FIELDS, "added_at")
     history = materialize(history.drop("id"))
     records = normalize.merge_records(snapshot.bike_list, snapshot.component_list)
     used = records.withColumns(measures("current") | strings("current", "component_id"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +69,11 @@ def setting_by_default(spark: SparkSession, key: str, value: str) -> Iterator[No
             spark.conf.unset(key)
 
 
+def compact_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write Parquet with Zstandard for a while. It halves the hex ids that Snappy leaves whole."""
+    return setting_by_default(spark, "spark.sql.parquet.compression.codec", "zstd")
+
+
 def accept_repeated_json_keys(spark: SparkSession) -> None:
     """Readers call this, since Spark offers no way to ask for it in a single expression."""
     spark.conf.set(LAST_JSON_KEY_WINS, "true")

@@ -62,14 +62,14 @@ def is_shared(spark: SparkSession, folder: str) -> bool:
         trial.remove_if_temporary()
 
 
-def write_bucketed(rows: DataFrame, path: str, buckets: Buckets) -> None:
+def write_bucketed(rows: DataFrame, path: str, buckets: Buckets, small_pages: bool = True) -> None:
     """Write `rows` into a new folder in sorted hash buckets. Spark needs a name to do that."""
     # Rebalancing gives each task few buckets, hence few files, and shares out a hot bucket.
     bucket = unused_name("_bucket", rows.columns)
     writer = rows.withColumn(bucket, buckets.number()).hint("rebalance", bucket).drop(bucket).write
     name = _unused_name("writing")
     writer.bucketBy(buckets.count, buckets.key).sortBy(buckets.key).saveAsTable(
-        name, "parquet", path=path, **SMALL_PAGES
+        name, "parquet", path=path, **(SMALL_PAGES if small_pages else {})
     )
     rows.sparkSession.sql(f"DROP TABLE {name}")
 

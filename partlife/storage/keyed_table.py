@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from partlife.operators.keyed import first_per_key, lookup, union_all
+from partlife.operators.keyed import first_per_key, lookup, union_all, without_repeats
 from partlife.session import empty_table, shuffle_partitions
 from partlife.storage.catalog import Buckets, read_bucketed, read_some_buckets, write_bucketed
 from partlife.storage.pages import MOST_LISTED_VALUES, is_among
@@ -42,6 +42,7 @@ class KeyedTable:
 
     A table that is mostly read in small groups, such as one component's rows, names the group's
     columns as `lookup_by`. It is then bucketed by those, and only a read of all of it shuffles.
+    One that is mostly read `in_bulk` has large pages, and its changes are written as they come.
     """
 
     def __init__(
@@ -51,12 +52,14 @@ class KeyedTable:
         keys: Sequence[str],
         max_change_sets: int = 16,
         lookup_by: Sequence[str] | None = None,
+        in_bulk: bool = False,
     ):
         self.spark = spark
         self.root = root
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
         self.lookup_by = list(lookup_by or keys)
+        self.in_bulk = in_bulk
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -113,6 +116,17 @@ class KeyedTable:
         ]
         return union_all([releases[0].read(_BASE).limit(0), *change_sets]).select(*self.keys)
 
+    def rows_changed(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that the `keys_changed` had at the first version, and those at the second."""
+        keys = self.keys_changed(since, until)
+        old, new = (Release.current(self.spark, self.root, number) for number in (since, until))
+        if new.notes["replaced_at"] > since or not old.tables.items() < new.tables.items():
+            return self.rows_for(keys, since), self.rows_for(keys, until)
+        added = self._changes(new).where(F.col("_set") >= len(old.tables))
+        latest = self._latest(added, _changed_key_bytes(new) > _MOST_BROADCAST_BYTES)
+        before = self.rows_for(keys, since)
+        return before, union_all([before.limit(0), _surviving(latest).drop(_KEY)])
+
     def replace(self, rows: DataFrame, **notes: int) -> None:
         """Make `rows` the whole table."""
         self._publish_base(rows, notes | {"replaced_at": self.version() + 1})
@@ -166,13 +180,14 @@ class KeyedTable:
         buckets = Buckets(_KEY, shuffle_partitions(self.spark))
         draft = Release.draft(self.spark, self.root)
         draft.notes = notes | {"buckets": buckets.count}
-        draft.write(_BASE, rows.select("*", self._key()), partial(write_bucketed, buckets=buckets))
+        save = partial(write_bucketed, buckets=buckets, small_pages=not self.in_bulk)
+        draft.write(_BASE, rows.select("*", self._key()), save)
         draft.publish()
 
     def _add_changes(self, draft: Release, changes: DataFrame) -> None:
         name, parts = f"changes-{len(draft.tables)}", _change_parts(draft)
         size = [_bytes_of(F.struct(*self.keys)).alias(_KEY_BYTES)]
-        if parts == 1:
+        if parts == 1 or self.in_bulk:
             draft.write(name, changes, measures=size)
         else:
             keyed = changes.select("*", self._key())
@@ -196,6 +211,7 @@ class KeyedTable:
             rows = read_bucketed(*base, _buckets(release))
         else:
             rows = release.read(_BASE)
+        are_many = has_many_changes and not among
         among = among or (lambda everything: everything)
         rows = among(rows)
         if not has_changes:
@@ -204,7 +220,7 @@ class KeyedTable:
         # Unless the lookup columns are part of the key, a change in any group may have moved a row.
         if set(self.lookup_by) <= set(self.keys):
             changes = among(self._changes(release, buckets))
-            latest = self._latest(changes)
+            latest = self._latest(changes, are_many)
         else:
             changes = self._changes(release)
             latest = among(self._latest(changes))
@@ -223,9 +239,10 @@ class KeyedTable:
         )
         return union_all(sets).drop(_PART).select("*", self._key())
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
+    def _latest(self, changes: DataFrame, are_many: bool = False) -> DataFrame:
         keys = [_KEY] if self.lookup_by == self.keys else self.keys
-        return first_per_key(changes, keys, F.desc("_set"), DELETED).drop("_set")
+        choose = without_repeats if are_many and self.in_bulk else first_per_key
+        return choose(changes, keys, F.desc("_set"), DELETED).drop("_set")
 
 
 def _buckets(release: Release) -> Buckets:

@@ -1,11 +1,13 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
 import math
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from partlife.sources.schemas import TABLE_SCHEMAS
 
@@ -62,3 +64,22 @@ def plan_of(result: DataFrame) -> str:
     """The physical plan as text; the final one if the result has been collected."""
     helpers = result.sparkSession._jvm.PythonSQLUtils
     return helpers.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Row:
+    """The `rows` and `bytes` that all jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    stages = [store.lastStageAttempt(number) for number in numbers]
+    return Row(
+        rows=sum(stage.shuffleWriteRecords() for stage in stages),
+        bytes=sum(stage.shuffleWriteBytes() for stage in stages),
+    )

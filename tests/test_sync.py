@@ -9,6 +9,7 @@ from partlife.jobs import cycle, drills, upkeep
 from partlife.jobs.sync import detail_store, sync_details
 from partlife.plans import history_changes
 from partlife.reports.syncs import refresh_plan
+from partlife.sources.tables import read_snapshot
 from partlife.storage.keyed_table import KeyedTable
 from partlife.storage.releases import Release
 from tests.building import add_file, bike, detail, fetch, landed_feeds, listing, mount, write_tables
@@ -229,3 +230,10 @@ def test_only_affected_groups_are_recomputed_until_the_lists_change(
     add_file(moved_wheel, "component_list", [listing("bell", "retired", type="bell", list_pos=9)])
     changes = upkeep.lifetime_table_upsert(spark, moved_wheel, warehouse)
     assert rows_of(changes, "bike", "type", "change") == [(None, "bell", "insert")]
+
+
+def test_an_entry_that_loses_its_id_takes_its_component_off_the_bike(spark, tmp_path):
+    data_dir = write_tables(tmp_path, component_details=[detail("c1", mount("c1", "B1", id=None))])
+    changed = spark.sql("SELECT 'c1 on B1' AS id, 'c1' AS component_id")
+    placed = history_changes.affected_placements(read_snapshot(spark, data_dir).details, changed)
+    assert rows_of(placed) == [("c1", None)]
