@@ -13,7 +13,7 @@ from partlife.plans.relations import as_relations, register_views, relation_name
 from partlife.plans.screening import Screening
 from partlife.plans.summary import LIFETIMES, SUMMARY, lifetime_analysis, summarize
 from partlife.plans.validation import faults
-from partlife.session import concurrently
+from partlife.session import compact_files, concurrently
 from partlife.sources.tables import Snapshot, read_snapshot
 from partlife.storage.releases import Release
 
@@ -54,7 +54,8 @@ def convert(
 
 def finish_conversion(snapshot: Snapshot, draft: Release, strict: bool = False) -> Release:
     """`convert` into a draft that may hold other tables already."""
-    stage_relations(snapshot, draft, strict)
+    with compact_files(snapshot.spark):
+        stage_relations(snapshot, draft, strict)
     draft.publish()
     register_views(open_relations(draft))
     return draft

@@ -38,6 +38,12 @@ def stopped(rows: DataFrame, sieve: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(sieve), _passes(keys), "anti")
 
 
+def mark_passing(rows: DataFrame, sieve: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a column that says whether the row is `passing`."""
+    joined = rows.join(F.broadcast(sieve), _passes(keys), "left")
+    return joined.withColumn(name, F.isnotnull("_word")).drop(*sieve.columns)
+
+
 def may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that are `passing` the sieve of the `wanted` keys."""
     return passing(rows, sieve_of(wanted, keys), keys)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partlife.operators.keyed import lookup, mark_repeats
+from partlife.operators.sieve import mark_passing, sieve_of, sieve_of_repeats
 from partlife.plans import normalize
-from partlife.plans.histories import placements
+from partlife.plans.histories import history_entries, placements
 from partlife.service import NOT_INSTALLED, REQUIRED_FIELDS, RETIRED
 from partlife.sources.tables import Snapshot
 from partlife.storage.scratch import materialized_on_demand
@@ -23,10 +24,18 @@ class Screening:
     def __init__(self, snapshot: Snapshot):
         self._snapshot = snapshot
         self.bike_list = materialized_on_demand(self._bike_list)
-        self.entries = materialized_on_demand(self._entries)
+        self._all_entries = materialized_on_demand(self._entries)
+        self._contested_entries = materialized_on_demand(
+            lambda: mark_repeats(self._all_entries().where("may_repeat"), "id", "place")
+        )
         self.records = materialized_on_demand(self._records)
         self.faulty_listings = materialized_on_demand(self._faulty_listings)
 
+    def entries(self) -> DataFrame:
+        """Every history entry, and a row without a position for a file that has none."""
+        sole = self._all_entries().where("NOT may_repeat").withColumn("is_repeat", F.lit(False))
+        return sole.unionByName(self._contested_entries()).drop("may_repeat")
+
     def base_table(self, name: str) -> DataFrame:
         """One of the six base tables. Pass it through `widen` to get its open columns."""
         explicit_nulls = self._snapshot.explicit_nulls
@@ -50,14 +59,15 @@ class Screening:
         return mark_repeats(self._snapshot.bike_list, "id", "list_pos")
 
     def _entries(self) -> DataFrame:
-        """Every history entry, and a row without a position for a file that has none."""
+        """The `entries` in the order of their files. Only those that `may_repeat` get shuffled."""
         entries = self._snapshot.details.selectExpr(
             "file_name",
             "user_id AS account",
             "component.id AS document_id",
             "posexplode_outer(installations) AS (pos, entry)",
         ).selectExpr("struct(file_name, pos) AS place", "account", "document_id", "entry.*")
-        return mark_repeats(entries, "id", "place")
+        ids = history_entries(self._snapshot.details, "id").where("id IS NOT NULL")
+        return mark_passing(entries, sieve_of_repeats(ids, ["id"]), ["id"], "may_repeat")
 
     def _records(self) -> DataFrame:
         return normalize.merge_records(self.bike_list(), self._snapshot.component_list)
@@ -68,8 +78,10 @@ class Screening:
         winners = contested.selectExpr("id", "status AS won_feed", "precedence.list_pos AS won_pos")
         loses = F.expr("(feed != won_feed OR list_pos != won_pos) IS TRUE")
         is_incomplete = " OR ".join(f"{name} IS NULL" for name in REQUIRED_FIELDS["listed"])
+        sieve = sieve_of(winners, ["id"])
+        listed = mark_passing(self._snapshot.component_list, sieve, ["id"], "may_lose")
         return (
-            lookup(self._snapshot.component_list, winners, ["id"])
+            lookup(listed.where(f"may_lose OR {is_incomplete}").drop("may_lose"), winners, ["id"])
             .withColumn("is_repeat", loses & F.col("feed").isin(RETIRED, NOT_INSTALLED))
             .where(f"is_repeat OR {is_incomplete}")
             .drop("won_feed", "won_pos")

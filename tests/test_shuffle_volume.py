@@ -7,6 +7,7 @@ from partlife.jobs.sync import detail_store
 from partlife.operators import sieve
 from partlife.operators.keyed import first_per_key, lookup, sparse_lookup, without_repeats
 from partlife.plans.history_changes import first_entries
+from partlife.plans.screening import Screening
 from partlife.sources.tables import read_snapshot
 from partlife.storage import keyed_table
 from partlife.storage.keyed_table import DELETED, KeyedTable
@@ -73,3 +74,11 @@ def test_changed_rows_are_known_with_and_without_a_compaction(spark, tmp_path):
     last = table.version()
     assert list(map(rows_of, table.rows_changed(1, last))) == [[(1, 0), (2, 0)], [(1, 3)]]
     assert list(map(rows_of, table.rows_changed(2, last))) == [[(1, 1), (2, 0)], [(1, 3)]]
+
+
+def test_a_conversion_shuffles_one_hash_per_history_entry(spark, long_histories):
+    screening = Screening(read_snapshot(spark, long_histories))
+    assert shuffled_by(spark, screening.entries).rows < ENTRIES + 20
+    assert screening.entries().count() == ENTRIES + 1
+    repeats = screening.entries().where("is_repeat")
+    assert rows_of(repeats, "id", "place.file_name") == [("c0 on B0", "z--chain.json")]
