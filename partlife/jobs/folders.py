@@ -14,7 +14,6 @@ from partlife.jobs.convert import finish_conversion, stored_base_tables
 from partlife.jobs.followed import FollowedTables
 from partlife.operators.keyed import lookup, union_all
 from partlife.operators.open_columns import fixed_columns
-from partlife.plans.relations import relation_names
 from partlife.plans.summary import LIFETIME_KEY, LIFETIMES, summarize
 from partlife.session import concurrently
 from partlife.sources import saves as saved
@@ -128,23 +127,28 @@ def reconvert_changed_folders(
         saves.where(F.col("saved_at") < converted_until), root
     )
     after = convert_changed_folders(saves, root)
+    sides = {"before": before, "after": after}
+    totals = (
+        relation.agg(F.lit(name).alias("relation"), F.count("*").alias(f"rows_{side}"))
+        for side, release in sides.items()
+        for name, relation in open_followed(release).items()
+    )
     rows = union_all(
         relation.select(
             F.lit(name).alias("relation"),
             F.sha2(F.to_json(F.struct(*fixed_columns(relation))), 256).alias("content"),
             F.lit(1).alias(side),
         )
-        for side, release in {"before": before, "after": after}.items()
-        for name, relation in open_followed(release).items()
+        for side, parts in zip(sides, FollowedTables(spark, root).changed_parts(before, after))
+        for name, relation in parts.items()
     )
+    copies = rows.groupBy("relation", "content").agg(*(F.count(side).alias(side) for side in sides))
     return (
-        union_all([relation_names(spark), rows])
-        .groupBy("relation", "content")
-        .agg(F.count("before").alias("before"), F.count("after").alias("after"))
+        union_all([*totals, copies])
         .groupBy("relation")
         .agg(
-            F.sum("before").alias("rows_before"),
-            F.sum("after").alias("rows_after"),
+            F.sum("rows_before").alias("rows_before"),
+            F.sum("rows_after").alias("rows_after"),
             F.expr("sum(greatest(after - before, 0)) AS added"),
             F.expr("sum(greatest(before - after, 0)) AS removed"),
         )

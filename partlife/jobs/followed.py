@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from partlife.jobs.upkeep import apply_differences
 from partlife.operators import open_columns
 from partlife.operators.keyed import lookup, union_all
+from partlife.operators.sieve import may_match, passing, sieve_of
 from partlife.plans import folder_changes as reach
 from partlife.plans import normalize
 from partlife.plans.histories import placements, placements_in, unique_installations
@@ -22,7 +23,15 @@ from partlife.plans.history_changes import first_entries
 from partlife.plans.lists import unique_bikes
 from partlife.plans.normalize import BASE_TABLES, SOURCE, USAGE_TYPES
 from partlife.plans.relations import as_relations
-from partlife.plans.summary import LIFETIME_KEY, LIFETIMES, lifetime_analysis, lifetime_members
+from partlife.plans.summary import (
+    LIFETIME_KEY,
+    LIFETIMES,
+    SUMMARY,
+    SUMMARY_COLUMNS,
+    lifetime_analysis,
+    lifetime_members,
+    summarize,
+)
 from partlife.session import concurrently
 from partlife.sources.folders import KEPT_NULLS
 from partlife.sources.saves import FILE_KEY, snapshot_of_records
@@ -48,6 +57,8 @@ _KEYS = {
     LIFETIMES: (LIFETIME_KEY, None),
     **{name: ((SOURCE if name in _OPEN_TABLES else "id",), None) for name in BASE_TABLES},
 }
+# Where the tables behind the summary name the component that a row belongs to.
+_OWNERS = {"components": "id", "component_usage": f"{SOURCE}.id", "installations": "component_id"}
 # Mounts that lead through more folders than this are not traced; all components are placed anew.
 _MOST_FOLDER_HOPS = 8
 
@@ -72,12 +83,36 @@ class FollowedTables:
         Further payload keys are stored together and become columns here, from a running count of
         their types. So a key that comes, goes or changes its type rewrites no table.
         """
-        tables = {name: self.tables[name].read(release.notes[name]) for name in BASE_TABLES}
-        census = release.read(_PAYLOAD_KEYS).collect()
-        for name in _OPEN_TABLES:
-            kinds = [(row.key, row.kind) for row in census if row.relation == name]
-            tables[name] = open_columns.widen(open_columns.unpacked(tables[name]), kinds)
-        return as_relations(tables, self.tables[LIFETIMES].read(release.notes[LIFETIMES]))
+        return _as_relations(self._stored(release), release)
+
+    def changed_parts(self, before: Release, after: Release) -> list[dict[str, DataFrame]]:
+        """The `relations` of two releases, without most of the rows that they have in common."""
+        wholes = [self._stored(before), self._stored(after)]
+        changed = {
+            name: self.tables[name].keys_changed(before.notes[name], after.notes[name])
+            for name in wholes[0]
+        }
+        parts = [
+            {name: may_match(whole[name], keys, keys.columns) for name, keys in changed.items()}
+            for whole in wholes
+        ]
+        bikes = changed["bikes"].toDF("bike_id")
+        owners = [
+            changed["components"],
+            changed["component_usage"].select(f"{SOURCE}.id"),
+            may_match(wholes[0]["components"], bikes, ["bike_id"]).select("id"),
+            *(part["installations"].selectExpr("component_id AS id") for part in parts),
+        ]
+        sieve = materialize(sieve_of(union_all(owners), ["id"]))
+
+        def summary(whole: Mapping[str, DataFrame]) -> DataFrame:
+            some = {name: passing(whole[name], sieve, [owner]) for name, owner in _OWNERS.items()}
+            return summarize({**whole, **some}).select(*SUMMARY_COLUMNS)
+
+        return [
+            _as_relations(part, release) | {SUMMARY: summary(whole)}
+            for release, whole, part in zip((before, after), wholes, parts)
+        ]
 
     def rebuild(self, records: DataFrame, draft: Release) -> None:
         """Replace everything by what the `sound_records` of all folders give."""
@@ -133,6 +168,10 @@ class FollowedTables:
         ]
         self._conclude(draft, [previous.read(_PAYLOAD_KEYS), *counts])
 
+    def _stored(self, release: Release) -> dict[str, DataFrame]:
+        names = (*BASE_TABLES, LIFETIMES)
+        return {name: self.tables[name].read(release.notes[name]) for name in names}
+
     def _conclude(self, draft: Release, counts: list[DataFrame]) -> None:
         by_kind = union_all(counts).groupBy("relation", "key", "kind")
         draft.write(_PAYLOAD_KEYS, by_kind.agg(F.sum("rows").alias("rows")).where("rows > 0"))
@@ -197,7 +236,8 @@ class FollowedTables:
                 # A folder that was first only needed and then found to move was fetched twice.
                 return union_all(held).join(materialize(_by_folder(known)), known.columns, "semi")
             known = known.unionByName(new)
-            held.append(lookup(self.records.rows_for(new), new, ["folder"], "inner"))
+            documents = self.records.rows_for(new).where("file_name IS NOT NULL")
+            held.append(materialize(lookup(documents, new, ["folder"], "inner")))
             mentioned = lookup(reach.mentions(held[-1]), new, ["folder"], "inner")
             leads = materialize(reach.further_leads(mentioned))
         return everything
@@ -239,6 +279,14 @@ class FollowedTables:
         self._make_equal(groups, {LIFETIMES: lifetime_analysis(members)})
 
 
+def _as_relations(stored: Mapping[str, DataFrame], release: Release) -> dict[str, DataFrame]:
+    tables, census = dict(stored), release.read(_PAYLOAD_KEYS).collect()
+    for name in _OPEN_TABLES:
+        kinds = [(row.key, row.kind) for row in census if row.relation == name]
+        tables[name] = open_columns.widen(open_columns.unpacked(tables[name]), kinds)
+    return as_relations(tables, tables[LIFETIMES])
+
+
 def _by_folder(rows: DataFrame) -> DataFrame:
     return rows.groupBy("folder").agg(F.max("may_move").alias("may_move"))
 

@@ -119,7 +119,7 @@ class Release:
         writer = counted.sortWithinPartitions(part, *order).write.options(**SMALL_PAGES)
         writer.partitionBy(part).parquet(self.path(name))
         counts = counter.get
-        self._record(name, rows.schema, {"rows": counts["rows"], "parts": sorted(counts["parts"])})
+        self._record(name, rows.schema, counts | {"parts": sorted(counts["parts"])})
 
     def resume(self, name: str) -> bool:
         """Take over a table that an earlier attempt at this run finished, if there is one."""

@@ -76,3 +76,12 @@ def test_a_change_reaches_other_folders_but_no_further(spark, tmp_path, monkeypa
         ("valve", "Gravel"),
         ("wheel", "Gravel"),
     ]
+
+    earlier = Release.current(spark, output, 1)
+    parts = followed.FollowedTables(spark, output).changed_parts(earlier, release)
+    for name, rows in folders.open_followed(earlier).items():
+        old, new = Counter(rows_of(rows)), Counter(rows_of(relations[name]))
+        old_part, new_part = (Counter(rows_of(part[name])) for part in parts)
+        assert old_part.total() <= 3 and new_part.total() <= 3, name
+        if rows.columns == relations[name].columns:
+            assert (old_part - new_part, new_part - old_part) == (old - new, new - old), name

@@ -82,3 +82,11 @@ def test_a_conversion_shuffles_one_hash_per_history_entry(spark, long_histories)
     assert screening.entries().count() == ENTRIES + 1
     repeats = screening.entries().where("is_repeat")
     assert rows_of(repeats, "id", "place.file_name") == [("c0 on B0", "z--chain.json")]
+
+
+def test_a_few_changes_to_a_large_grouped_table_leave_it_unshuffled(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["folder", "id"], lookup_by=["folder"])
+    table.replace(spark.range(ENTRIES).selectExpr("id DIV 10 AS folder", "id"))
+    table.merge(spark.sql(f"SELECT 0L AS folder, 3L AS id, true AS {DELETED}"))
+    assert shuffled_by(spark, table.read().collect).rows < 20
+    assert table.read().count() == ENTRIES - 1
