@@ -14,7 +14,7 @@ from partlife.jobs.cycle import details_root
 from partlife.jobs.sync import create_store, detail_store, stored_documents, sync
 from partlife.operators.keyed import differences, lookup, union_all
 from partlife.plans import normalize, refresh
-from partlife.plans.histories import TARGET_FIELDS, unique_installations
+from partlife.plans.histories import TARGET_FIELDS, unique_installations_in_place
 from partlife.plans.history_changes import affected_placements, changed_entries, first_entries
 from partlife.plans.lists import embedded_components, unique_bikes
 from partlife.plans.summary import LIFETIME_KEY, LIFETIMES, lifetime_analysis, summarize_snapshot
@@ -60,10 +60,10 @@ def _entries_changed_since(store: KeyedTable, since: int, version: int, *fields:
 def merge_installations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the details, merge the effect into the stored installations, and list the changes."""
     warehouse = output or scratch_folder(spark, "warehouse")
-    table = KeyedTable(spark, f"{warehouse}/installations", ["id"])
+    table = KeyedTable(spark, f"{warehouse}/installations", ["id"], in_bulk=True)
 
     def build(details: DataFrame, version: int) -> None:
-        history = unique_installations(details, *INSTALLATION_FIELDS)
+        history = unique_installations_in_place(details, *INSTALLATION_FIELDS)
         table.replace(normalize.installations(history), batch_id=version)
 
     store = _refreshed_store(table, data_dir, warehouse, build)

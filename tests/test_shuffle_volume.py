@@ -1,9 +1,12 @@
 """Rows that a job leaves as they are stay out of its shuffles. All input is made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from partlife.jobs.sync import detail_store
+from partlife.jobs.upkeep import merge_installations
 from partlife.operators import sieve
 from partlife.operators.keyed import first_per_key, lookup, sparse_lookup, without_repeats
 from partlife.plans.history_changes import first_entries
@@ -90,3 +93,14 @@ def test_a_few_changes_to_a_large_grouped_table_leave_it_unshuffled(spark, tmp_p
     table.merge(spark.sql(f"SELECT 0L AS folder, 3L AS id, true AS {DELETED}"))
     assert shuffled_by(spark, table.read().collect).rows < 20
     assert table.read().count() == ENTRIES - 1
+
+
+def test_installations_are_shuffled_once_for_each_table_that_holds_them(spark, tmp_path):
+    draw, size = random.Random(1), 2_000_000
+    details = [
+        detail(f"c{n}", mount(f"c{n}", "B1", ride_tags=[draw.randbytes(size // 400).hex()]))
+        for n in range(200)
+    ]
+    data_dir = write_tables(tmp_path, component_details=details)
+    moved = shuffled_by(spark, lambda: merge_installations(spark, data_dir).collect())
+    assert size < moved.bytes < 2.5 * size
