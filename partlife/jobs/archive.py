@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from partlife.jobs.folder_sync import plan_folders, sync_folders
 from partlife.jobs.folders import LAST_FULL_CONVERSION
 from partlife.operators.keyed import first_per_key, last_per_key, union_all
-from partlife.session import concurrently, empty_table
+from partlife.operators.sieve import may_match
+from partlife.session import compact_files, concurrently, empty_table
 from partlife.sources.saves import FILE_KEY, SAVE_COLUMNS, current_files, saves_among
 from partlife.sources.schemas import TABLE_SCHEMAS
 from partlife.sources.tables import read_table
@@ -43,6 +44,9 @@ class FolderArchive:
         text that was only saved again is not stored again.
         """
         files = current_files(saves)
+        if not self.last_state():
+            all_new = "false AS is_removal", "string(NULL) AS archived"
+            return self._publish(files.selectExpr(*SAVE_COLUMNS, *all_new))
         digests = files.select(*FILE_KEY, _sha256().alias("sha256"))
         compared = digests.join(self._digests(), list(FILE_KEY), "full")
         differing = materialize(compared.where("NOT sha256 <=> archived"))
@@ -99,21 +103,22 @@ class FolderArchive:
         layout = empty_table(self.spark, _SCHEMA)
         rows = union_all([layout, described]).select(*layout.columns)
         # Sorted files let Parquet's statistics skip most of them when one folder is restored.
-        draft.write(f"state-{draft.number}", rows.sortWithinPartitions(*FILE_KEY))
+        with compact_files(self.spark):
+            draft.write(f"state-{draft.number}", rows.sortWithinPartitions(*FILE_KEY))
         draft.publish()
         return draft.number
 
 
 def describe_state(archive: FolderArchive, state: int) -> DataFrame:
     """Each file that a state changed, with the digests of its restored text before and after."""
+    changed = archive.changes(state).where(F.col("state_no") == state)
 
     def restored(number: int, name: str) -> DataFrame:
-        return archive.restore(number).select(*FILE_KEY, _sha256().alias(name))
+        files = may_match(archive.restore(number), changed, FILE_KEY)
+        return files.select(*FILE_KEY, _sha256().alias(name))
 
     return (
-        archive.changes(state)
-        .where(F.col("state_no") == state)
-        .join(restored(state - 1, "old_sha256"), list(FILE_KEY), "left")
+        changed.join(restored(state - 1, "old_sha256"), list(FILE_KEY), "left")
         .join(restored(state, "new_sha256"), list(FILE_KEY), "left")
         .select("state_no", *FILE_KEY, "change", "old_sha256", "new_sha256")
     )
@@ -139,7 +144,8 @@ def archive_download_folders(
         plan = plan_folders(saves, read("feed_requests"))
         return sync_folders(plan, read("detail_responses"), None)
 
-    states, synced = concurrently(spark, archive_saves, sync)
+    with compact_files(spark):
+        states, synced = concurrently(spark, archive_saves, sync)
     states.append(archive.add_edits(own_edits(synced)))
     described = concurrently(spark, *(partial(describe_state, archive, state) for state in states))
     new_digest = F.when(F.col("state_no") != states[-1], F.col("new_sha256"))

@@ -10,6 +10,8 @@ from partlife.functions import ColumnOrName
 from partlife.operators.sieve import passing, sieve_of, sieve_of_repeats, stopped
 from partlife.storage.scratch import materialize, materialize_measuring
 
+_MOST_BROADCAST_BYTES = 2**22
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -93,17 +95,24 @@ def mark_repeats(rows: DataFrame, key: str, order: str) -> DataFrame:
 def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """The last row of each key in a unique order, for large rows of which few are superseded.
 
-    Only the keys and the order are shuffled, unless the repeated keys are too many to broadcast.
+    Only the keys and the order are shuffled. If the repeated keys are too many to broadcast, so are
+    the rows of those keys.
     """
     place = F.struct(*order)
-    repeated, count = materialize_measuring(
+    repeated, size = materialize_measuring(
         rows.groupBy(F.struct(*keys).alias("_key"))
         .agg(F.max(place).alias("_last"), F.count("*").alias("_copies"))
         .where("_copies > 1"),
-        F.count("*"),
+        F.sum(F.octet_length(F.to_json(F.struct("_key", "_last")))),
     )
+    if not size:
+        return rows
     is_superseded = (F.struct(*keys) == F.col("_key")) & (place < F.col("_last"))
-    return rows.join(repeated, is_superseded, "anti") if count else rows
+    if size <= _MOST_BROADCAST_BYTES:
+        return rows.join(F.broadcast(repeated), is_superseded, "anti")
+    sieve = sieve_of(repeated.select("_key.*"), keys)
+    lasts = passing(rows, sieve, keys).join(repeated, is_superseded, "anti")
+    return stopped(rows, sieve, keys).unionByName(lasts)
 
 
 def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

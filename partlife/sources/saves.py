@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from partlife.functions import with_value
 from partlife.functions.documents import value_at
 from partlife.functions.names import null_if_empty
-from partlife.operators.keyed import computed_once, first_per_key, last_per_key, lookup
+from partlife.operators.keyed import (
+    computed_once,
+    first_per_key,
+    last_per_key,
+    lookup,
+    sparse_lookup,
+)
 from partlife.service import BIKES, COMPONENT_FEEDS
 from partlife.session import accept_repeated_json_keys
 from partlife.sources import records
@@ -59,7 +65,7 @@ def read_saves(spark: SparkSession, root: str, runs: DataFrame | None = None) ->
 
 def saves_among(saves: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The saves that match a `wanted` row. Of real files, only those are opened."""
-    chosen = lookup(saves, wanted, keys, "semi")
+    chosen = sparse_lookup(saves, wanted, keys, "semi")
     if _ROOT not in saves.columns:
         return chosen
     # Spark would read the files below the join, so their bodies are asked for anew above it.

@@ -5,16 +5,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from partlife.jobs.archive import FolderArchive
 from partlife.jobs.sync import detail_store
 from partlife.jobs.upkeep import merge_installations
-from partlife.operators import sieve
+from partlife.operators import keyed, sieve
 from partlife.operators.keyed import first_per_key, lookup, sparse_lookup, without_repeats
 from partlife.plans.history_changes import first_entries
 from partlife.plans.screening import Screening
-from partlife.sources.tables import read_snapshot
+from partlife.sources.tables import read_snapshot, read_table
 from partlife.storage import keyed_table
 from partlife.storage.keyed_table import DELETED, KeyedTable
-from tests.building import detail, mount, write_tables
+from tests.building import at, detail, mount, write_tables
 from tests.comparing import rows_of, shuffled_by
 
 ENTRIES = 5000
@@ -104,3 +105,23 @@ def test_installations_are_shuffled_once_for_each_table_that_holds_them(spark, t
     data_dir = write_tables(tmp_path, component_details=details)
     moved = shuffled_by(spark, lambda: merge_installations(spark, data_dir).collect())
     assert size < moved.bytes < 2.5 * size
+
+
+@pytest.mark.parametrize("most_bytes", [0, 2**22])
+def test_archiving_shuffles_no_file_that_was_saved_once(spark, tmp_path, monkeypatch, most_bytes):
+    monkeypatch.setattr(keyed, "_MOST_BROADCAST_BYTES", most_bytes)
+    draw = random.Random(1)
+    files = [
+        {"folder": "a", "path": f"{n % 100}", "saved_at": at(days=n), "body": text}
+        for n, text in enumerate(draw.randbytes(10_000).hex() for _ in range(101))
+    ]
+    saves = read_table(spark, write_tables(tmp_path, account_files=files), "account_files")
+    archive, restored = FolderArchive(spark, str(tmp_path / "archive")), []
+
+    def archive_and_restore() -> None:
+        archive.add_state(saves.where(F.col("saved_at") < at(days=100)))
+        archive.add_state(saves)
+        restored.extend(rows_of(archive.restore(), "path", "body"))
+
+    assert shuffled_by(spark, archive_and_restore).bytes < 400_000
+    assert restored == sorted((file["path"], file["body"]) for file in files[1:])
